@@ -45,12 +45,20 @@ def background_coverage(
                 ELSE 'paired' END"""
     )
     is_orphan = F.isnull("fg.rel_path") & F.contains("bg.rel_path", F.lit(remap.partition(":")[2]))
-    verdicts = ("self", "missing", "broken", "other_size", "paired")
-    folder = F.expr("coalesce(if(fg.rel_path IS NULL, bg.folder, fg.folder), '') AS folder")
-    return pairs.groupBy(folder).agg(
-        F.count("fg.rel_path").alias("n_foregrounds"),
-        *(F.count_if(verdict == each).alias(f"n_{each}") for each in verdicts),
-        F.count_if(is_orphan).alias("n_orphans"),
+    # The two files of a pair may lie in different folders, and each counts under its own.
+    sides = [
+        F.struct(f"{side}.rel_path", f"{side}.folder", judged.alias("verdict"))
+        for side, judged in (("fg", verdict), ("bg", F.when(is_orphan, "orphans")))
+    ]
+    verdicts = ("self", "missing", "broken", "other_size", "paired", "orphans")
+    return (
+        pairs.select(F.inline(F.array(*sides)))
+        .where("rel_path IS NOT NULL")
+        .groupBy(F.expr("coalesce(folder, '') AS folder"))
+        .agg(
+            F.expr("count_if(verdict != 'orphans') AS n_foregrounds"),
+            *(F.expr(f"count_if(verdict = '{each}') AS n_{each}") for each in verdicts),
+        )
     )
 
 
