@@ -1,0 +1,5 @@
+"""Spark jobs that turn captured images into class-balanced TFRecord training shards.
+
+The four main jobs follow each other: :mod:`~shardwright.plans.convert`,
+:mod:`~shardwright.plans.pack`, :mod:`~shardwright.plans.split` and :mod:`~shardwright.plans.merge`.
+"""

@@ -63,17 +63,20 @@ def shards_to_table(
     spark: SparkSession,
     source: Source,
     table: Location,
-    schema: StructType | str = IMAGE_SCHEMA,
+    schema: StructType | str,
     feature_names: Mapping[str, str] | None = None,
 ) -> JobResult:
-    """Save :func:`read_typed_examples` as a new Parquet table; by default, for packed images."""
-    if feature_names is None and schema == IMAGE_SCHEMA:
-        feature_names = IMAGE_FEATURE_NAMES
+    """Save :func:`read_typed_examples` as a new Parquet table."""
     typed = read_typed_examples(spark, source, schema, feature_names)
     report = Report.of("decode", save_table(typed, table))
     return JobResult(report.accepted, [report])
 
 
+def image_shards_to_table(spark: SparkSession, source: Source, table: Location) -> JobResult:
+    """Save packed images as a table with a column per base and background feature."""
+    return shards_to_table(spark, source, table, IMAGE_SCHEMA, IMAGE_FEATURE_NAMES)
+
+
 def table_to_tfrecords(
     rows: DataFrame,
     output: Location,

@@ -74,8 +74,8 @@ def images_to_tfrecords(
 def pack_new_images(
     spark: SparkSession,
     source: Source,
-    packed: Source,
     output: Location,
+    packed: Source,
     options: PackOptions = PackOptions(),
     resume: bool = False,
 ) -> JobResult:

@@ -47,7 +47,7 @@ def compact_shards(
 
 
 def tag_shards(
-    spark: SparkSession, source: Source, output: Location, arguments: Sequence[str]
+    spark: SparkSession, source: Source, output: Location, extra_args: Sequence[str]
 ) -> JobResult:
     """Mirror a shard tree with ``name=text`` features set on every Example.
 
@@ -55,10 +55,10 @@ def tag_shards(
     ``n_replaced`` tells how many of the names a record had already.
     """
     shards = open_tree(spark, source, apart_from=Folder(output)).where(is_shard())
-    names = feat.constant_entries(arguments)["name"]
+    names = feat.constant_entries(extra_args)["name"]
     n_replaced = F.array_size(F.array_intersect("features.name", names)).alias("n_replaced")
     records = read_examples(shards, whole_files=True).select(*FRAME_KEY, "outcome", "features", n_replaced)
-    tagged = examples.encode_examples(examples.with_constant_features(records, arguments))
+    tagged = examples.encode_examples(examples.with_constant_features(records, extra_args))
     report = Report.of("tag", write_arranged(_in_same_place(tagged), output))
     return JobResult(report.accepted, [report])
 
@@ -66,8 +66,8 @@ def tag_shards(
 def add_backgrounds_to_shards(
     spark: SparkSession,
     source: Source,
-    images: Source,
     output: Location,
+    images: Source,
     background_remap: str = DEFAULT_REMAP,
     background_class: int = examples.DEFAULT_BACKGROUND_LABEL,
 ) -> JobResult:
@@ -82,7 +82,7 @@ def add_backgrounds_to_shards(
     records = read_examples(shards, [feat.FILENAME, feat.BG_IMAGE]).select(
         *FRAME_PLACE, "outcome", is_complete.alias("is_complete"), wanted.alias("bg_filename")
     )
-    report = Report.of("add backgrounds", materialize(shards.once(records)))
+    report = Report.of("backgrounds", materialize(shards.once(records)))
 
     with_frames = partial(fetch_frames, shards, arrange=in_shard_order)
     loaded = open_tree(spark, images).fetch(
@@ -115,7 +115,7 @@ def restore_manifests(spark: SparkSession, source: Source, output: Location) ->
     outcome = F.expr("if(status = 'intact', 'ok', status) AS outcome")
     frames = read_frames(shards.narrow_to(lacking), decode=True, names=[feat.FILENAME])
     frames = lookup(shards.once(frames.select(*FRAME_KEY, filename, outcome)), lacking, ["rel_path"], "inner")
-    report = Report.of("restore manifests", materialize(frames))
+    report = Report.of("restore", materialize(frames))
     owners = report.accepted.groupBy("manifest_path").agg(F.max("rel_path").alias("rel_path"))
     lines = lookup(report.accepted, owners.select("rel_path"), ["rel_path"], "semi")
     return JobResult(write_manifests(_in_same_place(lines), output), [report])

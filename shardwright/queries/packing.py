@@ -85,7 +85,7 @@ def pack_new_images(spark: SparkSession, tables: str, output: Location | None =
     output = output_folder(spark, output)
     images, shards = load_tree(spark, tables, "image_files"), load_tree(spark, tables, "shard_files")
     options = replace(TRAINING_SHARDS, prefix="new-")
-    written = pack.pack_new_images(spark, images, shards, output, options).written
+    written = pack.pack_new_images(spark, images, output, shards, options).written
     return read_back(written, output).select("rel_path", *packed_image_columns(), "shard", "pos")
 
 

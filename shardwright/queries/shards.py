@@ -33,7 +33,7 @@ def decode_examples(spark: SparkSession, tables: str) -> DataFrame:
 def decode_image_examples(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
     """Save the shards as a typed table of images. A row per Example, with images as their MD5."""
     output, tree = output_folder(spark, output), load_tree(spark, tables, "shard_files")
-    table = exchange.shards_to_table(spark, tree, output, exchange.IMAGE_SCHEMA, exchange.IMAGE_FEATURE_NAMES).written
+    table = exchange.image_shards_to_table(spark, tree, output).written
     digested = table.withColumns({"image": F.md5("image"), "bg_image": F.md5("bg_image")})
     return digested.withColumnsRenamed({"image": "image_md5", "bg_image": "bg_md5"})
 
@@ -67,7 +67,7 @@ def add_backgrounds_to_shards(spark: SparkSession, tables: str, output: Location
     """Give Examples that lack a background theirs from the image tree. A row per Example."""
     output = output_folder(spark, output)
     tree, images = load_tree(spark, tables, "shard_files"), load_tree(spark, tables, "image_files")
-    written = rewrite.add_backgrounds_to_shards(spark, tree, images, output).written
+    written = rewrite.add_backgrounds_to_shards(spark, tree, output, images).written
     return read_back(written, output, [feat.BG_LABEL, feat.BG_IMAGE]).select(
         *FRAME_KEY,
         "pos",

@@ -18,17 +18,15 @@ INSPECTIONS = {
 }
 
 
-def run_report(**inputs: FileTree) -> DataFrame:
-    """Count by ``job`` and ``outcome`` what each named job, with default options, would meet.
+def count_outcomes(job: str, tree: FileTree) -> DataFrame:
+    """What one job, with default options, would accept, ignore or reject.
 
-    Call it as ``run_report(convert=hdr_tree, split=shard_tree)``. A split is counted per frame, so
-    an empty shard adds nothing. The other jobs are counted per file.
+    A split is counted per frame, so an empty shard adds nothing. Other jobs are counted per file.
     """
-    counts = [
-        INSPECTIONS[job](tree)
-        .where("outcome != 'empty'")
-        .groupBy(F.lit(job).alias("job"), "outcome")
-        .agg(F.count("*").alias("n"))
-        for job, tree in inputs.items()
-    ]
-    return reduce(DataFrame.union, counts)
+    outcomes = INSPECTIONS[job](tree).where("outcome != 'empty'")
+    return outcomes.groupBy(F.lit(job).alias("job"), "outcome").agg(F.count("*").alias("n"))
+
+
+def run_report(**inputs: FileTree) -> DataFrame:
+    """:func:`count_outcomes` for several jobs, as in ``run_report(convert=hdr, split=shards)``."""
+    return reduce(DataFrame.union, (count_outcomes(job, tree) for job, tree in inputs.items()))
