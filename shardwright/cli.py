@@ -67,7 +67,9 @@ def _options(kind: type, args: Namespace):
 
 
 def _convert(args: Namespace) -> Job:
-    return partial(convert.hdr_to_jpeg, options=ImageOptions.parse(args.options))
+    return partial(
+        convert.hdr_to_jpeg, options=ImageOptions.parse(args.options), resume=args.resume
+    )
 
 
 def _pack(args: Namespace) -> Job:
@@ -107,7 +109,9 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser("shardwright", description="Turn captured images into training shards.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, summary: str, bind: Callable[[Namespace], Job], *groups) -> ArgumentParser:
+    def command(
+        name: str, summary: str, bind: Callable[[Namespace], Job], *groups
+    ) -> ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(bind=bind)
         for add_group in (_add_locations, *groups):
@@ -116,6 +120,7 @@ def _parser() -> ArgumentParser:
 
     sub = command("convert", "convert a tree of HDR files into JPEG files", _convert)
     sub.add_argument("--options", default="", help='as in --options="-tonemap -resize 50%%"')
+    sub.add_argument("--resume", action="store_true", help="keep files a stopped run wrote")
 
     groups = (_add_sharding, _add_image_choice, _add_background, _add_constants)
     sub = command("pack", "pack JPEG files into labelled shards", _pack, *groups)
@@ -128,21 +133,37 @@ def _parser() -> ArgumentParser:
     layout.add_argument("--append-state", metavar="FOLDER", help="append, noting progress there")
 
     groups = (_add_sharding, _add_class_filter, _add_drawing)
-    command("merge", "merge class folders into balanced shards", partial(_merge, merge.balanced_merge), *groups)
-    command("rebalance", "turn skewed shards into balanced ones", partial(_merge, merge.rebalance_shards), *groups)
+    command(
+        "merge",
+        "merge class folders into balanced shards",
+        partial(_merge, merge.balanced_merge),
+        *groups,
+    )
+    command(
+        "rebalance",
+        "turn skewed shards into balanced ones",
+        partial(_merge, merge.rebalance_shards),
+        *groups,
+    )
 
     bind = _with(rewrite.compact_shards, "shard_size", "prefix", "resume")
     command("compact", "rewrite all intact records as full shards", bind, _add_sharding)
     bind = _with(rewrite.tag_shards, "extra_args")
     command("tag", "set constant features on every record", bind, _add_constants)
-    bind = _with(rewrite.add_backgrounds_to_shards, "images", "background_remap", "background_class")
+    bind = _with(
+        rewrite.add_backgrounds_to_shards, "images", "background_remap", "background_class"
+    )
     sub = command("add-backgrounds", "add backgrounds to packed records", bind, _add_background)
     sub.add_argument("--images", required=True, help="the tree that holds the backgrounds")
     command("restore-manifests", "write missing manifests", _with(rewrite.restore_manifests))
     command("unpack", "write stored images as files", _with(exchange.unpack_images))
-    command("to-table", "save packed images as a Parquet table", _with(exchange.image_shards_to_table))
+    command(
+        "to-table", "save packed images as a Parquet table", _with(exchange.image_shards_to_table)
+    )
     command("export", "write a table of files as a real tree", _with(exchange.export_tree))
-    command("report", "save a report as a Parquet table", _report).add_argument("name", choices=REPORTS)
+    command(
+        "report", "save a report as a Parquet table", _report
+    ).add_argument("name", choices=REPORTS)
     return parser
 
 

@@ -3,50 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import cache
-from itertools import islice
+from functools import cache, lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 try:
     from google.protobuf import descriptor_pb2, message, message_factory, text_format
 except ImportError:
     message_factory = None
 
-LISTS = ("bytes_list", "float_list", "int64_list")
+_LISTS = ("bytes_list", "float_list", "int64_list")
+# Entries this short are mostly labels, sizes and constants, which recur from record to record.
+_SHORT_ENTRY_BYTES = 40
 
-# The public Example schema. Its map is declared as a list of entries, which is the same on the
-# wire, so that entries keep their order and tolerate unknown fields.
+# The public Example schema. Its map is declared as a list of serialized entries, which is the same
+# on the wire, so that each entry can be parsed on its own.
 _SCHEMA = """
-    name: "example.proto"
+    name: "example.proto" syntax: "proto3"
     message_type { name: "BytesList"
       field { name: "value" number: 1 label: LABEL_REPEATED type: TYPE_BYTES } }
     message_type { name: "FloatList"
-      field { name: "value" number: 1 label: LABEL_REPEATED type: TYPE_FLOAT
-              options { packed: true } } }
+      field { name: "value" number: 1 label: LABEL_REPEATED type: TYPE_FLOAT } }
     message_type { name: "Int64List"
-      field { name: "value" number: 1 label: LABEL_REPEATED type: TYPE_INT64
-              options { packed: true } } }
+      field { name: "value" number: 1 label: LABEL_REPEATED type: TYPE_INT64 } }
     message_type { name: "Feature" oneof_decl { name: "kind" }
       field { name: "bytes_list" number: 1 type_name: ".BytesList" oneof_index: 0 }
       field { name: "float_list" number: 2 type_name: ".FloatList" oneof_index: 0 }
       field { name: "int64_list" number: 3 type_name: ".Int64List" oneof_index: 0 } }
     message_type { name: "Entry"
-      field { name: "key" number: 1 type: TYPE_BYTES }
+      field { name: "key" number: 1 type: TYPE_STRING }
       field { name: "value" number: 2 type_name: ".Feature" } }
     message_type { name: "Features"
-      field { name: "feature" number: 1 label: LABEL_REPEATED type_name: ".Entry" } }
+      field { name: "feature" number: 1 label: LABEL_REPEATED type: TYPE_BYTES } }
     message_type { name: "Example"
       field { name: "features" number: 1 type_name: ".Features" } }
 """
 
 
 @cache
-def _example_class():
+def _messages() -> dict[str, type]:
     if message_factory is None:
-        raise ImportError("reading or writing Examples needs the protobuf package on executors")
+        raise ImportError("reading Examples needs the protobuf package on the executors")
     schema = text_format.Parse(_SCHEMA, descriptor_pb2.FileDescriptorProto())
-    return message_factory.GetMessages([schema])["Example"]
+    return message_factory.GetMessages([schema])
 
 
 def decode(
@@ -58,53 +59,87 @@ def decode(
     """
     if record is None:
         return None, None
-    example = _example_class()()
+    latest = {}
     try:
-        example.ParseFromString(record)
-        latest = {entry.key.decode(): entry for entry in example.features.feature}
-    except (message.DecodeError, UnicodeDecodeError):
+        for stored in _messages()["Example"].FromString(record).features.feature[:]:
+            is_short = len(stored) <= _SHORT_ENTRY_BYTES
+            entry = _short_entry(stored) if is_short else _entry(stored, names)
+            latest[entry[0]] = entry
+    except message.DecodeError:
         return None, None
-    entries = []
-    for name in latest if names is None else filter(latest.__contains__, names):
-        feature, lists = latest[name].value, [None] * len(LISTS)
+    return [latest[name] for name in latest if names is None or name in names], len(latest)
+
+
+def _entry(stored: bytes, names: Collection[str] | None = None) -> tuple:
+    entry = _messages()["Entry"].FromString(stored)
+    name, lists = entry.key, [None] * len(_LISTS)
+    if names is None or name in names:
+        feature = entry.value
         if kind := feature.WhichOneof("kind"):
-            lists[LISTS.index(kind)] = getattr(feature, kind).value[:]
-        entries.append((name, *lists))
-    return entries, len(latest)
-
-
-def encode(features: pa.ListArray) -> list[bytes | None]:
-    """Serialize each row of entries, sorted by name so that equal features give equal bytes."""
-    fields = features.flatten()
-    lists = zip(*(_rows(fields.field(kind)) for kind in LISTS))
-    entries = zip(_values(fields.field("name")), lists)
-    return [
-        None if count is None else _serialize(dict(islice(entries, count)))
-        for count in features.value_lengths().to_pylist()
-    ]
-
-
-def _serialize(features: dict[str, tuple]) -> bytes:
-    example = _example_class()()
-    add_entry = example.features.feature.add
-    for name in sorted(features):
-        feature = add_entry(key=name.encode()).value
-        feature.SetInParent()
-        for kind, values in zip(LISTS, features[name]):
-            if values is not None:
-                stored = getattr(feature, kind)
-                stored.SetInParent()
-                stored.value.extend(values)
-    return example.SerializeToString()
-
-
-def _values(array: pa.Array) -> list:
-    if array.null_count:
-        raise ValueError("an Example cannot hold a null name or a null list element")
-    return array.to_numpy(zero_copy_only=False).tolist()
-
-
-def _rows(lists: pa.ListArray) -> list[list | None]:
-    values = iter(_values(lists.flatten()))
-    counts = _values(lists.value_lengths().fill_null(-1))
-    return [None if count < 0 else list(islice(values, count)) for count in counts]
+            lists[_LISTS.index(kind)] = getattr(feature, kind).value[:]
+    return name, *lists
+
+
+_short_entry = lru_cache(maxsize=1 << 12)(_entry)
+
+
+def encode(features: pa.ListArray) -> pa.BinaryArray:
+    """Serialize a column of entries. Names are sorted, so that equal features give equal bytes."""
+    entries, counts = _last_of_each_name(features)
+    texts, floats, integers = (entries.field(name) for name in _LISTS)
+    if any(part.null_count for part in (texts.flatten(), floats.flatten(), integers.flatten())):
+        raise ValueError("an Example cannot hold a null inside a list")
+    feature = pc.coalesce(
+        _field(1, _join(_field(1, texts.flatten()), texts.value_lengths())),
+        _field(
+            2, _unless_empty(_join(floats.flatten().view(pa.binary(4)), floats.value_lengths()))
+        ),
+        _field(3, _unless_empty(_join(_varints(integers.flatten()), integers.value_lengths()))),
+        b"",
+    )
+    pairs = pc.binary_join_element_wise(_field(1, entries.field("name")), _field(2, feature), b"")
+    return _unless_empty(_join(_field(1, pairs), counts))
+
+
+def _last_of_each_name(features: pa.ListArray) -> tuple[pa.StructArray, pa.Array]:
+    """All rows' deciding entries end to end, and how many belong to each row."""
+    entries = features.flatten()
+    if entries.null_count or entries.field("name").null_count:
+        raise ValueError("every feature needs a name")
+    rows = np.repeat(np.arange(len(features)), features.value_lengths().fill_null(0))
+    names = pc.rank(entries.field("name"), tiebreaker="dense").to_numpy().astype(np.int64)
+    keys = rows * (len(entries) + 1) + names
+    last = len(entries) - 1 - np.unique(keys[::-1], return_index=True)[1]
+    counts = np.bincount(rows[last], minlength=len(features))
+    return entries.take(last), pc.if_else(features.is_valid(), counts, None)
+
+
+def _varints(numbers: pa.Array) -> pa.BinaryArray:
+    unsigned = numbers.fill_null(0).to_numpy().astype(np.uint64)
+    bits = max(int(unsigned.max(initial=0)).bit_length(), 1)
+    rest = unsigned[:, None] >> np.arange(0, bits, 7, dtype=np.uint64)
+    is_used = rest > 0
+    is_used[:, 0] = True
+    rest = rest[is_used]
+    digits = (rest & 127).astype(np.uint8) | (rest > 127).view(np.uint8) << 7
+    offsets = np.append(0, np.flatnonzero(digits < 128) + 1).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(digits)]
+    return pa.Array.from_buffers(pa.binary(), len(numbers), buffers)
+
+
+def _field(number: int, payloads: pa.Array) -> pa.BinaryArray:
+    """Wrap each payload as a length-delimited field; null stays null."""
+    tag, lengths = bytes([number << 3 | 2]), _varints(pc.binary_length(payloads))
+    return pc.binary_join_element_wise(tag, lengths, payloads.cast(pa.binary()), b"")
+
+
+def _unless_empty(payloads: pa.BinaryArray) -> pa.BinaryArray:
+    """Field 1, which is left out when it would be empty."""
+    return pc.if_else(pc.equal(payloads, b""), b"", _field(1, payloads))
+
+
+def _join(parts: pa.Array, counts: pa.Array) -> pa.BinaryArray:
+    """Concatenate each run of ``counts`` parts; a null count gives null."""
+    offsets = np.append(0, np.cumsum(counts.fill_null(0))).astype(np.int32)
+    runs = pa.ListArray.from_arrays(offsets, parts.cast(pa.binary()), mask=counts.is_null())
+    return pc.binary_join(runs, b"")

@@ -16,6 +16,7 @@ BAD_DATA = "bad_data"
 BAD_LENGTH = "bad_length"
 TRUNCATED = "truncated"
 
+_FOOTER_BYTES = FRAMING_BYTES - HEADER_BYTES
 _MASK_DELTA = 0xA282EAD8
 _READ_AHEAD = 1 << 20
 
@@ -39,20 +40,30 @@ def header(length: int) -> bytes:
     return stored + _masked(state ^ 0xFFFFFFFF)
 
 
-def footers(records: Sequence[bytes | memoryview]) -> list[bytes]:
+def _footers(records: Sequence[bytes | memoryview]) -> list[bytes]:
     """The four bytes that close the frame of each record."""
     return [_masked(crc) for crc in crc32c(records).tolist()]
 
 
 def frame_records(records: Sequence[bytes | None]) -> list[bytes | None]:
     """Put each record into its frame; None stays None."""
-    closing = iter(footers([record for record in records if record is not None]))
+    closing = iter(_footers([record for record in records if record is not None]))
     return [
         None if record is None else b"".join((header(len(record)), record, next(closing)))
         for record in records
     ]
 
 
+def record_of(frame: bytes | memoryview | None) -> bytes | memoryview | None:
+    return None if frame is None else frame[HEADER_BYTES:-_FOOTER_BYTES]
+
+
+def verify(frames: Sequence[memoryview]) -> list[bool]:
+    """Whether each whole frame's record matches its checksum."""
+    footers = _footers([record_of(frame) for frame in frames])
+    return [frame[-_FOOTER_BYTES:] == footer for frame, footer in zip(frames, footers)]
+
+
 def walk_bytes(content: bytes) -> Spans:
     """Locate the frames of a file held in memory."""
     return _walk(lambda start: content[start : start + HEADER_BYTES], len(content))

@@ -45,7 +45,9 @@ def class_ranges(class_filter: Column | str) -> Column:
         single, low, high = (F.regexp_extract(group, rf"\A(?:{_GROUP})\z", n) for n in (1, 2, 3))
         return _range(F.concat(single, low).try_cast("int"), F.concat(single, high).try_cast("int"))
 
-    ranges = F.transform(F.array_remove(F.split(F.coalesce(class_filter, F.lit("")), ","), ""), read)
+    ranges = F.transform(
+        F.array_remove(F.split(F.coalesce(class_filter, F.lit("")), ","), ""), read
+    )
     valid = F.forall(ranges, lambda each: each.low.isNotNull() & each.high.isNotNull())
     named = F.filter(ranges, lambda each: each.low <= each.high)
     everything = F.array(_range(F.lit(_CLASS_IDS[0]), F.lit(_CLASS_IDS[-1])))

@@ -179,6 +179,8 @@ _STEPS_WITH_ARGUMENT: dict[str, Callable[[str], PixelStep]] = {
     "-gamma": lambda text: _step(np.power, 1 / _numbers(text, _NUMBER)[0]),
     "-level": _level,
     "-exposure": lambda text: _step(np.multiply, 2 ** _numbers(text, f"([+-]?{_NUMBER})")[0]),
-    "-modulate": lambda text: _step(pixels.modulate, *_numbers(text, _NUMBER + f"(?:,{_NUMBER})?" * 2)),
+    "-modulate": lambda text: _step(
+        pixels.modulate, *_numbers(text, _NUMBER + f"(?:,{_NUMBER})?" * 2)
+    ),
     "-local-tonemap": lambda text: _step(pixels.local_tonemap, _positive(*_numbers(text, _NUMBER))),
 }

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache, partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -36,24 +39,25 @@ def probe_jpeg(files: DataFrame) -> DataFrame:
     return map_rows(files, probe, ["content"], returns, drop=["content"])
 
 
-def _map_hdr(files: DataFrame, describe, returns: list[str]) -> DataFrame:
+def _map_hdr(files: DataFrame, describe: Callable, returns: list[str]) -> DataFrame:
     """Decode each file and add ``outcome`` and the ``returns`` that ``describe`` gives for it."""
-    nothing = (None,) * len(returns)
-
-    def read(content: bytes | None):
-        if content is None:
-            yield "no_content", *nothing
-        elif (rgbe := radiance.decode(content)) is None:
-            yield "unreadable", *nothing
-        elif (values := describe(rgbe)) is None:
-            yield "unusable_size", *nothing
-        else:
-            yield "ok", *values
-
+    read = partial(_describe_hdr, describe, len(returns))
     columns = ", ".join(["outcome string", *returns])
     return map_rows(_on_all_cores(files), read, ["content"], columns, drop=["content"])
 
 
+# A file that is repeated often enough to matter is nearly always among the last few.
+@lru_cache(maxsize=4)
+def _describe_hdr(describe: Callable, n_values: int, content: bytes | None) -> list[tuple]:
+    if content is None:
+        return [("no_content", *[None] * n_values)]
+    if (rgbe := radiance.decode(content)) is None:
+        return [("unreadable", *[None] * n_values)]
+    if (values := describe(rgbe)) is None:
+        return [("unusable_size", *[None] * n_values)]
+    return [("ok", *values)]
+
+
 def _on_all_cores(files: DataFrame) -> DataFrame:
     """Deal out an input that is too small to fill the cores by itself; pixel work is slow."""
     cores = files.sparkSession.sparkContext.defaultParallelism

@@ -76,7 +76,7 @@ def inspect_shards(tree: FileTree) -> DataFrame:
 
 
 def inspect_class_files(tree: FileTree) -> DataFrame:
-    """Per file, judged by its first frame: ``ignored``, ``no_content``, ``unreadable`` or ``ok``."""
+    """Per file, going by its first frame: ``ignored``, ``no_content``, ``unreadable`` or ``ok``."""
     return _inspect(tree, F.when(paths.folder_class().isNull(), "ignored"), _first_frames)
 
 

@@ -49,24 +49,32 @@ def running_totals(
     totals = rows.groupBy(keys).agg(*(F.sum(amounts[name]).alias(starts[name]) for name in amounts))
     return (
         rows.withColumns(_sums_before(amounts, keys, order_by))
-        .join(_bucket_starts(totals, within, list(starts.values())).hint("merge"), keys)
+        .join(_bucket_starts(totals, within, list(starts.values())), keys)
         .withColumns({name: F.col(name) + F.col(start) for name, start in starts.items()})
         .drop("_bucket", *starts.values())
     )
 
 
 def _sums_before(amounts: Mapping[str, Column], within, order_by) -> dict[str, Column]:
-    so_far = Window.partitionBy(*within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*within).orderBy(*order_by).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
     return {name: F.sum(amount).over(so_far) - amount for name, amount in amounts.items()}
 
 
 def _bucket_starts(totals: DataFrame, within: Sequence[str], names: list[str]) -> DataFrame:
-    """Turn one row of totals per bucket into the totals of all earlier buckets."""
+    """Turn one row of totals per bucket into the totals of all earlier buckets.
+
+    A single group has a bounded number of buckets, which can be collected and broadcast. The number
+    of groups has no bound, so theirs are joined on the partitioning that the window has set up.
+    """
     if within:
-        return totals.withColumns(_sums_before({n: F.col(n) for n in names}, within, ["_bucket"]))
+        starts = _sums_before({name: F.col(name) for name in names}, within, ["_bucket"])
+        return totals.withColumns(starts).hint("merge")
     buckets = totals.toArrow().sort_by("_bucket")
     starts = {name: pc.subtract(pc.cumulative_sum(buckets[name]), buckets[name]) for name in names}
-    return totals.sparkSession.createDataFrame(pa.table({"_bucket": buckets["_bucket"], **starts}))
+    table = pa.table({"_bucket": buckets["_bucket"], **starts})
+    return F.broadcast(totals.sparkSession.createDataFrame(table))
 
 
 def number_rows(
@@ -77,8 +85,12 @@ def number_rows(
     Range partitioning splits large groups like any other stretch of keys. Its bounds come from a
     sample, so the partitions are written down before they are counted.
     """
-    ranged = rows.repartitionByRange(*within, *order_by).withColumn("_range", F.spark_partition_id())
-    numbered = running_totals(materialize(ranged), {name: F.lit(1)}, order_by, within, F.col("_range"))
+    ranged = rows.repartitionByRange(*within, *order_by).withColumn(
+        "_range", F.spark_partition_id()
+    )
+    numbered = running_totals(
+        materialize(ranged), {name: F.lit(1)}, order_by, within, F.col("_range")
+    )
     return numbered.drop("_range")
 
 

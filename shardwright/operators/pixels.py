@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import cache, lru_cache
 
 import numpy as np
 
 # Luminance weights of red, green and blue (ITU-R BT.709).
 _LUMINANCE = np.array([0.2126, 0.7152, 0.0722])
+_LINES_PER_BAND = 64
 
 # Resampling filters: how many pixels each reaches, and its weight at a distance.
 FILTERS: dict[str, tuple[float, Callable[[np.ndarray], np.ndarray]]] = {
     "box": (0.5, np.ones_like),
     "triangle": (1.0, lambda d: 1 - d),
-    "catrom": (2.0, lambda d: np.where(d < 1, (1.5 * d - 2.5) * d * d + 1, (1 - d) * (d - 2) ** 2 / 2)),
+    "catrom": (
+        2.0,
+        lambda d: np.where(d < 1, (1.5 * d - 2.5) * d * d + 1, (1 - d) * (d - 2) ** 2 / 2),
+    ),
     "lanczos": (3.0, lambda d: np.sinc(d) * np.sinc(d / 3)),
 }
 
@@ -38,22 +43,41 @@ def sample(image: np.ndarray, width: int, height: int) -> np.ndarray:
 def resample(image: np.ndarray, width: int, height: int, reach: float, weight) -> np.ndarray:
     """Resize through a separable filter, widened when shrinking. Edge pixels extend outwards."""
     for size in (height, width):
-        scale = len(image) / size
-        stretch, centres = max(scale, 1.0), (np.arange(size) + 0.5) * scale - 0.5
+        lines = image.reshape(len(image), -1)
+        bands = _mixing_bands(len(image), size, reach, weight)
+        mixed = np.concatenate(
+            [band @ lines[first : first + band.shape[1]] for first, band in bands]
+        )
+        image = mixed.reshape(size, *image.shape[1:]).swapaxes(0, 1)
+    return np.maximum(image, 0.0)
+
+
+@lru_cache(maxsize=256)
+def _mixing_bands(old_size: int, size: int, reach: float, weight) -> list[tuple[int, np.ndarray]]:
+    """The matrix that mixes old lines into new ones, as dense pieces along its diagonal."""
+    scale = old_size / size
+    stretch, bands = max(scale, 1.0), []
+    for start in range(0, size, _LINES_PER_BAND):
+        rows = np.arange(min(_LINES_PER_BAND, size - start))
+        centres = (start + rows + 0.5) * scale - 0.5
         taps = np.floor(centres - reach * stretch) + np.arange(2 * reach * stretch + 2)[:, None]
         distance = np.abs(taps - centres) / stretch
-        weights = np.where(distance <= reach, weight(distance), 0.0)
-        weights /= weights.sum(axis=0)
-        lines = (image.take(tap, axis=0, mode="clip") for tap in taps.astype(np.intp))
-        image = sum(line * share[:, None, None] for line, share in zip(lines, weights)).swapaxes(0, 1)
-    return np.maximum(image, 0.0)
+        taps = np.clip(taps, 0, old_size - 1).astype(np.intp)
+        band = np.zeros((len(rows), np.ptp(taps) + 1))
+        np.add.at(band, (rows, taps - taps.min()), np.where(distance <= reach, weight(distance), 0))
+        bands.append((taps.min(), band / band.sum(axis=1, keepdims=True)))
+    return bands
+
+
+@cache
+def _gaussian(sigma: float) -> Callable[[np.ndarray], np.ndarray]:
+    return lambda distance: np.exp(-0.5 * (distance / sigma) ** 2)
 
 
 def blur(image: np.ndarray, radius: float, sigma: float) -> np.ndarray:
     """Gaussian blur. A radius of 0 stands for three times ``sigma``."""
     height, width, _ = image.shape
-    reach = radius or math.ceil(3 * sigma)
-    return resample(image, width, height, reach, lambda d: np.exp(-0.5 * (d / sigma) ** 2))
+    return resample(image, width, height, radius or math.ceil(3 * sigma), _gaussian(sigma))
 
 
 def unsharp(

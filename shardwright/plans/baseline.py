@@ -34,7 +34,9 @@ _DISTANCES_AT_ONCE = 1 << 22
 
 def labelled_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
     """Replace ``features`` by ``class_id`` and ``embedding``, where both are there and sound."""
-    vectors = examples.extract_label(rows).withColumn("embedding", feat.find(EMBEDDING)["float_list"])
+    vectors = examples.extract_label(rows).withColumn(
+        "embedding", feat.find(EMBEDDING)["float_list"]
+    )
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     return vectors.where((F.size("embedding") == dimensions) & is_finite).drop("features")
 
@@ -51,9 +53,11 @@ def write_balanced_vectors(
         "shard",
         "pos",
         F.col(key).cast("string").alias("source"),
-        examples.features_from_columns(StructType.fromDDL(_SCHEMA), _FEATURE_NAMES).alias("features"),
+        examples.features_from_columns(
+            StructType.fromDDL(_SCHEMA), _FEATURE_NAMES
+        ).alias("features"),
     )
-    return write_tfrecords(examples.encode_examples(records), output)
+    return write_tfrecords(records, output)
 
 
 def fit_centroids(spark: SparkSession, shards: Source, dimensions: int) -> DataFrame:

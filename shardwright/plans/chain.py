@@ -12,14 +12,14 @@ from shardwright.operators.inspection import BACKGROUND_MARK, inspect_images
 from shardwright.operators.joins import lookup
 from shardwright.operators.numbering import number_shuffled
 from shardwright.operators.selection import path_passes
-from shardwright.plans.convert import convert_tree, hdr_to_jpeg
+from shardwright.plans.convert import convert_in_table, hdr_to_jpeg
 from shardwright.plans.merge import MergeOptions, balanced_merge
-from shardwright.plans.pack import PackOptions, image_records, images_to_tfrecords
+from shardwright.plans.pack import PackOptions, images_to_tfrecords, load_examples
 from shardwright.plans.results import JobResult, Report
 from shardwright.plans.shard_plan import ShardPlan
 from shardwright.plans.split import assign_class_files, split_by_class
 from shardwright.scratch import materialize
-from shardwright.sources.trees import FolderTree, Source, TableTree, open_tree
+from shardwright.sources.trees import FolderTree, Source, open_tree
 from shardwright.storage import Folder, Location
 
 _RECORDS_PER_WORK_SHARD = 256
@@ -43,7 +43,7 @@ def hdr_to_balanced_shards(
     jpeg, packed, classes = (Folder(work) / name for name in ("jpeg", "packed", "classes"))
     converted = hdr_to_jpeg(spark, source, jpeg, image_options)
     listing = converted.written.selectExpr(
-        "out_path AS rel_path", "folder", "n_bytes AS size_bytes", "'ok' AS outcome"
+        "out_path AS rel_path", "folder", "jpeg_bytes AS size_bytes", "'ok' AS outcome"
     )
     labelled = Report.of("label", _label_by_folder(listing, labels))
     pack_options = PackOptions(shard_size=_RECORDS_PER_WORK_SHARD, image_class=None)
@@ -64,9 +64,8 @@ def hdr_to_tfrecords(
 ) -> JobResult:
     """Convert and pack in one job. Records name the JPEG files that a conversion would write."""
     output, image_options = Folder(output), ImageOptions.parse(image_options)
-    images, conversion = convert_tree(open_tree(spark, source), image_options)
-    jpegs = materialize(images.selectExpr("out_path AS rel_path", "jpeg AS content"))
-    packing = images_to_tfrecords(spark, TableTree(jpegs, has_copies=False), output, pack_options, resume)
+    jpegs, conversion = convert_in_table(open_tree(spark, source), image_options)
+    packing = images_to_tfrecords(spark, jpegs, output, pack_options, resume)
     return JobResult(packing.written, [conversion, packing.report])
 
 
@@ -87,10 +86,12 @@ def images_to_class_dirs(
     report = Report.of("pack", materialize(_label_by_folder(inspected, labels)))
     numbered = number_shuffled(report.accepted, "class_idx", ["rel_path"], ["class_id"])
     images = tree.where(path_passes(file_filter, file_blacklist))
-    load = partial(image_records, images=images, arrange=None)
+    load = partial(load_examples, images=images, arrange=None)
     return ShardPlan(assign_class_files(numbered), load, [report]).publish(output)
 
 
 def _label_by_folder(outcomes: DataFrame, labels: DataFrame) -> DataFrame:
     outcome = F.expr("if(outcome = 'ok' AND class_id IS NULL, 'unlabelled_folder', outcome)")
-    return lookup(outcomes, labels.select("folder", "class_id"), ["folder"]).withColumn("outcome", outcome)
+    return lookup(
+        outcomes, labels.select("folder", "class_id"), ["folder"]
+    ).withColumn("outcome", outcome)

@@ -2,60 +2,73 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardwright.functions.paths import HDR_EXTENSIONS, has_extension
 from shardwright.operators.image_options import ImageOptions, Options
 from shardwright.operators.images import convert_hdr
+from shardwright.operators.joins import lookup
 from shardwright.operators.selection import filter_extension, mirror_paths
 from shardwright.plans.results import JobResult, Report
 from shardwright.scratch import materialize
 from shardwright.sinks.batch_table import BatchTable
 from shardwright.sinks.files import write_files
-from shardwright.sources.trees import FileTree, Source, open_tree
+from shardwright.sources.trees import FileTree, Source, TableTree, open_tree, scan_files
 from shardwright.storage import Folder, Location
 
 UPLOADS_SCHEMA = "upload_id bigint, rel_path string, uploaded_at timestamp_ntz, content binary"
 
 
 def hdr_to_jpeg(
-    spark: SparkSession, source: Source, output: Location, options: Options = ()
+    spark: SparkSession,
+    source: Source,
+    output: Location,
+    options: Options = (),
+    resume: bool = False,
 ) -> JobResult:
     """Write ``<folder>/<name>.jpeg`` for every readable ``<folder>/<name>.hdr``.
 
     Extensions match in any case, so ``a.hdr`` and ``a.HDR`` compete for one name. The greatest
-    readable path wins, and the others are reported as ``superseded``.
-    """
-    options, output = ImageOptions.parse(options), Folder(output)
-    images, report = convert_tree(open_tree(spark, source), options)
-    return JobResult(write_files(images, output, content="jpeg"), [report])
-
-
-def convert_tree(tree: FileTree, options: Options = ()) -> tuple[DataFrame, Report]:
-    """The ``jpeg`` for each ``out_path``, and a report on every HDR file.
-
-    Files are converted where they are read. Only the much smaller results are ever shuffled.
+    readable path wins, and the others are reported as ``superseded``. ``resume`` passes over the
+    files whose JPEG a stopped run has written already.
     """
-    converted = _convert(tree.where(has_extension(HDR_EXTENSIONS)).read(), options)
+    options, output, tree = ImageOptions.parse(options), Folder(output), open_tree(spark, source)
+    if resume and not output.is_empty():
+        done = scan_files(spark, output).rows.selectExpr("rel_path AS out_path")
+        tree = tree.transform(lambda files: lookup(mirror_paths(files), done, ["out_path"], "anti"))
+
+    # Lower case is the greatest spelling, so those files are written without waiting for rivals.
+    wins, jpeg = F.endswith("rel_path", F.lit(".hdr")), F.col("jpeg")
+    columns = {"content": F.when(wins, jpeg), "jpeg": F.when(~wins, jpeg)}
+    decided = _mark_superseded(
+        write_files(_convert_once(tree, options).withColumns(columns), output)
+    )
+    late = decided.withColumn("jpeg", F.expr("if(outcome = 'ok', jpeg, NULL)"))
+    report = Report.of("convert", write_files(late, output, content="jpeg"))
+    return JobResult(report.accepted, [report])
+
+
+def convert_in_table(tree: FileTree, options: Options = ()) -> tuple[TableTree, Report]:
+    """The tree that :func:`hdr_to_jpeg` would write, held in a scratch table instead of files."""
+    converted = materialize(_mark_superseded(_convert_once(tree, options)))
+    jpegs = converted.where("outcome = 'ok'").selectExpr("out_path AS rel_path", "jpeg AS content")
+    return TableTree(jpegs, has_copies=False), Report.of("convert", converted.drop("jpeg"))
+
+
+def _convert_once(tree: FileTree, options: Options) -> DataFrame:
+    """Convert files where they are read, so that at most the much smaller results are shuffled."""
+    converted = convert_hdr(tree.where(has_extension(HDR_EXTENSIONS)).read(), options)
+    sized = converted.withColumn("jpeg_bytes", F.expr("bigint(octet_length(jpeg))"))
+    return mirror_paths(tree.once(sized, "rel_path"))
+
+
+def _mark_superseded(converted: DataFrame) -> DataFrame:
+    """The window is small: an extension of three letters has eight spellings."""
     is_ok = F.expr("outcome = 'ok'")
     winner = F.max(F.when(is_ok, F.col("rel_path"))).over(Window.partitionBy("out_path"))
     outcome = F.when(is_ok & (F.col("rel_path") < winner), "superseded").otherwise(F.col("outcome"))
-    outcomes = tree.once(converted.select("rel_path", "out_path", "outcome"))
-    report = Report.of("convert", outcomes.withColumn("outcome", outcome))
-    return _greatest_per_path(converted, ["rel_path"]), report
-
-
-def _convert(files: DataFrame, options: Options) -> DataFrame:
-    return materialize(mirror_paths(convert_hdr(files, options)))
-
-
-def _greatest_per_path(converted: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """An aggregate and not a window, so a path with many versions is thinned before the shuffle."""
-    best = F.max_by(F.struct(*converted.columns), F.struct(*order_by)).alias("best")
-    return converted.where("outcome = 'ok'").groupBy("out_path").agg(best).select("best.*").drop("outcome")
+    return converted.withColumn("outcome", outcome)
 
 
 class JpegTree:
@@ -67,7 +80,9 @@ class JpegTree:
     _VERSIONS = """out_path string, action string, rel_path string, upload_id bigint,
                    uploaded_at timestamp_ntz, width int, height int, mean_level double"""
 
-    def __init__(self, spark: SparkSession, output: Location, state: Location, options: Options = ()):
+    def __init__(
+        self, spark: SparkSession, output: Location, state: Location, options: Options = ()
+    ):
         self._spark = spark
         self._output = Folder(output)
         self._options = ImageOptions.parse(options)
@@ -92,17 +107,22 @@ class JpegTree:
         the final tree. Files are written before their versions are noted, so after a stop it is
         enough to apply the same uploads again.
         """
-        converted = _convert(filter_extension(uploads, HDR_EXTENSIONS), self._options)
-        report = Report.of("uploads", converted.select("upload_id", "rel_path", "outcome").distinct())
-        age = ["uploaded_at", "upload_id"]
-        known = self._versions.read(matching=converted).select("out_path", F.struct(*age).alias("known"))
+        files = filter_extension(uploads, HDR_EXTENSIONS)
+        converted = materialize(mirror_paths(convert_hdr(files, self._options)))
+        outcomes = converted.select("upload_id", "rel_path", "outcome").distinct()
+        age = F.struct("uploaded_at", "upload_id")
+        known = self._versions.read(matching=converted).select("out_path", age.alias("known"))
+        # Unlike a window, an aggregate thins a path with many uploads before the shuffle.
         changes = (
-            _greatest_per_path(converted, age)
+            converted.where("outcome = 'ok'")
+            .groupBy("out_path")
+            .agg(F.max_by(F.struct(*converted.drop("out_path").columns), age).alias("newest"))
+            .select("out_path", "newest.*")
             .join(known, "out_path", "left")
-            .where(F.isnull("known") | (F.struct(*age) > F.col("known")))
+            .where(F.isnull("known") | (age > F.col("known")))
             .withColumn("action", F.expr("if(known IS NULL, 'inserted', 'updated')"))
-            .drop("known")
+            .drop("known", "outcome")
         )
         written = write_files(changes, self._output, content="jpeg")
         self._versions.apply(self._versions.next_batch_id(), written)
-        return JobResult(written, [report])
+        return JobResult(written, [Report.of("uploads", outcomes)])

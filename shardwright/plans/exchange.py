@@ -97,8 +97,7 @@ def table_to_tfrecords(
     report = Report.of("export", keyed)
     numbered = number_rows(report.accepted, "number", ["key"])
     places = assign_shards(numbered, "number", shard_size, prefix, SHARD_SUFFIX).drop("number")
-    plan = ShardPlan(places, lambda due: examples.encode_examples(in_shard_order(due)), [report])
-    return plan.publish(output)
+    return ShardPlan(places, in_shard_order, [report]).publish(output)
 
 
 def class_dirs_to_table(spark: SparkSession, source: Source, table: Location) -> JobResult:
@@ -115,10 +114,9 @@ def class_dirs_to_table(spark: SparkSession, source: Source, table: Location) ->
 def export_tree(spark: SparkSession, source: Source, output: Location) -> JobResult:
     """Write every file that has content to its own path below ``output``."""
     tree = open_tree(spark, source, apart_from=Folder(output))
-    files = tree.once(tree.read().select("rel_path", "content"), "rel_path")
-    written = write_files(files, output, path="rel_path")
-    outcome = F.expr("if(n_bytes IS NULL, 'no_content', 'ok')")
-    report = Report.of("export", written.withColumn("outcome", outcome))
+    outcome = "if(content IS NULL, 'no_content', 'ok') AS outcome"
+    files = tree.once(tree.read().selectExpr("rel_path", outcome, "content"), "rel_path")
+    report = Report.of("export", write_files(files, output, path="rel_path"))
     return JobResult(report.accepted, [report])
 
 
@@ -133,7 +131,7 @@ def unpack_images(spark: SparkSession, source: Source, output: Location) -> JobR
         F.struct(F.lit(role).alias("role"), feat.bytes_value(name).alias("content"))
         for role, name in roles.items()
     ]
-    files = read_examples(shards, [feat.LABEL, *roles.values()], each_once=True).select(
+    files = read_examples(shards, [feat.LABEL, *roles.values()]).select(
         *FRAME_KEY,
         "outcome",
         feat.int64_value(feat.LABEL).alias("label"),
@@ -143,5 +141,6 @@ def unpack_images(spark: SparkSession, source: Source, output: Location) -> JobR
         "out_path": F.expr("concat(rel_path, format_string('/%05d_', record_idx), role, '.jpeg')"),
         "outcome": F.expr("if(outcome = 'ok' AND role IS NULL, 'no_image', outcome)"),
     }
-    report = Report.of("unpack", write_files(files.withColumns(columns), output))
+    files = shards.once(files, *FRAME_KEY, "role").withColumns(columns)
+    report = Report.of("unpack", write_files(files, output))
     return JobResult(report.accepted, [report])

@@ -62,13 +62,15 @@ def balanced_merge(
     A draw copies the first record of its file. If that cannot be read the draw is spent, and the
     report says so. ``resume`` finishes a stopped run without touching its completed shards.
     """
-    return plan_merge(scan_class_dirs(spark, source, Folder(output)), options).publish(output, resume)
+    return plan_merge(
+        scan_class_dirs(spark, source, Folder(output)), options
+    ).publish(output, resume)
 
 
 def plan_merge(class_files: FileTree, options: MergeOptions) -> ShardPlan:
     """Draw by name alone, so that files which are not drawn are never opened."""
     tree = class_files.transform(lambda files: filter_classes(files, options.class_filter))
-    catalog = tree.names("class_id")
+    catalog = materialize(tree.names("class_id"))
     quota = options.max_count or sampling.largest_class_size(catalog)
     draws = sampling.balance_classes(catalog, ["rel_path"], quota, options.seed)
     located, load = fetch_first_record(draws, tree, max_repeats=quota)
@@ -80,10 +82,12 @@ def plan_merge(class_files: FileTree, options: MergeOptions) -> ShardPlan:
     return ShardPlan(report.accepted.withColumn("source", F.col("rel_path")), load, [report])
 
 
-def fetch_first_record(draws: DataFrame, tree: FileTree, max_repeats: int) -> tuple[DataFrame, Step]:
+def fetch_first_record(
+    draws: DataFrame, tree: FileTree, max_repeats: int
+) -> tuple[DataFrame, Step]:
     """Add each draw's ``outcome`` and record place, and return the step that loads the records."""
     draws = materialize(draws)
-    drawn = tree.narrow_to(draws.where("epoch = 0"))
+    drawn = tree.narrow_to(draws.where("epoch = 0"), read_twice=True)
     located = salted_join(draws, locate_first_records(drawn), ["rel_path"], "inner", max_repeats)
     return located, partial(fetch_frames, drawn, arrange=in_shard_order, max_repeats=max_repeats)
 

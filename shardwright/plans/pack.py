@@ -107,7 +107,10 @@ def plan_packing(
     report = Report.of("pack", materialize(outcomes))
 
     numbered = number_shuffled(report.accepted, "number", ["rel_path"])
-    columns = {"number": F.col("number") + first_shard * options.shard_size, "source": F.col("rel_path")}
+    columns = {
+        "number": F.col("number") + first_shard * options.shard_size,
+        "source": F.col("rel_path"),
+    }
     if options.image_class is not None:
         columns["class_id"] = F.lit(options.image_class).cast("bigint")
     if options.extra_args:
@@ -125,18 +128,18 @@ def plan_packing(
         jpegs = filter_extension(files, paths.JPEG_EXTENSIONS)
         return filter_path(jpegs, options.file_filter, options.file_blacklist)
 
-    load = partial(image_records, images=images.transform(chosen), backgrounds=backgrounds)
+    load = partial(load_examples, images=images.transform(chosen), backgrounds=backgrounds)
     return ShardPlan(places.drop("number"), load, [report])
 
 
-def image_records(
+def load_examples(
     places: DataFrame,
     images: FileTree,
     backgrounds: FileTree | None = None,
     arrange: Step | None = in_shard_order,
     max_repeats: int = 1,
 ) -> DataFrame:
-    """Load the planned images and serialize each as an Example in ``record``.
+    """Load the planned images and turn each into the ``features`` of its Example.
 
     ``places`` has ``rel_path``, ``width``, ``height`` and ``class_id``. It may have ``extra_args``,
     and needs ``bg_filename`` and ``background_class`` if there are ``backgrounds``.
@@ -156,4 +159,4 @@ def image_records(
         rows = examples.with_constant_features(rows, F.col("extra_args"))
     if backgrounds is not None:
         rows = examples.attach_background(rows, F.col("background_class"))
-    return examples.encode_examples(rows.drop("extra_args", "background_class"))
+    return rows.drop("extra_args", "background_class")

@@ -20,7 +20,13 @@ from shardwright.plans.shard_plan import ShardPlan
 from shardwright.scratch import materialize
 from shardwright.sinks.shards import in_shard_order, write_arranged, write_manifests
 from shardwright.sources.manifests import parse_manifests
-from shardwright.sources.records import FRAME_KEY, fetch_frames, read_examples, read_frames, record_in
+from shardwright.sources.records import (
+    FRAME_KEY,
+    fetch_frames,
+    read_examples,
+    read_frames,
+    record_in,
+)
 from shardwright.sources.trees import Source, open_tree
 from shardwright.storage import Folder, Location
 
@@ -57,8 +63,10 @@ def tag_shards(
     shards = open_tree(spark, source, apart_from=Folder(output)).where(is_shard())
     names = feat.constant_entries(extra_args)["name"]
     n_replaced = F.array_size(F.array_intersect("features.name", names)).alias("n_replaced")
-    records = read_examples(shards, whole_files=True).select(*FRAME_KEY, "outcome", "features", n_replaced)
-    tagged = examples.encode_examples(examples.with_constant_features(records, extra_args))
+    records = read_examples(shards, whole_files=True).select(
+        *FRAME_KEY, "outcome", "features", n_replaced
+    )
+    tagged = examples.with_constant_features(records, extra_args)
     report = Report.of("tag", write_arranged(_in_same_place(tagged), output))
     return JobResult(report.accepted, [report])
 
@@ -91,7 +99,7 @@ def add_backgrounds_to_shards(
     action = F.expr("if(is_complete, 'kept', if(bg_content IS NULL, 'not_found', 'added'))")
     loaded = loaded.withColumns({"action": action, "record": record_in("frame")})
     decoded = examples.decode_examples(loaded.drop("frame", "is_complete")).drop("n_features")
-    extended = examples.encode_examples(examples.attach_background(decoded, background_class))
+    extended = examples.attach_background(decoded, background_class)
     return JobResult(write_arranged(extended, output), [report])
 
 
@@ -114,7 +122,9 @@ def restore_manifests(spark: SparkSession, source: Source, output: Location) ->
     filename = feat.text_value(feat.FILENAME).alias("source")
     outcome = F.expr("if(status = 'intact', 'ok', status) AS outcome")
     frames = read_frames(shards.narrow_to(lacking), decode=True, names=[feat.FILENAME])
-    frames = lookup(shards.once(frames.select(*FRAME_KEY, filename, outcome)), lacking, ["rel_path"], "inner")
+    frames = lookup(
+        shards.once(frames.select(*FRAME_KEY, filename, outcome)), lacking, ["rel_path"], "inner"
+    )
     report = Report.of("restore", materialize(frames))
     owners = report.accepted.groupBy("manifest_path").agg(F.max("rel_path").alias("rel_path"))
     lines = lookup(report.accepted, owners.select("rel_path"), ["rel_path"], "semi")

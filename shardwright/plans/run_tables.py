@@ -21,7 +21,7 @@ from shardwright.operators.joins import lookup, salted_join
 from shardwright.operators.numbering import assign_shards, number_shuffled
 from shardwright.operators.selection import classes_in_ranges, path_passes
 from shardwright.plans.merge import MergeOptions, fetch_first_record
-from shardwright.plans.pack import SHARD_SUFFIX, PackOptions, image_records
+from shardwright.plans.pack import SHARD_SUFFIX, PackOptions, load_examples
 from shardwright.plans.results import JobResult, Report
 from shardwright.plans.shard_plan import ShardPlan
 from shardwright.scratch import materialize
@@ -57,17 +57,24 @@ def pack_all_runs(
     chosen = materialize(
         lookup(nested, folders, ["input_dir"], "inner")
         .where(path_passes(F.col("file_filter"), F.col("file_blacklist")))
-        .withColumn("bg_filename", F.when(F.col("include_background"), paths.remapped_path(F.col("background_remap"))))
+        .withColumn(
+            "bg_filename",
+            F.when(F.col("include_background"), paths.remapped_path(F.col("background_remap"))),
+        )
         .withColumnRenamed("image_class", "class_id")
-        .drop("input_dir", "file_filter", "file_blacklist", "include_background", "background_remap")
+        .drop(
+            "input_dir", "file_filter", "file_blacklist", "include_background", "background_remap"
+        )
     )
     images = jpegs.narrow_to(chosen)
-    probed = salted_join(chosen, inspect_images(images, exclude=None), ["rel_path"], "inner", n_runs)
+    probed = salted_join(
+        chosen, inspect_images(images, exclude=None), ["rel_path"], "inner", n_runs
+    )
     report = Report.of("pack", materialize(probed))
 
     numbered = number_shuffled(report.accepted, "number", ["rel_path"], ["run_id"])
     places = _assign_run_shards(numbered, "number", SHARD_SUFFIX)
-    load = partial(image_records, images=images, backgrounds=tree, max_repeats=n_runs)
+    load = partial(load_examples, images=images, backgrounds=tree, max_repeats=n_runs)
     return _publish(ShardPlan(places, load, [checked, report]), output, resume)
 
 
@@ -90,12 +97,16 @@ def merge_all_runs(
     checked = _check(parsed, F.when(F.isnull("ranges"), "refused_class_filter"))
     quota, all_quotas = checked.accepted.agg(F.max("max_count"), F.sum("max_count")).first()
 
-    classes = tree.rows.select("class_id").distinct()
-    wanted = materialize(classes_in_ranges(classes, checked.accepted))
-    catalog = lookup(tree.names("class_id"), wanted, ["class_id"], "inner")
-    draws = sampling.balance_classes(catalog, ["rel_path"], quota or 1, seed, ["run_id"], "max_count")
+    files = materialize(tree.names("class_id"))
+    wanted = materialize(classes_in_ranges(files.select("class_id").distinct(), checked.accepted))
+    catalog = lookup(files, wanted, ["class_id"], "inner")
+    draws = sampling.balance_classes(
+        catalog, ["rel_path"], quota or 1, seed, ["run_id"], "max_count"
+    )
     located, load = fetch_first_record(draws.drop("max_count"), tree, all_quotas or 1)
-    ordered = sampling.interleave_classes(located, seed, ["run_id"], quota, F.expr("outcome = 'ok'"))
+    ordered = sampling.interleave_classes(
+        located, seed, ["run_id"], quota, F.expr("outcome = 'ok'")
+    )
     report = Report.of("merge", materialize(_assign_run_shards(ordered, "usable_seq", "")))
     return _publish(ShardPlan(report.accepted, load, [checked, report]), output, resume)
 
@@ -134,7 +145,9 @@ def _publish(plan: ShardPlan, output: Location, resume: bool) -> JobResult:
     result = plan.publish(output, resume)
     runs, inputs = (report.outcomes.select("run_id", "outcome") for report in plan.reports)
     by_outcome = F.map_from_entries(F.sort_array(F.collect_list(F.struct("outcome", "count"))))
-    counts = inputs.groupBy("run_id", "outcome").count().groupBy("run_id").agg(by_outcome.alias("inputs"))
+    counts = inputs.groupBy("run_id", "outcome").count().groupBy("run_id").agg(
+        by_outcome.alias("inputs")
+    )
     reports = runs.join(counts, "run_id", "left").select(
         F.format_string("run_%d.report.json", "run_id").alias("out_path"),
         F.to_json(F.struct("run_id", "outcome", "inputs")).cast("binary").alias("content"),

@@ -66,12 +66,14 @@ def append_to_class_dirs(
     report = select_records(tree, class_filter)
     starts = BatchTable(spark, Folder(state) / "first_free", FIRST_FREE_SCHEMA)
     if not starts.next_batch_id():
-        starts.apply(0, first_free_numbers(open_tree(spark, output if existing is None else existing)))
+        starts.apply(
+            0, first_free_numbers(open_tree(spark, output if existing is None else existing))
+        )
     return JobResult(write_by_class(tree, report.accepted, output, starts.read()), [report])
 
 
 def select_records(tree: FileTree, class_filter: str = "") -> Report:
-    """Judge every frame; labelled Examples that the filter does not keep are ``excluded``."""
+    """Inspect every frame; labelled Examples that the filter does not keep are ``excluded``."""
     is_excluded = F.expr("outcome = 'ok'") & ~keeps_class(class_filter)
     outcome = F.when(is_excluded, "excluded").otherwise(F.col("outcome"))
     return Report.of("split", materialize(inspect_shards(tree).withColumn("outcome", outcome)))

@@ -23,32 +23,43 @@ def hdr_to_jpeg(spark: SparkSession, tables: str, output: Location | None = None
     converted = read_files(result.written, output, "out_path", "jpeg").selectExpr(
         "rel_path", "out_path", "'converted' AS outcome", "width", "height", "mean_level", "jpeg"
     )
-    skipped = result.report.skipped.replace("no_content", "unreadable", "outcome")
+    skipped = result.report.skipped.select("rel_path", "out_path", "outcome")
+    skipped = skipped.replace("no_content", "unreadable", "outcome")
     return converted.unionByName(skipped, allowMissingColumns=True)
 
 
-def _converted(spark: SparkSession, tables: str, output: Location | None, options: Options) -> DataFrame:
+def _converted(
+    spark: SparkSession, tables: str, output: Location | None, options: Options
+) -> DataFrame:
     output = output_folder(spark, output)
     result = convert.hdr_to_jpeg(spark, load_tree(spark, tables, "hdr_files"), output, options)
     return read_files(result.written, output, "out_path", "jpeg")
 
 
-def hdr_to_jpeg_with_options(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
+def hdr_to_jpeg_with_options(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
     """Convert the HDR tree into tone-mapped training pictures of 32 by 24 pixels."""
     return _converted(spark, tables, output, ["-tonemap", "-sample 32x24!"]).select(
         "out_path", "rel_path", "source_width", "source_height", "mean_level", "jpeg"
     )
 
 
-def hdr_to_jpeg_free_options(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
+def hdr_to_jpeg_free_options(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
     """Convert the HDR tree into retouched previews, as described by one option string."""
     options = """-local-tonemap 2 -blur 0x0.5 -filter lanczos -resize 75% -unsharp 0x1+0.6
                  -level 1%,95%,1.1 -modulate 100,115 -quality 90"""
     sizes = ["source_width", "source_height", "width", "height"]
-    return _converted(spark, tables, output, options).select("out_path", "rel_path", *sizes, "mean_level", "jpeg")
+    return _converted(spark, tables, output, options).select(
+        "out_path", "rel_path", *sizes, "mean_level", "jpeg"
+    )
 
 
-def refresh_jpeg_tree(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
+def refresh_jpeg_tree(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
     """Convert the HDR tree, then apply the uploads. A row per JPEG in the final tree."""
     output = output_folder(spark, output)
     tree = convert.JpegTree(spark, output / "jpeg", output / "state")

@@ -67,7 +67,9 @@ def interleave_classes(spark: SparkSession, tables: str) -> DataFrame:
     return places.select("example_id", "class_id", "draw_idx", "seq", "shard_id", "pos")
 
 
-def table_to_tfrecords(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
+def table_to_tfrecords(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
     """Export the labelled vectors as shards in id order, and read them back by their schema."""
     output, vectors = output_folder(spark, output), load_table(spark, tables, "embeddings")
     names = {"label": feat.LABEL}
@@ -77,7 +79,9 @@ def table_to_tfrecords(spark: SparkSession, tables: str, output: Location | None
     )
 
 
-def train_on_balanced_examples(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
+def train_on_balanced_examples(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
     """Train on balanced shards of four fifths of the rows, and predict the held-out fifth."""
     output, rows = output_folder(spark, output), load_table(spark, tables, "example_rows")
     vectors = materialize(baseline.labelled_vectors(rows, EMBEDDING_DIMENSIONS))

@@ -70,7 +70,9 @@ def audit_manifests(spark: SparkSession, tables: str) -> DataFrame:
     return manifests.audit_manifests(load_tree(spark, tables, "shard_files"))
 
 
-def restore_manifests(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
+def restore_manifests(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
     """Write manifests for the shards that lack a usable one. A row per manifest, with its text."""
     output, tree = output_folder(spark, output), load_tree(spark, tables, "shard_files")
     lines = rewrite.restore_manifests(spark, tree, output).written

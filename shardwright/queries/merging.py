@@ -27,10 +27,14 @@ def _all_draws(result: JobResult, output: Location) -> DataFrame:
     return copied.unionByName(result.report.skipped, allowMissingColumns=True)
 
 
-def _merged(spark: SparkSession, tables: str, output: Location | None, options: merge.MergeOptions) -> DataFrame:
+def _merged(
+    spark: SparkSession, tables: str, output: Location | None, options: merge.MergeOptions
+) -> DataFrame:
     output = output_folder(spark, output)
     result = merge.balanced_merge(spark, load_tree(spark, tables, "class_files"), output, options)
-    return _all_draws(result, output).select(*_DRAW, "epoch", "rel_path", "seq", "record_md5", "shard", "pos")
+    return _all_draws(result, output).select(
+        *_DRAW, "epoch", "rel_path", "seq", "record_md5", "shard", "pos"
+    )
 
 
 def balanced_merge(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
@@ -38,9 +42,13 @@ def balanced_merge(spark: SparkSession, tables: str, output: Location | None = N
     return _merged(spark, tables, output, TRAINING_MIX)
 
 
-def balanced_merge_selected_classes(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
+def balanced_merge_selected_classes(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
     """Merge a dozen chosen classes, drawing each as often as the largest has files."""
-    options = replace(TRAINING_MIX, class_filter="0-5,-7,12,1000-1003", prefix="full-", max_count=None)
+    options = replace(
+        TRAINING_MIX, class_filter="0-5,-7,12,1000-1003", prefix="full-", max_count=None
+    )
     return _merged(spark, tables, output, options)
 
 
@@ -63,12 +71,16 @@ def rebalance_shards(spark: SparkSession, tables: str, output: Location | None =
     )
 
 
-def hdr_to_balanced_shards(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
+def hdr_to_balanced_shards(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
     """Run all four jobs on the HDR tree, labelling folders as the packing runs do. A row per draw."""
     output = output_folder(spark, output)
     captures = load_tree(spark, tables, "hdr_files")
     labels = run_tables.folder_labels(load_table(spark, tables, "pack_runs"))
-    result = chain.hdr_to_balanced_shards(spark, captures, labels, output / "work", output / "shards", TRAINING_MIX)
+    result = chain.hdr_to_balanced_shards(
+        spark, captures, labels, output / "work", output / "shards", TRAINING_MIX
+    )
     records = read_back(result.written, output / "shards", [feat.FILENAME, feat.WIDTH, feat.HEIGHT])
     return records.select(
         *_DRAW,
@@ -80,7 +92,9 @@ def hdr_to_balanced_shards(spark: SparkSession, tables: str, output: Location |
     )
 
 
-def class_dirs_to_table(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
+def class_dirs_to_table(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
     """Save every class file's first record in one table. A row per class file."""
     output, files = output_folder(spark, output), load_tree(spark, tables, "class_files")
     return exchange.class_dirs_to_table(spark, files, output).written.selectExpr(

@@ -28,7 +28,9 @@ def packed_image_columns() -> list[Column]:
     ]
 
 
-def images_to_tfrecords(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
+def images_to_tfrecords(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
     """Pack the image tree. A row per chosen file, describing its record if it was packed."""
     output = output_folder(spark, output)
     images = load_tree(spark, tables, "image_files")
@@ -36,19 +38,25 @@ def images_to_tfrecords(spark: SparkSession, tables: str, output: Location | Non
     width, height, image_md5 = packed_image_columns()
     label = feat.int64_value(feat.LABEL).alias("label")
     packed = read_back(result.written, output).select(
-        "rel_path", F.lit("packed").alias("outcome"), width, height, label, image_md5, "shard", "pos"
+        "rel_path", F.lit("packed").alias(
+            "outcome"
+        ), width, height, label, image_md5, "shard", "pos"
     )
     faulty = result.report.outcomes.where("outcome IN ('no_content', 'unreadable')")
     unreadable = faulty.selectExpr("rel_path", "'unreadable' AS outcome")
     return packed.unionByName(unreadable, allowMissingColumns=True)
 
 
-def images_to_tfrecords_with_backgrounds(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
+def images_to_tfrecords_with_backgrounds(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
     """Pack the image tree with backgrounds and constant features. A row per written record."""
     output = output_folder(spark, output)
     arguments = ["rig=old", "rig=a=b", "draft", "image/format=JPG"]
     options = replace(TRAINING_SHARDS, include_background=True, extra_args=arguments)
-    result = pack.images_to_tfrecords(spark, load_tree(spark, tables, "image_files"), output, options)
+    result = pack.images_to_tfrecords(
+        spark, load_tree(spark, tables, "image_files"), output, options
+    )
     return read_back(result.written, output).select(
         "rel_path",
         F.md5(feat.bytes_value(feat.IMAGE)).alias("image_md5"),
@@ -83,7 +91,9 @@ def pack_all_runs(spark: SparkSession, tables: str, output: Location | None = No
 def pack_new_images(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
     """Pack the images that no manifest of the shard tree lists. A row per written record."""
     output = output_folder(spark, output)
-    images, shards = load_tree(spark, tables, "image_files"), load_tree(spark, tables, "shard_files")
+    images, shards = load_tree(spark, tables, "image_files"), load_tree(
+        spark, tables, "shard_files"
+    )
     options = replace(TRAINING_SHARDS, prefix="new-")
     written = pack.pack_new_images(spark, images, output, shards, options).written
     return read_back(written, output).select("rel_path", *packed_image_columns(), "shard", "pos")
@@ -106,14 +116,18 @@ def hdr_to_tfrecords(spark: SparkSession, tables: str, output: Location | None =
     )
 
 
-def images_to_class_dirs(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
+def images_to_class_dirs(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
     """Write each image into the class folder of its capture folder. A row per written file."""
     output = output_folder(spark, output)
     labels = run_tables.folder_labels(load_table(spark, tables, "pack_runs"))
     images = load_tree(spark, tables, "image_files")
     written = chain.images_to_class_dirs(spark, images, labels, output).written
     out_path = F.col("shard").alias("out_path")
-    return read_back(written, output).select("rel_path", "class_id", "class_idx", out_path, *packed_image_columns())
+    return read_back(written, output).select(
+        "rel_path", "class_id", "class_idx", out_path, *packed_image_columns()
+    )
 
 
 def probe_jpeg(spark: SparkSession, tables: str) -> DataFrame:
@@ -127,7 +141,9 @@ def background_coverage(spark: SparkSession, tables: str) -> DataFrame:
     return captures.background_coverage(load_tree(spark, tables, "image_files"))
 
 
-def export_and_scan_tree(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
+def export_and_scan_tree(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
     """Write the image table out as real files, then list and read them. A row per file found."""
     output = output_folder(spark, output)
     exchange.export_tree(spark, load_tree(spark, tables, "image_files"), output)

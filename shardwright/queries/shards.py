@@ -22,7 +22,9 @@ def read_tfrecords(spark: SparkSession, tables: str) -> DataFrame:
     tree = load_tree(spark, tables, "shard_files").where(is_shard())
     frames = read_frames(tree, keep_bytes=True).where("record_idx IS NOT NULL")
     record_md5 = F.md5(record_in("frame")).alias("record_md5")
-    return tree.once(frames.select(*FRAME_KEY, "byte_offset", "status", "record_length", record_md5))
+    return tree.once(
+        frames.select(*FRAME_KEY, "byte_offset", "status", "record_length", record_md5)
+    )
 
 
 def decode_examples(spark: SparkSession, tables: str) -> DataFrame:
@@ -30,7 +32,9 @@ def decode_examples(spark: SparkSession, tables: str) -> DataFrame:
     return shards.feature_values(load_tree(spark, tables, "shard_files"))
 
 
-def decode_image_examples(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
+def decode_image_examples(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
     """Save the shards as a typed table of images. A row per Example, with images as their MD5."""
     output, tree = output_folder(spark, output), load_tree(spark, tables, "shard_files")
     table = exchange.image_shards_to_table(spark, tree, output).written
@@ -43,8 +47,12 @@ def compact_shards(spark: SparkSession, tables: str, output: Location | None = N
     output, tree = output_folder(spark, output), load_tree(spark, tables, "shard_files")
     written = rewrite.compact_shards(spark, tree, output, SHARD_SIZE, prefix="all-").written
     files = describe_shards(written, output)
-    manifests = read_files(files.withColumn("manifest", manifest_path("shard")), output, "manifest", "text")
-    sources = F.regexp_replace(F.col("text").cast("string"), r"\A" + r"[^\n]*\n" * OPENING_LINES, "")
+    manifests = read_files(
+        files.withColumn("manifest", manifest_path("shard")), output, "manifest", "text"
+    )
+    sources = F.regexp_replace(
+        F.col("text").cast("string"), r"\A" + r"[^\n]*\n" * OPENING_LINES, ""
+    )
     return manifests.select(*files.columns, F.md5(sources).alias("sources_md5"))
 
 
@@ -63,7 +71,9 @@ def tag_shards(spark: SparkSession, tables: str, output: Location | None = None)
     )
 
 
-def add_backgrounds_to_shards(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
+def add_backgrounds_to_shards(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
     """Give Examples that lack a background theirs from the image tree. A row per Example."""
     output = output_folder(spark, output)
     tree, images = load_tree(spark, tables, "shard_files"), load_tree(spark, tables, "image_files")
@@ -82,7 +92,12 @@ def unpack_images(spark: SparkSession, tables: str, output: Location | None = No
     output, tree = output_folder(spark, output), load_tree(spark, tables, "shard_files")
     written = exchange.unpack_images(spark, tree, output).written
     return read_files(written, output, "out_path", "content").selectExpr(
-        *FRAME_KEY, "role", "out_path", "label", "n_bytes", "md5(content) AS file_md5"
+        *FRAME_KEY,
+        "role",
+        "out_path",
+        "label",
+        "bigint(octet_length(content)) AS n_bytes",
+        "md5(content) AS file_md5",
     )
 
 

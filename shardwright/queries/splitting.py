@@ -40,25 +40,35 @@ def split_by_class(spark: SparkSession, tables: str, output: Location | None = N
     return describe_class_files(split.split_by_class(spark, shards, output).written, output)
 
 
-def split_selected_classes(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
+def split_selected_classes(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
     """Split only classes 1 to 5, -7 and 1000 to 1010 out of the shard tree."""
     output, shards = output_folder(spark, output), load_tree(spark, tables, "shard_files")
     result = split.split_by_class(spark, shards, output, class_filter="1-5,3,,-7,1000-1010")
     return describe_class_files(result.written, output).drop("n_features")
 
 
-def split_into_class_shards(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
+def split_into_class_shards(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
     """Split the shard tree by class into files of 64 records. A row per written file."""
     output, shards = output_folder(spark, output), load_tree(spark, tables, "shard_files")
     written = split.split_by_class(spark, shards, output, records_per_file=64).written
     return describe_shards(written, output, "class_id").withColumnRenamed("shard", "out_path")
 
 
-def append_to_class_dirs(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
+def append_to_class_dirs(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
     """Split the shard tree into files numbered on from those of the class tree."""
     output = output_folder(spark, output)
-    shards, classes = load_tree(spark, tables, "shard_files"), load_tree(spark, tables, "class_files")
-    result = split.append_to_class_dirs(spark, shards, output / "classes", output / "state", existing=classes)
+    shards, classes = load_tree(spark, tables, "shard_files"), load_tree(
+        spark, tables, "class_files"
+    )
+    result = split.append_to_class_dirs(
+        spark, shards, output / "classes", output / "state", existing=classes
+    )
     return result.written.selectExpr(
         "rel_path", "record_idx", "class_id", "first_free", "class_idx", "shard AS out_path"
     )

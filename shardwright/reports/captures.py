@@ -30,7 +30,9 @@ def background_coverage(
     or as paired. Orphans are JPEG files named like a background that no image leads to.
     """
     files = materialize(
-        jpeg_headers(tree).selectExpr("rel_path", "folder", "outcome", "struct(width, height) AS size")
+        jpeg_headers(tree).selectExpr(
+            "rel_path", "folder", "outcome", "struct(width, height) AS size"
+        )
     )
     foregrounds = files.where(F.expr("outcome = 'ok'") & path_passes("", exclude))
     pairs = foregrounds.alias("fg").join(
@@ -47,8 +49,8 @@ def background_coverage(
     is_orphan = F.isnull("fg.rel_path") & F.contains("bg.rel_path", F.lit(remap.partition(":")[2]))
     # The two files of a pair may lie in different folders, and each counts under its own.
     sides = [
-        F.struct(f"{side}.rel_path", f"{side}.folder", judged.alias("verdict"))
-        for side, judged in (("fg", verdict), ("bg", F.when(is_orphan, "orphans")))
+        F.struct(f"{side}.rel_path", f"{side}.folder", found.alias("verdict"))
+        for side, found in (("fg", verdict), ("bg", F.when(is_orphan, "orphans")))
     ]
     verdicts = ("self", "missing", "broken", "other_size", "paired", "orphans")
     return (

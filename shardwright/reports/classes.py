@@ -47,7 +47,9 @@ def class_filter_coverage(runs: DataFrame, tree: FileTree) -> DataFrame:
         )
     )
     checked = selections.selectExpr("run_id", "ranges IS NOT NULL AS valid")
-    counts = [f"if(valid, coalesce({name}, 0), NULL) AS {name}" for name in ("n_classes", "n_files")]
+    counts = [
+        f"if(valid, coalesce({name}, 0), NULL) AS {name}" for name in ("n_classes", "n_files")
+    ]
     return checked.join(kept, "run_id", "left").selectExpr(
         "run_id", "valid", *counts, "min_class", "max_class"
     )
@@ -56,7 +58,9 @@ def class_filter_coverage(runs: DataFrame, tree: FileTree) -> DataFrame:
 def audit_class_dirs(tree: FileTree) -> DataFrame:
     """Per class, the files whose first record is unusable or misfiled, and the records after it."""
     class_files = scan_class_dirs(tree.spark, tree)
-    frames = read_examples(class_files, [feat.LABEL]).withColumn("label", feat.int64_value(feat.LABEL))
+    frames = read_examples(class_files, [feat.LABEL]).withColumn(
+        "label", feat.int64_value(feat.LABEL)
+    )
     verdict = """CASE WHEN record_idx > 0 THEN if(status = 'intact', 'unreached', NULL)
                       WHEN status != 'intact' THEN 'unreadable'
                       WHEN outcome != 'ok' THEN 'not_example'

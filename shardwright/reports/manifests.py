@@ -39,7 +39,9 @@ def audit_manifests(tree: FileTree) -> DataFrame:
                      WHEN n_intact != num_files THEN 'count_differs'
                      WHEN record_file != rel_path THEN 'name_differs'
                      ELSE 'ok' END AS status"""
-    pairs = shards.withColumn("manifest_path", manifest_path()).join(manifests, "manifest_path", "full")
+    pairs = shards.withColumn("manifest_path", manifest_path()).join(
+        manifests, "manifest_path", "full"
+    )
     return pairs.selectExpr(
         "coalesce(rel_path, manifest_path) AS rel_path", status, "n_intact", "num_files", "n_listed"
     )

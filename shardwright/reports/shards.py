@@ -25,6 +25,16 @@ def _examples(tree: FileTree, names: Collection[str] | None = None, **options) -
     return read_examples(tree.where(is_shard()), names, **options).where("outcome = 'ok'")
 
 
+def _outline() -> Column:
+    """Each feature's name, kind and length, without its values."""
+
+    def describe(feature: Column) -> Column:
+        kind, length = feat.kind(feature), feat.value_count(feature)
+        return F.struct(feature["name"].alias("name"), kind.alias("kind"), length.alias("length"))
+
+    return F.transform("features", describe).alias("outline")
+
+
 def verify_shards(tree: FileTree) -> DataFrame:
     """Per shard, how its reading ends and how much of it a training run could use."""
     frames = read_examples(tree.where(is_shard()), [feat.LABEL]).select(
@@ -78,12 +88,7 @@ def feature_values(tree: FileTree) -> DataFrame:
 
 def feature_census(tree: FileTree) -> DataFrame:
     """Which feature names occur in which kinds, how often, and with how many values."""
-
-    def outline(feature: Column) -> Column:
-        kind, length = feat.kind(feature), feat.value_count(feature)
-        return F.struct(feature["name"].alias("name"), kind.alias("kind"), length.alias("length"))
-
-    outlines = _examples(tree).select(*FRAME_KEY, F.transform("features", outline).alias("outline"))
+    outlines = _examples(tree).select(*FRAME_KEY, _outline())
     return (
         tree.once(outlines, *FRAME_KEY)
         .select("rel_path", F.inline("outline"))
@@ -101,7 +106,9 @@ def feature_census(tree: FileTree) -> DataFrame:
 def shard_class_mix(tree: FileTree) -> DataFrame:
     """How each class is spread over the shards of each top folder."""
     labelled = extract_label(_examples(tree, [feat.LABEL]))
-    records = tree.once(labelled.selectExpr(*FRAME_KEY, "coalesce(folder, '') AS folder", "class_id"))
+    records = tree.once(
+        labelled.selectExpr(*FRAME_KEY, "coalesce(folder, '') AS folder", "class_id")
+    )
     # Both windows run over counts, with one row per class, and never over records.
     is_pure = F.count("*").over(Window.partitionBy("rel_path")) == 1
     share = F.col("n_records") / F.sum("n_records").over(Window.partitionBy("folder"))
@@ -137,31 +144,33 @@ def audit_image_examples(tree: FileTree) -> DataFrame:
     The base features are always required, and the background features if any of them is there.
     """
     required = feat.BASE_FEATURES | feat.BACKGROUND_FEATURES
-    has_background = F.arrays_overlap("features.name", F.lit(list(feat.BACKGROUND_FEATURES)))
-    names = F.when(has_background, F.lit(list(required))).otherwise(F.lit(list(feat.BASE_FEATURES)))
-    kinds = F.map_from_arrays(F.lit(list(required)), F.lit(list(required.values())))
-
-    def form_problem(name: Column) -> Column:
-        feature = feat.find(name)
-        return (
-            F.when(feature.isNull(), "missing")
-            .when(~F.startswith(kinds[name], feat.kind(feature)), "wrong_kind")
-            .when(feat.value_count(feature) == 0, "empty")
-        )
-
     stated = _examples(tree, required).select(
         *FRAME_KEY,
-        F.map_from_arrays(names, F.transform(names, form_problem)).alias("problems"),
+        _outline(),
         feat.int64_value(feat.WIDTH).alias("stated_width"),
         feat.int64_value(feat.HEIGHT).alias("stated_height"),
         feat.bytes_value(feat.IMAGE).alias("content"),
     )
-    problem = f"""CASE WHEN problem IS NOT NULL THEN problem
+
+    def kinds(fields: dict[str, str]) -> Column:
+        names = [field.removesuffix("_list") for field in fields.values()]
+        return F.map_from_arrays(F.lit(list(fields)), F.lit(names))
+
+    has_background = F.arrays_overlap("outline.name", F.lit(list(feat.BACKGROUND_FEATURES)))
+    demands = F.when(has_background, kinds(required)).otherwise(kinds(feat.BASE_FEATURES))
+    problem = f"""CASE WHEN found IS NULL THEN 'missing'
+        WHEN found.kind != kind THEN 'wrong_kind'
+        WHEN found.length = 0 THEN 'empty'
         WHEN feature = '{feat.IMAGE}' AND outcome != 'ok' THEN 'unreadable'
         WHEN feature = '{feat.WIDTH}' AND stated_width != width THEN 'mismatch'
         WHEN feature = '{feat.HEIGHT}' AND stated_height != height THEN 'mismatch' END AS problem"""
-    checked = probe_jpeg(stated).select("*", F.explode("problems").alias("feature", "problem"))
-    return tree.once(checked.selectExpr(*FRAME_KEY, "feature", problem).where("problem IS NOT NULL"))
+    problems = (
+        probe_jpeg(stated)
+        .select("*", F.explode(demands).alias("feature", "kind"))
+        .withColumn("found", feat.find(F.col("feature"), "outline"))
+        .selectExpr(*FRAME_KEY, "feature", problem)
+    )
+    return tree.once(problems.where("problem IS NOT NULL"))
 
 
 def audit_packed_sources(tree: FileTree, images: FileTree) -> DataFrame:

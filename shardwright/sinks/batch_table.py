@@ -42,7 +42,9 @@ class BatchTable:
 
     def _commits(self, before: int | None = None) -> list[_Commit]:
         """The batches that make up the table: the last snapshot and those after it."""
-        names = [entry.rel_path for entry in self._markers.entries()] if self._markers.exists() else []
+        names = [
+            entry.rel_path for entry in self._markers.entries()
+        ] if self._markers.exists() else []
         commits = []
         for name in sorted(name for name in names if name[0].isdigit()):
             number, kind, _ = name.split("-")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shardwright.scratch import materialize
 from shardwright.storage import Folder, Location, publishing
-from shardwright.tasks import map_rows
+from shardwright.tasks import file_calls, map_rows
 
 
 def write_files(
@@ -14,16 +14,15 @@ def write_files(
 ) -> DataFrame:
     """Write each row's ``content`` to its own ``path`` below ``output``, creating folders.
 
-    An existing file of that name is replaced in one step; other files are left alone. The result
-    has ``n_bytes`` in place of the content. Rows with null content write nothing.
+    An existing file of that name is replaced in one step; other files are left alone. Rows with
+    null content write nothing.
     """
     with publishing(output) as publisher:
 
         def write(rel_path: str, data: bytes | None):
             if data is not None:
                 publisher.put(rel_path, data)
-            yield (None if data is None else len(data),)
+            yield ()
 
-        return materialize(
-            map_rows(rows, write, [path, content], "n_bytes bigint", [content], Folder(output))
-        )
+        calls = file_calls(rows.sparkSession, Folder(output))
+        return materialize(map_rows(rows, write, [path, content], "", [content], calls))

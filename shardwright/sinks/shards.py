@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from contextlib import ExitStack
+from itertools import repeat
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shardwright.formats import manifest, tfrecord
+from shardwright.formats import example, manifest, tfrecord
 from shardwright.scratch import materialize
 from shardwright.session import task_count
 from shardwright.storage import Location, Publisher, publishing
-from shardwright.tasks import Batches, map_batches
+from shardwright.tasks import Batches, map_batches, values_of
 
 PLACE_COLUMNS = "pos bigint, shard_offset bigint, record_length bigint"
 
+_PAYLOADS = ("frame", "record", "features")
+
 
 def write_tfrecords(rows: DataFrame, output: Location) -> DataFrame:
-    """Write one file per ``shard`` from the rows' ``record`` (or ready ``frame``) in ``pos`` order.
+    """Write one file per ``shard`` from its rows, in order of ``pos``.
 
+    A row gives its record as a ready ``frame``, as ``record`` bytes, or as ``features`` to encode.
     If there is a ``source`` column, a manifest that lists it is published after each shard.
     """
     return write_arranged(in_shard_order(rows), output)
@@ -25,7 +30,7 @@ def write_tfrecords(rows: DataFrame, output: Location) -> DataFrame:
 
 def write_manifests(rows: DataFrame, output: Location) -> DataFrame:
     """Write only the manifests, from ``shard``, ``pos`` and ``source``."""
-    return write_tfrecords(rows.drop("record", "frame"), output)
+    return write_tfrecords(rows.drop(*_PAYLOADS), output)
 
 
 def in_shard_order(rows: DataFrame) -> DataFrame:
@@ -40,23 +45,26 @@ def write_arranged(rows: DataFrame, output: Location) -> DataFrame:
     Rows with a null record take no place. The result gives each written record's true ``pos``,
     its ``shard_offset`` and its ``record_length``.
     """
-    payload = [name for name in ("record", "frame") if name in rows.columns]
+    payload = [name for name in _PAYLOADS if name in rows.columns][:1]
     has_manifest = "source" in rows.columns
     with publishing(output) as publisher:
 
         def write(batches: Batches):
             with _ShardWriter(publisher, bool(payload), has_manifest) as writer:
                 for batch in filter(len, batches):
-                    frames = batch[payload[0]].to_pylist() if payload else [None] * len(batch)
-                    if "record" in payload:
-                        frames = tfrecord.frame_records(frames)
-                    sources = batch["source"].to_pylist() if has_manifest else [None] * len(batch)
-                    shards, order = batch["shard"].to_pylist(), batch["pos"].to_pylist()
+                    shards, order = values_of(batch["shard"]), values_of(batch["pos"])
+                    frames = _frames(batch, *payload) if payload else repeat(None)
+                    sources = values_of(batch["source"]) if has_manifest else repeat(None)
                     yield batch, list(zip(*map(writer.add, shards, order, frames, sources)))
 
         return materialize(map_batches(rows, write, PLACE_COLUMNS, payload))
 
 
+def _frames(batch: pa.RecordBatch, payload: str) -> list[bytes | None]:
+    values = values_of(example.encode(batch[payload]) if payload == "features" else batch[payload])
+    return values if payload == "frame" else tfrecord.frame_records(values)
+
+
 class _ShardWriter(ExitStack):
     """Streams the rows of one task into one shard after another."""
 

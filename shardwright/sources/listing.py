@@ -29,10 +29,10 @@ def list_files(spark: SparkSession, root: Folder) -> DataFrame:
     """
     if not root.exists():
         raise FileNotFoundError(f"{root} is not a folder")
-    passes = []
+    passes, visit = [], partial(_visit, root, FOLDERS_PER_VISIT)
     unvisited = spark.range(1, numPartitions=1).select(F.lit("").alias("rel_path"))
     while True:
-        entries = materialize(map_rows(unvisited, partial(_visit, root), ["rel_path"], _ENTRY))
+        entries = materialize(map_rows(unvisited, visit, ["rel_path"], _ENTRY))
         passes.append(entries.where("NOT is_folder"))
         unvisited = entries.where("is_folder").select("rel_path")
         if unvisited.isEmpty():
@@ -48,13 +48,13 @@ def list_files(spark: SparkSession, root: Folder) -> DataFrame:
     )
 
 
-def _visit(root: Folder, start: str) -> Iterator[Entry]:
+def _visit(root: Folder, max_folders: int, start: str) -> Iterator[Entry]:
     """Yield files breadth first until the budget is spent, then the folders not yet opened."""
     waiting, folders, files = deque([start]), 0, 0
-    while waiting and folders < FOLDERS_PER_VISIT and files < FILES_PER_VISIT:
+    while waiting and folders < max_folders and files < FILES_PER_VISIT:
         folders += 1
         for entry in root.entries(waiting.popleft()):
-            if entry.is_folder and len(waiting) < FOLDERS_PER_VISIT:
+            if entry.is_folder and len(waiting) < max_folders:
                 waiting.append(entry.rel_path)
             else:
                 files += 1

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+import io
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +13,26 @@ from pyspark.sql import functions as F
 from shardwright.formats import example, tfrecord
 from shardwright.formats.tfrecord import FRAMING_BYTES, HEADER_BYTES
 from shardwright.functions.paths import is_shard
-from shardwright.operators.examples import DECODED_COLUMNS, decode_examples
-from shardwright.operators.joins import salted_join
-from shardwright.sources.trees import FileTree, FolderTree, Source, Step, open_tree, spread
+from shardwright.operators.examples import DECODED_COLUMNS
+from shardwright.sources.trees import (
+    FileTree,
+    FolderTree,
+    Source,
+    Step,
+    join_bytes,
+    open_tree,
+    spread,
+)
 from shardwright.storage import Folder, Location
-from shardwright.tasks import Batches, map_batches, map_rows
+from shardwright.tasks import Batches, file_calls, map_batches, map_rows, sized_batches, values_of
 
 # Larger files in a real folder are cut between frames into pieces of about this size.
 PIECE_BYTES = 32 << 20
 
 FRAME_KEY = ("rel_path", "record_idx")
 
+_RUN_BYTES = 8 << 20
+
 
 def read_tfrecords(spark: SparkSession, source: Source) -> DataFrame:
     """One row per frame of every shard, damaged ones included, with both checksums verified.
@@ -31,8 +41,8 @@ def read_tfrecords(spark: SparkSession, source: Source) -> DataFrame:
     ``record_length`` and ``record``.
     """
     shards = open_tree(spark, source).where(is_shard())
-    frames = read_frames(shards, keep_bytes=True, each_once=True).where("record_idx IS NOT NULL")
-    return frames.select(
+    frames = read_frames(shards, keep_bytes=True).where("record_idx IS NOT NULL")
+    return shards.once(frames, *FRAME_KEY).select(
         *FRAME_KEY, "byte_offset", "status", "record_length", record_in("frame").alias("record")
     )
 
@@ -49,7 +59,6 @@ def read_frames(
     names: Collection[str] | None = None,
     keep_bytes: bool = False,
     first_only: bool = False,
-    each_once: bool = False,
     whole_files: bool = False,
 ) -> DataFrame:
     """Split every file of ``tree`` into frames, in one Python step.
@@ -60,25 +69,24 @@ def read_frames(
     Bytes leave the task only on request: ``keep_bytes`` adds each intact ``frame``, and ``decode``
     adds ``features`` (only ``names``, if given) and ``n_features``, null unless it is an Example.
 
-    The frames of a repeated file repeat too, for :meth:`FileTree.once` to drop later. If results
-    will be as large as the files, ask for ``each_once`` instead. ``whole_files`` goes further and
-    keeps a file's frames in one task and in order, however large it is.
+    The frames of a repeated file repeat too, for :meth:`FileTree.once` to drop later. With
+    ``whole_files`` each file comes once instead, with its frames in one task and in order.
     """
     returns = "record_idx bigint, byte_offset bigint, status string, record_length bigint"
     returns += ", frame binary" * keep_bytes + f", {DECODED_COLUMNS}" * decode
 
     def split(batches: Batches):
         for batch in filter(len, batches):
-            places, *position, frames = _split(batch["content"].to_pylist(), first_only)
+            places, *position, frames = _split(values_of(batch["content"]), first_only)
             columns = [*position, [frame and len(frame) - FRAMING_BYTES for frame in frames]]
             if keep_bytes:
                 columns.append(frames)
             if decode:
-                columns += zip(*(example.decode(f and f[HEADER_BYTES:-4], names) for f in frames))
+                columns += zip(*(example.decode(tfrecord.record_of(f), names) for f in frames))
             yield batch.drop_columns("content").take(places), columns
 
     if not isinstance(tree, FolderTree):
-        files = tree.once(tree.read(), "rel_path") if each_once or whole_files else tree.read()
+        files = tree.once(tree.read(), "rel_path") if whole_files else tree.read()
         files = files.withColumn("file_bytes", F.expr("bigint(octet_length(content))"))
         return map_batches(files, split, returns, drop=["content"])
 
@@ -112,8 +120,8 @@ def _split(contents: list[bytes | None], first_only: bool) -> list[list]:
             found.append((place, index, start, damage, None if damage else view[start:end]))
     places, indexes, offsets, statuses, frames = map(list, zip(*found))
     whole = [row for row, frame in enumerate(frames) if frame]
-    for row, footer in zip(whole, tfrecord.footers([frames[row][HEADER_BYTES:-4] for row in whole])):
-        if frames[row][-4:] == footer:
+    for row, is_intact in zip(whole, tfrecord.verify([frames[row] for row in whole])):
+        if is_intact:
             statuses[row] = tfrecord.INTACT
         else:
             statuses[row], frames[row] = tfrecord.BAD_DATA, None
@@ -135,7 +143,8 @@ def _read_pieces(tree: FolderTree, first_only: bool, whole_files: bool) -> DataF
     )
     if not (whole_files or first_only):
         pieces = spread(pieces)
-    return map_rows(pieces, read, ["rel_path", "_start", "_length"], "content binary", waits_on=root)
+    place, calls = ["rel_path", "_start", "_length"], file_calls(tree.spark, root)
+    return map_rows(pieces, read, place, "content binary", call_each=calls)
 
 
 def _find_pieces(
@@ -166,24 +175,57 @@ def fetch_frames(
     if isinstance(tree, FolderTree):
         return read_frames_at((arrange or spread)(wanted), tree.root, "rel_path", "byte_offset")
     frames = tree.once(read_frames(tree, keep_bytes=True).select(*FRAME_KEY, "frame"), *FRAME_KEY)
-    joined = salted_join(wanted, frames, FRAME_KEY, "inner", max_repeats)
-    return arrange(joined) if arrange else joined
+    return join_bytes(wanted, frames, FRAME_KEY, arrange, max_repeats)
 
 
 def read_frames_at(rows: DataFrame, root: Location, path: str, offset: str) -> DataFrame:
     """Add the ``frame`` that starts at ``offset`` of ``path`` and holds ``record_length`` bytes."""
-    folder = Folder(root)
+    return _map_frames_at(rows, Folder(root), path, offset, lambda frame: (frame,), "frame binary")
 
-    def read(rel_path: str, start: int, length: int):
-        frame = folder.read(rel_path, start, length + FRAMING_BYTES) or b""
-        if len(frame) != length + FRAMING_BYTES or not frame.startswith(tfrecord.header(length)):
-            raise OSError(f"{folder}/{rel_path} changed while the job was reading it")
-        yield (frame,)
 
-    return map_rows(rows, read, [path, offset, "record_length"], "frame binary", waits_on=folder)
+def read_back(
+    written: DataFrame, output: Location, names: Collection[str] | None = None
+) -> DataFrame:
+    """Add ``features`` and ``n_features`` to a job's ``written`` rows, from the files it wrote."""
+
+    def decode(frame: bytes) -> tuple:
+        return example.decode(tfrecord.record_of(frame), names)
 
+    return _map_frames_at(written, Folder(output), "shard", "shard_offset", decode, DECODED_COLUMNS)
 
-def read_back(written: DataFrame, output: Location, names: Collection[str] | None = None) -> DataFrame:
-    """Add ``features`` and ``n_features`` to a job's ``written`` rows, from the files it wrote."""
-    frames = read_frames_at(written, output, "shard", "shard_offset")
-    return decode_examples(frames.withColumn("record", record_in("frame")).drop("frame"), names)
+
+def _map_frames_at(
+    rows: DataFrame, root: Folder, path: str, offset: str, describe: Callable, returns: str
+) -> DataFrame:
+    call_each = file_calls(rows.sparkSession, root)
+
+    def read(batches: Batches):
+        for batch in batches:
+            places = zip(*(values_of(batch[name]) for name in (path, offset, "record_length")))
+            frames = chain.from_iterable(
+                call_each(partial(_read_run, root), _adjacent_runs(places))
+            )
+            results = ((row, len(frame), describe(frame)) for row, frame in enumerate(frames))
+            yield from sized_batches(batch, results)
+
+    return map_batches(rows, read, returns)
+
+
+def _adjacent_runs(places: Iterable[tuple[str, int, int]]) -> list[tuple[str, int, list[int]]]:
+    """Group frames that follow each other in a file, so that each group takes a single read."""
+    runs, end = [], None
+    for path, offset, length in places:
+        if (path, offset) != end or offset - runs[-1][1] >= _RUN_BYTES:
+            runs.append((path, offset, []))
+        runs[-1][2].append(length)
+        end = path, offset + length + FRAMING_BYTES
+    return runs
+
+
+def _read_run(root: Folder, path: str, start: int, lengths: list[int]) -> Iterator[bytes]:
+    run = io.BytesIO(root.read(path, start, sum(lengths) + FRAMING_BYTES * len(lengths)) or b"")
+    for length in lengths:
+        frame = run.read(length + FRAMING_BYTES)
+        if len(frame) != length + FRAMING_BYTES or not frame.startswith(tfrecord.header(length)):
+            raise OSError(f"{root}/{path} changed while the job was reading it")
+        yield frame

@@ -7,7 +7,7 @@ the task that writes a file also reads its sources, so image bytes are never shu
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from shardwright.functions.paths import folder_class
 from shardwright.operators.joins import fits_broadcast, lookup, salted_join
-from shardwright.scratch import read_parquet
+from shardwright.scratch import materialize, read_parquet
 from shardwright.session import task_count
 from shardwright.sources.listing import list_files
 from shardwright.storage import Folder, Location
-from shardwright.tasks import map_rows
+from shardwright.tasks import file_calls, map_rows
 
 FILE_TABLE_SCHEMA = (
     "rel_path string, folder string, modified_at timestamp_ntz, size_bytes bigint, content binary"
@@ -62,10 +62,11 @@ class FileTree(ABC):
         """
 
     @abstractmethod
-    def narrow_to(self, wanted: DataFrame) -> FileTree:
+    def narrow_to(self, wanted: DataFrame, read_twice: bool = False) -> FileTree:
         """A tree that holds at least the files whose ``rel_path`` is in ``wanted``.
 
-        Others are left out whenever that is cheaper than reading them.
+        Others are left out whenever that is cheaper than reading them. If the result will be
+        ``read_twice``, a few files are taken out of a table so that it is not scanned again.
         """
 
     @abstractmethod
@@ -99,16 +100,18 @@ class TableTree(FileTree):
             return derived
         return derived.dropDuplicates(list(key)) if key else derived.distinct()
 
-    def narrow_to(self, wanted: DataFrame) -> FileTree:
+    def narrow_to(self, wanted: DataFrame, read_twice: bool = False) -> FileTree:
         paths = wanted.select("rel_path")
         if not fits_broadcast(paths):
             return self
-        return replace(self, rows=self.rows.join(F.broadcast(paths), "rel_path", "semi"))
+        few = self.rows.join(F.broadcast(paths), "rel_path", "semi")
+        if read_twice:
+            return TableTree(materialize(self.once(few, "rel_path")), has_copies=False)
+        return replace(self, rows=few)
 
     def fetch(self, rows, path="rel_path", into="content", arrange=None, max_repeats=None):
         contents = self.rows.select(F.col("rel_path").alias(path), F.col("content").alias(into))
-        joined = salted_join(rows, self.once(contents, path), [path], "left", max_repeats)
-        return arrange(joined) if arrange else joined
+        return join_bytes(rows, self.once(contents, path), [path], arrange, max_repeats)
 
 
 @dataclass(frozen=True)
@@ -123,8 +126,9 @@ class FolderTree(FileTree):
     def once(self, derived: DataFrame, *key: str) -> DataFrame:
         return derived
 
-    def narrow_to(self, wanted: DataFrame) -> FileTree:
-        return replace(self, rows=lookup(self.rows, wanted.select("rel_path"), ["rel_path"], "semi"))
+    def narrow_to(self, wanted: DataFrame, read_twice: bool = False) -> FileTree:
+        paths = wanted.select("rel_path").distinct()
+        return replace(self, rows=lookup(self.rows, paths, ["rel_path"], "semi"))
 
     def fetch(self, rows, path="rel_path", into="content", arrange=None, max_repeats=None):
         return read_files((arrange or spread)(rows), self.root, path, into)
@@ -138,6 +142,24 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*rows.columns))
 
 
+def join_bytes(
+    rows: DataFrame,
+    stored: DataFrame,
+    on: Sequence[str],
+    arrange: Step | None,
+    max_repeats: int | None,
+) -> DataFrame:
+    """Left-join bytes from a table onto narrow rows, then ``arrange`` them.
+
+    Without that step the join itself is held to all tasks. Adaptive execution would merge its
+    partitions by size, not knowing that each row is about to become a file.
+    """
+    if arrange is None:
+        rows = rows.repartition(task_count(rows.sparkSession), *on)
+    joined = salted_join(rows, stored, on, "left", max_repeats)
+    return arrange(joined) if arrange else joined
+
+
 def read_files(rows: DataFrame, root: Location, path: str, into: str) -> DataFrame:
     """Add the bytes of the file below ``root`` that each row names, without moving the rows."""
     folder = Folder(root)
@@ -145,7 +167,8 @@ def read_files(rows: DataFrame, root: Location, path: str, into: str) -> DataFra
     def read(rel_path: str | None):
         yield (None if rel_path is None else folder.read(rel_path),)
 
-    return map_rows(rows, read, [path], f"{into} binary", waits_on=folder)
+    calls = file_calls(rows.sparkSession, folder)
+    return map_rows(rows, read, [path], f"{into} binary", call_each=calls)
 
 
 def scan_files(spark: SparkSession, root: Location) -> FolderTree:

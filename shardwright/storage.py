@@ -7,6 +7,7 @@ reach individual files through Arrow file systems instead.
 from __future__ import annotations
 
 import errno
+import itertools
 import os
 import posixpath
 import re
@@ -80,6 +81,10 @@ class Folder:
     def filesystem(self) -> fs.FileSystem:
         return self._connection[0]
 
+    @cached_property
+    def is_object_store(self) -> bool:
+        return self.filesystem.type_name in _OBJECT_STORES
+
     def path(self, rel_path: str = "") -> str:
         """The name that :attr:`filesystem` uses for a path below this folder."""
         base = self._connection[1]
@@ -93,7 +98,9 @@ class Folder:
 
     def entries(self, rel_path: str = "") -> Iterator[Entry]:
         """List the files and folders directly inside ``rel_path``, hidden and empty ones too."""
-        return self._mounted_entries(rel_path) if self.is_mounted else self._remote_entries(rel_path)
+        return self._mounted_entries(
+            rel_path
+        ) if self.is_mounted else self._remote_entries(rel_path)
 
     def _mounted_entries(self, parent: str) -> Iterator[Entry]:
         with os.scandir(self.path(parent).encode()) as items:
@@ -141,7 +148,9 @@ class Folder:
     def staging_parent(self) -> Folder:
         """Where unfinished files wait: beside this folder if they can be moved in from there."""
         parent = posixpath.dirname(self._path)
-        movable = self.is_mounted and not (os.path.ismount(self._path) or os.path.islink(self._path))
+        movable = self.is_mounted and not (
+            os.path.ismount(self._path) or os.path.islink(self._path)
+        )
         return Folder(parent) if movable and os.access(parent, os.W_OK) else self
 
 
@@ -158,36 +167,58 @@ class Publisher:
     def __init__(self, output: Folder, staging: Folder):
         self._output = output
         self._staging = staging
-        self._last_parent = None
+        self._serials = itertools.count()
+
+    def __reduce__(self):
+        return type(self), (self._output, self._staging)
+
+    @cached_property
+    def _own_drafts(self) -> str:
+        folder = self._staging.path(uuid.uuid4().hex)
+        self._staging.filesystem.create_dir(folder)
+        return folder
 
     def put(self, rel_path: str, content: bytes) -> None:
-        """Publish a file whose bytes are all at hand."""
-        filesystem = self._output.filesystem
-        if filesystem.type_name in _OBJECT_STORES:
-            opened = filesystem.open_output_stream(self._target(rel_path), compression=None)
-        else:
-            opened = self.open(rel_path, buffer_size=None)
-        with opened as stream:
+        """Publish a file whose bytes are all at hand. An object store needs no draft for that."""
+        is_atomic = self._output.is_object_store
+        with self._create(self._target(rel_path)) if is_atomic else self.open(rel_path) as stream:
             stream.write(content)
 
     @contextmanager
-    def open(self, rel_path: str, buffer_size: int | None = _WRITE_BUFFER):
+    def open(self, rel_path: str) -> Iterator[BinaryIO]:
         """Write a file piece by piece; it is published only if the block ends without an error."""
-        filesystem = self._output.filesystem
-        target, draft = self._target(rel_path), self._staging.path(f"{uuid.uuid4().hex}.part")
-        with filesystem.open_output_stream(draft, None, buffer_size) as stream:
+        target, draft = self._target(rel_path), f"{self._own_drafts}/{next(self._serials)}.part"
+        with self._create(draft) as stream:
             yield stream
-        parent = posixpath.dirname(target)
-        if parent != self._last_parent and filesystem.type_name not in _OBJECT_STORES:
-            filesystem.create_dir(parent)
-            self._last_parent = parent
-        filesystem.move(draft, target)
+        self._move(draft, target)
 
     def _target(self, rel_path: str) -> str:
         if not _is_plain(rel_path):
             raise ValueError(f"{rel_path!r} is not a plain path below the output folder")
         return self._output.path(rel_path)
 
+    def _create(self, path: str) -> BinaryIO:
+        return self._output.filesystem.open_output_stream(path, None, _WRITE_BUFFER)
+
+    def _move(self, draft: str, target: str) -> None:
+        if not self._output.is_object_store:
+            self._output.filesystem.create_dir(posixpath.dirname(target))
+        self._output.filesystem.move(draft, target)
+
+
+class _MountedPublisher(Publisher):
+    def _create(self, path: str) -> BinaryIO:
+        return open(path.encode(), "wb")
+
+    def _move(self, draft: str, target: str) -> None:
+        # Renames between folders queue for one lock per file system, and links do not.
+        try:
+            os.link(draft.encode(), target.encode())
+        except OSError:
+            super()._move(draft, target)
+        else:
+            os.unlink(draft.encode())
+
 
 @contextmanager
 def publishing(output: Location) -> Iterator[Publisher]:
@@ -197,7 +228,7 @@ def publishing(output: Location) -> Iterator[Publisher]:
     staging = folder.staging_parent() / f".staging-{uuid.uuid4().hex}"
     staging.filesystem.create_dir(staging.path())
     try:
-        yield Publisher(folder, staging)
+        yield (_MountedPublisher if folder.is_mounted else Publisher)(folder, staging)
     finally:
         with suppress(OSError):
             staging.filesystem.delete_dir(staging.path())

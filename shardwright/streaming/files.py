@@ -28,7 +28,9 @@ class ConvertStream(StreamingJob):
 
     is_stateful = False
 
-    def __init__(self, spark: SparkSession, output: Location, state: Location, options: Options = ()):
+    def __init__(
+        self, spark: SparkSession, output: Location, state: Location, options: Options = ()
+    ):
         super().__init__(spark, state)
         self._tree = JpegTree(spark, output, state, options)
 
@@ -59,16 +61,22 @@ class PackStream(StreamingJob):
         self._output = Folder(output)
         self._options = options
         self._images = BatchTable(spark, self.state / "images", self._IMAGES)
-        self._series = BatchTable(spark, self.state / "series", "prefix string, n_shards bigint", ["prefix"])
+        self._series = BatchTable(
+            spark, self.state / "series", "prefix string, n_shards bigint", ["prefix"]
+        )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         jpegs = filter_extension(arrivals, JPEG_EXTENSIONS)
-        return first_arrivals(filter_path(jpegs, self._options.file_filter, self._options.file_blacklist))
+        return first_arrivals(
+            filter_path(jpegs, self._options.file_filter, self._options.file_blacklist)
+        )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         prefix = F.lit(self._options.prefix)
         series = self._series.read(before=batch_id).where(F.col("prefix") == prefix).first()
-        plan = plan_packing(TableTree(batch, has_copies=False), self._options, series.n_shards if series else 0)
+        plan = plan_packing(
+            TableTree(batch, has_copies=False), self._options, series.n_shards if series else 0
+        )
         written = write_arranged(plan.load(plan.places), self._output)
         grown = written.groupBy(prefix.alias("prefix")).agg(F.expr("max(shard_id) + 1 AS n_shards"))
         self._series.apply(batch_id, grown)
@@ -87,7 +95,9 @@ class SplitStream(StreamingJob):
     _RECORDS = f"""rel_path string, record_idx bigint, outcome string,
                    class_id bigint, class_idx bigint, shard string, {PLACE_COLUMNS}"""
 
-    def __init__(self, spark: SparkSession, output: Location, state: Location, class_filter: str = ""):
+    def __init__(
+        self, spark: SparkSession, output: Location, state: Location, class_filter: str = ""
+    ):
         parse_class_filter(class_filter)
         super().__init__(spark, state)
         self._output = Folder(output)
@@ -96,7 +106,9 @@ class SplitStream(StreamingJob):
         self._classes = BatchTable(spark, self.state / "classes", FIRST_FREE_SCHEMA, ["class_id"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return first_arrivals(filter_extension(arrivals, SHARD_EXTENSIONS).select("rel_path", "content"))
+        return first_arrivals(
+            filter_extension(arrivals, SHARD_EXTENSIONS).select("rel_path", "content")
+        )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         tree = TableTree(batch, has_copies=False)

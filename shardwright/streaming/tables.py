@@ -46,10 +46,10 @@ class ArrivalReportStream(_UpsertStream):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         as_delivered = TableTree(arrivals, has_copies=False)
-        judged = inspect_images(as_delivered, keep=["folder", "modified_at", "size_bytes"])
+        inspected = inspect_images(as_delivered, keep=["folder", "modified_at", "size_bytes"])
         day, folder = F.expr("date(modified_at) AS day"), F.expr("coalesce(folder, '') AS folder")
         return (
-            first_arrivals(judged)
+            first_arrivals(inspected)
             .groupBy(day, folder, "outcome")
             .agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("total_bytes"))
         )
@@ -76,11 +76,15 @@ class BackgroundPairStream(_UpsertStream):
         Every file offers itself there, and every image asks there. A group holds just the few paths
         that the remap sends to one name, and both aggregates ignore repeats.
         """
-        digested = arrivals.where("content IS NOT NULL").selectExpr("rel_path", "md5(content) AS md5", "content")
+        digested = arrivals.where("content IS NOT NULL").selectExpr(
+            "rel_path", "md5(content) AS md5", "content"
+        )
         is_image = F.expr("outcome = 'ok'") & paths.has_extension(paths.JPEG_EXTENSIONS)
         asks = is_image & path_passes("", self._exclude)
         target = paths.remapped_path(self._remap)
-        roles = probe_jpeg(digested).withColumn("asks", F.explode(F.array_distinct(F.array(F.lit(False), asks))))
+        roles = probe_jpeg(digested).withColumn(
+            "asks", F.explode(F.array_distinct(F.array(F.lit(False), asks)))
+        )
         meeting_place = F.coalesce(F.when(F.col("asks"), target), "rel_path").alias("place")
         image = F.struct("rel_path", F.col("md5").alias("image_md5"), target.alias("target"))
         return (

@@ -88,35 +88,53 @@ def map_rows(
     arguments: Sequence[str],
     returns: str,
     drop: Sequence[str] = (),
-    waits_on: Folder | None = None,
+    call_each: Callable = starmap,
 ) -> DataFrame:
     """Call ``function`` on the ``arguments`` of each row; every tuple it yields becomes a row.
 
-    If it reads or writes files, name their folder in ``waits_on``. Calls then overlap unless the
-    folder is on a local disk, because small files cost far more latency than bandwidth.
+    A function that reads or writes files should get its ``call_each`` from :func:`file_calls`.
     """
-    is_nearby = waits_on is None or (waits_on.is_mounted and is_local(rows.sparkSession))
-    call_each = starmap if is_nearby else _overlapped
 
     def run(batches: Batches):
         for batch in batches:
-            carried = batch.drop_columns(list(drop))
-            calls = call_each(function, zip(*(batch[name].to_pylist() for name in arguments)))
-            places, results, size = [], [], 0
-            for place, call in enumerate(calls):
-                for result in call:
-                    places.append(place)
-                    results.append(result)
-                    size += sum(map(_size, result))
-                    if size >= BATCH_BYTES:
-                        yield carried.take(places), list(zip(*results))
-                        places, results, size = [], [], 0
-            if results:
-                yield carried.take(places), list(zip(*results))
+            calls = call_each(function, zip(*(values_of(batch[name]) for name in arguments)))
+            results = ((place, _size(row), row) for place, call in enumerate(calls) for row in call)
+            yield from sized_batches(batch.drop_columns(list(drop)), results)
 
     return map_batches(rows, run, returns, drop)
 
 
+def values_of(column: pa.Array) -> list:
+    """Like ``to_pylist``, but much faster for the text, bytes and numbers that helpers take."""
+    if column.type in (pa.string(), pa.binary()) or (
+        column.type == pa.int64() and not column.null_count
+    ):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
+def sized_batches(inputs: pa.RecordBatch, results: Iterable[tuple[int, int, tuple]]):
+    """Gather ``(input place, bytes, new values)`` rows into output for :func:`map_batches`."""
+    places, rows, total = [], [], 0
+    for place, size, row in results:
+        places.append(place)
+        rows.append(row)
+        total += size
+        if total >= BATCH_BYTES:
+            yield inputs.take(places), list(zip(*rows))
+            places, rows, total = [], [], 0
+    if rows:
+        yield inputs.take(places), list(zip(*rows))
+
+
+def file_calls(spark: SparkSession, folder: Folder) -> Callable:
+    """A ``starmap`` for calls that wait on ``folder``.
+
+    They overlap unless it is on a local disk, since small files cost more latency than bandwidth.
+    """
+    return starmap if folder.is_mounted and is_local(spark) else _overlapped
+
+
 def _overlapped(function: Callable[..., Iterable], calls: Iterable[tuple]) -> Iterator[list]:
     """Results in order, with a bounded number of calls running ahead."""
     with ThreadPoolExecutor(REQUESTS_IN_FLIGHT) as pool:
@@ -128,7 +146,11 @@ def _overlapped(function: Callable[..., Iterable], calls: Iterable[tuple]) -> It
         yield from (call.result() for call in pending)
 
 
-def _size(value) -> int:
-    if isinstance(value, (bytes, str)):
-        return len(value)
-    return value.nbytes if isinstance(value, np.ndarray) else 32
+def _size(row: tuple) -> int:
+    size = 64
+    for value in row:
+        if isinstance(value, (bytes, str)):
+            size += len(value)
+        elif isinstance(value, np.ndarray):
+            size += value.nbytes
+    return size

@@ -58,3 +58,11 @@ def data(request, tmp_path_factory) -> Tables:
 @pytest.fixture
 def output(tmp_path) -> Path:
     return tmp_path / "out [1] %20"
+
+
+@pytest.fixture
+def separate_tasks(spark):
+    """Keep small shuffles in separate partitions, as they would be with much data."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -60,7 +60,9 @@ class Tables:
 
     @cached_property
     def newest_uploads(self) -> dict[str, dict]:
-        in_order = sorted(self.rows("hdr_uploads"), key=lambda r: (r["uploaded_at"], r["upload_id"]))
+        in_order = sorted(
+            self.rows("hdr_uploads"), key=lambda r: (r["uploaded_at"], r["upload_id"])
+        )
         return {
             plain.stem(row["rel_path"]) + ".jpeg": row
             for row in in_order
@@ -74,7 +76,9 @@ class Tables:
 
     @cached_property
     def chosen_images(self) -> dict[str, bytes | None]:
-        return {p: c for p, c in self.images.items() if plain.is_jpeg_name(p) and "_empty_" not in p}
+        return {
+            p: c for p, c in self.images.items() if plain.is_jpeg_name(p) and "_empty_" not in p
+        }
 
     @cached_property
     def packable(self) -> dict[str, bytes]:
@@ -88,7 +92,9 @@ class Tables:
 
     @cached_property
     def shards(self) -> dict[str, bytes | None]:
-        return {path: data for path, data in self.files("shard_files").items() if plain.is_shard(path)}
+        return {
+            path: data for path, data in self.files("shard_files").items() if plain.is_shard(path)
+        }
 
     @cached_property
     def manifests(self) -> dict[str, tuple | None]:
@@ -115,7 +121,9 @@ class Tables:
     @cached_property
     def classes(self) -> dict[int, dict[str, bytes | None]]:
         by_class = group(self.files("class_files").items(), lambda f: plain.folder_class(f[0]))
-        return {class_id: dict(files) for class_id, files in by_class.items() if class_id is not None}
+        return {
+            class_id: dict(files) for class_id, files in by_class.items() if class_id is not None
+        }
 
     @cached_property
     def first_records(self) -> dict[str, bytes | None]:
@@ -222,4 +230,6 @@ def assert_jpegs_show(spark, folder: Path, pairs: list[tuple[bytes, np.ndarray]]
     decoded = decode_jpegs(spark, folder, [content for content, _ in pairs])
     for found, (_, picture) in zip(decoded, pairs, strict=True):
         assert found.shape == picture.shape
-        assert np.abs(found - plain.levels(picture)).mean() <= (8 if min(found.shape[:2]) >= 8 else 24)
+        assert np.abs(found - plain.levels(picture)).mean() <= (
+            8 if min(found.shape[:2]) >= 8 else 24
+        )

@@ -264,7 +264,9 @@ def hdr_pixels(content: bytes | None) -> np.ndarray | None:
             rows.append(_scanline(data, int(size[2])))
     except (IndexError, ValueError):
         return None
-    return np.array([[[c * 2.0 ** (e - 136) if e else 0.0 for c in rgb] for *rgb, e in row] for row in rows])
+    return np.array(
+        [[[c * 2.0 ** (e - 136) if e else 0.0 for c in rgb] for *rgb, e in row] for row in rows]
+    )
 
 
 def _scanline(data: bytearray, width: int) -> list:
@@ -290,7 +292,9 @@ def luminance(image: np.ndarray) -> np.ndarray:
 
 def levels(image: np.ndarray) -> np.ndarray:
     light = image.clip(0, 1)
-    return np.rint(255 * np.where(light > 0.0031308, 1.055 * light ** (5 / 12) - 0.055, light * 12.92))
+    return np.rint(
+        255 * np.where(light > 0.0031308, 1.055 * light ** (5 / 12) - 0.055, light * 12.92)
+    )
 
 
 def nearest(image: np.ndarray, width: int, height: int) -> np.ndarray:

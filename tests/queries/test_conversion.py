@@ -31,13 +31,17 @@ def test_hdr_to_jpeg(spark, data, output, tmp_path):
     converted = [row for row in rows if row.jpeg is not None]
     assert read_tree(output) == {row.out_path: row.jpeg for row in converted}
     assert len(converted) == len(data.conversions)
-    assert_jpegs_show(spark, tmp_path / "seen", [(r.jpeg, data.pictures[r.rel_path]) for r in converted])
+    assert_jpegs_show(
+        spark, tmp_path / "seen", [(r.jpeg, data.pictures[r.rel_path]) for r in converted]
+    )
 
 
 def test_hdr_to_jpeg_with_options(spark, data, output, tmp_path):
     rows = conversion.hdr_to_jpeg_with_options(spark, data.path, output).collect()
 
-    wanted = {path: plain.nearest(tone_mapped(each), 32, 24) for path, each in data.pictures.items()}
+    wanted = {
+        path: plain.nearest(tone_mapped(each), 32, 24) for path, each in data.pictures.items()
+    }
     expected = [
         (target, path, *data.pictures[path].shape[1::-1], float(plain.levels(wanted[path]).mean()))
         for target, path in data.conversions.items()
@@ -61,10 +65,14 @@ def test_hdr_to_jpeg_free_options(spark, data, output, tmp_path):
 def test_refresh_jpeg_tree(spark, data, output, tmp_path):
     rows = conversion.refresh_jpeg_tree(spark, data.path, output).collect()
 
-    sources = {out: ("kept", path, None, data.pictures[path]) for out, path in data.conversions.items()}
+    sources = {
+        out: ("kept", path, None, data.pictures[path]) for out, path in data.conversions.items()
+    }
     for out, upload in data.newest_uploads.items():
         action = "updated" if out in sources else "inserted"
-        sources[out] = action, upload["rel_path"], upload["upload_id"], plain.hdr_pixels(upload["content"])
+        sources[out] = action, upload["rel_path"], upload["upload_id"], plain.hdr_pixels(
+            upload["content"]
+        )
     expected = [
         (out, *source, *picture.shape[1::-1], float(plain.levels(picture).mean()))
         for out, (*source, picture) in sources.items()
@@ -93,7 +101,9 @@ def test_transform_tones(spark, data):
     for row in rows:
         grey = plain.luminance(tone_mapped(data.pictures[row.rel_path]) ** (1 / 2.2))
         weighted = (grey.ravel() * np.arange(1, grey.size + 1)).sum()
-        assert row[1:] == pytest.approx((*grey.shape[::-1], grey.min(), grey.max(), grey.mean(), weighted), 1e-10)
+        assert row[1:] == pytest.approx(
+            (*grey.shape[::-1], grey.min(), grey.max(), grey.mean(), weighted), 1e-10
+        )
 
 
 def test_approx_hdr_luminance(spark, data):
@@ -103,7 +113,9 @@ def test_approx_hdr_luminance(spark, data):
     folders = group(data.pictures, lambda path: listing[path]["folder"] or "")
     assert sorted(row.folder for row in rows) == sorted(folders)
     for row in rows:
-        pixels = np.concatenate([data.pictures[path].reshape(-1, 3) for path in folders[row.folder]])
+        pixels = np.concatenate(
+            [data.pictures[path].reshape(-1, 3) for path in folders[row.folder]]
+        )
         assert row[1:4] == (len(folders[row.folder]), len(pixels), (pixels.max(axis=1) > 1).sum())
         ordered = np.sort(plain.luminance(pixels))
         exact = [ordered[-(-percent * len(pixels) // 100) - 1] for percent in (5, 50, 99)]

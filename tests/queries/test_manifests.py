@@ -59,7 +59,9 @@ def test_audit_manifests(spark, data):
             "name_differs": name != path,
         }
         status = next(filter(faults.get, faults), "ok")
-        expected.append((path, status, None if content is None else intact[path], num_files, n_listed))
+        expected.append(
+            (path, status, None if content is None else intact[path], num_files, n_listed)
+        )
     assert_rows(manifests.audit_manifests(spark, data.path), expected)
 
 

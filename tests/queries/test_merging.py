@@ -55,7 +55,9 @@ def test_merge_all_runs(spark, data, output):
     for run in data.rows("merge_runs"):
         run_id, keeps = run["run_id"], plain.class_filter(run["class_filter"])
         draws = by_run.pop(run_id, [])
-        classes = {number: files for number, files in data.classes.items() if keeps and keeps(number)}
+        classes = {
+            number: files for number, files in data.classes.items() if keeps and keeps(number)
+        }
         quota, size = max(default(run["max_count"], 1000), 1), max(default(run["shard_size"], 1), 1)
         name = default(run["prefix"], "") + "%05d"
         assert_merged(data, output / f"run_{run_id}", draws, classes, quota, name, size)
@@ -90,7 +92,9 @@ def test_hdr_to_balanced_shards(spark, data, output):
     assert_full_shards(draws, "train-%05d", 128)
     for shard, rows in group(draws, lambda row: row.shard).items():
         frames = plain.frames((output / "shards" / shard).read_bytes())
-        assert plain.manifest((output / "shards" / f"{shard}.metadata").read_bytes())[2] == len(rows)
+        assert plain.manifest(
+            (output / "shards" / f"{shard}.metadata").read_bytes()
+        )[2] == len(rows)
         for row in rows:
             jpeg = (output / "work" / "jpeg" / row.filename).read_bytes()
             wanted = plain.base_features(row.filename, jpeg, row.class_id)
@@ -113,13 +117,21 @@ def test_audit_class_dirs(spark, data):
     def verdict(class_id, record):
         features = plain.features_of(record)
         label = plain.value(features, plain.LABEL, "int64")
-        return [record is None, features is None, label is None, label != class_id, True].index(True)
+        return [
+            record is None,
+            features is None,
+            label is None,
+            label != class_id,
+            True,
+        ].index(True)
 
     expected = []
     for class_id, files in data.classes.items():
         counts = Counter(verdict(class_id, data.first_records[path]) for path in files)
         later = [state for content in files.values() for _, state, _ in plain.frames(content)[1:]]
-        expected.append((class_id, len(files), *(counts[n] for n in range(5)), later.count("intact")))
+        expected.append(
+            (class_id, len(files), *(counts[n] for n in range(5)), later.count("intact"))
+        )
     assert_rows(merging.audit_class_dirs(spark, data.path), expected)
 
 
@@ -143,7 +155,9 @@ def test_class_inventory(spark, data):
     for class_id, files in data.classes.items():
         n_folders = len({path.split("/")[0] for path in files})
         n_bytes, size = sum(listing[path]["size_bytes"] for path in files), len(files)
-        expected.append((class_id, size, n_folders, n_bytes, *divmod(1000, size), max(size - 1000, 0)))
+        expected.append(
+            (class_id, size, n_folders, n_bytes, *divmod(1000, size), max(size - 1000, 0))
+        )
     assert_rows(merging.class_inventory(spark, data.path), expected)
 
 

@@ -119,7 +119,9 @@ def test_hdr_to_tfrecords(spark, data, output, tmp_path):
     rows = packing.hdr_to_tfrecords(spark, data.path, output).collect()
 
     pictures = {name: data.pictures[path] for name, path in data.conversions.items()}
-    targets = {name: name.replace("_rgb", "_empty_rgb") for name in pictures if "_empty_" not in name}
+    targets = {
+        name: name.replace("_rgb", "_empty_rgb") for name in pictures if "_empty_" not in name
+    }
     expected = [
         (name, *pictures[name].shape[1::-1], target if target in pictures else None)
         for name, target in targets.items()
@@ -161,7 +163,9 @@ def test_probe_jpeg(spark, data):
             return "no_content", *[None] * 4
         return "bad_header" if content[:2] == b"\xff\xd8" else "not_jpeg", *[None] * 4
 
-    expected = [(path, *probe(each)) for path, each in data.images.items() if plain.is_jpeg_name(path)]
+    expected = [
+        (path, *probe(each)) for path, each in data.images.items() if plain.is_jpeg_name(path)
+    ]
     assert_rows(packing.probe_jpeg(spark, data.path), expected)
 
 
@@ -180,7 +184,9 @@ def test_background_coverage(spark, data):
         return "broken" if other is None else "paired" if own[:2] == other[:2] else "other_size"
 
     listing, expected = data.listing("image_files"), []
-    for folder, paths in group(filter(plain.is_jpeg_name, listing), lambda p: listing[p]["folder"] or "").items():
+    for folder, paths in group(
+        filter(plain.is_jpeg_name, listing), lambda p: listing[p]["folder"] or ""
+    ).items():
         counts = Counter(map(verdict, paths))
         served = [counts[each] for each in ("self", "missing", "broken", "other_size", "paired")]
         expected.append((folder, sum(served), *served, counts["orphan"]))

@@ -38,7 +38,10 @@ def test_decode_image_examples(spark, data, output):
         (
             *record[:2],
             record.filename,
-            *(value(record.features, f"image/{n}", "int64") for n in ("width", "height", "channels")),
+            *(
+                value(record.features, f"image/{n}", "int64")
+                for n in ("width", "height", "channels")
+            ),
             *(text(record.features, f"image/{name}") for name in ("colorspace", "format")),
             record.label,
             md5(record.image),
@@ -141,17 +144,25 @@ def test_verify_shards(spark, data):
 
 
 def test_feature_census(spark, data):
-    uses = [(name, kind, r.path, len(v)) for r in data.examples for name, (kind, v) in r.features.items()]
+    uses = [
+        (name, kind, r.path, len(v))
+        for r in data.examples
+        for name, (kind, v) in r.features.items()
+    ]
     expected = []
     for key, same in group(uses, lambda use: use[:2]).items():
         _, _, paths, lengths = zip(*same)
-        expected.append((*key, len(same), len(set(paths)), min(lengths), max(lengths), sum(lengths)))
+        expected.append(
+            (*key, len(same), len(set(paths)), min(lengths), max(lengths), sum(lengths))
+        )
     assert_rows(shards.feature_census(spark, data.path), expected)
 
 
 def test_shard_class_mix(spark, data):
     listing, expected = data.listing("shard_files"), []
-    n_classes = Counter(path for path, _ in {(record.path, record.label) for record in data.labelled})
+    n_classes = Counter(
+        path for path, _ in {(record.path, record.label) for record in data.labelled}
+    )
     for folder, records in group(data.labelled, lambda r: listing[r.path]["folder"] or "").items():
         for label, same in group(records, lambda record: record.label).items():
             counts = Counter(record.path for record in same)
@@ -198,7 +209,10 @@ def test_audit_image_examples(spark, data):
 def test_audit_packed_sources(spark, data):
     def verdict(record):
         current = data.images.get(record.filename)
-        is_unnamed, is_gone = None in (record.filename, record.image), record.filename not in data.images
+        is_unnamed, is_gone = None in (
+            record.filename,
+            record.image,
+        ), record.filename not in data.images
         return [is_unnamed, is_gone, current is None, current != record.image, True].index(True)
 
     expected = []
@@ -209,25 +223,27 @@ def test_audit_packed_sources(spark, data):
 
 
 def test_run_report(spark, data):
-    def judge(is_wanted, content, is_usable):
+    def classify(is_wanted, content, is_usable):
         if not is_wanted:
             return "ignored"
         return "no_content" if content is None else "ok" if is_usable else "unreadable"
 
     counts = Counter()
     for path, content in data.files("hdr_files").items():
-        counts["convert", judge(plain.extension(path) == ".hdr", content, path in data.pictures)] += 1
+        counts["convert", classify(plain.extension(path) == ".hdr", content, path in data.pictures)] += 1
     for path, content in data.images.items():
-        outcome = judge(plain.is_jpeg_name(path), content, path in data.packable)
+        outcome = classify(plain.is_jpeg_name(path), content, path in data.packable)
         counts["pack", "excluded" if outcome != "ignored" and "_empty_" in path else outcome] += 1
     for path, content in data.files("class_files").items():
         is_usable = data.first_records[path] is not None
-        counts["merge", judge(plain.folder_class(path) is not None, content, is_usable)] += 1
+        counts["merge", classify(plain.folder_class(path) is not None, content, is_usable)] += 1
     for path, content in data.files("shard_files").items():
-        if (outcome := judge(plain.is_shard(path), content, True)) != "ok":
+        if (outcome := classify(plain.is_shard(path), content, True)) != "ok":
             counts["split", outcome] += 1
         else:
-            counts.update(("split", state) for _, state, _ in plain.frames(content) if state != "intact")
+            counts.update(
+                ("split", state) for _, state, _ in plain.frames(content) if state != "intact"
+            )
     for record in data.records:
         outcome = "not_example" if record.features is None else "no_label"
         counts["split", outcome if record.label is None else "ok"] += 1

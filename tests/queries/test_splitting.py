@@ -10,7 +10,9 @@ from tests.samples import read_tree
 
 def assert_split(output, rows, records, first_free=None):
     """Each record is alone in a file of its class, and a source's records keep their order."""
-    assert_rows([row[:3] for row in rows], [(each.path, each.index, each.label) for each in records])
+    assert_rows(
+        [row[:3] for row in rows], [(each.path, each.index, each.label) for each in records]
+    )
     assert_class_files(rows, first_free)
     for same_source in group(sorted(rows), lambda row: (row.rel_path, row.class_id)).values():
         assert same_source == sorted(same_source, key=lambda row: row.class_idx)

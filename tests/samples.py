@@ -21,7 +21,11 @@ HDR_OPENING = b"#?RADIANCE\nFORMAT=32-bit_rle_rgbe\n\n"
 def rgbe(width: int, height: int, seed: int = 0, exponent: int = 128) -> np.ndarray:
     """A smooth picture that looks different from every side."""
     y, x = np.mgrid[:height, :width]
-    channels = [60 + 120 * x // width, 50 + 140 * y // height, np.full_like(x, 40 + 13 * seed % 200)]
+    channels = [
+        60 + 120 * x // width,
+        50 + 140 * y // height,
+        np.full_like(x, 40 + 13 * seed % 200),
+    ]
     return np.dstack([*channels, np.full_like(x, exponent)]).astype(np.uint8)
 
 
@@ -141,7 +145,9 @@ def _odd_records() -> list[bytes]:
         record(0, changes={LABEL: ("float", [7.0])}),
         record(2**40),
         record(-7, changes={"image/filename": ("bytes", [b"\xff"]), "image/encoded": None}),
-        record(204817, "two\nlines", {"image/width": ("int64", [99]), "image/format": ("none", [])}),
+        record(
+            204817, "two\nlines", {"image/width": ("int64", [99]), "image/format": ("none", [])}
+        ),
         record(3, changes={"image/encoded": ("bytes", [b""]), "image/bg_encoded": ("bytes", [])}),
         record(3, changes=plain.background_features("kept", b"")),
         b"",
@@ -275,7 +281,10 @@ MERGE_RUNS = [
     (3, "9-4", "a", 0, 0),
     (4, "1000-2147483647,1002", None, 500, None),
     (5, "500-600", None, 5, 5),
-    *((n, text, None, 5, 5) for n, text in enumerate(["1, 2", "-7-3", "1-", "2147483648", "1\n"], 6)),
+    *(
+        (n, text, None, 5, 5)
+        for n, text in enumerate(["1, 2", "-7-3", "1-", "2147483648", "1\n"], 6)
+    ),
 ]
 EMBEDDINGS = [(n * 7 % 300 - 20, [float(n), 0.5], n % 3) for n in range(290)] + [
     (1000, None, None),
@@ -292,8 +301,11 @@ _ENTRY = pa.struct(
         "int64_list": pa.list_(pa.int64()),
     }
 )
+FEATURES = pa.list_(_ENTRY)
 _TEXT, _INT, _LONG, _TIME = pa.string(), pa.int32(), pa.int64(), pa.timestamp("us")
-_FILES = dict(rel_path=_TEXT, folder=_TEXT, modified_at=_TIME, size_bytes=_LONG, content=pa.binary())
+_FILES = dict(
+    rel_path=_TEXT, folder=_TEXT, modified_at=_TIME, size_bytes=_LONG, content=pa.binary()
+)
 _PACK_RUNS = dict(
     run_id=_LONG,
     input_dir=_TEXT,
@@ -317,7 +329,13 @@ def _table(rows: list[tuple], **types: pa.DataType) -> pa.Table:
 def file_table(files: dict[str, bytes | None]) -> pa.Table:
     """List files in a table, with every third one twice and with stale sizes."""
     rows = [
-        (path, path.split("/")[0] if "/" in path else None, START + timedelta(hours=n % 50), n, data)
+        (
+            path,
+            path.split("/")[0] if "/" in path else None,
+            START + timedelta(hours=n % 50),
+            n,
+            data,
+        )
         for n, (path, data) in enumerate(files.items())
     ]
     return _table(rows + rows[::3], **_FILES)
@@ -334,8 +352,10 @@ def write_tables(folder: Path, empty: bool = False) -> None:
         "shard_files": file_table(shard_files()),
         "class_files": file_table(class_files()),
         "hdr_uploads": uploads_table(hdr_uploads()),
-        "example_rows": _table(example_rows(), example_id=_LONG, features=pa.list_(_ENTRY)),
-        "embeddings": _table(EMBEDDINGS, vec_id=_LONG, embedding=pa.list_(pa.float32()), label=_INT),
+        "example_rows": _table(example_rows(), example_id=_LONG, features=FEATURES),
+        "embeddings": _table(
+            EMBEDDINGS, vec_id=_LONG, embedding=pa.list_(pa.float32()), label=_INT
+        ),
         "pack_runs": _table(PACK_RUNS, **_PACK_RUNS),
         "merge_runs": _table(MERGE_RUNS, **_MERGE_RUNS),
     }
