@@ -19,7 +19,7 @@ OPENING_LINES = OPENING.count("\n")
 
 
 def path_for(shard: str) -> str:
-    return re.sub(r"\.[^./]*\Z", "", shard) + EXTENSION
+    return re.sub(r"(?ai)\.tfrecord\Z", "", shard) + EXTENSION
 
 
 def render(shard: str, sources: Sequence[str | None]) -> bytes:

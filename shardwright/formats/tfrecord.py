@@ -64,9 +64,9 @@ def verify(frames: Sequence[memoryview]) -> list[bool]:
     return [frame[-_FOOTER_BYTES:] == footer for frame, footer in zip(frames, footers)]
 
 
-def walk_bytes(content: bytes) -> Spans:
-    """Locate the frames of a file held in memory."""
-    return _walk(lambda start: content[start : start + HEADER_BYTES], len(content))
+def walk_bytes(content: bytes, size: int | None = None) -> Spans:
+    """Locate the frames of a file held in memory, or of the start of one that has ``size``."""
+    return _walk(lambda start: content[start : start + HEADER_BYTES], size or len(content))
 
 
 def walk_file(file: BinaryIO, size: int) -> Spans:

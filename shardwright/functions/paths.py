@@ -40,7 +40,7 @@ def is_manifest(path: Column | str = "rel_path") -> Column:
 
 
 def manifest_path(shard: Column | str = "rel_path") -> Column:
-    return with_extension(manifest.EXTENSION, shard)
+    return F.concat(F.regexp_replace(shard, r"(?i)\.tfrecord\z", ""), F.lit(manifest.EXTENSION))
 
 
 def is_plain_path(path: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Deciding what becomes of each input. Jobs and the dry run share these, so they always agree.
 
-Each function gives narrow rows with ``rel_path`` and an ``outcome``, which is ``ok`` for inputs that
-the job can use. Files that are passed over by name are never read.
+Each function gives narrow rows with ``rel_path`` and an ``outcome``, which is ``ok`` for inputs
+that the job can use. Files that are passed over by name are never read.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardwright.formats import jpeg
 from shardwright.functions import features as feat
 from shardwright.functions import paths
 from shardwright.operators.images import probe_hdr, probe_jpeg
@@ -44,7 +45,10 @@ def inspect_hdr(tree: FileTree) -> DataFrame:
 
 
 def inspect_images(
-    tree: FileTree, include: str = "", exclude: str | None = BACKGROUND_MARK, keep: Sequence[str] = ()
+    tree: FileTree,
+    include: str = "",
+    exclude: str | None = BACKGROUND_MARK,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Per file: ``ignored``, ``excluded``, ``no_content``, ``unreadable`` or ``ok``.
 
@@ -52,7 +56,8 @@ def inspect_images(
     """
 
     def examine(images: FileTree) -> DataFrame:
-        probed = probe_jpeg(images.read().select("rel_path", *keep, "content"))
+        files = images.read(suffices=jpeg.read_header)
+        probed = probe_jpeg(files.select("rel_path", *keep, "content"))
         outcome = F.expr("if(outcome IN ('ok', 'no_content'), outcome, 'unreadable') AS outcome")
         return probed.select("rel_path", *keep, outcome, "width", "height")
 
@@ -86,5 +91,6 @@ def locate_first_records(tree: FileTree) -> DataFrame:
 
 
 def _first_frames(tree: FileTree) -> DataFrame:
-    outcome = "CASE status WHEN 'intact' THEN 'ok' WHEN 'no_content' THEN status ELSE 'unreadable' END"
+    outcome = """CASE status WHEN 'intact' THEN 'ok'
+                             WHEN 'no_content' THEN 'no_content' ELSE 'unreadable' END"""
     return read_frames(tree, first_only=True).select(*FRAME_PLACE, F.expr(outcome).alias("outcome"))

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardwright.functions.paths import shard_name
+from shardwright.operators.joins import lookup
 from shardwright.scratch import materialize
 from shardwright.session import task_count
 
@@ -43,38 +43,46 @@ def running_totals(
     """
     if bucket is None:
         return rows.withColumns(_sums_before(amounts, within, order_by))
-    keys = [*within, "_bucket"]
-    rows = rows.withColumn("_bucket", bucket)
-    starts = {name: f"_start_{name}" for name in amounts}
-    totals = rows.groupBy(keys).agg(*(F.sum(amounts[name]).alias(starts[name]) for name in amounts))
+    keys = _bucket_keys(bucket, within)
+    rows = rows.withColumns(keys)
+    start_of = {name: f"_start_{name}" for name in amounts}
+    totals = rows.groupBy(*keys).agg(*(F.sum(amounts[n]).alias(start_of[n]) for n in amounts))
+    starts = _bucket_starts(totals, list(start_of.values()))
+    # The number of groups has no bound, so their starts are joined on the window's partitioning.
     return (
-        rows.withColumns(_sums_before(amounts, keys, order_by))
-        .join(_bucket_starts(totals, within, list(starts.values())), keys)
-        .withColumns({name: F.col(name) + F.col(start) for name, start in starts.items()})
-        .drop("_bucket", *starts.values())
+        rows.withColumns(_sums_before(amounts, list(keys), order_by))
+        .join(starts.hint("merge") if within else F.broadcast(starts), list(keys))
+        .withColumns({name: F.col(name) + F.col(start_of[name]) for name in amounts})
+        .drop(*keys, *start_of.values())
     )
 
 
-def _sums_before(amounts: Mapping[str, Column], within, order_by) -> dict[str, Column]:
-    so_far = Window.partitionBy(*within).orderBy(*order_by).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
+def _bucket_keys(bucket: Column, within: Sequence[str]) -> dict[str, Column]:
+    """As a struct, a group with null keys still equals itself in a join."""
+    return {"_bucket": bucket} | ({"_group": F.struct(*within)} if within else {})
+
+
+def _sums_before(
+    amounts: Mapping[str, Column], within: Sequence[str], order_by: Sequence[Column | str]
+) -> dict[str, Column]:
+    in_order = Window.partitionBy(*within).orderBy(*order_by)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return {name: F.sum(amount).over(so_far) - amount for name, amount in amounts.items()}
 
 
-def _bucket_starts(totals: DataFrame, within: Sequence[str], names: list[str]) -> DataFrame:
-    """Turn one row of totals per bucket into the totals of all earlier buckets.
+def _bucket_starts(totals: DataFrame, names: Sequence[str]) -> DataFrame:
+    """In a row per bucket, replace each named total by that of the group's earlier buckets.
 
-    A single group has a bounded number of buckets, which can be collected and broadcast. The number
-    of groups has no bound, so theirs are joined on the partitioning that the window has set up.
+    Without groups there is just a bounded number of buckets, so they are collected.
     """
-    if within:
-        starts = _sums_before({name: F.col(name) for name in names}, within, ["_bucket"])
-        return totals.withColumns(starts).hint("merge")
+    if "_group" in totals.columns:
+        amounts = {name: F.col(name) for name in names}
+        return totals.withColumns(_sums_before(amounts, ["_group"], ["_bucket"]))
     buckets = totals.toArrow().sort_by("_bucket")
-    starts = {name: pc.subtract(pc.cumulative_sum(buckets[name]), buckets[name]) for name in names}
-    table = pa.table({"_bucket": buckets["_bucket"], **starts})
-    return F.broadcast(totals.sparkSession.createDataFrame(table))
+    for name in names:
+        before = pc.subtract(pc.cumulative_sum(buckets[name]), buckets[name])
+        buckets = buckets.drop_columns(name).append_column(name, before)
+    return totals.sparkSession.createDataFrame(buckets)
 
 
 def number_rows(
@@ -82,16 +90,19 @@ def number_rows(
 ) -> DataFrame:
     """Number each group's rows from 0 in the order of the unique key ``order_by``.
 
-    Range partitioning splits large groups like any other stretch of keys. Its bounds come from a
-    sample, so the partitions are written down before they are counted.
+    The buckets are the partitions of a sort, which splits large groups like any other stretch of
+    keys. Their bounds come from a sample, so they are written down before they are counted.
     """
-    ranged = rows.repartitionByRange(*within, *order_by).withColumn(
-        "_range", F.spark_partition_id()
-    )
-    numbered = running_totals(
-        materialize(ranged), {name: F.lit(1)}, order_by, within, F.col("_range")
-    )
-    return numbered.drop("_range")
+    keys, order = _bucket_keys(F.spark_partition_id(), within), [*within, *order_by]
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = materialize(in_order.withColumns(keys | {"_row": F.monotonically_increasing_id()}))
+    totals = stored.groupBy(*keys).agg(F.count("*").alias("_start"), F.min("_row").alias("_first"))
+    starts = _bucket_starts(totals, ["_start"])
+    if within:
+        placed = lookup(stored, starts, list(keys), "inner")
+    else:
+        placed = stored.join(F.broadcast(starts), "_bucket")
+    return placed.select(*rows.columns, F.expr("_start + _row - _first").alias(name))
 
 
 def number_shuffled(

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from shardwright.functions import paths
 from shardwright.functions.class_filters import class_ranges
-from shardwright.operators import sampling
 from shardwright.operators.inspection import inspect_images
 from shardwright.operators.joins import lookup, salted_join
 from shardwright.operators.numbering import assign_shards, number_shuffled
+from shardwright.operators.sampling import DEFAULT_SEED, balance_classes, interleave_classes
 from shardwright.operators.selection import classes_in_ranges, path_passes
 from shardwright.plans.merge import MergeOptions, fetch_first_record
 from shardwright.plans.pack import SHARD_SUFFIX, PackOptions, load_examples
@@ -26,13 +26,14 @@ from shardwright.plans.results import JobResult, Report
 from shardwright.plans.shard_plan import ShardPlan
 from shardwright.scratch import materialize
 from shardwright.sinks.files import write_files
-from shardwright.sources.trees import Source, open_tree, scan_class_dirs
+from shardwright.sources.trees import FileTree, Source, open_tree, scan_class_dirs
 from shardwright.storage import Folder, Location
 
 PACK_RUNS_SCHEMA = """run_id bigint, input_dir string, prefix string, shard_size int,
     image_class bigint, file_filter string, file_blacklist string, include_background boolean,
     background_remap string, background_class bigint, extra_args array<string>"""
-MERGE_RUNS_SCHEMA = "run_id bigint, class_filter string, prefix string, shard_size int, max_count int"
+MERGE_RUNS_SCHEMA = """run_id bigint, class_filter string, prefix string, shard_size int,
+    max_count int"""
 
 
 def pack_all_runs(
@@ -44,38 +45,53 @@ def pack_all_runs(
     the tree.
     """
     output, tree = Folder(output), open_tree(spark, source)
+    checked = Report.of("runs", check_pack_runs(runs))
+    n_runs = checked.counts.get("ok", 0)
+
+    chosen = materialize(images_of_runs(tree, checked.accepted))
+    images = tree.narrow_to(chosen)
+    headers = inspect_images(images, exclude=None)
+    probed = salted_join(chosen, headers, ["rel_path"], "inner", max_repeats=n_runs)
+    report = Report.of("pack", materialize(probed))
+
+    numbered = number_shuffled(report.accepted, "number", ["rel_path"], within=["run_id"])
+    places = _assign_run_shards(numbered, "number", SHARD_SUFFIX)
+    load = partial(load_examples, images=images, backgrounds=tree, max_repeats=n_runs)
+    return _publish(ShardPlan(places, load, [checked, report]), output, resume)
+
+
+def check_pack_runs(runs: DataFrame) -> DataFrame:
+    """Fill in defaults, and add an ``outcome``: ``ok``, or why the run is refused."""
     refusal = F.expr(
         """CASE WHEN nullif(input_dir, '') IS NULL THEN 'refused_input_dir'
                 WHEN shard_size < 1 THEN 'refused_shard_size' END"""
     )
-    checked = _check(_with_defaults(runs, PackOptions()), refusal)
-    n_runs = checked.counts.get("ok", 0)
-    folders = checked.accepted.withColumn("input_dir", F.expr("trim(TRAILING '/' FROM input_dir)"))
+    return _with_outcome(_with_defaults(runs, PackOptions()), refusal)
+
+
+def images_of_runs(tree: FileTree, runs: DataFrame) -> DataFrame:
+    """A row per accepted run and JPEG file that it chooses by name, with what to store for it.
 
-    jpegs = tree.where(paths.has_extension(paths.JPEG_EXTENSIONS))
-    nested = jpegs.names().withColumn("input_dir", F.explode(paths.enclosing_folders()))
-    chosen = materialize(
+    A file is looked up under each folder that encloses it, which makes this an equi-join.
+    """
+    jpegs = tree.where(paths.has_extension(paths.JPEG_EXTENSIONS)).names()
+    nested = jpegs.withColumn("input_dir", F.explode(paths.enclosing_folders()))
+    folders = runs.withColumn("input_dir", F.expr("trim(TRAILING '/' FROM input_dir)"))
+    background = paths.remapped_path(F.col("background_remap"))
+    return (
         lookup(nested, folders, ["input_dir"], "inner")
         .where(path_passes(F.col("file_filter"), F.col("file_blacklist")))
-        .withColumn(
-            "bg_filename",
-            F.when(F.col("include_background"), paths.remapped_path(F.col("background_remap"))),
-        )
-        .withColumnRenamed("image_class", "class_id")
-        .drop(
-            "input_dir", "file_filter", "file_blacklist", "include_background", "background_remap"
+        .select(
+            "run_id",
+            "rel_path",
+            "prefix",
+            "shard_size",
+            F.col("image_class").alias("class_id"),
+            "extra_args",
+            F.when(F.col("include_background"), background).alias("bg_filename"),
+            "background_class",
         )
     )
-    images = jpegs.narrow_to(chosen)
-    probed = salted_join(
-        chosen, inspect_images(images, exclude=None), ["rel_path"], "inner", n_runs
-    )
-    report = Report.of("pack", materialize(probed))
-
-    numbered = number_shuffled(report.accepted, "number", ["rel_path"], ["run_id"])
-    places = _assign_run_shards(numbered, "number", SHARD_SUFFIX)
-    load = partial(load_examples, images=images, backgrounds=tree, max_repeats=n_runs)
-    return _publish(ShardPlan(places, load, [checked, report]), output, resume)
 
 
 def merge_all_runs(
@@ -83,7 +99,7 @@ def merge_all_runs(
     runs: DataFrame,
     source: Source,
     output: Location,
-    seed: int = sampling.DEFAULT_SEED,
+    seed: int = DEFAULT_SEED,
     resume: bool = False,
 ) -> JobResult:
     """Build a balanced set for each row of :data:`MERGE_RUNS_SCHEMA`, each with its own draws.
@@ -91,26 +107,30 @@ def merge_all_runs(
     The columns mean the same as in :class:`MergeOptions`, but sizes below 1 act as 1.
     """
     tree = scan_class_dirs(spark, source, apart_from=Folder(output))
-    at_least_one = {name: F.greatest(name, F.lit(1)) for name in ("shard_size", "max_count")}
-    arguments = _with_defaults(runs, MergeOptions()).withColumns(at_least_one)
-    parsed = arguments.withColumn("ranges", class_ranges("class_filter")).drop("class_filter")
-    checked = _check(parsed, F.when(F.isnull("ranges"), "refused_class_filter"))
-    quota, all_quotas = checked.accepted.agg(F.max("max_count"), F.sum("max_count")).first()
+    checked = Report.of("runs", check_merge_runs(runs))
+    quotas = checked.accepted.agg(F.max("max_count"), F.sum("max_count")).first()
+    highest_quota, all_quotas = (each or 1 for each in quotas)
 
     files = materialize(tree.names("class_id"))
     wanted = materialize(classes_in_ranges(files.select("class_id").distinct(), checked.accepted))
     catalog = lookup(files, wanted, ["class_id"], "inner")
-    draws = sampling.balance_classes(
-        catalog, ["rel_path"], quota or 1, seed, ["run_id"], "max_count"
-    )
-    located, load = fetch_first_record(draws.drop("max_count"), tree, all_quotas or 1)
-    ordered = sampling.interleave_classes(
-        located, seed, ["run_id"], quota, F.expr("outcome = 'ok'")
-    )
+    per_run = {"quota": highest_quota, "seed": seed, "within": ["run_id"]}
+    draws = balance_classes(catalog, ["rel_path"], own_quota="max_count", **per_run)
+
+    located, load = fetch_first_record(draws.drop("max_count"), tree, max_repeats=all_quotas)
+    ordered = interleave_classes(located, usable=F.expr("outcome = 'ok'"), **per_run)
     report = Report.of("merge", materialize(_assign_run_shards(ordered, "usable_seq", "")))
     return _publish(ShardPlan(report.accepted, load, [checked, report]), output, resume)
 
 
+def check_merge_runs(runs: DataFrame) -> DataFrame:
+    """Fill in defaults, read each filter into ``ranges``, and add an ``outcome``."""
+    at_least_one = {name: F.greatest(name, F.lit(1)) for name in ("shard_size", "max_count")}
+    arguments = _with_defaults(runs, MergeOptions()).withColumns(at_least_one)
+    parsed = arguments.withColumn("ranges", class_ranges("class_filter")).drop("class_filter")
+    return _with_outcome(parsed, F.when(F.isnull("ranges"), "refused_class_filter"))
+
+
 def folder_labels(pack_runs: DataFrame) -> DataFrame:
     """The ``class_id`` of each ``folder``: that of the first packing run which names it exactly."""
     label = F.min_by(F.coalesce("image_class", F.lit(PackOptions.image_class)), "run_id")
@@ -130,9 +150,9 @@ def _with_defaults(runs: DataFrame, options: PackOptions | MergeOptions) -> Data
     )
 
 
-def _check(runs: DataFrame, refusal: Column) -> Report:
+def _with_outcome(runs: DataFrame, refusal: Column) -> DataFrame:
     escapes = F.when(~paths.is_plain_path(F.concat("prefix", F.lit("0"))), "refused_prefix")
-    return Report.of("runs", runs.withColumn("outcome", F.coalesce(refusal, escapes, F.lit("ok"))))
+    return runs.withColumn("outcome", F.coalesce(refusal, escapes, F.lit("ok")))
 
 
 def _assign_run_shards(rows: DataFrame, number: str, suffix: str) -> DataFrame:
@@ -142,13 +162,13 @@ def _assign_run_shards(rows: DataFrame, number: str, suffix: str) -> DataFrame:
 
 
 def _publish(plan: ShardPlan, output: Location, resume: bool) -> JobResult:
+    """Write the shards, and then a report for every run."""
     result = plan.publish(output, resume)
     runs, inputs = (report.outcomes.select("run_id", "outcome") for report in plan.reports)
     by_outcome = F.map_from_entries(F.sort_array(F.collect_list(F.struct("outcome", "count"))))
-    counts = inputs.groupBy("run_id", "outcome").count().groupBy("run_id").agg(
-        by_outcome.alias("inputs")
-    )
-    reports = runs.join(counts, "run_id", "left").select(
+    counts = inputs.groupBy("run_id", "outcome").count()
+    summaries = counts.groupBy("run_id").agg(by_outcome.alias("inputs"))
+    reports = runs.join(summaries, "run_id", "left").select(
         F.format_string("run_%d.report.json", "run_id").alias("out_path"),
         F.to_json(F.struct("run_id", "outcome", "inputs")).cast("binary").alias("content"),
     )

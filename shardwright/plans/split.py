@@ -86,15 +86,19 @@ def assign_class_files(numbered: DataFrame, records_per_file: int = 1) -> DataFr
     return numbered.withColumns({"shard": file, "pos": number % records_per_file})
 
 
-def first_free_numbers(class_tree: FileTree) -> DataFrame:
-    """Per class, one more than the highest numbered file in the folder that a split writes to."""
+def numbered_files(class_tree: FileTree) -> DataFrame:
+    """``class_id`` and ``number`` of the files in the folders that a split writes to."""
     pattern = r"\Aclass_(-?[0-9]+)/([0-9]{1,18})\.tfrecord\z"
     spelled, number = (F.regexp_extract("rel_path", pattern, group) for group in (1, 2))
-    return (
-        class_tree.rows.where(spelled == F.format_string("%05d", spelled.try_cast("bigint")))
-        .groupBy(spelled.try_cast("bigint").alias("class_id"))
-        .agg((F.max(number.try_cast("bigint")) + 1).alias("first_free"))
-    )
+    class_id = spelled.try_cast("bigint")
+    files = class_tree.rows.where(spelled == F.format_string("%05d", class_id))
+    return files.select(class_id.alias("class_id"), number.try_cast("bigint").alias("number"))
+
+
+def first_free_numbers(class_tree: FileTree) -> DataFrame:
+    """Per class, one more than its highest file number. Gaps are not refilled."""
+    highest = F.expr("max(number) + 1 AS first_free")
+    return numbered_files(class_tree).groupBy("class_id").agg(highest)
 
 
 def write_by_class(

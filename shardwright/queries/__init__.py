@@ -1,6 +1,7 @@
 """Ready-made runs of the jobs and reports over a folder of Parquet tables.
 
-Each takes a session and that folder and returns a DataFrame. Those that write files also take an
-``output`` location; without one they write to a new folder under ``spark.checkpoint.dir``. The
-README describes the tables. The ``*_SQL`` constants state the same results in DuckDB's dialect.
+Each takes a session and that folder and returns a DataFrame; :mod:`~shardwright.queries.tables` has
+the schemas. Those that write files also take an ``output`` location. Without one they write to a
+new folder under ``spark.checkpoint.dir``. Unlike the jobs, they then read the files back, so that
+their rows describe what was really written. The ``*_SQL`` constants state results for DuckDB.
 """

@@ -11,7 +11,7 @@ from shardwright.operators.images import transform_images
 from shardwright.operators.selection import filter_extension
 from shardwright.plans import convert
 from shardwright.queries.tables import load_table, load_tree, output_folder
-from shardwright.reports.captures import hdr_luminance
+from shardwright.reports import captures
 from shardwright.sources.trees import read_files, spread
 from shardwright.storage import Location
 
@@ -108,4 +108,29 @@ def transform_tones(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_hdr_luminance(spark: SparkSession, tables: str) -> DataFrame:
     """The brightness range of each capture folder, for choosing tone options."""
-    return hdr_luminance(load_tree(spark, tables, "hdr_files"))
+    return captures.hdr_luminance(load_tree(spark, tables, "hdr_files"))
+
+
+def conversion_backlog(spark: SparkSession, tables: str) -> DataFrame:
+    """The JPEGs of the image tree that are missing, stale or orphaned, given the HDR tree."""
+    hdr, jpegs = load_tree(spark, tables, "hdr_files"), load_tree(spark, tables, "image_files")
+    return captures.conversion_backlog(hdr, jpegs)
+
+
+CONVERSION_BACKLOG_SQL = r"""
+WITH due AS (
+    SELECT rel_path[:-5] || '.jpeg' AS out_path, max(modified_at) AS captured_at
+    FROM hdr_files
+    WHERE rel_path ILIKE '%.hdr'
+    GROUP BY ALL
+), done AS (
+    SELECT DISTINCT rel_path AS out_path, modified_at AS converted_at
+    FROM image_files
+    WHERE rel_path LIKE '%.jpeg'
+)
+SELECT out_path,
+       if(converted_at IS NULL, 'missing', if(captured_at IS NULL, 'orphan', 'stale')) AS status,
+       captured_at, converted_at
+FROM due FULL JOIN done USING (out_path)
+WHERE (converted_at >= captured_at) IS NOT TRUE
+"""

@@ -12,6 +12,7 @@ from shardwright.plans import chain, exchange, merge, run_tables
 from shardwright.plans.results import JobResult
 from shardwright.queries.tables import SHARD_SIZE, load_table, load_tree, output_folder
 from shardwright.reports import classes
+from shardwright.reports.runs import class_filter_coverage, merge_forecast
 from shardwright.sources.records import read_back, read_frames_at, record_in
 from shardwright.storage import Location
 
@@ -74,7 +75,7 @@ def rebalance_shards(spark: SparkSession, tables: str, output: Location | None =
 def hdr_to_balanced_shards(
     spark: SparkSession, tables: str, output: Location | None = None
 ) -> DataFrame:
-    """Run all four jobs on the HDR tree, labelling folders as the packing runs do. A row per draw."""
+    """Run all four jobs on the HDR tree, with the labels of the packing runs. A row per draw."""
     output = output_folder(spark, output)
     captures = load_tree(spark, tables, "hdr_files")
     labels = run_tables.folder_labels(load_table(spark, tables, "pack_runs"))
@@ -123,10 +124,36 @@ def class_inventory(spark: SparkSession, tables: str) -> DataFrame:
 
 def filter_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Per merging run, whether its class filter is valid and what it would select."""
-    runs, files = load_table(spark, tables, "merge_runs"), load_tree(spark, tables, "class_files")
-    return classes.class_filter_coverage(runs, files)
+    files = load_tree(spark, tables, "class_files")
+    return class_filter_coverage(load_table(spark, tables, "merge_runs"), files)
+
+
+def forecast_merge_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """Per merging run, the records, bytes and shards that it can be expected to write."""
+    files = load_tree(spark, tables, "class_files")
+    return merge_forecast(load_table(spark, tables, "merge_runs"), files)
+
+
+def class_numbering_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """The file numbers missing from each class folder, as left by stopped splits or lost files."""
+    return classes.numbering_gaps(load_tree(spark, tables, "class_files"))
 
 
+NUMBERING_GAPS_SQL = r"""
+WITH files AS (
+    SELECT DISTINCT try_cast(split_part(rel_path, '/', 1)[7:] AS BIGINT) AS class_id,
+           try_cast(regexp_extract(rel_path, '^[^/]+/([0-9]{1,18})\.tfrecord$', 1) AS BIGINT) AS n
+    FROM class_files
+    WHERE starts_with(rel_path, printf('class_%05d/', class_id)) AND n IS NOT NULL
+)
+SELECT class_id,
+       lag(n, 1, -1) OVER (PARTITION BY class_id ORDER BY n) + 1 AS first_missing,
+       n - 1 AS last_missing,
+       n - first_missing AS n_missing
+FROM files
+QUALIFY n_missing > 0
+"""
+
 _CLASS_CATALOG_SQL = """
 SELECT DISTINCT rel_path, size_bytes,
        try_cast(regexp_extract(rel_path, '^(?:class_)?([+-]?[0-9]+)/[^/]+$', 1) AS INTEGER)::BIGINT

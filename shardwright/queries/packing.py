@@ -12,6 +12,7 @@ from shardwright.functions.paths import extension
 from shardwright.plans import chain, exchange, pack, run_tables
 from shardwright.queries.tables import SHARD_SIZE, load_table, load_tree, output_folder
 from shardwright.reports import captures
+from shardwright.reports.runs import pack_overlaps
 from shardwright.sources.records import read_back
 from shardwright.sources.trees import scan_files
 from shardwright.storage import Location
@@ -141,6 +142,25 @@ def background_coverage(spark: SparkSession, tables: str) -> DataFrame:
     return captures.background_coverage(load_tree(spark, tables, "image_files"))
 
 
+def overlapping_pack_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """The JPEG files that several packing runs would pack, perhaps under different labels."""
+    images = load_tree(spark, tables, "image_files")
+    return pack_overlaps(load_table(spark, tables, "pack_runs"), images)
+
+
+PACK_OVERLAPS_SQL = r"""
+SELECT rel_path, count(*) AS n_runs, min(run_id) AS first_run, max(run_id) AS last_run,
+       count(DISTINCT coalesce(image_class, 1002)) = 1 AS same_label
+FROM (SELECT DISTINCT rel_path FROM image_files WHERE regexp_matches(rel_path, '\.jpe?g$', 'i'))
+JOIN pack_runs ON starts_with(rel_path, rtrim(input_dir, '/') || '/')
+WHERE coalesce(shard_size, 1) >= 1
+  AND contains(rel_path, coalesce(file_filter, ''))
+  AND NOT contains(rel_path, coalesce(file_blacklist, '_empty_'))
+GROUP BY rel_path
+HAVING n_runs > 1
+"""
+
+
 def export_and_scan_tree(
     spark: SparkSession, tables: str, output: Location | None = None
 ) -> DataFrame:

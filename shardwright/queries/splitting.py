@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwright.functions import features as feat
+from shardwright.functions.paths import folder_class
 from shardwright.plans import split
 from shardwright.queries.tables import load_tree, output_folder
 from shardwright.sources.records import read_back
@@ -27,7 +28,7 @@ def describe_class_files(written: DataFrame, output: Location) -> DataFrame:
 
 
 def describe_shards(written: DataFrame, output: Location, *keep: str) -> DataFrame:
-    """Per written ``shard``, its ``n_records`` and, from the file, ``file_bytes`` and ``file_md5``."""
+    """Per written ``shard``, its ``n_records`` and the file's ``file_bytes`` and ``file_md5``."""
     shards = spread(written.groupBy("shard", *keep).agg(F.count("*").alias("n_records")))
     return read_files(shards, output, "shard", "content").selectExpr(
         *shards.columns, "bigint(octet_length(content)) AS file_bytes", "md5(content) AS file_md5"
@@ -49,6 +50,24 @@ def split_selected_classes(
     return describe_class_files(result.written, output).drop("n_features")
 
 
+def refile_class_dirs(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
+    """Split the class tree itself, so that every record lies alone in the folder of its own label.
+
+    This moves misfiled records, and recovers those that a merge would never reach.
+    """
+    output, files = output_folder(spark, output), load_tree(spark, tables, "class_files")
+    return split.split_by_class(spark, files, output).written.select(
+        "rel_path",
+        "record_idx",
+        folder_class().alias("old_class_id"),
+        "class_id",
+        "class_idx",
+        F.col("shard").alias("out_path"),
+    )
+
+
 def split_into_class_shards(
     spark: SparkSession, tables: str, output: Location | None = None
 ) -> DataFrame:

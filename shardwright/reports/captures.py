@@ -7,17 +7,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shardwright.formats import jpeg
 from shardwright.functions import paths
 from shardwright.operators import images
 from shardwright.operators.inspection import BACKGROUND_MARK, DEFAULT_REMAP
-from shardwright.operators.selection import path_passes
+from shardwright.operators.selection import mirror_paths, path_passes
 from shardwright.scratch import materialize
 from shardwright.sources.trees import FileTree
 
 
+def conversion_backlog(captures: FileTree, converted: FileTree) -> DataFrame:
+    """Where a JPEG tree is out of step with its HDR tree, going by names and times alone.
+
+    A JPEG is ``missing``, ``stale`` if an HDR file that maps to it was written later, or an
+    ``orphan`` if none maps to it. Those that are current give no row.
+    """
+    hdr_files = mirror_paths(captures.rows.where(paths.has_extension(paths.HDR_EXTENSIONS)))
+    due = hdr_files.groupBy("out_path").agg(F.max("modified_at").alias("captured_at"))
+    jpegs = converted.where(F.endswith("rel_path", F.lit(".jpeg"))).names("modified_at")
+    status = """CASE WHEN converted_at IS NULL THEN 'missing'
+                     WHEN captured_at IS NULL THEN 'orphan'
+                     WHEN converted_at < captured_at THEN 'stale' END AS status"""
+    return (
+        due.join(jpegs.toDF("out_path", "converted_at"), "out_path", "full")
+        .selectExpr("out_path", status, "captured_at", "converted_at")
+        .where("status IS NOT NULL")
+    )
+
+
 def jpeg_headers(tree: FileTree) -> DataFrame:
     """The size and layout of every JPEG file, or why its header cannot be read."""
-    files = tree.where(paths.has_extension(paths.JPEG_EXTENSIONS)).read()
+    files = tree.where(paths.has_extension(paths.JPEG_EXTENSIONS)).read(suffices=jpeg.read_header)
     return tree.once(images.probe_jpeg(files.select("rel_path", "folder", "content")))
 
 

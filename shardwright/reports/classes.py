@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardwright.functions import features as feat
-from shardwright.functions.class_filters import class_ranges
 from shardwright.functions.paths import top_folder
-from shardwright.operators.sampling import DEFAULT_QUOTA, class_sizes
-from shardwright.operators.selection import classes_in_ranges
+from shardwright.operators.sampling import DEFAULT_QUOTA
+from shardwright.plans.split import numbered_files
 from shardwright.sources.records import FRAME_KEY, read_examples, read_frames
 from shardwright.sources.trees import FileTree, scan_class_dirs
 
+BLOCK_NUMBERS = 1 << 14
+
 
 def class_inventory(tree: FileTree, quota: int = DEFAULT_QUOTA) -> DataFrame:
     """Each class's size, and how a merge with this quota would repeat or omit its files."""
@@ -32,26 +33,31 @@ def class_inventory(tree: FileTree, quota: int = DEFAULT_QUOTA) -> DataFrame:
     )
 
 
-def class_filter_coverage(runs: DataFrame, tree: FileTree) -> DataFrame:
-    """Per ``run_id``, whether its ``class_filter`` is valid, and the classes and files it keeps."""
-    selections = runs.select("run_id", class_ranges("class_filter").alias("ranges"))
-    classes = class_sizes(scan_class_dirs(tree.spark, tree).names("class_id"))
-    kept = (
-        classes_in_ranges(classes, selections)
-        .groupBy("run_id")
-        .agg(
-            F.count("*").alias("n_classes"),
-            F.sum("class_size").alias("n_files"),
-            F.min("class_id").alias("min_class"),
-            F.max("class_id").alias("max_class"),
-        )
+def numbering_gaps(tree: FileTree) -> DataFrame:
+    """Each stretch of file numbers that is missing in a class folder, below its highest file.
+
+    A finished split numbers without gaps, so they show that one was stopped or files were lost.
+    Numbers are compared within blocks, and then only the ends of the blocks with each other.
+    """
+    numbers = (
+        numbered_files(tree).distinct().withColumn("block", F.expr(f"number div {BLOCK_NUMBERS}"))
     )
-    checked = selections.selectExpr("run_id", "ranges IS NOT NULL AS valid")
-    counts = [
-        f"if(valid, coalesce({name}, 0), NULL) AS {name}" for name in ("n_classes", "n_files")
-    ]
-    return checked.join(kept, "run_id", "left").selectExpr(
-        "run_id", "valid", *counts, "min_class", "max_class"
+    in_block = Window.partitionBy("class_id", "block").orderBy("number")
+    inner = numbers.select("class_id", F.lag("number").over(in_block).alias("previous"), "number")
+    blocks = numbers.groupBy("class_id", "block").agg(
+        F.min("number").alias("number"), F.max("number").alias("last")
+    )
+    in_class = Window.partitionBy("class_id").orderBy("block")
+    outer = blocks.select("class_id", F.lag("last", default=-1).over(in_class), "number")
+    return (
+        inner.union(outer)
+        .where("number - previous > 1")
+        .selectExpr(
+            "class_id",
+            "previous + 1 AS first_missing",
+            "number - 1 AS last_missing",
+            "number - previous - 1 AS n_missing",
+        )
     )
 
 

@@ -65,8 +65,8 @@ def feature_values(tree: FileTree) -> DataFrame:
     A feature without values gives one row with ``value_idx`` -1.
     """
     digested = F.expr(
-        """transform(features, f -> struct(f.name, transform(f.bytes_list, b -> md5(b)) AS bytes_list,
-                                           f.float_list, f.int64_list)) AS features"""
+        """transform(features, f -> struct(f.name, f.float_list, f.int64_list,
+               transform(f.bytes_list, value -> md5(value)) AS bytes_list)) AS features"""
     )
     records = tree.once(_examples(tree).select(*FRAME_KEY, digested), *FRAME_KEY)
     feature = F.col("feature")

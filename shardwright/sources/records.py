@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
-from collections.abc import Callable, Collection, Iterable, Iterator
-from functools import partial
-from itertools import chain, islice
+from collections.abc import Collection
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,24 +12,15 @@ from shardwright.formats import example, tfrecord
 from shardwright.formats.tfrecord import FRAMING_BYTES, HEADER_BYTES
 from shardwright.functions.paths import is_shard
 from shardwright.operators.examples import DECODED_COLUMNS
-from shardwright.sources.trees import (
-    FileTree,
-    FolderTree,
-    Source,
-    Step,
-    join_bytes,
-    open_tree,
-    spread,
-)
+from shardwright.session import task_count
+from shardwright.sources.record_files import map_frames_at, read_pieces
+from shardwright.sources.trees import FileTree, FolderTree, Source, Step, join_bytes, open_tree
 from shardwright.storage import Folder, Location
-from shardwright.tasks import Batches, file_calls, map_batches, map_rows, sized_batches, values_of
-
-# Larger files in a real folder are cut between frames into pieces of about this size.
-PIECE_BYTES = 32 << 20
+from shardwright.tasks import Batches, map_batches, values_of
 
 FRAME_KEY = ("rel_path", "record_idx")
 
-_RUN_BYTES = 8 << 20
+_NEIGHBOURS = 256
 
 
 def read_tfrecords(spark: SparkSession, source: Source) -> DataFrame:
@@ -90,7 +79,7 @@ def read_frames(
         files = files.withColumn("file_bytes", F.expr("bigint(octet_length(content))"))
         return map_batches(files, split, returns, drop=["content"])
 
-    frames = map_batches(_read_pieces(tree, first_only, whole_files), split, returns, ["content"])
+    frames = map_batches(read_pieces(tree, first_only, whole_files), split, returns, ["content"])
     in_file = {
         "record_idx": F.expr("_first_idx + record_idx"),
         "byte_offset": F.expr("_start + byte_offset"),
@@ -128,42 +117,6 @@ def _split(contents: list[bytes | None], first_only: bool) -> list[list]:
     return [places, indexes, offsets, statuses, frames]
 
 
-def _read_pieces(tree: FolderTree, first_only: bool, whole_files: bool) -> DataFrame:
-    """Load files piece by piece, so that none has to fit into one cell or one task."""
-    root = tree.root
-
-    def read(rel_path: str, start: int, length: int):
-        yield (root.read(rel_path, start, length),)
-
-    pieces = map_rows(
-        spread(tree.rows),
-        partial(_find_pieces, root, first_only, PIECE_BYTES),
-        ["rel_path", "size_bytes"],
-        "_first_idx bigint, _start bigint, _length bigint",
-    )
-    if not (whole_files or first_only):
-        pieces = spread(pieces)
-    place, calls = ["rel_path", "_start", "_length"], file_calls(tree.spark, root)
-    return map_rows(pieces, read, place, "content binary", call_each=calls)
-
-
-def _find_pieces(
-    root: Folder, first_only: bool, piece_bytes: int, rel_path: str, size: int
-) -> Iterator[tuple[int, int, int]]:
-    file = root.open(rel_path) if size > piece_bytes else None
-    if file is None:
-        yield 0, 0, size
-        return
-    with file:
-        first_idx = start = 0
-        for index, (_, end, damage) in enumerate(tfrecord.walk_file(file, size)):
-            if first_only or damage or end == size or end - start >= piece_bytes:
-                yield first_idx, start, end - start
-                first_idx, start = index + 1, end
-            if first_only:
-                return
-
-
 def fetch_frames(
     tree: FileTree, wanted: DataFrame, arrange: Step | None = None, max_repeats: int | None = 1
 ) -> DataFrame:
@@ -173,14 +126,22 @@ def fetch_frames(
     ``max_repeats`` are as in :meth:`FileTree.fetch`.
     """
     if isinstance(tree, FolderTree):
-        return read_frames_at((arrange or spread)(wanted), tree.root, "rel_path", "byte_offset")
+        arranged = (arrange or _with_neighbours)(wanted)
+        return read_frames_at(arranged, tree.root, "rel_path", "byte_offset")
     frames = tree.once(read_frames(tree, keep_bytes=True).select(*FRAME_KEY, "frame"), *FRAME_KEY)
     return join_bytes(wanted, frames, FRAME_KEY, arrange, max_repeats)
 
 
+def _with_neighbours(wanted: DataFrame) -> DataFrame:
+    """Deal frames out in short stretches: each takes one read, and no file fills a task."""
+    stretch = F.expr(f"record_idx div {_NEIGHBOURS}")
+    dealt = wanted.repartition(task_count(wanted.sparkSession), "rel_path", stretch)
+    return dealt.sortWithinPartitions(*FRAME_KEY)
+
+
 def read_frames_at(rows: DataFrame, root: Location, path: str, offset: str) -> DataFrame:
     """Add the ``frame`` that starts at ``offset`` of ``path`` and holds ``record_length`` bytes."""
-    return _map_frames_at(rows, Folder(root), path, offset, lambda frame: (frame,), "frame binary")
+    return map_frames_at(rows, Folder(root), path, offset, lambda frame: (frame,), "frame binary")
 
 
 def read_back(
@@ -191,41 +152,4 @@ def read_back(
     def decode(frame: bytes) -> tuple:
         return example.decode(tfrecord.record_of(frame), names)
 
-    return _map_frames_at(written, Folder(output), "shard", "shard_offset", decode, DECODED_COLUMNS)
-
-
-def _map_frames_at(
-    rows: DataFrame, root: Folder, path: str, offset: str, describe: Callable, returns: str
-) -> DataFrame:
-    call_each = file_calls(rows.sparkSession, root)
-
-    def read(batches: Batches):
-        for batch in batches:
-            places = zip(*(values_of(batch[name]) for name in (path, offset, "record_length")))
-            frames = chain.from_iterable(
-                call_each(partial(_read_run, root), _adjacent_runs(places))
-            )
-            results = ((row, len(frame), describe(frame)) for row, frame in enumerate(frames))
-            yield from sized_batches(batch, results)
-
-    return map_batches(rows, read, returns)
-
-
-def _adjacent_runs(places: Iterable[tuple[str, int, int]]) -> list[tuple[str, int, list[int]]]:
-    """Group frames that follow each other in a file, so that each group takes a single read."""
-    runs, end = [], None
-    for path, offset, length in places:
-        if (path, offset) != end or offset - runs[-1][1] >= _RUN_BYTES:
-            runs.append((path, offset, []))
-        runs[-1][2].append(length)
-        end = path, offset + length + FRAMING_BYTES
-    return runs
-
-
-def _read_run(root: Folder, path: str, start: int, lengths: list[int]) -> Iterator[bytes]:
-    run = io.BytesIO(root.read(path, start, sum(lengths) + FRAMING_BYTES * len(lengths)) or b"")
-    for length in lengths:
-        frame = run.read(length + FRAMING_BYTES)
-        if len(frame) != length + FRAMING_BYTES or not frame.startswith(tfrecord.header(length)):
-            raise OSError(f"{root}/{path} changed while the job was reading it")
-        yield frame
+    return map_frames_at(written, Folder(output), "shard", "shard_offset", decode, DECODED_COLUMNS)

@@ -27,6 +27,8 @@ FILE_TABLE_SCHEMA = (
 
 Step = Callable[[DataFrame], DataFrame]
 
+_OPENING_BYTES = 1 << 15
+
 
 @dataclass(frozen=True)
 class FileTree(ABC):
@@ -50,8 +52,12 @@ class FileTree(ABC):
         return self.once(self.rows.select("rel_path", *columns))
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The files with their ``content``, null where it cannot be had. A file may repeat."""
+    def read(self, suffices: Callable[[bytes], object] | None = None) -> DataFrame:
+        """The files with their ``content``, null where it cannot be had. A file may repeat.
+
+        A caller that needs only headers can pass a test for whether a file's opening bytes hold
+        all of its header. The rest of such a file is then not fetched from a real folder.
+        """
 
     @abstractmethod
     def once(self, derived: DataFrame, *key: str) -> DataFrame:
@@ -92,7 +98,7 @@ class TableTree(FileTree):
 
     has_copies: bool = True
 
-    def read(self) -> DataFrame:
+    def read(self, suffices=None) -> DataFrame:
         return self.rows
 
     def once(self, derived: DataFrame, *key: str) -> DataFrame:
@@ -120,8 +126,8 @@ class FolderTree(FileTree):
 
     root: Folder
 
-    def read(self) -> DataFrame:
-        return self.fetch(self.rows)
+    def read(self, suffices=None) -> DataFrame:
+        return read_files(spread(self.rows), self.root, "rel_path", "content", suffices)
 
     def once(self, derived: DataFrame, *key: str) -> DataFrame:
         return derived
@@ -160,12 +166,21 @@ def join_bytes(
     return arrange(joined) if arrange else joined
 
 
-def read_files(rows: DataFrame, root: Location, path: str, into: str) -> DataFrame:
+def read_files(
+    rows: DataFrame,
+    root: Location,
+    path: str,
+    into: str,
+    suffices: Callable[[bytes], object] | None = None,
+) -> DataFrame:
     """Add the bytes of the file below ``root`` that each row names, without moving the rows."""
     folder = Folder(root)
 
     def read(rel_path: str | None):
-        yield (None if rel_path is None else folder.read(rel_path),)
+        content = folder.read(rel_path or "", length=_OPENING_BYTES if suffices else None)
+        if suffices and len(content or b"") == _OPENING_BYTES and not suffices(content):
+            content = folder.read(rel_path)
+        yield (content,)
 
     calls = file_calls(rows.sparkSession, folder)
     return map_rows(rows, read, [path], f"{into} binary", call_each=calls)

@@ -40,7 +40,7 @@ class StreamingJob(ABC):
         self.state = Folder(state)
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Work through what has arrived and stop, or keep going at an interval like ``1 minute``."""
+        """Work through what has arrived and stop, or go on at an interval like ``1 minute``."""
         ship_package(self.spark)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (

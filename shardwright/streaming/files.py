@@ -53,12 +53,16 @@ class PackStream(StreamingJob):
     _IMAGES = f"rel_path string, outcome string, shard string, {PLACE_COLUMNS}"
 
     def __init__(
-        self, spark: SparkSession, output: Location, state: Location, options: PackOptions = PackOptions()
+        self,
+        spark: SparkSession,
+        output: Location,
+        state: Location,
+        options: PackOptions = PackOptions(),
     ):
         if options.include_background:
             raise ValueError("a background may arrive after its shard is published; add it later")
         super().__init__(spark, state)
-        self._output = Folder(output)
+        self._output = _own_output(output, self.state)
         self._options = options
         self._images = BatchTable(spark, self.state / "images", self._IMAGES)
         self._series = BatchTable(
@@ -100,7 +104,7 @@ class SplitStream(StreamingJob):
     ):
         parse_class_filter(class_filter)
         super().__init__(spark, state)
-        self._output = Folder(output)
+        self._output = _own_output(output, self.state)
         self._class_filter = class_filter
         self._records = BatchTable(spark, self.state / "records", self._RECORDS)
         self._classes = BatchTable(spark, self.state / "classes", FIRST_FREE_SCHEMA, ["class_id"])
@@ -123,6 +127,13 @@ class SplitStream(StreamingJob):
         return self._records.read()
 
 
+def _own_output(output: Location, state: Folder) -> Folder:
+    """A new stream numbers from 0, and would replace whatever another run wrote."""
+    if state.is_empty() and not Folder(output).is_empty():
+        raise FileExistsError(f"{Folder(output)} is in use, but not by the stream in {state}")
+    return Folder(output)
+
+
 def _with_skipped(written: DataFrame, report: Report) -> DataFrame:
     accepted = written.withColumn("outcome", F.lit("ok"))
     return accepted.unionByName(report.skipped, allowMissingColumns=True)

@@ -10,7 +10,7 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
-from itertools import starmap
+from itertools import chain, islice, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -135,12 +135,17 @@ def file_calls(spark: SparkSession, folder: Folder) -> Callable:
     return starmap if folder.is_mounted and is_local(spark) else _overlapped
 
 
-def _overlapped(function: Callable[..., Iterable], calls: Iterable[tuple]) -> Iterator[list]:
-    """Results in order, with a bounded number of calls running ahead."""
+def _overlapped(function: Callable[..., Iterable], calls: Iterable[tuple]) -> Iterator[Iterable]:
+    """Results in order. A few calls run ahead, each only as far as its first result."""
+
+    def begin(values: tuple) -> Iterable:
+        results = iter(function(*values))
+        return chain(list(islice(results, 1)), results)
+
     with ThreadPoolExecutor(REQUESTS_IN_FLIGHT) as pool:
         pending = deque()
         for values in calls:
-            pending.append(pool.submit(lambda given: list(function(*given)), values))
+            pending.append(pool.submit(begin, values))
             if len(pending) == REQUESTS_IN_FLIGHT:
                 yield pending.popleft().result()
         yield from (call.result() for call in pending)

@@ -3,6 +3,8 @@
 import json
 from collections import Counter
 
+import pytest
+
 from shardwright.queries import merging
 from tests import plain
 from tests.model import (
@@ -172,3 +174,24 @@ def test_filter_classes(spark, data):
         else:
             expected.append((run["run_id"], False, None, None, None, None))
     assert_rows(merging.filter_classes(spark, data.path), expected)
+
+
+def test_forecast_merge_runs(spark, data):
+    rows = {row.run_id: row for row in merging.forecast_merge_runs(spark, data.path).collect()}
+
+    for run in data.rows("merge_runs"):
+        keeps = plain.class_filter(run["class_filter"])
+        classes = [files for class_id, files in data.classes.items() if keeps and keeps(class_id)]
+        if not classes:
+            continue
+        row, quota = rows.pop(run["run_id"]), max(default(run["max_count"], 1000), 1)
+        copies = [
+            (quota / len(files), len(plain.frame(data.first_records[path])))
+            for files in classes
+            for path in files
+            if data.first_records[path] is not None
+        ]
+        totals = sum(times for times, _ in copies), sum(times * size for times, size in copies)
+        assert row[1:5] == pytest.approx((len(classes), len(classes) * quota, *totals), abs=0.501)
+        assert row.expected_shards == -(-row.expected_records // max(run["shard_size"] or 1, 1))
+    assert rows == {}

@@ -230,7 +230,8 @@ def test_run_report(spark, data):
 
     counts = Counter()
     for path, content in data.files("hdr_files").items():
-        counts["convert", classify(plain.extension(path) == ".hdr", content, path in data.pictures)] += 1
+        is_hdr = plain.extension(path) == ".hdr"
+        counts["convert", classify(is_hdr, content, path in data.pictures)] += 1
     for path, content in data.images.items():
         outcome = classify(plain.is_jpeg_name(path), content, path in data.packable)
         counts["pack", "excluded" if outcome != "ignored" and "_empty_" in path else outcome] += 1

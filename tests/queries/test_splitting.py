@@ -1,6 +1,7 @@
 """Splitting queries, and the files they write, against brute-force versions."""
 
 import re
+from collections import Counter
 
 from shardwright.queries import splitting
 from tests import plain
@@ -42,7 +43,8 @@ def test_split_into_class_shards(spark, data, output):
     files, expected = {}, []
     for label, records in group(data.labelled, lambda record: record.label).items():
         for start in range(0, len(records), 64):
-            path, part = f"class_{label:05d}/{start // 64:05d}.tfrecord", records[start : start + 64]
+            path = f"class_{label:05d}/{start // 64:05d}.tfrecord"
+            part = records[start : start + 64]
             files[path] = b"".join(plain.frame(record.data) for record in part)
             expected.append((path, label, len(part), len(files[path]), plain.md5(files[path])))
     assert_rows(rows, expected)
@@ -58,3 +60,19 @@ def test_append_to_class_dirs(spark, data, output):
         first_free[label] = max(map(int, used), default=-1) + 1
     assert {(row.class_id, row.first_free) for row in rows} == set(first_free.items())
     assert_split(output / "classes", rows, data.labelled, first_free)
+
+
+def test_refile_class_dirs(spark, data, output):
+    rows = splitting.refile_class_dirs(spark, data.path, output)
+
+    sources, files, expected, used = data.files("class_files"), {}, [], Counter()
+    for path in filter(plain.is_shard, sources):
+        for index, (_, _, record) in enumerate(plain.frames(sources[path])):
+            label = plain.value(plain.features_of(record), plain.LABEL, "int64")
+            if label is not None:
+                target = f"class_{label:05d}/{used[label]:05d}.tfrecord"
+                expected.append((path, index, plain.folder_class(path), label, used[label], target))
+                files[target] = plain.frame(record)
+                used[label] += 1
+    assert_rows(rows, expected)
+    assert read_tree(output) == files

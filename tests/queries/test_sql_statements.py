@@ -3,13 +3,17 @@
 import duckdb
 import pytest
 
-from shardwright.queries import examples, manifests, merging, packing
+from shardwright.queries import conversion, examples, manifests, merging, packing
 from shardwright.queries.tables import SCHEMAS
+from shardwright.reports import classes
 from tests.model import assert_rows
 
 STATEMENTS = {
     merging.class_inventory: merging.CLASS_INVENTORY_SQL,
     merging.filter_classes: merging.CLASS_FILTER_COVERAGE_SQL,
+    merging.class_numbering_gaps: merging.NUMBERING_GAPS_SQL,
+    conversion.conversion_backlog: conversion.CONVERSION_BACKLOG_SQL,
+    packing.overlapping_pack_runs: packing.PACK_OVERLAPS_SQL,
     examples.number_within_class: examples.CLASS_NUMBERS_SQL,
     packing.export_and_scan_tree: packing.EXPORTED_FILES_SQL,
     manifests.read_manifests: manifests.LISTED_SOURCES_SQL,
@@ -17,13 +21,27 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, query):
-    tables, database = data_dir / "sf0.01", duckdb.connect()
+def assert_matches_sql(spark, tables, query):
+    database = duckdb.connect()
     for name in SCHEMAS:
-        database.read_parquet(str(tables / f"{name}.parquet")).create_view(name)
+        database.read_parquet(f"{tables}/{name}.parquet").create_view(name)
 
     actual, expected = query(spark, str(tables)), database.sql(STATEMENTS[query])
 
     assert actual.columns == expected.columns
+    assert len(expected) > 0
     assert_rows(actual, expected.fetchall())
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_on_the_shared_tables(spark, data_dir, query):
+    assert_matches_sql(spark, data_dir / "sf0.01", query)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [merging.class_numbering_gaps, conversion.conversion_backlog, packing.overlapping_pack_runs],
+)
+def test_on_awkward_tables(spark, awkward, query, monkeypatch):
+    monkeypatch.setattr(classes, "BLOCK_NUMBERS", 4)
+    assert_matches_sql(spark, awkward.path, query)

@@ -1,4 +1,4 @@
-"""Small inputs full of awkward cases. Every file here, damaged ones too, is made up for the tests."""
+"""Small inputs full of awkward cases. All files, damaged ones too, are made up for the tests."""
 
 from __future__ import annotations
 
@@ -196,7 +196,9 @@ def shard_files() -> dict[str, bytes | None]:
 
 
 def class_files() -> dict[str, bytes | None]:
-    many = {f"class_01002/{n:05d}.tfrecord": shard(record(1002, "x" * n)) for n in range(60)}
+    many = {
+        f"class_01002/{n * 4 // 3:05d}.tfrecord": shard(record(1002, "x" * n)) for n in range(60)
+    }
     return many | {
         "class_00001/00007.tfrecord": shard(record(1), record(1, "second")),
         "class_00001/00099.TFRECORD": shard(record(2)),

@@ -8,9 +8,11 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PySparkException
 
+from shardwright import tasks
 from shardwright.plans import convert, merge, pack, rewrite, split
+from shardwright.reports.captures import jpeg_headers
 from shardwright.sinks.shards import write_tfrecords
-from shardwright.sources import listing, records
+from shardwright.sources import listing, record_files, records
 from shardwright.sources.trees import scan_files
 from tests import plain, samples
 from tests.model import assert_rows
@@ -54,9 +56,10 @@ def test_listing_is_complete_when_it_takes_several_passes(spark, tmp_path, monke
         scan_files(spark, tmp_path / "missing")
 
 
-@pytest.mark.parametrize("piece_bytes", [records.PIECE_BYTES, 400])
+@pytest.mark.parametrize("piece_bytes", [record_files.PIECE_BYTES, 700, 20])
 def test_shards_read_the_same_whole_or_in_pieces(spark, tmp_path, monkeypatch, piece_bytes):
-    monkeypatch.setattr(records, "PIECE_BYTES", piece_bytes)
+    monkeypatch.setattr(record_files, "PIECE_BYTES", piece_bytes)
+    monkeypatch.setattr(record_files, "TASK_BYTES", 3 * piece_bytes)
     files = samples.shard_files()
 
     expected = [
@@ -82,7 +85,9 @@ def test_shards_read_the_same_whole_or_in_pieces(spark, tmp_path, monkeypatch, p
 def test_a_folder_and_its_table_give_the_same_output(
     spark, tmp_path, monkeypatch, job, files, arguments
 ):
-    monkeypatch.setattr(records, "PIECE_BYTES", 400)
+    monkeypatch.setattr(record_files, "PIECE_BYTES", 100)
+    monkeypatch.setattr(record_files, "TASK_BYTES", 1000)
+    monkeypatch.setattr(tasks, "is_local", lambda _: False)
 
     from_folder = job(
         spark, f"file://{write_tree(tmp_path / 'in', files())}", tmp_path / "a", *arguments
@@ -94,6 +99,28 @@ def test_a_folder_and_its_table_give_the_same_output(
     assert sorted(os.listdir(tmp_path)) == ["a", "b", "in"]
 
 
+def test_headers_are_found_however_far_into_a_file_they_lie(spark, tmp_path):
+    comments = 3 * samples.segment(0xFE, bytes(60_000))
+    files = {
+        "early.jpg": samples.jpeg(1, scan=comments),
+        "late.jpg": samples.jpeg(2, before=comments),
+    }
+
+    headers = jpeg_headers(scan_files(spark, write_tree(tmp_path, files)))
+
+    assert_rows(headers.select("rel_path", "width"), [("early.jpg", 1), ("late.jpg", 2)])
+
+
+def test_a_dot_in_the_prefix_does_not_merge_manifests(spark, output):
+    rows = spark.range(2).selectExpr(
+        "concat('v2.1-', id) AS shard", "0 AS pos", "X'' AS record", "'s' AS source"
+    )
+
+    write_tfrecords(rows, output)
+
+    assert sorted(read_tree(output)) == ["v2.1-0", "v2.1-0.metadata", "v2.1-1", "v2.1-1.metadata"]
+
+
 def test_backgrounds_can_come_from_either_kind_of_tree(spark, tmp_path):
     shards, images = samples.shard_files(), samples.image_files()
     (tmp_path / "outside_empty_rgb.jpg").write_bytes(b"must not be reached")

@@ -24,7 +24,7 @@ def largest_share(rows):
 
 @pytest.mark.parametrize("within", [[], ["key"]])
 def test_sorted_numbers_match_a_plain_window(skewed, within):
-    rows = skewed.fillna(-1).withColumn("everything", F.col("id") < 0)
+    rows = skewed.withColumn("everything", F.col("id") < 0)
     numbered = numbering.number_rows(rows, "number", ["id"], within)
 
     window = Window.partitionBy("everything", *within).orderBy("id")
@@ -35,15 +35,14 @@ def test_sorted_numbers_match_a_plain_window(skewed, within):
 
 @pytest.mark.parametrize("within", [[], ["key"]])
 def test_shuffled_numbers_are_gapless_and_repeatable(skewed, within, monkeypatch):
-    rows = skewed.fillna(-1)
-    numbered = numbering.number_shuffled(rows, "number", ["id"], within)
+    numbered = numbering.number_shuffled(skewed, "number", ["id"], within)
 
     found = numbered.collect()
     for same in group(found, lambda row: row.key if within else None).values():
         assert sorted(row.number for row in same) == list(range(len(same)))
     assert largest_share(numbered) < 0.4
     monkeypatch.setattr(numbering, "task_count", lambda _: 100)
-    assert_rows(numbering.number_shuffled(rows.repartition(7), "number", ["id"], within), found)
+    assert_rows(numbering.number_shuffled(skewed.repartition(7), "number", ["id"], within), found)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])

@@ -20,7 +20,7 @@ from shardwright.streaming.tables import (
 )
 from tests import plain
 from tests.model import assert_class_files, assert_jpegs_show, assert_rows, group, written_records
-from tests.samples import read_tree
+from tests.samples import read_tree, write_tree
 
 
 @pytest.fixture
@@ -138,3 +138,9 @@ def test_arrival_report_stream(spark, data, state, deliver):
         (*each, len(rows), sum(row["size_bytes"] for row in rows)) for each, rows in groups.items()
     ]
     assert_rows(deliver(ArrivalReportStream(spark, state), "image_files"), expected)
+
+
+@pytest.mark.parametrize("job", [PackStream, SplitStream])
+def test_a_new_stream_refuses_an_output_that_is_in_use(spark, output, state, job):
+    with pytest.raises(FileExistsError):
+        job(spark, write_tree(output, {"00000.tfrecord": b""}), state)
