@@ -161,9 +161,8 @@ def _parser() -> ArgumentParser:
         "to-table", "save packed images as a Parquet table", _with(exchange.image_shards_to_table)
     )
     command("export", "write a table of files as a real tree", _with(exchange.export_tree))
-    command(
-        "report", "save a report as a Parquet table", _report
-    ).add_argument("name", choices=REPORTS)
+    sub = command("report", "save a report as a Parquet table", _report)
+    sub.add_argument("name", choices=REPORTS)
     return parser
 
 

@@ -1,9 +1,11 @@
-"""Steps on a ``content`` column of image files. A bad file marks its row and never fails a task."""
+"""Steps on a ``content`` column of image files. A bad file marks its row and never fails a task.
+
+The HDR steps take rows with the same ``rel_path`` for copies, and may leave out all but one.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import lru_cache, partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -39,23 +41,24 @@ def probe_jpeg(files: DataFrame) -> DataFrame:
     return map_rows(files, probe, ["content"], returns, drop=["content"])
 
 
-def _map_hdr(files: DataFrame, describe: Callable, returns: list[str]) -> DataFrame:
+def _map_hdr(
+    files: DataFrame, describe: Callable, returns: list[str], key: str = "rel_path"
+) -> DataFrame:
     """Decode each file and add ``outcome`` and the ``returns`` that ``describe`` gives for it."""
-    read = partial(_describe_hdr, describe, len(returns))
-    columns = ", ".join(["outcome string", *returns])
-    return map_rows(_on_all_cores(files), read, ["content"], columns, drop=["content"])
+    nothing = [None] * len(returns)
 
+    def read(content: bytes | None):
+        if content is None:
+            yield "no_content", *nothing
+        elif (rgbe := radiance.decode(content)) is None:
+            yield "unreadable", *nothing
+        elif (values := describe(rgbe)) is None:
+            yield "unusable_size", *nothing
+        else:
+            yield "ok", *values
 
-# A file that is repeated often enough to matter is nearly always among the last few.
-@lru_cache(maxsize=4)
-def _describe_hdr(describe: Callable, n_values: int, content: bytes | None) -> list[tuple]:
-    if content is None:
-        return [("no_content", *[None] * n_values)]
-    if (rgbe := radiance.decode(content)) is None:
-        return [("unreadable", *[None] * n_values)]
-    if (values := describe(rgbe)) is None:
-        return [("unusable_size", *[None] * n_values)]
-    return [("ok", *values)]
+    columns = ", ".join(["outcome string", *returns])
+    return map_rows(_on_all_cores(files), read, ["content"], columns, ["content"], thin_by=key)
 
 
 def _on_all_cores(files: DataFrame) -> DataFrame:
@@ -71,12 +74,12 @@ def probe_hdr(files: DataFrame) -> DataFrame:
     return _map_hdr(files, lambda rgbe: rgbe.shape[1::-1], ["width int", "height int"])
 
 
-def convert_hdr(files: DataFrame, options: Options = ()) -> DataFrame:
+def convert_hdr(files: DataFrame, options: Options = (), key: str = "rel_path") -> DataFrame:
     """Replace HDR ``content`` by ``jpeg``, after applying the image options.
 
     Also adds ``outcome``, the size before and after the options, and ``mean_level``, the average
     8-bit value. Pixels stay inside the task. ``unusable_size`` marks a picture left empty, or with
-    a side too long for JPEG.
+    a side too long for JPEG. ``key`` is the column in which copies agree.
     """
     chosen = ImageOptions.parse(options)
 
@@ -92,7 +95,7 @@ def convert_hdr(files: DataFrame, options: Options = ()) -> DataFrame:
         return *rgbe.shape[1::-1], *levels.shape[1::-1], mean_level, encoded
 
     sizes = ["source_width int", "source_height int", "width int", "height int"]
-    return _map_hdr(files, convert, [*sizes, "mean_level double", "jpeg binary"])
+    return _map_hdr(files, convert, [*sizes, "mean_level double", "jpeg binary"], key)
 
 
 def transform_images(files: DataFrame, options: Options, precise: bool = False) -> DataFrame:

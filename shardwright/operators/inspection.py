@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shardwright.formats import jpeg
 from shardwright.functions import features as feat
 from shardwright.functions import paths
+from shardwright.functions.class_filters import keeps_class
 from shardwright.operators.images import probe_hdr, probe_jpeg
 from shardwright.operators.selection import path_passes
 from shardwright.sources.records import FRAME_KEY, read_examples, read_frames
@@ -65,17 +66,23 @@ def inspect_images(
     return _inspect(tree, ignored.when(~path_passes(include, exclude), "excluded"), examine, keep)
 
 
-def inspect_shards(tree: FileTree) -> DataFrame:
-    """Per frame: its place, ``class_id``, and its damage, ``not_example``, ``no_label`` or ``ok``.
+def inspect_shards(tree: FileTree, class_filter: str = "") -> DataFrame:
+    """Per frame: its damage, ``not_example``, ``no_label``, ``excluded`` by the filter, or ``ok``.
 
-    A file without frames has one row: ``ignored``, ``no_content`` or ``empty``.
+    Rows give the frame's place and ``class_id``. A file without frames has one row: ``ignored``,
+    ``no_content`` or ``empty``.
     """
+    outcome = (
+        F.when(F.col("outcome") != "ok", F.col("outcome"))
+        .when(F.isnull("class_id"), "no_label")
+        .when(keeps_class(class_filter), "ok")
+        .otherwise("excluded")
+    )
 
     def examine(shards: FileTree) -> DataFrame:
         records = read_examples(shards, [feat.LABEL])
-        outcome = F.expr("if(outcome = 'ok' AND class_id IS NULL, 'no_label', outcome) AS outcome")
         labelled = records.withColumn("class_id", feat.int64_value(feat.LABEL))
-        return labelled.select(*FRAME_PLACE, "class_id", outcome)
+        return labelled.select(*FRAME_PLACE, "class_id", outcome.alias("outcome"))
 
     return _inspect(tree, F.when(~paths.is_shard(), "ignored"), examine)
 

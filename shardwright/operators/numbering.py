@@ -124,7 +124,7 @@ def number_within_class(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
 
 def assign_shards(
     rows: DataFrame,
-    number: str,
+    number: Column | str,
     shard_size: Column | int,
     prefix: Column | str = "",
     suffix: str = "",
@@ -135,17 +135,17 @@ def assign_shards(
     """
     if isinstance(shard_size, int):
         require_positive(shard_size=shard_size)
-    shard_id = whole_quotient(F.col(number), shard_size)
+    shard_id = whole_quotient(number, shard_size)
     return rows.withColumns(
         {
             "shard_id": shard_id,
             "shard": shard_name(F.lit(prefix), shard_id, suffix),
-            "pos": F.col(number) % shard_size,
+            "pos": F.pmod(number, F.lit(shard_size)),
         }
     )
 
 
-def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+def whole_quotient(dividend: Column | str, divisor: Column | int) -> Column:
     """Integer division, exact over the whole 64-bit range."""
     return F.call_function("div", dividend, F.lit(divisor))
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from shardwright.functions import features as feat
 from shardwright.operators import examples, sampling
+from shardwright.operators.joins import salted_join
 from shardwright.operators.numbering import assign_shards
 from shardwright.operators.selection import filter_classes
 from shardwright.plans.exchange import read_typed_examples
@@ -45,19 +46,16 @@ def write_balanced_vectors(
     vectors: DataFrame, key: str, output: Location, options: MergeOptions
 ) -> DataFrame:
     """Write equal draws from every class as shuffled shards whose manifests list ``key``."""
-    vectors = filter_classes(vectors, options.class_filter)
-    quota = options.max_count or sampling.largest_class_size(vectors)
-    draws = sampling.balance_classes(vectors, [key], quota, options.seed)
+    catalog = filter_classes(vectors.select(key, "class_id"), options.class_filter)
+    quota = options.quota_for(catalog)
+    draws = sampling.balance_classes(catalog, [key], quota, options.seed)
     ordered = sampling.interleave_classes(draws, options.seed, quota=quota)
-    records = assign_shards(ordered, "seq", options.shard_size, options.prefix).select(
-        "shard",
-        "pos",
-        F.col(key).cast("string").alias("source"),
-        examples.features_from_columns(
-            StructType.fromDDL(_SCHEMA), _FEATURE_NAMES
-        ).alias("features"),
-    )
-    return write_tfrecords(records, output)
+    places = assign_shards(ordered, "seq", options.shard_size, options.prefix)
+
+    features = examples.features_from_columns(StructType.fromDDL(_SCHEMA), _FEATURE_NAMES)
+    source = F.col(key).cast("string").alias("source")
+    records = examples.encode_examples(vectors.select(key, source, features.alias("features")))
+    return write_tfrecords(salted_join(places, records, [key], "inner", quota), output)
 
 
 def fit_centroids(spark: SparkSession, shards: Source, dimensions: int) -> DataFrame:

@@ -82,8 +82,8 @@ def images_to_class_dirs(
     ``labels`` gives the ``class_id`` of each capture ``folder``.
     """
     output, tree = Folder(output), open_tree(spark, source)
-    inspected = inspect_images(tree, file_filter, file_blacklist, keep=["folder"])
-    report = Report.of("pack", materialize(_label_by_folder(inspected, labels)))
+    inspected = materialize(inspect_images(tree, file_filter, file_blacklist, keep=["folder"]))
+    report = Report.of("pack", _label_by_folder(inspected, labels))
     numbered = number_shuffled(report.accepted, "class_idx", ["rel_path"], ["class_id"])
     images = tree.where(path_passes(file_filter, file_blacklist))
     load = partial(load_examples, images=images, arrange=None)
@@ -92,6 +92,5 @@ def images_to_class_dirs(
 
 def _label_by_folder(outcomes: DataFrame, labels: DataFrame) -> DataFrame:
     outcome = F.expr("if(outcome = 'ok' AND class_id IS NULL, 'unlabelled_folder', outcome)")
-    return lookup(
-        outcomes, labels.select("folder", "class_id"), ["folder"]
-    ).withColumn("outcome", outcome)
+    labelled = lookup(outcomes, labels.select("folder", "class_id"), ["folder"])
+    return labelled.withColumn("outcome", outcome)

@@ -108,7 +108,7 @@ class JpegTree:
         enough to apply the same uploads again.
         """
         files = filter_extension(uploads, HDR_EXTENSIONS)
-        converted = materialize(mirror_paths(convert_hdr(files, self._options)))
+        converted = materialize(mirror_paths(convert_hdr(files, self._options, key="upload_id")))
         outcomes = converted.select("upload_id", "rel_path", "outcome").distinct()
         age = F.struct("uploaded_at", "upload_id")
         known = self._versions.read(matching=converted).select("out_path", age.alias("known"))

@@ -49,6 +49,9 @@ class MergeOptions:
         if self.max_count is not None:
             require_positive(max_count=self.max_count)
 
+    def quota_for(self, catalog: DataFrame) -> int:
+        return self.max_count or sampling.largest_class_size(catalog)
+
 
 def balanced_merge(
     spark: SparkSession,
@@ -62,17 +65,17 @@ def balanced_merge(
     A draw copies the first record of its file. If that cannot be read the draw is spent, and the
     report says so. ``resume`` finishes a stopped run without touching its completed shards.
     """
-    return plan_merge(
-        scan_class_dirs(spark, source, Folder(output)), options
-    ).publish(output, resume)
+    class_files = scan_class_dirs(spark, source, apart_from=Folder(output))
+    return plan_merge(class_files, options).publish(output, resume)
 
 
 def plan_merge(class_files: FileTree, options: MergeOptions) -> ShardPlan:
     """Draw by name alone, so that files which are not drawn are never opened."""
     tree = class_files.transform(lambda files: filter_classes(files, options.class_filter))
     catalog = materialize(tree.names("class_id"))
-    quota = options.max_count or sampling.largest_class_size(catalog)
+    quota = options.quota_for(catalog)
     draws = sampling.balance_classes(catalog, ["rel_path"], quota, options.seed)
+
     located, load = fetch_first_record(draws, tree, max_repeats=quota)
     ordered = sampling.interleave_classes(
         located, options.seed, quota=quota, usable=F.expr("outcome = 'ok'")
@@ -106,13 +109,14 @@ def rebalance_shards(
     """
     tree = open_tree(spark, source, apart_from=Folder(output))
     outcome = "if(outcome = 'ok' AND try_cast(class_id AS int) IS NULL, 'oversized_label', outcome)"
-    records = materialize(inspect_shards(tree).withColumn("outcome", F.expr(outcome)))
-    report = Report.of("rebalance", records)
-    catalog = filter_classes(report.accepted, options.class_filter)
-    quota = options.max_count or sampling.largest_class_size(catalog)
-    draws = materialize(sampling.balance_classes(catalog, FRAME_KEY, quota, options.seed))
+    records = inspect_shards(tree, options.class_filter).withColumn("outcome", F.expr(outcome))
+    report = Report.of("rebalance", materialize(records))
+
+    quota = options.quota_for(report.accepted)
+    draws = materialize(sampling.balance_classes(report.accepted, FRAME_KEY, quota, options.seed))
     ordered = sampling.interleave_classes(draws, options.seed, quota=quota)
     places = assign_shards(ordered, "seq", options.shard_size, options.prefix)
+
     drawn = tree.where(is_shard()).narrow_to(draws.where("epoch = 0"))
     load = partial(fetch_frames, drawn, arrange=in_shard_order, max_repeats=quota)
     plan = ShardPlan(places.withColumn("source", F.col("rel_path")), load, [report])

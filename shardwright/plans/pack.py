@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwright.functions import paths
@@ -55,6 +55,11 @@ class PackOptions:
     def __post_init__(self):
         require_positive(shard_size=self.shard_size)
 
+    def choose(self, files: DataFrame) -> DataFrame:
+        """The files whose names qualify them for packing."""
+        jpegs = filter_extension(files, paths.JPEG_EXTENSIONS)
+        return filter_path(jpegs, self.file_filter, self.file_blacklist)
+
 
 def images_to_tfrecords(
     spark: SparkSession,
@@ -106,30 +111,30 @@ def plan_packing(
         outcomes = outcomes.join(only, "rel_path", "semi")
     report = Report.of("pack", materialize(outcomes))
 
-    numbered = number_shuffled(report.accepted, "number", ["rel_path"])
-    columns = {
-        "number": F.col("number") + first_shard * options.shard_size,
-        "source": F.col("rel_path"),
-    }
+    places = assign_shards(
+        number_shuffled(report.accepted, "number", ["rel_path"]),
+        F.col("number") + first_shard * options.shard_size,
+        options.shard_size,
+        options.prefix,
+        SHARD_SUFFIX,
+    )
+    load = partial(load_examples, images=images.transform(options.choose))
+    if options.include_background:
+        backgrounds = tree.where(paths.is_remap_result(options.background_remap))
+        load = partial(load, backgrounds=backgrounds)
+    return ShardPlan(places.drop("number").withColumns(_what_to_store(options)), load, [report])
+
+
+def _what_to_store(options: PackOptions) -> dict[str, Column]:
+    columns = {"source": F.col("rel_path")}
     if options.image_class is not None:
         columns["class_id"] = F.lit(options.image_class).cast("bigint")
     if options.extra_args:
         columns["extra_args"] = F.lit(list(options.extra_args))
-    backgrounds = None
     if options.include_background:
-        backgrounds = tree.where(paths.is_remap_result(options.background_remap))
         columns["bg_filename"] = paths.remapped_path(options.background_remap)
         columns["background_class"] = F.lit(options.background_class)
-    places = assign_shards(
-        numbered.withColumns(columns), "number", options.shard_size, options.prefix, SHARD_SUFFIX
-    )
-
-    def chosen(files: DataFrame) -> DataFrame:
-        jpegs = filter_extension(files, paths.JPEG_EXTENSIONS)
-        return filter_path(jpegs, options.file_filter, options.file_blacklist)
-
-    load = partial(load_examples, images=images.transform(chosen), backgrounds=backgrounds)
-    return ShardPlan(places.drop("number"), load, [report])
+    return columns
 
 
 def load_examples(

@@ -119,13 +119,16 @@ def restore_manifests(spark: SparkSession, source: Source, output: Location) ->
     named = shards.names().withColumn("manifest_path", manifest_path())
     lacking = materialize(named.join(usable, "manifest_path", "anti"))
 
+    frames = read_examples(shards.narrow_to(lacking), [feat.FILENAME]).where("status = 'intact'")
     filename = feat.text_value(feat.FILENAME).alias("source")
-    outcome = F.expr("if(status = 'intact', 'ok', status) AS outcome")
-    frames = read_frames(shards.narrow_to(lacking), decode=True, names=[feat.FILENAME])
-    frames = lookup(
-        shards.once(frames.select(*FRAME_KEY, filename, outcome)), lacking, ["rel_path"], "inner"
-    )
-    report = Report.of("restore", materialize(frames))
-    owners = report.accepted.groupBy("manifest_path").agg(F.max("rel_path").alias("rel_path"))
-    lines = lookup(report.accepted, owners.select("rel_path"), ["rel_path"], "semi")
-    return JobResult(write_manifests(_in_same_place(lines), output), [report])
+    lines = materialize(shards.once(frames.select(*FRAME_KEY, filename)))
+
+    sizes = lines.groupBy("rel_path").agg(F.count("*").alias("num_files"))
+    outcome = """CASE WHEN num_files IS NULL THEN 'no_records'
+        WHEN rel_path < max(if(num_files > 0, rel_path, NULL)) OVER (PARTITION BY manifest_path)
+        THEN 'superseded' ELSE 'ok' END AS outcome"""
+    decided = lacking.join(sizes, "rel_path", "left").selectExpr("*", outcome)
+    report = Report.of("restore", materialize(decided))
+    due = lookup(lines, report.accepted.select("rel_path"), ["rel_path"], "semi")
+    write_manifests(_in_same_place(due), output)
+    return JobResult(report.accepted, [report])

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwright.functions.class_filters import keeps_class, parse_class_filter
+from shardwright.functions.class_filters import parse_class_filter
 from shardwright.functions.paths import class_file_path, is_shard
-from shardwright.operators.inspection import inspect_shards
+from shardwright.operators.inspection import FRAME_PLACE, inspect_shards
 from shardwright.operators.joins import lookup
 from shardwright.operators.numbering import number_within_class, require_positive, whole_quotient
 from shardwright.plans.results import JobResult, Report
@@ -62,21 +62,23 @@ def append_to_class_dirs(
     retry with the same ``state`` therefore writes the same files and adds no record twice.
     ``existing`` can give the tree's listing, which saves scanning ``output``.
     """
+    parse_class_filter(class_filter)
     tree = open_tree(spark, source, apart_from=Folder(output))
     report = select_records(tree, class_filter)
-    starts = BatchTable(spark, Folder(state) / "first_free", FIRST_FREE_SCHEMA)
+    digest = F.bit_xor(F.xxhash64(*FRAME_PLACE)).alias("digest")
+    classes = report.accepted.groupBy("class_id").agg(digest)
+    starts = BatchTable(spark, Folder(state) / "first_free", f"{FIRST_FREE_SCHEMA}, digest bigint")
     if not starts.next_batch_id():
-        starts.apply(
-            0, first_free_numbers(open_tree(spark, output if existing is None else existing))
-        )
+        class_tree = open_tree(spark, output if existing is None else existing)
+        starts.apply(0, classes.join(first_free_numbers(class_tree), "class_id", "left"))
+    elif not classes.join(starts.read(), classes.columns, "anti").isEmpty():
+        raise ValueError(f"{Folder(state)} belongs to an append of other records")
     return JobResult(write_by_class(tree, report.accepted, output, starts.read()), [report])
 
 
 def select_records(tree: FileTree, class_filter: str = "") -> Report:
-    """Inspect every frame; labelled Examples that the filter does not keep are ``excluded``."""
-    is_excluded = F.expr("outcome = 'ok'") & ~keeps_class(class_filter)
-    outcome = F.when(is_excluded, "excluded").otherwise(F.col("outcome"))
-    return Report.of("split", materialize(inspect_shards(tree).withColumn("outcome", outcome)))
+    """Read every shard once to find the labelled Examples that the filter keeps."""
+    return Report.of("split", materialize(inspect_shards(tree, class_filter)))
 
 
 def assign_class_files(numbered: DataFrame, records_per_file: int = 1) -> DataFrame:

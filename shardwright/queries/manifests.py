@@ -75,7 +75,6 @@ def restore_manifests(
 ) -> DataFrame:
     """Write manifests for the shards that lack a usable one. A row per manifest, with its text."""
     output, tree = output_folder(spark, output), load_tree(spark, tables, "shard_files")
-    lines = rewrite.restore_manifests(spark, tree, output).written
-    files = lines.groupBy("rel_path", "manifest_path").agg(F.count("*").alias("num_files"))
+    files = rewrite.restore_manifests(spark, tree, output).written
     texts = read_files(spread(files), output, "manifest_path", "manifest_text")
     return texts.withColumn("manifest_text", F.col("manifest_text").cast("string"))

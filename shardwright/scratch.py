@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import atexit
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -46,9 +45,8 @@ def new_folder(spark: SparkSession, purpose: str) -> Folder:
 
 
 def read_parquet(spark: SparkSession, schema: StructType | str, *locations: Location) -> DataFrame:
-    """Read Parquet of a known schema, taking wildcard characters in the locations literally."""
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", Folder(each).uri) for each in locations]
-    return spark.read.schema(schema).parquet(*paths)
+    """Read Parquet of a known schema, which saves the job that would infer it."""
+    return spark.read.schema(schema).parquet(*(Folder(each).glob for each in locations))
 
 
 def save_table(rows: DataFrame, location: Location, spark: SparkSession | None = None) -> DataFrame:

@@ -58,14 +58,14 @@ def read_frames(
     Bytes leave the task only on request: ``keep_bytes`` adds each intact ``frame``, and ``decode``
     adds ``features`` (only ``names``, if given) and ``n_features``, null unless it is an Example.
 
-    The frames of a repeated file repeat too, for :meth:`FileTree.once` to drop later. With
+    The frames of a repeated file may repeat, for :meth:`FileTree.once` to drop later. With
     ``whole_files`` each file comes once instead, with its frames in one task and in order.
     """
     returns = "record_idx bigint, byte_offset bigint, status string, record_length bigint"
     returns += ", frame binary" * keep_bytes + f", {DECODED_COLUMNS}" * decode
 
     def split(batches: Batches):
-        for batch in filter(len, batches):
+        for batch in batches:
             places, *position, frames = _split(values_of(batch["content"]), first_only)
             columns = [*position, [frame and len(frame) - FRAMING_BYTES for frame in frames]]
             if keep_bytes:
@@ -77,7 +77,7 @@ def read_frames(
     if not isinstance(tree, FolderTree):
         files = tree.once(tree.read(), "rel_path") if whole_files else tree.read()
         files = files.withColumn("file_bytes", F.expr("bigint(octet_length(content))"))
-        return map_batches(files, split, returns, drop=["content"])
+        return map_batches(files, split, returns, drop=["content"], thin_by="rel_path")
 
     frames = map_batches(read_pieces(tree, first_only, whole_files), split, returns, ["content"])
     in_file = {

@@ -68,9 +68,14 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """The location in the form that Spark's readers and writers take."""
+        """The location in the form that Spark's writers take."""
         return self._origin + self._path
 
+    @property
+    def glob(self) -> str:
+        """The location for Spark's readers, which would take some characters as wildcards."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
+
     @cached_property
     def _connection(self) -> tuple[fs.FileSystem, str]:
         if self.is_mounted:

@@ -6,7 +6,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -93,7 +92,7 @@ def stream_table(
 ) -> DataFrame:
     """Follow a Parquet table to which files keep being added."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(Folder(table).uri, recursiveFileLookup=True)
+    return reader.parquet(Folder(table).glob, recursiveFileLookup=True)
 
 
 def first_arrivals(files: DataFrame) -> DataFrame:
@@ -103,9 +102,7 @@ def first_arrivals(files: DataFrame) -> DataFrame:
     batch. Otherwise a much repeated file would send all of its copies to one task.
     """
 
-    def thin(batches: Batches):
-        for batch in batches:
-            paths = batch["rel_path"]
-            yield batch.take(pc.index_in(paths.unique(), paths)), []
+    def unchanged(batches: Batches):
+        return ((batch, []) for batch in batches)
 
-    return map_batches(files, thin).dropDuplicates(["rel_path"])
+    return map_batches(files, unchanged, thin_by="rel_path").dropDuplicates(["rel_path"])

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwright.functions.class_filters import parse_class_filter
-from shardwright.functions.paths import JPEG_EXTENSIONS, SHARD_EXTENSIONS
+from shardwright.functions.paths import SHARD_EXTENSIONS
 from shardwright.operators.image_options import Options
-from shardwright.operators.selection import filter_extension, filter_path
+from shardwright.operators.selection import filter_extension
 from shardwright.plans.convert import JpegTree
 from shardwright.plans.pack import PackOptions, plan_packing
 from shardwright.plans.results import Report
@@ -70,17 +70,13 @@ class PackStream(StreamingJob):
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        jpegs = filter_extension(arrivals, JPEG_EXTENSIONS)
-        return first_arrivals(
-            filter_path(jpegs, self._options.file_filter, self._options.file_blacklist)
-        )
+        return first_arrivals(self._options.choose(arrivals))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         prefix = F.lit(self._options.prefix)
         series = self._series.read(before=batch_id).where(F.col("prefix") == prefix).first()
-        plan = plan_packing(
-            TableTree(batch, has_copies=False), self._options, series.n_shards if series else 0
-        )
+        first_shard = series.n_shards if series else 0
+        plan = plan_packing(TableTree(batch, has_copies=False), self._options, first_shard)
         written = write_arranged(plan.load(plan.places), self._output)
         grown = written.groupBy(prefix.alias("prefix")).agg(F.expr("max(shard_id) + 1 AS n_shards"))
         self._series.apply(batch_id, grown)

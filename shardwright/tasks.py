@@ -14,6 +14,7 @@ from itertools import chain, islice, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -62,11 +63,15 @@ def map_batches(
     function: Callable[[Batches], Iterable[tuple[pa.RecordBatch, Sequence]]],
     returns: str = "",
     drop: Sequence[str] = (),
+    thin_by: str | None = None,
 ) -> DataFrame:
     """Add the columns declared in ``returns`` and remove those in ``drop``.
 
     ``function`` takes a task's batches. It yields pairs of input rows (a batch, or a selection
     from one) and the values of each new column for those rows.
+
+    If rows that agree in ``thin_by`` are copies, only one per batch is passed on. That needs no
+    shuffle, and keeps a much repeated file from being worked on over and over.
     """
     ship_package(rows.sparkSession)
     added = StructType.fromDDL(returns) if returns else StructType()
@@ -75,13 +80,20 @@ def map_batches(
     types = [to_arrow_type(field.dataType) for field in added]
 
     def run(batches: Batches) -> Batches:
-        for inputs, columns in function(batches):
+        if thin_by:
+            batches = (_first_of_each(batch, thin_by) for batch in batches)
+        for inputs, columns in function(filter(len, batches)):
             arrays = [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)]
             yield pa.record_batch(inputs.select(kept_names).columns + arrays, names=names)
 
     return rows.mapInArrow(run, StructType(kept.fields + added.fields).toNullable())
 
 
+def _first_of_each(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
+    firsts = pc.index_in(batch[key].unique(), batch[key])
+    return batch if len(firsts) == len(batch) else batch.take(firsts)
+
+
 def map_rows(
     rows: DataFrame,
     function: Callable[..., Iterable[tuple]],
@@ -89,6 +101,7 @@ def map_rows(
     returns: str,
     drop: Sequence[str] = (),
     call_each: Callable = starmap,
+    thin_by: str | None = None,
 ) -> DataFrame:
     """Call ``function`` on the ``arguments`` of each row; every tuple it yields becomes a row.
 
@@ -101,7 +114,7 @@ def map_rows(
             results = ((place, _size(row), row) for place, call in enumerate(calls) for row in call)
             yield from sized_batches(batch.drop_columns(list(drop)), results)
 
-    return map_batches(rows, run, returns, drop)
+    return map_batches(rows, run, returns, drop, thin_by)
 
 
 def values_of(column: pa.Array) -> list:

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from shardwright.operators import joins, sampling
 from shardwright.scratch import scratch_scope
 from shardwright.session import build_session
 from tests import samples
@@ -23,7 +24,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "Asia/Tokyo",
     }
-    return build_session("local[4]", settings)
+    return build_session("local[4,2]", settings)
 
 
 @pytest.fixture(autouse=True)
@@ -66,3 +67,11 @@ def separate_tasks(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Send small data down the routes for large data: no broadcasts, hot keys, shared draws."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+    monkeypatch.setattr(sampling, "DRAWS_PER_TASK", 7)

@@ -94,9 +94,8 @@ def test_hdr_to_balanced_shards(spark, data, output):
     assert_full_shards(draws, "train-%05d", 128)
     for shard, rows in group(draws, lambda row: row.shard).items():
         frames = plain.frames((output / "shards" / shard).read_bytes())
-        assert plain.manifest(
-            (output / "shards" / f"{shard}.metadata").read_bytes()
-        )[2] == len(rows)
+        _, _, count, _ = plain.manifest((output / "shards" / f"{shard}.metadata").read_bytes())
+        assert count == len(frames) == len(rows)
         for row in rows:
             jpeg = (output / "work" / "jpeg" / row.filename).read_bytes()
             wanted = plain.base_features(row.filename, jpeg, row.class_id)
@@ -119,13 +118,8 @@ def test_audit_class_dirs(spark, data):
     def verdict(class_id, record):
         features = plain.features_of(record)
         label = plain.value(features, plain.LABEL, "int64")
-        return [
-            record is None,
-            features is None,
-            label is None,
-            label != class_id,
-            True,
-        ].index(True)
+        verdicts = [record is None, features is None, label is None, label != class_id, True]
+        return verdicts.index(True)
 
     expected = []
     for class_id, files in data.classes.items():

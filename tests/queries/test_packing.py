@@ -184,9 +184,8 @@ def test_background_coverage(spark, data):
         return "broken" if other is None else "paired" if own[:2] == other[:2] else "other_size"
 
     listing, expected = data.listing("image_files"), []
-    for folder, paths in group(
-        filter(plain.is_jpeg_name, listing), lambda p: listing[p]["folder"] or ""
-    ).items():
+    folders = group(filter(plain.is_jpeg_name, listing), lambda path: listing[path]["folder"] or "")
+    for folder, paths in folders.items():
         counts = Counter(map(verdict, paths))
         served = [counts[each] for each in ("self", "missing", "broken", "other_size", "paired")]
         expected.append((folder, sum(served), *served, counts["orphan"]))

@@ -79,9 +79,8 @@ def test_sharpening_raises_contrast():
 
 
 def test_local_tone_mapping_keeps_detail_in_highlights():
-    assert apply("-local-tonemap 3 -greyscale", 100 * PICTURE).std() > 10 * apply(
-        "-tonemap -greyscale", 100 * PICTURE
-    ).std()
+    local = apply("-local-tonemap 3 -greyscale", 100 * PICTURE)
+    assert local.std() > 10 * apply("-tonemap -greyscale", 100 * PICTURE).std()
 
 
 def test_a_picture_cropped_away_skips_the_later_steps():

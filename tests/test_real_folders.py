@@ -236,6 +236,9 @@ def test_a_retried_append_adds_no_record_twice(spark, tmp_path, output):
     ]
     assert read_tree(output) == existing | dict(zip(names, map(plain.frame, new)))
     assert touched(output, before) == set(names)
+    with pytest.raises(ValueError, match="other records"):
+        others = write_tree(source, {"shard": samples.shard(new[0])})
+        split.append_to_class_dirs(spark, others, output, tmp_path / "state")
 
 
 def test_a_job_never_reads_its_own_output(spark, tmp_path):

@@ -26,9 +26,8 @@ def rows(spark):
 
 def drawn_in_order(rows, seed=1):
     draws = sampling.balance_classes(rows, ["id"], 50, seed)
-    return sampling.interleave_classes(
-        draws, seed, quota=50
-    ).select(*draws.columns, "seq").collect()
+    ordered = sampling.interleave_classes(draws, seed, quota=50)
+    return ordered.select(*draws.columns, "seq").collect()
 
 
 def test_draws_depend_on_the_seed_and_not_on_how_work_is_split(rows, monkeypatch):

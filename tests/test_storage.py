@@ -94,9 +94,8 @@ def test_batches_apply_once_and_survive_snapshots(spark, output, monkeypatch):
         return spark.range(first, first + 2).selectExpr("id", f"'{value}' AS value")
 
     assert_rows(table.read(), [])
-    assert [
-        table.apply(number, rows(number, value)) for number, value in enumerate("abcd")
-    ] == [True] * 4
+    for number, value in enumerate("abcd"):
+        assert table.apply(number, rows(number, value))
     assert not table.apply(3, rows(0, "replayed"))
     assert_rows(table.read(), [(0, "a", 0), (1, "b", 1), (2, "c", 2), (3, "d", 3), (4, "d", 3)])
     assert_rows(table.read(before=2), [(0, "a", 0), (1, "b", 1), (2, "b", 1)])

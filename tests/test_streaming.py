@@ -33,7 +33,7 @@ def deliver(spark, data, tmp_path, monkeypatch):
     """Feed a shuffled table in three batches. The second is handled, crashes, and is replayed."""
 
     def run(job, name):
-        table, inbox = pq.read_table(f"{data.path}/{name}.parquet"), tmp_path / "inbox"
+        table, inbox = pq.read_table(f"{data.path}/{name}.parquet"), tmp_path / "inbox [1]"
         inbox.mkdir()
         parts = random.Random(0).choices(range(3), k=len(table))
         for part in range(3):
@@ -71,9 +71,8 @@ def test_convert_stream(spark, data, output, state, deliver, tmp_path):
 
 
 def test_pack_stream(spark, data, output, state, deliver):
-    rows = deliver(
-        PackStream(spark, output, state, PackOptions("live-", 40)), "image_files"
-    ).collect()
+    job = PackStream(spark, output, state, PackOptions("live-", 40))
+    rows = deliver(job, "image_files").collect()
 
     assert sorted(row.rel_path for row in rows) == list(data.chosen_images)
     packed = [row for row in rows if row.outcome == "ok"]
