@@ -12,8 +12,12 @@ START_OF_IMAGE = b"\xff\xd8"
 MAX_SIDE = 0xFFFF
 
 _SOF0, _SOF1, _SOF2, _DHT = 0xC0, 0xC1, 0xC2, 0xC4
-_RST0, _EOI, _SOS, _DQT, _DRI, _APP0, _COM = 0xD0, 0xD9, 0xDA, 0xDB, 0xDD, 0xE0, 0xFE
+_SOS, _DQT, _DRI, _APP0, _COM = 0xDA, 0xDB, 0xDD, 0xE0, 0xFE
 _BEFORE_FRAME = frozenset([_DHT, _DQT, _DRI, _COM, *range(_APP0, _APP0 + 16)])
+_END_OF_IMAGE = b"\xff\xd9"
+# Three components at full resolution, in one scan. The first uses tables 0, the others tables 1.
+_COMPONENTS = bytes.fromhex("03 011100 021101 031101")
+_SCAN = bytes.fromhex("03 0100 0211 0311 003f00")
 
 # Quantization steps for luminance and chrominance from Annex K of the standard, row by row.
 _QUANTIZATION = (
@@ -39,8 +43,8 @@ _RGB_TO_YCBCR = np.float32(
     [[0.299, 0.587, 0.114], [-0.168736, -0.331264, 0.5], [0.5, -0.418688, -0.081312]]
 )
 _ZIGZAG = sorted(range(64), key=lambda i: (sum(divmod(i, 8)), i if sum(divmod(i, 8)) % 2 else -i))
-# Large pictures are coded in strips of this many 8x8 squares, which bounds the working memory.
-_SQUARES_PER_STRIP = 1 << 14
+# Large pictures are coded in strips, which keeps the working arrays in the processor's cache.
+_PIXELS_PER_STRIP = 1 << 16
 # Rows of the code book after those for runs of 0 to 62 zeros.
 _DC, _END_OF_BLOCK = 63, 64
 
@@ -77,17 +81,18 @@ def read_header(content: bytes) -> Header | None:
 def encode(levels: np.ndarray, quality: int) -> bytes:
     """Compress 8-bit RGB levels of shape ``[height, width, 3]``."""
     height, width, _ = levels.shape
-    across = -(-width // 8)
-    strip_height = 8 * (_SQUARES_PER_STRIP // across)
-    layout = struct.pack(">BHH", 8, height, width) + bytes([3, 1, 17, 0, 2, 17, 1, 3, 17, 1])
-    parts = [_preamble(quality), _segment(_SOF0, layout)]
-    if height > strip_height:
-        parts.append(_segment(_DRI, struct.pack(">H", across * strip_height // 8)))
-    parts.append(_segment(_SOS, bytes([3, 1, 0, 2, 17, 3, 17, 0, 63, 0])))
-    for strip, top in enumerate(range(0, height, strip_height)):
-        parts.append(_entropy_code(_coefficients(levels[top : top + strip_height], quality)))
-        parts.append(bytes([0xFF, _RST0 + strip % 8 if top + strip_height < height else _EOI]))
-    return b"".join(parts)
+    strip_height = 8 * max(_PIXELS_PER_STRIP // (8 * width), 1)
+    scan, last_dc, spare_bits = [], 0, (0, 0)
+    for top in range(0, height, strip_height):
+        coefficients = _coefficients(levels[top : top + strip_height], quality)
+        whole_bytes, spare_bits = _pack_bits(spare_bits, *_entropy_code(coefficients, last_dc))
+        scan.append(whole_bytes)
+        last_dc = coefficients[-1, :, 0]
+    last_byte, n_bits = spare_bits
+    scan.append(bytes([last_byte | 0xFF >> n_bits]) if n_bits else b"")
+    layout = struct.pack(">BHH", 8, height, width) + _COMPONENTS
+    opening = _preamble(quality) + _segment(_SOF0, layout) + _segment(_SOS, _SCAN)
+    return opening + b"".join(scan).replace(b"\xff", b"\xff\x00") + _END_OF_IMAGE
 
 
 def _coefficients(levels: np.ndarray, quality: int) -> np.ndarray:
@@ -100,11 +105,13 @@ def _coefficients(levels: np.ndarray, quality: int) -> np.ndarray:
     return np.rint(planes.reshape(3, -1, 64) @ _scaled_dct(quality)).transpose(1, 0, 2)
 
 
-def _entropy_code(coefficients: np.ndarray) -> bytes:
+def _entropy_code(coefficients: np.ndarray, last_dc) -> tuple[np.ndarray, np.ndarray]:
+    """The bit strings of a strip, as numbers and their lengths."""
     # A 65th slot per block stands for its end marker, needed unless the last coefficient is set.
     slots = np.zeros((len(coefficients), 3, 65), np.int32)
     slots[..., :64] = coefficients
     slots[1:, :, 0] -= slots[:-1, :, 0]
+    slots[0, :, 0] = coefficients[0, :, 0] - last_dc
     coded = slots != 0
     coded[..., 0], coded[..., 64] = True, ~coded[..., 63]
     places = np.flatnonzero(coded)
@@ -115,19 +122,21 @@ def _entropy_code(coefficients: np.ndarray) -> bytes:
     sizes = np.frexp(values)[1]
     codes, lengths = _code_book().take((block % 3 * 65 + rows) * 12 + sizes, axis=1)
     amplitudes = (values - (values < 0)) & ((1 << sizes) - 1)
-    return _pack_bits(codes << sizes | amplitudes, lengths + sizes).replace(b"\xff", b"\xff\x00")
+    return codes << sizes | amplitudes, lengths + sizes
 
 
-def _pack_bits(codes: np.ndarray, lengths: np.ndarray) -> bytes:
-    ends = lengths.cumsum()
+def _pack_bits(spare_bits: tuple[int, int], codes: np.ndarray, lengths: np.ndarray):
+    """Continue a partly filled ``(byte, n_bits)``; return the whole bytes and the new such pair."""
+    ends = lengths.cumsum() + spare_bits[1]
     total, starts = int(ends[-1]), ends - lengths
     word, shift = starts >> 6, (starts & 63).view(np.uint64)
     aligned = (codes << (64 - lengths)).view(np.uint64)
     words = np.zeros(total // 64 + 2, np.uint64)
+    words[0] = spare_bits[0] << 56
     np.add.at(words, word, aligned >> shift)
     np.add.at(words, word + 1, aligned << (64 - shift))
-    words[total // 64] |= (1 << (64 - total % 64)) - 1
-    return words.astype(">u8").tobytes()[: (total + 7) // 8]
+    packed = words.astype(">u8").tobytes()
+    return packed[: total // 8], (packed[total // 8], total % 8)
 
 
 def _segment(marker: int, payload: bytes) -> bytes:

@@ -71,7 +71,8 @@ def srgb_levels(linear: np.ndarray) -> np.ndarray:
 
 def plain_levels(rgbe: np.ndarray) -> np.ndarray:
     """The same as ``srgb_levels(linear_values(rgbe))``, by table lookup."""
-    return _level_table().take(rgbe[..., 3:].astype(np.uint16) << 8 | rgbe[..., :3])
+    planes = rgbe.swapaxes(1, 2)
+    return _level_table()[planes[:, 3:].astype(np.uint16) << 8 | planes[:, :3]].swapaxes(1, 2)
 
 
 @cache

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from shardwright.formats import example
 from shardwright.functions import features as feat
-from shardwright.tasks import Batches, map_batches, map_rows
+from shardwright.tasks import Batches, BatchStep, map_steps, row_step
 
 DEFAULT_LABEL = 1002
 DEFAULT_BACKGROUND_LABEL = 1003
@@ -24,7 +24,7 @@ def encode_examples(rows: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch, [example.encode(batch["features"])]
 
-    return map_batches(rows, encode, "record binary", drop=["features"])
+    return map_steps(rows, BatchStep(encode, "record binary", drop=["features"]))
 
 
 def decode_examples(rows: DataFrame, names: Collection[str] | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def decode_examples(rows: DataFrame, names: Collection[str] | None = None) -> Da
     def decode(record: bytes | None):
         yield example.decode(record, names)
 
-    return map_rows(rows, decode, ["record"], DECODED_COLUMNS, drop=["record"])
+    return map_steps(rows, row_step(decode, ["record"], DECODED_COLUMNS, drop=["record"]))
 
 
 def extract_label(rows: DataFrame, name: str = feat.LABEL) -> DataFrame:

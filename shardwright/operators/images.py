@@ -14,7 +14,7 @@ from shardwright.formats import jpeg, radiance
 from shardwright.operators import pixels
 from shardwright.operators.image_options import ImageOptions, Options
 from shardwright.session import task_count
-from shardwright.tasks import map_rows
+from shardwright.tasks import map_steps, row_step
 
 # Each luminance bin is this many times as bright as the one before. Black has a bin to itself.
 LUMINANCE_STEP = 1.02
@@ -38,7 +38,7 @@ def probe_jpeg(files: DataFrame) -> DataFrame:
             yield "bad_header" if is_jpeg else "not_jpeg", None, None, None, None
 
     returns = "outcome string, width int, height int, components int, progressive boolean"
-    return map_rows(files, probe, ["content"], returns, drop=["content"])
+    return map_steps(files, row_step(probe, ["content"], returns, drop=["content"]))
 
 
 def _map_hdr(
@@ -57,8 +57,8 @@ def _map_hdr(
         else:
             yield "ok", *values
 
-    columns = ", ".join(["outcome string", *returns])
-    return map_rows(_on_all_cores(files), read, ["content"], columns, ["content"], thin_by=key)
+    step = row_step(read, ["content"], ", ".join(["outcome string", *returns]), drop=["content"])
+    return map_steps(_on_all_cores(files), step, thin_by=key)
 
 
 def _on_all_cores(files: DataFrame) -> DataFrame:

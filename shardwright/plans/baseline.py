@@ -22,7 +22,7 @@ from shardwright.scratch import materialize
 from shardwright.sinks.shards import write_tfrecords
 from shardwright.sources.trees import Source
 from shardwright.storage import Location
-from shardwright.tasks import Batches, map_batches
+from shardwright.tasks import Batches, BatchStep, map_steps
 
 EMBEDDING = "image/embedding"
 # A model with more numbers than this is applied in parts, one broadcast at a time.
@@ -91,7 +91,7 @@ def _keep_nearer(best: DataFrame, model: Broadcast) -> DataFrame:
                 distances = squares - 2 * _matrix(rows["embedding"]) @ points.T
                 yield rows, [classes[distances.argmin(axis=1)], distances.min(axis=1)]
 
-    scored = map_batches(best, nearest, "rival bigint, rival_distance double")
+    scored = map_steps(best, BatchStep(nearest, "rival bigint, rival_distance double"))
     nearer = {
         "predicted": F.expr("if(rival_distance < distance, rival, predicted)"),
         "distance": F.least("rival_distance", "distance"),

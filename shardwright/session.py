@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 # Rows hold whole files, so readers and writers must buffer far fewer of them than usual.
 WIDE_ROW_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "parquet.page.size.row.check.min": "8",
     "parquet.page.size.row.check.max": "1000",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shardwright.scratch import materialize
 from shardwright.storage import Folder, Location, publishing
-from shardwright.tasks import file_calls, map_rows
+from shardwright.tasks import file_calls, map_steps, row_step
 
 
 def write_files(
@@ -25,4 +25,5 @@ def write_files(
             yield ()
 
         calls = file_calls(rows.sparkSession, Folder(output))
-        return materialize(map_rows(rows, write, [path, content], "", [content], calls))
+        step = row_step(write, [path, content], drop=[content], call_each=calls)
+        return materialize(map_steps(rows, step))

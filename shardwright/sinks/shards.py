@@ -7,12 +7,14 @@ from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shardwright.formats import example, manifest, tfrecord
+from shardwright.functions.paths import top_folder
 from shardwright.scratch import materialize
 from shardwright.session import task_count
 from shardwright.storage import Location, Publisher, publishing
-from shardwright.tasks import Batches, map_batches, values_of
+from shardwright.tasks import Batches, BatchStep, map_steps, values_of
 
 PLACE_COLUMNS = "pos bigint, shard_offset bigint, record_length bigint"
 
@@ -34,9 +36,15 @@ def write_manifests(rows: DataFrame, output: Location) -> DataFrame:
 
 
 def in_shard_order(rows: DataFrame) -> DataFrame:
-    """Bring each shard's rows together. The sort spills, so no shard has to fit into memory."""
+    """Bring each shard's rows together. The sort spills, so no shard has to fit into memory.
+
+    Shards with a ``shard_id`` go to the tasks in turn, which is more even than hashing their names.
+    """
     tasks = task_count(rows.sparkSession)
-    return rows.repartition(tasks, "shard").sortWithinPartitions("shard", "pos")
+    is_numbered = "shard_id" in rows.columns
+    turn = F.hash(top_folder("shard")) + F.col("shard_id") if is_numbered else F.hash("shard")
+    dealt = rows.repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int"))
+    return dealt.sortWithinPartitions("shard", "pos")
 
 
 def write_arranged(rows: DataFrame, output: Location) -> DataFrame:
@@ -57,7 +65,7 @@ def write_arranged(rows: DataFrame, output: Location) -> DataFrame:
                     sources = values_of(batch["source"]) if has_manifest else repeat(None)
                     yield batch, list(zip(*map(writer.add, shards, order, frames, sources)))
 
-        return materialize(map_batches(rows, write, PLACE_COLUMNS, payload))
+        return materialize(map_steps(rows, BatchStep(write, PLACE_COLUMNS, drop=payload)))
 
 
 def _frames(batch: pa.RecordBatch, payload: str) -> list[bytes | None]:

@@ -13,7 +13,7 @@ from shardwright.functions.paths import top_folder
 from shardwright.scratch import materialize
 from shardwright.session import task_count
 from shardwright.storage import Entry, Folder
-from shardwright.tasks import map_rows
+from shardwright.tasks import map_steps, row_step
 
 # After this much work below one folder, the rest is handed back to be shared between tasks.
 FOLDERS_PER_VISIT = 512
@@ -29,10 +29,10 @@ def list_files(spark: SparkSession, root: Folder) -> DataFrame:
     """
     if not root.exists():
         raise FileNotFoundError(f"{root} is not a folder")
-    passes, visit = [], partial(_visit, root, FOLDERS_PER_VISIT)
+    passes, visit = [], row_step(partial(_visit, root, FOLDERS_PER_VISIT), ["rel_path"], _ENTRY)
     unvisited = spark.range(1, numPartitions=1).select(F.lit("").alias("rel_path"))
     while True:
-        entries = materialize(map_rows(unvisited, visit, ["rel_path"], _ENTRY))
+        entries = materialize(map_steps(unvisited, visit))
         passes.append(entries.where("NOT is_folder"))
         unvisited = entries.where("is_folder").select("rel_path")
         if unvisited.isEmpty():

@@ -14,37 +14,48 @@ from shardwright.formats import tfrecord
 from shardwright.formats.tfrecord import FRAMING_BYTES, HEADER_BYTES
 from shardwright.sources.trees import FolderTree, spread
 from shardwright.storage import Folder
-from shardwright.tasks import Batches, file_calls, map_batches, map_rows, sized_batches, values_of
+from shardwright.tasks import (
+    Batches,
+    BatchStep,
+    file_calls,
+    map_steps,
+    row_step,
+    sized_batches,
+    values_of,
+)
 
 # Files are read in pieces of about this size, which end between frames.
-PIECE_BYTES = 16 << 20
+PIECE_BYTES = 8 << 20
 # A larger file than this is shared between tasks, at the price of a pass over its headers.
 TASK_BYTES = 512 << 20
 
 _FIRST_FRAME_GUESS_BYTES = 1 << 20
 
 
-def read_pieces(tree: FolderTree, first_only: bool, whole_files: bool) -> DataFrame:
-    """A row per piece: its ``content``, and its first frame's ``_first_idx`` and ``_start``."""
+def map_pieces(tree: FolderTree, step: BatchStep, first_only: bool, whole_files: bool) -> DataFrame:
+    """Run ``step`` on the ``content`` of each piece of each file.
+
+    Rows also carry ``_first_idx`` and ``_start``, which place a piece's first frame in its file.
+    """
     stretches = tree.rows.selectExpr("*", "0L AS _first_idx", "0L AS _start", "size_bytes AS _end")
     if not (first_only or whole_files):
-        is_giant = F.col("size_bytes") > TASK_BYTES
-        of_giants = map_rows(
-            spread(stretches.where(is_giant)),
+        cut = row_step(
             partial(_cut_into_stretches, tree.root, TASK_BYTES),
             ["rel_path", "size_bytes"],
             "_first_idx bigint, _start bigint, _end bigint",
         )
+        is_giant = F.col("size_bytes") > TASK_BYTES
+        of_giants = map_steps(spread(stretches.where(is_giant)), cut)
         stretches = stretches.where(~is_giant).unionByName(of_giants)
     piece_bytes = min(PIECE_BYTES, _FIRST_FRAME_GUESS_BYTES) if first_only else PIECE_BYTES
-    return map_rows(
-        spread(stretches),
+    read = row_step(
         partial(_read_stretch, tree.root, piece_bytes, first_only),
         ["rel_path", "_first_idx", "_start", "_end"],
         "_first_idx bigint, _start bigint, content binary",
         drop=["_end"],
         call_each=file_calls(tree.spark, tree.root),
     )
+    return map_steps(spread(stretches), read, step)
 
 
 def _cut_into_stretches(root: Folder, task_bytes: int, rel_path: str, size: int) -> Iterator[tuple]:
@@ -98,7 +109,7 @@ def map_frames_at(
             frames = enumerate(chain.from_iterable(runs))
             yield from sized_batches(batch, ((n, len(each), describe(each)) for n, each in frames))
 
-    return map_batches(rows, read, returns)
+    return map_steps(rows, BatchStep(read, returns))
 
 
 def _adjacent_runs(places: Iterable[tuple[str, int, int]]) -> list[tuple[str, int, list[int]]]:

@@ -13,10 +13,10 @@ from shardwright.formats.tfrecord import FRAMING_BYTES, HEADER_BYTES
 from shardwright.functions.paths import is_shard
 from shardwright.operators.examples import DECODED_COLUMNS
 from shardwright.session import task_count
-from shardwright.sources.record_files import map_frames_at, read_pieces
+from shardwright.sources.record_files import map_frames_at, map_pieces
 from shardwright.sources.trees import FileTree, FolderTree, Source, Step, join_bytes, open_tree
 from shardwright.storage import Folder, Location
-from shardwright.tasks import Batches, map_batches, values_of
+from shardwright.tasks import Batches, BatchStep, map_steps, values_of
 
 FRAME_KEY = ("rel_path", "record_idx")
 
@@ -74,12 +74,13 @@ def read_frames(
                 columns += zip(*(example.decode(tfrecord.record_of(f), names) for f in frames))
             yield batch.drop_columns("content").take(places), columns
 
+    step = BatchStep(split, returns, drop=["content"])
     if not isinstance(tree, FolderTree):
         files = tree.once(tree.read(), "rel_path") if whole_files else tree.read()
         files = files.withColumn("file_bytes", F.expr("bigint(octet_length(content))"))
-        return map_batches(files, split, returns, drop=["content"], thin_by="rel_path")
+        return map_steps(files, step, thin_by="rel_path")
 
-    frames = map_batches(read_pieces(tree, first_only, whole_files), split, returns, ["content"])
+    frames = map_pieces(tree, step, first_only, whole_files)
     in_file = {
         "record_idx": F.expr("_first_idx + record_idx"),
         "byte_offset": F.expr("_start + byte_offset"),

@@ -19,7 +19,7 @@ from shardwright.scratch import materialize, read_parquet
 from shardwright.session import task_count
 from shardwright.sources.listing import list_files
 from shardwright.storage import Folder, Location
-from shardwright.tasks import file_calls, map_rows
+from shardwright.tasks import file_calls, map_steps, row_step
 
 FILE_TABLE_SCHEMA = (
     "rel_path string, folder string, modified_at timestamp_ntz, size_bytes bigint, content binary"
@@ -145,7 +145,7 @@ Source = Location | DataFrame | FileTree
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal narrow rows out to all tasks before each grows by a file's bytes."""
-    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*rows.columns))
+    return rows.repartition(task_count(rows.sparkSession))
 
 
 def join_bytes(
@@ -183,7 +183,7 @@ def read_files(
         yield (content,)
 
     calls = file_calls(rows.sparkSession, folder)
-    return map_rows(rows, read, [path], f"{into} binary", call_each=calls)
+    return map_steps(rows, row_step(read, [path], f"{into} binary", call_each=calls))
 
 
 def scan_files(spark: SparkSession, root: Location) -> FolderTree:

@@ -13,7 +13,7 @@ from shardwright.scratch import materialize, scratch_scope
 from shardwright.session import task_count
 from shardwright.sources.trees import FILE_TABLE_SCHEMA
 from shardwright.storage import Folder, Location
-from shardwright.tasks import Batches, map_batches, ship_package
+from shardwright.tasks import map_steps, ship_package
 
 # State holds a key for every file ever seen, which belongs on disk and not on the heap.
 _STATE_ON_DISK = {
@@ -101,8 +101,4 @@ def first_arrivals(files: DataFrame) -> DataFrame:
     Streaming deduplication has no partial step, so copies are first thinned within each Arrow
     batch. Otherwise a much repeated file would send all of its copies to one task.
     """
-
-    def unchanged(batches: Batches):
-        return ((batch, []) for batch in batches)
-
-    return map_batches(files, unchanged, thin_by="rel_path").dropDuplicates(["rel_path"])
+    return map_steps(files, thin_by="rel_path").dropDuplicates(["rel_path"])

@@ -9,14 +9,16 @@ import zipfile
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from importlib import resources
 from itertools import chain, islice, starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shardwright.scratch import new_folder
@@ -24,7 +26,7 @@ from shardwright.session import is_local
 from shardwright.storage import Folder, publishing
 
 # A row of names can turn into megabytes, so output batches are cut by size and not by count.
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 4 << 20
 REQUESTS_IN_FLIGHT = 8
 
 Batches = Iterator[pa.RecordBatch]
@@ -58,51 +60,25 @@ def _modules(package, prefix: str) -> Iterator[tuple[str, bytes]]:
             yield f"{prefix}/{item.name}", item.read_bytes()
 
 
-def map_batches(
-    rows: DataFrame,
-    function: Callable[[Batches], Iterable[tuple[pa.RecordBatch, Sequence]]],
-    returns: str = "",
-    drop: Sequence[str] = (),
-    thin_by: str | None = None,
-) -> DataFrame:
-    """Add the columns declared in ``returns`` and remove those in ``drop``.
+class BatchStep(NamedTuple):
+    """Adds the columns declared in ``returns`` and removes those in ``drop``.
 
     ``function`` takes a task's batches. It yields pairs of input rows (a batch, or a selection
     from one) and the values of each new column for those rows.
-
-    If rows that agree in ``thin_by`` are copies, only one per batch is passed on. That needs no
-    shuffle, and keeps a much repeated file from being worked on over and over.
     """
-    ship_package(rows.sparkSession)
-    added = StructType.fromDDL(returns) if returns else StructType()
-    kept = StructType([field for field in rows.schema if field.name not in (*drop, *added.names)])
-    kept_names, names = kept.names, kept.names + added.names
-    types = [to_arrow_type(field.dataType) for field in added]
-
-    def run(batches: Batches) -> Batches:
-        if thin_by:
-            batches = (_first_of_each(batch, thin_by) for batch in batches)
-        for inputs, columns in function(filter(len, batches)):
-            arrays = [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)]
-            yield pa.record_batch(inputs.select(kept_names).columns + arrays, names=names)
 
-    return rows.mapInArrow(run, StructType(kept.fields + added.fields).toNullable())
+    function: Callable[[Batches], Iterable[tuple[pa.RecordBatch, Sequence]]]
+    returns: str = ""
+    drop: Sequence[str] = ()
 
 
-def _first_of_each(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
-    firsts = pc.index_in(batch[key].unique(), batch[key])
-    return batch if len(firsts) == len(batch) else batch.take(firsts)
-
-
-def map_rows(
-    rows: DataFrame,
+def row_step(
     function: Callable[..., Iterable[tuple]],
     arguments: Sequence[str],
-    returns: str,
+    returns: str = "",
     drop: Sequence[str] = (),
     call_each: Callable = starmap,
-    thin_by: str | None = None,
-) -> DataFrame:
+) -> BatchStep:
     """Call ``function`` on the ``arguments`` of each row; every tuple it yields becomes a row.
 
     A function that reads or writes files should get its ``call_each`` from :func:`file_calls`.
@@ -114,7 +90,43 @@ def map_rows(
             results = ((place, _size(row), row) for place, call in enumerate(calls) for row in call)
             yield from sized_batches(batch.drop_columns(list(drop)), results)
 
-    return map_batches(rows, run, returns, drop, thin_by)
+    return BatchStep(run, returns, drop)
+
+
+def map_steps(rows: DataFrame, *steps: BatchStep, thin_by: str | None = None) -> DataFrame:
+    """Run the steps in one ``mapInArrow``, so that bytes do not return to the JVM in between.
+
+    If rows that agree in ``thin_by`` are copies, only one per batch is passed on. That needs no
+    shuffle, and keeps a much repeated file from being worked on over and over.
+    """
+    ship_package(rows.sparkSession)
+    fields, stages = rows.schema.fields, []
+    for step in steps:
+        added = StructType.fromDDL(step.returns) if step.returns else StructType()
+        kept = [field for field in fields if field.name not in (*step.drop, *added.names)]
+        stages.append(
+            partial(_extend, step.function, StructType(kept).names, to_arrow_schema(added))
+        )
+        fields = kept + added.fields
+
+    def run(batches: Batches) -> Batches:
+        batches = (_first_of_each(batch, thin_by) if thin_by else batch for batch in batches)
+        for stage in stages:
+            batches = stage(filter(len, batches))
+        return batches
+
+    return rows.mapInArrow(run, StructType(fields).toNullable())
+
+
+def _extend(function: Callable, kept: list[str], added: pa.Schema, batches: Batches) -> Batches:
+    for inputs, columns in function(batches):
+        arrays = [pa.array(values, kind) for values, kind in zip(columns, added.types, strict=True)]
+        yield pa.record_batch(inputs.select(kept).columns + arrays, names=kept + added.names)
+
+
+def _first_of_each(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
+    firsts = pc.index_in(batch[key].unique(), batch[key])
+    return batch if len(firsts) == len(batch) else batch.take(firsts)
 
 
 def values_of(column: pa.Array) -> list:
