@@ -57,20 +57,21 @@ def image_entries(values: dict[str, Column | str | int]) -> Column:
 
 def constant_entries(arguments: Column | Sequence[str]) -> Column:
     """Text features from ``name=text`` items, cut at the first ``=``. Other items are ignored."""
-    if not isinstance(arguments, Column):
-        arguments = F.lit(list(arguments)).cast("array<string>")
 
     def read(item: Column) -> Column:
         halves = F.split(item, "=", 2)
         return entry(halves[0], "bytes_list", F.array(halves[1]))
 
-    return F.transform(F.filter(arguments, lambda item: item.contains("=")), read)
+    if isinstance(arguments, Column):
+        return F.transform(F.filter(arguments, lambda item: item.contains("=")), read)
+    # Spelled out, the entries fold into a constant. A transform would run for every row.
+    return F.array(*(read(F.lit(item)) for item in arguments if "=" in item)).cast(FEATURES_TYPE)
 
 
-def find(name: Column | str, features: str = "features") -> Column:
-    """The last entry of this name, or null."""
-    from_end = F.array_position(F.reverse(f"{features}.name"), name)
-    return F.get(features, (F.size(features) - from_end).cast("int"))
+def find(name: str) -> Column:
+    """The last entry of this name in the column ``features``, or null."""
+    from_end = F.array_position(F.reverse("features.name"), name)
+    return F.get("features", (F.size("features") - from_end).cast("int"))
 
 
 def first_value(name: str, field: str) -> Column:
@@ -105,6 +106,6 @@ def value_count(feature: Column) -> Column:
     return F.coalesce(*(F.array_size(feature[field]) for field in LIST_TYPES), F.lit(0))
 
 
-def name_count(features: str = "features") -> Column:
-    """How many different names the entries have."""
-    return F.array_size(F.array_distinct(f"{features}.name"))
+def name_count() -> Column:
+    """How many different names the entries in the column ``features`` have."""
+    return F.array_size(F.array_distinct("features.name"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,14 +18,22 @@ DEFAULT_BACKGROUND_LABEL = 1003
 DECODED_COLUMNS = f"features {feat.FEATURES_TYPE}, n_features int"
 
 
-def encode_examples(rows: DataFrame) -> DataFrame:
-    """Replace ``features`` by ``record``. Equal features give equal bytes; null gives null."""
+def encode_examples(rows: DataFrame, *then: BatchStep) -> DataFrame:
+    """Replace ``features`` by ``record``. Equal features give equal bytes; null gives null.
+
+    The steps ``then`` run on the records in the same Python pass.
+    """
 
     def encode(batches: Batches):
         for batch in batches:
-            yield batch, [example.encode(batch["features"])]
+            yield batch, [example.encode(pc.list_slice(batch["features"], 1))]
 
-    return map_steps(rows, BatchStep(encode, "record binary", drop=["features"]))
+    # Spark's Arrow writer takes quadratic time over a run of null lists, such as the float lists of
+    # images. A leading entry with all three lists ends each run; it is sliced off again above.
+    blank = "array(struct('' AS name, array(), array(), array()))"
+    padded = F.concat(F.expr(blank).cast(feat.FEATURES_TYPE), "features")
+    step = BatchStep(encode, "record binary", drop=["features"])
+    return map_steps(rows.withColumn("features", padded), step, *then)
 
 
 def decode_examples(rows: DataFrame, names: Collection[str] | None = None) -> DataFrame:
@@ -62,9 +71,14 @@ def image_features(images: DataFrame, label: Column | int = DEFAULT_LABEL) -> Da
     return images.withColumn("features", feat.image_entries(values)).drop("content")
 
 
-def with_constant_features(rows: DataFrame, arguments: Column | Sequence[str]) -> DataFrame:
-    """Set a text feature for each ``name=text`` item, overriding features of that name."""
-    return rows.withColumn("features", F.concat("features", feat.constant_entries(arguments)))
+def with_features(rows: DataFrame, entries: Column) -> DataFrame:
+    """Set these features, overriding any of the same names."""
+    return rows.withColumn("features", F.concat("features", entries))
+
+
+def with_constant_features(rows: DataFrame, arguments: Sequence[str]) -> DataFrame:
+    """Set a text feature for each ``name=text`` item."""
+    return with_features(rows, feat.constant_entries(arguments))
 
 
 def attach_background(rows: DataFrame, label: Column | int = DEFAULT_BACKGROUND_LABEL) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from shardwright.formats import jpeg, radiance
 from shardwright.operators import pixels
 from shardwright.operators.image_options import ImageOptions, Options
-from shardwright.session import task_count
 from shardwright.tasks import map_steps, row_step
 
 # Each luminance bin is this many times as bright as the one before. Black has a bin to itself.
@@ -58,15 +57,15 @@ def _map_hdr(
             yield "ok", *values
 
     step = row_step(read, ["content"], ", ".join(["outcome string", *returns]), drop=["content"])
-    return map_steps(_on_all_cores(files), step, thin_by=key)
+    return map_steps(_on_all_cores(files, key), step, thin_by=key)
 
 
-def _on_all_cores(files: DataFrame) -> DataFrame:
+def _on_all_cores(files: DataFrame, key: str) -> DataFrame:
     """Deal out an input that is too small to fill the cores by itself; pixel work is slow."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.isStreaming or 2 * files.rdd.getNumPartitions() > cores:
         return files
-    return files.repartition(task_count(files.sparkSession))
+    return files.dropDuplicates([key]).repartition(cores)
 
 
 def probe_hdr(files: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ def interleave_classes(
     ``draw_idx``. Such waits have no memory, so sorting by the clocks is the same as picking the
     next class at random, one draw at a time, but needs no sequential step.
 
-    ``quota`` may promise a limit on the draws per class, which saves a pass. With a condition
+    ``draws`` is read twice, unless ``quota`` promises that no class has many. With a condition
     ``usable``, ``usable_seq`` numbers just the draws that meet it, in the same order.
     """
     group = [*within, "class_id"]

@@ -92,6 +92,9 @@ def fetch_first_record(
     draws = materialize(draws)
     drawn = tree.narrow_to(draws.where("epoch = 0"), read_twice=True)
     located = salted_join(draws, locate_first_records(drawn), ["rel_path"], "inner", max_repeats)
+    if max_repeats > sampling.DRAWS_PER_TASK:
+        # Ordering this many draws takes two passes, which must not read the files twice.
+        located = materialize(located)
     return located, partial(fetch_frames, drawn, arrange=in_shard_order, max_repeats=max_repeats)
 
 

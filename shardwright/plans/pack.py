@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwright.functions import paths
+from shardwright.functions.features import constant_entries
 from shardwright.operators import examples
 from shardwright.operators.inspection import BACKGROUND_MARK, DEFAULT_REMAP, inspect_images
 from shardwright.operators.numbering import assign_shards, number_shuffled, require_positive
@@ -130,7 +131,7 @@ def _what_to_store(options: PackOptions) -> dict[str, Column]:
     if options.image_class is not None:
         columns["class_id"] = F.lit(options.image_class).cast("bigint")
     if options.extra_args:
-        columns["extra_args"] = F.lit(list(options.extra_args))
+        columns["constants"] = constant_entries(options.extra_args)
     if options.include_background:
         columns["bg_filename"] = paths.remapped_path(options.background_remap)
         columns["background_class"] = F.lit(options.background_class)
@@ -146,8 +147,8 @@ def load_examples(
 ) -> DataFrame:
     """Load the planned images and turn each into the ``features`` of its Example.
 
-    ``places`` has ``rel_path``, ``width``, ``height`` and ``class_id``. It may have ``extra_args``,
-    and needs ``bg_filename`` and ``background_class`` if there are ``backgrounds``.
+    ``places`` has ``rel_path``, ``width``, ``height`` and ``class_id``. It may have the entries
+    ``constants``, and needs ``bg_filename`` and ``background_class`` if there are ``backgrounds``.
     """
 
     def with_images(rows: DataFrame) -> DataFrame:
@@ -160,8 +161,8 @@ def load_examples(
     vanished = F.raise_error(F.concat("rel_path", F.lit(" vanished while the job was running")))
     rows = loaded.withColumn("content", F.coalesce("content", vanished))
     rows = examples.image_features(rows, F.col("class_id"))
-    if "extra_args" in places.columns:
-        rows = examples.with_constant_features(rows, F.col("extra_args"))
+    if "constants" in places.columns:
+        rows = examples.with_features(rows, F.col("constants"))
     if backgrounds is not None:
         rows = examples.attach_background(rows, F.col("background_class"))
-    return rows.drop("extra_args", "background_class")
+    return rows.drop("constants", "background_class")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shardwright.functions import paths
 from shardwright.functions.class_filters import class_ranges
+from shardwright.functions.features import constant_entries
 from shardwright.operators.inspection import inspect_images
 from shardwright.operators.joins import lookup, salted_join
 from shardwright.operators.numbering import assign_shards, number_shuffled
@@ -76,7 +77,12 @@ def images_of_runs(tree: FileTree, runs: DataFrame) -> DataFrame:
     """
     jpegs = tree.where(paths.has_extension(paths.JPEG_EXTENSIONS)).names()
     nested = jpegs.withColumn("input_dir", F.explode(paths.enclosing_folders()))
-    folders = runs.withColumn("input_dir", F.expr("trim(TRAILING '/' FROM input_dir)"))
+    folders = runs.withColumns(
+        {
+            "input_dir": F.expr("trim(TRAILING '/' FROM input_dir)"),
+            "constants": constant_entries(F.col("extra_args")),
+        }
+    )
     background = paths.remapped_path(F.col("background_remap"))
     return (
         lookup(nested, folders, ["input_dir"], "inner")
@@ -87,7 +93,7 @@ def images_of_runs(tree: FileTree, runs: DataFrame) -> DataFrame:
             "prefix",
             "shard_size",
             F.col("image_class").alias("class_id"),
-            "extra_args",
+            "constants",
             F.when(F.col("include_background"), background).alias("bg_filename"),
             "background_class",
         )

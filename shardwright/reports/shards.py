@@ -166,8 +166,9 @@ def audit_image_examples(tree: FileTree) -> DataFrame:
         WHEN feature = '{feat.HEIGHT}' AND stated_height != height THEN 'mismatch' END AS problem"""
     problems = (
         probe_jpeg(stated)
+        .withColumn("by_name", F.map_from_arrays("outline.name", "outline"))
         .select("*", F.explode(demands).alias("feature", "kind"))
-        .withColumn("found", feat.find(F.col("feature"), "outline"))
+        .withColumn("found", F.expr("by_name[feature]"))
         .selectExpr(*FRAME_KEY, "feature", problem)
     )
     return tree.once(problems.where("problem IS NOT NULL"))

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardwright.formats import example, manifest, tfrecord
+from shardwright.formats import manifest, tfrecord
 from shardwright.functions.paths import top_folder
+from shardwright.operators.examples import encode_examples
 from shardwright.scratch import materialize
 from shardwright.session import task_count
 from shardwright.storage import Location, Publisher, publishing
@@ -53,24 +54,26 @@ def write_arranged(rows: DataFrame, output: Location) -> DataFrame:
     Rows with a null record take no place. The result gives each written record's true ``pos``,
     its ``shard_offset`` and its ``record_length``.
     """
-    payload = [name for name in _PAYLOADS if name in rows.columns][:1]
+    payload = next((name for name in _PAYLOADS if name in rows.columns), None)
     has_manifest = "source" in rows.columns
     with publishing(output) as publisher:
 
         def write(batches: Batches):
-            with _ShardWriter(publisher, bool(payload), has_manifest) as writer:
+            with _ShardWriter(publisher, payload is not None, has_manifest) as writer:
                 for batch in batches:
                     shards, order = values_of(batch["shard"]), values_of(batch["pos"])
-                    frames = _frames(batch, *payload) if payload else repeat(None)
+                    frames = _frames(batch) if payload else repeat(None)
                     sources = values_of(batch["source"]) if has_manifest else repeat(None)
                     yield batch, list(zip(*map(writer.add, shards, order, frames, sources)))
 
-        return materialize(map_steps(rows, BatchStep(write, PLACE_COLUMNS, drop=payload)))
+        run = encode_examples if payload == "features" else map_steps
+        return materialize(run(rows, BatchStep(write, PLACE_COLUMNS, drop=_PAYLOADS)))
 
 
-def _frames(batch: pa.RecordBatch, payload: str) -> list[bytes | None]:
-    values = values_of(example.encode(batch[payload]) if payload == "features" else batch[payload])
-    return values if payload == "frame" else tfrecord.frame_records(values)
+def _frames(batch: pa.RecordBatch) -> list[bytes | None]:
+    if "frame" in batch.column_names:
+        return values_of(batch["frame"])
+    return tfrecord.frame_records(values_of(batch["record"]))
 
 
 class _ShardWriter(ExitStack):
