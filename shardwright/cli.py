@@ -1,4 +1,8 @@
-"""The command line: ``python -m shardwright <command> --input ... --output ...``."""
+"""The command line: ``python -m shardwright <command> --input ... --output ...``.
+
+Each command is a function that checks its own arguments and returns the job to run, so mistakes are
+reported before Spark starts. Its docstring is its help text.
+"""
 
 from __future__ import annotations
 
@@ -12,18 +16,19 @@ from pyspark.sql import SparkSession
 
 from shardwright.functions.class_filters import parse_class_filter
 from shardwright.operators.image_options import ImageOptions
-from shardwright.plans import convert, exchange, merge, pack, rewrite, split
+from shardwright.plans import chain, convert, exchange, merge, pack, rewrite, run_tables, split
 from shardwright.plans.merge import MergeOptions
 from shardwright.plans.pack import PackOptions
 from shardwright.plans.results import JobResult
 from shardwright.reports import captures, classes, dry_run, manifests, shards
-from shardwright.scratch import save_table, scratch_scope
+from shardwright.scratch import read_parquet, save_table, scratch_scope
 from shardwright.session import build_session
-from shardwright.sources.trees import Source, open_tree, scan_table
+from shardwright.sources.trees import FileTree, scan_files, scan_table
 from shardwright.storage import Folder
+from shardwright.streaming.arrivals import stream_folder, stream_table
+from shardwright.streaming.files import ConvertStream, PackStream, SplitStream
 
-# A job whose own arguments are checked and bound; it still takes a session, input and output.
-Job = Callable[[SparkSession, Source, str], JobResult]
+Run = Callable[[SparkSession], None]
 
 REPORTS = {
     "hdr-luminance": captures.hdr_luminance,
@@ -40,169 +45,247 @@ REPORTS = {
     "record-origins": manifests.trace_record_origins,
     "class-inventory": classes.class_inventory,
     "audit-classes": classes.audit_class_dirs,
+    "numbering-gaps": classes.numbering_gaps,
     "record-sizes": classes.record_sizes,
     **{f"dry-run-{job}": partial(dry_run.count_outcomes, job) for job in dry_run.INSPECTIONS},
 }
 
+_ARGUMENTS = {
+    "--skipped": dict(metavar="FOLDER", help="save the skipped inputs there as Parquet"),
+    "--resume": dict(action="store_true", help="keep what a stopped run finished"),
+    "--options": dict(default="", help='image options, as in --options="-tonemap -resize 50%%"'),
+    "--prefix": dict(default="", help="starts every shard's name"),
+    "--shard-size": dict(type=int, default=1, help="records per shard (default 1)"),
+    "--image-class": dict(type=int, default=PackOptions.image_class, help="every image's label"),
+    "--file-filter": dict(default="", help="pack only paths that contain this text"),
+    "--file-blacklist": dict(default=PackOptions.file_blacklist, help="skip paths that contain it"),
+    "--no-blacklist": dict(dest="file_blacklist", action="store_const", help="skip no paths"),
+    "--include-background": dict(action="store_true", help="store each image's background too"),
+    "--background-remap": dict(default=PackOptions.background_remap, metavar="FROM:TO"),
+    "--background-class": dict(type=int, default=PackOptions.background_class),
+    "extra_args": dict(nargs="*", metavar="name=text", help="features to set on every record"),
+    "--filter": dict(dest="class_filter", default="", help="classes, as in --filter=-7,50-52"),
+    "--records-per-file": dict(type=int, default=1, help="a merge needs the default of 1"),
+    "--max-count": dict(type=int, default=MergeOptions.max_count, help="draws per class"),
+    "--match-largest": dict(dest="max_count", action="store_const", help="draw every file"),
+    "--seed": dict(type=int, default=MergeOptions.seed),
+    "--packed": dict(required=True, metavar="TREE", help="the shards and manifests so far"),
+    "--images": dict(required=True, metavar="TREE", help="where the backgrounds are"),
+    "--runs": dict(required=True, metavar="TABLE", help="a Parquet table with one run per row"),
+    "--state": dict(required=True, metavar="FOLDER", help="where progress is kept for a restart"),
+    "--every": dict(metavar="INTERVAL", help='keep running, as in --every "5 minutes"'),
+    "name": dict(choices=REPORTS, metavar="name", help="one of %(choices)s"),
+}
+_SHARDING = ("--prefix", "--shard-size")
+_LABELLING = ("--image-class", "--file-filter", "--file-blacklist", "--no-blacklist", "extra_args")
+_BACKGROUNDS = ("--background-remap", "--background-class")
+_PACKING = (*_SHARDING, *_LABELLING, "--include-background", *_BACKGROUNDS)
+_MERGING = (*_SHARDING, "--filter", "--max-count", "--match-largest", "--seed")
+
+_parser = ArgumentParser("shardwright", description="Turn captured images into training shards.")
+_commands = _parser.add_subparsers(required=True, metavar="command")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    args = parser.parse_args(argv)
+    args = _parser.parse_args(argv)
     try:
-        job = args.bind(args)
+        run = args.command(args)
     except ValueError as error:
-        parser.error(str(error))
+        _parser.error(str(error))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("shardwright").setLevel(logging.INFO)
-    spark = build_session()
     with scratch_scope():
-        result = job(spark, args.input or scan_table(spark, args.input_table), args.output)
+        run(build_session())
+
+
+def _command(name: str, *arguments: str):
+    def register(command: Callable[[Namespace], Run]):
+        sub = _commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        source = sub.add_mutually_exclusive_group(required=True)
+        source.add_argument("--input", type=Folder, help="a folder or bucket URI")
+        source.add_argument("--input-table", type=Folder, help="a Parquet table of files instead")
+        sub.add_argument("--output", type=Folder, required=True, help="a folder or bucket URI")
+        for argument in arguments:
+            sub.add_argument(argument, **_ARGUMENTS[argument])
+        sub.set_defaults(command=command)
+        return command
+
+    return register
+
+
+def _options(kind: type, args: Namespace):
+    return kind(
+        **{each.name: getattr(args, each.name) for each in fields(kind) if each.name in args}
+    )
+
+
+def _input(spark: SparkSession, args: Namespace) -> FileTree:
+    return scan_files(spark, args.input) if args.input else scan_table(spark, args.input_table)
+
+
+def _batch(args: Namespace, job: Callable[..., JobResult], *settings) -> Run:
+    def run(spark: SparkSession) -> None:
+        result = job(spark, _input(spark, args), args.output, *settings)
         for report in result.reports if args.skipped else []:
             save_table(report.skipped, Folder(args.skipped) / report.step)
 
+    return run
 
-def _options(kind: type, args: Namespace):
-    given = {field.name: getattr(args, field.name) for field in fields(kind)}
-    return kind(**given)
 
+def _stream(args: Namespace, job: type, setting) -> Run:
+    def run(spark: SparkSession) -> None:
+        follow = stream_folder if args.input else stream_table
+        arrivals = follow(spark, args.input or args.input_table)
+        job(spark, args.output, args.state, setting).start(arrivals, args.every).awaitTermination()
 
-def _convert(args: Namespace) -> Job:
-    return partial(
-        convert.hdr_to_jpeg, options=ImageOptions.parse(args.options), resume=args.resume
-    )
+    return run
+
+
+@_command("convert", "--options", "--resume", "--skipped")
+def _convert(args: Namespace) -> Run:
+    """Convert a tree of HDR files into a mirrored tree of JPEG files."""
+    return _batch(args, convert.hdr_to_jpeg, ImageOptions.parse(args.options), args.resume)
 
 
-def _pack(args: Namespace) -> Job:
-    settings = {"options": _options(PackOptions, args), "resume": args.resume}
-    if args.not_in is None:
-        return partial(pack.images_to_tfrecords, **settings)
-    return partial(pack.pack_new_images, packed=args.not_in, **settings)
+@_command("pack", *_PACKING, "--resume", "--skipped")
+def _pack(args: Namespace) -> Run:
+    """Pack JPEG files into labelled shards with manifests."""
+    return _batch(args, pack.images_to_tfrecords, _options(PackOptions, args), args.resume)
 
 
-def _split(args: Namespace) -> Job:
+@_command("split", "--filter", "--records-per-file", "--skipped")
+def _split(args: Namespace) -> Run:
+    """Split shards into one folder per class."""
     parse_class_filter(args.class_filter)
-    if args.append_state is None:
-        job = partial(split.split_by_class, records_per_file=args.records_per_file)
-    else:
-        job = partial(split.append_to_class_dirs, state=args.append_state)
-    return partial(job, class_filter=args.class_filter)
+    return _batch(args, split.split_by_class, args.class_filter, args.records_per_file)
 
 
-def _merge(job: Callable[..., JobResult], args: Namespace) -> Job:
-    return partial(job, options=_options(MergeOptions, args), resume=args.resume)
+@_command("merge", *_MERGING, "--resume", "--skipped")
+def _merge(args: Namespace) -> Run:
+    """Merge class folders into balanced, shuffled shards."""
+    return _batch(args, merge.balanced_merge, _options(MergeOptions, args), args.resume)
 
 
-def _with(job: Callable[..., JobResult], *names: str) -> Callable[[Namespace], Job]:
-    return lambda args: partial(job, **{name: getattr(args, name) for name in names})
+@_command("rebalance", *_MERGING, "--resume", "--skipped")
+def _rebalance(args: Namespace) -> Run:
+    """Split and merge in one job, without a file per record."""
+    return _batch(args, merge.rebalance_shards, _options(MergeOptions, args), args.resume)
 
 
-def _report(args: Namespace) -> Job:
-    def run(spark: SparkSession, source: Source, output: str) -> JobResult:
-        table = save_table(REPORTS[args.name](open_tree(spark, source)), output)
-        table.show(truncate=60)
-        return JobResult(table, [])
+@_command("pack-hdr", *_PACKING, "--options", "--resume", "--skipped")
+def _pack_hdr(args: Namespace) -> Run:
+    """Convert and pack in one job, without a JPEG tree."""
+    settings = _options(PackOptions, args), ImageOptions.parse(args.options), args.resume
+    return _batch(args, chain.hdr_to_tfrecords, *settings)
 
-    return run
 
+@_command("pack-new", "--packed", *_PACKING, "--resume", "--skipped")
+def _pack_new(args: Namespace) -> Run:
+    """Pack only the images that no existing manifest lists."""
+    return _batch(args, pack.pack_new_images, args.packed, _options(PackOptions, args), args.resume)
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser("shardwright", description="Turn captured images into training shards.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(
-        name: str, summary: str, bind: Callable[[Namespace], Job], *groups
-    ) -> ArgumentParser:
-        sub = commands.add_parser(name, help=summary, description=summary)
-        sub.set_defaults(bind=bind)
-        for add_group in (_add_locations, *groups):
-            add_group(sub)
-        return sub
-
-    sub = command("convert", "convert a tree of HDR files into JPEG files", _convert)
-    sub.add_argument("--options", default="", help='as in --options="-tonemap -resize 50%%"')
-    sub.add_argument("--resume", action="store_true", help="keep files a stopped run wrote")
-
-    groups = (_add_sharding, _add_image_choice, _add_background, _add_constants)
-    sub = command("pack", "pack JPEG files into labelled shards", _pack, *groups)
-    sub.add_argument("--include-background", action="store_true", help="store backgrounds too")
-    sub.add_argument("--not-in", metavar="TREE", help="skip images that manifests there list")
-
-    sub = command("split", "split shards into class folders", _split, _add_class_filter)
-    layout = sub.add_mutually_exclusive_group()
-    layout.add_argument("--records-per-file", type=int, default=1)
-    layout.add_argument("--append-state", metavar="FOLDER", help="append, noting progress there")
-
-    groups = (_add_sharding, _add_class_filter, _add_drawing)
-    command(
-        "merge",
-        "merge class folders into balanced shards",
-        partial(_merge, merge.balanced_merge),
-        *groups,
-    )
-    command(
-        "rebalance",
-        "turn skewed shards into balanced ones",
-        partial(_merge, merge.rebalance_shards),
-        *groups,
-    )
 
-    bind = _with(rewrite.compact_shards, "shard_size", "prefix", "resume")
-    command("compact", "rewrite all intact records as full shards", bind, _add_sharding)
-    bind = _with(rewrite.tag_shards, "extra_args")
-    command("tag", "set constant features on every record", bind, _add_constants)
-    bind = _with(
-        rewrite.add_backgrounds_to_shards, "images", "background_remap", "background_class"
-    )
-    sub = command("add-backgrounds", "add backgrounds to packed records", bind, _add_background)
-    sub.add_argument("--images", required=True, help="the tree that holds the backgrounds")
-    command("restore-manifests", "write missing manifests", _with(rewrite.restore_manifests))
-    command("unpack", "write stored images as files", _with(exchange.unpack_images))
-    command(
-        "to-table", "save packed images as a Parquet table", _with(exchange.image_shards_to_table)
-    )
-    command("export", "write a table of files as a real tree", _with(exchange.export_tree))
-    sub = command("report", "save a report as a Parquet table", _report)
-    sub.add_argument("name", choices=REPORTS)
-    return parser
+@_command("append", "--state", "--filter", "--skipped")
+def _append(args: Namespace) -> Run:
+    """Split further shards into an existing class tree."""
+    parse_class_filter(args.class_filter)
+    return _batch(args, split.append_to_class_dirs, args.state, args.class_filter)
+
+
+@_command("pack-runs", "--runs", "--resume", "--skipped")
+def _pack_runs(args: Namespace) -> Run:
+    """Carry out a table of packing runs."""
+
+    def job(spark: SparkSession, *locations) -> JobResult:
+        runs = read_parquet(spark, run_tables.PACK_RUNS_SCHEMA, args.runs)
+        return run_tables.pack_all_runs(spark, *locations, runs, args.resume)
+
+    return _batch(args, job)
+
+
+@_command("merge-runs", "--runs", "--seed", "--resume", "--skipped")
+def _merge_runs(args: Namespace) -> Run:
+    """Carry out a table of merging runs."""
+
+    def job(spark: SparkSession, *locations) -> JobResult:
+        runs = read_parquet(spark, run_tables.MERGE_RUNS_SCHEMA, args.runs)
+        return run_tables.merge_all_runs(spark, *locations, runs, args.seed, args.resume)
+
+    return _batch(args, job)
+
 
+@_command("compact", *_SHARDING, "--resume", "--skipped")
+def _compact(args: Namespace) -> Run:
+    """Rewrite all intact records as full shards."""
+    return _batch(args, rewrite.compact_shards, args.shard_size, args.prefix, args.resume)
 
-def _add_locations(sub: ArgumentParser) -> None:
-    source = sub.add_mutually_exclusive_group(required=True)
-    source.add_argument("--input", help="a folder or bucket URI")
-    source.add_argument("--input-table", help="a Parquet table that lists files with their content")
-    sub.add_argument("--output", required=True, help="a folder or bucket URI")
-    sub.add_argument("--skipped", metavar="FOLDER", help="save the skipped inputs there as Parquet")
 
+@_command("tag", "extra_args", "--skipped")
+def _tag(args: Namespace) -> Run:
+    """Mirror shards with constant features set on every record."""
+    return _batch(args, rewrite.tag_shards, args.extra_args)
 
-def _add_sharding(sub: ArgumentParser) -> None:
-    sub.add_argument("--prefix", default="", help="starts every shard's name")
-    sub.add_argument("--shard-size", type=int, default=1, help="records per shard (default 1)")
-    sub.add_argument("--resume", action="store_true", help="keep shards a stopped run finished")
 
+@_command("add-backgrounds", "--images", *_BACKGROUNDS, "--skipped")
+def _add_backgrounds(args: Namespace) -> Run:
+    """Mirror shards with the backgrounds that their records lack."""
+    settings = args.images, args.background_remap, args.background_class
+    return _batch(args, rewrite.add_backgrounds_to_shards, *settings)
 
-def _add_image_choice(sub: ArgumentParser) -> None:
-    sub.add_argument("--image-class", type=int, default=PackOptions.image_class, help="the label")
-    sub.add_argument("--file-filter", default="", help="pack only paths that contain this")
-    sub.add_argument("--file-blacklist", help="skip paths that contain this (default %(default)s)")
-    sub.add_argument("--no-blacklist", dest="file_blacklist", action="store_const", const=None)
-    sub.set_defaults(file_blacklist=PackOptions.file_blacklist)
 
+@_command("restore-manifests", "--skipped")
+def _restore_manifests(args: Namespace) -> Run:
+    """Write manifests for the shards that lack a usable one."""
+    return _batch(args, rewrite.restore_manifests)
 
-def _add_background(sub: ArgumentParser) -> None:
-    sub.add_argument("--background-remap", default=PackOptions.background_remap, metavar="FROM:TO")
-    sub.add_argument("--background-class", type=int, default=PackOptions.background_class)
 
+@_command("unpack", "--skipped")
+def _unpack(args: Namespace) -> Run:
+    """Write the images stored in shards as ordinary files."""
+    return _batch(args, exchange.unpack_images)
 
-def _add_constants(sub: ArgumentParser) -> None:
-    sub.add_argument("extra_args", nargs="*", metavar="name=text", help="constant features")
 
+@_command("to-table", "--skipped")
+def _to_table(args: Namespace) -> Run:
+    """Save shards of packed images as a Parquet table."""
+    return _batch(args, exchange.image_shards_to_table)
 
-def _add_class_filter(sub: ArgumentParser) -> None:
-    sub.add_argument("--filter", dest="class_filter", default="", help="as in --filter=-7,50-52")
+
+@_command("export", "--skipped")
+def _export(args: Namespace) -> Run:
+    """Write a table of files out as a real tree."""
+    return _batch(args, exchange.export_tree)
+
+
+@_command("follow-uploads", "--state", "--options", "--every")
+def _follow_uploads(args: Namespace) -> Run:
+    """Keep a JPEG tree current from a growing table of HDR uploads."""
+    options = ImageOptions.parse(args.options)
+    if args.input:
+        raise ValueError("uploads need ids and times, so give them with --input-table")
+
+    def run(spark: SparkSession) -> None:
+        uploads = stream_table(spark, args.input_table, convert.UPLOADS_SCHEMA)
+        job = ConvertStream(spark, args.output, args.state, options)
+        job.start(uploads, args.every).awaitTermination()
+
+    return run
+
+
+@_command("follow-images", "--state", *_SHARDING, *_LABELLING, "--every")
+def _follow_images(args: Namespace) -> Run:
+    """Pack JPEG files as they arrive."""
+    return _stream(args, PackStream, _options(PackOptions, args))
+
+
+@_command("follow-shards", "--state", "--filter", "--every")
+def _follow_shards(args: Namespace) -> Run:
+    """Split shards as they arrive."""
+    parse_class_filter(args.class_filter)
+    return _stream(args, SplitStream, args.class_filter)
 
 
-def _add_drawing(sub: ArgumentParser) -> None:
-    sub.add_argument("--max-count", type=int, help="draws per class (default %(default)s)")
-    sub.add_argument("--match-largest", dest="max_count", action="store_const", const=None)
-    sub.add_argument("--seed", type=int, default=MergeOptions.seed)
-    sub.set_defaults(max_count=MergeOptions.max_count)
+@_command("report", "name")
+def _report(args: Namespace) -> Run:
+    """Save a report on the input as a Parquet table, and show its first rows."""
+    return lambda spark: save_table(REPORTS[args.name](_input(spark, args)), args.output).show()

@@ -28,9 +28,9 @@ _RECORDS_PER_WORK_SHARD = 256
 def hdr_to_balanced_shards(
     spark: SparkSession,
     source: Source,
+    output: Location,
     labels: DataFrame,
     work: Location,
-    output: Location,
     merge_options: MergeOptions = MergeOptions(),
     image_options: Options = (),
 ) -> JobResult:
@@ -72,8 +72,8 @@ def hdr_to_tfrecords(
 def images_to_class_dirs(
     spark: SparkSession,
     source: Source,
-    labels: DataFrame,
     output: Location,
+    labels: DataFrame,
     file_filter: str = "",
     file_blacklist: str | None = BACKGROUND_MARK,
 ) -> JobResult:

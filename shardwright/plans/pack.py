@@ -94,7 +94,8 @@ def pack_new_images(
     tree = open_tree(spark, source)
     listed = manifest_sources(parse_manifests(open_tree(spark, packed, apart_from=output)))
     done = listed.select(F.col("source").alias("rel_path")).distinct()
-    new = materialize(tree.names().join(done, "rel_path", "anti"))
+    # Spark sizes this side by its few manifests, and would broadcast all that they list.
+    new = materialize(tree.names().join(done.hint("merge"), "rel_path", "anti"))
     return plan_packing(tree, options, only=new).publish(output, resume)
 
 

@@ -38,7 +38,7 @@ MERGE_RUNS_SCHEMA = """run_id bigint, class_filter string, prefix string, shard_
 
 
 def pack_all_runs(
-    spark: SparkSession, runs: DataFrame, source: Source, output: Location, resume: bool = False
+    spark: SparkSession, source: Source, output: Location, runs: DataFrame, resume: bool = False
 ) -> JobResult:
     """Pack, for each row of :data:`PACK_RUNS_SCHEMA`, the images below its ``input_dir``.
 
@@ -102,9 +102,9 @@ def images_of_runs(tree: FileTree, runs: DataFrame) -> DataFrame:
 
 def merge_all_runs(
     spark: SparkSession,
-    runs: DataFrame,
     source: Source,
     output: Location,
+    runs: DataFrame,
     seed: int = DEFAULT_SEED,
     resume: bool = False,
 ) -> JobResult:

@@ -57,7 +57,7 @@ def merge_all_runs(spark: SparkSession, tables: str, output: Location | None = N
     """Carry out every merging run. A row per run and draw."""
     output = output_folder(spark, output)
     runs, files = load_table(spark, tables, "merge_runs"), load_tree(spark, tables, "class_files")
-    draws = _all_draws(run_tables.merge_all_runs(spark, runs, files, output), output)
+    draws = _all_draws(run_tables.merge_all_runs(spark, files, output, runs), output)
     shard = run_tables.shard_in_run().alias("shard")
     return draws.select("run_id", *_DRAW, "rel_path", "record_md5", shard, "pos")
 
@@ -80,7 +80,7 @@ def hdr_to_balanced_shards(
     captures = load_tree(spark, tables, "hdr_files")
     labels = run_tables.folder_labels(load_table(spark, tables, "pack_runs"))
     result = chain.hdr_to_balanced_shards(
-        spark, captures, labels, output / "work", output / "shards", TRAINING_MIX
+        spark, captures, output / "shards", labels, output / "work", TRAINING_MIX
     )
     records = read_back(result.written, output / "shards", [feat.FILENAME, feat.WIDTH, feat.HEIGHT])
     return records.select(

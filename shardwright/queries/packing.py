@@ -76,7 +76,7 @@ def pack_all_runs(spark: SparkSession, tables: str, output: Location | None = No
     """Carry out every packing run. A row per run and written record."""
     output = output_folder(spark, output)
     runs, images = load_table(spark, tables, "pack_runs"), load_tree(spark, tables, "image_files")
-    written = run_tables.pack_all_runs(spark, runs, images, output).written
+    written = run_tables.pack_all_runs(spark, images, output, runs).written
     return read_back(written, output, [feat.LABEL, feat.BG_LABEL, feat.BG_FILENAME]).select(
         "run_id",
         "rel_path",
@@ -124,7 +124,7 @@ def images_to_class_dirs(
     output = output_folder(spark, output)
     labels = run_tables.folder_labels(load_table(spark, tables, "pack_runs"))
     images = load_tree(spark, tables, "image_files")
-    written = chain.images_to_class_dirs(spark, images, labels, output).written
+    written = chain.images_to_class_dirs(spark, images, output, labels).written
     out_path = F.col("shard").alias("out_path")
     return read_back(written, output).select(
         "rel_path", "class_id", "class_idx", out_path, *packed_image_columns()

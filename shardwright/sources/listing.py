@@ -6,7 +6,7 @@ from collections import deque
 from collections.abc import Iterator
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwright.functions.paths import top_folder
@@ -41,22 +41,35 @@ def list_files(spark: SparkSession, root: Folder) -> DataFrame:
     return reduce(DataFrame.union, passes).select(
         "rel_path",
         top_folder().alias("folder"),
-        F.expr(
-            "TIMESTAMP_NTZ '1970-01-01' + modified_micros * INTERVAL 1 MICROSECOND AS modified_at"
-        ),
+        utc_time(F.col("modified_micros")).alias("modified_at"),
         "size_bytes",
     )
 
 
+def utc_time(epoch_micros: Column) -> Column:
+    """A timestamp without a zone that holds UTC, whatever the session's zone."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + epoch_micros * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def _visit(root: Folder, max_folders: int, start: str) -> Iterator[Entry]:
     """Yield files breadth first until the budget is spent, then the folders not yet opened."""
     waiting, folders, files = deque([start]), 0, 0
     while waiting and folders < max_folders and files < FILES_PER_VISIT:
         folders += 1
-        for entry in root.entries(waiting.popleft()):
+        for entry in _entries(root, waiting.popleft()):
             if entry.is_folder and len(waiting) < max_folders:
                 waiting.append(entry.rel_path)
             else:
                 files += 1
                 yield entry
     yield from (Entry(rel_path, is_folder=True) for rel_path in waiting)
+
+
+def _entries(root: Folder, rel_path: str) -> Iterator[Entry]:
+    """A subfolder that cannot be opened is listed as an unreadable file, so that it shows up."""
+    try:
+        yield from root.entries(rel_path)
+    except (FileNotFoundError, PermissionError):
+        if not rel_path:
+            raise
+        yield Entry(rel_path, is_folder=False, size_bytes=0, modified_micros=0)

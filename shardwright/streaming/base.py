@@ -1,4 +1,4 @@
-"""What all streaming jobs share: saved progress, replay-safe batches and first arrivals."""
+"""What all streaming jobs share: saved progress and replay-safe batches."""
 
 from __future__ import annotations
 
@@ -11,9 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shardwright.scratch import materialize, scratch_scope
 from shardwright.session import task_count
-from shardwright.sources.trees import FILE_TABLE_SCHEMA
 from shardwright.storage import Folder, Location
-from shardwright.tasks import map_steps, ship_package
+from shardwright.tasks import ship_package
 
 # State holds a key for every file ever seen, which belongs on disk and not on the heap.
 _STATE_ON_DISK = {
@@ -82,23 +81,3 @@ def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator
     finally:
         for key in unset:
             spark.conf.unset(key)
-
-
-def stream_table(
-    spark: SparkSession,
-    table: Location,
-    schema: str = FILE_TABLE_SCHEMA,
-    files_per_batch: int = 1000,
-) -> DataFrame:
-    """Follow a Parquet table to which files keep being added."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(Folder(table).glob, recursiveFileLookup=True)
-
-
-def first_arrivals(files: DataFrame) -> DataFrame:
-    """Pass each ``rel_path`` of a stream once, across all batches and restarts.
-
-    Streaming deduplication has no partial step, so copies are first thinned within each Arrow
-    batch. Otherwise a much repeated file would send all of its copies to one task.
-    """
-    return map_steps(files, thin_by="rel_path").dropDuplicates(["rel_path"])

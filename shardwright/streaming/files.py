@@ -17,7 +17,8 @@ from shardwright.sinks.batch_table import BatchTable
 from shardwright.sinks.shards import PLACE_COLUMNS, write_arranged
 from shardwright.sources.trees import TableTree
 from shardwright.storage import Folder, Location
-from shardwright.streaming.base import StreamingJob, first_arrivals
+from shardwright.streaming.arrivals import first_arrivals
+from shardwright.streaming.base import StreamingJob
 
 
 class ConvertStream(StreamingJob):

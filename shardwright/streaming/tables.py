@@ -18,7 +18,8 @@ from shardwright.operators.selection import path_passes
 from shardwright.sinks.batch_table import BatchTable
 from shardwright.sources.trees import TableTree, scan_class_dirs
 from shardwright.storage import Location
-from shardwright.streaming.base import StreamingJob, first_arrivals
+from shardwright.streaming.arrivals import first_arrivals
+from shardwright.streaming.base import StreamingJob
 
 
 class _UpsertStream(StreamingJob):

@@ -1,5 +1,6 @@
 """The command line, from HDR captures to balanced shards."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -50,6 +51,35 @@ def test_the_four_main_commands_feed_each_other(spark, tmp_path, monkeypatch, ca
     assert "convert: 4 ok, 1 unreadable" in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("line", "table", "n_files"),
+    [
+        ("pack --no-blacklist --file-filter _empty_ --shard-size 2", "image_files", 4),
+        ("pack-hdr --shard-size 99 --options=-flip", "hdr_files", 2),
+        ("rebalance --filter 0-1 --match-largest --shard-size 100", "shard_files", 4),
+        ("compact --shard-size 100", "shard_files", 4),
+        ("tag a=b", "shard_files", 10),
+        ("export", "class_files", 78),
+    ],
+)
+def test_commands_on_tables(spark, awkward, output, line, table, n_files):
+    main([*line.split(), f"--input-table={awkward.path}/{table}.parquet", f"--output={output}"])
+
+    assert len(samples.read_tree(output)) == n_files
+
+
+def test_following_a_folder_packs_each_arrival_once_however_old(spark, tmp_path, output):
+    inbox, names = tmp_path / "in [1] %20", ["a b/é%20=.jpg", "c.jpg", "old.jpg"]
+    for name in names:
+        samples.write_tree(inbox, {name: samples.jpeg()})
+        if name == "old.jpg":
+            os.utime(inbox / name, (1, 1))
+        main(["follow-images", f"--input={inbox}", f"--output={output}", f"--state={tmp_path}/s"])
+
+    manifests = sorted(output.glob("*.metadata"))
+    assert [plain.manifest(each.read_bytes())[3] for each in manifests] == [[n] for n in names]
+
+
 @pytest.mark.parametrize(
     "line",
     [

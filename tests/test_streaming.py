@@ -11,7 +11,7 @@ from shardwright.operators.sampling import balance_classes
 from shardwright.plans.pack import PackOptions
 from shardwright.queries.tables import SCHEMAS, load_tree
 from shardwright.sources.trees import scan_class_dirs
-from shardwright.streaming.base import stream_table
+from shardwright.streaming.arrivals import stream_table
 from shardwright.streaming.files import ConvertStream, PackStream, SplitStream
 from shardwright.streaming.tables import (
     ArrivalReportStream,
