@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -15,6 +16,7 @@ JPEG_EXTENSIONS = (".jpg", ".jpeg")
 SHARD_EXTENSIONS = (".tfrecord", "")
 
 _EXTENSION = r"\.[^./]*\z"
+_REMAP = "[^:]+:[^:]*"
 
 
 def extension(path: Column | str = "rel_path") -> Column:
@@ -86,7 +88,12 @@ def remapped_path(remap: Column | str, path: Column | str = "rel_path") -> Colum
     """
     rule = F.lit(remap)
     replaced = F.replace(path, F.substring_index(rule, ":", 1), F.substring_index(rule, ":", -1))
-    return F.when(F.regexp_like(rule, F.lit(r"\A[^:]+:[^:]*\z")), replaced)
+    return F.when(F.regexp_like(rule, F.lit(rf"\A{_REMAP}\z")), replaced)
+
+
+def require_remap(remap: str) -> None:
+    if not re.fullmatch(_REMAP, remap):
+        raise ValueError(f"a remap must have the form from:to, unlike {remap!r}")
 
 
 def is_remap_result(remap: str, path: Column | str = "rel_path") -> Column:

@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shardwright.defaults import DEFAULT_BACKGROUND_LABEL, DEFAULT_LABEL
 from shardwright.formats import example
 from shardwright.functions import features as feat
 from shardwright.tasks import Batches, BatchStep, map_steps, row_step
 
-DEFAULT_LABEL = 1002
-DEFAULT_BACKGROUND_LABEL = 1003
 DECODED_COLUMNS = f"features {feat.FEATURES_TYPE}, n_features int"
 
 

@@ -37,10 +37,9 @@ from fractions import Fraction
 
 import numpy as np
 
+from shardwright.defaults import DEFAULT_QUALITY
 from shardwright.operators import pixels
 
-DEFAULT_QUALITY = 92
-
 PixelStep = Callable[[np.ndarray], np.ndarray]
 
 _NUMBER = r"([0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
@@ -160,6 +159,10 @@ def _level(argument: str) -> PixelStep:
     return _step(pixels.level, black / unit, white / unit, *map(_positive, gamma))
 
 
+def _modulate(argument: str) -> PixelStep:
+    return _step(pixels.modulate, *_numbers(argument, f"{_NUMBER}(?:,{_NUMBER})?(?:,{_NUMBER})?"))
+
+
 _PLAIN_STEPS: dict[str, PixelStep] = {
     "-flip": np.flipud,
     "-flop": np.fliplr,
@@ -179,8 +182,6 @@ _STEPS_WITH_ARGUMENT: dict[str, Callable[[str], PixelStep]] = {
     "-gamma": lambda text: _step(np.power, 1 / _numbers(text, _NUMBER)[0]),
     "-level": _level,
     "-exposure": lambda text: _step(np.multiply, 2 ** _numbers(text, f"([+-]?{_NUMBER})")[0]),
-    "-modulate": lambda text: _step(
-        pixels.modulate, *_numbers(text, _NUMBER + f"(?:,{_NUMBER})?" * 2)
-    ),
+    "-modulate": _modulate,
     "-local-tonemap": lambda text: _step(pixels.local_tonemap, _positive(*_numbers(text, _NUMBER))),
 }

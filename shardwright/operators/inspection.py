@@ -1,4 +1,4 @@
-"""Deciding what becomes of each input. Jobs and the dry run share these, so they always agree.
+"""Deciding what becomes of each input: the first step of a job, and all of its dry run.
 
 Each function gives narrow rows with ``rel_path`` and an ``outcome``, which is ``ok`` for inputs
 that the job can use. Files that are passed over by name are never read.
@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardwright.defaults import BACKGROUND_MARK
 from shardwright.formats import jpeg
 from shardwright.functions import features as feat
 from shardwright.functions import paths
@@ -20,10 +21,6 @@ from shardwright.operators.selection import path_passes
 from shardwright.sources.records import FRAME_KEY, read_examples, read_frames
 from shardwright.sources.trees import FileTree
 
-# Captures of a scene without its subject carry this in their path.
-BACKGROUND_MARK = "_empty_"
-DEFAULT_REMAP = "_rgb:_empty_rgb"
-
 FRAME_PLACE = (*FRAME_KEY, "byte_offset", "record_length")
 
 

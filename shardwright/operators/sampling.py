@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shardwright.defaults import DEFAULT_QUOTA, DEFAULT_SEED
 from shardwright.operators.joins import lookup
 from shardwright.operators.numbering import (
     bucket_count,
@@ -22,8 +23,6 @@ from shardwright.operators.numbering import (
 from shardwright.scratch import materialize
 from shardwright.session import task_count
 
-DEFAULT_SEED = 42
-DEFAULT_QUOTA = 1000
 # More draws than this from one class are shared between tasks.
 DRAWS_PER_TASK = 1 << 14
 

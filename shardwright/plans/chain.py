@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardwright.defaults import BACKGROUND_MARK
 from shardwright.operators.image_options import ImageOptions, Options
-from shardwright.operators.inspection import BACKGROUND_MARK, inspect_images
+from shardwright.operators.inspection import inspect_images
 from shardwright.operators.joins import lookup
 from shardwright.operators.numbering import number_shuffled
 from shardwright.operators.selection import path_passes

@@ -41,10 +41,8 @@ def hdr_to_jpeg(
     # Lower case is the greatest spelling, so those files are written without waiting for rivals.
     wins, jpeg = F.endswith("rel_path", F.lit(".hdr")), F.col("jpeg")
     columns = {"content": F.when(wins, jpeg), "jpeg": F.when(~wins, jpeg)}
-    decided = _mark_superseded(
-        write_files(_convert_once(tree, options).withColumns(columns), output)
-    )
-    late = decided.withColumn("jpeg", F.expr("if(outcome = 'ok', jpeg, NULL)"))
+    early = write_files(_convert_once(tree, options).withColumns(columns), output)
+    late = _mark_superseded(early).withColumn("jpeg", F.expr("if(outcome = 'ok', jpeg, NULL)"))
     report = Report.of("convert", write_files(late, output, content="jpeg"))
     return JobResult(report.accepted, [report])
 

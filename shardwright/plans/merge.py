@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardwright.defaults import DEFAULT_QUOTA, DEFAULT_SEED
 from shardwright.functions.class_filters import parse_class_filter
 from shardwright.functions.paths import is_shard
 from shardwright.operators import sampling
@@ -40,8 +41,8 @@ class MergeOptions:
     class_filter: str = ""
     prefix: str = ""
     shard_size: int = 1
-    max_count: int | None = sampling.DEFAULT_QUOTA
-    seed: int = sampling.DEFAULT_SEED
+    max_count: int | None = DEFAULT_QUOTA
+    seed: int = DEFAULT_SEED
 
     def __post_init__(self):
         parse_class_filter(self.class_filter)

@@ -9,10 +9,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardwright.defaults import (
+    BACKGROUND_MARK,
+    DEFAULT_BACKGROUND_LABEL,
+    DEFAULT_LABEL,
+    DEFAULT_REMAP,
+)
 from shardwright.functions import paths
 from shardwright.functions.features import constant_entries
 from shardwright.operators import examples
-from shardwright.operators.inspection import BACKGROUND_MARK, DEFAULT_REMAP, inspect_images
+from shardwright.operators.inspection import inspect_images
 from shardwright.operators.numbering import assign_shards, number_shuffled, require_positive
 from shardwright.operators.selection import filter_extension, filter_path
 from shardwright.plans.results import JobResult, Report
@@ -45,12 +51,12 @@ class PackOptions:
 
     prefix: str = ""
     shard_size: int = 1
-    image_class: int | None = examples.DEFAULT_LABEL
+    image_class: int | None = DEFAULT_LABEL
     file_filter: str = ""
     file_blacklist: str | None = BACKGROUND_MARK
     include_background: bool = False
     background_remap: str = DEFAULT_REMAP
-    background_class: int = examples.DEFAULT_BACKGROUND_LABEL
+    background_class: int = DEFAULT_BACKGROUND_LABEL
     extra_args: Sequence[str] = ()
 
     def __post_init__(self):

@@ -1,4 +1,4 @@
-"""Repairing and extending shards that exist already. The input tree is never changed."""
+"""Repairing and extending shards that exist already. The shards that are read never change."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardwright.defaults import DEFAULT_BACKGROUND_LABEL, DEFAULT_REMAP
 from shardwright.functions import features as feat
-from shardwright.functions.paths import is_shard, manifest_path, remapped_path
+from shardwright.functions.paths import is_shard, manifest_path, remapped_path, require_remap
 from shardwright.operators import examples
-from shardwright.operators.inspection import DEFAULT_REMAP, FRAME_PLACE
+from shardwright.operators.inspection import FRAME_PLACE
 from shardwright.operators.joins import lookup
 from shardwright.operators.numbering import assign_shards, number_rows, require_positive
 from shardwright.plans.pack import SHARD_SUFFIX
@@ -77,13 +78,14 @@ def add_backgrounds_to_shards(
     output: Location,
     images: Source,
     background_remap: str = DEFAULT_REMAP,
-    background_class: int = examples.DEFAULT_BACKGROUND_LABEL,
+    background_class: int = DEFAULT_BACKGROUND_LABEL,
 ) -> JobResult:
     """Mirror a shard tree, adding from ``images`` the backgrounds that its Examples lack.
 
     A background is looked for at the Example's remapped filename. ``action`` tells whether one was
     ``kept``, ``added`` or ``not_found``.
     """
+    require_remap(background_remap)
     shards = open_tree(spark, source, apart_from=Folder(output)).where(is_shard())
     is_complete = feat.bytes_value(feat.BG_IMAGE).isNotNull()
     wanted = F.when(~is_complete, remapped_path(background_remap, feat.text_value(feat.FILENAME)))

@@ -13,13 +13,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardwright.defaults import DEFAULT_SEED
 from shardwright.functions import paths
 from shardwright.functions.class_filters import class_ranges
 from shardwright.functions.features import constant_entries
 from shardwright.operators.inspection import inspect_images
 from shardwright.operators.joins import lookup, salted_join
 from shardwright.operators.numbering import assign_shards, number_shuffled
-from shardwright.operators.sampling import DEFAULT_SEED, balance_classes, interleave_classes
+from shardwright.operators.sampling import balance_classes, interleave_classes
 from shardwright.operators.selection import classes_in_ranges, path_passes
 from shardwright.plans.merge import MergeOptions, fetch_first_record
 from shardwright.plans.pack import SHARD_SUFFIX, PackOptions, load_examples

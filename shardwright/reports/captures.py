@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shardwright.defaults import BACKGROUND_MARK, DEFAULT_REMAP
 from shardwright.formats import jpeg
 from shardwright.functions import paths
 from shardwright.operators import images
-from shardwright.operators.inspection import BACKGROUND_MARK, DEFAULT_REMAP
 from shardwright.operators.selection import mirror_paths, path_passes
 from shardwright.scratch import materialize
 from shardwright.sources.trees import FileTree
@@ -49,11 +49,8 @@ def background_coverage(
     Each counts as its own background, as lacking one, as having a broken one, one of another size,
     or as paired. Orphans are JPEG files named like a background that no image leads to.
     """
-    files = materialize(
-        jpeg_headers(tree).selectExpr(
-            "rel_path", "folder", "outcome", "struct(width, height) AS size"
-        )
-    )
+    paths.require_remap(remap)
+    files = materialize(jpeg_headers(tree))
     foregrounds = files.where(F.expr("outcome = 'ok'") & path_passes("", exclude))
     pairs = foregrounds.alias("fg").join(
         files.alias("bg"), paths.remapped_path(remap, "fg.rel_path") == F.col("bg.rel_path"), "full"
@@ -63,7 +60,7 @@ def background_coverage(
                 WHEN fg.rel_path = bg.rel_path THEN 'self'
                 WHEN coalesce(bg.outcome, 'no_content') = 'no_content' THEN 'missing'
                 WHEN bg.outcome != 'ok' THEN 'broken'
-                WHEN fg.size != bg.size THEN 'other_size'
+                WHEN fg.width != bg.width OR fg.height != bg.height THEN 'other_size'
                 ELSE 'paired' END"""
     )
     is_orphan = F.isnull("fg.rel_path") & F.contains("bg.rel_path", F.lit(remap.partition(":")[2]))

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shardwright.defaults import DEFAULT_QUOTA
 from shardwright.functions import features as feat
 from shardwright.functions.paths import top_folder
-from shardwright.operators.sampling import DEFAULT_QUOTA
 from shardwright.plans.split import numbered_files
 from shardwright.sources.records import FRAME_KEY, read_examples, read_frames
 from shardwright.sources.trees import FileTree, scan_class_dirs

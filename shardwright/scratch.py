@@ -44,6 +44,13 @@ def new_folder(spark: SparkSession, purpose: str) -> Folder:
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+def folder_until_exit(spark: SparkSession, purpose: str) -> Folder:
+    """A :func:`new_folder` that is removed when the process ends."""
+    folder = new_folder(spark, purpose)
+    _made_by_process.append(folder)
+    return folder
+
+
 def read_parquet(spark: SparkSession, schema: StructType | str, *locations: Location) -> DataFrame:
     """Read Parquet of a known schema, which saves the job that would infer it."""
     return spark.read.schema(schema).parquet(*(Folder(each).glob for each in locations))

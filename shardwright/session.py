@@ -17,7 +17,10 @@ WIDE_ROW_SETTINGS = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Settings from ``conf`` or ``spark-submit`` win over the defaults."""
+    """Start or join a session, filling in :data:`WIDE_ROW_SETTINGS` where they are unset.
+
+    Spark's web page stays off unless ``conf`` turns it on.
+    """
     builder = SparkSession.builder.appName("shardwright").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)

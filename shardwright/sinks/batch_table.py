@@ -42,11 +42,9 @@ class BatchTable:
 
     def _commits(self, before: int | None = None) -> list[_Commit]:
         """The batches that make up the table: the last snapshot and those after it."""
-        names = [
-            entry.rel_path for entry in self._markers.entries()
-        ] if self._markers.exists() else []
+        markers = self._markers.entries() if self._markers.exists() else []
         commits = []
-        for name in sorted(name for name in names if name[0].isdigit()):
+        for name in sorted(marker.rel_path for marker in markers if not marker.is_folder):
             number, kind, _ = name.split("-")
             commit = _Commit(int(number), kind == "snapshot", name)
             if before is None or commit.batch_id < before:
@@ -76,7 +74,10 @@ class BatchTable:
         return latest.select(*self._key, "row.*").select(self._schema.names)
 
     def apply(self, batch_id: int, rows: DataFrame) -> bool:
-        """Add or replace rows as batch ``batch_id``. Returns False if that was already done."""
+        """Add or replace rows as batch ``batch_id``. Returns False if that was already done.
+
+        Columns are matched by name: others are dropped, and missing ones are null.
+        """
         commits = self._commits()
         if commits and commits[-1].batch_id >= batch_id:
             return False

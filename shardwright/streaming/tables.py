@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardwright.defaults import BACKGROUND_MARK, DEFAULT_QUOTA, DEFAULT_REMAP, DEFAULT_SEED
 from shardwright.functions import paths
 from shardwright.operators import sampling
 from shardwright.operators.images import probe_jpeg
-from shardwright.operators.inspection import BACKGROUND_MARK, DEFAULT_REMAP, inspect_images
+from shardwright.operators.inspection import inspect_images
 from shardwright.operators.joins import salted_join
 from shardwright.operators.numbering import require_positive
 from shardwright.operators.selection import path_passes
@@ -66,6 +67,7 @@ class BackgroundPairStream(_UpsertStream):
         remap: str = DEFAULT_REMAP,
         exclude: str | None = BACKGROUND_MARK,
     ):
+        paths.require_remap(remap)
         schema = "rel_path string, image_md5 string, bg_filename string, bg_md5 string"
         super().__init__(spark, state, schema, ["rel_path"])
         self._remap = remap
@@ -77,29 +79,20 @@ class BackgroundPairStream(_UpsertStream):
         Every file offers itself there, and every image asks there. A group holds just the few paths
         that the remap sends to one name, and both aggregates ignore repeats.
         """
-        digested = arrivals.where("content IS NOT NULL").selectExpr(
-            "rel_path", "md5(content) AS md5", "content"
-        )
-        is_image = F.expr("outcome = 'ok'") & paths.has_extension(paths.JPEG_EXTENSIONS)
-        asks = is_image & path_passes("", self._exclude)
-        target = paths.remapped_path(self._remap)
-        roles = probe_jpeg(digested).withColumn(
-            "asks", F.explode(F.array_distinct(F.array(F.lit(False), asks)))
-        )
-        meeting_place = F.coalesce(F.when(F.col("asks"), target), "rel_path").alias("place")
-        image = F.struct("rel_path", F.col("md5").alias("image_md5"), target.alias("target"))
+        present = arrivals.where("content IS NOT NULL")
+        files = probe_jpeg(present.selectExpr("rel_path", "md5(content) AS digest", "content"))
+        is_jpeg = F.expr("outcome = 'ok'") & paths.has_extension(paths.JPEG_EXTENSIONS)
+        target = F.when(is_jpeg & path_passes("", self._exclude), paths.remapped_path(self._remap))
+        offer_and_request = """stack(2, rel_path, digest, NULL,
+                                        target, NULL, struct(rel_path, digest AS image_md5))"""
         return (
-            roles.groupBy(meeting_place)
-            .agg(
-                F.collect_set(F.when(F.col("asks"), image)).alias("images"),
-                F.expr("max(if(asks, NULL, md5)) AS offered"),
-            )
-            .select(F.inline("images"), "offered")
+            files.withColumn("target", target)
+            .selectExpr(f"{offer_and_request} AS (place, offer, request)")
+            .where("place IS NOT NULL")
+            .groupBy("place")
+            .agg(F.max("offer").alias("bg_md5"), F.collect_set("request").alias("images"))
             .selectExpr(
-                "rel_path",
-                "image_md5",
-                "if(offered IS NULL, NULL, target) AS bg_filename",
-                "if(target IS NULL, NULL, offered) AS bg_md5",
+                "inline(images)", "if(bg_md5 IS NULL, NULL, place) AS bg_filename", "bg_md5"
             )
         )
 
@@ -117,8 +110,8 @@ class ClassSampleStream(StreamingJob):
         self,
         spark: SparkSession,
         state: Location,
-        quota: int = sampling.DEFAULT_QUOTA,
-        seed: int = sampling.DEFAULT_SEED,
+        quota: int = DEFAULT_QUOTA,
+        seed: int = DEFAULT_SEED,
     ):
         require_positive(quota=quota)
         super().__init__(spark, state)

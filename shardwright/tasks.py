@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shardwright.scratch import new_folder
+from shardwright.scratch import folder_until_exit
 from shardwright.session import is_local
 from shardwright.storage import Folder, publishing
 
@@ -45,7 +45,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as bundle:
             for name, source in _modules(resources.files(__package__), __package__):
                 bundle.writestr(name, source)
-        folder, name = new_folder(spark, "code"), f"{__package__}-tasks.zip"
+        folder, name = folder_until_exit(spark, "code"), f"{__package__}-tasks.zip"
         with publishing(folder) as publisher:
             publisher.put(name, archive.getvalue())
         context.addPyFile(str(folder / name))
@@ -139,7 +139,7 @@ def values_of(column: pa.Array) -> list:
 
 
 def sized_batches(inputs: pa.RecordBatch, results: Iterable[tuple[int, int, tuple]]):
-    """Gather ``(input place, bytes, new values)`` rows into output for :func:`map_batches`."""
+    """Gather ``(input place, bytes, new values)`` rows into output for a :class:`BatchStep`."""
     places, rows, total = [], [], 0
     for place, size, row in results:
         places.append(place)
