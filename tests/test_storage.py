@@ -1,6 +1,7 @@
 """Locations, atomic publishing, scratch tables and the batch table."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyarrow import fs
@@ -78,12 +79,21 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not file.parent.exists()
 
 
-def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
+def session(master, **settings):
+    """Just enough of a session to choose a shared folder."""
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: chosen[-1]
+    )
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
+def test_only_a_local_session_may_leave_out_the_shared_folder():
+    named = session("yarn", **{"spark.checkpoint.dir": "gs://bucket/scratch"})
+    assert scratch.shared_folder(named).uri == "gs://bucket/scratch"
+    assert scratch.shared_folder(session("local[2]")).exists()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(spark)
+        scratch.shared_folder(session("yarn"))
 
 
 def test_batches_apply_once_and_survive_snapshots(spark, output, monkeypatch):
