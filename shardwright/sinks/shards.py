@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+import io
+import math
+from collections.abc import Iterator
+from functools import partial
 from itertools import repeat
 
 import pyarrow as pa
@@ -15,11 +18,13 @@ from shardwright.operators.examples import encode_examples
 from shardwright.scratch import materialize
 from shardwright.session import task_count
 from shardwright.storage import Location, Publisher, publishing
-from shardwright.tasks import Batches, BatchStep, map_steps, values_of
+from shardwright.tasks import Batches, BatchStep, map_steps, row_step, values_of
 
 PLACE_COLUMNS = "pos bigint, shard_offset bigint, record_length bigint"
 
 _PAYLOADS = ("frame", "record", "features")
+_HELD = "_held array<struct<draft: string, rel_path: string>>"
+_BYTES_IN_MEMORY = 16 << 20
 
 
 def write_tfrecords(rows: DataFrame, output: Location) -> DataFrame:
@@ -53,21 +58,48 @@ def write_arranged(rows: DataFrame, output: Location) -> DataFrame:
 
     Rows with a null record take no place. The result gives each written record's true ``pos``,
     its ``shard_offset`` and its ``record_length``.
+
+    A shard is published as soon as the next one begins. A task's last shard has to wait until the
+    task has succeeded, because the loss of its executor looks just like the end of its input.
     """
     payload = next((name for name in _PAYLOADS if name in rows.columns), None)
-    has_manifest = "source" in rows.columns
+    run = encode_examples if payload == "features" else map_steps
     with publishing(output) as publisher:
-
-        def write(batches: Batches):
-            with _ShardWriter(publisher, payload is not None, has_manifest) as writer:
-                for batch in batches:
-                    shards, order = values_of(batch["shard"]), values_of(batch["pos"])
-                    frames = _frames(batch) if payload else repeat(None)
-                    sources = values_of(batch["source"]) if has_manifest else repeat(None)
-                    yield batch, list(zip(*map(writer.add, shards, order, frames, sources)))
-
-        run = encode_examples if payload == "features" else map_steps
-        return materialize(run(rows, BatchStep(write, PLACE_COLUMNS, drop=_PAYLOADS)))
+        write = partial(_write_shards, publisher, payload is not None, "source" in rows.columns)
+        written = materialize(run(rows, BatchStep(write, f"{PLACE_COLUMNS}, {_HELD}", _PAYLOADS)))
+        release = row_step(partial(_release, publisher), ["_held"])
+        held = written.where("_held IS NOT NULL").select("_held")
+        map_steps(held, release).write.format("noop").mode("append").save()
+    return written.where("_held IS NULL").drop("_held")
+
+
+def _write_shards(publisher: Publisher, has_records: bool, has_manifest: bool, batches: Batches):
+    """Yield each row's place, and finally one more row with the drafts of the last shard."""
+    shard = None
+    for batch in batches:
+        frames = _frames(batch) if has_records else repeat(b"")
+        sources = values_of(batch["source"]) if has_manifest else repeat(None)
+        names, orders, places = values_of(batch["shard"]), values_of(batch["pos"]), []
+        for name, order, frame, source in zip(names, orders, frames, sources):
+            if frame is None:
+                places.append((None, None, None))
+                continue
+            if shard is None or shard.name != name:
+                if shard is not None:
+                    shard.publish()
+                shard = _OpenShard(publisher, name, has_manifest)
+            places.append(shard.add(order, frame, source))
+        yield batch, [*zip(*places), [None] * len(batch)]
+    if shard is not None:
+        yield batch[:1], [[None], [None], [None], [shard.close()]]
+
+
+def _release(publisher: Publisher, held: list[dict]):
+    for file in held:
+        # A retry finds that some drafts have been published already.
+        if not publisher.is_published(**file):
+            publisher.publish(**file)
+    yield ()
 
 
 def _frames(batch: pa.RecordBatch) -> list[bytes | None]:
@@ -76,43 +108,50 @@ def _frames(batch: pa.RecordBatch) -> list[bytes | None]:
     return tfrecord.frame_records(values_of(batch["record"]))
 
 
-class _ShardWriter(ExitStack):
-    """Streams the rows of one task into one shard after another."""
+class _OpenShard:
+    """A shard being written. A small one stays in memory, and so can be uploaded in one request."""
 
-    def __init__(self, publisher: Publisher, has_records: bool, has_manifest: bool):
-        super().__init__()
+    def __init__(self, publisher: Publisher, name: str, has_manifest: bool):
+        self.name = name
         self._publisher = publisher
-        self._has_records = has_records
-        self._has_manifest = has_manifest
-        self._shard = self._stream = self._last_order = None
-        self._sources: list[str | None] = []
-        self._size = 0
-
-    def add(self, shard: str, order: int, frame: bytes | None, source: str | None) -> tuple:
-        if self._has_records and frame is None:
-            return None, None, None
-        if shard != self._shard:
-            self._start(shard)
-        elif order <= self._last_order:
-            raise ValueError(f"places in shard {shard!r} repeat or are out of order")
-        self._last_order = order
-        self._sources.append(source)
-        if not self._has_records:
-            return len(self._sources) - 1, None, None
+        self._sources: list[str | None] | None = [] if has_manifest else None
+        self._draft, self._stream = None, io.BytesIO()
+        self._count = self._size = 0
+        self._last_order = -math.inf
+
+    def add(self, order: int, frame: bytes, source: str | None) -> tuple[int, int, int | None]:
+        """Append a frame and return its position, offset and record length."""
+        if order <= self._last_order:
+            raise ValueError(f"places in shard {self.name!r} repeat or are out of order")
+        place = self._count, self._size, len(frame) - tfrecord.FRAMING_BYTES if frame else None
+        self._count, self._size, self._last_order = self._count + 1, self._size + len(frame), order
+        if self._sources is not None:
+            self._sources.append(source)
+        if self._size > _BYTES_IN_MEMORY and self._draft is None:
+            so_far = self._stream.getvalue()
+            self._draft, self._stream = self._publisher.new_draft()
+            self._stream.write(so_far)
         self._stream.write(frame)
-        self._size += len(frame)
-        return len(self._sources) - 1, self._size - len(frame), len(frame) - tfrecord.FRAMING_BYTES
-
-    def _start(self, shard: str) -> None:
-        self.close()
-        self._shard, self._sources, self._size = shard, [], 0
-        # The stack unwinds in reverse, so a manifest appears only after its shard.
-        if self._has_manifest:
-            self.push(self._publish_manifest)
-        if self._has_records:
-            self._stream = self.enter_context(self._publisher.open(shard))
-
-    def _publish_manifest(self, error_type, _error, _traceback) -> None:
-        if error_type is None:
-            text = manifest.render(self._shard, self._sources)
-            self._publisher.put(manifest.path_for(self._shard), text)
+        return place
+
+    def _files_in_memory(self) -> Iterator[tuple[str, bytes]]:
+        if self._draft is None and self._size:
+            yield self.name, self._stream.getvalue()
+        if self._sources is not None:
+            yield manifest.path_for(self.name), manifest.render(self.name, self._sources)
+
+    def publish(self) -> None:
+        """Publish the shard, and then its manifest."""
+        if self._draft is not None:
+            self._stream.close()
+            self._publisher.publish(self._draft, self.name)
+        for rel_path, content in self._files_in_memory():
+            self._publisher.put(rel_path, content)
+
+    def close(self) -> list[tuple[str, str]]:
+        """Leave both as drafts, and return these with their paths in the order to publish them."""
+        drafts = [(self._publisher.draft_of(data), path) for path, data in self._files_in_memory()]
+        if self._draft is not None:
+            self._stream.close()
+            drafts.insert(0, (self._draft, self.name))
+        return drafts

@@ -20,7 +20,7 @@ from urllib.parse import quote
 
 from pyarrow import fs
 
-_REMOTE = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*)://([^/]*)(.*)", re.DOTALL)
+_REMOTE = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?=/)(?://([^/]*))?(.*)", re.DOTALL)
 _FILE_SCHEME = re.compile(r"\Afile:(//(?=/))?", re.IGNORECASE)
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 _WRITE_BUFFER = 1 << 18
@@ -52,7 +52,7 @@ class Folder:
         remote = _REMOTE.fullmatch(text)
         self.is_mounted = remote is None
         if remote:
-            self._origin = f"{remote[1].lower()}://{remote[2]}"
+            self._origin = f"{remote[1].lower()}://{remote[2] or ''}"
             self._path = "".join(f"/{part}" for part in remote[3].split("/") if part)
         else:
             self._origin, self._path = "file://", os.path.abspath(text)
@@ -103,9 +103,9 @@ class Folder:
 
     def entries(self, rel_path: str = "") -> Iterator[Entry]:
         """List the files and folders directly inside ``rel_path``, hidden and empty ones too."""
-        return self._mounted_entries(
-            rel_path
-        ) if self.is_mounted else self._remote_entries(rel_path)
+        if self.is_mounted:
+            return self._mounted_entries(rel_path)
+        return self._remote_entries(rel_path)
 
     def _mounted_entries(self, parent: str) -> Iterator[Entry]:
         with os.scandir(self.path(parent).encode()) as items:
@@ -152,11 +152,10 @@ class Folder:
 
     def staging_parent(self) -> Folder:
         """Where unfinished files wait: beside this folder if they can be moved in from there."""
+        if not self.is_mounted or os.path.ismount(self._path) or os.path.islink(self._path):
+            return self
         parent = posixpath.dirname(self._path)
-        movable = self.is_mounted and not (
-            os.path.ismount(self._path) or os.path.islink(self._path)
-        )
-        return Folder(parent) if movable and os.access(parent, os.W_OK) else self
+        return Folder(parent) if os.access(parent, os.W_OK) else self
 
 
 Location = str | os.PathLike | Folder
@@ -178,24 +177,38 @@ class Publisher:
         return type(self), (self._output, self._staging)
 
     @cached_property
-    def _own_drafts(self) -> str:
-        folder = self._staging.path(uuid.uuid4().hex)
-        self._staging.filesystem.create_dir(folder)
-        return folder
+    def _own_folder(self) -> str:
+        name = uuid.uuid4().hex
+        self._staging.filesystem.create_dir(self._staging.path(name))
+        return name
 
     def put(self, rel_path: str, content: bytes) -> None:
         """Publish a file whose bytes are all at hand. An object store needs no draft for that."""
-        is_atomic = self._output.is_object_store
-        with self._create(self._target(rel_path)) if is_atomic else self.open(rel_path) as stream:
+        if self._output.is_object_store:
+            with self._create(self._target(rel_path)) as stream:
+                stream.write(content)
+        else:
+            self.publish(self.draft_of(content), rel_path)
+
+    def new_draft(self) -> tuple[str, BinaryIO]:
+        """The name and open stream of a file that stays out of sight until it is published."""
+        draft = f"{self._own_folder}/{next(self._serials)}.part"
+        return draft, self._create(self._staging.path(draft))
+
+    def draft_of(self, content: bytes) -> str:
+        draft, stream = self.new_draft()
+        with stream:
             stream.write(content)
+        return draft
+
+    def is_published(self, draft: str, rel_path: str) -> bool:
+        paths = [self._staging.path(draft), self._target(rel_path)]
+        at_source, at_target = self._output.filesystem.get_file_info(paths)
+        return at_target.is_file and not at_source.is_file
 
-    @contextmanager
-    def open(self, rel_path: str) -> Iterator[BinaryIO]:
-        """Write a file piece by piece; it is published only if the block ends without an error."""
-        target, draft = self._target(rel_path), f"{self._own_drafts}/{next(self._serials)}.part"
-        with self._create(draft) as stream:
-            yield stream
-        self._move(draft, target)
+    def publish(self, draft: str, rel_path: str) -> None:
+        """Move a closed draft into place. Any task may do that, not only the one that wrote it."""
+        self._move(self._staging.path(draft), self._target(rel_path))
 
     def _target(self, rel_path: str) -> str:
         if not _is_plain(rel_path):

@@ -131,9 +131,8 @@ def _first_of_each(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
 
 def values_of(column: pa.Array) -> list:
     """Like ``to_pylist``, but much faster for the text, bytes and numbers that helpers take."""
-    if column.type in (pa.string(), pa.binary()) or (
-        column.type == pa.int64() and not column.null_count
-    ):
+    is_whole_numbers = column.type == pa.int64() and not column.null_count
+    if is_whole_numbers or column.type in (pa.string(), pa.binary()):
         return column.to_numpy(zero_copy_only=False).tolist()
     return column.to_pylist()
 

@@ -87,3 +87,31 @@ def test_a_task_that_dies_inside_a_shard_is_retried_without_a_trace(spark, tmp_p
     records = [b"%d" % number * 1000 for number in range(400)]
     shards = {f"out/{n}": b"".join(map(plain.frame, records[10 * n :][:10])) for n in range(40)}
     assert read_tree(tmp_path) == shards
+
+
+def test_the_end_of_its_input_alone_does_not_make_a_task_publish(spark, output, monkeypatch):
+    def run_tasks_then_fail(rows):
+        rows.collect()
+        raise InterruptedError
+
+    monkeypatch.setattr("shardwright.sinks.shards.materialize", run_tasks_then_fail)
+    rows = spark.range(6, numPartitions=1).selectExpr(
+        "string(id div 2) AS shard", "id AS pos", "X'00' AS record", "'a' AS source"
+    )
+
+    with pytest.raises(InterruptedError):
+        write_arranged(rows, output)
+
+    assert sorted(read_tree(output)) == ["0", "0.metadata", "1", "1.metadata"]
+
+
+def test_shards_too_large_to_hold_in_memory_are_written_whole(spark, output):
+    rows = spark.range(6, numPartitions=1).selectExpr(
+        "string(id div 3) AS shard", "id AS pos", "binary(repeat(id, 6 << 20)) AS frame"
+    )
+
+    write_arranged(rows, output)
+
+    frames = [b"%d" % number * (6 << 20) for number in range(6)]
+    digests = {name: plain.md5(content) for name, content in read_tree(output).items()}
+    assert digests == {"0": plain.md5(b"".join(frames[:3])), "1": plain.md5(b"".join(frames[3:]))}

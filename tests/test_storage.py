@@ -19,6 +19,7 @@ from tests.samples import read_tree
         ("GS://bucket//a/b/", "gs://bucket/a/b"),
         ("s3a://bucket", "s3a://bucket"),
         ("hdfs:///a b/%20", "hdfs:///a b/%20"),
+        ("hdfs:/scratch", "hdfs:///scratch"),
         ("file:/data/./x/", "file:///data/x"),
         ("file:///data/a%20", "file:///data/a%20"),
         (Path("/data"), "file:///data"),
@@ -34,12 +35,10 @@ def test_a_location_is_required(location):
         Folder(location)
 
 
-def test_a_failed_write_leaves_the_old_file_and_no_litter(tmp_path):
+def test_an_abandoned_draft_leaves_the_old_file_and_no_litter(tmp_path):
     with publishing(tmp_path / "out") as publisher:
         publisher.put("a/b.gz", b"old")
-        with pytest.raises(InterruptedError), publisher.open("a/b.gz") as stream:
-            stream.write(b"half of the new")
-            raise InterruptedError
+        publisher.draft_of(b"half of the new")
         assert read_tree(tmp_path / "out") == {"a/b.gz": b"old"}
     assert list(tmp_path.iterdir()) == [tmp_path / "out"]
 
@@ -52,7 +51,8 @@ def test_paths_cannot_leave_their_root(tmp_path, path):
     assert Folder(tmp_path / "root").read(path) is None
 
 
-def test_remote_locations_go_through_their_file_system(tmp_path, monkeypatch):
+@pytest.mark.parametrize("is_object_store", [False, True])
+def test_remote_locations_go_through_their_file_system(tmp_path, monkeypatch, is_object_store):
     class StandIn:
         @staticmethod
         def from_uri(uri):
@@ -61,6 +61,10 @@ def test_remote_locations_go_through_their_file_system(tmp_path, monkeypatch):
             ), uri.partition("://")[2]
 
     monkeypatch.setattr(fs, "FileSystem", StandIn)
+    monkeypatch.setattr(Folder, "is_object_store", is_object_store)
+    if is_object_store:
+        # An object store needs no folders, but the stand-in does.
+        (tmp_path / "bucket/data/a").mkdir(parents=True)
     bucket = Folder("gs://bucket/data")
     with publishing(bucket) as publisher:
         publisher.put("a/.b.gz", b"12345")
