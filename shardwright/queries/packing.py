@@ -37,11 +37,9 @@ def images_to_tfrecords(
     images = load_tree(spark, tables, "image_files")
     result = pack.images_to_tfrecords(spark, images, output, TRAINING_SHARDS)
     width, height, image_md5 = packed_image_columns()
-    label = feat.int64_value(feat.LABEL).alias("label")
+    outcome, label = F.lit("packed").alias("outcome"), feat.int64_value(feat.LABEL).alias("label")
     packed = read_back(result.written, output).select(
-        "rel_path", F.lit("packed").alias(
-            "outcome"
-        ), width, height, label, image_md5, "shard", "pos"
+        "rel_path", outcome, width, height, label, image_md5, "shard", "pos"
     )
     faulty = result.report.outcomes.where("outcome IN ('no_content', 'unreadable')")
     unreadable = faulty.selectExpr("rel_path", "'unreadable' AS outcome")
@@ -55,9 +53,8 @@ def images_to_tfrecords_with_backgrounds(
     output = output_folder(spark, output)
     arguments = ["rig=old", "rig=a=b", "draft", "image/format=JPG"]
     options = replace(TRAINING_SHARDS, include_background=True, extra_args=arguments)
-    result = pack.images_to_tfrecords(
-        spark, load_tree(spark, tables, "image_files"), output, options
-    )
+    images = load_tree(spark, tables, "image_files")
+    result = pack.images_to_tfrecords(spark, images, output, options)
     return read_back(result.written, output).select(
         "rel_path",
         F.md5(feat.bytes_value(feat.IMAGE)).alias("image_md5"),
@@ -92,9 +89,8 @@ def pack_all_runs(spark: SparkSession, tables: str, output: Location | None = No
 def pack_new_images(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
     """Pack the images that no manifest of the shard tree lists. A row per written record."""
     output = output_folder(spark, output)
-    images, shards = load_tree(spark, tables, "image_files"), load_tree(
-        spark, tables, "shard_files"
-    )
+    images = load_tree(spark, tables, "image_files")
+    shards = load_tree(spark, tables, "shard_files")
     options = replace(TRAINING_SHARDS, prefix="new-")
     written = pack.pack_new_images(spark, images, output, shards, options).written
     return read_back(written, output).select("rel_path", *packed_image_columns(), "shard", "pos")

@@ -47,12 +47,10 @@ def compact_shards(spark: SparkSession, tables: str, output: Location | None = N
     output, tree = output_folder(spark, output), load_tree(spark, tables, "shard_files")
     written = rewrite.compact_shards(spark, tree, output, SHARD_SIZE, prefix="all-").written
     files = describe_shards(written, output)
-    manifests = read_files(
-        files.withColumn("manifest", manifest_path("shard")), output, "manifest", "text"
-    )
-    sources = F.regexp_replace(
-        F.col("text").cast("string"), r"\A" + r"[^\n]*\n" * OPENING_LINES, ""
-    )
+    named = files.withColumn("manifest", manifest_path("shard"))
+    manifests = read_files(named, output, "manifest", "text")
+    opening = r"\A" + r"[^\n]*\n" * OPENING_LINES
+    sources = F.regexp_replace(F.col("text").cast("string"), opening, "")
     return manifests.select(*files.columns, F.md5(sources).alias("sources_md5"))
 
 

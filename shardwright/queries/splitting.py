@@ -82,9 +82,8 @@ def append_to_class_dirs(
 ) -> DataFrame:
     """Split the shard tree into files numbered on from those of the class tree."""
     output = output_folder(spark, output)
-    shards, classes = load_tree(spark, tables, "shard_files"), load_tree(
-        spark, tables, "class_files"
-    )
+    shards = load_tree(spark, tables, "shard_files")
+    classes = load_tree(spark, tables, "class_files")
     result = split.append_to_class_dirs(
         spark, shards, output / "classes", output / "state", existing=classes
     )

@@ -70,9 +70,8 @@ def test_refresh_jpeg_tree(spark, data, output, tmp_path):
     }
     for out, upload in data.newest_uploads.items():
         action = "updated" if out in sources else "inserted"
-        sources[out] = action, upload["rel_path"], upload["upload_id"], plain.hdr_pixels(
-            upload["content"]
-        )
+        picture = plain.hdr_pixels(upload["content"])
+        sources[out] = action, upload["rel_path"], upload["upload_id"], picture
     expected = [
         (out, *source, *picture.shape[1::-1], float(plain.levels(picture).mean()))
         for out, (*source, picture) in sources.items()

@@ -86,16 +86,9 @@ def test_walking_finds_the_same_frames_after_any_cut_or_flip():
         for content in (whole[:at], samples.flipped(whole, at)):
             spans = list(tfrecord.walk_bytes(content))
             assert spans == list(tfrecord.walk_file(io.BytesIO(content), len(content)))
-            states = [
-                (
-                    start,
-                    damage or (
-                        "intact" if tfrecord.verify([content[start:end]])[0] else "bad_data"
-                    ),
-                )
-                for start, end, damage in spans
-            ]
-            assert states == [each[:2] for each in plain.frames(content)]
+            for (start, end, damage), expected in zip(spans, plain.frames(content), strict=True):
+                state = "intact" if tfrecord.verify([content[start:end]])[0] else "bad_data"
+                assert (start, damage or state) == expected[:2]
 
 
 @pytest.mark.parametrize(

@@ -46,11 +46,10 @@ def deliver(spark, data, tmp_path, monkeypatch):
             if batch_id == 1:
                 raise InterruptedError("stopped on purpose")
 
-        with monkeypatch.context() as patch, pytest.raises(
-            StreamingQueryException, match="on purpose"
-        ):
+        with monkeypatch.context() as patch:
             patch.setattr(job, "handle", handle_then_crash)
-            job.start(arrivals).awaitTermination()
+            with pytest.raises(StreamingQueryException, match="on purpose"):
+                job.start(arrivals).awaitTermination()
         job.start(arrivals).awaitTermination()
         return job.results()
 
@@ -128,9 +127,8 @@ def test_arrival_report_stream(spark, data, state, deliver):
             "no_content": row["content"] is None,
             "unreadable": not plain.jpeg_header(row["content"]),
         }
-        return row["modified_at"].date(), row["folder"] or "", next(
-            filter(faults.get, faults), "ok"
-        )
+        outcome = next(filter(faults.get, faults), "ok")
+        return row["modified_at"].date(), row["folder"] or "", outcome
 
     groups = group(data.listing("image_files").values(), key)
     expected = [
