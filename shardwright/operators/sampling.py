@@ -72,6 +72,7 @@ def balance_classes(
     last_epoch = whole_quotient(wanted - 1, F.col("class_size"))
     tickets = _once_per_epoch(contenders, group, key, last_epoch, quota)
     order = ticket(F.col("epoch"))
+    # What is left of a class is bounded by the quota, so only a high quota needs buckets.
     bucket = hash_bucket(order, bucket_count(rows)) if quota > DRAWS_PER_TASK else None
     ranked = running_totals(tickets, {"_rank": F.lit(1)}, [order, *key], [*group, "epoch"], bucket)
     draws = ranked.withColumn("draw_idx", F.expr("epoch * class_size + _rank"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shardwright.operators.joins import lookup
 from shardwright.scratch import read_parquet
 from shardwright.storage import Folder, Location, publishing
 
@@ -66,7 +67,7 @@ class BatchTable:
             return self._spark.range(1).select(nulls).limit(0)
         rows = read_parquet(self._spark, self._schema, *folders)
         if matching is not None:
-            rows = rows.join(matching.select(self._key).distinct(), self._key, "semi")
+            rows = lookup(rows, matching.select(self._key).distinct(), self._key, "semi")
         if not self._key or len(folders) == 1:
             return rows
         values = [name for name in self._schema.names if name not in self._key]

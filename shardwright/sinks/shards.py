@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import repeat
 
@@ -17,8 +17,8 @@ from shardwright.functions.paths import top_folder
 from shardwright.operators.examples import encode_examples
 from shardwright.scratch import materialize
 from shardwright.session import task_count
-from shardwright.storage import Location, Publisher, publishing
-from shardwright.tasks import Batches, BatchStep, map_steps, row_step, values_of
+from shardwright.storage import Folder, Location, Publisher, publishing
+from shardwright.tasks import Batches, BatchStep, file_calls, map_steps, row_step, values_of
 
 PLACE_COLUMNS = "pos bigint, shard_offset bigint, record_length bigint"
 
@@ -59,39 +59,46 @@ def write_arranged(rows: DataFrame, output: Location) -> DataFrame:
     Rows with a null record take no place. The result gives each written record's true ``pos``,
     its ``shard_offset`` and its ``record_length``.
 
-    A shard is published as soon as the next one begins. A task's last shard has to wait until the
+    A shard is published once the next one has begun. A task's last shard has to wait until the
     task has succeeded, because the loss of its executor looks just like the end of its input.
     """
     payload = next((name for name in _PAYLOADS if name in rows.columns), None)
     run = encode_examples if payload == "features" else map_steps
+    call_each = file_calls(rows.sparkSession, Folder(output))
     with publishing(output) as publisher:
-        write = partial(_write_shards, publisher, payload is not None, "source" in rows.columns)
+        open_shard = partial(_OpenShard, publisher, has_manifest="source" in rows.columns)
+        write = partial(_write_shards, open_shard, payload is not None, call_each)
         written = materialize(run(rows, BatchStep(write, f"{PLACE_COLUMNS}, {_HELD}", _PAYLOADS)))
-        release = row_step(partial(_release, publisher), ["_held"])
         held = written.where("_held IS NOT NULL").select("_held")
+        release = row_step(partial(_release, publisher), ["_held"], call_each=call_each)
         map_steps(held, release).write.format("noop").mode("append").save()
     return written.where("_held IS NULL").drop("_held")
 
 
-def _write_shards(publisher: Publisher, has_records: bool, has_manifest: bool, batches: Batches):
+def _write_shards(open_shard: Callable, has_records: bool, call_each: Callable, batches: Batches):
     """Yield each row's place, and finally one more row with the drafts of the last shard."""
-    shard = None
+    shards: list[_OpenShard] = []
     for batch in batches:
         frames = _frames(batch) if has_records else repeat(b"")
-        sources = values_of(batch["source"]) if has_manifest else repeat(None)
+        sources = values_of(batch["source"]) if "source" in batch.column_names else repeat(None)
         names, orders, places = values_of(batch["shard"]), values_of(batch["pos"]), []
         for name, order, frame, source in zip(names, orders, frames, sources):
             if frame is None:
                 places.append((None, None, None))
                 continue
-            if shard is None or shard.name != name:
-                if shard is not None:
-                    shard.publish()
-                shard = _OpenShard(publisher, name, has_manifest)
-            places.append(shard.add(order, frame, source))
+            if not shards or shards[-1].name != name:
+                shards.append(open_shard(name))
+            places.append(shards[-1].add(order, frame, source))
+        complete, shards = shards[:-1], shards[-1:]
+        list(call_each(_publish, zip(complete)))
         yield batch, [*zip(*places), [None] * len(batch)]
-    if shard is not None:
-        yield batch[:1], [[None], [None], [None], [shard.close()]]
+    for last in shards:
+        yield batch[:1], [[None], [None], [None], [last.close()]]
+
+
+def _publish(shard: _OpenShard) -> tuple:
+    shard.publish()
+    return ()
 
 
 def _release(publisher: Publisher, held: list[dict]):
