@@ -19,6 +19,7 @@ OPENING_LINES = OPENING.count("\n")
 
 
 def path_for(shard: str) -> str:
+    """Where the manifest of a shard lies."""
     return re.sub(r"(?ai)\.tfrecord\Z", "", shard) + EXTENSION
 
 

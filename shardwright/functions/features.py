@@ -88,6 +88,7 @@ def bytes_value(name: str) -> Column:
 
 
 def text_value(name: str) -> Column:
+    """The first bytes value as a string; null unless it is valid UTF-8."""
     return as_text(bytes_value(name))
 
 
@@ -103,6 +104,7 @@ def kind(feature: Column) -> Column:
 
 
 def value_count(feature: Column) -> Column:
+    """The length of an entry's list, or 0 if it has none."""
     return F.coalesce(*(F.array_size(feature[field]) for field in LIST_TYPES), F.lit(0))
 
 

@@ -26,6 +26,7 @@ def extension(path: Column | str = "rel_path") -> Column:
 
 
 def has_extension(extensions: Sequence[str], path: Column | str = "rel_path") -> Column:
+    """Whether the extension is one of these, in any ASCII case."""
     return extension(path).isin([each.lower() for each in extensions])
 
 
@@ -34,6 +35,7 @@ def with_extension(new: str, path: Column | str = "rel_path") -> Column:
 
 
 def is_shard(path: Column | str = "rel_path") -> Column:
+    """Packed shards end in ``.tfrecord``, and merged ones have no extension."""
     return has_extension(SHARD_EXTENSIONS, path)
 
 
@@ -42,6 +44,7 @@ def is_manifest(path: Column | str = "rel_path") -> Column:
 
 
 def manifest_path(shard: Column | str = "rel_path") -> Column:
+    """Where the manifest of a shard lies."""
     return F.concat(F.regexp_replace(shard, r"(?i)\.tfrecord\z", ""), F.lit(manifest.EXTENSION))
 
 
@@ -72,6 +75,7 @@ def folder_class(path: Column | str = "rel_path") -> Column:
 
 
 def class_file_path(class_id: Column | str, number: Column | str) -> Column:
+    """A sign takes one of the five places, and longer numbers are not cut: ``class_-0007``."""
     return F.format_string("class_%05d/%05d.tfrecord", class_id, number)
 
 

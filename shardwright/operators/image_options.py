@@ -48,6 +48,8 @@ _WHOLE = r"([1-9][0-9]*)"
 
 @dataclass(frozen=True)
 class ImageOptions:
+    """Checked options: the pixel steps in order, and the JPEG quality."""
+
     steps: tuple[PixelStep, ...] = ()
     quality: int = DEFAULT_QUALITY
 

@@ -17,10 +17,12 @@ from shardwright.operators.joins import lookup
 from shardwright.scratch import materialize
 from shardwright.session import task_count
 
+_MAX_BUCKETS = 1 << 16
+
 
 def bucket_count(rows: DataFrame) -> int:
-    """Enough buckets to give every task several."""
-    return 4 * task_count(rows.sparkSession)
+    """Enough buckets to give every task several, and few enough to collect a total for each."""
+    return min(4 * task_count(rows.sparkSession), _MAX_BUCKETS)
 
 
 def hash_bucket(key: Column, buckets: int) -> Column:

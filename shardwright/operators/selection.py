@@ -29,6 +29,7 @@ def path_passes(include: Column | str, exclude: Column | str | None) -> Column:
 
 
 def filter_path(files: DataFrame, include: str = "", exclude: str | None = None) -> DataFrame:
+    """Keep the files for which :func:`path_passes`."""
     return files.where(path_passes(include, exclude))
 
 

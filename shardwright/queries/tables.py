@@ -35,4 +35,5 @@ def load_tree(spark: SparkSession, tables: Location, name: str) -> TableTree:
 
 
 def output_folder(spark: SparkSession, output: Location | None) -> Folder:
+    """The given location, or a new one in the shared folder. Either way the files are kept."""
     return new_folder(spark, "output") if output is None else Folder(output)
