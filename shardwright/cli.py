@@ -153,11 +153,11 @@ def _pack(args: Namespace) -> Run:
     return _batch(args, pack.images_to_tfrecords, _options(PackOptions, args), args.resume)
 
 
-@_command("split", "--filter", "--records-per-file", "--skipped")
+@_command("split", "--filter", "--records-per-file", "--resume", "--skipped")
 def _split(args: Namespace) -> Run:
     """Split shards into one folder per class."""
     parse_class_filter(args.class_filter)
-    return _batch(args, split.split_by_class, args.class_filter, args.records_per_file)
+    return _batch(args, split.split_by_class, args.class_filter, args.records_per_file, args.resume)
 
 
 @_command("merge", *_MERGING, "--resume", "--skipped")

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwright.defaults import BACKGROUND_MARK
+from shardwright.functions.paths import HDR_EXTENSIONS
 from shardwright.operators.image_options import ImageOptions, Options
 from shardwright.operators.inspection import inspect_images
 from shardwright.operators.joins import lookup
 from shardwright.operators.numbering import number_shuffled
-from shardwright.operators.selection import path_passes
+from shardwright.operators.selection import filter_extension, mirror_paths, path_passes
 from shardwright.plans.convert import convert_in_table, hdr_to_jpeg
 from shardwright.plans.merge import MergeOptions, balanced_merge
 from shardwright.plans.pack import PackOptions, images_to_tfrecords, load_examples
@@ -20,7 +21,7 @@ from shardwright.plans.results import JobResult, Report
 from shardwright.plans.shard_plan import ShardPlan
 from shardwright.plans.split import assign_class_files, split_by_class
 from shardwright.scratch import materialize
-from shardwright.sources.trees import FolderTree, Source, open_tree
+from shardwright.sources.trees import FileTree, FolderTree, Source, open_tree, scan_files
 from shardwright.storage import Folder, Location
 
 _RECORDS_PER_WORK_SHARD = 256
@@ -34,27 +35,38 @@ def hdr_to_balanced_shards(
     work: Location,
     merge_options: MergeOptions = MergeOptions(),
     image_options: Options = (),
+    resume: bool = False,
 ) -> JobResult:
     """Convert, pack, split and merge, each job reading the files that the one before wrote.
 
     ``labels`` gives the ``class_id`` of each capture ``folder``; other folders are converted but
     not packed. The trees in between stay in ``work``, as ``jpeg``, ``packed`` and ``classes``.
     """
-    output = Folder(output)
+    output, captures = Folder(output), open_tree(spark, source)
     jpeg, packed, classes = (Folder(work) / name for name in ("jpeg", "packed", "classes"))
-    converted = hdr_to_jpeg(spark, source, jpeg, image_options)
-    listing = converted.written.selectExpr(
+    converted = hdr_to_jpeg(spark, captures, jpeg, image_options, resume)
+    jpegs = _all_converted(captures, jpeg) if resume else converted.written
+    listing = jpegs.selectExpr(
         "out_path AS rel_path", "folder", "jpeg_bytes AS size_bytes", "'ok' AS outcome"
     )
     labelled = Report.of("label", _label_by_folder(listing, labels))
     pack_options = PackOptions(shard_size=_RECORDS_PER_WORK_SHARD, image_class=None)
-    packing = images_to_tfrecords(spark, FolderTree(labelled.accepted, jpeg), packed, pack_options)
-    splitting = split_by_class(spark, packed, classes)
-    merging = balanced_merge(spark, classes, output, merge_options)
+    images = FolderTree(labelled.accepted, jpeg)
+    packing = images_to_tfrecords(spark, images, packed, pack_options, resume)
+    splitting = split_by_class(spark, packed, classes, resume=resume)
+    merging = balanced_merge(spark, classes, output, merge_options, resume)
     reports = [converted.report, labelled, packing.report, splitting.report, merging.report]
     return JobResult(merging.written, reports)
 
 
+def _all_converted(captures: FileTree, jpeg: Folder) -> DataFrame:
+    """The JPEGs of this attempt and of earlier ones, each with the ``folder`` of its capture."""
+    due = mirror_paths(filter_extension(captures.rows, HDR_EXTENSIONS))
+    folders = due.groupBy("out_path").agg(F.max_by("folder", "rel_path").alias("folder"))
+    present = scan_files(captures.spark, jpeg).names("size_bytes").toDF("out_path", "jpeg_bytes")
+    return materialize(present.join(folders, "out_path"))
+
+
 def hdr_to_tfrecords(
     spark: SparkSession,
     source: Source,

@@ -31,7 +31,7 @@ def hdr_to_jpeg(
 
     Extensions match in any case, so ``a.hdr`` and ``a.HDR`` compete for one name. The greatest
     readable path wins, and the others are reported as ``superseded``. ``resume`` passes over the
-    files whose JPEG a stopped run has written already.
+    files whose JPEG a stopped run has written already; the result covers only the others.
     """
     options, output, tree = ImageOptions.parse(options), Folder(output), open_tree(spark, source)
     if resume and not output.is_empty():

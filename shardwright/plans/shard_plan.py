@@ -68,20 +68,20 @@ def shard_manifest(places: DataFrame) -> DataFrame:
 
 
 def _finished_shards(present: FileTree, places: DataFrame) -> DataFrame:
-    """Shards whose manifest is the planned one and whose frames are all there and intact."""
-    planned = shard_manifest(places).withColumn("manifest_path", manifest_path("shard"))
-    stated = parse_manifests(present).withColumnRenamed("record_file", "shard")
+    """Shards whose frames are all there and intact, and whose manifest, if due, is as planned."""
+    if "source" in places.columns:
+        planned = shard_manifest(places).withColumn("manifest_path", manifest_path("shard"))
+        stated = parse_manifests(present).withColumnRenamed("record_file", "shard")
+        planned = planned.join(stated.hint("merge"), planned.columns, "semi")
+    else:
+        planned = places.groupBy("shard").agg(F.count("*").alias("num_files"))
     whole = (
         read_frames(present.where(is_shard()))
         .groupBy(F.col("rel_path").alias("shard"))
         .agg(F.count("*").alias("num_files"), F.expr("every(status = 'intact') AS is_whole"))
         .where("is_whole")
     )
-    return (
-        planned.join(stated.hint("merge"), planned.columns, "semi")
-        .join(whole, ["shard", "num_files"], "semi")
-        .select("shard")
-    )
+    return planned.join(whole, ["shard", "num_files"], "semi").select("shard")
 
 
 def _refuse_leftovers(present: FileTree, places: DataFrame) -> None:

@@ -30,11 +30,13 @@ def split_by_class(
     output: Location,
     class_filter: str = "",
     records_per_file: int = 1,
+    resume: bool = False,
 ) -> JobResult:
     """Copy every labelled Example that the filter keeps to ``class_<label>/<number>.tfrecord``.
 
     A class's records are numbered by source path, then place, and copied byte for byte. A merge
     reads only the first record of a file, so raise ``records_per_file`` only for other readers.
+    ``resume`` finishes a stopped run without touching the files that it completed.
     """
     require_positive(records_per_file=records_per_file)
     parse_class_filter(class_filter)
@@ -45,7 +47,7 @@ def split_by_class(
     if "excluded" in report.counts:
         shards = shards.narrow_to(report.accepted.select("rel_path").distinct())
     load = partial(fetch_frames, shards, arrange=in_shard_order if records_per_file > 1 else None)
-    return ShardPlan(places, load, [report]).publish(output)
+    return ShardPlan(places, load, [report]).publish(output, resume)
 
 
 def append_to_class_dirs(

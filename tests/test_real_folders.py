@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shardwright import tasks
-from shardwright.plans import convert, merge, pack, rewrite, split
+from shardwright.plans import chain, convert, merge, pack, rewrite, split
 from shardwright.reports.captures import jpeg_headers
 from shardwright.sinks.shards import write_tfrecords
 from shardwright.sources import listing, record_files, records
@@ -193,6 +193,22 @@ def test_resuming_a_conversion_writes_only_what_is_missing(spark, tmp_path, outp
     assert (read_tree(output), touched(output, before)) == (unbroken, {"van/day/2_rgb.jpeg"})
 
 
+def test_resuming_the_whole_chain_repairs_each_tree_and_nothing_else(spark, tmp_path):
+    source, trees = write_tree(tmp_path / "in", samples.hdr_files()), tmp_path / "trees"
+    labels = spark.sql("SELECT 'van' AS folder, 3L AS class_id")
+    arguments = spark, source, trees / "shards", labels, trees, MERGING
+    chain.hdr_to_balanced_shards(*arguments)
+    unbroken = read_tree(trees)
+    lost = {"jpeg/van/day/1_rgb.jpeg", "classes/class_00003/00001.tfrecord"}
+    for path in lost:
+        (trees / path).unlink()
+    before = stamps(trees)
+
+    chain.hdr_to_balanced_shards(*arguments, resume=True)
+
+    assert (read_tree(trees), touched(trees, before)) == (unbroken, lost)
+
+
 def test_uploads_touch_only_their_files_and_only_once(spark, tmp_path, output):
     tree = convert.JpegTree(spark, output, tmp_path / "state")
     tree.convert(write_tree(tmp_path / "in", samples.hdr_files()))
