@@ -13,7 +13,11 @@ BROADCAST_BYTES = 64 << 20
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SALT = 2000
 
+# The most 64-bit words in a Bloom filter. It prunes well up to about ten keys a word.
+BLOOM_WORDS = 1 << 19
+
 _ROW_OVERHEAD_BYTES = 64
+_BLOOM_BITS_PER_KEY = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -23,6 +27,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
+def prefilter(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, nearly all rows that have no partner in ``keys``.
+
+    The keys are folded into a Bloom filter, a table of at most :data:`BLOOM_WORDS` rows whatever
+    their number. No row with a partner is lost but some others pass, so an exact join must follow.
+    """
+    hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    word = F.pmod(F.shiftright(hashed, 6 * _BLOOM_BITS_PER_KEY), F.lit(BLOOM_WORDS))
+    one, bits = F.lit(1).cast("long"), F.lit(0)
+    for n in range(_BLOOM_BITS_PER_KEY):
+        place = F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", one, place))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == bloom["_word"]) & (bits.bitwiseAND(F.bitwise_not(bloom["_bits"])) == 0)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join by broadcast if ``table`` is measured to be small, and by salting otherwise.
 

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from shardwright.session import is_local
@@ -74,6 +74,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return save_table(rows, folder, spark)
 
 
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """:func:`materialize` ``rows`` and take a count or sum on the way, which saves a job."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, measure.alias("value")))
+    return table, observation.get["value"] or 0
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the intermediate tables made inside the block when it ends.

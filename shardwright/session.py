@@ -24,7 +24,11 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("shardwright").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=dict(conf or {})).getOrCreate()
+    return expect_wide_rows(builder.config(map=dict(conf or {})).getOrCreate())
+
+
+def expect_wide_rows(spark: SparkSession) -> SparkSession:
+    """Fill in :data:`WIDE_ROW_SETTINGS` on any session, keeping values that its owner chose."""
     for key, value in WIDE_ROW_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
