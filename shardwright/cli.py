@@ -23,9 +23,9 @@ from shardwright.plans.results import JobResult
 from shardwright.reports import captures, classes, dry_run, manifests, shards
 from shardwright.scratch import read_parquet, save_table, scratch_scope
 from shardwright.session import build_session
-from shardwright.sources.trees import FileTree, scan_files, scan_table
+from shardwright.sources.trees import FileTree, scan_files, scan_inventory, scan_table
 from shardwright.storage import Folder
-from shardwright.streaming.arrivals import stream_folder, stream_table
+from shardwright.streaming.arrivals import follow_folder, stream_table
 from shardwright.streaming.files import ConvertStream, PackStream, SplitStream
 
 Run = Callable[[SparkSession], None]
@@ -70,7 +70,9 @@ _ARGUMENTS = {
     "--match-largest": dict(dest="max_count", action="store_const", help="draw every file"),
     "--seed": dict(type=int, default=MergeOptions.seed),
     "--packed": dict(required=True, metavar="TREE", help="the shards and manifests so far"),
-    "--images": dict(required=True, metavar="TREE", help="where the backgrounds are"),
+    "--images": dict(required=True, metavar="TREE", help="the JPEG files that records name"),
+    "--sources": dict(metavar="TREE", help="the files that were merged (default: the input)"),
+    "--also": dict(action="append", type=Folder, default=[], help="a further root; may repeat"),
     "--runs": dict(required=True, metavar="TABLE", help="a Parquet table with one run per row"),
     "--state": dict(required=True, metavar="FOLDER", help="where progress is kept for a restart"),
     "--every": dict(metavar="INTERVAL", help='keep running, as in --every "5 minutes"'),
@@ -88,6 +90,8 @@ _commands = _parser.add_subparsers(required=True, metavar="command")
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser.parse_args(argv)
+    if args.inventory and not args.input:
+        _parser.error("--inventory needs --input, the folder whose files it lists")
     try:
         run = args.command(args)
     except ValueError as error:
@@ -104,6 +108,7 @@ def _command(name: str, *arguments: str):
         source = sub.add_mutually_exclusive_group(required=True)
         source.add_argument("--input", type=Folder, help="a folder or bucket URI")
         source.add_argument("--input-table", type=Folder, help="a Parquet table of files instead")
+        sub.add_argument("--inventory", type=Folder, help="a Parquet table that lists --input")
         sub.add_argument("--output", type=Folder, required=True, help="a folder or bucket URI")
         for argument in arguments:
             sub.add_argument(argument, **_ARGUMENTS[argument])
@@ -120,6 +125,8 @@ def _options(kind: type, args: Namespace):
 
 
 def _input(spark: SparkSession, args: Namespace) -> FileTree:
+    if args.inventory:
+        return scan_inventory(spark, args.input, args.inventory)
     return scan_files(spark, args.input) if args.input else scan_table(spark, args.input_table)
 
 
@@ -132,11 +139,16 @@ def _batch(args: Namespace, job: Callable[..., JobResult], *settings) -> Run:
     return run
 
 
-def _stream(args: Namespace, job: type, setting) -> Run:
+def _stream(args: Namespace, kind: type, setting) -> Run:
+    if args.inventory:
+        raise ValueError("an inventory is a snapshot, and cannot be followed")
+
     def run(spark: SparkSession) -> None:
-        follow = stream_folder if args.input else stream_table
-        arrivals = follow(spark, args.input or args.input_table)
-        job(spark, args.output, args.state, setting).start(arrivals, args.every).awaitTermination()
+        job = kind(spark, args.output, args.state, setting)
+        if args.input:
+            follow_folder(job, args.input, args.every, apart_from=args.output)
+        else:
+            job.start(stream_table(spark, args.input_table), args.every).awaitTermination()
 
     return run
 
@@ -185,6 +197,35 @@ def _pack_new(args: Namespace) -> Run:
     return _batch(args, pack.pack_new_images, args.packed, _options(PackOptions, args), args.resume)
 
 
+@_command("pack-roots", "--also", *_PACKING, "--resume", "--skipped")
+def _pack_roots(args: Namespace) -> Run:
+    """Pack one or more trees into one set, naming each source by its whole path."""
+
+    def job(spark: SparkSession, first: FileTree, *settings) -> JobResult:
+        roots = {str(args.input or args.input_table): first} | {str(r): r for r in args.also}
+        return pack.pack_several_roots(spark, roots, *settings)
+
+    return _batch(args, job, _options(PackOptions, args), args.resume)
+
+
+@_command("repack", "--images", "--skipped")
+def _repack(args: Namespace) -> Run:
+    """Rewrite just the shards whose source images have changed."""
+    return _batch(args, rewrite.repack_changed_images, args.images)
+
+
+@_command("replay", "--sources", "--resume", "--skipped")
+def _replay(args: Namespace) -> Run:
+    """Rebuild merged shards from their manifests."""
+    return _batch(args, merge.replay_merges, args.sources, args.resume)
+
+
+@_command("refile", "--resume", "--skipped")
+def _refile(args: Namespace) -> Run:
+    """Split a class tree again, by the label of each record."""
+    return _batch(args, split.refile_class_dirs, args.resume)
+
+
 @_command("append", "--state", "--filter", "--skipped")
 def _append(args: Namespace) -> Run:
     """Split further shards into an existing class tree."""

@@ -58,6 +58,11 @@ def record_of(frame: bytes | memoryview | None) -> bytes | memoryview | None:
     return None if frame is None else frame[HEADER_BYTES:-_FOOTER_BYTES]
 
 
+def checksum_of(frame: bytes | memoryview) -> int:
+    """The checksum that a whole frame stores for its record."""
+    return int.from_bytes(frame[-_FOOTER_BYTES:], "little")
+
+
 def verify(frames: Sequence[memoryview]) -> list[bool]:
     """Whether each whole frame's record matches its checksum."""
     footers = _footers([record_of(frame) for frame in frames])

@@ -33,6 +33,7 @@ BG_FILENAME = "image/bg_filename"
 BG_IMAGE = "image/bg_encoded"
 BG_LABEL = "image/class/bg_label"
 
+PICTURES = (IMAGE, BG_IMAGE)
 BASE_FEATURES = {
     **dict.fromkeys([COLORSPACE, FORMAT, FILENAME, IMAGE], "bytes_list"),
     **dict.fromkeys([WIDTH, HEIGHT, CHANNELS, LABEL], "int64_list"),
@@ -111,3 +112,29 @@ def value_count(feature: Column) -> Column:
 def name_count() -> Column:
     """How many different names the entries in the column ``features`` have."""
     return F.array_size(F.array_distinct("features.name"))
+
+
+def digest(content: Column) -> Column:
+    """Thirty-two bytes that stand for a picture, so that it can be compared without moving it."""
+    return F.unhex(F.sha2(content, 256))
+
+
+def with_digests(names: Sequence[str]) -> Column:
+    """The column ``features``, with the bytes of these features replaced by their digests."""
+
+    def replaced(feature: Column) -> Column:
+        digests = F.transform(feature["bytes_list"], digest)
+        is_named = feature["name"].isin(*names)
+        return F.when(is_named, feature.withField("bytes_list", digests)).otherwise(feature)
+
+    return F.transform("features", replaced)
+
+
+def fingerprint() -> Column:
+    """A hash of the column ``features`` that ignores their order and any overridden entries."""
+    last_first = F.reverse("features")
+    in_force = F.filter(
+        last_first, lambda each, n: F.array_position(last_first["name"], each["name"]) == n + 1
+    )
+    hashes = F.transform(in_force, lambda each: F.xxhash64(kind(each), each))
+    return F.xxhash64(F.sort_array(hashes))

@@ -1,6 +1,6 @@
 """Steps on a ``content`` column of image files. A bad file marks its row and never fails a task.
 
-The HDR steps take rows with the same ``rel_path`` for copies, and may leave out all but one.
+Every step gives exactly one row for each row that it gets, repeated rows included.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from shardwright.tasks import map_steps, row_step
 LUMINANCE_STEP = 1.02
 BLACK_BIN = -(1 << 15)
 
+# A task remembers this many results, so that a much repeated file is rarely decoded again.
+_RECENT_RESULTS = 4
+
 
 def probe_jpeg(files: DataFrame) -> DataFrame:
     """Replace ``content`` by what its JPEG header says.
@@ -40,32 +43,34 @@ def probe_jpeg(files: DataFrame) -> DataFrame:
     return map_steps(files, row_step(probe, ["content"], returns, drop=["content"]))
 
 
-def _map_hdr(
-    files: DataFrame, describe: Callable, returns: list[str], key: str = "rel_path"
-) -> DataFrame:
+def _map_hdr(files: DataFrame, describe: Callable, returns: list[str]) -> DataFrame:
     """Decode each file and add ``outcome`` and the ``returns`` that ``describe`` gives for it."""
-    nothing = [None] * len(returns)
+    nothing, recent = [None] * len(returns), {}
 
-    def read(content: bytes | None):
+    def outcome(content: bytes | None) -> tuple:
         if content is None:
-            yield "no_content", *nothing
-        elif (rgbe := radiance.decode(content)) is None:
-            yield "unreadable", *nothing
-        elif (values := describe(rgbe)) is None:
-            yield "unusable_size", *nothing
-        else:
-            yield "ok", *values
+            return "no_content", *nothing
+        if (rgbe := radiance.decode(content)) is None:
+            return "unreadable", *nothing
+        values = describe(rgbe)
+        return ("unusable_size", *nothing) if values is None else ("ok", *values)
+
+    def read(content: bytes | None):
+        recent[content] = row = recent.pop(content, None) or outcome(content)
+        if len(recent) > _RECENT_RESULTS:
+            del recent[next(iter(recent))]
+        yield row
 
     step = row_step(read, ["content"], ", ".join(["outcome string", *returns]), drop=["content"])
-    return map_steps(_on_all_cores(files, key), step, thin_by=key)
+    return map_steps(_on_all_cores(files), step)
 
 
-def _on_all_cores(files: DataFrame, key: str) -> DataFrame:
+def _on_all_cores(files: DataFrame) -> DataFrame:
     """Deal out an input that is too small to fill the cores by itself; pixel work is slow."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.isStreaming or 2 * files.rdd.getNumPartitions() > cores:
         return files
-    return files.dropDuplicates([key]).repartition(cores)
+    return files.repartition(cores)
 
 
 def probe_hdr(files: DataFrame) -> DataFrame:
@@ -73,12 +78,12 @@ def probe_hdr(files: DataFrame) -> DataFrame:
     return _map_hdr(files, lambda rgbe: rgbe.shape[1::-1], ["width int", "height int"])
 
 
-def convert_hdr(files: DataFrame, options: Options = (), key: str = "rel_path") -> DataFrame:
+def convert_hdr(files: DataFrame, options: Options = ()) -> DataFrame:
     """Replace HDR ``content`` by ``jpeg``, after applying the image options.
 
     Also adds ``outcome``, the size before and after the options, and ``mean_level``, the average
     8-bit value. Pixels stay inside the task. ``unusable_size`` marks a picture left empty, or with
-    a side too long for JPEG. ``key`` is the column in which copies agree.
+    a side too long for JPEG.
     """
     chosen = ImageOptions.parse(options)
 
@@ -94,7 +99,7 @@ def convert_hdr(files: DataFrame, options: Options = (), key: str = "rel_path")
         return *rgbe.shape[1::-1], *levels.shape[1::-1], mean_level, encoded
 
     sizes = ["source_width int", "source_height int", "width int", "height int"]
-    return _map_hdr(files, convert, [*sizes, "mean_level double", "jpeg binary"], key)
+    return _map_hdr(files, convert, [*sizes, "mean_level double", "jpeg binary"])
 
 
 def transform_images(files: DataFrame, options: Options, precise: bool = False) -> DataFrame:
@@ -114,6 +119,26 @@ def transform_images(files: DataFrame, options: Options, precise: bool = False)
     return _map_hdr(files, transform, ["width int", "height int", f"pixels array<{element}>"])
 
 
+def summarize_images(files: DataFrame, options: Options) -> DataFrame:
+    """Like :func:`transform_images`, but with a summary of the luminance in place of the pixels.
+
+    It has ``min_grey``, ``max_grey``, ``mean_grey`` and a ``weighted_sum`` in which each pixel
+    counts by its position from 1, so that their order shows too.
+    """
+    chosen = ImageOptions.parse(options)
+
+    def summarize(rgbe: np.ndarray):
+        image = chosen.apply(radiance.linear_values(rgbe))
+        if not image.size:
+            return None
+        grey = pixels.luminance(image).ravel()
+        weighted = grey @ np.arange(1.0, grey.size + 1)
+        return *image.shape[1::-1], grey.min(), grey.max(), grey.mean(), weighted
+
+    figures = [f"{name} double" for name in ("min_grey", "max_grey", "mean_grey", "weighted_sum")]
+    return _map_hdr(files, summarize, ["width int", "height int", *figures])
+
+
 def luminance_histograms(files: DataFrame) -> DataFrame:
     """Replace HDR ``content`` by pixel ``counts`` in logarithmic ``bins``, and by ``n_clipped``.
 

@@ -21,7 +21,7 @@ from shardwright.operators.selection import path_passes
 from shardwright.sources.records import FRAME_KEY, read_examples, read_frames
 from shardwright.sources.trees import FileTree
 
-FRAME_PLACE = (*FRAME_KEY, "byte_offset", "record_length")
+FRAME_PLACE = (*FRAME_KEY, "byte_offset", "record_length", "checksum")
 
 
 def _inspect(
@@ -63,11 +63,13 @@ def inspect_images(
     return _inspect(tree, ignored.when(~path_passes(include, exclude), "excluded"), examine, keep)
 
 
-def inspect_shards(tree: FileTree, class_filter: str = "") -> DataFrame:
+def inspect_shards(
+    tree: FileTree, class_filter: str = "", holds_records: Callable[[], Column] = paths.is_shard
+) -> DataFrame:
     """Per frame: its damage, ``not_example``, ``no_label``, ``excluded`` by the filter, or ``ok``.
 
     Rows give the frame's place and ``class_id``. A file without frames has one row: ``ignored``,
-    ``no_content`` or ``empty``.
+    ``no_content`` or ``empty``. ``holds_records`` tells by its path whether a file is read.
     """
     outcome = (
         F.when(F.col("outcome") != "ok", F.col("outcome"))
@@ -81,20 +83,17 @@ def inspect_shards(tree: FileTree, class_filter: str = "") -> DataFrame:
         labelled = records.withColumn("class_id", feat.int64_value(feat.LABEL))
         return labelled.select(*FRAME_PLACE, "class_id", outcome.alias("outcome"))
 
-    return _inspect(tree, F.when(~paths.is_shard(), "ignored"), examine)
+    return _inspect(tree, F.when(~holds_records(), "ignored"), examine)
 
 
 def inspect_class_files(tree: FileTree) -> DataFrame:
     """Per file, going by its first frame: ``ignored``, ``no_content``, ``unreadable`` or ``ok``."""
-    return _inspect(tree, F.when(paths.folder_class().isNull(), "ignored"), _first_frames)
+    return _inspect(tree, F.when(paths.folder_class().isNull(), "ignored"), first_frames)
 
 
-def locate_first_records(tree: FileTree) -> DataFrame:
+def first_frames(tree: FileTree, keep_bytes: bool = False) -> DataFrame:
     """The place of each file's first record, with ``no_content``, ``unreadable`` or ``ok``."""
-    return tree.once(_first_frames(tree))
-
-
-def _first_frames(tree: FileTree) -> DataFrame:
     outcome = """CASE status WHEN 'intact' THEN 'ok'
                              WHEN 'no_content' THEN 'no_content' ELSE 'unreadable' END"""
-    return read_frames(tree, first_only=True).select(*FRAME_PLACE, F.expr(outcome).alias("outcome"))
+    frames = read_frames(tree, first_only=True, keep_bytes=keep_bytes)
+    return frames.select(*FRAME_PLACE, F.expr(outcome).alias("outcome"), *["frame"] * keep_bytes)

@@ -20,11 +20,15 @@ _ROW_OVERHEAD_BYTES = 64
 _BLOOM_BITS_PER_KEY = 4
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table``. Spark's own estimates are unreliable after explodes and Python steps."""
+def total_bytes(table: DataFrame) -> Column:
+    """An aggregate that measures ``table``, since Spark's own estimates can be far off."""
     text = F.concat_ws("", *(table[name].cast("string") for name in table.columns))
-    size = table.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+    return F.coalesce(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES), F.lit(0))
+
+
+def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
+    """Whether ``table`` is small, going by its :func:`total_bytes` if that ``size`` is known."""
+    return (table.agg(total_bytes(table)).first()[0] if size is None else size) <= BROADCAST_BYTES
 
 
 def prefilter(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -44,14 +48,22 @@ def prefilter(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows.join(F.broadcast(bloom), is_set, "left_semi")
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    size: int | None = None,
+    max_repeats: int | None = None,
+) -> DataFrame:
     """Join by broadcast if ``table`` is measured to be small, and by salting otherwise.
 
-    Both sides may be computed twice, so expensive ones should be materialized.
+    Both sides may be computed twice, so expensive ones should be materialized. ``size`` is as in
+    :func:`fits_broadcast`, and ``max_repeats`` as in :func:`salted_join`.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table, size):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how)
+    return salted_join(rows, table, on, how, max_repeats)
 
 
 def salted_join(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardwright.defaults import DEFAULT_QUOTA, DEFAULT_SEED
-from shardwright.operators.joins import lookup
+from shardwright.operators.joins import lookup, total_bytes
 from shardwright.operators.numbering import (
     bucket_count,
     hash_bucket,
@@ -20,7 +20,7 @@ from shardwright.operators.numbering import (
     running_totals,
     whole_quotient,
 )
-from shardwright.scratch import materialize
+from shardwright.scratch import materialize, materialize_measured
 from shardwright.session import task_count
 
 # More draws than this from one class are shared between tasks.
@@ -51,6 +51,7 @@ def balance_classes(
     seed: int = DEFAULT_SEED,
     within: Sequence[str] = (),
     own_quota: str | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Draw exactly ``quota`` rows from each ``class_id``.
 
@@ -59,7 +60,8 @@ def balance_classes(
     result has a row per draw with ``class_size``, ``epoch`` and ``draw_idx`` added.
 
     ``key`` identifies a row in its class. Each value of ``within`` is a separate set, which may
-    have a lower quota in the column ``own_quota``. ``rows`` is read twice and should be narrow.
+    have a lower quota in the column ``own_quota``. ``rows`` should be narrow. It is read twice,
+    unless ``n_rows`` tells that there are too few to be worth thinning.
     """
     require_positive(quota=quota)
     group = [*within, "class_id"]
@@ -68,9 +70,14 @@ def balance_classes(
     def ticket(epoch: Column) -> Column:
         return F.xxhash64(F.lit(f"draw {seed}"), *group, epoch, *key)
 
-    contenders = _contenders(rows, group, ticket(F.lit(0).cast("bigint")), wanted)
     last_epoch = whole_quotient(wanted - 1, F.col("class_size"))
-    tickets = _once_per_epoch(contenders, group, key, last_epoch, quota)
+    if n_rows is not None and max(n_rows // 4, quota) <= DRAWS_PER_TASK:
+        by_class = rows.repartition(task_count(rows.sparkSession), *group)
+        sized = by_class.withColumn("class_size", F.count("*").over(Window.partitionBy(group)))
+        tickets = sized.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+    else:
+        contenders = _contenders(rows, group, ticket(F.lit(0).cast("bigint")), wanted)
+        tickets = _once_per_epoch(contenders, group, key, last_epoch, quota)
     order = ticket(F.col("epoch"))
     # What is left of a class is bounded by the quota, so only a high quota needs buckets.
     bucket = hash_bucket(order, bucket_count(rows)) if quota > DRAWS_PER_TASK else None
@@ -97,7 +104,8 @@ def _contenders(rows: DataFrame, group: list[str], ticket: Column, quota: Column
         .groupBy(group)
         .agg(F.sum("count").alias("class_size"), F.max("_needed").alias("_needed"))
     )
-    sized = lookup(rows, materialize(classes), group, "inner")
+    classes, size = materialize_measured(classes, total_bytes(classes))
+    sized = lookup(rows, classes, group, "inner", size)
     return sized.where("_magnitude <= _needed").drop("_magnitude", "_needed")
 
 
@@ -116,11 +124,7 @@ def _once_per_epoch(
 
 
 def interleave_classes(
-    draws: DataFrame,
-    seed: int = DEFAULT_SEED,
-    within: Sequence[str] = (),
-    quota: int | None = None,
-    usable: Column | None = None,
+    draws: DataFrame, seed: int = DEFAULT_SEED, within: Sequence[str] = (), quota: int | None = None
 ) -> DataFrame:
     """Add ``seq``: an order in which each class with draws left is equally likely to come next.
 
@@ -128,9 +132,15 @@ def interleave_classes(
     ``draw_idx``. Such waits have no memory, so sorting by the clocks is the same as picking the
     next class at random, one draw at a time, but needs no sequential step.
 
-    ``draws`` is read twice, unless ``quota`` promises that no class has many. With a condition
-    ``usable``, ``usable_seq`` numbers just the draws that meet it, in the same order.
+    ``draws`` is read twice, unless ``quota`` promises that no class has many.
     """
+    return order_by_clock(time_draws(draws, seed, within, quota), within)
+
+
+def time_draws(
+    draws: DataFrame, seed: int = DEFAULT_SEED, within: Sequence[str] = (), quota: int | None = None
+) -> DataFrame:
+    """The first half of :func:`interleave_classes`: store the draws with their clocks."""
     group = [*within, "class_id"]
     chance = F.xxhash64(F.lit(f"wait {seed}"), *group, "draw_idx")
     uniform = (F.shiftrightunsigned(chance, 11) + 1) / float(1 << 53)
@@ -139,10 +149,15 @@ def interleave_classes(
     is_small = quota is not None and quota <= DRAWS_PER_TASK
     stretch = None if is_small else whole_quotient(F.col("draw_idx"), DRAWS_PER_TASK)
     waited = running_totals(draws, {"_clock": wait}, ["draw_idx"], group, stretch)
-    timed = materialize(waited.withColumn("_clock", F.col("_clock") + wait))
+    return materialize(waited.withColumn("_clock", F.col("_clock") + wait))
 
+
+def order_by_clock(
+    timed: DataFrame, within: Sequence[str] = (), usable: Column | None = None
+) -> DataFrame:
+    """The second half: add ``seq``, and ``usable_seq`` for just the draws that are ``usable``."""
     # Buckets that widen with time take a small share of every class, be it short or long.
-    bucket = F.floor(F.log1p(F.col("_clock") / _TICKS_PER_MEAN_WAIT) * bucket_count(draws))
+    bucket = F.floor(F.log1p(F.col("_clock") / _TICKS_PER_MEAN_WAIT) * bucket_count(timed))
     amounts = {"seq": F.lit(1)}
     if usable is not None:
         amounts["usable_seq"] = F.when(usable, 1).otherwise(0)

@@ -13,7 +13,7 @@ from shardwright.operators.image_options import ImageOptions, Options
 from shardwright.operators.inspection import inspect_images
 from shardwright.operators.joins import lookup
 from shardwright.operators.numbering import number_shuffled
-from shardwright.operators.selection import filter_extension, mirror_paths, path_passes
+from shardwright.operators.selection import filter_extension, mirror_paths
 from shardwright.plans.convert import convert_in_table, hdr_to_jpeg
 from shardwright.plans.merge import MergeOptions, balanced_merge
 from shardwright.plans.pack import PackOptions, images_to_tfrecords, load_examples
@@ -21,6 +21,7 @@ from shardwright.plans.results import JobResult, Report
 from shardwright.plans.shard_plan import ShardPlan
 from shardwright.plans.split import assign_class_files, split_by_class
 from shardwright.scratch import materialize
+from shardwright.sources.records import written_tree
 from shardwright.sources.trees import FileTree, FolderTree, Source, open_tree, scan_files
 from shardwright.storage import Folder, Location
 
@@ -53,8 +54,9 @@ def hdr_to_balanced_shards(
     pack_options = PackOptions(shard_size=_RECORDS_PER_WORK_SHARD, image_class=None)
     images = FolderTree(labelled.accepted, jpeg)
     packing = images_to_tfrecords(spark, images, packed, pack_options, resume)
-    splitting = split_by_class(spark, packed, classes, resume=resume)
-    merging = balanced_merge(spark, classes, output, merge_options, resume)
+    splitting = split_by_class(spark, written_tree(packing.written, packed), classes, resume=resume)
+    class_files = written_tree(splitting.written, classes)
+    merging = balanced_merge(spark, class_files, output, merge_options, resume)
     reports = [converted.report, labelled, packing.report, splitting.report, merging.report]
     return JobResult(merging.written, reports)
 
@@ -98,8 +100,8 @@ def images_to_class_dirs(
     inspected = materialize(inspect_images(tree, file_filter, file_blacklist, keep=["folder"]))
     report = Report.of("pack", _label_by_folder(inspected, labels))
     numbered = number_shuffled(report.accepted, "class_idx", ["rel_path"], ["class_id"])
-    images = tree.where(path_passes(file_filter, file_blacklist))
-    load = partial(load_examples, images=images, arrange=None)
+    images = tree.narrow_to(report.accepted)
+    load = partial(load_examples, images=images, arrange=None, prune=False)
     return ShardPlan(assign_class_files(numbered), load, [report]).publish(output)
 
 

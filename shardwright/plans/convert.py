@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shardwright.functions.paths import HDR_EXTENSIONS, has_extension
+from shardwright.functions.paths import HDR_EXTENSIONS, has_extension, with_extension
 from shardwright.operators.image_options import ImageOptions, Options
 from shardwright.operators.images import convert_hdr
 from shardwright.operators.joins import lookup
@@ -14,11 +14,13 @@ from shardwright.plans.results import JobResult, Report
 from shardwright.scratch import materialize
 from shardwright.sinks.batch_table import BatchTable
 from shardwright.sinks.files import write_files
-from shardwright.sources.trees import FileTree, Source, TableTree, open_tree, scan_files
+from shardwright.sources.trees import FileTree, Source, TableTree, open_tree, read_files, scan_files
 from shardwright.storage import Folder, Location
 
 UPLOADS_SCHEMA = "upload_id bigint, rel_path string, uploaded_at timestamp_ntz, content binary"
 
+_OPTION_WITNESSES = 16
+
 
 def hdr_to_jpeg(
     spark: SparkSession,
@@ -30,13 +32,13 @@ def hdr_to_jpeg(
     """Write ``<folder>/<name>.jpeg`` for every readable ``<folder>/<name>.hdr``.
 
     Extensions match in any case, so ``a.hdr`` and ``a.HDR`` compete for one name. The greatest
-    readable path wins, and the others are reported as ``superseded``. ``resume`` passes over the
-    files whose JPEG a stopped run has written already; the result covers only the others.
+    readable path wins, and the others are reported as ``superseded``. ``resume`` passes over each
+    JPEG that is newer than all of its HDR files, unless the stopped run used other options; the
+    result covers only the rest.
     """
     options, output, tree = ImageOptions.parse(options), Folder(output), open_tree(spark, source)
     if resume and not output.is_empty():
-        done = scan_files(spark, output).rows.selectExpr("rel_path AS out_path")
-        tree = tree.transform(lambda files: lookup(mirror_paths(files), done, ["out_path"], "anti"))
+        tree = _still_due(tree.where(has_extension(HDR_EXTENSIONS)), output, options)
 
     # Lower case is the greatest spelling, so those files are written without waiting for rivals.
     wins, jpeg = F.endswith("rel_path", F.lit(".hdr")), F.col("jpeg")
@@ -47,6 +49,22 @@ def hdr_to_jpeg(
     return JobResult(report.accepted, [report])
 
 
+def _still_due(captures: FileTree, output: Folder, options: ImageOptions) -> FileTree:
+    newest = F.max(F.expr("coalesce(modified_at, TIMESTAMP_NTZ '9999-12-31')")).alias("captured_at")
+    due = mirror_paths(captures.rows).groupBy("out_path").agg(newest)
+    jpegs = scan_files(captures.spark, output).rows.withColumnRenamed("rel_path", "out_path")
+    current = due.join(jpegs, "out_path").where("modified_at > captured_at")
+    done = materialize(current.select("out_path"))
+
+    # A JPEG does not record its options, but a whole run shares them, so a few files tell.
+    names = [row.out_path for row in done.orderBy(F.xxhash64("out_path")).take(_OPTION_WITNESSES)]
+    witnesses = captures.where(with_extension(".jpeg").isin(names))
+    again = _mark_superseded(_convert_once(witnesses, options)).where("outcome = 'ok'")
+    if not read_files(again, output, "out_path", "kept").where("NOT jpeg <=> kept").isEmpty():
+        return captures
+    return captures.transform(lambda files: lookup(mirror_paths(files), done, ["out_path"], "anti"))
+
+
 def convert_in_table(tree: FileTree, options: Options = ()) -> tuple[TableTree, Report]:
     """The tree that :func:`hdr_to_jpeg` would write, held in a scratch table instead of files."""
     converted = materialize(_mark_superseded(_convert_once(tree, options)))
@@ -106,7 +124,7 @@ class JpegTree:
         enough to apply the same uploads again.
         """
         files = filter_extension(uploads, HDR_EXTENSIONS)
-        converted = materialize(mirror_paths(convert_hdr(files, self._options, key="upload_id")))
+        converted = materialize(mirror_paths(convert_hdr(files, self._options)))
         outcomes = converted.select("upload_id", "rel_path", "outcome").distinct()
         age = F.struct("uploaded_at", "upload_id")
         known = self._versions.read(matching=converted).select("out_path", age.alias("known"))

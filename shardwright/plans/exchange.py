@@ -15,7 +15,7 @@ from shardwright.operators.numbering import assign_shards, number_rows, require_
 from shardwright.plans.pack import SHARD_SUFFIX
 from shardwright.plans.results import JobResult, Report
 from shardwright.plans.shard_plan import ShardPlan
-from shardwright.scratch import materialize, save_table
+from shardwright.scratch import save_table
 from shardwright.sinks.files import write_files
 from shardwright.sinks.shards import in_shard_order
 from shardwright.sources.records import FRAME_KEY, read_examples, read_frames, record_in
@@ -94,7 +94,7 @@ def table_to_tfrecords(
     features = examples.features_from_columns(rows.schema, feature_names or {}).alias("features")
     outcome = F.when(examples.has_null_element(rows.schema), "null_element").otherwise("ok")
     keyed = rows.select(F.struct(*order_by).alias("key"), features, outcome.alias("outcome"))
-    report = Report.of("export", materialize(keyed.drop("features")))
+    report = Report.stored("export", keyed.drop("features"))
     numbered = number_rows(report.accepted, "number", ["key"])
     places = assign_shards(numbered, "number", shard_size, prefix, SHARD_SUFFIX).drop("number")
 

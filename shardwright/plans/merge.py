@@ -5,23 +5,31 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardwright.defaults import DEFAULT_QUOTA, DEFAULT_SEED
 from shardwright.functions.class_filters import parse_class_filter
-from shardwright.functions.paths import is_shard
+from shardwright.functions.paths import is_plain_path, is_shard, with_extension
 from shardwright.operators import sampling
-from shardwright.operators.inspection import inspect_shards, locate_first_records
-from shardwright.operators.joins import salted_join
+from shardwright.operators.inspection import first_frames, inspect_shards
+from shardwright.operators.joins import fits_broadcast, lookup, prefilter, total_bytes
 from shardwright.operators.numbering import assign_shards, require_positive
 from shardwright.operators.selection import filter_classes
 from shardwright.plans.results import JobResult, Report
-from shardwright.plans.shard_plan import ShardPlan
-from shardwright.scratch import materialize
+from shardwright.plans.shard_plan import Loader, ShardPlan
+from shardwright.scratch import materialize, materialize_measured
 from shardwright.sinks.shards import in_shard_order
+from shardwright.sources.manifests import manifest_sources, parse_manifests
 from shardwright.sources.records import FRAME_KEY, fetch_frames
-from shardwright.sources.trees import FileTree, Source, Step, open_tree, scan_class_dirs
+from shardwright.sources.trees import (
+    FileTree,
+    Source,
+    TableTree,
+    join_bytes,
+    open_tree,
+    scan_class_dirs,
+)
 from shardwright.storage import Folder, Location
 
 
@@ -73,30 +81,67 @@ def balanced_merge(
 def plan_merge(class_files: FileTree, options: MergeOptions) -> ShardPlan:
     """Draw by name alone, so that files which are not drawn are never opened."""
     tree = class_files.transform(lambda files: filter_classes(files, options.class_filter))
-    catalog = materialize(tree.names("class_id"))
+    catalog, n_files = materialize_measured(tree.names("class_id"), F.count("*"))
     quota = options.quota_for(catalog)
-    draws = sampling.balance_classes(catalog, ["rel_path"], quota, options.seed)
+    draws = sampling.balance_classes(catalog, ["rel_path"], quota, options.seed, n_rows=n_files)
+    timed = sampling.time_draws(draws, options.seed, quota=quota)
 
-    located, load = fetch_first_record(draws, tree, max_repeats=quota)
-    ordered = sampling.interleave_classes(
-        located, options.seed, quota=quota, usable=F.expr("outcome = 'ok'")
-    )
+    located, load = fetch_first_record(timed, tree, max_repeats=quota)
+    ordered = sampling.order_by_clock(located, usable=F.expr("outcome = 'ok'"))
     places = assign_shards(ordered, "usable_seq", options.shard_size, options.prefix)
-    report = Report.of("merge", materialize(places.drop("usable_seq")))
+    report = Report.stored("merge", places.drop("usable_seq"))
     return ShardPlan(report.accepted.withColumn("source", F.col("rel_path")), load, [report])
 
 
 def fetch_first_record(
-    draws: DataFrame, tree: FileTree, max_repeats: int
-) -> tuple[DataFrame, Step]:
-    """Add each draw's ``outcome`` and record place, and return the step that loads the records."""
-    draws = materialize(draws)
-    drawn = tree.narrow_to(draws.where("epoch = 0"), read_twice=True)
-    located = salted_join(draws, locate_first_records(drawn), ["rel_path"], "inner", max_repeats)
-    if max_repeats > sampling.DRAWS_PER_TASK:
-        # Ordering this many draws takes two passes, which must not read the files twice.
-        located = materialize(located)
-    return located, partial(fetch_frames, drawn, arrange=in_shard_order, max_repeats=max_repeats)
+    draws: DataFrame, tree: FileTree, max_repeats: int | None
+) -> tuple[DataFrame, Loader]:
+    """Add each draw's ``outcome`` and record place, and return the step that loads the records.
+
+    ``draws`` is read several times. A table is scanned once: the drawn records are taken out of it.
+    """
+    is_table = isinstance(tree, TableTree)
+    firsts = tree.once(first_frames(tree.narrow_to(draws), keep_bytes=is_table), "rel_path")
+    sizes = F.array(total_bytes(firsts.drop("frame")), total_bytes(firsts))
+    firsts, (narrow_size, size) = materialize_measured(firsts, sizes)
+    located = lookup(draws, firsts.drop("frame"), ["rel_path"], "left", narrow_size, max_repeats)
+
+    def load(places: DataFrame, prune: bool = False) -> DataFrame:
+        if not is_table:
+            return fetch_frames(tree, places, in_shard_order)
+        frames = firsts.select("rel_path", "frame")
+        if fits_broadcast(frames, size):
+            joined = in_shard_order(places).join(F.broadcast(frames), "rel_path", "left")
+            return joined.sortWithinPartitions("shard", "pos")
+        frames = prefilter(frames, places, ["rel_path"]) if prune else frames
+        return join_bytes(places, frames, ["rel_path"], in_shard_order, max_repeats)
+
+    return located.fillna({"outcome": "absent"}), load
+
+
+def replay_merges(
+    spark: SparkSession,
+    manifests: Source,
+    output: Location,
+    sources: Source | None = None,
+    resume: bool = False,
+) -> JobResult:
+    """Rebuild merged shards from their manifests, which are the only record of the draws.
+
+    A manifest stems from a merge if all that it lists are named like shards. Its shard gets the
+    first record of each, looked up in ``sources`` or else in the manifests' own tree. Sources that
+    are absent or unreadable are reported and left out, also from the new manifest.
+    """
+    tree = open_tree(spark, manifests, apart_from=Folder(output))
+    merges = parse_manifests(tree).withColumn("shard", with_extension("", "manifest_path"))
+    listed = manifest_sources(merges.where(is_plain_path("shard") & F.forall("sources", is_shard)))
+    draws = materialize(listed.select("shard", "pos", "source", F.col("source").alias("rel_path")))
+    files = tree if sources is None else open_tree(spark, sources, apart_from=Folder(output))
+    located, load = fetch_first_record(draws, files, max_repeats=None)
+    report = Report.stored("replay", located)
+    gapless = F.row_number().over(Window.partitionBy("shard").orderBy("pos")).cast("bigint") - 1
+    plan = ShardPlan(report.accepted.withColumn("pos", gapless), load, [report], is_series=False)
+    return plan.publish(output, resume)
 
 
 def rebalance_shards(
@@ -114,14 +159,16 @@ def rebalance_shards(
     tree = open_tree(spark, source, apart_from=Folder(output))
     outcome = "if(outcome = 'ok' AND try_cast(class_id AS int) IS NULL, 'oversized_label', outcome)"
     records = inspect_shards(tree, options.class_filter).withColumn("outcome", F.expr(outcome))
-    report = Report.of("rebalance", materialize(records))
+    report = Report.stored("rebalance", records)
 
     quota = options.quota_for(report.accepted)
-    draws = materialize(sampling.balance_classes(report.accepted, FRAME_KEY, quota, options.seed))
+    n_records = report.counts.get("ok", 0)
+    draws = sampling.balance_classes(
+        report.accepted, FRAME_KEY, quota, options.seed, n_rows=n_records
+    )
     ordered = sampling.interleave_classes(draws, options.seed, quota=quota)
-    places = assign_shards(ordered, "seq", options.shard_size, options.prefix)
+    places = materialize(assign_shards(ordered, "seq", options.shard_size, options.prefix))
 
-    drawn = tree.where(is_shard()).narrow_to(draws.where("epoch = 0"))
-    load = partial(fetch_frames, drawn, arrange=in_shard_order, max_repeats=quota)
+    load = partial(fetch_frames, tree.where(is_shard()), arrange=in_shard_order, max_repeats=quota)
     plan = ShardPlan(places.withColumn("source", F.col("rel_path")), load, [report])
     return plan.publish(output, resume)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,18 +15,19 @@ from shardwright.defaults import (
     DEFAULT_LABEL,
     DEFAULT_REMAP,
 )
+from shardwright.functions import features as feat
 from shardwright.functions import paths
-from shardwright.functions.features import constant_entries
 from shardwright.operators import examples
 from shardwright.operators.inspection import inspect_images
 from shardwright.operators.numbering import assign_shards, number_shuffled, require_positive
 from shardwright.operators.selection import filter_extension, filter_path
 from shardwright.plans.results import JobResult, Report
-from shardwright.plans.shard_plan import ShardPlan
+from shardwright.plans.shard_plan import ShardPlan, as_places
 from shardwright.scratch import materialize
 from shardwright.sinks.shards import in_shard_order
 from shardwright.sources.manifests import manifest_sources, parse_manifests
-from shardwright.sources.trees import FileTree, Source, Step, open_tree
+from shardwright.sources.records import read_examples
+from shardwright.sources.trees import FileTree, Source, Step, TableTree, open_roots, open_tree
 from shardwright.storage import Folder, Location
 
 SHARD_SUFFIX = ".tfrecord"
@@ -83,6 +84,21 @@ def images_to_tfrecords(
     return plan_packing(open_tree(spark, source), options).publish(output, resume)
 
 
+def pack_several_roots(
+    spark: SparkSession,
+    roots: Sequence[Location] | Mapping[str, Source],
+    output: Location,
+    options: PackOptions = PackOptions(),
+    resume: bool = False,
+) -> JobResult:
+    """Pack one or more trees into one set, in which each source has its whole path for a name.
+
+    Filters and the background remap act on whole paths too. See :func:`open_roots` for ``roots``.
+    """
+    output = Folder(output)
+    return plan_packing(open_roots(spark, roots), options).publish(output, resume)
+
+
 def pack_new_images(
     spark: SparkSession,
     source: Source,
@@ -117,7 +133,7 @@ def plan_packing(
     outcomes = inspect_images(images, options.file_filter, options.file_blacklist, own_label)
     if only is not None:
         outcomes = outcomes.join(only, "rel_path", "semi")
-    report = Report.of("pack", materialize(outcomes))
+    report = Report.stored("pack", outcomes)
 
     places = assign_shards(
         number_shuffled(report.accepted, "number", ["rel_path"]),
@@ -126,11 +142,14 @@ def plan_packing(
         options.prefix,
         SHARD_SUFFIX,
     )
-    load = partial(load_examples, images=images.transform(options.choose))
+    places = places.drop("number").withColumns(_what_to_store(options))
+    sources = {"images": images.transform(options.choose)}
     if options.include_background:
-        backgrounds = tree.where(paths.is_remap_result(options.background_remap))
-        load = partial(load, backgrounds=backgrounds)
-    return ShardPlan(places.drop("number").withColumns(_what_to_store(options)), load, [report])
+        wanted = report.accepted.select(paths.remapped_path(options.background_remap))
+        possible = tree.where(paths.is_remap_result(options.background_remap))
+        sources["backgrounds"] = possible.narrow_to(wanted.toDF("rel_path"))
+    load = partial(load_examples, **sources, prune=False)
+    return ShardPlan(places, load, [report], partial(packed_as_planned, **sources))
 
 
 def _what_to_store(options: PackOptions) -> dict[str, Column]:
@@ -138,7 +157,7 @@ def _what_to_store(options: PackOptions) -> dict[str, Column]:
     if options.image_class is not None:
         columns["class_id"] = F.lit(options.image_class).cast("bigint")
     if options.extra_args:
-        columns["constants"] = constant_entries(options.extra_args)
+        columns["constants"] = feat.constant_entries(options.extra_args)
     if options.include_background:
         columns["bg_filename"] = paths.remapped_path(options.background_remap)
         columns["background_class"] = F.lit(options.background_class)
@@ -151,20 +170,23 @@ def load_examples(
     backgrounds: FileTree | None = None,
     arrange: Step | None = in_shard_order,
     max_repeats: int = 1,
+    prune: bool = True,
 ) -> DataFrame:
     """Load the planned images and turn each into the ``features`` of its Example.
 
     ``places`` has ``rel_path``, ``width``, ``height`` and ``class_id``. It may have the entries
     ``constants``, and needs ``bg_filename`` and ``background_class`` if there are ``backgrounds``.
     """
+    if prune:
+        images = images.narrow_to(places)
 
     def with_images(rows: DataFrame) -> DataFrame:
-        return images.fetch(rows, arrange=arrange, max_repeats=max_repeats)
+        return images.fetch(rows, arrange=arrange, max_repeats=max_repeats, prune=False)
 
     if backgrounds is None:
         loaded = with_images(places)
     else:
-        loaded = backgrounds.fetch(places, "bg_filename", "bg_content", arrange=with_images)
+        loaded = backgrounds.fetch(places, "bg_filename", "bg_content", with_images, prune=prune)
     vanished = F.raise_error(F.concat("rel_path", F.lit(" vanished while the job was running")))
     rows = loaded.withColumn("content", F.coalesce("content", vanished))
     rows = examples.image_features(rows, F.col("class_id"))
@@ -173,3 +195,29 @@ def load_examples(
     if backgrounds is not None:
         rows = examples.attach_background(rows, F.col("background_class"))
     return rows.drop("constants", "background_class")
+
+
+def packed_as_planned(
+    places: DataFrame,
+    shards: FileTree,
+    images: FileTree,
+    backgrounds: FileTree | None = None,
+    max_repeats: int = 1,
+) -> DataFrame:
+    """The places whose record has exactly the features that :func:`load_examples` would give.
+
+    Pictures are reduced to digests where they are read, on both sides, so none is shuffled.
+    """
+
+    def digests(tree: FileTree, path: str) -> TableTree:
+        files = tree.narrow_to(due.select(F.col(path).alias("rel_path"))).read()
+        digested = files.select("rel_path", feat.digest(F.col("content")).alias("content"))
+        return TableTree(materialize(digested))
+
+    due = places.join(shards.rows.select(F.col("rel_path").alias("shard")), "shard", "semi")
+    stand_ins = digests(images, "rel_path"), backgrounds and digests(backgrounds, "bg_filename")
+    planned = load_examples(due, *stand_ins, None, max_repeats, prune=False)
+    found = read_examples(shards).withColumn("features", feat.with_digests(feat.PICTURES))
+    same = planned.select("shard", "pos", feat.fingerprint().alias("fingerprint"))
+    stored = as_places(found, feat.fingerprint().alias("fingerprint"))
+    return stored.join(same.hint("merge"), same.columns, "semi")

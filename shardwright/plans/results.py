@@ -6,9 +6,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shardwright.scratch import materialize_measured
 
 _log = logging.getLogger("shardwright")
 _AS_ASKED = {"ok", "ignored", "excluded"}
+_FAULTS = "no_content empty unreadable truncated bad_length bad_data not_example no_label".split()
 
 
 @dataclass(frozen=True)
@@ -20,16 +24,33 @@ class Report:
     counts: dict[str, int]
 
     @classmethod
-    def of(cls, step: str, outcomes: DataFrame) -> Report:
+    def of(cls, step: str, outcomes: DataFrame, counts: dict[str, int] | None = None) -> Report:
         """Count the handful of outcomes and log them, as a warning if any input was faulty."""
-        report = cls(step, outcomes, dict(sorted(outcomes.groupBy("outcome").count().collect())))
+        if counts is None:
+            counts = dict(outcomes.groupBy("outcome").count().collect())
+        report = cls(step, outcomes, dict(sorted(counts.items())))
         _log.log(logging.INFO if _AS_ASKED.issuperset(report.counts) else logging.WARNING, report)
         return report
 
+    @classmethod
+    def stored(cls, step: str, outcomes: DataFrame) -> Report:
+        """Materialize the outcomes. The usual ones are counted on the way, which saves a job."""
+        usual = [*sorted(_AS_ASKED), *_FAULTS]
+        tallies = ", ".join(f"count_if(outcome = '{name}')" for name in usual)
+        table, (total, *counts) = materialize_measured(
+            outcomes, F.expr(f"array(count(*), {tallies})")
+        )
+        found = {name: count for name, count in zip(usual, counts) if count}
+        return cls.of(step, table, found if sum(counts) == total else None)
+
     @property
     def accepted(self) -> DataFrame:
         return self.outcomes.where("outcome = 'ok'").drop("outcome")
 
+    @property
+    def accepts_most(self) -> bool:
+        return 2 * self.counts.get("ok", 0) > sum(self.counts.values())
+
     @property
     def skipped(self) -> DataFrame:
         return self.outcomes.where("outcome != 'ok'")

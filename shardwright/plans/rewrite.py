@@ -12,8 +12,9 @@ from shardwright.defaults import DEFAULT_BACKGROUND_LABEL, DEFAULT_REMAP
 from shardwright.functions import features as feat
 from shardwright.functions.paths import is_shard, manifest_path, remapped_path, require_remap
 from shardwright.operators import examples
+from shardwright.operators.images import probe_jpeg
 from shardwright.operators.inspection import FRAME_PLACE
-from shardwright.operators.joins import lookup
+from shardwright.operators.joins import lookup, salted_join
 from shardwright.operators.numbering import assign_shards, number_rows, require_positive
 from shardwright.plans.pack import SHARD_SUFFIX
 from shardwright.plans.results import JobResult, Report
@@ -28,7 +29,7 @@ from shardwright.sources.records import (
     read_frames,
     record_in,
 )
-from shardwright.sources.trees import Source, open_tree
+from shardwright.sources.trees import FileTree, Source, open_tree
 from shardwright.storage import Folder, Location
 
 
@@ -45,10 +46,10 @@ def compact_shards(
     shards = open_tree(spark, source, apart_from=Folder(output)).where(is_shard())
     outcome = F.expr("if(status = 'intact', 'ok', status) AS outcome")
     frames = shards.once(read_frames(shards).select(*FRAME_PLACE, outcome))
-    report = Report.of("compact", materialize(frames))
+    report = Report.stored("compact", frames)
     numbered = number_rows(report.accepted, "number", FRAME_KEY)
     places = assign_shards(numbered, "number", shard_size, prefix, SHARD_SUFFIX).drop("number")
-    load = partial(fetch_frames, shards, arrange=in_shard_order)
+    load = partial(fetch_frames, shards, arrange=in_shard_order, prune=False)
     plan = ShardPlan(places.withColumn("source", F.col("rel_path")), load, [report])
     return plan.publish(output, resume)
 
@@ -92,9 +93,9 @@ def add_backgrounds_to_shards(
     records = read_examples(shards, [feat.FILENAME, feat.BG_IMAGE]).select(
         *FRAME_PLACE, "outcome", is_complete.alias("is_complete"), wanted.alias("bg_filename")
     )
-    report = Report.of("backgrounds", materialize(shards.once(records)))
+    report = Report.stored("backgrounds", shards.once(records))
 
-    with_frames = partial(fetch_frames, shards, arrange=in_shard_order)
+    with_frames = partial(fetch_frames, shards, arrange=in_shard_order, prune=False)
     loaded = open_tree(spark, images).fetch(
         _in_same_place(report.accepted), "bg_filename", "bg_content", arrange=with_frames
     )
@@ -105,6 +106,63 @@ def add_backgrounds_to_shards(
     return JobResult(write_arranged(extended, output), [report])
 
 
+def repack_changed_images(
+    spark: SparkSession, source: Source, output: Location, images: Source
+) -> JobResult:
+    """Rewrite, at their own paths, just the shards that hold an outdated image.
+
+    An image is outdated if the readable JPEG that its filename names in ``images`` has other bytes.
+    Its ``action`` is ``repacked``: it gets those bytes and their size. All other records are
+    ``copied``, and damaged frames are dropped. The reports tell of the frames and of the sources.
+    """
+    shards = open_tree(spark, source, apart_from=Folder(output)).where(is_shard())
+    pictures = open_tree(spark, images)
+    records = read_examples(shards, [feat.FILENAME, feat.IMAGE]).select(
+        *FRAME_PLACE,
+        F.expr("if(status = 'intact', 'ok', status) AS outcome"),
+        feat.text_value(feat.FILENAME).alias("filename"),
+        feat.digest(feat.bytes_value(feat.IMAGE)).alias("packed"),
+    )
+    frames = Report.stored("frames", shards.once(records))
+    sources = Report.stored("sources", _current_sources(pictures, frames.accepted))
+
+    compared = salted_join(frames.accepted, sources.accepted, ["filename"])
+    changed = F.when(F.col("packed") != F.col("current"), F.col("filename"))
+    marked = materialize(compared.withColumn("filename", changed).drop("packed", "current"))
+    outdated = marked.where("filename IS NOT NULL").select("rel_path").distinct()
+    due = _in_same_place(lookup(marked, outdated, ["rel_path"], "semi"))
+
+    affected = shards.narrow_to(outdated)
+    with_frames = partial(fetch_frames, affected, arrange=in_shard_order, prune=False)
+    loaded = pictures.fetch(due, "filename", "content", arrange=with_frames)
+    return JobResult(write_arranged(_with_new_images(loaded), output), [sources, frames])
+
+
+def _current_sources(pictures: FileTree, records: DataFrame) -> DataFrame:
+    """The header and the digest ``current`` of each file that a record's ``filename`` names."""
+    named = records.select(F.col("filename").alias("rel_path")).distinct()
+    files = pictures.narrow_to(named).read()
+    digested = files.select("rel_path", feat.digest(F.col("content")).alias("current"), "content")
+    headers = pictures.once(probe_jpeg(digested)).join(named, "rel_path", "semi")
+    return headers.selectExpr("rel_path AS filename", "outcome", "current", "width", "height")
+
+
+def _with_new_images(loaded: DataFrame) -> DataFrame:
+    """Turn each ``frame`` into a ``record``, whose image is ``content`` where there is any."""
+    is_outdated = F.isnotnull("content")
+    columns = {feat.IMAGE: "content", feat.WIDTH: "width", feat.HEIGHT: "height"}
+    values = {name: F.col(column) for name, column in columns.items()}
+    chosen = loaded.withColumns(
+        {
+            "action": F.when(is_outdated, "repacked").otherwise("copied"),
+            "record": F.when(is_outdated, record_in("frame")),
+        }
+    )
+    changed = examples.with_features(examples.decode_examples(chosen), feat.image_entries(values))
+    encoded = examples.encode_examples(changed.drop("content", "width", "height", "n_features"))
+    return encoded.withColumn("record", F.coalesce("record", record_in("frame"))).drop("frame")
+
+
 def _in_same_place(records: DataFrame) -> DataFrame:
     return records.withColumns({"shard": F.col("rel_path"), "pos": F.col("record_idx")})
 
@@ -130,7 +188,7 @@ def restore_manifests(spark: SparkSession, source: Source, output: Location) ->
         WHEN rel_path < max(if(num_files > 0, rel_path, NULL)) OVER (PARTITION BY manifest_path)
         THEN 'superseded' ELSE 'ok' END AS outcome"""
     decided = lacking.join(sizes, "rel_path", "left").selectExpr("*", outcome)
-    report = Report.of("restore", materialize(decided))
+    report = Report.stored("restore", decided)
     due = lookup(lines, report.accepted.select("rel_path"), ["rel_path"], "semi")
     write_manifests(_in_same_place(due), output)
     return JobResult(report.accepted, [report])

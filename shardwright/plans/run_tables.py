@@ -20,10 +20,10 @@ from shardwright.functions.features import constant_entries
 from shardwright.operators.inspection import inspect_images
 from shardwright.operators.joins import lookup, salted_join
 from shardwright.operators.numbering import assign_shards, number_shuffled
-from shardwright.operators.sampling import balance_classes, interleave_classes
+from shardwright.operators.sampling import balance_classes, order_by_clock, time_draws
 from shardwright.operators.selection import classes_in_ranges, path_passes
 from shardwright.plans.merge import MergeOptions, fetch_first_record
-from shardwright.plans.pack import SHARD_SUFFIX, PackOptions, load_examples
+from shardwright.plans.pack import SHARD_SUFFIX, PackOptions, load_examples, packed_as_planned
 from shardwright.plans.results import JobResult, Report
 from shardwright.plans.shard_plan import ShardPlan
 from shardwright.scratch import materialize
@@ -54,12 +54,15 @@ def pack_all_runs(
     images = tree.narrow_to(chosen)
     headers = inspect_images(images, exclude=None)
     probed = salted_join(chosen, headers, ["rel_path"], "inner", max_repeats=n_runs)
-    report = Report.of("pack", materialize(probed))
+    report = Report.stored("pack", probed)
 
     numbered = number_shuffled(report.accepted, "number", ["rel_path"], within=["run_id"])
     places = _assign_run_shards(numbered, "number", SHARD_SUFFIX)
-    load = partial(load_examples, images=images, backgrounds=tree, max_repeats=n_runs)
-    return _publish(ShardPlan(places, load, [checked, report]), output, resume)
+    backgrounds = tree.narrow_to(report.accepted.select(F.col("bg_filename").alias("rel_path")))
+    sources = {"images": images, "backgrounds": backgrounds, "max_repeats": n_runs}
+    load = partial(load_examples, **sources, prune=False)
+    plan = ShardPlan(places, load, [checked, report], partial(packed_as_planned, **sources))
+    return _publish(plan, output, resume)
 
 
 def check_pack_runs(runs: DataFrame) -> DataFrame:
@@ -124,9 +127,10 @@ def merge_all_runs(
     per_run = {"quota": highest_quota, "seed": seed, "within": ["run_id"]}
     draws = balance_classes(catalog, ["rel_path"], own_quota="max_count", **per_run)
 
-    located, load = fetch_first_record(draws.drop("max_count"), tree, max_repeats=all_quotas)
-    ordered = interleave_classes(located, usable=F.expr("outcome = 'ok'"), **per_run)
-    report = Report.of("merge", materialize(_assign_run_shards(ordered, "usable_seq", "")))
+    timed = time_draws(draws.drop("max_count"), **per_run)
+    located, load = fetch_first_record(timed, tree, max_repeats=all_quotas)
+    ordered = order_by_clock(located, ["run_id"], usable=F.expr("outcome = 'ok'"))
+    report = Report.stored("merge", _assign_run_shards(ordered, "usable_seq", ""))
     return _publish(ShardPlan(report.accepted, load, [checked, report]), output, resume)
 
 

@@ -2,20 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardwright.formats.tfrecord import FRAMING_BYTES
 from shardwright.functions.paths import is_shard, manifest_path
 from shardwright.plans.results import JobResult, Report
 from shardwright.scratch import materialize
 from shardwright.sinks.shards import write_arranged
 from shardwright.sources.manifests import parse_manifests
 from shardwright.sources.records import read_frames
-from shardwright.sources.trees import FileTree, Step, scan_files
+from shardwright.sources.trees import FileTree, scan_files
 from shardwright.storage import Folder, Location
 
+Loader = Callable[..., DataFrame]
+
+_PLACE = {"rel_path": "shard", "record_idx": "pos", "byte_offset": "shard_offset"}
+
+
+def as_places(frames: DataFrame, *more: Column | str) -> DataFrame:
+    """The intact frames of an output folder, under the names that plans use for their places."""
+    intact = frames.where("status = 'intact'").withColumnsRenamed(_PLACE)
+    return intact.select(*_PLACE.values(), "record_length", "file_bytes", *more)
+
+
+def copied_as_planned(places: DataFrame, shards: FileTree) -> DataFrame:
+    """The places that hold a frame with the length and checksum of their source."""
+    same = ["shard", "pos", "record_length", "checksum"]
+    return as_places(read_frames(shards), "checksum").join(places, same, "semi")
+
 
 @dataclass(frozen=True)
 class ShardPlan:
@@ -23,37 +41,47 @@ class ShardPlan:
 
     Attributes:
         places: A row per record with its ``shard`` and ``pos``, but without its bytes.
-        load: Adds the bytes to any of those rows and arranges them for writing.
+        load: Adds the bytes to those rows and arranges them for writing. It is called with
+            ``prune=True`` when it gets only some of them.
         reports: What became of the inputs.
+        as_planned: Finds, :func:`as_places`, the records of existing shards that are already right.
+        is_series: Whether the shards are numbered without gaps, so that no others belong to them.
     """
 
     places: DataFrame
-    load: Step
+    load: Loader
     reports: list[Report]
+    as_planned: Callable[[DataFrame, FileTree], DataFrame] = copied_as_planned
+    is_series: bool = True
 
     def publish(self, output: Location, resume: bool = False) -> JobResult:
         """Write the whole series. A rerun replaces each file by the same bytes.
 
-        ``resume`` continues a stopped run that had the same input and arguments. Finished shards
-        are left untouched and their records are never loaded; ``kept`` marks their rows.
+        ``resume`` continues a stopped run. A shard is left untouched only if every record in it is
+        the one that this plan would write, so input and arguments may have changed in between.
+        ``kept`` marks the rows of such shards.
         """
         places = self.places
         if not Folder(output).is_empty():
             places = materialize(places)
             present = scan_files(places.sparkSession, output)
-            _refuse_leftovers(present, places)
+            if self.is_series:
+                _refuse_leftovers(present, places)
             if resume:
                 return self._finish(places, present, output)
-        return JobResult(self._write(places, output), self.reports)
-
-    def _write(self, places: DataFrame, output: Location) -> DataFrame:
-        return write_arranged(self.load(places), output).withColumn("kept", F.lit(False))
+        written = write_arranged(self.load(places), output)
+        return JobResult(written.withColumn("kept", F.lit(False)), self.reports)
 
     def _finish(self, places: DataFrame, present: FileTree, output: Location) -> JobResult:
-        finished = materialize(_finished_shards(present, places))
-        written = self._write(places.join(finished, "shard", "anti"), output)
-        kept = places.join(finished, "shard", "semi").withColumn("kept", F.lit(True))
-        return JobResult(written.union(kept.to(written.schema.toNullable())), self.reports)
+        right = materialize(self.as_planned(places, present.where(is_shard())))
+        finished = materialize(_finished_shards(present, places, right))
+        due = materialize(places.join(finished, "shard", "anti"))
+        written = write_arranged(self.load(due, prune=True), output)
+        written = written.withColumn("kept", F.lit(False))
+        found = right.select(*_PLACE.values(), "record_length", F.lit(True).alias("kept"))
+        kept = places.drop("record_length").join(finished, "shard", "semi")
+        kept = kept.join(found, ["shard", "pos"]).to(written.schema.toNullable())
+        return JobResult(written.union(kept), self.reports)
 
 
 def shard_manifest(places: DataFrame) -> DataFrame:
@@ -67,20 +95,17 @@ def shard_manifest(places: DataFrame) -> DataFrame:
     )
 
 
-def _finished_shards(present: FileTree, places: DataFrame) -> DataFrame:
-    """Shards whose frames are all there and intact, and whose manifest, if due, is as planned."""
+def _finished_shards(present: FileTree, places: DataFrame, right: DataFrame) -> DataFrame:
+    """Shards that hold all their ``right`` records and no more, with the manifest that is due."""
     if "source" in places.columns:
         planned = shard_manifest(places).withColumn("manifest_path", manifest_path("shard"))
         stated = parse_manifests(present).withColumnRenamed("record_file", "shard")
         planned = planned.join(stated.hint("merge"), planned.columns, "semi")
     else:
         planned = places.groupBy("shard").agg(F.count("*").alias("num_files"))
-    whole = (
-        read_frames(present.where(is_shard()))
-        .groupBy(F.col("rel_path").alias("shard"))
-        .agg(F.count("*").alias("num_files"), F.expr("every(status = 'intact') AS is_whole"))
-        .where("is_whole")
-    )
+    size = F.sum(F.col("record_length") + FRAMING_BYTES).alias("size")
+    totals = right.groupBy("shard", "file_bytes").agg(F.count("*").alias("num_files"), size)
+    whole = totals.where("size = file_bytes")
     return planned.join(whole, ["shard", "num_files"], "semi").select("shard")
 
 

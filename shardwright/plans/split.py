@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwright.functions.class_filters import parse_class_filter
-from shardwright.functions.paths import class_file_path, is_shard
+from shardwright.functions.paths import class_file_path, folder_class, is_shard
 from shardwright.operators.inspection import FRAME_PLACE, inspect_shards
 from shardwright.operators.joins import lookup
 from shardwright.operators.numbering import number_within_class, require_positive, whole_quotient
 from shardwright.plans.results import JobResult, Report
 from shardwright.plans.shard_plan import ShardPlan
-from shardwright.scratch import materialize
 from shardwright.sinks.batch_table import BatchTable
 from shardwright.sinks.shards import in_shard_order, write_arranged
 from shardwright.sources.records import FRAME_KEY, fetch_frames
@@ -41,13 +41,34 @@ def split_by_class(
     require_positive(records_per_file=records_per_file)
     parse_class_filter(class_filter)
     tree = open_tree(spark, source, apart_from=Folder(output))
-    report = select_records(tree, class_filter)
+    return plan_split(tree, class_filter, records_per_file).publish(output, resume)
+
+
+def refile_class_dirs(
+    spark: SparkSession, source: Source, output: Location, resume: bool = False
+) -> JobResult:
+    """Split a class tree itself: its shards at any depth, and its class files of any name."""
+    tree = open_tree(spark, source, apart_from=Folder(output))
+    plan = plan_split(tree, holds_records=lambda: is_shard() | folder_class().isNotNull())
+    return plan.publish(output, resume)
+
+
+def plan_split(
+    tree: FileTree,
+    class_filter: str = "",
+    records_per_file: int = 1,
+    holds_records: Callable[[], Column] = is_shard,
+) -> ShardPlan:
+    """Read every shard once, and give each record that the filter keeps its file."""
+    report = Report.stored("split", inspect_shards(tree, class_filter, holds_records))
     places = assign_class_files(number_within_class(report.accepted, FRAME_KEY), records_per_file)
-    shards = tree.where(is_shard())
-    if "excluded" in report.counts:
-        shards = shards.narrow_to(report.accepted.select("rel_path").distinct())
-    load = partial(fetch_frames, shards, arrange=in_shard_order if records_per_file > 1 else None)
-    return ShardPlan(places, load, [report]).publish(output, resume)
+    load = partial(
+        fetch_frames,
+        tree.where(holds_records()),
+        arrange=in_shard_order if records_per_file > 1 else None,
+        prune="excluded" in report.counts or not report.accepts_most,
+    )
+    return ShardPlan(places, load, [report])
 
 
 def append_to_class_dirs(
@@ -80,7 +101,7 @@ def append_to_class_dirs(
 
 def select_records(tree: FileTree, class_filter: str = "") -> Report:
     """Read every shard once to find the labelled Examples that the filter keeps."""
-    return Report.of("split", materialize(inspect_shards(tree, class_filter)))
+    return Report.stored("split", inspect_shards(tree, class_filter))
 
 
 def assign_class_files(numbered: DataFrame, records_per_file: int = 1) -> DataFrame:

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shardwright.functions.paths import HDR_EXTENSIONS
+from shardwright.functions.paths import HDR_EXTENSIONS, has_extension
 from shardwright.operators.image_options import Options
-from shardwright.operators.images import transform_images
-from shardwright.operators.selection import filter_extension
+from shardwright.operators.images import summarize_images, transform_images
 from shardwright.plans import convert
 from shardwright.queries.tables import load_table, load_tree, output_folder
 from shardwright.reports import captures
-from shardwright.sources.trees import read_files, spread
+from shardwright.sources.trees import FileTree, read_files, spread
 from shardwright.storage import Location
 
 
@@ -69,41 +67,28 @@ def refresh_jpeg_tree(
     return read_files(spread(versions), output / "jpeg", "out_path", "jpeg")
 
 
-def _hdr_files(spark: SparkSession, tables: str) -> DataFrame:
-    files = filter_extension(load_table(spark, tables, "hdr_files"), HDR_EXTENSIONS)
-    return files.select("rel_path", "content")
+def _hdr_files(spark: SparkSession, tables: str) -> FileTree:
+    files = load_tree(spark, tables, "hdr_files").where(has_extension(HDR_EXTENSIONS))
+    return files.transform(lambda rows: rows.select("rel_path", "content"))
 
 
 def transform_geometry(spark: SparkSession, tables: str) -> DataFrame:
     """The linear pixels of each capture after cropping, mirroring, turning and shrinking it."""
     options = ["-crop 256x192+2+1", "-flip", "-rotate 90", "-sample 2/3", "-flop"]
+    files = _hdr_files(spark, tables)
     # Pixels are larger than the files they come from, so copies are dropped before decoding.
-    images = transform_images(_hdr_files(spark, tables).dropDuplicates(["rel_path"]), options)
+    images = transform_images(files.once(files.read(), "rel_path"), options)
     return images.where("outcome = 'ok'").drop("outcome")
 
 
 def transform_tones(spark: SparkSession, tables: str) -> DataFrame:
     """A summary of each capture's grey values after tone mapping and gamma correction.
 
-    ``weighted_sum`` weighs each pixel by its position from 1, and so also reflects their order.
+    The same options give the pixels themselves with :func:`transform_images`.
     """
-    options = ["-tonemap", "-gamma 2.2", "-greyscale"]
-    images = transform_images(_hdr_files(spark, tables), options, precise=True)
-    return (
-        images.where("outcome = 'ok'")
-        .withColumn("grey", F.expr("filter(pixels, (value, place) -> place % 3 = 0)"))
-        .selectExpr(
-            "rel_path",
-            "width",
-            "height",
-            "array_min(grey) AS min_grey",
-            "array_max(grey) AS max_grey",
-            "reduce(grey, 0D, (total, value) -> total + value) / size(grey) AS mean_grey",
-            """reduce(transform(grey, (value, place) -> value * (place + 1)), 0D,
-                      (total, value) -> total + value) AS weighted_sum""",
-        )
-        .dropDuplicates(["rel_path"])
-    )
+    files = _hdr_files(spark, tables)
+    summaries = summarize_images(files.read(), ["-tonemap", "-gamma 2.2", "-greyscale"])
+    return files.once(summaries.where("outcome = 'ok'").drop("outcome"), "rel_path")
 
 
 def approx_hdr_luminance(spark: SparkSession, tables: str) -> DataFrame:
@@ -112,8 +97,8 @@ def approx_hdr_luminance(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def conversion_backlog(spark: SparkSession, tables: str) -> DataFrame:
-    """The JPEGs of the image tree that are missing, stale or orphaned, given the HDR tree."""
-    hdr, jpegs = load_tree(spark, tables, "hdr_files"), load_tree(spark, tables, "image_files")
+    """The JPEGs of the converted tree that are missing, stale or orphaned, given the HDR tree."""
+    hdr, jpegs = (load_tree(spark, tables, name) for name in ("hdr_files", "converted_files"))
     return captures.conversion_backlog(hdr, jpegs)
 
 
@@ -125,7 +110,7 @@ WITH due AS (
     GROUP BY ALL
 ), done AS (
     SELECT DISTINCT rel_path AS out_path, modified_at AS converted_at
-    FROM image_files
+    FROM converted_files
     WHERE rel_path LIKE '%.jpeg'
 )
 SELECT out_path,

@@ -14,6 +14,7 @@ from shardwright.queries.tables import SHARD_SIZE, load_table, load_tree, output
 from shardwright.reports import classes
 from shardwright.reports.runs import class_filter_coverage, merge_forecast
 from shardwright.sources.records import read_back, read_frames_at, record_in
+from shardwright.sources.trees import read_files, spread
 from shardwright.storage import Location
 
 TRAINING_MIX = merge.MergeOptions(prefix="train-", shard_size=SHARD_SIZE)
@@ -93,6 +94,28 @@ def hdr_to_balanced_shards(
     )
 
 
+def replay_merge_manifests(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
+    """Rebuild the merged shards of the shard tree. A row for each, compared with the original."""
+    output, tree = output_folder(spark, output), load_tree(spark, tables, "shard_files")
+    draws = merge.replay_merges(spark, tree, output).report.outcomes
+    shards = draws.groupBy("shard").agg(
+        F.expr("count_if(outcome = 'ok') AS n_records"),
+        F.expr("count_if(outcome != 'ok') AS n_lost"),
+    )
+    named = tree.narrow_to(draws.select(F.col("shard").alias("rel_path")))
+    stored = tree.once(named.read().selectExpr("rel_path AS shard", "md5(content) AS stored_md5"))
+    status = """CASE WHEN n_lost > 0 THEN 'incomplete' WHEN stored_md5 IS NULL THEN 'recovered'
+                     WHEN stored_md5 = file_md5 THEN 'identical' ELSE 'differs' END AS status"""
+    return (
+        read_files(spread(shards), output, "shard", "content")
+        .selectExpr(*shards.columns, "if(n_records > 0, md5(content), NULL) AS file_md5")
+        .join(stored, "shard", "left")
+        .selectExpr(*shards.columns, "file_md5", status)
+    )
+
+
 def class_dirs_to_table(
     spark: SparkSession, tables: str, output: Location | None = None
 ) -> DataFrame:
@@ -141,13 +164,14 @@ def class_numbering_gaps(spark: SparkSession, tables: str) -> DataFrame:
 
 NUMBERING_GAPS_SQL = r"""
 WITH files AS (
-    SELECT DISTINCT try_cast(split_part(rel_path, '/', 1)[7:] AS BIGINT) AS class_id,
-           try_cast(regexp_extract(rel_path, '^[^/]+/([0-9]{1,18})\.tfrecord$', 1) AS BIGINT) AS n
+    SELECT DISTINCT split_part(rel_path, '/', 1) AS folder,
+           try_cast(regexp_extract(rel_path, '^(class_)?([+-]?[0-9]+)/', 2) AS BIGINT) AS class_id,
+           try_cast(regexp_extract(rel_path, '^[^/]+/([0-9]{1,18})(\.[^./]*)?$', 1) AS BIGINT) AS n
     FROM class_files
-    WHERE starts_with(rel_path, printf('class_%05d/', class_id)) AND n IS NOT NULL
+    WHERE class_id IS NOT NULL AND n IS NOT NULL
 )
-SELECT class_id,
-       lag(n, 1, -1) OVER (PARTITION BY class_id ORDER BY n) + 1 AS first_missing,
+SELECT folder, class_id,
+       lag(n, 1, -1) OVER (PARTITION BY folder ORDER BY n) + 1 AS first_missing,
        n - 1 AS last_missing,
        n - first_missing AS n_missing
 FROM files

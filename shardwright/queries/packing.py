@@ -96,6 +96,26 @@ def pack_new_images(spark: SparkSession, tables: str, output: Location | None =
     return read_back(written, output).select("rel_path", *packed_image_columns(), "shard", "pos")
 
 
+def pack_several_roots(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
+    """Pack the image tree and the converted tree, as those of two sites. A row per record."""
+    output = output_folder(spark, output)
+    roots = {
+        "gs://captures/site-a": load_tree(spark, tables, "image_files"),
+        "/mnt/site-b/jpeg": load_tree(spark, tables, "converted_files"),
+    }
+    options = replace(TRAINING_SHARDS, include_background=True)
+    return read_back(pack.pack_several_roots(spark, roots, output, options).written, output).select(
+        feat.text_value(feat.FILENAME).alias("filename"),
+        *packed_image_columns(),
+        feat.text_value(feat.BG_FILENAME).alias("bg_filename"),
+        F.md5(feat.bytes_value(feat.BG_IMAGE)).alias("bg_md5"),
+        "shard",
+        "pos",
+    )
+
+
 def hdr_to_tfrecords(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
     """Turn HDR captures and their backgrounds straight into shards. A row per written record."""
     output = output_folder(spark, output)
@@ -144,19 +164,6 @@ def overlapping_pack_runs(spark: SparkSession, tables: str) -> DataFrame:
     return pack_overlaps(load_table(spark, tables, "pack_runs"), images)
 
 
-PACK_OVERLAPS_SQL = r"""
-SELECT rel_path, count(*) AS n_runs, min(run_id) AS first_run, max(run_id) AS last_run,
-       count(DISTINCT coalesce(image_class, 1002)) = 1 AS same_label
-FROM (SELECT DISTINCT rel_path FROM image_files WHERE regexp_matches(rel_path, '\.jpe?g$', 'i'))
-JOIN pack_runs ON starts_with(rel_path, rtrim(input_dir, '/') || '/')
-WHERE coalesce(shard_size, 1) >= 1
-  AND contains(rel_path, coalesce(file_filter, ''))
-  AND NOT contains(rel_path, coalesce(file_blacklist, '_empty_'))
-GROUP BY rel_path
-HAVING n_runs > 1
-"""
-
-
 def export_and_scan_tree(
     spark: SparkSession, tables: str, output: Location | None = None
 ) -> DataFrame:

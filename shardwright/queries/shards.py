@@ -85,6 +85,24 @@ def add_backgrounds_to_shards(
     )
 
 
+def repack_changed_images(
+    spark: SparkSession, tables: str, output: Location | None = None
+) -> DataFrame:
+    """Rewrite the shards whose images changed in the image tree. A row per written record."""
+    output = output_folder(spark, output)
+    tree, images = load_tree(spark, tables, "shard_files"), load_tree(spark, tables, "image_files")
+    written = rewrite.repack_changed_images(spark, tree, output, images).written
+    return read_back(written, output, [feat.LABEL, feat.WIDTH, feat.HEIGHT, feat.IMAGE]).select(
+        *FRAME_KEY,
+        "pos",
+        "action",
+        feat.int64_value(feat.LABEL).alias("label"),
+        feat.int64_value(feat.WIDTH).alias("width"),
+        feat.int64_value(feat.HEIGHT).alias("height"),
+        F.md5(feat.bytes_value(feat.IMAGE)).alias("image_md5"),
+    )
+
+
 def unpack_images(spark: SparkSession, tables: str, output: Location | None = None) -> DataFrame:
     """Recover the stored images and backgrounds as ordinary files. A row per written file."""
     output, tree = output_folder(spark, output), load_tree(spark, tables, "shard_files")

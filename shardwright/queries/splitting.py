@@ -58,7 +58,7 @@ def refile_class_dirs(
     This moves misfiled records, and recovers those that a merge would never reach.
     """
     output, files = output_folder(spark, output), load_tree(spark, tables, "class_files")
-    return split.split_by_class(spark, files, output).written.select(
+    return split.refile_class_dirs(spark, files, output).written.select(
         "rel_path",
         "record_idx",
         folder_class().alias("old_class_id"),

@@ -8,6 +8,7 @@ from shardwright.functions.features import FEATURES_TYPE
 from shardwright.plans.convert import UPLOADS_SCHEMA
 from shardwright.plans.run_tables import MERGE_RUNS_SCHEMA, PACK_RUNS_SCHEMA
 from shardwright.scratch import new_folder, read_parquet
+from shardwright.session import expect_wide_rows
 from shardwright.sources.trees import FILE_TABLE_SCHEMA, TableTree
 from shardwright.storage import Folder, Location
 
@@ -18,6 +19,7 @@ SCHEMAS = {
     "image_files": FILE_TABLE_SCHEMA,
     "shard_files": FILE_TABLE_SCHEMA,
     "class_files": FILE_TABLE_SCHEMA,
+    "converted_files": FILE_TABLE_SCHEMA,
     "hdr_uploads": UPLOADS_SCHEMA,
     "example_rows": f"example_id bigint, features {FEATURES_TYPE}",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
@@ -27,7 +29,7 @@ SCHEMAS = {
 
 
 def load_table(spark: SparkSession, tables: Location, name: str) -> DataFrame:
-    return read_parquet(spark, SCHEMAS[name], Folder(tables) / f"{name}.parquet")
+    return read_parquet(expect_wide_rows(spark), SCHEMAS[name], Folder(tables) / f"{name}.parquet")
 
 
 def load_tree(spark: SparkSession, tables: Location, name: str) -> TableTree:
@@ -35,5 +37,9 @@ def load_tree(spark: SparkSession, tables: Location, name: str) -> TableTree:
 
 
 def output_folder(spark: SparkSession, output: Location | None) -> Folder:
-    """The given location, or a new one in the shared folder. Either way the files are kept."""
+    """The given location, or a new one in the shared folder.
+
+    The files are kept, except on a local session without ``spark.checkpoint.dir``: its shared
+    folder is a temporary one, and goes with all it holds when the process ends.
+    """
     return new_folder(spark, "output") if output is None else Folder(output)

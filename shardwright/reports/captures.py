@@ -20,7 +20,8 @@ def conversion_backlog(captures: FileTree, converted: FileTree) -> DataFrame:
     """Where a JPEG tree is out of step with its HDR tree, going by names and times alone.
 
     A JPEG is ``missing``, ``stale`` if an HDR file that maps to it was written later, or an
-    ``orphan`` if none maps to it. Those that are current give no row.
+    ``orphan`` if none maps to it. Those that are current give no row. No file is opened, so the
+    JPEG of an unreadable capture stays on the list.
     """
     hdr_files = mirror_paths(captures.rows.where(paths.has_extension(paths.HDR_EXTENSIONS)))
     due = hdr_files.groupBy("out_path").agg(F.max("modified_at").alias("captured_at"))

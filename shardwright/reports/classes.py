@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from shardwright.defaults import DEFAULT_QUOTA
 from shardwright.functions import features as feat
 from shardwright.functions.paths import top_folder
-from shardwright.plans.split import numbered_files
 from shardwright.sources.records import FRAME_KEY, read_examples, read_frames
 from shardwright.sources.trees import FileTree, scan_class_dirs
 
 BLOCK_NUMBERS = 1 << 14
 
+_NUMBERED_FILE = r"\A((?:class_)?([+-]?[0-9]+))/([0-9]{1,18})(?:\.[^./]*)?\z"
+
 
 def class_inventory(tree: FileTree, quota: int = DEFAULT_QUOTA) -> DataFrame:
     """Each class's size, and how a merge with this quota would repeat or omit its files."""
@@ -37,23 +38,30 @@ def numbering_gaps(tree: FileTree) -> DataFrame:
     """Each stretch of file numbers that is missing in a class folder, below its highest file.
 
     A finished split numbers without gaps, so they show that one was stopped or files were lost.
+    Each spelling of a class is a ``folder`` of its own, and a number may have any extension.
     Numbers are compared within blocks, and then only the ends of the blocks with each other.
     """
+    folder, class_id, number = (F.regexp_extract("rel_path", _NUMBERED_FILE, n) for n in (1, 2, 3))
     numbers = (
-        numbered_files(tree).distinct().withColumn("block", F.expr(f"number div {BLOCK_NUMBERS}"))
+        tree.rows.select(folder, class_id.try_cast("bigint"), number.try_cast("bigint"))
+        .toDF("folder", "class_id", "number")
+        .dropna()
+        .distinct()
+        .withColumn("block", F.expr(f"number div {BLOCK_NUMBERS}"))
     )
-    in_block = Window.partitionBy("class_id", "block").orderBy("number")
-    inner = numbers.select("class_id", F.lag("number").over(in_block).alias("previous"), "number")
-    blocks = numbers.groupBy("class_id", "block").agg(
+    place = ["folder", "class_id"]
+    in_block = Window.partitionBy(*place, "block").orderBy("number")
+    inner = numbers.select(*place, F.lag("number").over(in_block).alias("previous"), "number")
+    blocks = numbers.groupBy(*place, "block").agg(
         F.min("number").alias("number"), F.max("number").alias("last")
     )
-    in_class = Window.partitionBy("class_id").orderBy("block")
-    outer = blocks.select("class_id", F.lag("last", default=-1).over(in_class), "number")
+    in_folder = Window.partitionBy(*place).orderBy("block")
+    outer = blocks.select(*place, F.lag("last", default=-1).over(in_folder), "number")
     return (
         inner.union(outer)
         .where("number - previous > 1")
         .selectExpr(
-            "class_id",
+            *place,
             "previous + 1 AS first_missing",
             "number - 1 AS last_missing",
             "number - previous - 1 AS n_missing",

@@ -18,7 +18,7 @@ from shardwright.sources.trees import FileTree
 
 def listed_sources(tree: FileTree) -> DataFrame:
     """Every source of every well-formed manifest, and how often it is listed in all of them."""
-    listed = manifest_sources(Report.of("manifests", materialize(parse_manifests(tree))).accepted)
+    listed = manifest_sources(Report.stored("manifests", parse_manifests(tree)).accepted)
     counts = listed.groupBy("source").agg(F.count("*").alias("times_listed"))
     return salted_join(listed, counts, ["source"], "inner").select(
         "manifest_path", "pos", "source", "worker_id", "record_file", "num_files", "times_listed"

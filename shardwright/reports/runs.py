@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardwright.formats.tfrecord import FRAMING_BYTES
+from shardwright.functions import features as feat
 from shardwright.functions.class_filters import class_ranges
+from shardwright.operators.inspection import inspect_images
 from shardwright.operators.sampling import class_sizes
 from shardwright.operators.selection import classes_in_ranges
 from shardwright.plans.run_tables import check_merge_runs, check_pack_runs, images_of_runs
+from shardwright.scratch import materialize
 from shardwright.sources.records import read_frames
 from shardwright.sources.trees import FileTree, scan_class_dirs
 
@@ -40,10 +43,11 @@ def class_filter_coverage(runs: DataFrame, tree: FileTree) -> DataFrame:
 
 
 def merge_forecast(runs: DataFrame, tree: FileTree) -> DataFrame:
-    """Per merging run that would draw anything, how many records, bytes and shards to expect.
+    """Per merging run, its ``outcome`` and how many records, bytes and shards to expect.
 
     All files of a class are equally likely to be drawn, so the expected output follows from class
     averages, without making the draws. Files with no readable first record count as spent draws.
+    A run that is refused, or that keeps ``no_classes``, has zeros.
     """
     class_files = scan_class_dirs(tree.spark, tree)
     firsts = read_frames(class_files, first_only=True)
@@ -55,8 +59,9 @@ def merge_forecast(runs: DataFrame, tree: FileTree) -> DataFrame:
             F.expr(f"avg(coalesce(record_length + {FRAMING_BYTES}, 0)) AS bytes_per_draw"),
         )
     )
-    return (
-        classes_in_ranges(classes, check_merge_runs(runs).where("outcome = 'ok'"))
+    checked = check_merge_runs(runs)
+    totals = (
+        classes_in_ranges(classes, checked.where("outcome = 'ok'"))
         .groupBy("run_id", "shard_size")
         .agg(
             F.count("*").alias("n_classes"),
@@ -67,15 +72,25 @@ def merge_forecast(runs: DataFrame, tree: FileTree) -> DataFrame:
         .withColumn("expected_shards", F.expr("ceil(expected_records / shard_size)"))
         .drop("shard_size")
     )
+    outcome = F.expr("if(outcome = 'ok' AND n_classes = 0, 'no_classes', outcome)")
+    every_run = checked.select("run_id", "outcome").join(totals, "run_id", "left")
+    return every_run.fillna(0, totals.columns[1:]).withColumn("outcome", outcome)
 
 
 def pack_overlaps(runs: DataFrame, tree: FileTree) -> DataFrame:
-    """JPEG files that several packing runs choose, and whether those runs agree on the label."""
+    """Readable JPEGs that several runs would pack, and whether all would write the same label.
+
+    A label set in ``extra_args`` is written as text, and so differs from every number.
+    """
     chosen = images_of_runs(tree, check_pack_runs(runs).where("outcome = 'ok'"))
-    uses = chosen.groupBy("rel_path").agg(
+    features = F.concat(feat.image_entries({feat.LABEL: F.col("class_id")}), "constants")
+    labelled = chosen.withColumn("features", features).withColumn("label", feat.find(feat.LABEL))
+    uses = labelled.groupBy("rel_path").agg(
         F.count("*").alias("n_runs"),
         F.min("run_id").alias("first_run"),
         F.max("run_id").alias("last_run"),
-        F.expr("min(class_id) = max(class_id) AS same_label"),
+        F.expr("min(label) = max(label) AS same_label"),
     )
-    return uses.where("n_runs > 1")
+    shared = materialize(uses.where("n_runs > 1"))
+    readable = inspect_images(tree.narrow_to(shared), exclude=None).where("outcome = 'ok'")
+    return shared.join(readable, "rel_path", "semi")

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
@@ -74,8 +75,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return save_table(rows, folder, spark)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """:func:`materialize` ``rows`` and take a count or sum on the way, which saves a job."""
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """:func:`materialize` ``rows`` and take an aggregate (0 if null) on the way, saving a job."""
     observation = Observation()
     table = materialize(rows.observe(observation, measure.alias("value")))
     return table, observation.get["value"] or 0

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shardwright.formats import manifest, tfrecord
 from shardwright.functions.paths import top_folder
 from shardwright.operators.examples import encode_examples
-from shardwright.scratch import materialize
+from shardwright.scratch import materialize, shared_folder
 from shardwright.session import task_count
 from shardwright.storage import Folder, Location, Publisher, publishing
 from shardwright.tasks import Batches, BatchStep, file_calls, map_steps, row_step, values_of
@@ -65,7 +65,7 @@ def write_arranged(rows: DataFrame, output: Location) -> DataFrame:
     payload = next((name for name in _PAYLOADS if name in rows.columns), None)
     run = encode_examples if payload == "features" else map_steps
     call_each = file_calls(rows.sparkSession, Folder(output))
-    with publishing(output) as publisher:
+    with publishing(output, shared_folder(rows.sparkSession)) as publisher:
         open_shard = partial(_OpenShard, publisher, has_manifest="source" in rows.columns)
         write = partial(_write_shards, open_shard, payload is not None, call_each)
         written = materialize(run(rows, BatchStep(write, f"{PLACE_COLUMNS}, {_HELD}", _PAYLOADS)))

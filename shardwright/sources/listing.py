@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwright.functions.paths import top_folder
-from shardwright.scratch import materialize
+from shardwright.scratch import materialize_measured
 from shardwright.session import task_count
 from shardwright.storage import Entry, Folder
 from shardwright.tasks import map_steps, row_step
@@ -29,15 +29,17 @@ def list_files(spark: SparkSession, root: Folder) -> DataFrame:
     """
     if not root.exists():
         raise FileNotFoundError(f"{root} is not a folder")
-    passes, visit = [], row_step(partial(_visit, root, FOLDERS_PER_VISIT), ["rel_path"], _ENTRY)
-    unvisited = spark.range(1, numPartitions=1).select(F.lit("").alias("rel_path"))
+    visit = row_step(
+        partial(_visit, root, FOLDERS_PER_VISIT, FILES_PER_VISIT), ["rel_path", "is_folder"], _ENTRY
+    )
+    passes, is_left = [], F.isnull("size_bytes")
+    left = spark.range(1, numPartitions=1).selectExpr("'' AS rel_path", "true AS is_folder")
     while True:
-        entries = materialize(map_steps(unvisited, visit))
-        passes.append(entries.where("NOT is_folder"))
-        unvisited = entries.where("is_folder").select("rel_path")
-        if unvisited.isEmpty():
+        entries, n_left = materialize_measured(map_steps(left, visit), F.count_if(is_left))
+        passes.append(entries.where(~is_left))
+        if not n_left:
             break
-        unvisited = unvisited.repartition(task_count(spark), "rel_path")
+        left = entries.where(is_left).repartition(task_count(spark), "rel_path")
     return reduce(DataFrame.union, passes).select(
         "rel_path",
         top_folder().alias("folder"),
@@ -51,12 +53,20 @@ def utc_time(epoch_micros: Column) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01'") + epoch_micros * F.expr("INTERVAL 1 MICROSECOND")
 
 
-def _visit(root: Folder, max_folders: int, start: str) -> Iterator[Entry]:
-    """Yield files breadth first until the budget is spent, then the folders not yet opened."""
+def _visit(
+    root: Folder, max_folders: int, max_files: int, start: str, is_folder: bool
+) -> Iterator[Entry]:
+    """Yield files breadth first until the budget is spent, then what is left, without sizes.
+
+    So the names of a huge flat folder stream through one task, and all tasks look up their sizes.
+    """
+    if not is_folder:
+        yield root.stat(start)
+        return
     waiting, folders, files = deque([start]), 0, 0
-    while waiting and folders < max_folders and files < FILES_PER_VISIT:
+    while waiting and folders < max_folders and files < max_files:
         folders += 1
-        for entry in _entries(root, waiting.popleft()):
+        for entry in _entries(root, waiting.popleft(), max_files):
             if entry.is_folder and len(waiting) < max_folders:
                 waiting.append(entry.rel_path)
             else:
@@ -65,10 +75,10 @@ def _visit(root: Folder, max_folders: int, start: str) -> Iterator[Entry]:
     yield from (Entry(rel_path, is_folder=True) for rel_path in waiting)
 
 
-def _entries(root: Folder, rel_path: str) -> Iterator[Entry]:
+def _entries(root: Folder, rel_path: str, max_stats: int) -> Iterator[Entry]:
     """A subfolder that cannot be opened is listed as an unreadable file, so that it shows up."""
     try:
-        yield from root.entries(rel_path)
+        yield from root.entries(rel_path, max_stats)
     except (FileNotFoundError, PermissionError):
         if not rel_path:
             raise

@@ -12,6 +12,7 @@ from shardwright.formats import example, tfrecord
 from shardwright.formats.tfrecord import FRAMING_BYTES, HEADER_BYTES
 from shardwright.functions.paths import is_shard
 from shardwright.operators.examples import DECODED_COLUMNS
+from shardwright.operators.joins import prefilter
 from shardwright.session import task_count
 from shardwright.sources.record_files import map_frames_at, map_pieces
 from shardwright.sources.trees import FileTree, FolderTree, Source, Step, join_bytes, open_tree
@@ -52,8 +53,9 @@ def read_frames(
 ) -> DataFrame:
     """Split every file of ``tree`` into frames, in one Python step.
 
-    Adds ``record_idx``, ``byte_offset``, ``status``, ``record_length`` and ``file_bytes``. A file
-    without frames gives one row with null ``record_idx`` and status ``no_content`` or ``empty``.
+    Adds ``record_idx``, ``byte_offset``, ``status``, ``file_bytes``, and for intact frames
+    ``record_length`` and the stored ``checksum``. A file without frames gives one row with null
+    ``record_idx`` and status ``no_content`` or ``empty``.
 
     Bytes leave the task only on request: ``keep_bytes`` adds each intact ``frame``, and ``decode``
     adds ``features`` (only ``names``, if given) and ``n_features``, null unless it is an Example.
@@ -62,12 +64,13 @@ def read_frames(
     ``whole_files`` each file comes once instead, with its frames in one task and in order.
     """
     returns = "record_idx bigint, byte_offset bigint, status string, record_length bigint"
-    returns += ", frame binary" * keep_bytes + f", {DECODED_COLUMNS}" * decode
+    returns += ", checksum bigint" + ", frame binary" * keep_bytes + f", {DECODED_COLUMNS}" * decode
 
     def split(batches: Batches):
         for batch in batches:
             places, *position, frames = _split(values_of(batch["content"]), first_only)
             columns = [*position, [frame and len(frame) - FRAMING_BYTES for frame in frames]]
+            columns.append([frame and tfrecord.checksum_of(frame) for frame in frames])
             if keep_bytes:
                 columns.append(frames)
             if decode:
@@ -119,18 +122,26 @@ def _split(contents: list[bytes | None], first_only: bool) -> list[list]:
 
 
 def fetch_frames(
-    tree: FileTree, wanted: DataFrame, arrange: Step | None = None, max_repeats: int | None = 1
+    tree: FileTree,
+    wanted: DataFrame,
+    arrange: Step | None = None,
+    max_repeats: int | None = 1,
+    prune: bool = True,
 ) -> DataFrame:
     """Add the ``frame`` bytes to rows that :func:`read_frames` found to be intact.
 
-    Frames keep their checksums, so they can be copied without computing any. ``arrange`` and
-    ``max_repeats`` are as in :meth:`FileTree.fetch`.
+    Frames keep their checksums, so they can be copied without computing any. The other arguments
+    are as in :meth:`FileTree.fetch`; pruning drops unwanted files, and then unwanted frames.
     """
     if isinstance(tree, FolderTree):
         arranged = (arrange or _with_neighbours)(wanted)
         return read_frames_at(arranged, tree.root, "rel_path", "byte_offset")
-    frames = tree.once(read_frames(tree, keep_bytes=True).select(*FRAME_KEY, "frame"), *FRAME_KEY)
-    return join_bytes(wanted, frames, FRAME_KEY, arrange, max_repeats)
+    frames = read_frames(tree.narrow_to(wanted) if prune else tree, keep_bytes=True)
+    if prune:
+        frames = prefilter(frames, wanted, FRAME_KEY)
+    # Reading has thinned the copies, so one sort after the shuffle serves ``once`` and the join.
+    frames = frames.select(*FRAME_KEY, "frame").repartition(task_count(tree.spark), *FRAME_KEY)
+    return join_bytes(wanted, tree.once(frames, *FRAME_KEY), FRAME_KEY, arrange, max_repeats)
 
 
 def _with_neighbours(wanted: DataFrame) -> DataFrame:
@@ -145,6 +156,12 @@ def read_frames_at(rows: DataFrame, root: Location, path: str, offset: str) -> D
     return map_frames_at(rows, Folder(root), path, offset, lambda frame: (frame,), "frame binary")
 
 
+def written_tree(written: DataFrame, output: Location) -> FolderTree:
+    """The shards that a job wrote, as the input of the next job, without listing them."""
+    size = F.sum(F.col("record_length") + FRAMING_BYTES).alias("size_bytes")
+    return FolderTree(written.groupBy(F.col("shard").alias("rel_path")).agg(size), Folder(output))
+
+
 def read_back(
     written: DataFrame, output: Location, names: Collection[str] | None = None
 ) -> DataFrame:

@@ -7,23 +7,24 @@ the task that writes a file also reads its sources, so image bytes are never shu
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shardwright.functions.paths import folder_class
-from shardwright.operators.joins import fits_broadcast, lookup, salted_join
+from shardwright.functions.paths import folder_class, top_folder
+from shardwright.operators.joins import lookup, prefilter, salted_join
 from shardwright.scratch import materialize, read_parquet
-from shardwright.session import task_count
+from shardwright.session import expect_wide_rows, task_count
 from shardwright.sources.listing import list_files
-from shardwright.storage import Folder, Location
+from shardwright.storage import Folder, Location, Roots
 from shardwright.tasks import file_calls, map_steps, row_step
 
-FILE_TABLE_SCHEMA = (
-    "rel_path string, folder string, modified_at timestamp_ntz, size_bytes bigint, content binary"
-)
+INVENTORY_SCHEMA = "rel_path string, modified_at timestamp_ntz, size_bytes bigint"
+LISTING_SCHEMA = "rel_path string, folder string, modified_at timestamp_ntz, size_bytes bigint"
+FILE_TABLE_SCHEMA = f"{LISTING_SCHEMA}, content binary"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -68,12 +69,8 @@ class FileTree(ABC):
         """
 
     @abstractmethod
-    def narrow_to(self, wanted: DataFrame, read_twice: bool = False) -> FileTree:
-        """A tree that holds at least the files whose ``rel_path`` is in ``wanted``.
-
-        Others are left out whenever that is cheaper than reading them. If the result will be
-        ``read_twice``, a few files are taken out of a table so that it is not scanned again.
-        """
+    def narrow_to(self, wanted: DataFrame) -> FileTree:
+        """A tree with the files whose ``rel_path`` is in ``wanted``, and perhaps a few others."""
 
     @abstractmethod
     def fetch(
@@ -83,12 +80,14 @@ class FileTree(ABC):
         into: str = "content",
         arrange: Step | None = None,
         max_repeats: int | None = None,
+        prune: bool = True,
     ) -> DataFrame:
         """Add the bytes of the file that each row names in ``path``, or null without one.
 
         ``arrange`` puts the result into the partitions and order that the caller needs. It runs
         before the bytes are loaded where possible. ``max_repeats`` is a limit, if one is known, on
-        the rows that name the same path.
+        the rows that name the same path. Files that nobody names are dropped as a table is read; a
+        caller that names nearly all can save that step by turning off ``prune``.
         """
 
 
@@ -98,25 +97,30 @@ class TableTree(FileTree):
 
     has_copies: bool = True
 
+    def __post_init__(self):
+        expect_wide_rows(self.spark)
+
     def read(self, suffices=None) -> DataFrame:
         return self.rows
 
     def once(self, derived: DataFrame, *key: str) -> DataFrame:
         if not self.has_copies:
             return derived
-        return derived.dropDuplicates(list(key)) if key else derived.distinct()
-
-    def narrow_to(self, wanted: DataFrame, read_twice: bool = False) -> FileTree:
-        paths = wanted.select("rel_path")
-        if not fits_broadcast(paths):
-            return self
-        few = self.rows.join(F.broadcast(paths), "rel_path", "semi")
-        if read_twice:
-            return TableTree(materialize(self.once(few, "rel_path")), has_copies=False)
-        return replace(self, rows=few)
-
-    def fetch(self, rows, path="rel_path", into="content", arrange=None, max_repeats=None):
+        if not key:
+            return derived.distinct()
+        # Unlike an aggregate, a window streams the bytes past instead of copying them to a buffer.
+        nth = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+        return derived.withColumn("_nth", nth).where("_nth = 1").drop("_nth")
+
+    def narrow_to(self, wanted: DataFrame) -> FileTree:
+        return replace(self, rows=prefilter(self.rows, wanted, ["rel_path"]))
+
+    def fetch(
+        self, rows, path="rel_path", into="content", arrange=None, max_repeats=None, prune=True
+    ):
         contents = self.rows.select(F.col("rel_path").alias(path), F.col("content").alias(into))
+        if prune:
+            contents = prefilter(contents, rows, [path])
         return join_bytes(rows, self.once(contents, path), [path], arrange, max_repeats)
 
 
@@ -124,7 +128,7 @@ class TableTree(FileTree):
 class FolderTree(FileTree):
     """Files below ``root``, each listed once in ``rows`` with its ``size_bytes``."""
 
-    root: Folder
+    root: Folder | Roots
 
     def read(self, suffices=None) -> DataFrame:
         return read_files(spread(self.rows), self.root, "rel_path", "content", suffices)
@@ -132,11 +136,13 @@ class FolderTree(FileTree):
     def once(self, derived: DataFrame, *key: str) -> DataFrame:
         return derived
 
-    def narrow_to(self, wanted: DataFrame, read_twice: bool = False) -> FileTree:
+    def narrow_to(self, wanted: DataFrame) -> FileTree:
         paths = wanted.select("rel_path").distinct()
         return replace(self, rows=lookup(self.rows, paths, ["rel_path"], "semi"))
 
-    def fetch(self, rows, path="rel_path", into="content", arrange=None, max_repeats=None):
+    def fetch(
+        self, rows, path="rel_path", into="content", arrange=None, max_repeats=None, prune=True
+    ):
         return read_files((arrange or spread)(rows), self.root, path, into)
 
 
@@ -168,13 +174,13 @@ def join_bytes(
 
 def read_files(
     rows: DataFrame,
-    root: Location,
+    root: Location | Roots,
     path: str,
     into: str,
     suffices: Callable[[bytes], object] | None = None,
 ) -> DataFrame:
     """Add the bytes of the file below ``root`` that each row names, without moving the rows."""
-    folder = Folder(root)
+    folder = root if isinstance(root, Roots) else Folder(root)
 
     def read(rel_path: str | None):
         content = folder.read(rel_path or "", length=_OPENING_BYTES if suffices else None)
@@ -191,6 +197,21 @@ def scan_files(spark: SparkSession, root: Location) -> FolderTree:
     return FolderTree(list_files(spark, Folder(root)), Folder(root))
 
 
+def scan_inventory(spark: SparkSession, root: Location, inventory: Location) -> FolderTree:
+    """The files below ``root`` that a Parquet table of :data:`INVENTORY_SCHEMA` names.
+
+    Nothing is listed, so this suits bucket folders of any size. ``modified_at`` may be missing; of
+    several rows for one path, the latest counts.
+    """
+    rows = read_parquet(spark, INVENTORY_SCHEMA, inventory)
+    needed = F.raise_error(F.lit("every row of an inventory needs rel_path and size_bytes"))
+    size = F.coalesce(F.when(F.isnotnull("rel_path"), F.col("size_bytes")), needed)
+    latest = F.max(F.struct("modified_at", size.alias("size_bytes"))).alias("latest")
+    files = rows.groupBy("rel_path").agg(latest)
+    listing = files.select("rel_path", top_folder().alias("folder"), "latest.*")
+    return FolderTree(materialize(listing), Folder(root))
+
+
 def scan_table(spark: SparkSession, table: Location) -> TableTree:
     """The tree listed in a Parquet table of :data:`FILE_TABLE_SCHEMA`."""
     return TableTree(read_parquet(spark, FILE_TABLE_SCHEMA, table))
@@ -215,6 +236,27 @@ def open_tree(spark: SparkSession, source: Source, apart_from: Location | None =
     return tree
 
 
+def open_roots(spark: SparkSession, roots: Sequence[Location] | Mapping[str, Source]) -> FileTree:
+    """Several trees as one, in which ``rel_path`` is a file's whole path.
+
+    A mapping gives each source the name that its root should have in those paths.
+    """
+    named = roots if isinstance(roots, Mapping) else {str(Folder(each)): each for each in roots}
+    if not named:
+        raise ValueError("at least one root is required")
+    trees = {name.rstrip("/"): open_tree(spark, source) for name, source in named.items()}
+    are_folders = all(isinstance(tree, FolderTree) for tree in trees.values())
+
+    def with_whole_paths(name: str, tree: FileTree) -> DataFrame:
+        path = F.concat(F.lit(f"{name}/"), "rel_path").alias("rel_path")
+        return tree.rows.select(path) if are_folders else tree.read().select(path, "content")
+
+    rows = reduce(DataFrame.union, map(with_whole_paths, trees, trees.values()))
+    if are_folders:
+        return FolderTree(rows.distinct(), Roots({name: t.root for name, t in trees.items()}))
+    return TableTree(rows)
+
+
 def scan_class_dirs(
     spark: SparkSession, source: Source, apart_from: Location | None = None
 ) -> FileTree:

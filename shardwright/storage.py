@@ -7,12 +7,15 @@ reach individual files through Arrow file systems instead.
 from __future__ import annotations
 
 import errno
+import io
 import itertools
+import math
 import os
 import posixpath
 import re
+import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from functools import cached_property
 from typing import BinaryIO, NamedTuple
@@ -22,10 +25,12 @@ from pyarrow import fs
 
 _REMOTE = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?=/)(?://([^/]*))?(.*)", re.DOTALL)
 _FILE_SCHEME = re.compile(r"\Afile:(//(?=/))?", re.IGNORECASE)
-_OBJECT_STORES = ("s3", "gcs", "abfs")
+_OBJECT_STORES = ("s3:", "s3a:", "gs:", "gcs:", "abfs:", "abfss:")
 _WRITE_BUFFER = 1 << 18
 _NO_SUCH_FILE = (FileNotFoundError, IsADirectoryError, NotADirectoryError, PermissionError)
 
+Connector = Callable[[str], tuple[fs.FileSystem, str]]
+
 
 def _is_plain(rel_path: str) -> bool:
     """Paths come from data, so only those that stay below their root are followed."""
@@ -33,7 +38,10 @@ def _is_plain(rel_path: str) -> bool:
 
 
 class Entry(NamedTuple):
-    """One item of a folder listing. ``modified_micros`` counts from the Unix epoch."""
+    """One item of a folder listing. ``modified_micros`` counts from the Unix epoch.
+
+    A file without a size has not been looked at yet; :meth:`Folder.stat` does that.
+    """
 
     rel_path: str
     is_folder: bool
@@ -42,9 +50,14 @@ class Entry(NamedTuple):
 
 
 class Folder:
-    """A mounted directory, or a URI such as ``gs://bucket/captures``. Paths are taken literally."""
+    """A mounted directory, or a URI such as ``gs://bucket/captures``. Paths are taken literally.
+
+    ``connect`` turns a URI into an Arrow file system and a path in it. Give one for credentials or
+    endpoints that ``FileSystem.from_uri`` would not find; it is called in every task.
+    """
 
-    def __init__(self, location: Location):
+    def __init__(self, location: Location, connect: Connector | None = None):
+        self._connect = connect or (location._connect if isinstance(location, Folder) else None)
         text = location.uri if isinstance(location, Folder) else os.fspath(location or "")
         if not text:
             raise ValueError("a folder or bucket location is required")
@@ -61,10 +74,10 @@ class Folder:
         return self._path if self.is_mounted else self.uri
 
     def __reduce__(self):
-        return Folder, (self.uri,)
+        return Folder, (self.uri, self._connect)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(f"{self.uri}/{name}")
+        return Folder(f"{self.uri}/{name}", self._connect)
 
     @property
     def uri(self) -> str:
@@ -80,15 +93,16 @@ class Folder:
     def _connection(self) -> tuple[fs.FileSystem, str]:
         if self.is_mounted:
             return fs.LocalFileSystem(), self._path
-        return fs.FileSystem.from_uri(self._origin.replace("s3a://", "s3://") + quote(self._path))
+        connect = self._connect or fs.FileSystem.from_uri
+        return connect(self._origin.replace("s3a://", "s3://") + quote(self._path))
 
     @property
     def filesystem(self) -> fs.FileSystem:
         return self._connection[0]
 
-    @cached_property
+    @property
     def is_object_store(self) -> bool:
-        return self.filesystem.type_name in _OBJECT_STORES
+        return self._origin.startswith(_OBJECT_STORES)
 
     def path(self, rel_path: str = "") -> str:
         """The name that :attr:`filesystem` uses for a path below this folder."""
@@ -101,21 +115,32 @@ class Folder:
     def is_empty(self) -> bool:
         return not self.exists() or next(self.entries(), None) is None
 
-    def entries(self, rel_path: str = "") -> Iterator[Entry]:
-        """List the files and folders directly inside ``rel_path``, hidden and empty ones too."""
+    def entries(self, rel_path: str = "", max_stats: float = math.inf) -> Iterator[Entry]:
+        """List the files and folders directly inside ``rel_path``, hidden and empty ones too.
+
+        A mounted folder is streamed. Each size there takes a call of its own, so files beyond the
+        first ``max_stats`` entries come without one.
+        """
         if self.is_mounted:
-            return self._mounted_entries(rel_path)
+            return self._mounted_entries(rel_path, max_stats)
         return self._remote_entries(rel_path)
 
-    def _mounted_entries(self, parent: str) -> Iterator[Entry]:
+    def _mounted_entries(self, parent: str, max_stats: float) -> Iterator[Entry]:
         with os.scandir(self.path(parent).encode()) as items:
-            for item in items:
+            for count, item in enumerate(items):
                 rel_path = posixpath.join(parent, item.name.decode(errors="backslashreplace"))
                 if item.is_dir(follow_symlinks=False):
                     yield Entry(rel_path, True)
                 elif item.is_file():
-                    stat = item.stat()
-                    yield Entry(rel_path, False, stat.st_size, stat.st_mtime_ns // 1000)
+                    yield self.stat(rel_path) if count < max_stats else Entry(rel_path, False)
+
+    def stat(self, rel_path: str) -> Entry:
+        """The entry of a file in a mounted folder. One that has gone counts as empty."""
+        try:
+            stat = os.stat(self.path(rel_path).encode())
+        except _NO_SUCH_FILE:
+            return Entry(rel_path, False, 0, 0)
+        return Entry(rel_path, False, stat.st_size, stat.st_mtime_ns // 1000)
 
     def _remote_entries(self, parent: str) -> Iterator[Entry]:
         for item in self.filesystem.get_file_info(fs.FileSelector(self.path(parent))):
@@ -150,17 +175,37 @@ class Folder:
             file.seek(offset)
             return file.read(length)
 
-    def staging_parent(self) -> Folder:
-        """Where unfinished files wait: beside this folder if they can be moved in from there."""
-        if not self.is_mounted or os.path.ismount(self._path) or os.path.islink(self._path):
-            return self
-        parent = posixpath.dirname(self._path)
-        return Folder(parent) if os.access(parent, os.W_OK) else self
+    def new_sibling(self, name: str) -> Folder | None:
+        """Make a folder beside this one from which files can be moved in, if that is possible."""
+        own = os.path.realpath(self._path) if self.is_mounted else self._path
+        if not own or self.is_mounted and os.path.ismount(own):
+            return None
+        sibling = Folder(self._origin + posixpath.join(posixpath.dirname(own), name), self._connect)
+        try:
+            sibling.filesystem.create_dir(sibling.path())
+        except OSError:
+            return None
+        return sibling
 
 
 Location = str | os.PathLike | Folder
 
 
+class Roots:
+    """Several folders whose files are read by whole path: a root's name, ``/`` and the rest."""
+
+    def __init__(self, folders: Mapping[str, Folder]):
+        self._folders = {f"{name}/": folder for name, folder in folders.items()}
+        self.is_mounted = all(folder.is_mounted for folder in folders.values())
+
+    def read(self, path: str, length: int | None = None) -> bytes | None:
+        for prefix, folder in self._folders.items():
+            if path.startswith(prefix):
+                if (content := folder.read(path.removeprefix(prefix), 0, length)) is not None:
+                    return content
+        return None
+
+
 class Publisher:
     """Puts files into an output folder so that each appears whole or not at all.
 
@@ -185,7 +230,7 @@ class Publisher:
     def put(self, rel_path: str, content: bytes) -> None:
         """Publish a file whose bytes are all at hand. An object store needs no draft for that."""
         if self._output.is_object_store:
-            with self._create(self._target(rel_path)) as stream:
+            with _create(self._output, self._target(rel_path)) as stream:
                 stream.write(content)
         else:
             self.publish(self.draft_of(content), rel_path)
@@ -193,7 +238,7 @@ class Publisher:
     def new_draft(self) -> tuple[str, BinaryIO]:
         """The name and open stream of a file that stays out of sight until it is published."""
         draft = f"{self._own_folder}/{next(self._serials)}.part"
-        return draft, self._create(self._staging.path(draft))
+        return draft, _create(self._staging, self._staging.path(draft))
 
     def draft_of(self, content: bytes) -> str:
         draft, stream = self.new_draft()
@@ -202,8 +247,8 @@ class Publisher:
         return draft
 
     def is_published(self, draft: str, rel_path: str) -> bool:
-        paths = [self._staging.path(draft), self._target(rel_path)]
-        at_source, at_target = self._output.filesystem.get_file_info(paths)
+        at_source = self._staging.filesystem.get_file_info(self._staging.path(draft))
+        at_target = self._output.filesystem.get_file_info(self._target(rel_path))
         return at_target.is_file and not at_source.is_file
 
     def publish(self, draft: str, rel_path: str) -> None:
@@ -215,9 +260,6 @@ class Publisher:
             raise ValueError(f"{rel_path!r} is not a plain path below the output folder")
         return self._output.path(rel_path)
 
-    def _create(self, path: str) -> BinaryIO:
-        return self._output.filesystem.open_output_stream(path, None, _WRITE_BUFFER)
-
     def _move(self, draft: str, target: str) -> None:
         if not self._output.is_object_store:
             self._output.filesystem.create_dir(posixpath.dirname(target))
@@ -225,9 +267,6 @@ class Publisher:
 
 
 class _MountedPublisher(Publisher):
-    def _create(self, path: str) -> BinaryIO:
-        return open(path.encode(), "wb")
-
     def _move(self, draft: str, target: str) -> None:
         # Renames between folders queue for one lock per file system, and links do not.
         try:
@@ -238,15 +277,55 @@ class _MountedPublisher(Publisher):
             os.unlink(draft.encode())
 
 
+class _CopyingPublisher(Publisher):
+    """For an output that drafts cannot be moved into, such as a mount point or a whole bucket.
+
+    A file is uploaded, or else copied in under a hidden name and renamed. That name follows from
+    the file's own, so whoever writes the file next takes over what a killed run left there.
+    """
+
+    def put(self, rel_path: str, content: bytes) -> None:
+        self._copy_in(io.BytesIO(content), rel_path)
+
+    def publish(self, draft: str, rel_path: str) -> None:
+        with self._staging.filesystem.open_input_file(self._staging.path(draft)) as source:
+            self._copy_in(source, rel_path)
+        self._staging.filesystem.delete_file(self._staging.path(draft))
+
+    def _copy_in(self, source: BinaryIO, rel_path: str) -> None:
+        target = landing = self._target(rel_path)
+        if not self._output.is_object_store:
+            folder = posixpath.dirname(target)
+            landing = f"{folder}/.{uuid.uuid5(uuid.NAMESPACE_URL, rel_path).hex}.part"
+            self._output.filesystem.create_dir(folder)
+        with _create(self._output, landing) as stream:
+            shutil.copyfileobj(source, stream, _WRITE_BUFFER)
+        if landing != target:
+            self._output.filesystem.move(landing, target)
+
+
+def _create(folder: Folder, path: str) -> BinaryIO:
+    if folder.is_mounted:
+        return open(path.encode(), "wb")
+    return folder.filesystem.open_output_stream(path, None, _WRITE_BUFFER)
+
+
 @contextmanager
-def publishing(output: Location) -> Iterator[Publisher]:
-    """Provide a :class:`Publisher` with a new staging folder, which is removed afterwards."""
-    folder = Folder(output)
+def publishing(output: Location, shared: Folder | None = None) -> Iterator[Publisher]:
+    """Provide a :class:`Publisher` with a new staging folder, which is removed afterwards.
+
+    That folder never lies inside the output, so a killed run leaves no drafts there. It is made
+    beside the output or, failing that, in ``shared``. Callers that only ``put`` can leave that out.
+    """
+    folder, name = Folder(output), f".staging-{uuid.uuid4().hex}"
     folder.filesystem.create_dir(folder.path())
-    staging = folder.staging_parent() / f".staging-{uuid.uuid4().hex}"
-    staging.filesystem.create_dir(staging.path())
+    if staging := folder.new_sibling(name):
+        publisher = (_MountedPublisher if folder.is_mounted else Publisher)(folder, staging)
+    else:
+        publisher = _CopyingPublisher(folder, staging := shared and shared / name)
     try:
-        yield (_MountedPublisher if folder.is_mounted else Publisher)(folder, staging)
+        yield publisher
     finally:
-        with suppress(OSError):
-            staging.filesystem.delete_dir(staging.path())
+        if staging:
+            with suppress(OSError):
+                staging.filesystem.delete_dir(staging.path())

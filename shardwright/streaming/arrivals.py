@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwright.functions.paths import top_folder
-from shardwright.sources.listing import utc_time
-from shardwright.sources.trees import FILE_TABLE_SCHEMA
+from shardwright.scratch import materialize_measured, read_parquet, scratch_scope
+from shardwright.session import expect_wide_rows
+from shardwright.sources.trees import FILE_TABLE_SCHEMA, LISTING_SCHEMA, FolderTree, open_tree
 from shardwright.storage import Folder, Location
+from shardwright.streaming.base import StreamingJob
 from shardwright.tasks import map_steps
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def stream_table(
     spark: SparkSession,
@@ -21,40 +22,47 @@ def stream_table(
     files_per_batch: int = 1000,
 ) -> DataFrame:
     """Follow a Parquet table to which files keep being added."""
-    return _follow(spark, Folder(table), "parquet", schema, files_per_batch)
+    # By default Spark passes over files that are dated a week before the newest it has seen.
+    reader = expect_wide_rows(spark).readStream.options(
+        maxFileAge="36500d", maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
+    )
+    return reader.schema(schema).parquet(Folder(table).glob)
 
 
-def stream_folder(spark: SparkSession, root: Location, files_per_batch: int = 100_000) -> DataFrame:
-    """Follow a real folder tree, as rows of :data:`FILE_TABLE_SCHEMA`.
+def follow_folder(
+    job: StreamingJob,
+    root: Location,
+    every: str | None = None,
+    apart_from: Location | None = None,
+    files_per_batch: int = 100_000,
+) -> None:
+    """Feed ``job`` the new files of a real tree, once or at an interval like ``1 minute``.
 
-    Spark's file source leaves out empty files and names that start with ``.`` or ``_``, and lists
-    the whole tree for each batch. For large trees, deliver files through a table instead.
+    The tree is listed as for a batch job, so hidden and empty files count. New names are added to
+    a table in the job's state, which the job follows. That state and the folder ``apart_from`` are
+    left out. Each round lists everything, so deliver the files of a very large tree in a table.
     """
-    folder = Folder(root)
-    files = _follow(spark, folder, "binaryFile", _BINARY_FILE, files_per_batch)
-    depth = folder.uri.rstrip("/").count("/") - 2
-    rel_path = F.regexp_replace("path", rf"\A[^/]+(//[^/]*)?(/[^/]+){{{depth}}}/", "")
-    return files.select(
-        rel_path.alias("rel_path"),
-        top_folder(rel_path).alias("folder"),
-        utc_time(F.unix_micros("modificationTime")).alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
-
-
-def _follow(
-    spark: SparkSession, folder: Folder, kind: str, schema: str, per_batch: int
-) -> DataFrame:
-    # By default Spark passes over files that are dated a week before the newest it has seen.
-    options = {"maxFileAge": "36500d", "maxFilesPerTrigger": per_batch, "recursiveFileLookup": True}
-    return spark.readStream.load(folder.glob, kind, schema, **options)
+    spark, root, seen = job.spark, Folder(root), job.state / "arrivals"
+    pause = every and spark.range(1).select(F.expr(f"INTERVAL {every}")).first()[0]
+    seen.filesystem.create_dir(seen.path())
+    while True:
+        with scratch_scope():
+            files = open_tree(spark, open_tree(spark, root, apart_from), job.state).rows
+            known = read_parquet(spark, LISTING_SCHEMA, seen).hint("merge")
+            new, count = materialize_measured(files.join(known, "rel_path", "anti"), F.count("*"))
+            if count:
+                new.write.option("maxRecordsPerFile", files_per_batch).parquet(seen.uri, "append")
+        names = stream_table(spark, seen, LISTING_SCHEMA, files_per_batch=1)
+        job.start(FolderTree(names, root).read()).awaitTermination()
+        if not every:
+            return
+        time.sleep(pause.total_seconds())
 
 
 def first_arrivals(files: DataFrame) -> DataFrame:
     """Pass each ``rel_path`` of a stream once, across all batches and restarts.
 
-    Streaming deduplication has no partial step, so copies are first thinned within each Arrow
-    batch. Otherwise a much repeated file would send all of its copies to one task.
+    Streaming deduplication has no partial step, so copies are first thinned within each task.
+    Otherwise a much repeated file would send all of its copies to one task.
     """
     return map_steps(files, thin_by="rel_path").dropDuplicates(["rel_path"])

@@ -16,13 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shardwright.scratch import folder_until_exit
-from shardwright.session import is_local
+from shardwright.session import expect_wide_rows, is_local
 from shardwright.storage import Folder, publishing
 
 # A row of names can turn into megabytes, so output batches are cut by size and not by count.
@@ -31,6 +30,8 @@ REQUESTS_IN_FLIGHT = 8
 
 Batches = Iterator[pa.RecordBatch]
 
+_KEYS_REMEMBERED = 100_000
+
 _shipped: weakref.WeakSet = weakref.WeakSet()
 _shipping = threading.Lock()
 
@@ -96,10 +97,11 @@ def row_step(
 def map_steps(rows: DataFrame, *steps: BatchStep, thin_by: str | None = None) -> DataFrame:
     """Run the steps in one ``mapInArrow``, so that bytes do not return to the JVM in between.
 
-    If rows that agree in ``thin_by`` are copies, only one per batch is passed on. That needs no
-    shuffle, and keeps a much repeated file from being worked on over and over.
+    If rows that agree in ``thin_by`` are copies, a task passes on few of them. That needs no
+    shuffle, and keeps a much repeated file from being worked on over and over. The caller must
+    still drop the remaining copies.
     """
-    ship_package(rows.sparkSession)
+    ship_package(expect_wide_rows(rows.sparkSession))
     fields, stages = rows.schema.fields, []
     for step in steps:
         added = StructType.fromDDL(step.returns) if step.returns else StructType()
@@ -110,7 +112,7 @@ def map_steps(rows: DataFrame, *steps: BatchStep, thin_by: str | None = None) ->
         fields = kept + added.fields
 
     def run(batches: Batches) -> Batches:
-        batches = (_first_of_each(batch, thin_by) if thin_by else batch for batch in batches)
+        batches = _thinned(batches, thin_by) if thin_by else batches
         for stage in stages:
             batches = stage(filter(len, batches))
         return batches
@@ -124,9 +126,14 @@ def _extend(function: Callable, kept: list[str], added: pa.Schema, batches: Batc
         yield pa.record_batch(inputs.select(kept).columns + arrays, names=kept + added.names)
 
 
-def _first_of_each(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
-    firsts = pc.index_in(batch[key].unique(), batch[key])
-    return batch if len(firsts) == len(batch) else batch.take(firsts)
+def _thinned(batches: Batches, key: str) -> Batches:
+    seen = set()
+    for batch in batches:
+        if len(seen) > _KEYS_REMEMBERED:
+            seen.clear()
+        new = {name: place for place, name in enumerate(values_of(batch[key])) if name not in seen}
+        seen.update(new)
+        yield batch if len(new) == len(batch) else batch.take(pa.array(new.values(), pa.int64()))
 
 
 def values_of(column: pa.Array) -> list:

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from shardwright import scratch
 from shardwright.operators import joins, sampling
 from shardwright.scratch import scratch_scope
 from shardwright.session import build_session
@@ -75,3 +76,26 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
     monkeypatch.setattr(sampling, "DRAWS_PER_TASK", 7)
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows):
+        capsys.readouterr()
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def plans(monkeypatch, plan_of):
+    """The physical plan of every step that is computed and stored, sinks included."""
+    found, save_table = [], scratch.save_table
+
+    def explain_and_save(rows, *arguments):
+        found.append(plan_of(rows))
+        return save_table(rows, *arguments)
+
+    monkeypatch.setattr(scratch, "save_table", explain_and_save)
+    return found

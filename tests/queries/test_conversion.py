@@ -7,7 +7,7 @@ import pytest
 
 from shardwright.queries import conversion
 from tests import plain
-from tests.model import assert_jpegs_show, assert_rows, decode_jpegs, group
+from tests.model import assert_jpegs_show, assert_rows, group
 from tests.samples import read_tree
 
 
@@ -51,15 +51,42 @@ def test_hdr_to_jpeg_with_options(spark, data, output, tmp_path):
     assert_jpegs_show(spark, tmp_path / "seen", [(row.jpeg, wanted[row.rel_path]) for row in rows])
 
 
+def filtered(picture, weight, reach, sizes=None):
+    """A separable filter worked out pixel by pixel, with the edges extended outwards."""
+    for size in sizes or picture.shape[:2]:
+        scale, lines = len(picture) / size, []
+        for centre in (np.arange(size) + 0.5) * scale - 0.5:
+            taps = range(math.ceil(centre - reach * scale), math.floor(centre + reach * scale) + 1)
+            weights = [weight((tap - centre) / scale) for tap in taps]
+            lines.append(np.average(picture.take(taps, 0, mode="clip"), 0, weights))
+        picture = np.swapaxes(lines, 0, 1)
+    return picture.clip(0)
+
+
+def blurred(picture, sigma):
+    return filtered(picture, lambda x: math.exp(-x * x / (2 * sigma**2)), math.ceil(3 * sigma))
+
+
+def retouched(picture):
+    picture = blurred(picture / (1 + blurred(plain.luminance(picture), 2)[..., None]), 0.5)
+    sizes = [max(1, int(0.75 * side + 0.5)) for side in picture.shape[:2]]
+    picture = filtered(picture, lambda x: np.sinc(x) * np.sinc(x / 3), 3, sizes)
+    picture = (picture + 0.6 * (picture - blurred(picture, 1))).clip(0)
+    picture = ((picture - 0.01) / 0.94).clip(0) ** (1 / 1.1)
+    grey = plain.luminance(picture)[..., None]
+    return (grey + 1.15 * (picture - grey)).clip(0)
+
+
 def test_hdr_to_jpeg_free_options(spark, data, output, tmp_path):
     rows = conversion.hdr_to_jpeg_free_options(spark, data.path, output).collect()
 
     assert {row.out_path: row.rel_path for row in rows} == data.conversions
     assert read_tree(output) == {row.out_path: row.jpeg for row in rows}
-    for row, levels in zip(rows, decode_jpegs(spark, tmp_path / "seen", [r.jpeg for r in rows])):
-        shrunk = [max(1, int(0.75 * side + 0.5)) for side in data.pictures[row.rel_path].shape[:2]]
-        assert [row.height, row.width] == shrunk == list(levels.shape[:2])
-        assert levels.mean() == pytest.approx(row.mean_level, abs=3)
+    wanted = [retouched(data.pictures[row.rel_path]) for row in rows]
+    for row, picture in zip(rows, wanted):
+        assert (row.height, row.width) == picture.shape[:2]
+        assert row.mean_level == pytest.approx(plain.levels(picture).mean(), abs=0.002)
+    assert_jpegs_show(spark, tmp_path / "seen", [(r.jpeg, each) for r, each in zip(rows, wanted)])
 
 
 def test_refresh_jpeg_tree(spark, data, output, tmp_path):

@@ -12,6 +12,8 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
     [
         test_packing.test_pack_all_runs,
         test_merging.test_merge_all_runs,
+        test_merging.test_replay_merge_manifests,
+        test_shards.test_repack_changed_images,
         test_splitting.test_append_to_class_dirs,
         test_shards.test_add_backgrounds_to_shards,
         test_manifests.test_restore_manifests,

@@ -16,6 +16,7 @@ from tests.model import (
     group,
     written_records,
 )
+from tests.samples import read_tree
 
 
 def assert_merged(data, output, draws, classes, quota, name, size):
@@ -176,9 +177,9 @@ def test_forecast_merge_runs(spark, data):
     for run in data.rows("merge_runs"):
         keeps = plain.class_filter(run["class_filter"])
         classes = [files for class_id, files in data.classes.items() if keeps and keeps(class_id)]
-        if not classes:
-            continue
         row, quota = rows.pop(run["run_id"]), max(default(run["max_count"], 1000), 1)
+        outcome = "ok" if classes else "no_classes" if keeps else "refused_class_filter"
+        assert row.outcome == outcome
         copies = [
             (quota / len(files), len(plain.frame(data.first_records[path])))
             for files in classes
@@ -186,6 +187,25 @@ def test_forecast_merge_runs(spark, data):
             if data.first_records[path] is not None
         ]
         totals = sum(times for times, _ in copies), sum(times * size for times, size in copies)
-        assert row[1:5] == pytest.approx((len(classes), len(classes) * quota, *totals), abs=0.501)
+        assert row[2:6] == pytest.approx((len(classes), len(classes) * quota, *totals), abs=0.501)
         assert row.expected_shards == -(-row.expected_records // max(run["shard_size"] or 1, 1))
     assert rows == {}
+
+
+def test_replay_merge_manifests(spark, data, output):
+    rows = merging.replay_merge_manifests(spark, data.path, output)
+
+    stored, files, expected = data.files("shard_files"), {}, []
+    for path, manifest in data.manifests.items():
+        sources, shard = manifest and manifest[3], path.removesuffix(".metadata")
+        if not (sources and all(map(plain.is_shard, sources)) and shard.rpartition("/")[2]):
+            continue
+        copied = [each for each in sources if plain.first_record(stored.get(each)) is not None]
+        content = b"".join(plain.frame(plain.first_record(stored[each])) for each in copied)
+        if copied:
+            files |= {shard: content, path: plain.manifest_text(shard, copied).encode()}
+        status = {None: "recovered", content: "identical"}.get(stored.get(shard), "differs")
+        n_lost, digest = len(sources) - len(copied), plain.md5(content or None)
+        expected.append((shard, len(copied), n_lost, digest, "incomplete" if n_lost else status))
+    assert_rows(rows, expected)
+    assert read_tree(output) == files

@@ -198,3 +198,22 @@ def test_export_and_scan_tree(spark, data, output):
     files = {path: content for path, content in data.images.items() if content is not None}
     assert_rows(found, [(p, plain.extension(p), len(c), plain.md5(c)) for p, c in files.items()])
     assert read_tree(output) == files
+
+
+def test_pack_several_roots(spark, data, output):
+    rows = packing.pack_several_roots(spark, data.path, output).collect()
+
+    roots = {"gs://captures/site-a": data.images, "/mnt/site-b/jpeg": data.files("converted_files")}
+    files = {f"{root}/{path}": each for root in roots for path, each in roots[root].items()}
+    expected, features = [], {}
+    for path, content in files.items():
+        if plain.is_jpeg_name(path) and "_empty_" not in path and plain.jpeg_header(content):
+            target = path.replace("_rgb", "_empty_rgb")
+            background, size = plain.md5(files.get(target)), plain.jpeg_header(content)[:2]
+            expected.append((path, *size, plain.md5(content), background and target, background))
+            features[path] = plain.base_features(path, content)
+            features[path] |= plain.background_features(target, files.get(target))
+    assert_rows([row[:-2] for row in rows], expected)
+    assert_full_shards(rows, "train-%05d.tfrecord", 128)
+    records = written_records(output, rows, lambda row: row.filename)
+    assert list(map(plain.features_of, records)) == [features[row.filename] for row in rows]

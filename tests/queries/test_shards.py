@@ -3,10 +3,11 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import Row
 
 from shardwright.queries import shards
 from tests import plain
-from tests.model import assert_rows, group
+from tests.model import assert_rows, group, written_records
 from tests.plain import md5, text, value
 from tests.samples import jpeg, read_tree
 
@@ -249,3 +250,29 @@ def test_run_report(spark, data):
         outcome = "not_example" if record.features is None else "no_label"
         counts["split", outcome if record.label is None else "ok"] += 1
     assert_rows(shards.run_report(spark, data.path), [(*key, n) for key, n in counts.items()])
+
+
+def test_repack_changed_images(spark, data, output):
+    rows = sorted(shards.repack_changed_images(spark, data.path, output).collect())
+
+    def changes(record):
+        content = data.images.get(record.filename)
+        if record.image in (None, content) or not plain.jpeg_header(content):
+            return {}
+        base = plain.base_features("", content)
+        return {name: base[name] for name in ("image/encoded", "image/width", "image/height")}
+
+    affected = {record.path for record in data.examples if changes(record)}
+    due = [record for record in data.records if record.path in affected]
+    assert [row[:2] for row in rows] == [record[:2] for record in due]
+    assert rows == sorted(rows, key=lambda row: (row.rel_path, row.pos))
+    places = [Row(shard=row.rel_path, pos=row.pos) for row in rows]
+    for row, old, new in zip(rows, due, written_records(output, places)):
+        found = plain.features_of(new)
+        assert found == old.features | changes(old) if changes(old) else new == old.data
+        names = plain.LABEL, "image/width", "image/height"
+        assert row[3:] == (
+            "repacked" if changes(old) else "copied",
+            *(plain.value(found, name, "int64") for name in names),
+            plain.md5(plain.value(found, "image/encoded", "bytes")),
+        )

@@ -66,7 +66,7 @@ def test_refile_class_dirs(spark, data, output):
     rows = splitting.refile_class_dirs(spark, data.path, output)
 
     sources, files, expected, used = data.files("class_files"), {}, [], Counter()
-    for path in filter(plain.is_shard, sources):
+    for path in (p for p in sources if plain.is_shard(p) or plain.folder_class(p) is not None):
         for index, (_, _, record) in enumerate(plain.frames(sources[path])):
             label = plain.value(plain.features_of(record), plain.LABEL, "int64")
             if label is not None:

@@ -13,7 +13,6 @@ STATEMENTS = {
     merging.filter_classes: merging.CLASS_FILTER_COVERAGE_SQL,
     merging.class_numbering_gaps: merging.NUMBERING_GAPS_SQL,
     conversion.conversion_backlog: conversion.CONVERSION_BACKLOG_SQL,
-    packing.overlapping_pack_runs: packing.PACK_OVERLAPS_SQL,
     examples.number_within_class: examples.CLASS_NUMBERS_SQL,
     packing.export_and_scan_tree: packing.EXPORTED_FILES_SQL,
     manifests.read_manifests: manifests.LISTED_SOURCES_SQL,
@@ -38,10 +37,7 @@ def test_on_the_shared_tables(spark, data_dir, query):
     assert_matches_sql(spark, data_dir / "sf0.01", query)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [merging.class_numbering_gaps, conversion.conversion_backlog, packing.overlapping_pack_runs],
-)
+@pytest.mark.parametrize("query", [merging.class_numbering_gaps, conversion.conversion_backlog])
 def test_on_awkward_tables(spark, awkward, query, monkeypatch):
     monkeypatch.setattr(classes, "BLOCK_NUMBERS", 4)
     assert_matches_sql(spark, awkward.path, query)

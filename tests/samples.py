@@ -126,6 +126,17 @@ def image_files() -> dict[str, bytes | None]:
     }
 
 
+def converted_files() -> dict[str, bytes | None]:
+    return {
+        "van/day/2_rgb.jpeg": jpeg(3, 4),
+        "van/day/1_empty_rgb.jpeg": b"broken",
+        "van/day/1_rgb.jpeg": jpeg(17, 9),
+        "van/take/6_rgb.jpg": jpeg(scan=b"also in the image tree"),
+        "van/take/6_empty_rgb.jpg": jpeg(scan=b"only here"),
+        "Huge/a.jpeg": None,
+    }
+
+
 def _odd_records() -> list[bytes]:
     unpacked = field(3, b"\x08\x04\x08\x05")
     unknown = b"\x48\x01"
@@ -353,6 +364,7 @@ def write_tables(folder: Path, empty: bool = False) -> None:
         "image_files": file_table(image_files()),
         "shard_files": file_table(shard_files()),
         "class_files": file_table(class_files()),
+        "converted_files": file_table(converted_files()),
         "hdr_uploads": uploads_table(hdr_uploads()),
         "example_rows": _table(example_rows(), example_id=_LONG, features=FEATURES),
         "embeddings": _table(

@@ -3,10 +3,16 @@
 import os
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shardwright.cli import main
+from shardwright.plans.pack import images_to_tfrecords
+from shardwright.streaming.arrivals import follow_folder
+from shardwright.streaming.files import PackStream
 from tests import plain, samples
+from tests.model import assert_rows
 
 
 def test_the_four_main_commands_feed_each_other(spark, tmp_path, monkeypatch, caplog):
@@ -80,6 +86,58 @@ def test_following_a_folder_packs_each_arrival_once_however_old(spark, tmp_path,
     assert [plain.manifest(each.read_bytes())[3] for each in manifests] == [[n] for n in names]
 
 
+def test_a_followed_folder_gives_the_outcomes_of_the_batch_job(spark, tmp_path):
+    names = ["a/1.jpg", "a/_2.jpg", "a/.3.jpg", "_rgb/4.jpg", ".x.jpg"]
+    files = dict.fromkeys(names, samples.jpeg()) | {"empty.jpg": b""}
+    inbox = samples.write_tree(tmp_path / "in", files)
+    batch = images_to_tfrecords(spark, inbox, tmp_path / "batch").report
+    job = PackStream(spark, inbox / "packed", inbox / "state")
+
+    for _ in range(2):
+        follow_folder(job, inbox, apart_from=inbox / "packed")
+
+    assert batch.counts == {"ok": 5, "unreadable": 1}
+    columns = ["rel_path", "outcome"]
+    assert_rows(job.results().select(columns), batch.outcomes.select(columns).collect())
+
+
+def test_an_inventory_takes_the_place_of_the_listing(spark, tmp_path, output, monkeypatch):
+    shard = samples.shard(samples.record(7))
+    root = samples.write_tree(tmp_path / "in", {"listed": shard, "unlisted": shard})
+    inventory = pa.table({"rel_path": ["listed"] * 2, "size_bytes": [len(shard)] * 2})
+    pq.write_table(inventory, tmp_path / "inventory")
+    monkeypatch.delattr("shardwright.sources.trees.list_files")
+
+    main(["split", f"--input={root}", f"--inventory={tmp_path}/inventory", f"--output={output}"])
+
+    assert samples.read_tree(output) == {"class_00007/00000.tfrecord": shard}
+
+
+def test_sets_from_several_roots_can_be_merged_replayed_and_repacked(spark, tmp_path, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    files = {"a/1_rgb.jpg": samples.jpeg(1), "b/1_rgb.jpg": samples.jpeg(2)}
+    samples.write_tree(tmp_path, files | {"b/1_empty_rgb.jpg": b"background"})
+    for line in (
+        "pack-roots --input a --also b --output packed --shard-size 9 --include-background",
+        "split --input packed --output classes",
+        "merge --input classes --output train --max-count 5 --shard-size 3",
+        "replay --input train --sources classes --output again",
+        "pack --input a --output old",
+        "repack --input old --images b --output new",
+    ):
+        main(line.split())
+
+    def stored(shard):
+        frames = plain.frames((tmp_path / shard).read_bytes())
+        return sorted((plain.features_of(record) for _, _, record in frames), key=len)
+
+    first, second = (plain.base_features(str(tmp_path / path), files[path]) for path in files)
+    background = plain.background_features(f"{tmp_path}/b/1_empty_rgb.jpg", b"background")
+    assert stored("packed/00000.tfrecord") == [first, second | background]
+    assert samples.read_tree(tmp_path / "again") == samples.read_tree(tmp_path / "train")
+    assert stored("new/00000.tfrecord") == [plain.base_features("1_rgb.jpg", samples.jpeg(2))]
+
+
 @pytest.mark.parametrize(
     "line",
     [

@@ -6,7 +6,6 @@ import re
 import pytest
 from pyspark import TaskContext
 
-from shardwright import scratch
 from shardwright.plans import convert, merge, pack, split
 from shardwright.queries import merging
 from shardwright.sinks.shards import in_shard_order, write_arranged
@@ -14,29 +13,6 @@ from tests import plain, samples
 from tests.samples import read_tree, write_tree
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows):
-        capsys.readouterr()
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
-@pytest.fixture
-def plans(monkeypatch, plan_of):
-    """The physical plan of every step that is computed and stored, sinks included."""
-    found, save_table = [], scratch.save_table
-
-    def explain_and_save(rows, *arguments):
-        found.append(plan_of(rows))
-        return save_table(rows, *arguments)
-
-    monkeypatch.setattr(scratch, "save_table", explain_and_save)
-    return found
-
-
 @pytest.mark.parametrize(
     ("job", "files", "arguments"),
     [

@@ -1,6 +1,7 @@
 """Sources and jobs on real folder trees give what they give on tables, and can be rerun."""
 
 import os
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime
@@ -14,6 +15,7 @@ from shardwright.reports.captures import jpeg_headers
 from shardwright.sinks.shards import write_tfrecords
 from shardwright.sources import listing, record_files, records
 from shardwright.sources.trees import scan_files
+from shardwright.storage import Folder
 from tests import plain, samples
 from tests.model import assert_rows
 from tests.samples import read_tree, write_tree
@@ -39,6 +41,7 @@ def touched(folder, before):
 
 def test_listing_is_complete_when_it_takes_several_passes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(listing, "FOLDERS_PER_VISIT", 2)
+    monkeypatch.setattr(listing, "FILES_PER_VISIT", 2)
     files = {f"{top}/_b/.c/{n}": b"x" * n for top in "uvw" for n in range(3)} | {"root": b""}
     write_tree(tmp_path, files)
     (tmp_path / "empty folder").mkdir()
@@ -56,6 +59,18 @@ def test_listing_is_complete_when_it_takes_several_passes(spark, tmp_path, monke
         scan_files(spark, tmp_path / "missing")
 
 
+def test_a_flat_folder_is_listed_in_bounded_memory(tmp_path):
+    write_tree(tmp_path, {f"{n:0100d}": b"x" for n in range(5000)})
+
+    tracemalloc.start()
+    sizes = Counter(entry.size_bytes for entry in listing._visit(Folder(tmp_path), 1, 10, "", True))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert sizes == {1: 10, None: 4990}
+    assert peak < 5000 * 100 / 5
+
+
 @pytest.mark.parametrize("piece_bytes", [record_files.PIECE_BYTES, 700, 20])
 def test_shards_read_the_same_whole_or_in_pieces(spark, tmp_path, monkeypatch, piece_bytes):
     monkeypatch.setattr(record_files, "PIECE_BYTES", piece_bytes)
@@ -193,11 +208,60 @@ def test_resuming_a_conversion_writes_only_what_is_missing(spark, tmp_path, outp
     assert (read_tree(output), touched(output, before)) == (unbroken, {"van/day/2_rgb.jpeg"})
 
 
-def test_resuming_the_whole_chain_repairs_each_tree_and_nothing_else(spark, tmp_path):
+def test_resuming_a_conversion_notices_changed_files_and_options(spark, tmp_path, output):
+    pictures = {f"{n}.hdr": samples.hdr(samples.rgbe(8, 8, n)) for n in range(3)}
+    source = write_tree(tmp_path / "in", pictures)
+    convert.hdr_to_jpeg(spark, source, output)
+    old, before = read_tree(output), stamps(output)
+
+    convert.hdr_to_jpeg(spark, write_tree(source, {"0.hdr": pictures["1.hdr"]}), output, (), True)
+    assert read_tree(output) == old | {"0.jpeg": old["1.jpeg"]}
+    assert touched(output, before) == {"0.jpeg"}
+
+    convert.hdr_to_jpeg(spark, source, output, "-resize 50%", resume=True)
+    assert {plain.jpeg_header(each)[:2] for each in read_tree(output).values()} == {(4, 4)}
+
+
+def test_resuming_a_split_after_an_upload_writes_each_record_once(spark, tmp_path, output):
+    a0, b0, b1 = (samples.shard(samples.record(1, name)) for name in ("A0", "B0", "B1"))
+    other = samples.shard(samples.record(2))
+    source = write_tree(tmp_path / "in", {"b.tfrecord": b0 + b1 + other})
+    split.split_by_class(spark, source, output)
+    before = stamps(output)
+
+    split.split_by_class(spark, write_tree(source, {"a.tfrecord": a0}), output, resume=True)
+
+    moved = {f"class_00001/{n:05d}.tfrecord": frame for n, frame in enumerate([a0, b0, b1])}
+    assert read_tree(output) == moved | {"class_00002/00000.tfrecord": other}
+    assert touched(output, before) == moved.keys()
+
+
+def test_resuming_a_pack_notices_other_pictures_and_arguments(spark, tmp_path, output):
+    files = {f"{name}_rgb.jpg": samples.jpeg(scan=b"old") for name in ("0", "1", "1_empty", "2")}
+    source, options = write_tree(tmp_path / "in", files), replace(PACKING, shard_size=1)
+    pack.images_to_tfrecords(spark, source, output, options)
+    before = stamps(output)
+    write_tree(source, dict.fromkeys(["0_rgb.jpg", "1_empty_rgb.jpg"], samples.jpeg(scan=b"new")))
+
+    result = pack.images_to_tfrecords(spark, source, output, options, resume=True)
+    assert [row.rel_path for row in result.written.where("kept").collect()] == ["2_rgb.jpg"]
+    assert len(touched(output, before)) == 4
+
+    relabelled = replace(options, image_class=2)
+    pack.images_to_tfrecords(spark, source, output, relabelled, resume=True)
+    pack.images_to_tfrecords(spark, source, tmp_path / "unbroken", relabelled)
+    assert read_tree(output) == read_tree(tmp_path / "unbroken")
+
+
+def test_resuming_the_whole_chain_repairs_each_tree_and_nothing_else(spark, tmp_path, monkeypatch):
     source, trees = write_tree(tmp_path / "in", samples.hdr_files()), tmp_path / "trees"
     labels = spark.sql("SELECT 'van' AS folder, 3L AS class_id")
     arguments = spark, source, trees / "shards", labels, trees, MERGING
-    chain.hdr_to_balanced_shards(*arguments)
+    captures = scan_files(spark, source)
+    with monkeypatch.context() as patch:
+        # A first run hands on what it wrote, and lists none of it.
+        patch.delattr("shardwright.sources.trees.list_files")
+        chain.hdr_to_balanced_shards(spark, captures, *arguments[2:])
     unbroken = read_tree(trees)
     lost = {"jpeg/van/day/1_rgb.jpeg", "classes/class_00003/00001.tfrecord"}
     for path in lost:
