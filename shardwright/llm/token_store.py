@@ -46,7 +46,7 @@ from shardwright.llm.batches import (
 )
 from shardwright.llm.words import mix
 from shardwright.operators.numbering import require_positive
-from shardwright.scratch import materialize
+from shardwright.scratch import materialize, shared_folder
 from shardwright.session import task_count
 from shardwright.storage import Folder, Location, Publisher, publishing
 from shardwright.tasks import Batches, BatchStep, map_steps, sized_batches, values_of
@@ -235,7 +235,7 @@ def write_token_store(
     in_order = keyed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     shared = spark.sparkContext.broadcast(encoder)
 
-    with publishing(folder) as publisher:
+    with publishing(folder, shared_folder(spark)) as publisher:
         draft = partial(_draft_shards, shared, publisher, id_type, end_id, shard_tokens)
         texts = for_python(in_order).select("doc_id", text_or_empty())
         places = materialize(texts.mapInArrow(draft, f"{_PLACE_SCHEMA}, task long, draft string"))

@@ -38,7 +38,8 @@ def test_any_text_is_encoded_like_the_library_and_comes_back(ours, library, text
 
 def test_every_character_is_classed_like_the_library(ours, library):
     letters = [chr(code) for code in range(0x34000) if not 0xD800 <= code < 0xE000]
-    texts = ["".join(f"{x}'s  {x}" for x in letters[n : n + 64]) for n in range(0, len(letters), 64)]
+    probes = [f"{letter}'s  {letter}" for letter in letters]
+    texts = ["".join(probes[first : first + 64]) for first in range(0, len(probes), 64)]
     pairs = zip(texts, ours.encode(pa.array(texts)).to_pylist(), ids_by(library, texts))
     assert [hex(ord(text[0])) for text, found, wanted in pairs if found != wanted] == []
 

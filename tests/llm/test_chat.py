@@ -26,8 +26,8 @@ def test_maximal_conversations_match_brute_force(spark, hot_keys, turns_per_part
         for place, turn in enumerate(chat)
     ]
     rng.shuffle(rows)
-    found = {}
-    for row in sorted(format_chats(spark.createDataFrame(rows, TURNS), turns_per_part=turns_per_part).collect()):
+    turns, found = spark.createDataFrame(rows, TURNS), {}
+    for row in sorted(format_chats(turns, turns_per_part=turns_per_part).collect()):
         text, _, trained = found.get(row.conv_id, ("", 0, []))
         trained += [row.text[start:end] for start, end in row.trained_spans]
         found[row.conv_id] = text + row.text, row.n_copies, trained

@@ -40,7 +40,8 @@ def brute_force(texts, items, options):
                 similarity = (found & wanted).total() / max(found.total(), wanted.total())
                 if similarity >= options.similarity:
                     distance = sum(a != b for a, b in zip(simhash(window), simhash(item)))
-                    windows += [(start, len(item), distance, similarity)] * (distance <= options.radius)
+                    if distance <= options.radius:
+                        windows.append((start, len(item), distance, similarity))
             if windows:
                 yield doc_id, item_id, *max(windows, key=lambda window: window[-1])
 

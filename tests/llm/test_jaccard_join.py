@@ -93,4 +93,4 @@ def test_long_paths_and_hubs_become_stars(spark, hot_keys):
     table = spark.createDataFrame([*links, (1, None)], "a long, b long")
     expected = least_reachable(range(500), links)
     found = connected_components(table).collect()
-    assert sorted(found) == [(node, least) for node, least in sorted(expected.items()) if node != least]
+    assert sorted(found) == [(node, least) for node, least in expected.items() if node != least]

@@ -38,7 +38,7 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert {row.doc_id: tokenizer.decode(row.ids) for row in rows} == expected
 
 
-@pytest.mark.parametrize("rows", [[], [(None,) * 5, (1, "twice", "en", "a", 5), (1, "twice", "en", "a", 5)]])
+@pytest.mark.parametrize("rows", [[], [(None,) * 5, *[(1, "twice", "en", "a", 5)] * 2]])
 def test_stages_take_empty_tables_odd_rows_and_clashing_columns(spark, tmp_path, rows):
     write_tables(spark, tmp_path)
     docs = spark.createDataFrame(rows, SCHEMAS["documents"])

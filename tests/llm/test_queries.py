@@ -1,6 +1,7 @@
 """The ready-made runs, on the shared tables, against SQL, libraries and labels."""
 
 import hashlib
+import re
 import zlib
 
 import duckdb
@@ -99,7 +100,7 @@ def test_secret_counts_and_digests_follow_from_the_spans(spark, tables, texts):
     rows = sorted(queries.secret_ownership(spark, tables).collect())
     assert [row.doc_id for row in rows] == list(texts) and any(row.n_live for row in rows)
     for row in rows:
-        base = [span for span in row.spans.split(",") if span.startswith(("assign", "access", "hex"))]
+        base = re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans)
         assert row.base_sha256 == sha256(",".join(base))
         assert row.n_assign + row.n_access + row.n_hex == len(base)
         assert row.n_access == texts[row.doc_id].count("AKIA")

@@ -69,7 +69,7 @@ def test_round_trip_with_odd_rows(spark, output, separate_tasks, name, end_id):
     store = TokenStore.open(output)
     assert payload(output, store.id_type) == whole
     asked = docs.select("doc_id").union(spark.range(1000, 1200))
-    assert sorted(store.fetch(asked).select("doc_id", "start", "n_tokens", "ids").collect()) == expected
+    assert sorted(store.fetch(asked).drop("shard", "offset").collect()) == expected
     assert [store.get(key).tolist() for key, *_ in expected] == [ids for *_, ids in expected]
     assert all(store.get(key) is None for key in range(1000, 1200))
 
