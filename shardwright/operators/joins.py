@@ -14,7 +14,7 @@ BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 2000
 
 # The most 64-bit words in a Bloom filter. It prunes well up to about ten keys a word.
-BLOOM_WORDS = 1 << 19
+BLOOM_WORDS = 1 << 21
 
 _ROW_OVERHEAD_BYTES = 64
 _BLOOM_BITS_PER_KEY = 4
@@ -31,14 +31,16 @@ def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
     return (table.agg(total_bytes(table)).first()[0] if size is None else size) <= BROADCAST_BYTES
 
 
-def prefilter(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+def prefilter(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int = BLOOM_WORDS
+) -> DataFrame:
     """Drop, without a shuffle, nearly all rows that have no partner in ``keys``.
 
-    The keys are folded into a Bloom filter, a table of at most :data:`BLOOM_WORDS` rows whatever
-    their number. No row with a partner is lost but some others pass, so an exact join must follow.
+    The keys are folded into a Bloom filter, a table of at most ``words`` rows whatever their
+    number. No row with a partner is lost but some others pass, so an exact join must follow.
     """
     hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    word = F.pmod(F.shiftright(hashed, 6 * _BLOOM_BITS_PER_KEY), F.lit(BLOOM_WORDS))
+    word = F.pmod(F.shiftright(hashed, 6 * _BLOOM_BITS_PER_KEY), F.lit(words))
     one, bits = F.lit(1).cast("long"), F.lit(0)
     for n in range(_BLOOM_BITS_PER_KEY):
         place = F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int")

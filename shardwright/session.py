@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,19 @@ def expect_wide_rows(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset options for the time of a block. A stream started there keeps its own copy."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether every task runs on this machine."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

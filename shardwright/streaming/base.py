@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shardwright.scratch import materialize, scratch_scope
-from shardwright.session import task_count
+from shardwright.session import session_defaults, task_count
 from shardwright.storage import Folder, Location
 from shardwright.tasks import ship_package
 
@@ -49,7 +47,7 @@ class StreamingJob(ABC):
             .foreachBatch(self._run_batch)
         )
         defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        with _session_defaults(self.spark, defaults):
+        with session_defaults(self.spark, defaults):
             return writer.start()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -68,16 +66,3 @@ class StreamingJob(ABC):
     @abstractmethod
     def results(self) -> DataFrame:
         """The job's table as of the last finished batch; readable while the job runs."""
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in unset options while a stream starts; the stream keeps its own copy of them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
