@@ -36,7 +36,7 @@ from shardwright.llm.batches import (
 from shardwright.llm.components import connected_components
 from shardwright.llm.segments import Bands, Segments
 from shardwright.llm.skew import spread_join
-from shardwright.llm.verification import verified_links
+from shardwright.llm.verification import verified_links, verified_pairs
 from shardwright.llm.words import Words, mix
 from shardwright.operators.joins import fits_broadcast, prefilter
 from shardwright.operators.numbering import require_positive
@@ -46,6 +46,8 @@ from shardwright.session import task_count
 # How many packed signatures one call unpacks.
 SIGNATURES_PER_BUCKET = 500_000
 
+# Index entries are narrow, so a small filter is all that their shuffle is worth.
+_BLOOM_WORDS = 1 << 19
 _BAND_BITS, _IS_SHARED = 0x3F, 0x40
 _TALLY = {"n_whole": "sum", "n_cut": "sum", "first_whole": "min", "first_cut": "min"}
 
@@ -62,34 +64,25 @@ def jaccard_components(
     A null, empty or blank text has no shingles and links with nothing. Rows without ``doc_id`` are
     left out. A repeated ``doc_id`` gets one row, for its largest set. Other columns are ignored.
     """
-    require_positive(shingle_words=shingle_words)
-    bands = Bands(threshold)
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty()).dropna(subset="doc_id")
-    sketches, n_shingles = _sketches(texts, shingle_words, bands)
-    classes = materialize(
-        sketches.groupBy("set").agg(
-            F.min("doc_id").alias("first"),
-            F.count("*").alias("size"),
-            F.first("needs").alias("needs"),
-        )
-    )
+    found = _Candidates(docs, shingle_words, bands := Bands(threshold))
+    links = verified_links(found.groups, found.sets, bands.threshold)
+    components = connected_components(links).toDF("first", "least")
+    labelled = found.classes.join(components, "first", "left")
+    return found.by_document(labelled, F.coalesce("least", "first"), "component_id")
 
-    shared = _shared_segments(texts, shingle_words, bands, n_shingles)
-    hopeful = (
-        classes.join(shared, F.col("set.digest") == F.col("digest"))
-        .where(F.col("n_shared") >= F.try_element_at("needs", F.col("band")))
-        .select(F.col("first").alias("doc_id"), "digest")
-    )
-    sets, n_indexed = _sets_of(texts, materialize(hopeful.distinct()), shingle_words)
-    links = verified_links(_candidate_groups(sets, bands, n_indexed), sets, bands.threshold)
 
-    components = connected_components(links).toDF("first", "least")
-    labelled = classes.join(components, "first", "left").select("set", "first", "least")
-    members = spread_join(sketches.drop("needs"), labelled, "set", classes.select("set", "size"))
-    component = F.when(F.col("n_shingles") > 0, F.coalesce("least", "first"))
-    return members.select(
-        "doc_id", "n_shingles", F.coalesce(component, "doc_id").alias("component_id")
-    )
+def jaccard_pairs(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> tuple[DataFrame, DataFrame]:
+    """All links between different shingle sets, and the documents that have each set.
+
+    A link is ``doc_id``, ``other_id``, ``n_common`` and ``n_union``, where the smallest id stands
+    for all documents with its set. The second table gives that id as each document's ``class_id``.
+    Odd rows are read as in :func:`jaccard_components`, which is much cheaper for large families.
+    """
+    found = _Candidates(docs, shingle_words, bands := Bands(threshold))
+    pairs = verified_pairs(found.groups, found.sets, bands.threshold)
+    return pairs, found.by_document(found.classes, F.col("first"), "class_id")
 
 
 def drop_near_duplicates(
@@ -105,6 +98,37 @@ def drop_near_duplicates(
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
+class _Candidates:
+    """The ``classes`` of equal sets, the ``sets`` that may have a partner, and their ``groups``."""
+
+    def __init__(self, docs: DataFrame, shingle_words: int, bands: Bands):
+        require_positive(shingle_words=shingle_words)
+        texts = docs.select(F.col("doc_id").cast("long"), text_or_empty()).dropna(subset="doc_id")
+        self._sketches, n_shingles = _sketches(texts, shingle_words, bands)
+        self.classes = materialize(
+            self._sketches.groupBy("set").agg(
+                F.min("doc_id").alias("first"),
+                F.count("*").alias("size"),
+                F.first("needs").alias("needs"),
+            )
+        )
+        shared = _shared_segments(texts, shingle_words, bands, n_shingles)
+        hopeful = (
+            self.classes.join(shared, F.col("set.digest") == F.col("digest"))
+            .where(F.col("n_shared") >= F.try_element_at("needs", F.col("band")))
+            .select(F.col("first").alias("doc_id"), "digest")
+        )
+        self.sets, n_indexed = _sets_of(texts, materialize(hopeful.distinct()), shingle_words)
+        self.groups = _candidate_groups(self.sets, bands, n_indexed)
+
+    def by_document(self, classes: DataFrame, label: Column, name: str) -> DataFrame:
+        """Hand each class's ``label`` to its documents. An empty document keeps its own id."""
+        labels, sizes = classes.select("set", label.alias(name)), self.classes.select("set", "size")
+        members = spread_join(self._sketches.drop("needs"), labels, "set", sizes)
+        own = F.when(F.col("n_shingles") > 0, F.col(name)).otherwise(F.col("doc_id"))
+        return members.select("doc_id", "n_shingles", own.alias(name))
+
+
 def _digests(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Two rows of 64 bits that identify each set."""
     digests = (xxh3_128_digest(hashes[start:end]) for start, end in zip(bounds, bounds[1:]))
@@ -285,12 +309,13 @@ def _candidate_groups(sets: DataFrame, bands: Bands, n_indexed: int) -> DataFram
     entry = "signature long, cut boolean, doc_id long, segment long, spare long"
     index = map_pieces(sets, "shingles", lambda piece: _index(bands, piece).columns, entry)
     sizes = lengths.select("signature", F.col("n_whole") + F.col("n_cut"))
-    likely = prefilter(index, lengths, ["signature"])
+    likely = prefilter(index, lengths, ["signature"], _BLOOM_WORDS)
     met = materialize(spread_join(likely, lengths, "signature", sizes))
 
     chosen = materialize(_allocate(met))
     wanted = chosen.select("signature", F.col("cut").alias("wants_cut"), "anchor").distinct()
-    listed = prefilter(met.select("signature", "cut", "doc_id"), chosen, ["signature", "cut"])
+    entries = met.select("signature", "cut", "doc_id")
+    listed = prefilter(entries, chosen, ["signature", "cut"], _BLOOM_WORDS)
     holders = spread_join(listed, wanted, "signature", sizes).where("cut = wants_cut")
     return (
         chosen.select("anchor", "doc_id", F.lit(True).alias("probes"))

@@ -1,11 +1,11 @@
 """Exact Jaccard verification of groups of candidates, in tiles of bounded size.
 
-Each set that ``probes`` in a group is compared with each that ``holds`` there. Pairs never become
-rows: a tile counts its intersections as a matrix product and returns only a spanning forest.
+Each set that ``probes`` in a group is compared with each that ``holds`` there. Candidate pairs
+never become rows: a tile counts its intersections as a matrix product.
 
-A group that needs several tiles is first compared with its anchor alone. Members that link with
-the anchor are connected already and are not compared with one another, so a huge family of close
-copies costs linear time.
+Where only components are wanted, a tile returns a spanning forest, and a group that needs several
+tiles is first compared with its anchor alone. Members that link with the anchor are connected
+already and are not compared with one another, so a huge family of close copies costs linear time.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shardwright.llm.batches import for_python, list_lengths, owners, run_bounds, stretches
@@ -29,24 +29,37 @@ _SHINGLES_PER_SET = 256
 _COLUMNS_PER_STEP = 2048
 
 
-def verified_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links that connect exactly what all similar pairs of a probe and a holder would connect.
+def verified_pairs(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each similar pair of a probe and a holder, once and with the smaller id first.
 
     ``members`` has ``anchor``, ``doc_id``, ``probes`` and ``holds``, and ``sets`` has ``doc_id``,
     ``n_shingles`` and ``shingles``.
     """
-    weighed = members.join(sets.select("doc_id", "n_shingles"), "doc_id")
-    members = materialize(weighed.withColumn("group", F.struct("anchor", F.lit(0).alias("side"))))
+    members = _weighed(members, sets)
+    returns = "doc_id long, other_id long, n_common long, n_union long"
+    tiles = _tiles(members, _shapes(members), sets)
+    return tiles.applyInArrow(lambda tile: _all_links(tile, threshold), returns).distinct()
+
+
+def verified_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links that connect exactly what :func:`verified_pairs` would, but far fewer of them."""
+
+    def forest(members: DataFrame, shapes: DataFrame) -> DataFrame:
+        return _tiles(members, shapes, sets).applyInArrow(
+            lambda tile: _spanning_links(tile, threshold), "anchor long, doc_id long, least long"
+        )
+
+    members = _weighed(members, sets)
     is_large = F.col("rows") * F.col("columns") > 1
     shapes, n_large = materialize_measured(_shapes(members), F.count_if(is_large))
     if not n_large:
-        return _link_tiles(members, shapes, sets, threshold).drop("anchor")
+        return forest(members, shapes).drop("anchor")
 
     large = shapes.where(is_large)
     around = spread_join(members, large.select("group"), "group", large.select("group", "size"))
     around = around.withColumns({"probes": F.expr("doc_id = anchor"), "holds": F.lit(True)})
     in_one_row = large.withColumns({"rows": F.lit(1), "columns": F.expr("rows + columns")})
-    spokes = materialize(_link_tiles(around, in_one_row, sets, threshold))
+    spokes = materialize(forest(around, in_one_row))
 
     ends = F.explode(F.array("doc_id", "least")).alias("doc_id")
     settled = spokes.select("anchor", ends, F.lit(True).alias("settled")).distinct()
@@ -59,7 +72,12 @@ def verified_links(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
     }
     one_side = marked.withColumn("probes", F.col("probes") & is_open)
     rest = materialize(one_side.unionAll(marked.withColumns(other_side)).where("probes or holds"))
-    return spokes.unionAll(_link_tiles(rest, _shapes(rest), sets, threshold)).drop("anchor")
+    return spokes.unionAll(forest(rest, _shapes(rest))).drop("anchor")
+
+
+def _weighed(members: DataFrame, sets: DataFrame) -> DataFrame:
+    sized = members.join(sets.select("doc_id", "n_shingles"), "doc_id")
+    return materialize(sized.withColumn("group", F.struct("anchor", F.lit(0).alias("side"))))
 
 
 def _shapes(members: DataFrame) -> DataFrame:
@@ -74,10 +92,8 @@ def _shapes(members: DataFrame) -> DataFrame:
     )
 
 
-def _link_tiles(
-    members: DataFrame, shapes: DataFrame, sets: DataFrame, threshold: Fraction
-) -> DataFrame:
-    """``doc_id`` and the ``least`` one that it reaches in a tile of an ``anchor``'s group."""
+def _tiles(members: DataFrame, shapes: DataFrame, sets: DataFrame) -> GroupedData:
+    """The sets of each tile: one block of a group's probes and one block of its holders."""
     rows, columns = F.col("rows"), F.col("columns")
     row, column = (F.pmod(F.xxhash64("doc_id"), count) for count in (rows, columns))
     row_of_tiles = F.sequence(row * columns, row * columns + columns - 1)
@@ -99,20 +115,30 @@ def _link_tiles(
         )
     )
     filled = sets.select("doc_id", "shingles").join(placed.hint("shuffle_hash"), "doc_id")
-    by_tile = for_python(filled).groupBy("anchor", "side", "tile")
-    return by_tile.applyInArrow(
-        lambda tile: _spanning_links(tile, threshold), "anchor long, doc_id long, least long"
-    )
+    return for_python(filled).groupBy("anchor", "side", "tile")
 
 
-def _spanning_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    tile = tile.sort_by("doc_id")
+def _similar(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, ...]:
+    """The rows of each similar probe and holder, and the sizes of their intersection and union."""
     probes, holds = tile["probes"].to_numpy(), tile["holds"].to_numpy()
     sizes = list_lengths(tile["shingles"])
     common = _intersections(pc.list_flatten(tile["shingles"]).to_numpy(), sizes, probes, holds)
     union = sizes[probes, None] + sizes[holds] - common
-    row, column = np.nonzero(common * threshold.denominator >= union * threshold.numerator)
-    least = _least_reachable(len(tile), np.flatnonzero(probes)[row], np.flatnonzero(holds)[column])
+    row, column = at = np.nonzero(common * threshold.denominator >= union * threshold.numerator)
+    return np.flatnonzero(probes)[row], np.flatnonzero(holds)[column], common[at], union[at]
+
+
+def _all_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    probe, holder, *sizes = _similar(tile, threshold)
+    ends = np.sort(tile["doc_id"].to_numpy()[[probe, holder]], axis=0)
+    pairs = pa.table([*ends, *sizes], ["doc_id", "other_id", "n_common", "n_union"])
+    return pairs.filter(probe != holder)
+
+
+def _spanning_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """Each ``doc_id`` with the ``least`` one that it reaches within the tile."""
+    tile = tile.sort_by("doc_id")
+    least = _least_reachable(len(tile), *_similar(tile, threshold)[:2])
     links = tile.select(["anchor", "doc_id"]).append_column("least", tile["doc_id"].take(least))
     return links.filter(least != np.arange(len(tile)))
 
@@ -120,7 +146,7 @@ def _spanning_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
 def _intersections(
     shingles: np.ndarray, sizes: np.ndarray, probes: np.ndarray, holds: np.ndarray
 ) -> np.ndarray:
-    """How many shingles each probe shares with each other holder."""
+    """How many shingles each probe shares with each holder."""
     order = np.argsort(shingles)
     holders, uses = owners(sizes)[order], np.diff(run_bounds(shingles[order]))
     holders, shingle = holders[np.repeat(uses > 1, uses)], owners(uses[uses > 1])

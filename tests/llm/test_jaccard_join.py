@@ -2,7 +2,6 @@
 
 import random
 import re
-from fractions import Fraction
 from itertools import combinations
 
 import pytest
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shardwright.llm import verification
 from shardwright.llm.components import connected_components
-from shardwright.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from shardwright.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_pairs
 from tests.llm.corpus import AWKWARD_TEXTS, DOCS, edited, numbered, prose
 
 
@@ -22,18 +21,23 @@ def least_reachable(nodes, links):
     return {node: min(group) for node, group in groups.items()}
 
 
-def brute_force(texts, width, threshold):
-    sets, least = [], Fraction(str(threshold))
-    for text in texts:
-        words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-        starts = range(max(len(words) - width + 1, bool(words)))
-        sets.append({tuple(words[start : start + width]) for start in starts})
-    links = [
-        (one, other)
+def shingles_of(text, width):
+    words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return {tuple(words[start : start + width]) for start in starts}
+
+
+def all_links(sets, threshold):
+    return {
+        (one, other): (len(a & b), len(a | b))
         for (one, a), (other, b) in combinations(enumerate(sets), 2)
-        if a & b and len(a & b) >= least * len(a | b)
-    ]
-    components = least_reachable(range(len(texts)), links)
+        if a & b and 100 * len(a & b) >= round(100 * threshold) * len(a | b)
+    }
+
+
+def brute_force(texts, width, threshold):
+    sets = [shingles_of(text, width) for text in texts]
+    components = least_reachable(range(len(texts)), all_links(sets, threshold))
     return [(key, len(shingles), components[key]) for key, shingles in enumerate(sets)]
 
 
@@ -64,9 +68,15 @@ def test_components_match_brute_force(spark, monkeypatch, hot_keys, width, thres
 def test_no_link_is_lost_when_every_segment_is_crowded(spark):
     rng = random.Random(10)
     texts = [" ".join(rng.sample("abcdefghijklmnopqrstuv", rng.randint(3, 14))) for _ in range(900)]
-    expected = brute_force(texts, 1, 0.75)
-    assert 500 < len({component for *_, component in expected}) < 880
-    assert sorted(jaccard_components(numbered(spark, texts), 1, 0.75).collect()) == expected
+    sets = [shingles_of(text, 1) for text in texts + texts[:9]]
+    classes = [sets.index(each) for each in sets]
+    links = [(*ends, *sizes) for ends, sizes in all_links(sets, 0.75).items()]
+
+    pairs, members = jaccard_pairs(numbered(spark, texts + texts[:9]), 1, 0.75)
+
+    assert len(links) > 50
+    assert sorted(pairs.collect()) == [link for link in links if set(link[:2]) <= set(classes)]
+    assert [row.class_id for row in sorted(members.collect())] == classes
 
 
 def test_odd_rows_and_clashing_columns(spark, written_plans):
