@@ -106,6 +106,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
         .withColumn("first", first)
         .where("doc_id > first")
         .select("doc_id")
+        .distinct()
     )
     kept = sketched.join(F.broadcast(copies), "doc_id", "left_anti").select("toxic", "text")
     return kept.repartition(task_count(sample.sparkSession), "text").distinct()
