@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -60,7 +61,7 @@ def with_computed(
     """
     added = StructType.fromDDL(returns)
     kept = rows.drop(*added.names, *drop).columns
-    inputs = rows.select("*", F.array(source)[0]).drop(*added.names, *drop)
+    inputs = rows.select("*", source.alias(uuid.uuid4().hex)).drop(*added.names, *drop)
     inputs = inputs.toDF(*(f"_{place}" for place in range(len(kept) + 1)))
 
     def extend(piece: pa.RecordBatch) -> list:
