@@ -221,7 +221,9 @@ def _shared_segments(
 
     expected = 2 * bands.tolerance(n_shingles) + n_shingles // 10
     returns = "digest long, band long, n long"
-    by_bucket = _by_signature(texts, emit, ["signature", "digest"], expected, gather, returns)
+    # What is emitted depends on the batches, so a task that runs again must cut the same ones.
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    by_bucket = _by_signature(in_order, emit, ["signature", "digest"], expected, gather, returns)
     return by_bucket.groupBy("digest", "band").agg(F.sum("n").alias("n_shared"))
 
 
