@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shardwright.session import task_count
 
+# A key is split into parts of this many rows or, if that is more, of this share of a task's rows.
 ROWS_PER_SALT = 200
-# Any other key has under 1/HOT_KEYS of the rows, so it cannot overload a task.
-HOT_KEYS = 50_000
+TASK_SHARE = 1 / 4
 
 
 def spread_join(
@@ -18,15 +18,12 @@ def spread_join(
     """Join ``rows`` with ``table``, dealing the rows of each frequent ``key`` over many tasks.
 
     ``sizes`` has two columns, each key and its number of ``rows``. Without it they are counted.
+    Only the hot keys are broadcast, and there cannot be more than a few for each task.
     """
     sizes = (rows.groupBy(key).count() if sizes is None else sizes).toDF(key, "_rows")
-    wanted = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(task_count(rows.sparkSession)))
-    hot = F.broadcast(
-        sizes.where(F.col("_rows") > ROWS_PER_SALT)
-        .orderBy(F.desc("_rows"), key)
-        .limit(HOT_KEYS)
-        .select(key, wanted.alias("_salts"))
-    )
+    share = sizes.agg(F.sum("_rows") * TASK_SHARE / task_count(rows.sparkSession)).scalar()
+    parts = F.ceil(F.col("_rows") / F.greatest(share, F.lit(ROWS_PER_SALT))).alias("_salts")
+    hot = F.broadcast(sizes.select(key, parts).where("_salts > 1"))
     salts = F.coalesce("_salts", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn(
         "_salt", F.pmod(F.xxhash64(*rows.columns), salts)
