@@ -48,6 +48,7 @@ SIGNATURES_PER_BUCKET = 500_000
 
 # Index entries are narrow, so a small filter is all that their shuffle is worth.
 _BLOOM_WORDS = 1 << 19
+_FAMILY_REACH = 128
 _BAND_BITS, _IS_SHARED = 0x3F, 0x40
 _TALLY = {"n_whole": "sum", "n_cut": "sum", "first_whole": "min", "first_cut": "min"}
 
@@ -303,8 +304,8 @@ def _list_lengths(sets: DataFrame, bands: Bands, n_indexed: int) -> DataFrame:
 def _candidate_groups(sets: DataFrame, bands: Bands, n_indexed: int) -> DataFrame:
     """Rows of ``anchor``, ``doc_id``, ``probes`` and ``holds``, in place of candidate pairs.
 
-    A set probes in one group, named after the first holder in the lists that it chose. A set that
-    is in a list chosen by any probe of a group holds there, so copies of one text share their work.
+    A set probes in the one group of its anchor. A set that is in a list chosen by any probe of a
+    group holds there, so the members of a family of copies share their work.
     """
     sets = sets.select("doc_id", "shingles")
     lengths = materialize(_list_lengths(sets, bands, n_indexed))
@@ -333,6 +334,9 @@ def _allocate(met: DataFrame) -> DataFrame:
     Step 1 of a segment finds equal subsets. Step 2, which needs step 1, finds those with one
     shingle more or less. If step 2 is the cheaper, both count at their mean and so stay together.
     Even a free step 2 is ranked, because it is lost when step 1 is left out.
+
+    The set's ``anchor`` is the holder that comes first in most of its lists, which is the same for
+    a whole family. Lists far longer than those it chose are boilerplate, and have no say.
     """
 
     def lookup(step: int, cut: bool, length: Column, applies: Column) -> Column:
@@ -356,6 +360,8 @@ def _allocate(met: DataFrame) -> DataFrame:
     second_cost = F.greatest(2 * mean - first_cost, mean)
     cost = F.when(is_first, F.least(first_cost, mean)).otherwise(second_cost)
     dearest_first = in_set.orderBy(F.desc("cost"), "segment", F.desc("step"))
+    is_chosen = F.expr("rank > spare")
+    longest = F.max(F.when(is_chosen, F.col("length"))).over(in_set)
     return (
         met.where(F.col("spare").isNotNull())
         .select("doc_id", "segment", "spare", "signature", F.inline(lookups))
@@ -363,6 +369,9 @@ def _allocate(met: DataFrame) -> DataFrame:
         .repartition("doc_id")
         .withColumn("cost", cost)
         .withColumn("rank", F.dense_rank().over(dearest_first))
-        .where("rank > spare and length > 0")
-        .select("doc_id", "signature", "cut", F.min("first").over(in_set).alias("anchor"))
+        .withColumn("longest", longest)
+        .where(F.col("length").between(1, _FAMILY_REACH * F.col("longest")))
+        .withColumn("anchor", F.mode("first", deterministic=True).over(in_set))
+        .where(is_chosen)
+        .select("doc_id", "signature", "cut", "anchor")
     )
