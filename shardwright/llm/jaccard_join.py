@@ -41,11 +41,13 @@ from shardwright.llm.words import Words, mix
 from shardwright.operators.joins import fits_broadcast, prefilter
 from shardwright.operators.numbering import require_positive
 from shardwright.scratch import materialize, materialize_measured
-from shardwright.session import task_count
+from shardwright.session import session_defaults, task_count
 
 # How many packed signatures one call unpacks.
 SIGNATURES_PER_BUCKET = 500_000
 
+# Every step ends in a stored table, so its shuffle files need not wait for a garbage collection.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Index entries are narrow, so a small filter is all that their shuffle is worth.
 _BLOOM_WORDS = 1 << 19
 _FAMILY_REACH = 128
@@ -65,9 +67,10 @@ def jaccard_components(
     A null, empty or blank text has no shingles and links with nothing. Rows without ``doc_id`` are
     left out. A repeated ``doc_id`` gets one row, for its largest set. Other columns are ignored.
     """
-    found = _Candidates(docs, shingle_words, bands := Bands(threshold))
-    links = verified_links(found.groups, found.sets, bands.threshold)
-    components = connected_components(links).toDF("first", "least")
+    with session_defaults(docs.sparkSession, _PROMPT_CLEANUP):
+        found = _Candidates(docs, shingle_words, bands := Bands(threshold))
+        links = verified_links(found.groups, found.sets, bands.threshold)
+        components = connected_components(links).toDF("first", "least")
     labelled = found.classes.join(components, "first", "left")
     return found.by_document(labelled, F.coalesce("least", "first"), "component_id")
 
@@ -81,7 +84,8 @@ def jaccard_pairs(
     for all documents with its set. The second table gives that id as each document's ``class_id``.
     Odd rows are read as in :func:`jaccard_components`, which is much cheaper for large families.
     """
-    found = _Candidates(docs, shingle_words, bands := Bands(threshold))
+    with session_defaults(docs.sparkSession, _PROMPT_CLEANUP):
+        found = _Candidates(docs, shingle_words, bands := Bands(threshold))
     pairs = verified_pairs(found.groups, found.sets, bands.threshold)
     return pairs, found.by_document(found.classes, F.col("first"), "class_id")
 
