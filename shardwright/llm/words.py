@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ from shardwright.llm.batches import bounds_of, ranges
 
 _IS_NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _IS_WORD_BYTE = bytes(byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256))
+_LETTER_OR_PUNCTUATION = np.int8(
+    [(chr(byte) in ascii_letters) - (chr(byte) in punctuation) for byte in range(256)]
+).tobytes()
 # Punctuation and symbols beyond ASCII, in UTF-8: first byte, range of the second, length.
 _WIDE_SEPARATORS = (
     (0xC2, 0x80, 0xBF, 2),
@@ -44,8 +48,11 @@ class Words:
     def __init__(self, data: bytes, text_starts: np.ndarray, in_word: np.ndarray):
         self.data, self.text_starts, self._in_word = data, text_starts, in_word
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
-        self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()
-        self.bounds = np.searchsorted(self.starts, text_starts)
+        self._set_words(edges[::2].copy(), edges[1::2].copy())
+
+    def _set_words(self, starts: np.ndarray, ends: np.ndarray) -> None:
+        self.starts, self.ends = starts, ends
+        self.bounds = np.searchsorted(starts, self.text_starts)
         self.counts = np.diff(self.bounds)
 
     @classmethod
@@ -69,6 +76,12 @@ class Words:
             in_word[found] = in_word[found - 1] & in_word[found + 1]
         return cls(data, text_starts, in_word)
 
+    def cut_before_punctuation(self) -> None:
+        """Also end a word wherever ASCII punctuation follows an ASCII letter."""
+        kinds = np.frombuffer(self.data.translate(_LETTER_OR_PUNCTUATION), np.int8)
+        cuts = np.flatnonzero(kinds[:-1] - kinds[1:] == 2) + 1
+        self._set_words(*(np.sort(np.append(each, cuts)) for each in (self.starts, self.ends)))
+
     def text_of(self, words: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, words, "right") - 1
 

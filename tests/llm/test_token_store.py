@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -40,7 +40,8 @@ def test_the_hash_is_minimal_and_perfect(keys):
 
 
 @settings(deadline=None, max_examples=200)
-@given(texts=st.lists(st.text() | st.text(" \n\t'sΣa1.é\xa0"), min_size=1))
+@example(texts=AWKWARD_TEXTS[1:])
+@given(texts=st.lists(st.text() | st.text(" \n\t'sSΣa1.<é\xa0̸́"), min_size=1))
 def test_encoding_by_word_equals_encoding_whole_texts(by_word, library, texts):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(token_store, "CACHED_WORDS", 20)
@@ -50,6 +51,11 @@ def test_encoding_by_word_equals_encoding_whole_texts(by_word, library, texts):
     ]
 
 
+def test_a_tokenizer_that_keeps_spaces_is_not_applied_by_word():
+    with pytest.raises(ValueError, match="word by word"):
+        TextEncoder(tokenizer_file(BYTE_TOKENIZER), by_word=True)
+
+
 @pytest.mark.parametrize("name, end_id", [(WORD_TOKENIZER, 1), (BYTE_TOKENIZER, 70_000)])
 def test_round_trip_with_odd_rows(spark, output, separate_tasks, name, end_id):
     rng, tokenizer = random.Random(3), Tokenizer.from_file(str(tokenizer_file(name)))
