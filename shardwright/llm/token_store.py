@@ -48,8 +48,9 @@ from shardwright.llm.words import Words, mix
 from shardwright.operators.numbering import require_positive
 from shardwright.scratch import materialize, shared_folder
 from shardwright.session import task_count
+from shardwright.sources.trees import spread
 from shardwright.storage import Folder, Location, Publisher, publishing
-from shardwright.tasks import Batches, BatchStep, map_steps, sized_batches, values_of
+from shardwright.tasks import Batches, BatchStep, map_steps, row_step, sized_batches, values_of
 
 # ``offset`` counts ids from the start of the shard, and ``start`` from the start of the store.
 ENTRY = np.dtype(
@@ -247,18 +248,18 @@ def write_token_store(
         draft = partial(_draft_shards, shared, publisher, id_type, end_id, shard_tokens)
         texts = for_python(in_order).select("doc_id", text_or_empty())
         places = materialize(texts.mapInArrow(draft, f"{_PLACE_SCHEMA}, task long, draft string"))
-        places.select("draft", "shard").distinct().foreach(partial(_publish_shard, publisher))
+        release = row_step(partial(_publish_shard, publisher), ["draft", "shard"])
+        map_steps(spread(places.select("draft", "shard").distinct()), release).count()
 
-        totals = sorted(places.groupBy("task").agg(F.sum("n_tokens"), F.count("*")).collect())
-        starts = bounds_of([tokens for _, tokens, _ in totals]).tolist()
-        before = [(task, start) for (task, _, _), start in zip(totals, starts)]
-        one_row_per_task = F.broadcast(spark.createDataFrame(before, "task long, before long"))
+        sizes = F.sum("n_tokens").alias("tokens"), F.count("*").alias("keys")
+        tasks = places.groupBy("task").agg(*sizes).toArrow().sort_by("task")
+        before = pa.table({"task": tasks["task"], "before": bounds_of(tasks["tokens"])[:-1]})
         entries = (
-            places.join(one_row_per_task, "task")
+            places.join(F.broadcast(spark.createDataFrame(before)), "task")
             .withColumn("start", F.col("start") + F.col("before"))
             .select("doc_id", *_PLACE)
         )
-        parts = max(task_count(spark), sum(keys for _, _, keys in totals) // keys_per_index + 1)
+        parts = max(task_count(spark), sum(tasks["keys"].to_pylist()) // keys_per_index + 1)
         by_part = _with_index_part(entries, parts).groupBy("part")
         by_part.applyInArrow(lambda part: _write_index(publisher, part), "part long").count()
 
@@ -319,9 +320,10 @@ def _first_of_each_key(batches: Batches) -> Batches:
         previous = keys[-1]
 
 
-def _publish_shard(publisher: Publisher, row) -> None:
-    if not publisher.is_published(row.draft, _shard_name(row.shard)):
-        publisher.publish(row.draft, _shard_name(row.shard))
+def _publish_shard(publisher: Publisher, draft: str, shard: int) -> Iterator[tuple]:
+    if not publisher.is_published(draft, _shard_name(shard)):
+        publisher.publish(draft, _shard_name(shard))
+    yield ()
 
 
 def _with_index_part(rows: DataFrame, parts: int) -> DataFrame:
