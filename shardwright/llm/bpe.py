@@ -199,8 +199,9 @@ def _require_plain_byte_level(settings: dict) -> None:
 def encode_texts(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """Add ``ids``, the tokens of each whole ``text``, with none added, cut or padded.
 
-    A special token spelled out in a text becomes its id. A null or empty text has no ids. Rows are
-    independent, so repeated rows stay repeated; a column named ``ids`` is replaced.
+    A special token spelled out in a text becomes its id. A null or empty text has no ids, and texts
+    and words may have any length. Of equal ranks the leftmost merges first. Repeated rows stay
+    repeated and an empty table stays empty. A column named ``ids`` is replaced; others stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     return with_computed(

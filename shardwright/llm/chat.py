@@ -59,7 +59,8 @@ def format_chats(
     null text as empty. Rows without ``conv_id`` belong to no conversation and are left out; those
     without ``turn`` close part 0. Repeated rows count once, and different rows with the same turn
     number are all kept, ordered by hash. Template markers inside a role or text are broken by a
-    space, so that a message cannot forge a turn. Other columns are ignored.
+    space, so that a message cannot forge a turn. Long texts are never cut, other columns are
+    ignored, and an empty table gives no rows.
     """
     hashed = _hashed_turns(turns, turns_per_part)
     parts = hashed.select("conv_id", "part").distinct()

@@ -69,9 +69,10 @@ def find_leaks(
     The columns are :data:`LEAK_SCHEMA`; of equally similar windows the first is given. Words are
     runs of letters and digits in any case, so punctuation and line breaks hide nothing.
 
-    Null and empty documents leak nothing. Items that are null or shorter than one shingle prove
-    nothing and are ignored, and repeated items count once. Repeated documents give repeated rows,
-    null ids are passed on, and other columns are ignored.
+    Null and empty documents leak nothing, and long ones are searched to their end. Items that are
+    null or shorter than one shingle prove nothing and are ignored, and repeated items count once.
+    Repeated documents give repeated rows, null ids are passed on, and other columns are ignored. If
+    either table is empty, there are no leaks.
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())

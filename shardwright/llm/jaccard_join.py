@@ -66,6 +66,7 @@ def jaccard_components(
 
     A null, empty or blank text has no shingles and links with nothing. Rows without ``doc_id`` are
     left out. A repeated ``doc_id`` gets one row, for its largest set. Other columns are ignored.
+    Long texts count with all their shingles, and an empty table gives no rows.
     """
     with session_defaults(docs.sparkSession, _PROMPT_CLEANUP):
         found = _Candidates(docs, shingle_words, bands := Bands(threshold))

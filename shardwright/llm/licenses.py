@@ -36,8 +36,9 @@ def scan_licenses(docs: DataFrame, catalog: LicenseCatalog = DEFAULT_CATALOG) ->
     distinct licences that the rules find there, sorted, and ``license_category`` the most demanding
     of their categories (``other`` if none fits, ``none`` without a licence).
 
-    A null or empty text has no sentences. Rows are independent, so repeated rows stay repeated.
-    Columns with those three names are replaced, and all others pass through.
+    A null or empty text has no sentences, and a long one is read to its end. Rows are independent,
+    so repeated rows stay repeated and an empty table stays empty. Columns with those three names
+    are replaced, and all others pass through.
     """
 
     def is_legal(text: Column) -> Column:

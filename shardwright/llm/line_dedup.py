@@ -74,7 +74,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
     Every row is returned. A null or empty text stays as it is, and a text that only repeats others
     becomes blank. A null ``doc_id`` comes after all others, different texts with one ``doc_id`` are
     ordered by their hash, and repeated rows are one document and get the same result. A column
-    named ``n_removed_lines`` is replaced; all others pass through.
+    named ``n_removed_lines`` is replaced; all others pass through. Work is linear in the length of
+    a text, and an empty table stays empty.
     """
     removals = (
         find_repeated_runs(docs, min_lines, min_chars)

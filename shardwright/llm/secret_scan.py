@@ -80,7 +80,8 @@ def find_secrets(
     - ``live``: otherwise, if it has one owner; and ``shared`` for the rest.
 
     Null and empty texts hold no secret. All null owners are one owner, and an owner's null
-    repositories are one repository. Repeated rows count once. Other columns are ignored.
+    repositories are one repository. Repeated rows count once. Other columns are ignored. Long texts
+    are searched to their end, and an empty table gives no rows.
     """
     holders = F.xxhash64(owner, repository).alias("repository"), F.xxhash64(owner).alias("owner")
     texts = docs.select(F.col("doc_id").cast("long"), *holders, text_or_empty())

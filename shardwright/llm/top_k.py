@@ -56,7 +56,8 @@ def top_k_search(
 
     Rows with a null id, vector or component take no part. An id that is repeated counts once, with
     its smallest vector. Short and empty vectors are filled up with zeros, and a score beyond 64
-    bits is clamped. A block holds about ``block_values`` components.
+    bits is clamped. If either table is empty, so is the result. A block holds about
+    ``block_values`` components.
     """
     require_positive(k=k, block_values=block_values)
     queries, vectors = _usable(queries), _usable(vectors)

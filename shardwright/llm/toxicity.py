@@ -115,8 +115,9 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Add ``score`` (0 to 1), ``predicted`` (1 from ``threshold`` on) and the ``hits`` behind them.
 
-    Only the whole ``text`` is read. A null or empty one gets the score of a text without hits, and
-    repeated rows get equal scores. Columns of those three names are replaced; others pass through.
+    Only ``text`` is read, to its end however long. A null or empty one gets the score of a text
+    without hits. Repeated rows get equal scores, and an empty table stays empty. Columns of those
+    three names are replaced; others pass through.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
