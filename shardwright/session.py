@@ -16,13 +16,20 @@ WIDE_ROW_SETTINGS = {
     "parquet.page.size.row.check.max": "1000",
 }
 
+# Jobs consist of many small steps, so building and compiling their plans should be cheap.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session, filling in :data:`WIDE_ROW_SETTINGS` where they are unset.
 
     Spark's web page stays off unless ``conf`` turns it on.
     """
-    builder = SparkSession.builder.appName("shardwright").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("shardwright").config(map=_STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     return expect_wide_rows(builder.config(map=dict(conf or {})).getOrCreate())
