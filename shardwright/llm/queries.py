@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from shardwright.llm import bpe, chat, decontamination, jaccard_join, secret_scan, top_k
 from shardwright.llm.licenses import scan_licenses
 from shardwright.llm.line_dedup import remove_repeated_runs
-from shardwright.llm.token_store import TextEncoder, write_token_store
+from shardwright.llm.text_encoder import TextEncoder
+from shardwright.llm.token_store import write_token_store
 from shardwright.llm.toxicity import ToxicityModel, score_toxicity
 from shardwright.llm.toxicity_training import train_toxicity
 from shardwright.queries.tables import output_folder

@@ -18,116 +18,41 @@ a stored one.
 from __future__ import annotations
 
 import json
-import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from string import punctuation
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from shardwright.llm import perfect_hash
-from shardwright.llm.batches import (
-    bounds_of,
-    for_python,
-    lists_of,
-    pieces,
-    stretches,
-    text_or_empty,
-)
-from shardwright.llm.words import Words, mix
+from shardwright.llm.batches import bounds_of, for_python, pieces, stretches, text_or_empty
+from shardwright.llm.text_encoder import TextEncoder
+from shardwright.llm.words import mix
 from shardwright.operators.numbering import require_positive
 from shardwright.scratch import materialize, shared_folder
 from shardwright.session import task_count
 from shardwright.sources.trees import spread
 from shardwright.storage import Folder, Location, Publisher, publishing
-from shardwright.tasks import Batches, BatchStep, map_steps, row_step, sized_batches, values_of
+from shardwright.tasks import Batches, BatchStep, map_steps, row_step, sized_batches
 
 # ``offset`` counts ids from the start of the shard, and ``start`` from the start of the store.
 ENTRY = np.dtype(
     [(name, "<i8") for name in ("fingerprint", "shard", "offset", "start", "n_tokens")]
 )
-CACHED_WORDS = 1_000_000
 
 _DESCRIPTION = "store.json"
 _HEADER_BYTES = 8
 _SHARDS_PER_TASK = 100_000
-_IDS = pa.list_(pa.uint32())
-_PROBE = "It's  two\nLines. " + " ".join(f"Ab{sign}{sign}c" for sign in punctuation)
 _PLACE = ENTRY.names[1:]
 _PLACE_SCHEMA = ", ".join(f"{name} long" for name in ("doc_id", *_PLACE))
 
 
-class TextEncoder:
-    """A ``tokenizer.json`` file, run by the ``tokenizers`` library with no special tokens added.
-
-    Set ``by_word`` for a tokenizer that ignores case, drops white space and parts letters from
-    punctuation. It then sees each distinct word once and not at every use, which gives the same ids
-    several times faster.
-    """
-
-    def __init__(self, path: str | os.PathLike, by_word: bool = False):
-        self._tokenizer, self._by_word = Tokenizer.from_file(os.fspath(path)), by_word
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
-        self.largest_id = max(self._tokenizer.get_vocab().values())
-        self._added = [each.content for each in self._tokenizer.get_added_tokens_decoder().values()]
-        if self.encode(pa.array([_PROBE]))[0].tolist() != self._ids_of_text(_PROBE):
-            raise ValueError(f"{path} cannot be applied word by word")
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the bounds of each text among them."""
-        # Special tokens depend on case and hold punctuation, so a text with one is encoded whole.
-        whole = np.full(len(texts), not self._by_word)
-        for token in self._added:
-            whole |= np.asarray(pc.match_substring_regex(texts, re.escape(token)))
-        as_texts = pa.array(map(self._ids_of_text, values_of(texts.filter(whole))), _IDS)
-        both = pa.concat_arrays([self._encode_by_word(texts.filter(~whole)), as_texts])
-        ids = both.take(np.argsort(np.argsort(whole, kind="stable")))
-        return ids.values.to_numpy(), ids.offsets.to_numpy()
-
-    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
-        words = Words.between_spaces(texts)
-        words.cut_before_punctuation()
-        distinct = words.strings().dictionary_encode()
-        ids = self._through_cache(distinct.dictionary).take(distinct.indices)
-        return lists_of(ids.values, ids.offsets.to_numpy()[words.bounds])
-
-    def _ids_of_text(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _ids_of_word(self, word: str) -> list[int]:
-        """A word of the letters a to z needs no normalising or splitting, only the model."""
-        if word.isascii() and word.isalpha():
-            return [token.id for token in self._tokenizer.model.tokenize(word)]
-        return self._ids_of_text(word)
-
-    def _through_cache(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct ``words``. A full cache starts again from those of this batch."""
-        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        new_ids = pa.array(map(self._ids_of_word, values_of(new)), _IDS)
-        self._ids = pa.concat_arrays([self._ids, new_ids])
-        ids = self._ids.take(places)
-        if len(self._words) > CACHED_WORDS or self._ids.nbytes > 64 * CACHED_WORDS:
-            self._words, self._ids = words, ids
-        return ids
-
-
 @dataclass(frozen=True)
 class TokenStore:
     """A finished store: :meth:`fetch` reads many documents with Spark, :meth:`get` one without."""

@@ -11,9 +11,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shardwright.llm import perfect_hash, token_store
+from shardwright.llm import perfect_hash, text_encoder, token_store
 from shardwright.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
-from shardwright.llm.token_store import TextEncoder, TokenStore, write_token_store
+from shardwright.llm.text_encoder import TextEncoder
+from shardwright.llm.token_store import TokenStore, write_token_store
 from tests.llm.corpus import AWKWARD_TEXTS, DOCS, numbered, prose
 
 
@@ -41,10 +42,11 @@ def test_the_hash_is_minimal_and_perfect(keys):
 
 @settings(deadline=None, max_examples=200)
 @example(texts=AWKWARD_TEXTS[1:])
+@example(texts=[f"a{chr(code)}{chr(code + 1)}b {chr(code)}" for code in range(0x600)])
 @given(texts=st.lists(st.text() | st.text(" \n\t'sSΣa1.<é\xa0̸́"), min_size=1))
 def test_encoding_by_word_equals_encoding_whole_texts(by_word, library, texts):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(token_store, "CACHED_WORDS", 20)
+        patch.setattr(text_encoder, "CACHED_WORDS", 20)
         ids, bounds = by_word.encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [
         library.encode(text, add_special_tokens=False).ids for text in texts
