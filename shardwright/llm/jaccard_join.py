@@ -15,7 +15,6 @@ common one burdens a shuffle. Shingles are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -177,8 +176,10 @@ def _by_signature(
     """Bring together the rows with one ``signature``, among the tables that ``emit`` makes.
 
     They are shuffled as a few long arrays per batch, and ``gather`` gets a bucket as one table.
+    Buckets go to the tasks in turn, which is more even than hashing their numbers.
     """
-    buckets = max(task_count(rows.sparkSession), math.ceil(expected / SIGNATURES_PER_BUCKET))
+    tasks = task_count(rows.sparkSession)
+    buckets = tasks * (expected // (tasks * SIGNATURES_PER_BUCKET) + 1)
 
     def pack(piece: pa.RecordBatch) -> list:
         table = emit(piece)
@@ -191,8 +192,8 @@ def _by_signature(
     def unpack(packed: pa.Table) -> pa.Table:
         return gather(pa.table({name: pc.list_flatten(packed[name]) for name in columns}))
 
-    schema = ", ".join(["bucket long", *(f"{name} array<long>" for name in columns)])
-    packed = map_pieces(rows, rows.columns[-1], pack, schema)
+    schema = ", ".join(["bucket int", *(f"{name} array<long>" for name in columns)])
+    packed = map_pieces(rows, rows.columns[-1], pack, schema).repartitionById(tasks, "bucket")
     return packed.groupBy("bucket").applyInArrow(unpack, returns)
 
 
