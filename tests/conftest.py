@@ -21,6 +21,7 @@ TABLE_SETS = os.environ.get("TEST_TABLES", "awkward").split(",")
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "Asia/Tokyo",
