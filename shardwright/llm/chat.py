@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shardwright.llm.batches import text_or_empty
 from shardwright.llm.skew import spread_join
+from shardwright.operators.joins import fits_broadcast
 from shardwright.operators.numbering import require_positive, running_totals, whole_quotient
 from shardwright.scratch import materialize
 
@@ -37,13 +38,13 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
 
-def maximal_conversations(turns: DataFrame, turns_per_part: int = 1000) -> DataFrame:
+def maximal_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id``, ``n_turns`` and ``n_copies`` of each conversation that begins no longer one.
 
     Of equal conversations the smallest ``conv_id`` stands for all ``n_copies``. Odd rows are read
     as :func:`format_chats` describes.
     """
-    return _maximal(_hashed_turns(turns, turns_per_part))
+    return _maximal(_hashed_turns(turns))
 
 
 def format_chats(
@@ -52,20 +53,21 @@ def format_chats(
     """Render the maximal conversations among rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     The result has ``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``text`` and ``trained_spans``
-    (code points, end exclusive). A conversation gets one row per ``turns_per_part`` turn numbers,
-    so that no task ever holds an endless one; nearly all have only part 0.
+    (code points, end exclusive). A conversation gets one row per ``turns_per_part`` turns, so that
+    no task ever holds an endless one; nearly all have only part 0.
 
     Only the order of turn numbers matters, not their values. A null role reads as ``unknown`` and a
     null text as empty. Rows without ``conv_id`` belong to no conversation and are left out; those
-    without ``turn`` close part 0. Repeated rows count once, and different rows with the same turn
+    without ``turn`` come last. Repeated rows count once, and different rows with the same turn
     number are all kept, ordered by hash. Template markers inside a role or text are broken by a
     space, so that a message cannot forge a turn. Long texts are never cut, other columns are
     ignored, and an empty table gives no rows.
     """
-    hashed = _hashed_turns(turns, turns_per_part)
-    parts = hashed.select("conv_id", "part").distinct()
+    require_positive(turns_per_part=turns_per_part)
+    hashed = _hashed_turns(turns).withColumn("part", whole_quotient("position", turns_per_part))
+    parts = hashed.where(F.col("position") % turns_per_part == 0).select("conv_id", "part")
     kept = spread_join(parts, _maximal(hashed).select("conv_id", "n_copies"), "conv_id")
-    rows = _clean(turns, turns_per_part).join(kept.hint("shuffle_hash"), ["conv_id", "part"])
+    rows = _with_parts(_clean(turns), hashed).join(kept.hint("shuffle_hash"), ["conv_id", "part"])
 
     role, text = (_defuse(F.col(name), template) for name in ("role", "text"))
     head = F.concat(F.lit(template.opening), role, F.lit(template.separator))
@@ -85,12 +87,10 @@ def format_chats(
     )
 
 
-def _clean(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    require_positive(turns_per_part=turns_per_part)
+def _clean(turns: DataFrame) -> DataFrame:
     role, text = F.coalesce(F.col("role").cast("string"), F.lit("unknown")), text_or_empty()
     return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.coalesce(whole_quotient("turn", turns_per_part), F.lit(0)).alias("part"),
         "turn",
         role.alias("role"),
         text,
@@ -102,18 +102,32 @@ def _turn_order() -> list[Column | str]:
     return [F.asc_nulls_last("turn"), *_LANES]
 
 
-def _hashed_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """The distinct turns without their texts, each with its ``position`` in its conversation."""
-    narrow = _clean(turns, turns_per_part).drop("role", "text").distinct()
+def _hashed_turns(turns: DataFrame) -> DataFrame:
+    """The distinct turns without their texts, each with its ``position`` in its conversation.
+
+    A ``stretch`` is a partition of a sort, which splits a huge conversation however it is numbered.
+    """
+    narrow = _clean(turns).drop("role", "text").distinct()
+    in_order = narrow.repartitionByRange("conv_id", *_turn_order())
+    stored = materialize(in_order.withColumn("stretch", F.spark_partition_id()))
     count = {"position": F.lit(1)}
-    return materialize(running_totals(narrow, count, _turn_order(), ["conv_id"], F.col("part")))
+    return materialize(running_totals(stored, count, _turn_order(), ["conv_id"], F.col("stretch")))
+
+
+def _with_parts(rows: DataFrame, hashed: DataFrame) -> DataFrame:
+    """Add each turn's ``part``. Few lie beyond part 0 as a rule, and then no text has to move."""
+    identity = F.struct("conv_id", "turn", *_LANES).alias("identity")
+    later = hashed.where("part > 0").select(identity, "part")
+    later = F.broadcast(later) if fits_broadcast(later) else later.hint("merge")
+    placed = rows.select("*", identity).join(later, "identity", "left")
+    return placed.drop("identity").fillna({"part": 0})
 
 
 def _maximal(hashed: DataFrame) -> DataFrame:
     terms = {lane: F.xxhash64("position", lane).cast("decimal(28, 0)") for lane in _LANES}
     rolled = {f"{lane}_before": term for lane, term in terms.items()}
     prefixes = (
-        running_totals(hashed, rolled, ["position"], ["conv_id"], F.col("part"))
+        running_totals(hashed, rolled, ["position"], ["conv_id"], F.col("stretch"))
         .where("position > 0")
         .select("position", *rolled)
         .toDF(*_CONTENT)

@@ -61,6 +61,29 @@ def test_odd_rows_and_clashing_columns(spark, written_plans):
     assert "LeftAnti" in plans and "Python" not in plans and "Arrow" not in plans
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_parts_are_full_and_bounded_however_turns_are_numbered(
+    spark, request, separate_tasks, is_large
+):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    numberings = [range(-4, 6), range(0, 10**13, 10**12), [7] * 10, [None] * 10]
+    rows = [
+        (key, turn, "user", f"{key}.{place}")
+        for key, numbers in enumerate(numberings)
+        for place, turn in enumerate(numbers)
+    ]
+    parts = sorted(format_chats(spark.createDataFrame(rows * 2, TURNS), turns_per_part=4).collect())
+    assert [row[:3] for row in parts] == [
+        (key, *part) for key in range(4) for part in enumerate([4, 4, 2])
+    ]
+    for key in range(4):
+        text = "".join(row.text for row in parts if row.conv_id == key)
+        expected = chatml(row[2:] for row in rows if row[0] == key)
+        is_ordered = len(set(numberings[key])) > 1
+        assert text == expected if is_ordered else sorted(text.split()) == sorted(expected.split())
+
+
 def test_an_empty_table_stays_empty(spark):
     assert format_chats(spark.createDataFrame([], TURNS)).collect() == []
     assert maximal_conversations(spark.createDataFrame([], TURNS)).collect() == []
