@@ -23,7 +23,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardwright.llm.batches import bounds_of, map_pieces, owners, ranges, stretches, text_or_empty
@@ -74,33 +74,45 @@ def find_leaks(
     Repeated documents give repeated rows, null ids are passed on, and other columns are ignored. If
     either table is empty, there are no leaks.
     """
+    return _leaks_by_text(docs, benchmark, options).drop("text_hash")
+
+
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, options: LeakOptions = LeakOptions()
+) -> DataFrame:
+    """The rows of ``docs``, with all columns, in whose text :func:`find_leaks` finds nothing.
+
+    Each row is judged by its own text, so a clean one stays even if its ``doc_id`` is null or is
+    also that of a leaking row.
+    """
+    leaks = _leaks_by_text(docs, benchmark, options)
+    leaking = leaks.select(F.struct("doc_id", "text_hash").alias("document")).distinct()
+    leaking = F.broadcast(leaking) if fits_broadcast(leaking) else leaking.hint("shuffle_hash")
+    return docs.join(leaking, F.struct(*_identity(docs)) == leaking["document"], "left_anti")
+
+
+def _identity(docs: DataFrame) -> list[Column]:
+    text_hash = F.xxhash64(docs["text"]).alias("text_hash")
+    return [docs["doc_id"].cast("long").alias("doc_id"), text_hash]
+
+
+def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, options: LeakOptions) -> DataFrame:
+    """The leaks, with a ``text_hash`` that tells apart the texts of one ``doc_id``."""
     context = docs.sparkSession.sparkContext
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
+    texts = docs.select(*_identity(docs), text_or_empty())
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty()).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
     parts = math.ceil(size / options.index_bytes)
 
-    found = []
+    found, returns = [], f"{LEAK_SCHEMA}, text_hash long"
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         index = context.broadcast(BenchmarkIndex(own.toArrow(), options))
-        found.append(materialize(map_pieces(texts, "text", partial(_scan, index), LEAK_SCHEMA)))
+        found.append(materialize(map_pieces(texts, "text", partial(_scan, index), returns)))
         index.destroy()
     return reduce(DataFrame.unionAll, found)
 
 
-def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, options: LeakOptions = LeakOptions()
-) -> DataFrame:
-    """The rows of ``docs``, with all columns, whose ``doc_id`` has no :func:`find_leaks` row.
-
-    Rows with the same ``doc_id``, or with none, stay or go together.
-    """
-    leaking = find_leaks(docs, benchmark, options).select("doc_id")
-    leaking = F.broadcast(leaking) if fits_broadcast(leaking) else leaking.hint("shuffle_hash")
-    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")
-
-
 def simhashes(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """For each of the ascending ``starts``, the bitwise majority of ``size`` hashes from there."""
     lengths = np.minimum(np.diff(starts, append=starts[-1] + size), size)
@@ -231,4 +243,5 @@ class BenchmarkIndex:
 
 def _scan(index: Broadcast, piece: pa.RecordBatch) -> list:
     rows, *leaks = list(zip(*index.value.leaks(piece["text"]))) or [()] * 6
-    return [piece["doc_id"].take(pa.array(rows, pa.int64())), *leaks]
+    rows = pa.array(rows, pa.int64())
+    return [piece["doc_id"].take(rows), *leaks, piece["text_hash"].take(rows)]

@@ -81,6 +81,7 @@ def test_odd_rows_and_clashing_columns(spark, request, is_large):
     item = prose(rng, 20)
     first_half, second_half = " ".join(item.split()[:10]), " ".join(item.split()[10:])
     clean = list(enumerate([*AWKWARD_TEXTS, first_half, second_half, "yes"]))
+    clean += [(None, "a clean text without an id"), (50, "a clean text under a leaking id")]
     leaking = [
         (50, "«" + item.upper().replace(" ", ",\n") + "»"),
         (51, f"{prose(rng, 400_000)} {item}"),
