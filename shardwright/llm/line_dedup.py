@@ -1,11 +1,12 @@
 """Removal of repeated runs of lines by winnowing, written with DataFrame functions alone.
 
-A *window* is the shortest run, from some line on, that is worth removing. The line with the
-smallest hash in a window is a *fingerprint*; equal windows choose the same line, so every repeated
-run shares one with its original (Schleimer, Wilkerson and Aiken, 2003). Only fingerprints are
-shuffled. Positions that share one are extended to the left and right, over each window that chose
-it, and are compared with the earliest position that extends in the same way. Overlapping matches
-add up to the whole run.
+A *window* is the shortest run worth removing that starts at some line, ends at some line, or spans
+some blank lines. The line with the smallest hash in a window is a *fingerprint*; equal windows
+choose the same line, so every repeated run shares one with its original (Schleimer, Wilkerson and
+Aiken, 2003). Only fingerprints are shuffled. Positions that share one are extended to the left and
+right, over each window that chose it, and are compared with the earliest position that extends in
+the same way. The matches add up to the whole run: one window starts at its first line, and every
+line beyond that window ends another.
 
 Comparing with the earliest equal extension, and not with every other position, keeps the work
 linear for a line that is in a third of all documents, and still finds every run.
@@ -69,7 +70,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
     A run counts if it has ``min_lines`` lines or ``min_chars`` characters. "Before" means in a
     document with a smaller ``doc_id``, or further up in the same one, so one copy of every line
     stays. Lines are compared by 64-bit hashes, without surrounding spaces, tabs and carriage
-    returns. Blank lines neither count nor interrupt a run; those inside a window go with it.
+    returns. Blank lines neither count nor interrupt a run; those inside a run go with it.
 
     Every row is returned. A null or empty text stays as it is, and a text that only repeats others
     becomes blank. A null ``doc_id`` comes after all others, different texts with one ``doc_id`` are
@@ -96,7 +97,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
 
 def _winnow(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """A row per fingerprint, with its ``extensions``: the windows around it that chose it."""
-    reach = min_lines - 1
+    longest = max(min_lines, 2)
+    reach = longest - 1
 
     def describe(line: Column, number: Column) -> Column:
         chars = F.length(line).cast("long")
@@ -118,11 +120,16 @@ def _winnow(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     def line(offset: int) -> Column:
         return F.col("around")[str(reach + offset)]
 
+    def counts(run: list[Column]) -> Column:
+        needed = 0 if len(run) >= min_lines else min_chars
+        return sum((each["chars"] for each in run), F.lit(0)) >= needed
+
     def extension(left: int, right: int) -> Column:
         window = [line(offset) for offset in range(-left, right + 1)]
-        chars = [F.lit(0), *(each["chars"] for each in window)]
-        needed = 0 if len(window) == min_lines else min_chars
-        is_window = (sum(chars) >= needed) & (sum(chars[:-1]) < min_chars)
+        is_window = counts(window)
+        # Even two lines that each count alone form a window: a copy may have blank lines between.
+        if len(window) > 2:
+            is_window &= ~(counts(window[:-1]) & counts(window[1:]))
         is_minimum = [line(0)["hash"] <= each["hash"] for each in window[:left]]
         is_minimum += [line(0)["hash"] < each["hash"] for each in window[left + 1 :]]
         found = F.struct(
@@ -132,7 +139,7 @@ def _winnow(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
         )
         return F.when(reduce(operator.and_, is_minimum, is_window), found)
 
-    ways = [(left, right) for left in range(min_lines) for right in range(min_lines - left)]
+    ways = [(left, right) for left in range(longest) for right in range(longest - left)]
     extensions = [extension(left, right) for left, right in ways]
     return rows.where(F.coalesce(*extensions).isNotNull()).select(
         "doc_id",

@@ -11,10 +11,11 @@ from tests.llm.corpus import DOCS, numbered, plan_of
 
 def brute_force(texts, min_lines, min_chars):
     """Extend a match from every pair of positions, and delete the later run if it counts."""
-    docs = [text.split("\n") for text in texts]
+    docs = [[line for line in text.split("\n") if line] for text in texts]
     results = []
     for number, lines in enumerate(docs):
-        removed = set()
+        removed, all_lines = set(), texts[number].split("\n")
+        places = [n for n, line in enumerate(all_lines) if line]
         for start in range(len(lines)):
             earlier = [other[n:] for other in docs[:number] for n in range(len(other))]
             for other in earlier + [lines[n:] for n in range(start)]:
@@ -23,10 +24,9 @@ def brute_force(texts, min_lines, min_chars):
                     if mine != theirs:
                         break
                     run.append(mine)
-                    if len(run) >= min_lines or sum(map(len, run)) >= min_chars:
-                        removed |= set(range(start, start + len(run)))
-                        break
-        kept = [line for n, line in enumerate(lines) if n not in removed]
+                if len(run) >= min_lines or sum(map(len, run)) >= min_chars:
+                    removed |= set(range(places[start], places[start + len(run) - 1] + 1))
+        kept = [line for n, line in enumerate(all_lines) if n not in removed]
         results.append((number, "\n".join(kept), len(removed)))
     return results
 
@@ -40,6 +40,22 @@ def test_runs_match_brute_force(spark, hot_keys, min_lines, min_chars):
     assert sorted(found.collect()) == brute_force(texts, min_lines, min_chars)
 
 
+@pytest.mark.parametrize("min_lines, min_chars", [(1, 99), (3, 12), (4, 14)])
+def test_runs_with_blank_lines_match_brute_force(spark, min_lines, min_chars):
+    rng = random.Random(min_lines)
+    lines = ["", "", "a", "cc", "é" * 6, "f" * 14, "g" * 15]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 14))) for _ in range(70)]
+    found = remove_repeated_runs(numbered(spark, texts), min_lines, min_chars)
+    assert sorted(found.collect()) == brute_force(texts, min_lines, min_chars)
+
+
+def test_a_run_is_removed_to_its_end(spark):
+    text = "\n".join(["a" * 54, "b" * 105, "c" * 543, "short", "end"])
+    texts = [text, text, "\n".join(["own", "c" * 543, "short", "other", "end"])]
+    found = sorted(remove_repeated_runs(numbered(spark, texts)).collect())
+    assert found == [(0, text, 0), (1, "", 5), (2, "own\nother\nend", 2)]
+
+
 def test_odd_rows_and_clashing_columns(spark, written_plans):
     endless = "\n".join(f"line {n}" for n in range(30_000))
     cases = [
