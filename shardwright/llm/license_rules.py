@@ -12,19 +12,23 @@ from typing import NamedTuple
 
 
 class LicenseCatalog(NamedTuple):
-    """``sentences`` maps identifiers to patterns; only sentences with a ``keyword`` are tried.
+    """``sentences`` maps identifiers to patterns; any other with a ``keyword`` is ``unknown``.
 
     ``rules`` pairs a licence with identifiers that must follow one another; a trailing ``?`` makes
     one optional. Rules are tried in order, and a sentence serves only the first that matches it.
+
+    ``cue`` only saves time. It is a pattern on lower-case text, not yet normalised, that must be
+    found in every known sentence without a keyword. The empty one has all sentences tried.
     """
 
     keywords: Sequence[str]
     sentences: Mapping[str, str]
     rules: Sequence[tuple[str, str]]
     categories: Mapping[str, str]
+    cue: str = ""
 
 
-# Every known sentence holds one of these.
+# A sentence with one of these is legal wording, even if it is not a known one.
 KEYWORDS = (
     "licen", "copyright", "rights", "permi", "warrant", "redistribut", "liable", "advertising",
     "endorse", "domain", "gpl", "commons", "cc0", "cc by", "cc-by", "misrepresent", "notice",
@@ -76,12 +80,16 @@ _OTHER_NAMES = {
 }
 
 # The wording that turns the mention of a licence into a notice.
+_UNDER = "(?:licensed|released|distributed|available|published|provided|modify it) under"
+_BOUND_BY = "subject to the terms of|governed by"
 _GRANT = (
-    r"(?:(?<!not |never |no longer )\b(?:licensed|released|distributed|available|published|"
-    r"provided|modify it) under|subject to the terms of|governed by|spdx license identifier|"
+    rf"(?:(?<!not |never |no longer )\b{_UNDER}|{_BOUND_BY}|spdx license identifier|"
     r"^license)\b.{0,100}?"
 )
 
+# Known wording that needs no keyword, with any line breaks or comment marks between its words.
+CUE = f"{_UNDER}|{_BOUND_BY}|misrep".replace(" ", r"[^\p{L}\p{N}]++")
+
 # From the most to the least demanding; a document takes the first that fits one of its licences.
 CATEGORIES = {
     "restricted": r"CC-BY.*-N[CD].*",
@@ -133,4 +141,5 @@ DEFAULT_CATALOG = LicenseCatalog(
     [(name, f"rights-reserved? {sequence}") for name, sequence in RULES]
     + [("LicenseRef-All-Rights-Reserved", "rights-reserved")],
     CATEGORIES,
+    CUE,
 )

@@ -1,7 +1,7 @@
 """Licence scans by sentence rules, in one pass of SQL functions with no shuffle.
 
-A text is cut into sentences. Those with a legal keyword are normalised and mapped to the
-identifiers of known licence sentences, or to ``unknown``. Ordered rules then read the sequence of
+A text is cut into sentences, which are normalised and mapped to the identifiers of known licence
+sentences. Any other with a legal keyword is ``unknown``. Ordered rules then read the sequence of
 identifiers, so a licence text with a clause missing, moved or added is not taken for the original.
 """
 
@@ -44,12 +44,19 @@ def scan_licenses(docs: DataFrame, catalog: LicenseCatalog = DEFAULT_CATALOG) ->
     def is_legal(text: Column) -> Column:
         return reduce(operator.or_, (text.contains(keyword) for keyword in catalog.keywords))
 
-    def legal_sentences(text: Column) -> Column:
-        sentences = F.when(is_legal(text), F.split(text, _SENTENCE_END)).otherwise(F.array())
-        return F.transform(F.filter(sentences, is_legal), _normalise)
+    def may_count(text: Column) -> Column:
+        return is_legal(text) | text.rlike(catalog.cue)
 
-    sentences = _once(F.lower(text_or_empty()), legal_sentences)
-    identifiers = F.flatten(F.transform(sentences, lambda each: _identify(each, catalog)))
+    def candidates(text: Column) -> Column:
+        sentences = F.when(may_count(text), F.split(text, _SENTENCE_END)).otherwise(F.array())
+        return F.filter(sentences, may_count)
+
+    def identify(sentence: Column) -> Column:
+        otherwise = F.when(is_legal(sentence), F.lit(["unknown"])).otherwise(F.array())
+        return _once(_normalise(sentence), lambda normal: _identify(normal, catalog, otherwise))
+
+    sentences = _once(F.lower(text_or_empty()), candidates)
+    identifiers = F.flatten(F.transform(sentences, identify))
     return (
         docs.withColumn("license_sentences", identifiers)
         .withColumn("licenses", _apply_rules(F.col("license_sentences"), catalog))
@@ -68,15 +75,14 @@ def _normalise(sentence: Column) -> Column:
     return F.trim(sentence)
 
 
-def _identify(sentence: Column, catalog: LicenseCatalog) -> Column:
+def _identify(sentence: Column, catalog: LicenseCatalog, otherwise: Column) -> Column:
     """All known sentences in this one, by position; list items often lack a full stop."""
     tried = [
         F.struct(F.regexp_instr(sentence, F.lit(pattern)).alias("at"), F.lit(name).alias("name"))
         for name, pattern in catalog.sentences.items()
     ]
     found = F.sort_array(F.filter(F.array(*tried), lambda each: each["at"] > 0))["name"]
-    unknown = F.lit(["unknown"])
-    return _once(found, lambda names: F.when(F.size(names) > 0, names).otherwise(unknown))
+    return _once(found, lambda names: F.when(F.size(names) > 0, names).otherwise(otherwise))
 
 
 def _apply_rules(identifiers: Column, catalog: LicenseCatalog) -> Column:
