@@ -1,10 +1,12 @@
-"""Finding benchmark items inside documents, by SimHash over windows of each item's size.
+"""Finding benchmark items inside documents, by comparing windows of each item's size.
 
 1. A window is as many consecutive words as some item has, at any position. One whose shingles are
    mostly foreign to the items of its size cannot pass step 4, and is skipped.
 2. Every other window gets a 64-bit SimHash of its words.
-3. The items' fingerprints are indexed by blocks of bits. Two fingerprints within the Hamming radius
-   nearly agree in at least one block, so probing each block's neighbours finds all such items.
+3. Its candidates are the items of which it holds a key shingle. An item's keys are its rarest
+   shingles, so many that no window reaches the similarity without one, and so no leak is missed.
+   If a Hamming radius is given, they are the items within it instead. Two such fingerprints nearly
+   agree in at least one block of bits, so probing each block's neighbours finds them all.
 4. Each candidate is verified by the exact weighted overlap of its word shingles.
 
 The corpus is only scanned, never shuffled. The index is broadcast in parts of measured size, with
@@ -42,22 +44,24 @@ _WINDOWS_PER_STEP = 512
 
 @dataclass(frozen=True)
 class LeakOptions:
-    """A window leaks an item if it is within ``radius`` bits of it and has this ``similarity``.
+    """A window leaks an item if it has this ``similarity`` to it.
 
     Similarity is the weight of the shingles that both hold, as a share of the heavier one's weight.
     A shingle weighs as many bytes as its words have, so runs of short function words count least.
+    A ``radius`` also demands SimHashes within so many bits, which some similar windows exceed.
     ``blocks`` changes only the speed, and ``index_bytes`` (of item text per scan) only the memory.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    radius: int = 14
+    radius: int | None = None
     blocks: int = 5
     index_bytes: int = 16 << 20
 
     def __post_init__(self):
         require_positive(shingle_words=self.shingle_words, index_bytes=self.index_bytes)
-        if not (0 < self.similarity <= 1 and 0 <= self.radius <= 64 and 2 <= self.blocks <= 64):
+        radius = self.radius or 0
+        if not (0 < self.similarity <= 1 and 0 <= radius <= 64 and 2 <= self.blocks <= 64):
             raise ValueError("similarity must be in (0, 1], radius in 0..64 and blocks in 2..64")
 
 
@@ -177,6 +181,35 @@ class _Shingles:
         return bag
 
 
+class _KeyShingles:
+    """Each item's rarest shingles, up to where the rest weigh too little for the similarity."""
+
+    def __init__(self, words: Words, shingles: _Shingles, options: LeakOptions):
+        self._sizes, self._width = words.counts, options.shingle_words
+        counts = np.maximum(words.counts - self._width + 1, 0)
+        places, items, bounds = ranges(words.bounds[:-1], counts), owners(counts), bounds_of(counts)
+        _, kind, uses = np.unique(shingles.hashes[places], return_inverse=True, return_counts=True)
+        places = places[np.lexsort((uses[kind], items))]
+
+        weight_before = bounds_of(shingles.weights[places])
+        rest = weight_before[bounds[items + 1]] - weight_before[:-1]
+        is_key = rest / rest[bounds[items]] >= options.similarity
+        keys = pa.table({"shingle": shingles.hashes[places[is_key]], "item": items[is_key]})
+        keys = keys.group_by(["shingle", "item"]).aggregate([]).sort_by("shingle")
+        self._keys, self._items = keys["shingle"].to_numpy(), keys["item"].to_numpy()
+
+    def held(self, shingles: _Shingles, starts: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+        """Ascending pairs of a place in ``starts`` and an item of ``size`` with a key in there."""
+        span = size - self._width + 1
+        places = ranges(starts, np.minimum(np.diff(starts, append=starts[-1] + span), span))
+        hit, entry = _find_all(self._keys, shingles.hashes[places])
+        fits = self._sizes[self._items[entry]] == size
+        places, items = places[hit[fits]], self._items[entry[fits]]
+        firsts, ends = np.searchsorted(starts, [places - span, places], "right")
+        pairs = ranges(firsts, ends - firsts) * len(self._sizes) + np.repeat(items, ends - firsts)
+        return np.divmod(np.unique(pairs), len(self._sizes))
+
+
 class BenchmarkIndex:
     """The fingerprints and shingles of a table of ``item_id`` and ``text``."""
 
@@ -190,7 +223,11 @@ class BenchmarkIndex:
         for size in np.unique(words.counts[counts > 0]):
             alike = words.counts == size
             fingerprints[alike] = simhashes(words.hashes, self._starts[alike], size)
-        self._index = HammingIndex(fingerprints, words.counts, options.radius, options.blocks)
+        self._fingerprints = fingerprints
+        if options.radius is None:
+            self._index = _KeyShingles(words, self._shingles, options)
+        else:
+            self._index = HammingIndex(fingerprints, words.counts, options.radius, options.blocks)
 
         shingles = self._shingles.hashes[ranges(self._starts, counts)]
         pairs = pa.table({"shingle": shingles, "size": np.repeat(words.counts, counts)})
@@ -206,8 +243,7 @@ class BenchmarkIndex:
         shingles, best = _Shingles(words, self._options.shingle_words), {}
         for size, starts in self._windows(words, shingles):
             rows = words.text_of(starts).tolist()
-            fingerprints = simhashes(words.hashes, starts, size)
-            for window, item, distance in self._index.near(fingerprints, size):
+            for window, item, distance in self._candidates(words, shingles, starts, size):
                 row, start = rows[window], starts[window]
                 so_far = best[row, item][-1] if (row, item) in best else 0
                 if so_far == 1:
@@ -219,6 +255,17 @@ class BenchmarkIndex:
                     best[row, item] = start - words.bounds[row], size, distance, similarity
         return ((row, self._ids[item], *leak) for (row, item), leak in best.items())
 
+    def _candidates(
+        self, words: Words, shingles: _Shingles, starts: np.ndarray, size: int
+    ) -> Iterator[tuple[int, int, int]]:
+        """Every (place in ``starts``, item, SimHash distance) to verify, in ascending order."""
+        fingerprints = simhashes(words.hashes, starts, size)
+        if self._options.radius is not None:
+            return self._index.near(fingerprints, size)
+        windows, items = self._index.held(shingles, starts, size)
+        distances = np.bitwise_count(fingerprints[windows] ^ self._fingerprints[items])
+        return zip(windows.tolist(), items.tolist(), distances.tolist())
+
     def _windows(self, words: Words, shingles: _Shingles) -> Iterator[tuple[int, np.ndarray]]:
         """Sizes, with starts of windows that have enough weight in shingles of such items."""
         places = np.flatnonzero(self._sieve[shingles.hashes >> self._sieve_shift])

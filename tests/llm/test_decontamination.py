@@ -40,7 +40,7 @@ def brute_force(texts, items, options):
                 similarity = (found & wanted).total() / max(found.total(), wanted.total())
                 if similarity >= options.similarity:
                     distance = sum(a != b for a, b in zip(simhash(window), simhash(item)))
-                    if distance <= options.radius:
+                    if options.radius is None or distance <= options.radius:
                         windows.append((start, len(item), distance, similarity))
             if windows:
                 yield doc_id, item_id, *max(windows, key=lambda window: window[-1])
@@ -58,7 +58,15 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius, blocks):
     assert list(found) == [(a, b, distances[a, b]) for a, b in pairs]
 
 
-@pytest.mark.parametrize("options", [LeakOptions(), LeakOptions(2, 0.5, 9, 4, index_bytes=700)])
+@pytest.mark.parametrize(
+    "options",
+    [
+        LeakOptions(),
+        LeakOptions(radius=14),
+        LeakOptions(2, 0.5, 9, 4, index_bytes=700),
+        LeakOptions(1, 0.5, index_bytes=700),
+    ],
+)
 def test_leaks_match_brute_force(spark, options):
     rng = random.Random(8)
     items = [prose(rng, size) for size in (5, 14, 14, 30, 45, 60)]
@@ -73,6 +81,24 @@ def test_leaks_match_brute_force(spark, options):
     assert set(range(0, 120, 5)) < {row.doc_id for row in found} < set(range(120))
 
 
+def test_similar_windows_are_found_however_far_their_simhashes_are(spark):
+    rng = random.Random(10)
+    items = [prose(rng, rng.randint(20, 59)) for _ in range(1000)]
+    texts, expected = [], set()
+    for number, item in enumerate(map(str.split, items)):
+        cut = (len(item) - 4) // 5
+        window = item[:-cut] + prose(rng, cut).split()
+        texts.append(" ".join(window))
+        found, wanted = bag(window, 5), bag(item, 5)
+        if (found & wanted).total() / max(found.total(), wanted.total()) >= 0.8:
+            expected.add((number, number))
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    leaks = find_leaks(numbered(spark, texts), benchmark).collect()
+    assert len(leaks) == len(expected)
+    assert {leak[:2] for leak in leaks} == expected
+    assert max(leak.distance for leak in leaks) > 14
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_odd_rows_and_clashing_columns(spark, request, is_large):
     if is_large:
