@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shardwright.functions.paths import HDR_EXTENSIONS, has_extension, with_extension
+from shardwright.functions.paths import HDR_EXTENSIONS, has_extension
 from shardwright.operators.image_options import ImageOptions, Options
 from shardwright.operators.images import convert_hdr
 from shardwright.operators.joins import lookup
@@ -19,8 +19,6 @@ from shardwright.storage import Folder, Location
 
 UPLOADS_SCHEMA = "upload_id bigint, rel_path string, uploaded_at timestamp_ntz, content binary"
 
-_OPTION_WITNESSES = 16
-
 
 def hdr_to_jpeg(
     spark: SparkSession,
@@ -33,8 +31,8 @@ def hdr_to_jpeg(
 
     Extensions match in any case, so ``a.hdr`` and ``a.HDR`` compete for one name. The greatest
     readable path wins, and the others are reported as ``superseded``. ``resume`` passes over each
-    JPEG that is newer than all of its HDR files, unless the stopped run used other options; the
-    result covers only the rest.
+    JPEG that is newer than all of its HDR files and has the bytes that ``options`` give, which it
+    tells by converting them again; the result covers only the rest.
     """
     options, output, tree = ImageOptions.parse(options), Folder(output), open_tree(spark, source)
     if resume and not output.is_empty():
@@ -54,14 +52,18 @@ def _still_due(captures: FileTree, output: Folder, options: ImageOptions) -> Fil
     due = mirror_paths(captures.rows).groupBy("out_path").agg(newest)
     jpegs = scan_files(captures.spark, output).rows.withColumnRenamed("rel_path", "out_path")
     current = due.join(jpegs, "out_path").where("modified_at > captured_at")
-    done = materialize(current.select("out_path"))
-
-    # A JPEG does not record its options, but a whole run shares them, so a few files tell.
-    names = [row.out_path for row in done.orderBy(F.xxhash64("out_path")).take(_OPTION_WITNESSES)]
-    witnesses = captures.where(with_extension(".jpeg").isin(names))
-    again = _mark_superseded(_convert_once(witnesses, options)).where("outcome = 'ok'")
-    if not read_files(again, output, "out_path", "kept").where("NOT jpeg <=> kept").isEmpty():
-        return captures
+    names = materialize(current.select("out_path"))
+
+    # A JPEG does not record its options, and stopped runs may have left any mix of them.
+    sources = captures.transform(
+        lambda files: lookup(mirror_paths(files), names, ["out_path"], "inner")
+    )
+    again = _convert_once(sources, options).select("rel_path", "out_path", "outcome", "jpeg")
+    compared = read_files(again, output, "out_path", "kept").selectExpr(
+        "rel_path", "out_path", "outcome", "jpeg <=> kept AS is_same"
+    )
+    same = _mark_superseded(compared).where("outcome = 'ok' AND is_same")
+    done = materialize(same.select("out_path"))
     return captures.transform(lambda files: lookup(mirror_paths(files), done, ["out_path"], "anti"))
 
 

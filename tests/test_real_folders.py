@@ -222,6 +222,19 @@ def test_resuming_a_conversion_notices_changed_files_and_options(spark, tmp_path
     assert {plain.jpeg_header(each)[:2] for each in read_tree(output).values()} == {(4, 4)}
 
 
+def test_resuming_a_conversion_finds_one_jpeg_with_other_options(spark, tmp_path, output):
+    pictures = {f"{n}.hdr": samples.hdr(samples.rgbe(8, 8, n)) for n in range(200)}
+    source = write_tree(tmp_path / "in", pictures)
+    convert.hdr_to_jpeg(spark, source, output)
+    unbroken = read_tree(output)
+    convert.hdr_to_jpeg(spark, as_table(spark, {"7.hdr": pictures["7.hdr"]}), output, "-negate")
+    before = stamps(output)
+
+    convert.hdr_to_jpeg(spark, source, output, resume=True)
+
+    assert (read_tree(output), touched(output, before)) == (unbroken, {"7.jpeg"})
+
+
 def test_resuming_a_split_after_an_upload_writes_each_record_once(spark, tmp_path, output):
     a0, b0, b1 = (samples.shard(samples.record(1, name)) for name in ("A0", "B0", "B1"))
     other = samples.shard(samples.record(2))
