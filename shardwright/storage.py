@@ -7,6 +7,7 @@ reach individual files through Arrow file systems instead.
 from __future__ import annotations
 
 import errno
+import fcntl
 import io
 import itertools
 import math
@@ -16,7 +17,7 @@ import re
 import shutil
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager, nullcontext, suppress
 from functools import cached_property
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
@@ -28,9 +29,13 @@ _FILE_SCHEME = re.compile(r"\Afile:(//(?=/))?", re.IGNORECASE)
 _OBJECT_STORES = ("s3:", "s3a:", "gs:", "gcs:", "abfs:", "abfss:")
 _WRITE_BUFFER = 1 << 18
 _NO_SUCH_FILE = (FileNotFoundError, IsADirectoryError, NotADirectoryError, PermissionError)
+_NO_LOCKS = (errno.ENOLCK, errno.ENOSYS, errno.EOPNOTSUPP)
 
 Connector = Callable[[str], tuple[fs.FileSystem, str]]
 
+# Arrow completes an upload when its stream is collected, so those that broke off are held on to.
+_unfinished_uploads: set[BinaryIO] = set()
+
 
 def _is_plain(rel_path: str) -> bool:
     """Paths come from data, so only those that stay below their root are followed."""
@@ -104,6 +109,10 @@ class Folder:
     def is_object_store(self) -> bool:
         return self._origin.startswith(_OBJECT_STORES)
 
+    def shares_store_with(self, other: Folder) -> bool:
+        """Whether both lie in one bucket or on one server, which can move files between them."""
+        return not self.is_mounted and self._origin == other._origin
+
     def path(self, rel_path: str = "") -> str:
         """The name that :attr:`filesystem` uses for a path below this folder."""
         base = self._connection[1]
@@ -176,9 +185,9 @@ class Folder:
             return file.read(length)
 
     def new_sibling(self, name: str) -> Folder | None:
-        """Make a folder beside this one from which files can be moved in, if that is possible."""
+        """Make a folder beside this one from which files can be renamed in, if possible."""
         own = os.path.realpath(self._path) if self.is_mounted else self._path
-        if not own or self.is_mounted and os.path.ismount(own):
+        if not own or self.is_object_store or self.is_mounted and os.path.ismount(own):
             return None
         sibling = Folder(self._origin + posixpath.join(posixpath.dirname(own), name), self._connect)
         try:
@@ -278,11 +287,7 @@ class _MountedPublisher(Publisher):
 
 
 class _CopyingPublisher(Publisher):
-    """For an output that drafts cannot be moved into, such as a mount point or a whole bucket.
-
-    A file is uploaded, or else copied in under a hidden name and renamed. That name follows from
-    the file's own, so whoever writes the file next takes over what a killed run left there.
-    """
+    """For drafts that cannot be moved into the output. An object appears when its upload ends."""
 
     def put(self, rel_path: str, content: bytes) -> None:
         self._copy_in(io.BytesIO(content), rel_path)
@@ -293,14 +298,41 @@ class _CopyingPublisher(Publisher):
         self._staging.filesystem.delete_file(self._staging.path(draft))
 
     def _copy_in(self, source: BinaryIO, rel_path: str) -> None:
-        target = landing = self._target(rel_path)
-        if not self._output.is_object_store:
-            folder = posixpath.dirname(target)
-            landing = f"{folder}/.{uuid.uuid5(uuid.NAMESPACE_URL, rel_path).hex}.part"
-            self._output.filesystem.create_dir(folder)
-        with _create(self._output, landing) as stream:
-            shutil.copyfileobj(source, stream, _WRITE_BUFFER)
-        if landing != target:
+        upload = _create(self._output, self._target(rel_path))
+        _unfinished_uploads.add(upload)
+        shutil.copyfileobj(source, upload, _WRITE_BUFFER)
+        _unfinished_uploads.remove(upload)
+        upload.close()
+
+
+class _LandingPublisher(_CopyingPublisher):
+    """For a mount point or the like, where a file is copied in under a hidden name and renamed.
+
+    That name follows from the file's own, so whoever writes the file next takes over what a killed
+    run left there. It is used under a lock, which ends with its holder. An attempt that cannot get
+    the lock lands under a new name in ``overflow``, a hidden folder that the run removes.
+    """
+
+    def __init__(self, output: Folder, staging: Folder, overflow: Folder):
+        super().__init__(output, staging)
+        self._overflow = overflow
+
+    def __reduce__(self):
+        return type(self), (self._output, self._staging, self._overflow)
+
+    def _copy_in(self, source: BinaryIO, rel_path: str) -> None:
+        target = self._target(rel_path)
+        folder = posixpath.dirname(target)
+        self._output.filesystem.create_dir(folder)
+        landing = f"{folder}/.{uuid.uuid5(uuid.NAMESPACE_URL, rel_path).hex}.part"
+        with _locked(landing.encode()) if self._output.is_mounted else nullcontext() as stream:
+            if stream is None:
+                self._output.filesystem.create_dir(self._overflow.path())
+                landing = self._overflow.path(f"{uuid.uuid4().hex}.part")
+            with stream or _create(self._output, landing) as file:
+                shutil.copyfileobj(source, file, _WRITE_BUFFER)
+                if stream:
+                    stream.truncate()
             self._output.filesystem.move(landing, target)
 
 
@@ -310,22 +342,62 @@ def _create(folder: Folder, path: str) -> BinaryIO:
     return folder.filesystem.open_output_stream(path, None, _WRITE_BUFFER)
 
 
+@contextmanager
+def _locked(path: bytes) -> Iterator[BinaryIO | None]:
+    """Open or create a file for writing, without cutting it; None if another writer has it.
+
+    The lock lasts for the block, even if the stream is closed earlier. An error in the block
+    removes a file that was created here.
+    """
+    is_new = not os.path.lexists(path)
+    with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as holder:
+        if not _take_lock(holder, path):
+            yield None
+            return
+        try:
+            yield open(os.dup(holder.fileno()), "wb")
+        except BaseException:
+            if is_new:
+                with suppress(OSError):
+                    os.unlink(path)
+            raise
+
+
+def _take_lock(file: BinaryIO, path: bytes) -> bool:
+    """Where there are no locks, attempts share a file: they write equal bytes and never cut it."""
+    try:
+        fcntl.flock(file, fcntl.LOCK_EX | fcntl.LOCK_NB)
+        # Its last holder may have published the file since it was opened.
+        return os.path.samestat(os.fstat(file.fileno()), os.stat(path))
+    except OSError as error:
+        return error.errno in _NO_LOCKS
+
+
 @contextmanager
 def publishing(output: Location, shared: Folder | None = None) -> Iterator[Publisher]:
     """Provide a :class:`Publisher` with a new staging folder, which is removed afterwards.
 
     That folder never lies inside the output, so a killed run leaves no drafts there. It is made
-    beside the output or, failing that, in ``shared``. Callers that only ``put`` can leave that out.
+    beside the output or, for a bucket or mount point, in ``shared``. Callers that only ``put`` can
+    leave that out.
     """
     folder, name = Folder(output), f".staging-{uuid.uuid4().hex}"
     folder.filesystem.create_dir(folder.path())
-    if staging := folder.new_sibling(name):
-        publisher = (_MountedPublisher if folder.is_mounted else Publisher)(folder, staging)
+    sibling = folder.new_sibling(name)
+    staging = sibling or shared and shared / name
+    own_folders = [staging] if staging else []
+    if sibling and folder.is_mounted:
+        publisher = _MountedPublisher(folder, staging)
+    elif staging and folder.shares_store_with(staging):
+        publisher = Publisher(folder, staging)
+    elif folder.is_object_store:
+        publisher = _CopyingPublisher(folder, staging)
     else:
-        publisher = _CopyingPublisher(folder, staging := shared and shared / name)
+        own_folders.append(folder / name)
+        publisher = _LandingPublisher(folder, staging, overflow=folder / name)
     try:
         yield publisher
     finally:
-        if staging:
+        for own in own_folders:
             with suppress(OSError):
-                staging.filesystem.delete_dir(staging.path())
+                own.filesystem.delete_dir(own.path())

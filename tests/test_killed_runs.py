@@ -3,32 +3,16 @@
 from contextlib import contextmanager
 
 import pytest
-from pyarrow import fs
 
 from shardwright import storage
 from shardwright.plans.split import split_by_class
 from shardwright.sinks import shards
-from shardwright.storage import Folder, publishing
+from shardwright.storage import publishing
 from tests import samples
+from tests.buckets import in_bucket
 from tests.samples import read_tree, write_tree
 
 
-def in_bucket(uri, store):
-    """A location in a stand-in object store, which has no folders and moves by copying."""
-
-    class Bucket(fs.SubTreeFileSystem):
-        def open_output_stream(self, path, *options):
-            self.create_dir(path.rpartition("/")[0])
-            return super().open_output_stream(path, *options)
-
-        def move(self, source, target):
-            self.create_dir(target.rpartition("/")[0])
-            self.copy_file(source, target)
-            self.delete_file(source)
-
-    return Folder(uri, lambda each: (Bucket(str(store), fs.LocalFileSystem()), each[5:]))
-
-
 @pytest.mark.parametrize("kind", ["symlink", "mount point", "prefix", "whole bucket"])
 def test_no_draft_stays_in_the_output(spark, tmp_path, monkeypatch, kind):
     records = [samples.record(n % 3, str(n)) for n in range(30)]
