@@ -147,6 +147,12 @@ def assign_shards(
     )
 
 
+def count_shard_records(places: DataFrame, shard_size: int, n_places: int) -> DataFrame:
+    """Add ``shard_records`` after :func:`assign_shards` has cut numbers below ``n_places``."""
+    left = F.lit(n_places) - F.col("shard_id") * shard_size
+    return places.withColumn("shard_records", F.least(left, F.lit(shard_size)))
+
+
 def whole_quotient(dividend: Column | str, divisor: Column | int) -> Column:
     """Integer division, exact over the whole 64-bit range."""
     return F.call_function("div", dividend, F.lit(divisor))

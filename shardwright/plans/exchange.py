@@ -11,7 +11,12 @@ from pyspark.sql.types import StructType
 from shardwright.functions import features as feat
 from shardwright.functions.paths import is_shard
 from shardwright.operators import examples
-from shardwright.operators.numbering import assign_shards, number_rows, require_positive
+from shardwright.operators.numbering import (
+    assign_shards,
+    count_shard_records,
+    number_rows,
+    require_positive,
+)
 from shardwright.plans.pack import SHARD_SUFFIX
 from shardwright.plans.results import JobResult, Report
 from shardwright.plans.shard_plan import ShardPlan
@@ -97,6 +102,7 @@ def table_to_tfrecords(
     report = Report.stored("export", keyed.drop("features"))
     numbered = number_rows(report.accepted, "number", ["key"])
     places = assign_shards(numbered, "number", shard_size, prefix, SHARD_SUFFIX).drop("number")
+    places = count_shard_records(places, shard_size, report.n_accepted)
 
     def load(due: DataFrame) -> DataFrame:
         return join_bytes(due, keyed.drop("outcome"), ["key"], in_shard_order, max_repeats=1)

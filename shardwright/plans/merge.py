@@ -14,7 +14,7 @@ from shardwright.functions.paths import is_plain_path, is_shard, with_extension
 from shardwright.operators import sampling
 from shardwright.operators.inspection import first_frames, inspect_shards
 from shardwright.operators.joins import fits_broadcast, lookup, prefilter, total_bytes
-from shardwright.operators.numbering import assign_shards, require_positive
+from shardwright.operators.numbering import assign_shards, count_shard_records, require_positive
 from shardwright.operators.selection import filter_classes
 from shardwright.plans.results import JobResult, Report
 from shardwright.plans.shard_plan import Loader, ShardPlan
@@ -90,7 +90,8 @@ def plan_merge(class_files: FileTree, options: MergeOptions) -> ShardPlan:
     ordered = sampling.order_by_clock(located, usable=F.expr("outcome = 'ok'"))
     places = assign_shards(ordered, "usable_seq", options.shard_size, options.prefix)
     report = Report.stored("merge", places.drop("usable_seq"))
-    return ShardPlan(report.accepted.withColumn("source", F.col("rel_path")), load, [report])
+    places = count_shard_records(report.accepted, options.shard_size, report.n_accepted)
+    return ShardPlan(places.withColumn("source", F.col("rel_path")), load, [report])
 
 
 def fetch_first_record(
@@ -162,12 +163,13 @@ def rebalance_shards(
     report = Report.stored("rebalance", records)
 
     quota = options.quota_for(report.accepted)
-    n_records = report.counts.get("ok", 0)
     draws = sampling.balance_classes(
-        report.accepted, FRAME_KEY, quota, options.seed, n_rows=n_records
+        report.accepted, FRAME_KEY, quota, options.seed, n_rows=report.n_accepted
     )
     ordered = sampling.interleave_classes(draws, options.seed, quota=quota)
-    places = materialize(assign_shards(ordered, "seq", options.shard_size, options.prefix))
+    places = assign_shards(ordered, "seq", options.shard_size, options.prefix)
+    places, n_draws = materialize_measured(places, F.count("*"))
+    places = count_shard_records(places, options.shard_size, n_draws)
 
     load = partial(fetch_frames, tree.where(is_shard()), arrange=in_shard_order, max_repeats=quota)
     plan = ShardPlan(places.withColumn("source", F.col("rel_path")), load, [report])

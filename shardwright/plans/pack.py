@@ -19,7 +19,12 @@ from shardwright.functions import features as feat
 from shardwright.functions import paths
 from shardwright.operators import examples
 from shardwright.operators.inspection import inspect_images
-from shardwright.operators.numbering import assign_shards, number_shuffled, require_positive
+from shardwright.operators.numbering import (
+    assign_shards,
+    count_shard_records,
+    number_shuffled,
+    require_positive,
+)
 from shardwright.operators.selection import filter_extension, filter_path
 from shardwright.plans.results import JobResult, Report
 from shardwright.plans.shard_plan import ShardPlan, as_places
@@ -135,13 +140,15 @@ def plan_packing(
         outcomes = outcomes.join(only, "rel_path", "semi")
     report = Report.stored("pack", outcomes)
 
+    first = first_shard * options.shard_size
     places = assign_shards(
         number_shuffled(report.accepted, "number", ["rel_path"]),
-        F.col("number") + first_shard * options.shard_size,
+        F.col("number") + first,
         options.shard_size,
         options.prefix,
         SHARD_SUFFIX,
     )
+    places = count_shard_records(places, options.shard_size, first + report.n_accepted)
     places = places.drop("number").withColumns(_what_to_store(options))
     sources = {"images": images.transform(options.choose)}
     if options.include_background:

@@ -47,9 +47,13 @@ class Report:
     def accepted(self) -> DataFrame:
         return self.outcomes.where("outcome = 'ok'").drop("outcome")
 
+    @property
+    def n_accepted(self) -> int:
+        return self.counts.get("ok", 0)
+
     @property
     def accepts_most(self) -> bool:
-        return 2 * self.counts.get("ok", 0) > sum(self.counts.values())
+        return 2 * self.n_accepted > sum(self.counts.values())
 
     @property
     def skipped(self) -> DataFrame:

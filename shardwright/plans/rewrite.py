@@ -15,12 +15,22 @@ from shardwright.operators import examples
 from shardwright.operators.images import probe_jpeg
 from shardwright.operators.inspection import FRAME_PLACE
 from shardwright.operators.joins import lookup, salted_join
-from shardwright.operators.numbering import assign_shards, number_rows, require_positive
+from shardwright.operators.numbering import (
+    assign_shards,
+    count_shard_records,
+    number_rows,
+    require_positive,
+)
 from shardwright.plans.pack import SHARD_SUFFIX
 from shardwright.plans.results import JobResult, Report
 from shardwright.plans.shard_plan import ShardPlan
 from shardwright.scratch import materialize
-from shardwright.sinks.shards import in_shard_order, write_arranged, write_manifests
+from shardwright.sinks.shards import (
+    in_shard_order,
+    with_shard_records,
+    write_arranged,
+    write_manifests,
+)
 from shardwright.sources.manifests import parse_manifests
 from shardwright.sources.records import (
     FRAME_KEY,
@@ -49,6 +59,7 @@ def compact_shards(
     report = Report.stored("compact", frames)
     numbered = number_rows(report.accepted, "number", FRAME_KEY)
     places = assign_shards(numbered, "number", shard_size, prefix, SHARD_SUFFIX).drop("number")
+    places = count_shard_records(places, shard_size, report.n_accepted)
     load = partial(fetch_frames, shards, arrange=in_shard_order, prune=False)
     plan = ShardPlan(places.withColumn("source", F.col("rel_path")), load, [report])
     return plan.publish(output, resume)
@@ -96,9 +107,8 @@ def add_backgrounds_to_shards(
     report = Report.stored("backgrounds", shards.once(records))
 
     with_frames = partial(fetch_frames, shards, arrange=in_shard_order, prune=False)
-    loaded = open_tree(spark, images).fetch(
-        _in_same_place(report.accepted), "bg_filename", "bg_content", arrange=with_frames
-    )
+    due = with_shard_records(_in_same_place(report.accepted))
+    loaded = open_tree(spark, images).fetch(due, "bg_filename", "bg_content", arrange=with_frames)
     action = F.expr("if(is_complete, 'kept', if(bg_content IS NULL, 'not_found', 'added'))")
     loaded = loaded.withColumns({"action": action, "record": record_in("frame")})
     decoded = examples.decode_examples(loaded.drop("frame", "is_complete")).drop("n_features")
@@ -130,7 +140,7 @@ def repack_changed_images(
     changed = F.when(F.col("packed") != F.col("current"), F.col("filename"))
     marked = materialize(compared.withColumn("filename", changed).drop("packed", "current"))
     outdated = marked.where("filename IS NOT NULL").select("rel_path").distinct()
-    due = _in_same_place(lookup(marked, outdated, ["rel_path"], "semi"))
+    due = with_shard_records(_in_same_place(lookup(marked, outdated, ["rel_path"], "semi")))
 
     affected = shards.narrow_to(outdated)
     with_frames = partial(fetch_frames, affected, arrange=in_shard_order, prune=False)

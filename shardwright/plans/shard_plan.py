@@ -12,7 +12,7 @@ from shardwright.formats.tfrecord import FRAMING_BYTES
 from shardwright.functions.paths import is_shard, manifest_path
 from shardwright.plans.results import JobResult, Report
 from shardwright.scratch import materialize
-from shardwright.sinks.shards import write_arranged
+from shardwright.sinks.shards import with_shard_records, write_arranged
 from shardwright.sources.manifests import parse_manifests
 from shardwright.sources.records import read_frames
 from shardwright.sources.trees import FileTree, scan_files
@@ -40,7 +40,8 @@ class ShardPlan:
     """Which record goes where. The same input and arguments always give the same plan.
 
     Attributes:
-        places: A row per record with its ``shard`` and ``pos``, but without its bytes.
+        places: A row per record with its ``shard`` and ``pos``, but without its bytes. Each
+            shard's rows are counted, unless their number is there already as ``shard_records``.
         load: Adds the bytes to those rows and arranges them for writing. It is called with
             ``prune=True`` when it gets only some of them.
         reports: What became of the inputs.
@@ -61,7 +62,7 @@ class ShardPlan:
         the one that this plan would write, so input and arguments may have changed in between.
         ``kept`` marks the rows of such shards.
         """
-        places = self.places
+        places = with_shard_records(self.places)
         if not Folder(output).is_empty():
             places = materialize(places)
             present = scan_files(places.sparkSession, output)

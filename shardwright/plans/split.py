@@ -108,7 +108,8 @@ def assign_class_files(numbered: DataFrame, records_per_file: int = 1) -> DataFr
     """Add the file (``shard``) and place in it (``pos``) that go with each ``class_idx``."""
     number = F.col("class_idx")
     file = class_file_path("class_id", whole_quotient(number, records_per_file))
-    return numbered.withColumns({"shard": file, "pos": number % records_per_file})
+    places = numbered.withColumns({"shard": file, "pos": number % records_per_file})
+    return places.withColumn("shard_records", F.expr("1L")) if records_per_file == 1 else places
 
 
 def numbered_files(class_tree: FileTree) -> DataFrame:

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import repeat
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardwright.formats import manifest, tfrecord
 from shardwright.functions.paths import top_folder
 from shardwright.operators.examples import encode_examples
-from shardwright.scratch import materialize, shared_folder
+from shardwright.scratch import materialize_measured, shared_folder
 from shardwright.session import task_count
 from shardwright.storage import Folder, Location, Publisher, publishing
 from shardwright.tasks import Batches, BatchStep, file_calls, map_steps, row_step, values_of
@@ -38,7 +38,14 @@ def write_tfrecords(rows: DataFrame, output: Location) -> DataFrame:
 
 def write_manifests(rows: DataFrame, output: Location) -> DataFrame:
     """Write only the manifests, from ``shard``, ``pos`` and ``source``."""
-    return write_tfrecords(rows.drop(*_PAYLOADS), output)
+    return write_tfrecords(with_shard_records(rows.drop(*_PAYLOADS)), output)
+
+
+def with_shard_records(places: DataFrame) -> DataFrame:
+    """Add ``shard_records``, the number of rows of each row's ``shard``, unless it is known."""
+    if "shard_records" in places.columns:
+        return places
+    return places.withColumn("shard_records", F.count("*").over(Window.partitionBy("shard")))
 
 
 def in_shard_order(rows: DataFrame) -> DataFrame:
@@ -59,8 +66,10 @@ def write_arranged(rows: DataFrame, output: Location) -> DataFrame:
     Rows with a null record take no place. The result gives each written record's true ``pos``,
     its ``shard_offset`` and its ``record_length``.
 
-    A shard is published once the next one has begun. A task's last shard has to wait until the
-    task has succeeded, because the loss of its executor looks just like the end of its input.
+    If rows give their shard's planned count in ``shard_records``, a shard is published as soon as
+    it is full, and one with any other count fails the task. Otherwise a shard is published once the
+    next one has begun, and a task's last shard waits as a draft until the task has succeeded,
+    because the loss of its executor looks just like the end of its input.
     """
     payload = next((name for name in _PAYLOADS if name in rows.columns), None)
     run = encode_examples if payload == "features" else map_steps
@@ -68,32 +77,41 @@ def write_arranged(rows: DataFrame, output: Location) -> DataFrame:
     with publishing(output, shared_folder(rows.sparkSession)) as publisher:
         open_shard = partial(_OpenShard, publisher, has_manifest="source" in rows.columns)
         write = partial(_write_shards, open_shard, payload is not None, call_each)
-        written = materialize(run(rows, BatchStep(write, f"{PLACE_COLUMNS}, {_HELD}", _PAYLOADS)))
-        held = written.where("_held IS NOT NULL").select("_held")
-        release = row_step(partial(_release, publisher), ["_held"], call_each=call_each)
-        map_steps(held, release).write.format("noop").mode("append").save()
+        step = BatchStep(write, f"{PLACE_COLUMNS}, {_HELD}", (*_PAYLOADS, "shard_records"))
+        written, n_held = materialize_measured(run(rows, step), F.count("_held"))
+        if n_held:
+            held = written.where("_held IS NOT NULL").select("_held")
+            release = row_step(partial(_release, publisher), ["_held"], call_each=call_each)
+            map_steps(held, release).write.format("noop").mode("append").save()
     return written.where("_held IS NULL").drop("_held")
 
 
 def _write_shards(open_shard: Callable, has_records: bool, call_each: Callable, batches: Batches):
-    """Yield each row's place, and finally one more row with the drafts of the last shard."""
-    shards: list[_OpenShard] = []
+    """Yield each row's place, and one more row with the drafts of a shard that is left open."""
+    shard: _OpenShard | None = None
     for batch in batches:
         frames = _frames(batch) if has_records else repeat(b"")
-        sources = values_of(batch["source"]) if "source" in batch.column_names else repeat(None)
-        names, orders, places = values_of(batch["shard"]), values_of(batch["pos"]), []
-        for name, order, frame, source in zip(names, orders, frames, sources):
+        columns = [_values(batch, name) for name in ("shard", "shard_records", "pos", "source")]
+        places, complete = [], []
+        for frame, name, planned, order, source in zip(frames, *columns):
             if frame is None:
                 places.append((None, None, None))
                 continue
-            if not shards or shards[-1].name != name:
-                shards.append(open_shard(name))
-            places.append(shards[-1].add(order, frame, source))
-        complete, shards = shards[:-1], shards[-1:]
+            if shard is None or shard.name != name:
+                if shard and not shard.is_full:
+                    complete.append(shard)
+                shard = open_shard(name, planned)
+            places.append(shard.add(order, frame, source))
+            if shard.is_full:
+                complete.append(shard)
         list(call_each(_publish, zip(complete)))
         yield batch, [*zip(*places), [None] * len(batch)]
-    for last in shards:
-        yield batch[:1], [[None], [None], [None], [last.close()]]
+    if shard and not shard.is_full:
+        yield batch[:1], [[None], [None], [None], [shard.close()]]
+
+
+def _values(batch: pa.RecordBatch, name: str) -> Iterable:
+    return values_of(batch[name]) if name in batch.column_names else repeat(None, len(batch))
 
 
 def _publish(shard: _OpenShard) -> tuple:
@@ -118,18 +136,25 @@ def _frames(batch: pa.RecordBatch) -> list[bytes | None]:
 class _OpenShard:
     """A shard being written. A small one stays in memory, and so can be uploaded in one request."""
 
-    def __init__(self, publisher: Publisher, name: str, has_manifest: bool):
+    def __init__(self, publisher: Publisher, name: str, planned: int | None, has_manifest: bool):
         self.name = name
         self._publisher = publisher
+        self._planned = planned
         self._sources: list[str | None] | None = [] if has_manifest else None
         self._draft, self._stream = None, io.BytesIO()
         self._count = self._size = 0
         self._last_order = -math.inf
 
+    @property
+    def is_full(self) -> bool:
+        return self._count == self._planned
+
     def add(self, order: int, frame: bytes, source: str | None) -> tuple[int, int, int | None]:
         """Append a frame and return its position, offset and record length."""
         if order <= self._last_order:
             raise ValueError(f"places in shard {self.name!r} repeat or are out of order")
+        if self.is_full:
+            raise ValueError(f"shard {self.name!r} has more than {self._planned} planned records")
         place = self._count, self._size, len(frame) - tfrecord.FRAMING_BYTES if frame else None
         self._count, self._size, self._last_order = self._count + 1, self._size + len(frame), order
         if self._sources is not None:
@@ -141,6 +166,10 @@ class _OpenShard:
         self._stream.write(frame)
         return place
 
+    def _require_whole(self) -> None:
+        if self._planned not in (None, self._count):
+            raise ValueError(f"shard {self.name!r} has {self._count} of {self._planned} records")
+
     def _files_in_memory(self) -> Iterator[tuple[str, bytes]]:
         if self._draft is None and self._size:
             yield self.name, self._stream.getvalue()
@@ -149,6 +178,7 @@ class _OpenShard:
 
     def publish(self) -> None:
         """Publish the shard, and then its manifest."""
+        self._require_whole()
         if self._draft is not None:
             self._stream.close()
             self._publisher.publish(self._draft, self.name)
@@ -157,6 +187,7 @@ class _OpenShard:
 
     def close(self) -> list[tuple[str, str]]:
         """Leave both as drafts, and return these with their paths in the order to publish them."""
+        self._require_whole()
         drafts = [(self._publisher.draft_of(data), path) for path, data in self._files_in_memory()]
         if self._draft is not None:
             self._stream.close()

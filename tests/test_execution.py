@@ -5,6 +5,7 @@ import re
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PySparkException
 
 from shardwright.plans import convert, merge, pack, split
 from shardwright.queries import merging
@@ -66,11 +67,11 @@ def test_a_task_that_dies_inside_a_shard_is_retried_without_a_trace(spark, tmp_p
 
 
 def test_the_end_of_its_input_alone_does_not_make_a_task_publish(spark, output, monkeypatch):
-    def run_tasks_then_fail(rows):
+    def run_tasks_then_fail(rows, _):
         rows.collect()
         raise InterruptedError
 
-    monkeypatch.setattr("shardwright.sinks.shards.materialize", run_tasks_then_fail)
+    monkeypatch.setattr("shardwright.sinks.shards.materialize_measured", run_tasks_then_fail)
     rows = spark.range(6, numPartitions=1).selectExpr(
         "string(id div 2) AS shard", "id AS pos", "X'00' AS record", "'a' AS source"
     )
@@ -81,6 +82,21 @@ def test_the_end_of_its_input_alone_does_not_make_a_task_publish(spark, output,
     assert sorted(read_tree(output)) == ["0", "0.metadata", "1", "1.metadata"]
 
 
+@pytest.mark.parametrize(
+    ("planned", "complaint"),
+    [("1", "more than 1 planned"), ("3", "'0' has 2 of 3"), ("2 + id div 2", "'1' has 2 of 3")],
+)
+def test_a_shard_with_another_count_than_planned_fails_its_task(spark, output, planned, complaint):
+    rows = spark.range(4, numPartitions=1).selectExpr(
+        "string(id div 2) AS shard", "id AS pos", "X'00' AS record", f"{planned} AS shard_records"
+    )
+
+    with pytest.raises(PySparkException, match=complaint):
+        write_arranged(rows, output)
+
+    assert list(read_tree(output)) == ["0"] * complaint.startswith("'1'")
+
+
 def test_shards_too_large_to_hold_in_memory_are_written_whole(spark, output):
     rows = spark.range(6, numPartitions=1).selectExpr(
         "string(id div 3) AS shard", "id AS pos", "binary(repeat(id, 6 << 20)) AS frame"

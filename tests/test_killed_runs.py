@@ -1,22 +1,55 @@
 """A run that ends without its cleanup and is run again leaves the tree of an unbroken one."""
 
+import os
 from contextlib import contextmanager
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from shardwright import storage
+from shardwright.plans import merge, pack, rewrite
 from shardwright.plans.split import split_by_class
 from shardwright.sinks import shards
-from shardwright.storage import publishing
-from tests import samples
+from shardwright.storage import Publisher, publishing
+from tests import plain, samples
 from tests.buckets import in_bucket
 from tests.samples import read_tree, write_tree
 
+RECORDS = [samples.record(n % 3, str(n)) for n in range(30)]
+
+
+@pytest.fixture
+def killed(monkeypatch):
+    """In this block each writing task dies halfway through its rows, and nothing is cleaned up."""
+    abandoned = []
+
+    @contextmanager
+    def never_cleaned_up(*arguments):
+        abandoned.append(publishing(*arguments))
+        yield abandoned[-1].__enter__()
+
+    def half_then_die(batches):
+        for batch in batches:
+            yield batch[: len(batch) // 2 + 1]
+            os._exit(1)
+
+    def dying(*arguments):
+        return shards._write_shards(*arguments[:-1], half_then_die(arguments[-1]))
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises((Py4JJavaError, PySparkException)):
+            patch.setattr(shards, "publishing", never_cleaned_up)
+            patch.setattr(shards, "_write_shards", dying)
+            yield
+
+    return block
+
 
 @pytest.mark.parametrize("kind", ["symlink", "mount point", "prefix", "whole bucket"])
-def test_no_draft_stays_in_the_output(spark, tmp_path, monkeypatch, kind):
-    records = [samples.record(n % 3, str(n)) for n in range(30)]
-    source = write_tree(tmp_path / "in", {"shard": samples.shard(*records)})
+def test_no_draft_stays_in_or_beside_the_output(spark, tmp_path, monkeypatch, killed, kind):
+    source = write_tree(tmp_path / "in", {"shard": samples.shard(*RECORDS)})
     real = write_tree(tmp_path / "store/bucket/classes", {})
     (tmp_path / "link").symlink_to(real)
     output = {
@@ -24,28 +57,65 @@ def test_no_draft_stays_in_the_output(spark, tmp_path, monkeypatch, kind):
         "whole bucket": in_bucket("gs://classes", real.parent),
     }.get(kind, tmp_path / "link")
     monkeypatch.setattr("os.path.ismount", lambda path: kind == "mount point" and path == str(real))
-    abandoned = []
+
+    with killed():
+        split_by_class(spark, source, output)
+    assert 0 < len(read_tree(real)) < len(RECORDS)
+
+    split_by_class(spark, source, output, resume=True)
+
+    assert read_tree(tmp_path / "store") == {
+        f"bucket/classes/class_{n % 3:05d}/{n // 3:05d}.tfrecord": samples.shard(record)
+        for n, record in enumerate(RECORDS)
+    }
+
+
+@pytest.mark.parametrize(
+    ("job", "arguments"),
+    [
+        (split_by_class, ["", 4]),
+        (pack.images_to_tfrecords, [pack.PackOptions(shard_size=4)]),
+        (merge.balanced_merge, [merge.MergeOptions(shard_size=4, max_count=5)]),
+        (rewrite.compact_shards, [4]),
+    ],
+)
+def test_planned_shards_reach_a_bucket_without_any_draft(
+    spark, tmp_path, monkeypatch, job, arguments
+):
+    class WithoutDrafts(Publisher):
+        def new_draft(self):
+            raise AssertionError("a draft was begun")
 
     @contextmanager
-    def never_cleaned_up(*arguments):
-        abandoned.append(publishing(*arguments))
-        yield abandoned[-1].__enter__()
+    def without_drafts(output, shared):
+        yield WithoutDrafts(output, shared)
 
-    def run_tasks_then_die(rows):
-        rows.collect()
-        raise InterruptedError
+    files = {"1/shard": samples.shard(*RECORDS)} | {f"{n}.jpg": samples.jpeg() for n in range(5)}
+    monkeypatch.setattr(shards, "publishing", without_drafts)
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(shards, "publishing", never_cleaned_up)
-        patch.setattr(shards, "materialize", run_tasks_then_die)
-        split_by_class(spark, source, output)
-    assert 0 < len(read_tree(real)) < len(records)
+    source = spark.createDataFrame(samples.file_table(files))
+    written = job(spark, source, in_bucket("gs://bucket/out", tmp_path), *arguments).written
 
-    split_by_class(spark, source, output, resume=True)
+    stored = [data for path, data in read_tree(tmp_path).items() if plain.is_shard(path)]
+    counts = [len(plain.frames(data)) for data in stored]
+    assert sum(counts) == written.count() and min(counts) < max(counts) == 4
+
+
+def test_a_large_shard_is_drafted_outside_the_bucket(spark, tmp_path, killed):
+    output = in_bucket("gs://bucket/out", tmp_path)
+    rows = spark.range(3, numPartitions=1).selectExpr(
+        "'a' AS shard", "3L AS shard_records", "id AS pos", "binary(repeat(id, 17 << 20)) AS frame"
+    )
+
+    with killed():
+        shards.write_arranged(rows, output)
+    assert read_tree(tmp_path) == {}
+
+    shards.write_arranged(rows, output)
 
-    assert read_tree(real) == {
-        f"class_{n % 3:05d}/{n // 3:05d}.tfrecord": samples.shard(record)
-        for n, record in enumerate(records)
+    whole = plain.md5(b"".join(b"%d" % number * (17 << 20) for number in range(3)))
+    assert {path: plain.md5(data) for path, data in read_tree(tmp_path).items()} == {
+        "bucket/out/a": whole
     }
 
 
