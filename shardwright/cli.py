@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from shardwright.functions.class_filters import parse_class_filter
 from shardwright.operators.image_options import ImageOptions
 from shardwright.plans import chain, convert, exchange, merge, pack, rewrite, run_tables, split
+from shardwright.plans.inventory import inventory_bucket
 from shardwright.plans.merge import MergeOptions
 from shardwright.plans.pack import PackOptions
 from shardwright.plans.results import JobResult
@@ -298,6 +299,18 @@ def _export(args: Namespace) -> Run:
     return _batch(args, exchange.export_tree)
 
 
+@_command("inventory")
+def _inventory(args: Namespace) -> Run:
+    """List a bucket page by page into a Parquet table, for the --inventory of other commands."""
+    if args.input_table or args.inventory:
+        raise ValueError("an inventory is made by listing --input alone")
+
+    def run(spark: SparkSession) -> None:
+        inventory_bucket(spark, args.input, args.output)
+
+    return run
+
+
 @_command("follow-uploads", "--state", "--options", "--every")
 def _follow_uploads(args: Namespace) -> Run:
     """Keep a JPEG tree current from a growing table of HDR uploads."""

@@ -1,10 +1,20 @@
-"""Listing a folder tree on the executors."""
+"""Listing a folder tree or a bucket prefix on the executors.
+
+A task lists until its budget is spent, and hands back the rest in parts for the next pass to share
+out. In a folder tree those parts are subfolders. A bucket has no folders, only names in order, so
+its parts are ranges of names; many tasks can then page through one flat folder at the same time.
+"""
 
 from __future__ import annotations
 
+import logging
+import math
+import unicodedata
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from os.path import commonprefix
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,32 +25,34 @@ from shardwright.session import task_count
 from shardwright.storage import Entry, Folder
 from shardwright.tasks import map_steps, row_step
 
-# After this much work below one folder, the rest is handed back to be shared between tasks.
+# After this much work on one folder or range, the rest is handed back to be shared between tasks.
 FOLDERS_PER_VISIT = 512
 FILES_PER_VISIT = 50_000
+PAGES_PER_VISIT = 50
 
+_MAX_SPLITS = 256
 _ENTRY = "rel_path string, is_folder boolean, size_bytes bigint, modified_micros bigint"
+# A row without a size is the range of names after ``rel_path``, up to and including ``until``.
+_OBJECT = "rel_path string, until string, size_bytes bigint, modified_micros bigint"
+
+_log = logging.getLogger("shardwright")
 
 
 def list_files(spark: SparkSession, root: Folder) -> DataFrame:
     """One row per file at any depth: ``rel_path``, ``folder``, ``modified_at`` and ``size_bytes``.
 
-    The listing is a stored snapshot, so all steps of a job see the same files.
+    The listing is a stored snapshot, so all steps of a job see the same files. A page or folder
+    that cannot be had fails its task, and never passes for the end of the listing.
     """
-    if not root.exists():
-        raise FileNotFoundError(f"{root} is not a folder")
-    visit = row_step(
-        partial(_visit, root, FOLDERS_PER_VISIT, FILES_PER_VISIT), ["rel_path", "is_folder"], _ENTRY
-    )
-    passes, is_left = [], F.isnull("size_bytes")
-    left = spark.range(1, numPartitions=1).selectExpr("'' AS rel_path", "true AS is_folder")
-    while True:
-        entries, n_left = materialize_measured(map_steps(left, visit), F.count_if(is_left))
-        passes.append(entries.where(~is_left))
-        if not n_left:
-            break
-        left = entries.where(is_left).repartition(task_count(spark), "rel_path")
-    return reduce(DataFrame.union, passes).select(
+    if root.pager:
+        visit = partial(_visit_range, root, PAGES_PER_VISIT)
+        files = _in_passes(spark, visit, _OBJECT, "string(NULL) AS until")
+    else:
+        if root.is_object_store:
+            _log.warning("no pager for %s, so each of its folders is listed in one piece", root)
+        visit = partial(_visit, root, FOLDERS_PER_VISIT, FILES_PER_VISIT)
+        files = _in_passes(spark, visit, _ENTRY, "true AS is_folder")
+    return files.select(
         "rel_path",
         top_folder().alias("folder"),
         utc_time(F.col("modified_micros")).alias("modified_at"),
@@ -53,6 +65,18 @@ def utc_time(epoch_micros: Column) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01'") + epoch_micros * F.expr("INTERVAL 1 MICROSECOND")
 
 
+def _in_passes(spark: SparkSession, visit: Callable, returns: str, everything: str) -> DataFrame:
+    """Visit the root, and then whatever comes back without a size, until only files are left."""
+    left = spark.range(1, numPartitions=1).selectExpr("'' AS rel_path", everything)
+    step, is_left, passes = row_step(visit, left.columns, returns), F.isnull("size_bytes"), []
+    while True:
+        entries, n_left = materialize_measured(map_steps(left, step), F.count_if(is_left))
+        passes.append(entries.where(~is_left))
+        if not n_left:
+            return reduce(DataFrame.union, passes)
+        left = entries.where(is_left).repartition(min(task_count(spark), n_left))
+
+
 def _visit(
     root: Folder, max_folders: int, max_files: int, start: str, is_folder: bool
 ) -> Iterator[Entry]:
@@ -83,3 +107,37 @@ def _entries(root: Folder, rel_path: str, max_stats: int) -> Iterator[Entry]:
         if not rel_path:
             raise
         yield Entry(rel_path, is_folder=False, size_bytes=0, modified_micros=0)
+
+
+def _visit_range(root: Folder, max_pages: int, after: str, until: str | None) -> Iterator[tuple]:
+    """Yield the objects of a range until the budget is spent, then ranges that cover the rest."""
+    for number, page in enumerate(root.pages(after), start=1):
+        for entry in page:
+            if until is not None and entry.rel_path > until:
+                return
+            if not entry.is_folder:
+                yield entry.rel_path, None, entry.size_bytes, entry.modified_micros
+        if number >= max_pages:
+            names = [entry.rel_path for entry in page]
+            bounds = [names[-1], *_split_points(names, until), until]
+            yield from ((low, high, None, None) for low, high in zip(bounds, bounds[1:]))
+            return
+
+
+def _split_points(page: list[str], until: str | None) -> list[str]:
+    """Guess names between the end of a page and ``until`` at which to cut what is left.
+
+    The page's names share a beginning. Each character of it is counted up as on an odometer, so
+    the parts are small nearby and grow with distance. A wrong guess costs one empty request, and a
+    part that is too large is cut again in the next pass.
+    """
+    last, alphabet = page[-1], set(digits + ascii_letters).union(*page)
+    fixed = 0 if until is None else len(commonprefix([last, until]))
+    guesses = (
+        last[:at] + later
+        for at in range(fixed, min(max(len(commonprefix(page)), fixed + 1), len(last)))
+        for later in alphabet
+        if later > last[at] and unicodedata.category(later) == unicodedata.category(last[at])
+    )
+    points = sorted(guess for guess in guesses if until is None or guess < until)
+    return points[:: math.ceil(len(points) / _MAX_SPLITS) or 1]

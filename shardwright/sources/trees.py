@@ -194,13 +194,16 @@ def read_files(
 
 def scan_files(spark: SparkSession, root: Location) -> FolderTree:
     """The tree below a folder or bucket URI, hidden and empty files included."""
-    return FolderTree(list_files(spark, Folder(root)), Folder(root))
+    folder = Folder(root)
+    if not folder.exists():
+        raise FileNotFoundError(f"{folder} is not a folder")
+    return FolderTree(list_files(spark, folder), folder)
 
 
 def scan_inventory(spark: SparkSession, root: Location, inventory: Location) -> FolderTree:
     """The files below ``root`` that a Parquet table of :data:`INVENTORY_SCHEMA` names.
 
-    Nothing is listed, so this suits bucket folders of any size. ``modified_at`` may be missing; of
+    Nothing is listed, so many jobs can share one listing. ``modified_at`` may be missing; of
     several rows for one path, the latest counts.
     """
     rows = read_parquet(spark, INVENTORY_SCHEMA, inventory)

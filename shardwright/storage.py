@@ -24,6 +24,8 @@ from urllib.parse import quote
 
 from pyarrow import fs
 
+from shardwright.buckets import Pager, installed_pager
+
 _REMOTE = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?=/)(?://([^/]*))?(.*)", re.DOTALL)
 _FILE_SCHEME = re.compile(r"\Afile:(//(?=/))?", re.IGNORECASE)
 _OBJECT_STORES = ("s3:", "s3a:", "gs:", "gcs:", "abfs:", "abfss:")
@@ -58,12 +60,17 @@ class Folder:
     """A mounted directory, or a URI such as ``gs://bucket/captures``. Paths are taken literally.
 
     ``connect`` turns a URI into an Arrow file system and a path in it. Give one for credentials or
-    endpoints that ``FileSystem.from_uri`` would not find; it is called in every task.
+    endpoints that ``FileSystem.from_uri`` would not find; it is called in every task. Such a
+    bucket is listed page by page only if it gets a ``pager`` with the same access as well.
     """
 
-    def __init__(self, location: Location, connect: Connector | None = None):
-        self._connect = connect or (location._connect if isinstance(location, Folder) else None)
-        text = location.uri if isinstance(location, Folder) else os.fspath(location or "")
+    def __init__(
+        self, location: Location, connect: Connector | None = None, pager: Pager | None = None
+    ):
+        if isinstance(location, Folder):
+            connect, pager = connect or location._connect, pager or location._pager
+            location = location.uri
+        self._connect, self._pager, text = connect, pager, os.fspath(location or "")
         if not text:
             raise ValueError("a folder or bucket location is required")
         text = _FILE_SCHEME.sub("", text)
@@ -79,10 +86,10 @@ class Folder:
         return self._path if self.is_mounted else self.uri
 
     def __reduce__(self):
-        return Folder, (self.uri, self._connect)
+        return Folder, (self.uri, self._connect, self._pager)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(f"{self.uri}/{name}", self._connect)
+        return Folder(f"{self.uri}/{name}", self._connect, self._pager)
 
     @property
     def uri(self) -> str:
@@ -109,6 +116,13 @@ class Folder:
     def is_object_store(self) -> bool:
         return self._origin.startswith(_OBJECT_STORES)
 
+    @cached_property
+    def pager(self) -> Pager | None:
+        """What lists this location page by page, if anything can."""
+        if self._pager or self._connect:
+            return self._pager
+        return installed_pager(self._origin.partition(":")[0])
+
     def shares_store_with(self, other: Folder) -> bool:
         """Whether both lie in one bucket or on one server, which can move files between them."""
         return not self.is_mounted and self._origin == other._origin
@@ -119,11 +133,32 @@ class Folder:
         return f"{base}/{rel_path}" if rel_path else base
 
     def exists(self) -> bool:
+        if self.pager and not self.is_empty():
+            return True
         return self.filesystem.get_file_info(self.path()).type == fs.FileType.Directory
 
     def is_empty(self) -> bool:
+        if self.pager:
+            return not any(self.pages())
         return not self.exists() or next(self.entries(), None) is None
 
+    def pages(self, after: str = "") -> Iterator[list[Entry]]:
+        """The objects at any depth whose paths come ``after`` one, in order and a page at a time.
+
+        Empty pages are passed over. An object whose name ends in a slash only marks a folder.
+        """
+        prefix = f"{self._path}/"[1:]
+        last = prefix + after
+        for page in self.pager(self._origin.partition("://")[2], prefix, last):
+            entries = []
+            for name, *details in page:
+                if name <= last or not name.startswith(prefix):
+                    raise OSError(f"{self} listed {name!r} out of order, after {last!r}")
+                entries.append(Entry(name[len(prefix) :], name.endswith("/"), *details))
+                last = name
+            if entries:
+                yield entries
+
     def entries(self, rel_path: str = "", max_stats: float = math.inf) -> Iterator[Entry]:
         """List the files and folders directly inside ``rel_path``, hidden and empty ones too.
 
