@@ -10,11 +10,14 @@ import numpy as np
 
 START_OF_IMAGE = b"\xff\xd8"
 MAX_SIDE = 0xFFFF
+SEGMENT_OVERHEAD = 4
 
 _SOF0, _SOF1, _SOF2, _DHT = 0xC0, 0xC1, 0xC2, 0xC4
 _SOS, _DQT, _DRI, _APP0, _COM = 0xDA, 0xDB, 0xDD, 0xE0, 0xFE
 _BEFORE_FRAME = frozenset([_DHT, _DQT, _DRI, _COM, *range(_APP0, _APP0 + 16)])
 _END_OF_IMAGE = b"\xff\xd9"
+# JFIF 1.1 with square pixels and no thumbnail.
+_JFIF = START_OF_IMAGE + b"\xff\xe0\x00\x10JFIF\0" + bytes([1, 1, 0, 0, 1, 0, 1, 0, 0])
 # Three components at full resolution, in one scan. The first uses tables 0, the others tables 1.
 _COMPONENTS = bytes.fromhex("03 011100 021101 031101")
 _SCAN = bytes.fromhex("03 0100 0211 0311 003f00")
@@ -95,6 +98,19 @@ def encode(levels: np.ndarray, quality: int) -> bytes:
     return opening + b"".join(scan).replace(b"\xff", b"\xff\x00") + _END_OF_IMAGE
 
 
+def with_comment(encoded: bytes, comment: bytes) -> bytes:
+    """Put a comment near the start of what :func:`encode` made."""
+    return _JFIF + _segment(_COM, comment) + encoded.removeprefix(_JFIF)
+
+
+def first_comment(opening: bytes) -> bytes:
+    """What :func:`with_comment` put into a file that begins like this; empty if nothing."""
+    start = len(_JFIF) + SEGMENT_OVERHEAD
+    if not opening.startswith(_JFIF + bytes([0xFF, _COM])):
+        return b""
+    return opening[start : start - 2 + int.from_bytes(opening[start - 2 : start])]
+
+
 def _coefficients(levels: np.ndarray, quality: int) -> np.ndarray:
     """Quantized coefficients in zigzag order, as ``[square, component, 64]``."""
     for axis in (0, 1):
@@ -189,7 +205,7 @@ def _code_book() -> np.ndarray:
 
 @cache
 def _preamble(quality: int) -> bytes:
-    parts = [START_OF_IMAGE, _segment(_APP0, b"JFIF\0" + bytes([1, 1, 0, 0, 1, 0, 1, 0, 0]))]
+    parts = [_JFIF]
     for table in (0, 1):
         parts.append(_segment(_DQT, bytes([table, *_steps(table, quality)])))
         for is_ac in (False, True):

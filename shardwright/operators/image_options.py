@@ -29,6 +29,7 @@ shrink), ``W``, ``xH``, a percentage, or a fraction such as ``2/3`` (sides are r
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections.abc import Callable, Sequence
@@ -48,21 +49,32 @@ _WHOLE = r"([1-9][0-9]*)"
 
 @dataclass(frozen=True)
 class ImageOptions:
-    """Checked options: the pixel steps in order, and the JPEG quality."""
+    """Checked options: the pixel steps in order, how each was spelled, and the JPEG quality."""
 
     steps: tuple[PixelStep, ...] = ()
+    spellings: tuple[str, ...] = ()
     quality: int = DEFAULT_QUALITY
 
+    def __post_init__(self):
+        if len(self.steps) != len(self.spellings):
+            raise ValueError("every step needs a spelling, by which a resumed job knows it again")
+
+    @property
+    def digest(self) -> str:
+        """Equal for the same steps and quality, however these were spaced, listed or defaulted."""
+        return hashlib.sha256(repr((self.spellings, self.quality)).encode()).hexdigest()[:16]
+
     @classmethod
     def parse(cls, options: Options) -> ImageOptions:
         """Raises ``ValueError`` for an unknown option or a bad argument."""
         if isinstance(options, cls):
             return options
         words = iter((options if isinstance(options, str) else " ".join(options)).split())
-        steps, quality, resampler = [], DEFAULT_QUALITY, pixels.FILTERS["lanczos"]
+        steps, spellings, quality, resampler = [], [], DEFAULT_QUALITY, "lanczos"
         for name in words:
             if name in _PLAIN_STEPS:
                 steps.append(_PLAIN_STEPS[name])
+                spellings.append(name)
                 continue
             if name not in (*_STEPS_WITH_ARGUMENT, "-quality", "-filter", "-resize"):
                 raise ValueError(f"unknown image option {name!r}")
@@ -71,14 +83,17 @@ class ImageOptions:
                 if name == "-quality":
                     quality = int(_numbers(argument, r"([1-9][0-9]?|100)")[0])
                 elif name == "-filter":
-                    resampler = pixels.FILTERS[argument.lower()]
+                    if (resampler := argument.lower()) not in pixels.FILTERS:
+                        raise KeyError(resampler)
                 elif name == "-resize":
-                    steps.append(_resizing(pixels.resample, argument, *resampler))
+                    steps.append(_resizing(pixels.resample, argument, *pixels.FILTERS[resampler]))
+                    spellings.append(f"-filter {resampler} -resize {argument}")
                 else:
                     steps.append(_STEPS_WITH_ARGUMENT[name](argument))
+                    spellings.append(f"{name} {argument}")
             except (ArithmeticError, KeyError, ValueError):
                 raise ValueError(f"bad argument {argument!r} for image option {name}") from None
-        return cls(tuple(steps), quality)
+        return cls(tuple(steps), tuple(spellings), quality)
 
     def apply(self, image: np.ndarray) -> np.ndarray:
         """Run the steps in order, stopping early if one leaves no pixels."""

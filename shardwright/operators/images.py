@@ -5,12 +5,14 @@ Every step gives exactly one row for each row that it gets, repeated rows includ
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from shardwright.formats import jpeg, radiance
+from shardwright.formats.conversion_note import Note
 from shardwright.operators import pixels
 from shardwright.operators.image_options import ImageOptions, Options
 from shardwright.tasks import map_steps, row_step
@@ -44,7 +46,7 @@ def probe_jpeg(files: DataFrame) -> DataFrame:
 
 
 def _map_hdr(files: DataFrame, describe: Callable, returns: list[str]) -> DataFrame:
-    """Decode each file and add ``outcome`` and the ``returns`` that ``describe`` gives for it."""
+    """Add ``outcome``, and the ``returns`` that ``describe`` gives for a picture and its file."""
     nothing, recent = [None] * len(returns), {}
 
     def outcome(content: bytes | None) -> tuple:
@@ -52,7 +54,7 @@ def _map_hdr(files: DataFrame, describe: Callable, returns: list[str]) -> DataFr
             return "no_content", *nothing
         if (rgbe := radiance.decode(content)) is None:
             return "unreadable", *nothing
-        values = describe(rgbe)
+        values = describe(rgbe, content)
         return ("unusable_size", *nothing) if values is None else ("ok", *values)
 
     def read(content: bytes | None):
@@ -75,7 +77,7 @@ def _on_all_cores(files: DataFrame) -> DataFrame:
 
 def probe_hdr(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``outcome``, ``width`` and ``height``, checking every scanline."""
-    return _map_hdr(files, lambda rgbe: rgbe.shape[1::-1], ["width int", "height int"])
+    return _map_hdr(files, lambda rgbe, _: rgbe.shape[1::-1], ["width int", "height int"])
 
 
 def convert_hdr(files: DataFrame, options: Options = ()) -> DataFrame:
@@ -83,20 +85,22 @@ def convert_hdr(files: DataFrame, options: Options = ()) -> DataFrame:
 
     Also adds ``outcome``, the size before and after the options, and ``mean_level``, the average
     8-bit value. Pixels stay inside the task. ``unusable_size`` marks a picture left empty, or with
-    a side too long for JPEG.
+    a side too long for JPEG. Each JPEG carries a :class:`Note` of its source and options.
     """
     chosen = ImageOptions.parse(options)
+    options_digest = chosen.digest
 
-    def convert(rgbe: np.ndarray):
+    def convert(rgbe: np.ndarray, content: bytes):
         if chosen.steps:
             levels = radiance.srgb_levels(chosen.apply(radiance.linear_values(rgbe)))
         else:
             levels = radiance.plain_levels(rgbe)
         if not levels.size or max(levels.shape) > jpeg.MAX_SIDE:
             return None
-        mean_level = int(levels.sum()) / levels.size
-        encoded = jpeg.encode(levels, chosen.quality)
-        return *rgbe.shape[1::-1], *levels.shape[1::-1], mean_level, encoded
+        figures = *rgbe.shape[1::-1], *levels.shape[1::-1], int(levels.sum()) / levels.size
+        source = hashlib.md5(content, usedforsecurity=False).hexdigest(), len(content)
+        bare = jpeg.encode(levels, chosen.quality)
+        return *figures, Note(options_digest, *source, *figures, len(bare)).attach(bare)
 
     sizes = ["source_width int", "source_height int", "width int", "height int"]
     return _map_hdr(files, convert, [*sizes, "mean_level double", "jpeg binary"])
@@ -110,7 +114,7 @@ def transform_images(files: DataFrame, options: Options, precise: bool = False)
     """
     chosen = ImageOptions.parse(options)
 
-    def transform(rgbe: np.ndarray):
+    def transform(rgbe: np.ndarray, _):
         image = chosen.apply(radiance.linear_values(rgbe))
         values = image.astype(np.float64 if precise else np.float32).ravel()
         return (*image.shape[1::-1], values) if image.size else None
@@ -127,7 +131,7 @@ def summarize_images(files: DataFrame, options: Options) -> DataFrame:
     """
     chosen = ImageOptions.parse(options)
 
-    def summarize(rgbe: np.ndarray):
+    def summarize(rgbe: np.ndarray, _):
         image = chosen.apply(radiance.linear_values(rgbe))
         if not image.size:
             return None
@@ -146,7 +150,7 @@ def luminance_histograms(files: DataFrame) -> DataFrame:
     fewer than ten thousand bins over the whole range of the format.
     """
 
-    def count(rgbe: np.ndarray):
+    def count(rgbe: np.ndarray, _):
         image = radiance.linear_values(rgbe)
         with np.errstate(divide="ignore"):
             steps = np.rint(np.log(pixels.luminance(image)) / np.log(LUMINANCE_STEP))

@@ -5,20 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shardwright.formats.conversion_note import OPENING_BYTES, Note
 from shardwright.functions.paths import HDR_EXTENSIONS, has_extension
 from shardwright.operators.image_options import ImageOptions, Options
 from shardwright.operators.images import convert_hdr
-from shardwright.operators.joins import lookup
 from shardwright.operators.selection import filter_extension, mirror_paths
 from shardwright.plans.results import JobResult, Report
-from shardwright.scratch import materialize
+from shardwright.scratch import materialize, materialize_measured
 from shardwright.sinks.batch_table import BatchTable
 from shardwright.sinks.files import write_files
-from shardwright.sources.trees import FileTree, Source, TableTree, open_tree, read_files, scan_files
+from shardwright.sources.trees import FileTree, Source, TableTree, open_tree, scan_files, spread
 from shardwright.storage import Folder, Location
+from shardwright.tasks import file_calls, map_steps, row_step
 
 UPLOADS_SCHEMA = "upload_id bigint, rel_path string, uploaded_at timestamp_ntz, content binary"
 
+_FIGURES = ("source_width", "source_height", "width", "height", "mean_level", "jpeg_bytes")
+_NOTE = """note struct<source_md5: string, source_bytes: bigint, source_width: int,
+    source_height: int, width: int, height: int, mean_level: double, jpeg_bytes: bigint>"""
+
 
 def hdr_to_jpeg(
     spark: SparkSession,
@@ -30,53 +35,83 @@ def hdr_to_jpeg(
     """Write ``<folder>/<name>.jpeg`` for every readable ``<folder>/<name>.hdr``.
 
     Extensions match in any case, so ``a.hdr`` and ``a.HDR`` compete for one name. The greatest
-    readable path wins, and the others are reported as ``superseded``. ``resume`` passes over each
-    JPEG that is newer than all of its HDR files and has the bytes that ``options`` give, which it
-    tells by converting them again; the result covers only the rest.
+    readable path wins, and the others are reported as ``superseded``.
+
+    ``resume`` keeps each whole JPEG whose note shows that it was made from the present source with
+    these ``options``, and converts only the rest. ``kept`` marks the rows of such files.
     """
-    options, output, tree = ImageOptions.parse(options), Folder(output), open_tree(spark, source)
+    options, output = ImageOptions.parse(options), Folder(output)
+    captures, kept = open_tree(spark, source).where(has_extension(HDR_EXTENSIONS)), None
     if resume and not output.is_empty():
-        tree = _still_due(tree.where(has_extension(HDR_EXTENSIONS)), output, options)
+        files = materialize(_mark_kept(captures, output, options))
+        captures, kept = captures.restrict_to(files.where("NOT kept")), files.where("kept")
 
     # Lower case is the greatest spelling, so those files are written without waiting for rivals.
     wins, jpeg = F.endswith("rel_path", F.lit(".hdr")), F.col("jpeg")
-    columns = {"content": F.when(wins, jpeg), "jpeg": F.when(~wins, jpeg)}
-    early = write_files(_convert_once(tree, options).withColumns(columns), output)
+    columns = {"content": F.when(wins, jpeg), "jpeg": F.when(~wins, jpeg), "kept": F.lit(False)}
+    early = write_files(_convert_once(captures, options).withColumns(columns), output)
+    if kept is not None:
+        early = early.unionByName(kept, allowMissingColumns=True)
     late = _mark_superseded(early).withColumn("jpeg", F.expr("if(outcome = 'ok', jpeg, NULL)"))
     report = Report.of("convert", write_files(late, output, content="jpeg"))
     return JobResult(report.accepted, [report])
 
 
-def _still_due(captures: FileTree, output: Folder, options: ImageOptions) -> FileTree:
-    newest = F.max(F.expr("coalesce(modified_at, TIMESTAMP_NTZ '9999-12-31')")).alias("captured_at")
-    due = mirror_paths(captures.rows).groupBy("out_path").agg(newest)
-    jpegs = scan_files(captures.spark, output).rows.withColumnRenamed("rel_path", "out_path")
-    current = due.join(jpegs, "out_path").where("modified_at > captured_at")
-    names = materialize(current.select("out_path"))
+def _mark_kept(captures: FileTree, output: Folder, options: ImageOptions) -> DataFrame:
+    """A row per HDR file. It is ``kept`` if its JPEG is current, and made from it or a greater one.
 
-    # A JPEG does not record its options, and stopped runs may have left any mix of them.
-    sources = captures.transform(
-        lambda files: lookup(mirror_paths(files), names, ["out_path"], "inner")
+    As in a build tool, a file counts as unchanged if it has the noted size and is older than its
+    JPEG. Otherwise, or if it has rivals, its digest decides. No picture is decoded.
+    """
+    files = mirror_paths(captures.names(*captures.rows.drop("rel_path", "content").columns))
+    rivals = Window.partitionBy("out_path")
+    noted = files.join(_notes(captures.spark, output, options), "out_path", "left")
+    is_older = F.expr("size_bytes = note.source_bytes AND modified_at < written_at")
+    is_unchanged = (F.count("*").over(rivals) == 1) & is_older.eqNullSafe(True)
+    noted, n_doubtful = materialize_measured(
+        noted.withColumn("is_doubtful", F.isnotnull("note") & ~is_unchanged),
+        F.count_if("is_doubtful"),
     )
-    again = _convert_once(sources, options).select("rel_path", "out_path", "outcome", "jpeg")
-    compared = read_files(again, output, "out_path", "kept").selectExpr(
-        "rel_path", "out_path", "outcome", "jpeg <=> kept AS is_same"
+    is_source = F.isnotnull("note")
+    if n_doubtful:
+        doubtful = captures.narrow_to(noted.where("is_doubtful")).read()
+        digests = captures.once(doubtful.select("rel_path", F.md5("content").alias("md5")))
+        noted = noted.join(digests, "rel_path", "left")
+        is_source &= F.expr("NOT is_doubtful OR md5 = note.source_md5")
+
+    source = F.max(F.when(is_source, F.col("rel_path"))).over(rivals)
+    kept = (F.col("rel_path") <= source).eqNullSafe(True).alias("kept")
+    figures = (F.when(is_source, F.col("note")[name]).alias(name) for name in _FIGURES)
+    return noted.select(*files.columns, F.lit("ok").alias("outcome"), kept, *figures)
+
+
+def _notes(spark: SparkSession, output: Folder, options: ImageOptions) -> DataFrame:
+    """``out_path``, ``written_at`` and ``note`` of the whole JPEGs that have these options."""
+    wanted = options.digest
+
+    def read(rel_path: str, size_bytes: int):
+        note = Note.read(output.read(rel_path, length=OPENING_BYTES) or b"", size_bytes)
+        if note and note.options_digest == wanted:
+            yield (note._asdict() | {"jpeg_bytes": size_bytes},)
+
+    jpegs = scan_files(spark, output).rows.where(F.endswith("rel_path", F.lit(".jpeg")))
+    step = row_step(read, ["rel_path", "size_bytes"], _NOTE, call_each=file_calls(spark, output))
+    return map_steps(spread(jpegs), step).selectExpr(
+        "rel_path AS out_path", "modified_at AS written_at", "note"
     )
-    same = _mark_superseded(compared).where("outcome = 'ok' AND is_same")
-    done = materialize(same.select("out_path"))
-    return captures.transform(lambda files: lookup(mirror_paths(files), done, ["out_path"], "anti"))
 
 
 def convert_in_table(tree: FileTree, options: Options = ()) -> tuple[TableTree, Report]:
     """The tree that :func:`hdr_to_jpeg` would write, held in a scratch table instead of files."""
-    converted = materialize(_mark_superseded(_convert_once(tree, options)))
+    captures = tree.where(has_extension(HDR_EXTENSIONS))
+    converted = materialize(_mark_superseded(_convert_once(captures, options)))
     jpegs = converted.where("outcome = 'ok'").selectExpr("out_path AS rel_path", "jpeg AS content")
     return TableTree(jpegs, has_copies=False), Report.of("convert", converted.drop("jpeg"))
 
 
 def _convert_once(tree: FileTree, options: Options) -> DataFrame:
     """Convert files where they are read, so that at most the much smaller results are shuffled."""
-    converted = convert_hdr(tree.where(has_extension(HDR_EXTENSIONS)).read(), options)
+    converted = convert_hdr(tree.read(), options)
     sized = converted.withColumn("jpeg_bytes", F.expr("bigint(octet_length(jpeg))"))
     return mirror_paths(tree.once(sized, "rel_path"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardwright.functions.paths import folder_class, top_folder
-from shardwright.operators.joins import lookup, prefilter, salted_join
+from shardwright.operators.joins import fits_broadcast, lookup, prefilter, salted_join
 from shardwright.scratch import materialize, read_parquet
 from shardwright.session import expect_wide_rows, task_count
 from shardwright.sources.listing import list_files
@@ -72,6 +72,10 @@ class FileTree(ABC):
     def narrow_to(self, wanted: DataFrame) -> FileTree:
         """A tree with the files whose ``rel_path`` is in ``wanted``, and perhaps a few others."""
 
+    def restrict_to(self, wanted: DataFrame) -> FileTree:
+        """A tree with exactly the files whose ``rel_path`` is in ``wanted``."""
+        return self.narrow_to(wanted)
+
     @abstractmethod
     def fetch(
         self,
@@ -115,6 +119,13 @@ class TableTree(FileTree):
     def narrow_to(self, wanted: DataFrame) -> FileTree:
         return replace(self, rows=prefilter(self.rows, wanted, ["rel_path"]))
 
+    def restrict_to(self, wanted: DataFrame) -> FileTree:
+        paths = wanted.select("rel_path")
+        if fits_broadcast(paths):
+            return replace(self, rows=self.rows.join(F.broadcast(paths), "rel_path", "semi"))
+        likely = self.once(self.narrow_to(paths).rows, "rel_path")
+        return TableTree(likely.join(paths.hint("merge"), "rel_path", "semi"), has_copies=False)
+
     def fetch(
         self, rows, path="rel_path", into="content", arrange=None, max_repeats=None, prune=True
     ):
