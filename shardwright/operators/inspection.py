@@ -32,14 +32,17 @@ def _inspect(
 ) -> DataFrame:
     by_name = tree.rows.select("rel_path", *keep, passed_over.alias("outcome"))
     examined = examine(tree.where(passed_over.isNull()))
-    both = examined.unionByName(by_name.where("outcome IS NOT NULL"), allowMissingColumns=True)
-    return tree.once(both)
+    return examined.unionByName(by_name.where("outcome IS NOT NULL"), allowMissingColumns=True)
 
 
 def inspect_hdr(tree: FileTree) -> DataFrame:
     """Per file: ``ignored``, ``no_content``, ``unreadable`` or ``ok``."""
+
+    def examine(captures: FileTree) -> DataFrame:
+        return probe_hdr(captures.read().select("rel_path", "content"))
+
     ignored = F.when(~paths.has_extension(paths.HDR_EXTENSIONS), "ignored")
-    return _inspect(tree, ignored, lambda hdr: probe_hdr(hdr.read().select("rel_path", "content")))
+    return tree.once(_inspect(tree, ignored, examine))
 
 
 def inspect_images(
@@ -50,7 +53,8 @@ def inspect_images(
 ) -> DataFrame:
     """Per file: ``ignored``, ``excluded``, ``no_content``, ``unreadable`` or ``ok``.
 
-    Usable images have their ``width`` and ``height``. ``keep`` names further columns of the tree.
+    Usable images have their ``width`` and ``height``, and every file its ``n_copies`` in the tree.
+    ``keep`` names further columns of the tree.
     """
 
     def examine(images: FileTree) -> DataFrame:
@@ -60,7 +64,8 @@ def inspect_images(
         return probed.select("rel_path", *keep, outcome, "width", "height")
 
     ignored = F.when(~paths.has_extension(paths.JPEG_EXTENSIONS), "ignored")
-    return _inspect(tree, ignored.when(~path_passes(include, exclude), "excluded"), examine, keep)
+    passed_over = ignored.when(~path_passes(include, exclude), "excluded")
+    return tree.once_with_count(_inspect(tree, passed_over, examine, keep))
 
 
 def inspect_shards(
@@ -83,12 +88,13 @@ def inspect_shards(
         labelled = records.withColumn("class_id", feat.int64_value(feat.LABEL))
         return labelled.select(*FRAME_PLACE, "class_id", outcome.alias("outcome"))
 
-    return _inspect(tree, F.when(~holds_records(), "ignored"), examine)
+    return tree.once(_inspect(tree, F.when(~holds_records(), "ignored"), examine))
 
 
 def inspect_class_files(tree: FileTree) -> DataFrame:
     """Per file, going by its first frame: ``ignored``, ``no_content``, ``unreadable`` or ``ok``."""
-    return _inspect(tree, F.when(paths.folder_class().isNull(), "ignored"), first_frames)
+    ignored = F.when(paths.folder_class().isNull(), "ignored")
+    return tree.once(_inspect(tree, ignored, first_frames))
 
 
 def first_frames(tree: FileTree, keep_bytes: bool = False) -> DataFrame:

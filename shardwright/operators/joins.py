@@ -20,10 +20,15 @@ _ROW_OVERHEAD_BYTES = 64
 _BLOOM_BITS_PER_KEY = 4
 
 
+def row_bytes(*columns: Column) -> Column:
+    """About the room that a row of these values takes in a broadcast table."""
+    text = F.concat_ws("", *(column.cast("string") for column in columns))
+    return F.octet_length(text) + _ROW_OVERHEAD_BYTES
+
+
 def total_bytes(table: DataFrame) -> Column:
     """An aggregate that measures ``table``, since Spark's own estimates can be far off."""
-    text = F.concat_ws("", *(table[name].cast("string") for name in table.columns))
-    return F.coalesce(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES), F.lit(0))
+    return F.coalesce(F.sum(row_bytes(*(table[name] for name in table.columns))), F.lit(0))
 
 
 def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:

@@ -90,7 +90,7 @@ def images_to_class_dirs(
     report = Report.of("pack", _label_by_folder(inspected, labels))
     numbered = number_shuffled(report.accepted, "class_idx", ["rel_path"], ["class_id"])
     images = tree.narrow_to(report.accepted)
-    load = partial(load_examples, images=images, arrange=None, prune=False)
+    load = partial(load_examples, images=images, by_shard=False)
     return ShardPlan(assign_class_files(numbered), load, [report]).publish(output)
 
 

@@ -19,6 +19,7 @@ from shardwright.functions import features as feat
 from shardwright.functions import paths
 from shardwright.operators import examples
 from shardwright.operators.inspection import inspect_images
+from shardwright.operators.joins import fits_broadcast, row_bytes
 from shardwright.operators.numbering import (
     assign_shards,
     count_shard_records,
@@ -29,14 +30,20 @@ from shardwright.operators.selection import filter_extension, filter_path
 from shardwright.plans.results import JobResult, Report
 from shardwright.plans.shard_plan import ShardPlan, as_places
 from shardwright.scratch import materialize
-from shardwright.sinks.shards import in_shard_order
+from shardwright.sinks.shards import in_shard_order, merged_in_shard_order
 from shardwright.sources.manifests import manifest_sources, parse_manifests
 from shardwright.sources.records import read_examples
-from shardwright.sources.trees import FileTree, Source, Step, TableTree, open_roots, open_tree
+from shardwright.sources.trees import FileTree, Source, TableTree, open_roots, open_tree
 from shardwright.storage import Folder, Location
 
 SHARD_SUFFIX = ".tfrecord"
 
+_BACKGROUND = ("bg_filename", "bg_content")
+# The numbers of a place and the end of its shard's name.
+_PLACE_BYTES = 64
+# Up to so many rows of one file are all sent to its shard, and dropped there.
+_COPIES_WORTH_MOVING = 16
+
 
 @dataclass(frozen=True)
 class PackOptions:
@@ -138,27 +145,39 @@ def plan_packing(
     outcomes = inspect_images(images, options.file_filter, options.file_blacklist, own_label)
     if only is not None:
         outcomes = outcomes.join(only, "rel_path", "semi")
-    report = Report.stored("pack", outcomes)
+    stored = _what_to_store(options)
+    measures = measure_plan(F.col("rel_path"), F.lit(options.prefix), *stored.values())
+    report = Report.stored("pack", outcomes, *measures)
 
     first = first_shard * options.shard_size
     places = assign_shards(
-        number_shuffled(report.accepted, "number", ["rel_path"]),
+        number_shuffled(report.accepted.drop("n_copies"), "number", ["rel_path"]),
         F.col("number") + first,
         options.shard_size,
         options.prefix,
         SHARD_SUFFIX,
     )
     places = count_shard_records(places, options.shard_size, first + report.n_accepted)
-    places = places.drop("number").withColumns(_what_to_store(options))
     sources = {"images": images.transform(options.choose)}
     if options.include_background:
-        wanted = report.accepted.select(paths.remapped_path(options.background_remap))
-        possible = tree.where(paths.is_remap_result(options.background_remap))
-        sources["backgrounds"] = possible.narrow_to(wanted.toDF("rel_path"))
-    load = partial(load_examples, **sources, prune=False)
+        sources["backgrounds"] = tree.where(paths.is_remap_result(options.background_remap))
+    plan_bytes, most_copies = report.measures
+    if only is not None and options.include_background:
+        most_copies = None
+    load = partial(load_examples, **sources, plan_bytes=plan_bytes, most_copies=most_copies)
+    places = places.drop("number").withColumns(stored)
     return ShardPlan(places, load, [report], partial(packed_as_planned, **sources))
 
 
+def measure_plan(*stored: Column) -> tuple[Column, Column]:
+    """Aggregates over inspected images: the bytes of their places, and the most copies of a file.
+
+    ``stored`` are the values of unbounded length that a place will hold.
+    """
+    place_bytes = F.when(F.expr("outcome = 'ok'"), row_bytes(*stored) + _PLACE_BYTES)
+    return F.sum(place_bytes), F.max("n_copies")
+
+
 def _what_to_store(options: PackOptions) -> dict[str, Column]:
     columns = {"source": F.col("rel_path")}
     if options.image_class is not None:
@@ -175,25 +194,36 @@ def load_examples(
     places: DataFrame,
     images: FileTree,
     backgrounds: FileTree | None = None,
-    arrange: Step | None = in_shard_order,
+    *,
+    by_shard: bool = True,
     max_repeats: int = 1,
-    prune: bool = True,
+    prune: bool = False,
+    plan_bytes: int | None = None,
+    most_copies: int | None = None,
 ) -> DataFrame:
     """Load the planned images and turn each into the ``features`` of its Example.
 
     ``places`` has ``rel_path``, ``width``, ``height`` and ``class_id``. It may have the entries
     ``constants``, and needs ``bg_filename`` and ``background_class`` if there are ``backgrounds``.
-    """
-    if prune:
-        images = images.narrow_to(places)
-
-    def with_images(rows: DataFrame) -> DataFrame:
-        return images.fetch(rows, arrange=arrange, max_repeats=max_repeats, prune=False)
+    The result is in shard order, unless ``by_shard`` is off. ``max_repeats`` and ``prune`` are as
+    in :meth:`FileTree.fetch`.
 
-    if backgrounds is None:
-        loaded = with_images(places)
+    No picture of a real folder is shuffled. Those of a table move once if ``plan_bytes`` shows that
+    the places fit a broadcast, and otherwise once more to meet them. ``most_copies`` of one file in
+    that table, if known to be few, saves thinning them.
+    """
+    if by_shard and isinstance(images, TableTree):
+        if plan_bytes is not None and fits_broadcast(places, plan_bytes):
+            loaded = _placed_in_scan(places, images, backgrounds, most_copies)
+        else:
+            loaded = _placed_by_join(places, images, backgrounds, max_repeats, prune)
     else:
-        loaded = backgrounds.fetch(places, "bg_filename", "bg_content", with_images, prune=prune)
+        arrange = in_shard_order if by_shard else None
+        with_images = partial(images.fetch, arrange=arrange, max_repeats=max_repeats, prune=prune)
+        if backgrounds is None:
+            loaded = with_images(places)
+        else:
+            loaded = backgrounds.fetch(places, *_BACKGROUND, with_images, prune=prune)
     vanished = F.raise_error(F.concat("rel_path", F.lit(" vanished while the job was running")))
     rows = loaded.withColumn("content", F.coalesce("content", vanished))
     rows = examples.image_features(rows, F.col("class_id"))
@@ -204,6 +234,35 @@ def load_examples(
     return rows.drop("constants", "background_class")
 
 
+def _placed_in_scan(
+    places: DataFrame, images: TableTree, backgrounds: TableTree | None, most_copies: int | None
+) -> DataFrame:
+    return merged_in_shard_order(
+        images.fetch_in_scan(places, "rel_path", "content"),
+        backgrounds and backgrounds.fetch_in_scan(_background_places(places), *_BACKGROUND),
+        thin=most_copies is None or most_copies > _COPIES_WORTH_MOVING,
+    )
+
+
+def _placed_by_join(
+    places: DataFrame,
+    images: TableTree,
+    backgrounds: TableTree | None,
+    max_repeats: int,
+    prune: bool,
+) -> DataFrame:
+    def with_backgrounds(rows: DataFrame) -> DataFrame:
+        merge = partial(merged_in_shard_order, rows)
+        return backgrounds.fetch(_background_places(places), *_BACKGROUND, arrange=merge)
+
+    arrange = in_shard_order if backgrounds is None else with_backgrounds
+    return images.fetch(places, arrange=arrange, max_repeats=max_repeats, prune=prune)
+
+
+def _background_places(places: DataFrame) -> DataFrame:
+    return places.select("shard", "shard_id", "pos", "bg_filename").dropna()
+
+
 def packed_as_planned(
     places: DataFrame,
     shards: FileTree,
@@ -223,7 +282,7 @@ def packed_as_planned(
 
     due = places.join(shards.rows.select(F.col("rel_path").alias("shard")), "shard", "semi")
     stand_ins = digests(images, "rel_path"), backgrounds and digests(backgrounds, "bg_filename")
-    planned = load_examples(due, *stand_ins, None, max_repeats, prune=False)
+    planned = load_examples(due, *stand_ins, by_shard=False, max_repeats=max_repeats)
     found = read_examples(shards).withColumn("features", feat.with_digests(feat.PICTURES))
     same = planned.select("shard", "pos", feat.fingerprint().alias("fingerprint"))
     stored = as_places(found, feat.fingerprint().alias("fingerprint"))

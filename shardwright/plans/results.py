@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardwright.scratch import materialize_measured
@@ -22,6 +22,7 @@ class Report:
     step: str
     outcomes: DataFrame
     counts: dict[str, int]
+    measures: tuple[int, ...] = ()
 
     @classmethod
     def of(cls, step: str, outcomes: DataFrame, counts: dict[str, int] | None = None) -> Report:
@@ -33,15 +34,19 @@ class Report:
         return report
 
     @classmethod
-    def stored(cls, step: str, outcomes: DataFrame) -> Report:
-        """Materialize the outcomes. The usual ones are counted on the way, which saves a job."""
+    def stored(cls, step: str, outcomes: DataFrame, *measures: Column) -> Report:
+        """Materialize the outcomes. The usual ones are counted on the way, which saves a job.
+
+        So are ``measures``, further whole-number aggregates that count as 0 if null.
+        """
         usual = [*sorted(_AS_ASKED), *_FAULTS]
         tallies = ", ".join(f"count_if(outcome = '{name}')" for name in usual)
-        table, (total, *counts) = materialize_measured(
-            outcomes, F.expr(f"array(count(*), {tallies})")
+        table, ((total, *counts), *measured) = materialize_measured(
+            outcomes, F.struct(F.expr(f"array(count(*), {tallies})"), *measures)
         )
         found = {name: count for name, count in zip(usual, counts) if count}
-        return cls.of(step, table, found if sum(counts) == total else None)
+        report = cls.of(step, table, found if sum(counts) == total else None)
+        return replace(report, measures=tuple(value or 0 for value in measured))
 
     @property
     def accepted(self) -> DataFrame:

@@ -23,7 +23,13 @@ from shardwright.operators.numbering import assign_shards, number_shuffled
 from shardwright.operators.sampling import balance_classes, order_by_clock, time_draws
 from shardwright.operators.selection import classes_in_ranges, path_passes
 from shardwright.plans.merge import MergeOptions, fetch_first_record
-from shardwright.plans.pack import SHARD_SUFFIX, PackOptions, load_examples, packed_as_planned
+from shardwright.plans.pack import (
+    SHARD_SUFFIX,
+    PackOptions,
+    load_examples,
+    measure_plan,
+    packed_as_planned,
+)
 from shardwright.plans.results import JobResult, Report
 from shardwright.plans.shard_plan import ShardPlan
 from shardwright.scratch import materialize
@@ -54,13 +60,13 @@ def pack_all_runs(
     images = tree.narrow_to(chosen)
     headers = inspect_images(images, exclude=None)
     probed = salted_join(chosen, headers, ["rel_path"], "inner", max_repeats=n_runs)
-    report = Report.stored("pack", probed)
+    plan_bytes, _ = measure_plan(F.col("rel_path"), *map(F.col, chosen.columns))
+    report = Report.stored("pack", probed, plan_bytes)
 
     numbered = number_shuffled(report.accepted, "number", ["rel_path"], within=["run_id"])
     places = _assign_run_shards(numbered, "number", SHARD_SUFFIX)
-    backgrounds = tree.narrow_to(report.accepted.select(F.col("bg_filename").alias("rel_path")))
-    sources = {"images": images, "backgrounds": backgrounds, "max_repeats": n_runs}
-    load = partial(load_examples, **sources, prune=False)
+    sources = {"images": images, "backgrounds": tree, "max_repeats": n_runs}
+    load = partial(load_examples, **sources, plan_bytes=report.measures[0])
     plan = ShardPlan(places, load, [checked, report], partial(packed_as_planned, **sources))
     return _publish(plan, output, resume)
 

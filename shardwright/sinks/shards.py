@@ -49,15 +49,44 @@ def with_shard_records(places: DataFrame) -> DataFrame:
 
 
 def in_shard_order(rows: DataFrame) -> DataFrame:
-    """Bring each shard's rows together. The sort spills, so no shard has to fit into memory.
+    """Bring each shard's rows together. The sort spills, so no shard has to fit into memory."""
+    return _dealt_by_shard(rows).drop("_task").sortWithinPartitions("shard", "pos")
 
-    Shards with a ``shard_id`` go to the tasks in turn, which is more even than hashing their names.
+
+def merged_in_shard_order(
+    rows: DataFrame, companions: DataFrame | None = None, thin: bool = False
+) -> DataFrame:
+    """:func:`in_shard_order` with one row per place, extended by its companion's other columns.
+
+    Both sides share the one shuffle, and both may hold copies. If one row may have very many, they
+    should be made ``thin`` where they are read.
     """
+    both, added = rows.withColumn("_is_companion", F.lit(False)), []
+    if companions is not None:
+        added = companions.drop(*rows.columns).columns
+        marked = companions.withColumn("_is_companion", F.lit(True))
+        both = both.unionByName(marked, allowMissingColumns=True)
+    if thin:
+        keyed = both.withColumn("_key", F.concat_ws(" ", "shard", "pos", "_is_companion"))
+        both = map_steps(keyed, thin_by="_key")
+    in_place = Window.partitionBy("shard", "pos", "_task").orderBy("_is_companion")
+    is_last_own = ~F.col("_is_companion") & F.lead("_is_companion", 1, True).over(in_place)
+    return (
+        _dealt_by_shard(both)
+        .withColumns({"_stays": is_last_own} | {c: F.lead(c).over(in_place) for c in added})
+        .where("_stays")
+        .select(*rows.columns, *added)
+        .sortWithinPartitions("shard", "pos")
+    )
+
+
+def _dealt_by_shard(rows: DataFrame) -> DataFrame:
+    """Shards with a ``shard_id`` go to the tasks in turn, which is more even than hashing names."""
     tasks = task_count(rows.sparkSession)
     is_numbered = "shard_id" in rows.columns
     turn = F.hash(top_folder("shard")) + F.col("shard_id") if is_numbered else F.hash("shard")
-    dealt = rows.repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int"))
-    return dealt.sortWithinPartitions("shard", "pos")
+    placed = rows.withColumn("_task", F.pmod(turn, F.lit(tasks)).cast("int"))
+    return placed.repartitionById(tasks, "_task")
 
 
 def write_arranged(rows: DataFrame, output: Location) -> DataFrame:

@@ -68,6 +68,10 @@ class FileTree(ABC):
         Without ``key`` whole rows are compared.
         """
 
+    def once_with_count(self, derived: DataFrame) -> DataFrame:
+        """Like :meth:`once` on whole rows, adding ``n_copies``: how often each was there."""
+        return derived.withColumn("n_copies", F.expr("1L"))
+
     @abstractmethod
     def narrow_to(self, wanted: DataFrame) -> FileTree:
         """A tree with the files whose ``rel_path`` is in ``wanted``, and perhaps a few others."""
@@ -116,6 +120,11 @@ class TableTree(FileTree):
         nth = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
         return derived.withColumn("_nth", nth).where("_nth = 1").drop("_nth")
 
+    def once_with_count(self, derived: DataFrame) -> DataFrame:
+        if not self.has_copies:
+            return super().once_with_count(derived)
+        return derived.groupBy(*derived.columns).agg(F.count("*").alias("n_copies"))
+
     def narrow_to(self, wanted: DataFrame) -> FileTree:
         return replace(self, rows=prefilter(self.rows, wanted, ["rel_path"]))
 
@@ -129,11 +138,21 @@ class TableTree(FileTree):
     def fetch(
         self, rows, path="rel_path", into="content", arrange=None, max_repeats=None, prune=True
     ):
-        contents = self.rows.select(F.col("rel_path").alias(path), F.col("content").alias(into))
+        contents = self._contents(path, into)
         if prune:
             contents = prefilter(contents, rows, [path])
         return join_bytes(rows, self.once(contents, path), [path], arrange, max_repeats)
 
+    def fetch_in_scan(self, rows: DataFrame, path: str, into: str) -> DataFrame:
+        """Like :meth:`fetch`, for ``rows`` that are measured to fit a broadcast. No file moves.
+
+        A row comes back once for each copy of its file, and so not at all without one.
+        """
+        return self._contents(path, into).join(F.broadcast(rows), path)
+
+    def _contents(self, path: str, into: str) -> DataFrame:
+        return self.rows.select(F.col("rel_path").alias(path), F.col("content").alias(into))
+
 
 @dataclass(frozen=True)
 class FolderTree(FileTree):

@@ -10,14 +10,16 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shardwright import scratch
 from shardwright.formats.tfrecord import frame_records
+from shardwright.functions import features as feat
 from shardwright.operators import images
 from shardwright.plans import merge, pack, rewrite, split
 from shardwright.queries import merging
 from shardwright.session import WIDE_ROW_SETTINGS
-from tests import samples
+from tests import plain, samples
 from tests.model import assert_rows
 from tests.samples import read_tree
 
@@ -108,6 +110,28 @@ def test_taking_two_percent_shuffles_little_more(
     assert 0 < moved <= 4 * written
 
 
+@pytest.mark.parametrize("n_copies", [1, 200])
+def test_pictures_move_once_while_the_plan_fits_a_broadcast_and_twice_beyond(
+    spark, request, tmp_path, output, route, shuffled, n_copies
+):
+    names = [f"{n}_rgb.jpg" for n in range(100)] + [f"{n}_empty_rgb.jpg" for n in range(20, 140)]
+    files = {name: picture(number) for number, name in enumerate(names)}
+    repeated = stored(spark, tmp_path, {name: files[name] for name in names if name[:3] == "50_"})
+    copies = repeated.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(n_copies)))).drop("n")
+    table = scratch.materialize(stored(spark, tmp_path, files).distinct()).union(copies)
+    options = pack.PackOptions(shard_size=8, include_background=True)
+
+    moved = shuffled(pack.images_to_tfrecords, table, output, options)
+
+    shards = [data for path, data in read_tree(output).items() if plain.is_shard(path)]
+    records = [plain.features_of(record) for data in shards for *_, record in plain.frames(data)]
+    found = [[plain.value(each, name, "bytes") for name in feat.PICTURES] for each in records]
+    pairs = [(files[f"{n}_rgb.jpg"], files.get(f"{n}_empty_rgb.jpg")) for n in range(100)]
+    assert_rows(found, pairs)
+    moves = {"small": 1, "large": 2}[request.node.callspec.params["route"]]
+    assert moved == pytest.approx(moves * 180 * 40_000, rel=0.2)
+
+
 def test_a_resumed_pack_shuffles_only_what_it_redoes(spark, tables, output, shuffled):
     options = pack.PackOptions(shard_size=10, file_blacklist=None)
     pack.images_to_tfrecords(spark, tables["images"], output, options)
