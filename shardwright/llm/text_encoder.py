@@ -21,6 +21,9 @@ CACHED_WORDS = 1_500_000
 _IDS = pa.list_(pa.uint32())
 # Latin, Greek and Cyrillic letters, which normalisation never combines with one another.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+# Some letters combine with a mark only in lower case, so A-Z before one must not be lowered early.
+# Characters that Arrow does not know yet may be marks too.
+_CAPITAL_WITH_MARK = r"[A-Z][^\p{L}\p{N}\p{P}\p{S}\p{Z}\p{Cc}]"
 _PROBE = "It's  two\nLines. Über ΟΔΟΣ " + " ".join(f"Ab{sign}{sign}c" for sign in punctuation)
 
 
@@ -45,10 +48,10 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text among them."""
-        # Special tokens depend on case and hold punctuation, so a text with one is encoded whole.
+        # A text is encoded whole if its case matters, as it also does in special tokens.
         whole = np.full(len(texts), not self._by_word)
-        for token in self._added:
-            whole |= np.asarray(pc.match_substring_regex(texts, re.escape(token)))
+        for pattern in (_CAPITAL_WITH_MARK, *map(re.escape, self._added)):
+            whole |= np.asarray(pc.match_substring_regex(texts, pattern))
         ids = self._encode_by_word(texts.filter(~whole))
         if whole.any():
             others = pa.array(map(self._ids_of_text, values_of(texts.filter(whole))), _IDS)

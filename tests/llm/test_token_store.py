@@ -1,10 +1,12 @@
 """A token store holds the library's ids in key order, and finds each document by its key."""
 
 import random
+from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
@@ -53,6 +55,15 @@ def test_encoding_by_word_equals_encoding_whole_texts(by_word, library, texts):
     ]
 
 
+def test_every_capital_before_every_mark_is_encoded_as_by_the_library(by_word, library):
+    marks = regex.findall(r"\p{M}", "".join(map(chr, range(0x20000))))
+    texts = [f"{capital}{mark}alil" for capital in ascii_uppercase for mark in marks]
+    ids, bounds = by_word.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [
+        each.ids for each in library.encode_batch(texts, add_special_tokens=False)
+    ]
+
+
 def test_a_tokenizer_that_keeps_spaces_is_not_applied_by_word():
     with pytest.raises(ValueError, match="word by word"):
         TextEncoder(tokenizer_file(BYTE_TOKENIZER), by_word=True)
