@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shardwright.llm import bpe, chat, decontamination, jaccard_join, secret_scan, top_k
 from shardwright.llm.licenses import scan_licenses
 from shardwright.llm.line_dedup import remove_repeated_runs
+from shardwright.llm.sequence_packing import pack_sequences
 from shardwright.llm.text_encoder import TextEncoder
 from shardwright.llm.token_store import write_token_store
 from shardwright.llm.toxicity import ToxicityModel, score_toxicity
@@ -66,6 +67,18 @@ def token_store(
     )
 
 
+def packed_sequences(
+    spark: SparkSession, tables: Location, tokenizers: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences of 2,048 ids. A row per piece, with a digest of its ids."""
+    encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizers), by_word=True)
+    packed = pack_sequences(load_table(spark, tables, "documents"), encoder, END_ID)
+    digest = F.crc32("ids").alias("ids_crc32")
+    return packed.pieces().select(
+        "doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def is_held_out() -> Column:
     """A fixed third of the documents, whose labels are kept for measuring accuracy."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1

@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shardwright.llm import queries
+from tests.model import group
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +57,20 @@ def test_the_token_store_holds_the_ids_of_the_library(spark, tables, texts, outp
     assert sorted(queries.token_store(spark, tables, output).collect()) == expected
 
 
+def test_packed_pieces_hold_the_ids_of_the_library_with_little_padding(spark, tables, texts):
+    rows = sorted(queries.packed_sequences(spark, tables).collect())
+    pieces = group(rows, lambda row: row.doc_id)
+    for key, ids in library_ids(queries.WORD_TOKENIZER, texts):
+        packed, done = b"".join(each.to_bytes(4, "little") for each in [*ids, 1]), 0
+        for _, start, length, digest, doc_tokens, _, _ in pieces.pop(key):
+            assert (start, doc_tokens) == (done, len(ids) + 1)
+            done += length
+            assert digest == zlib.crc32(packed[4 * start : 4 * done])
+        assert done == len(ids) + 1
+    n_sequences = len({row.sequence_id for row in rows})
+    assert not pieces and sum(row.length for row in rows) > 0.995 * 2048 * n_sequences
+
+
 def test_bpe_digests_are_those_of_the_library(spark, tables, texts):
     assert sorted(queries.bpe_round_trip(spark, tables).collect()) == [
         (key, len(ids), sha256(",".join(map(str, ids))), sha256(texts[key]))
