@@ -52,6 +52,13 @@ def folder_until_exit(spark: SparkSession, purpose: str) -> Folder:
     return folder
 
 
+def scoped_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A :func:`new_folder` that lasts until the enclosing :func:`scratch_scope` or process ends."""
+    folder = new_folder(spark, purpose)
+    _made_in_scope.get().append(folder)
+    return folder
+
+
 def read_parquet(spark: SparkSession, schema: StructType | str, *locations: Location) -> DataFrame:
     """Read Parquet of a known schema, which saves the job that would infer it."""
     return spark.read.schema(schema).parquet(*(Folder(each).glob for each in locations))
@@ -70,9 +77,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     gives the optimizer its true size. It lasts until the enclosing :func:`scratch_scope` or the
     process ends.
     """
-    folder = new_folder(rows.sparkSession, "table")
-    _made_in_scope.get().append(folder)
-    return save_table(rows, folder, spark)
+    return save_table(rows, scoped_folder(rows.sparkSession, "table"), spark)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
