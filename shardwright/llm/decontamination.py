@@ -1,12 +1,13 @@
 """Finding benchmark items inside documents, by comparing windows of each item's size.
 
-1. A window is as many consecutive words as some item has, at any position. One whose shingles are
-   mostly foreign to the items of its size cannot pass step 4, and is skipped.
+1. A window is as many consecutive words as some item has, at any position, or all of a shorter
+   document. One whose shingles are mostly foreign to the items of its size cannot pass step 4, and
+   is skipped.
 2. Every other window gets a 64-bit SimHash of its words.
-3. Its candidates are the items of which it holds a key shingle. An item's keys are its rarest
-   shingles, so many that no window reaches the similarity without one, and so no leak is missed.
-   If a Hamming radius is given, they are the items within it instead. Two such fingerprints nearly
-   agree in at least one block of bits, so probing each block's neighbours finds them all.
+3. Its candidates are the items within a Hamming radius. Two such fingerprints nearly agree in at
+   least one block of bits, so probing each block's neighbours finds them all. Without a radius they
+   are the items of which it holds a key shingle: an item's keys are its rarest shingles, so many
+   that no window reaches the similarity without one.
 4. Each candidate is verified by the exact weighted overlap of its word shingles.
 
 The corpus is only scanned, never shuffled. The index is broadcast in parts of measured size, with
@@ -15,10 +16,11 @@ one scan for each part.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import combinations
 
@@ -28,7 +30,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardwright.llm.batches import bounds_of, map_pieces, owners, ranges, stretches, text_or_empty
+from shardwright.llm.batches import (
+    bounds_of,
+    map_pieces,
+    owners,
+    ranges,
+    stretches,
+    text_or_empty,
+    with_computed,
+)
 from shardwright.llm.words import Words
 from shardwright.operators.joins import fits_broadcast
 from shardwright.operators.numbering import require_positive
@@ -41,6 +51,8 @@ LEAK_SCHEMA = (
 _SIEVE_BITS = 24
 _WINDOWS_PER_STEP = 512
 
+_log = logging.getLogger("shardwright")
+
 
 @dataclass(frozen=True)
 class LeakOptions:
@@ -48,18 +60,25 @@ class LeakOptions:
 
     Similarity is the weight of the shingles that both hold, as a share of the heavier one's weight.
     A shingle weighs as many bytes as its words have, so runs of short function words count least.
-    A ``radius`` also demands SimHashes within so many bits, which some similar windows exceed.
-    ``blocks`` changes only the speed, and ``index_bytes`` (of item text per scan) only the memory.
+    An item of fewer than ``shingle_words`` words is one shingle, and so has to occur exactly.
+
+    The two SimHashes must also lie within ``radius`` bits, which a window just above the similarity
+    very rarely fails; None lifts that demand. Items of fewer than ``min_words`` words are not
+    looked for, and :func:`skipped_items` lists them. ``blocks`` changes only the speed, and
+    ``index_bytes`` (of item text per scan) only the memory.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    radius: int | None = None
-    blocks: int = 5
+    radius: int | None = 20
+    blocks: int = 7
     index_bytes: int = 16 << 20
+    min_words: int = 1
 
     def __post_init__(self):
-        require_positive(shingle_words=self.shingle_words, index_bytes=self.index_bytes)
+        require_positive(
+            shingle_words=self.shingle_words, index_bytes=self.index_bytes, min_words=self.min_words
+        )
         radius = self.radius or 0
         if not (0 < self.similarity <= 1 and 0 <= radius <= 64 and 2 <= self.blocks <= 64):
             raise ValueError("similarity must be in (0, 1], radius in 0..64 and blocks in 2..64")
@@ -71,10 +90,11 @@ def find_leaks(
     """The best window of each document ``text`` for each ``benchmark`` item that it leaks.
 
     The columns are :data:`LEAK_SCHEMA`; of equally similar windows the first is given. Words are
-    runs of letters and digits in any case, so punctuation and line breaks hide nothing.
+    runs of letters and digits in any case, or single Chinese and Japanese characters, so
+    punctuation and line breaks hide nothing.
 
     Null and empty documents leak nothing, and long ones are searched to their end. Items that are
-    null or shorter than one shingle prove nothing and are ignored, and repeated items count once.
+    null or have no word are skipped with a warning, and repeated items count once.
     Repeated documents give repeated rows, null ids are passed on, and other columns are ignored. If
     either table is empty, there are no leaks.
     """
@@ -90,9 +110,47 @@ def decontaminate(
     also that of a leaking row.
     """
     leaks = _leaks_by_text(docs, benchmark, options)
-    leaking = leaks.select(F.struct("doc_id", "text_hash").alias("document")).distinct()
-    leaking = F.broadcast(leaking) if fits_broadcast(leaking) else leaking.hint("shuffle_hash")
-    return docs.join(leaking, F.struct(*_identity(docs)) == leaking["document"], "left_anti")
+    return _join_by_text(docs, leaks.select(_document()).distinct(), "left_anti")
+
+
+def flag_leaks(
+    docs: DataFrame, benchmark: DataFrame, options: LeakOptions = LeakOptions()
+) -> DataFrame:
+    """Add to every row of ``docs`` the ``leaks`` of its own text, by ``item_id``; often none.
+
+    Rows are judged as in :func:`decontaminate`. A column of that name is replaced.
+    """
+    leaks = _leaks_by_text(docs, benchmark, options)
+    details = F.struct(*leaks.drop("doc_id", "text_hash").columns)
+    found = leaks.groupBy(_document()).agg(F.sort_array(F.collect_set(details)).alias("leaks"))
+    flagged = _join_by_text(docs.drop("leaks"), found, "left")
+    return flagged.withColumn("leaks", F.coalesce("leaks", F.array()))
+
+
+def skipped_items(benchmark: DataFrame, options: LeakOptions = LeakOptions()) -> DataFrame:
+    """The rows of ``benchmark`` that are too short to be looked for, with their ``n_words``."""
+    counted = with_computed(benchmark, text_or_empty(), _count_words, "n_words long")
+    return counted.where(F.col("n_words") < options.min_words)
+
+
+def _count_words(texts: pa.Array) -> list:
+    return [_words_of(texts).counts]
+
+
+def _words_of(texts: pa.Array) -> Words:
+    words = Words.without_punctuation(texts)
+    words.cut_around_ideographs()
+    return words
+
+
+def _document() -> Column:
+    return F.struct("doc_id", "text_hash").alias("document")
+
+
+def _join_by_text(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    found = F.broadcast(found) if fits_broadcast(found) else found.hint("shuffle_hash")
+    joined = docs.join(found, F.struct(*_identity(docs)) == found["document"], how)
+    return joined.drop(found["document"]) if how == "left" else joined
 
 
 def _identity(docs: DataFrame) -> list[Column]:
@@ -112,18 +170,20 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, options: LeakOptions)
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         index = context.broadcast(BenchmarkIndex(own.toArrow(), options))
+        if skipped := index.value.n_skipped:
+            _log.warning("%d benchmark items are too short to be looked for", skipped)
         found.append(materialize(map_pieces(texts, "text", partial(_scan, index), returns)))
         index.destroy()
     return reduce(DataFrame.unionAll, found)
 
 
-def simhashes(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """For each of the ascending ``starts``, the bitwise majority of ``size`` hashes from there."""
-    lengths = np.minimum(np.diff(starts, append=starts[-1] + size), size)
+def simhashes(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bitwise majority of the hashes in each window. Both their starts and ends must rise."""
+    lengths = np.minimum(np.diff(starts, append=starts[-1] + sizes[-1]), sizes)
     covered, firsts = hashes[ranges(starts, lengths)], bounds_of(lengths)[:-1]
     votes = np.zeros((len(covered) + 1, 64), np.int32)
     np.cumsum(np.unpackbits(covered.view(np.uint8)).reshape(-1, 64), axis=0, out=votes[1:])
-    return np.packbits(2 * (votes[firsts + size] - votes[firsts]) > size).view(np.uint64)
+    return np.packbits(2 * (votes[firsts + sizes] - votes[firsts]) > sizes[:, None]).view(np.uint64)
 
 
 class HammingIndex:
@@ -202,6 +262,7 @@ class _KeyShingles:
         """Ascending pairs of a place in ``starts`` and an item of ``size`` with a key in there."""
         span = size - self._width + 1
         places = ranges(starts, np.minimum(np.diff(starts, append=starts[-1] + span), span))
+        places = places[places < len(shingles.hashes)]
         hit, entry = _find_all(self._keys, shingles.hashes[places])
         fits = self._sizes[self._items[entry]] == size
         places, items = places[hit[fits]], self._items[entry[fits]]
@@ -213,16 +274,35 @@ class _KeyShingles:
 class BenchmarkIndex:
     """The fingerprints and shingles of a table of ``item_id`` and ``text``."""
 
+    def __init__(self, items: pa.Table, options: LeakOptions):
+        sizes = _words_of(items["text"].combine_chunks()).counts
+        widths = np.minimum(sizes, options.shingle_words) * (sizes >= options.min_words)
+        self.n_skipped = np.count_nonzero(widths == 0)
+        self._by_width = [
+            _ItemIndex(items.filter(widths == width), replace(options, shingle_words=width))
+            for width in np.unique(widths[widths > 0]).tolist()
+        ]
+
+    def leaks(self, texts: pa.Array) -> Iterator[tuple]:
+        """Rows of :data:`LEAK_SCHEMA`, with the number of the text for its ``doc_id``."""
+        words = _words_of(texts)
+        for index in self._by_width:
+            yield from index.leaks(words)
+
+
+class _ItemIndex:
+    """Items that have at least one whole shingle each."""
+
     def __init__(self, items: pa.Table, options: LeakOptions):
         self._options, self._ids = options, items["item_id"].to_pylist()
-        words = Words.without_punctuation(items["text"].combine_chunks())
+        words = _words_of(items["text"].combine_chunks())
         self._shingles, self._starts = _Shingles(words, options.shingle_words), words.bounds[:-1]
-        counts = np.maximum(words.counts - options.shingle_words + 1, 0)
+        counts = words.counts - options.shingle_words + 1
 
-        fingerprints = np.zeros(len(counts), np.uint64)
-        for size in np.unique(words.counts[counts > 0]):
-            alike = words.counts == size
-            fingerprints[alike] = simhashes(words.hashes, self._starts[alike], size)
+        steps = (slice(n, n + _WINDOWS_PER_STEP) for n in range(0, len(counts), _WINDOWS_PER_STEP))
+        fingerprints = np.concatenate(
+            [simhashes(words.hashes, self._starts[step], words.counts[step]) for step in steps]
+        )
         self._fingerprints = fingerprints
         if options.radius is None:
             self._index = _KeyShingles(words, self._shingles, options)
@@ -237,29 +317,28 @@ class BenchmarkIndex:
         self._sieve, self._sieve_shift = np.zeros(1 << sieve_bits, bool), 64 - sieve_bits
         self._sieve[self._known >> self._sieve_shift] = True
 
-    def leaks(self, texts: pa.Array) -> Iterator[tuple]:
-        """Rows of :data:`LEAK_SCHEMA`, with the number of the text for its ``doc_id``."""
-        words = Words.without_punctuation(texts)
+    def leaks(self, words: Words) -> Iterator[tuple]:
         shingles, best = _Shingles(words, self._options.shingle_words), {}
         for size, starts in self._windows(words, shingles):
             rows = words.text_of(starts).tolist()
-            for window, item, distance in self._candidates(words, shingles, starts, size):
-                row, start = rows[window], starts[window]
+            lengths = np.minimum(words.counts[rows], size)
+            fingerprints = simhashes(words.hashes, starts, lengths)
+            for window, item, distance in self._candidates(fingerprints, shingles, starts, size):
+                row, start, length = rows[window], starts[window], lengths[window]
                 so_far = best[row, item][-1] if (row, item) in best else 0
                 if so_far == 1:
                     continue
-                found = shingles.bag(start, size)
+                found = shingles.bag(start, length)
                 wanted = self._shingles.bag(self._starts[item], size)
                 similarity = (found & wanted).total() / max(found.total(), wanted.total())
                 if similarity >= self._options.similarity and similarity > so_far:
-                    best[row, item] = start - words.bounds[row], size, distance, similarity
+                    best[row, item] = start - words.bounds[row], length, distance, similarity
         return ((row, self._ids[item], *leak) for (row, item), leak in best.items())
 
     def _candidates(
-        self, words: Words, shingles: _Shingles, starts: np.ndarray, size: int
+        self, fingerprints: np.ndarray, shingles: _Shingles, starts: np.ndarray, size: int
     ) -> Iterator[tuple[int, int, int]]:
         """Every (place in ``starts``, item, SimHash distance) to verify, in ascending order."""
-        fingerprints = simhashes(words.hashes, starts, size)
         if self._options.radius is not None:
             return self._index.near(fingerprints, size)
         windows, items = self._index.held(shingles, starts, size)
@@ -279,10 +358,14 @@ class BenchmarkIndex:
             span = size - self._options.shingle_words + 1
             fresh = np.minimum(np.diff(hits, prepend=-1), span)
             starts = ranges(hits - fresh + 1, fresh)
-            starts = starts[starts + size <= words.bounds[words.text_of(starts) + 1]]
+            rows = words.text_of(starts)
+            lengths = np.minimum(words.counts[rows], size)
+            ends = starts + lengths - self._options.shingle_words + 1
+            is_window = (starts + lengths <= words.bounds[rows + 1]) & (ends > starts)
+            starts, ends = starts[is_window], ends[is_window]
             known_before = bounds_of(shingles.weights[hits])
-            known = np.diff(known_before[np.searchsorted(hits, [starts, starts + span])], axis=0)[0]
-            whole = weight_before[starts + span] - weight_before[starts]
+            known = np.diff(known_before[np.searchsorted(hits, [starts, ends])], axis=0)[0]
+            whole = weight_before[ends] - weight_before[starts]
             starts = starts[known / whole >= self._options.similarity]
             for step in range(0, len(starts), _WINDOWS_PER_STEP):
                 yield size, starts[step : step + _WINDOWS_PER_STEP]

@@ -138,17 +138,18 @@ def nearest_vectors(spark: SparkSession, tables: Location) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, tables: Location) -> DataFrame:
-    """For every document, whether it holds benchmark items, and each as ``item@first word``."""
+    """For every document, whether it holds benchmark items, and each as ``item@first word``.
+
+    Each row is judged by its own text, even if its ``doc_id`` is null or repeated.
+    """
     docs = load_table(spark, tables, "documents")
-    leaks = decontamination.find_leaks(docs, load_table(spark, tables, "benchmark"))
-    places = F.sort_array(F.collect_list(F.concat_ws("@", "item_id", "first_word")))
-    found = leaks.groupBy("doc_id").agg(places.alias("leaks"), F.max("similarity").alias("best"))
-    return docs.join(found, "doc_id", "left").select(
+    places = F.transform("leaks", lambda leak: F.concat_ws("@", leak.item_id, leak.first_word))
+    return decontamination.flag_leaks(docs, load_table(spark, tables, "benchmark")).select(
         "doc_id",
-        F.col("leaks").isNotNull().alias("contaminated"),
-        F.coalesce(F.array_size("leaks"), F.lit(0)).cast("long").alias("n_items"),
-        F.coalesce("best", F.lit(0.0)).alias("similarity"),
-        F.concat_ws(",", "leaks").alias("leaks"),
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+        F.array_join(places, ",").alias("leaks"),
     )
 
 

@@ -79,7 +79,17 @@ class Words:
     def cut_before_punctuation(self) -> None:
         """Also end a word wherever ASCII punctuation follows an ASCII letter."""
         kinds = np.frombuffer(self.data.translate(_LETTER_OR_PUNCTUATION), np.int8)
-        cuts = np.flatnonzero(kinds[:-1] - kinds[1:] == 2) + 1
+        self._cut_at(np.flatnonzero(kinds[:-1] - kinds[1:] == 2) + 1)
+
+    def cut_around_ideographs(self) -> None:
+        """Make each Chinese or Japanese character a word, as those scripts have no spaces."""
+        codes = np.frombuffer(self.data, np.uint8)
+        found = np.flatnonzero((codes >= 0xE3) & (codes <= 0xE9))
+        edges = np.union1d(found, found + 3)
+        if len(cuts := edges[self._in_word[edges - 1] & self._in_word[edges]]):
+            self._cut_at(cuts)
+
+    def _cut_at(self, cuts: np.ndarray) -> None:
         self._set_words(*(np.sort(np.append(each, cuts)) for each in (self.starts, self.ends)))
 
     def text_of(self, words: np.ndarray) -> np.ndarray:

@@ -9,7 +9,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shardwright.llm.decontamination import HammingIndex, LeakOptions, decontaminate, find_leaks
+from shardwright.llm.decontamination import (
+    HammingIndex,
+    LeakOptions,
+    decontaminate,
+    find_leaks,
+    flag_leaks,
+    skipped_items,
+)
 from shardwright.llm.words import Words
 from tests.llm.corpus import AWKWARD_TEXTS, DOCS, edited, numbered, prose
 
@@ -33,15 +40,16 @@ def brute_force(texts, items, options):
     for doc_id, text in enumerate(texts):
         words = re.findall(r"\w+", text.lower())
         for item_id, item in enumerate(map(str.split, items)):
-            wanted, windows = bag(item, options.shingle_words), []
-            for start in range(len(words) - len(item) + 1):
+            width = min(options.shingle_words, len(item))
+            wanted, windows = bag(item, width), []
+            for start in range(max(len(words) - len(item), 0) + 1):
                 window = words[start : start + len(item)]
-                found = bag(window, options.shingle_words)
+                found = bag(window, width)
                 similarity = (found & wanted).total() / max(found.total(), wanted.total())
                 if similarity >= options.similarity:
                     distance = sum(a != b for a, b in zip(simhash(window), simhash(item)))
                     if options.radius is None or distance <= options.radius:
-                        windows.append((start, len(item), distance, similarity))
+                        windows.append((start, len(window), distance, similarity))
             if windows:
                 yield doc_id, item_id, *max(windows, key=lambda window: window[-1])
 
@@ -62,26 +70,29 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius, blocks):
     "options",
     [
         LeakOptions(),
-        LeakOptions(radius=14),
+        LeakOptions(radius=None),
         LeakOptions(2, 0.5, 9, 4, index_bytes=700),
-        LeakOptions(1, 0.5, index_bytes=700),
+        LeakOptions(1, 0.5, None, index_bytes=700),
     ],
 )
 def test_leaks_match_brute_force(spark, options):
     rng = random.Random(8)
-    items = [prose(rng, size) for size in (5, 14, 14, 30, 45, 60)]
+    items = [prose(rng, size) for size in (1, 2, 4, 5, 14, 14, 30, 45, 60)]
     items.append(edited(rng, items[-1], 1))
     texts = [
         " ".join([prose(rng, n % 7), edited(rng, rng.choice(items), n % 5), prose(rng, n % 3)])
         for n in range(120)
     ]
+    texts += [" ".join(item.split()[n // 2 : -n]) for item in items for n in (12, 5, 1)]
     benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
     found = sorted(find_leaks(numbered(spark, texts), benchmark, options).collect())
     assert found == list(brute_force(texts, items, options))
-    assert set(range(0, 120, 5)) < {row.doc_id for row in found} < set(range(120))
+    assert set(range(0, 120, 5)) < {row.doc_id for row in found} < set(range(len(texts)))
+    assert (len(texts) - 1, len(items) - 1) in {row[:2] for row in found}
 
 
-def test_similar_windows_are_found_however_far_their_simhashes_are(spark):
+@pytest.mark.parametrize("options", [LeakOptions(), LeakOptions(radius=None)])
+def test_windows_just_above_the_similarity_are_found(spark, options):
     rng = random.Random(10)
     items = [prose(rng, rng.randint(20, 59)) for _ in range(1000)]
     texts, expected = [], set()
@@ -93,12 +104,25 @@ def test_similar_windows_are_found_however_far_their_simhashes_are(spark):
         if (found & wanted).total() / max(found.total(), wanted.total()) >= 0.8:
             expected.add((number, number))
     benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
-    leaks = find_leaks(numbered(spark, texts), benchmark).collect()
+    leaks = find_leaks(numbered(spark, texts), benchmark, options).collect()
     assert len(leaks) == len(expected)
     assert {leak[:2] for leak in leaks} == expected
     assert max(leak.distance for leak in leaks) > 14
 
 
+def test_short_items_are_found_unless_a_minimum_skips_and_lists_them(spark, caplog):
+    question = "布基纳法索的首都是哪一座城市"
+    items = ["capital of Burkina Faso", f"{question}？", "yes", "?!", None]
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    texts = ["The capital of Burkina-Faso!", f"请问{question}呢", "Oh yes.", "capital of Faso, eyes"]
+    docs, strict = numbered(spark, texts), LeakOptions(min_words=2)
+
+    assert dict(row[:2] for row in find_leaks(docs, benchmark).collect()) == {0: 0, 1: 1, 2: 2}
+    assert sorted(row.doc_id for row in find_leaks(docs, benchmark, strict).collect()) == [0, 1]
+    assert "3 benchmark items are too short" in caplog.text
+    assert dict(skipped_items(benchmark, strict).drop("text").collect()) == {2: 1, 3: 0, 4: 0}
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_odd_rows_and_clashing_columns(spark, request, is_large):
     if is_large:
@@ -106,18 +130,22 @@ def test_odd_rows_and_clashing_columns(spark, request, is_large):
     rng = random.Random(9)
     item = prose(rng, 20)
     first_half, second_half = " ".join(item.split()[:10]), " ".join(item.split()[10:])
-    clean = list(enumerate([*AWKWARD_TEXTS, first_half, second_half, "yes"]))
+    clean = list(enumerate([*AWKWARD_TEXTS, first_half, second_half]))
     clean += [(None, "a clean text without an id"), (50, "a clean text under a leaking id")]
     leaking = [
         (50, "«" + item.upper().replace(" ", ",\n") + "»"),
         (51, f"{prose(rng, 400_000)} {item}"),
         (None, item),
+        (52, "yes"),
     ]
     rows = clean + clean[:2] + leaking * 2
     docs = spark.createDataFrame(rows, DOCS).withColumn("item_id", F.lit("mine"))
     benchmark = spark.createDataFrame([(None, item), (None, item), (1, None), (2, "yes")], ITEMS)
     kept = decontaminate(docs, benchmark).collect()
     assert Counter(map(tuple, kept)) == Counter((*row, "mine") for row in clean + clean[:2])
+    flagged = flag_leaks(docs.withColumns({"leaks": F.lit(1), "document": F.lit(2)}), benchmark)
+    found = Counter((*row[:-1], len(row.leaks)) for row in flagged.collect())
+    assert found == Counter((*row, "mine", 2, int(row in leaking)) for row in rows)
 
 
 def test_empty_tables_leak_nothing(spark):
