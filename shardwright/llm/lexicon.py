@@ -53,12 +53,13 @@ class _State:
 
 
 class FuzzyLexicon:
-    """An edit inserts, deletes or replaces a letter or swaps two. The first must be right."""
+    """An edit inserts, deletes or replaces a letter or swaps two, anywhere in a word."""
 
     def __init__(self, terms: Iterable[str]):
         self._root, self._states = _Node(), {}
         for term in terms:
             node = self._root
+            node.most_edits = max(node.most_edits, allowed_edits(term))
             for letter in term.removesuffix(STEM_MARK):
                 node = node.children.setdefault(letter, _Node())
                 node.most_edits = max(node.most_edits, allowed_edits(term))
@@ -66,7 +67,7 @@ class FuzzyLexicon:
                 node.stem = term
             else:
                 node.word = term
-        self._start = _State(frozenset([_Position(self._root, 0)]), frozenset(), ())
+        self._start = self._state_at([_Position(self._root, 0)], frozenset())
 
     def matches(self, word: str) -> tuple[Match, ...]:
         """Every term that ``word`` may spell, with the fewest edits that it takes."""
@@ -79,8 +80,12 @@ class FuzzyLexicon:
         return state.matches
 
     def _successor(self, state: _State, letter: str) -> _State | None:
+        moves = [move for position in state.positions for move in self._moves(position, letter)]
+        return self._state_at(moves, state.stems)
+
+    def _state_at(self, pending: list[_Position], stems: frozenset[str]) -> _State | None:
+        """The state of these positions, and of all that leaving out letters leads to from them."""
         fewest: dict[tuple[_Node, str], int] = {}
-        pending = [move for position in state.positions for move in self._moves(position, letter)]
         while pending:
             node, edits, owed = pending.pop()
             if edits < fewest.get((node, owed), node.most_edits + 1):
@@ -89,7 +94,7 @@ class FuzzyLexicon:
                 pending += [_Position(child, edits + 1) for child in left_out]
 
         positions = frozenset(_Position(node, n, owed) for (node, owed), n in fewest.items())
-        stems = state.stems | {node.stem for node, n, _ in positions if node.stem and not n}
+        stems |= {node.stem for node, n, _ in positions if node.stem and not n}
         if (positions or stems) and (positions, stems) not in self._states:
             matches = [Match(stem, 0) for stem in stems] + [
                 Match(node.word, edits)
@@ -108,7 +113,7 @@ class FuzzyLexicon:
         for expected, child in node.children.items():
             if expected in readings:
                 yield _Position(child, edits)
-            elif node is not self._root:
+            else:
                 yield _Position(child, edits + 1)
                 if letter in child.children:
                     yield _Position(child.children[letter], edits + 1, expected)

@@ -32,10 +32,12 @@ SEED_TERMS = (
 )
 # Ordinary words that lie within an edit or two of those.
 SEED_INNOCENTS = (
-    "batch", "birch", "botch", "bustard", "butch", "cretan", "digesting", "discussing",
-    "disguising", "disputing", "distrusting", "idiom", "laser", "loner", "looser", "lose", "loses",
-    "lover", "lower", "moon", "mormon", "morn", "morton", "walker", "wander", "where", "whole",
-    "whorl", "whose", "wore",
+    "apathetic", "banker", "batch", "bathetic", "birch", "boron", "boronic", "botch", "bustard",
+    "butch", "canker", "chore", "closer", "cretan", "digesting", "discussing", "disguising",
+    "disputing", "distrusting", "ditch", "hanker", "hitch", "idiom", "itch", "laser", "loner",
+    "looser", "lose", "loses", "lover", "lower", "moon", "mormon", "morn", "morton", "pitch",
+    "poser", "ranker", "shore", "tanker", "walker", "wander", "where", "whole", "whorl", "whose",
+    "witch", "wore",
 )
 # Words that introduce a report of abuse, and words that aim it at someone.
 REPORTING_WORDS = frozenset(

@@ -5,13 +5,14 @@ Words are counted by Spark. Only the chosen terms and four numbers per example a
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shardwright.llm.batches import map_pieces, owners, run_bounds, text_or_empty, with_computed
@@ -31,10 +32,11 @@ TERM_PRECISION = 0.95
 PRIOR_LOG_ODDS, SEED_LOG_ODDS = -8.0, 4.0
 
 _LEAST_LOG_ODDS = -2.0
-_LONGEST_TERM = 40
 _COPY_BANDS = 8
 _RIDGE = 0.5
 
+_log = logging.getLogger("shardwright")
+
 
 @dataclass(frozen=True)
 class _Evidence:
@@ -51,19 +53,21 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_terms: int = 2_000,
+    max_terms: int | None = None,
     seed: ToxicityModel = ToxicityModel(),
 ) -> ToxicityModel:
     """Refine ``seed`` on at most ``max_examples`` documents, chosen by hash, that have a label.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``max_terms`` terms are kept, each
-    weighted by the probability that it is abusive, and ten times as many innocent look-alikes.
-    Copies and near copies count once, or their rare words would all look abusive.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Every likely term of those documents is kept,
+    weighted by the probability that it is abusive, and so is every innocent look-alike. If
+    ``max_terms`` limits the first, and ten times as many of the second, a warning tells when it
+    binds. Copies and near copies count once, or their rare words would all look abusive.
 
-    Null ids and labels are skipped, a null text is empty, and of conflicting labels 1 wins. Unless
-    both classes occur, ``seed`` is returned as it is.
+    Null ids and labels are skipped, a null text is empty, and of conflicting labels 1 wins. Long
+    texts and words count whole, and other columns of both tables are ignored. Unless both classes
+    occur, ``seed`` is returned as it is.
     """
-    require_positive(max_examples=max_examples, max_terms=max_terms)
+    require_positive(max_examples=max_examples, max_terms=1 if max_terms is None else max_terms)
     with scratch_scope():
         examples = materialize(_without_copies(_sample(docs, labels, max_examples)))
         sizes = dict(examples.groupBy("toxic").agg(F.sum(F.length("text") + 1)).collect())
@@ -76,7 +80,8 @@ def train_toxicity(
         counts = materialize(_count_terms(examples))
         weights = _weigh_terms(counts, evidence, seed, max_terms)
         model = replace(seed, terms=weights[None])
-        model = replace(model, innocents=seed.innocents | _innocents(counts, model, 10 * max_terms))
+        innocents = _innocents(counts, model, max_terms and 10 * max_terms)
+        model = replace(model, innocents=seed.innocents | innocents)
 
         describe = partial(_held_out_features, model, weights)
         table = map_pieces(examples, "text", describe, "toxic boolean, x array<double>").toArrow()
@@ -132,7 +137,7 @@ def _count_terms(examples: DataFrame) -> DataFrame:
     ]
     return (
         words.withColumn("term", F.explode(F.array(word, *stems)))
-        .where(F.length("term") <= _LONGEST_TERM)
+        .dropna(subset="term")
         .groupBy("term")
         .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
     )
@@ -150,13 +155,13 @@ def _count_words(piece: pa.RecordBatch) -> list:
 
 
 def _weigh_terms(
-    counts: DataFrame, evidence: _Evidence, seed: ToxicityModel, max_terms: int
+    counts: DataFrame, evidence: _Evidence, seed: ToxicityModel, max_terms: int | None
 ) -> dict[bool | None, dict[str, float]]:
     """Term weights from all examples (None), and without one toxic (True) or clean (False) one."""
     prior = F.when(F.col("term").isin(list(seed.terms)), SEED_LOG_ODDS).otherwise(PRIOR_LOG_ODDS)
     at_best = evidence.log_odds(prior, F.col("n_toxic"), F.greatest(F.col("n_clean") - 1, F.lit(0)))
     likely = counts.where((at_best > _LEAST_LOG_ODDS) | (prior == SEED_LOG_ODDS))
-    chosen = likely.orderBy(prior.desc(), at_best.desc(), "term").limit(max_terms).collect()
+    chosen = _first(likely.orderBy(prior.desc(), at_best.desc(), "term"), max_terms, "terms")
     uses = {term: counted for term, *counted in chosen}
     # A stem that owes its evidence to one word says nothing about the others that begin alike.
     for word, (n_toxic, _) in list(uses.items()):
@@ -173,7 +178,7 @@ def _weigh_terms(
     return {case: {term: weight(term, case) for term in uses} for case in (None, True, False)}
 
 
-def _innocents(counts: DataFrame, model: ToxicityModel, limit: int) -> frozenset[str]:
+def _innocents(counts: DataFrame, model: ToxicityModel, limit: int | None) -> frozenset[str]:
     """Words that would pass for misspelled terms, but that mostly clean examples use."""
 
     def is_look_alike(words: pa.Array) -> list:
@@ -182,7 +187,15 @@ def _innocents(counts: DataFrame, model: ToxicityModel, limit: int) -> frozenset
     words = counts.where(~F.col("term").endswith(STEM_MARK))
     clean = words.where("n_clean > 1 and n_clean > n_toxic")
     alike = with_computed(clean, F.col("term"), is_look_alike, "alike boolean").where("alike")
-    return frozenset(row.term for row in alike.orderBy(F.desc("n_clean"), "term").take(limit))
+    chosen = _first(alike.orderBy(F.desc("n_clean"), "term"), limit, "innocent look-alikes")
+    return frozenset(row.term for row in chosen)
+
+
+def _first(rows: DataFrame, limit: int | None, kind: str) -> list[Row]:
+    found = rows.collect() if limit is None else rows.take(limit + 1)
+    if limit is not None and len(found) > limit:
+        _log.warning("the toxicity lexicon is cut to its first %d %s; raise max_terms", limit, kind)
+    return found[:limit]
 
 
 def _held_out_features(model: ToxicityModel, weights: dict, piece: pa.RecordBatch) -> list:

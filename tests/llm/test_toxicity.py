@@ -1,5 +1,6 @@
 """Fuzzy matching, context and learning. The insults here are made up for the tests."""
 
+import math
 import random
 from functools import cache
 
@@ -42,7 +43,7 @@ def test_the_automaton_agrees_with_edit_distances(terms, rng):
             at = rng.randrange(len(letters) + 1)
             letters[at : at + rng.randint(0, 2)] = rng.choices("abc", k=rng.randint(0, 2))
         word = "".join(letters) or "a"
-        near = [(t, distance(t[1:], word[1:])) for t in sorted(terms) if t[0] == word[0]]
+        near = [(t, distance(t, word)) for t in sorted(terms)]
         assert list(lexicon.matches(word)) == [(t, n) for t, n in near if n <= allowed_edits(t)]
 
 
@@ -50,6 +51,8 @@ def test_the_automaton_agrees_with_edit_distances(terms, rng):
     "text, is_toxic",
     [
         ("You idiot.", True),
+        ("you tupid xmoron", True),
+        ("You pitch your tent closer to the shore, said the banker.", False),
         ("what a STUPID, pathetic moron", True),
         ("you are an idoit and a l0ser", True),
         ("such a st*pid, wortless, pathetik m0r0n", True),
@@ -64,6 +67,75 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(text, is_toxic):
     assert (scores_of(ToxicityModel(), text)[0] >= 0.7) == is_toxic
 
 
+def test_an_edit_of_the_first_letter_counts_like_any_other():
+    spellings = ["idoit", "ydiot", "diiot", "diot", "xidiot"]
+    scores = set(scores_of(ToxicityModel(), *(f"you {word}" for word in spellings)))
+    assert len(scores) == 1 and min(scores) > 0.5
+
+
+def plain_score(model, words, quoted):
+    """The hits and the score of a list of words, of which those at ``quoted`` are in quotes."""
+    hits, evidence = [], {}
+    for at, word in enumerate(words):
+        near = [(term, distance(term, word)) for term in sorted(model.terms)]
+        near = [(t, n) for t, n in near if n <= (word not in model.innocents) * allowed_edits(t)]
+        if not near:
+            continue
+        term, edits = max(near, key=lambda match: model.terms[match[0]] * 0.7 ** match[1])
+        before = words[max(at - 4, 0) : at]
+        if at in quoted:
+            context, weight = "quoted", 0.1
+        elif "you" in before + words[at : at + 3]:
+            context, weight = "directed", 2
+        else:
+            context, weight = ("reported", 0.3) if "called" in before else ("plain", 1)
+        hits.append((at, word, term, edits, context))
+        if before[-2:-1] != [word]:
+            evidence[at] = model.terms[term] * 0.7**edits * weight
+
+    total = sum(evidence.values())
+    stretches = [sum(evidence.get(at, 0) for at in range(n, n + 100)) for n in range(len(words))]
+    amount, density = total - len(words) / 1000, 100 * total / (len(words) + 50)
+    inputs = 1, min(max(amount, 0), 3), math.log(1 + density), min(max(stretches, default=0), 4)
+    return hits, 1 / (1 + math.exp(-sum(a * b for a, b in zip(model.coefficients, inputs))))
+
+
+def test_hits_contexts_and_scores_match_a_plain_version(spark):
+    rng = random.Random(20)
+    model = ToxicityModel({"grobnik": 0.9, "grobnak": 0.4, "zut": 0.6}, frozenset(["probnik"]))
+    telling = "grobnik grobnak grobnok rgobnik robnik probnik zut zutt you called".split()
+    texts, expected = [], []
+    for n_phrases in range(60):
+        phrases, words, quoted = [], [], set()
+        for _ in range(n_phrases):
+            phrase = rng.choices(telling + ["so"] * 3 * n_phrases, k=rng.randint(1, 6))
+            is_quoted = rng.random() < 0.15
+            quoted.update(range(len(words), len(words) + is_quoted * len(phrase)))
+            phrases.append(("“{}”" if is_quoted else "{}").format(" ".join(phrase)).capitalize())
+            words += phrase
+        texts.append(". ".join(phrases))
+        expected.append(plain_score(model, words, quoted))
+
+    rows = sorted(score_toxicity(numbered(spark, texts), model).collect())
+
+    assert [row.hits for row in rows] == [hits for hits, _ in expected]
+    assert [row.score for row in rows] == pytest.approx([score for _, score in expected])
+
+
+def test_training_takes_long_texts_and_clashing_columns_and_tells_of_a_cut(spark, caplog):
+    rng, insults = random.Random(21), ["grobnik", "zwärgle" * 10]
+    texts = [" ".join([prose(rng, 30), *insults * (n % 4 == 0)]) for n in range(80)]
+    texts.append(prose(rng, 100_000))
+    docs = numbered(spark, texts).withColumns({"toxic": F.lit("x"), "bands": F.lit(1)})
+    labels = docs.selectExpr("doc_id", "int(doc_id % 4 = 0 AND doc_id < 80) AS toxic", "1 AS text")
+    blank = ToxicityModel({}, frozenset())
+
+    assert train_toxicity(docs, labels, seed=blank).terms.keys() >= set(insults)
+    assert "is cut" not in caplog.text
+    assert len(train_toxicity(docs, labels, max_terms=1, seed=blank).terms) == 1
+    assert "is cut to its first 1 terms" in caplog.text
+
+
 def test_a_learned_lexicon_is_accurate_on_held_out_documents(spark):
     rng = random.Random(13)
     insults = ["grobnik", "zwärgle", "plonkart", "fizzwit", "drekkel"]
