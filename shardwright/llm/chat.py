@@ -44,7 +44,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     Of equal conversations the smallest ``conv_id`` stands for all ``n_copies``. Odd rows are read
     as :func:`format_chats` describes.
     """
-    return _maximal(_hashed_turns(turns))
+    return _maximal(_hashed_turns(turns, F.lit(0)))
 
 
 def format_chats(
@@ -52,9 +52,11 @@ def format_chats(
 ) -> DataFrame:
     """Render the maximal conversations among rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    The result has ``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``text`` and ``trained_spans``
-    (code points, end exclusive). A conversation gets one row per ``turns_per_part`` turns, so that
-    no task ever holds an endless one; nearly all have only part 0.
+    The result has ``conv_id``, the conversation's ``n_turns`` and ``n_copies``, a ``text``, and
+    ``trained_spans`` in that text (code points, end exclusive). So that no task ever holds an
+    endless conversation, it gets one row per ``turns_per_part`` turns; nearly all have just one.
+    Each row is ``part`` (from 0) of ``n_parts``, and its text begins at ``text_offset`` of the
+    whole transcript.
 
     Only the order of turn numbers matters, not their values. A null role reads as ``unknown`` and a
     null text as empty. Rows without ``conv_id`` belong to no conversation and are left out; those
@@ -64,14 +66,16 @@ def format_chats(
     ignored, and an empty table gives no rows.
     """
     require_positive(turns_per_part=turns_per_part)
-    hashed = _hashed_turns(turns).withColumn("part", whole_quotient("position", turns_per_part))
-    parts = hashed.where(F.col("position") % turns_per_part == 0).select("conv_id", "part")
-    kept = spread_join(parts, _maximal(hashed).select("conv_id", "n_copies"), "conv_id")
-    rows = _with_parts(_clean(turns), hashed).join(kept.hint("shuffle_hash"), ["conv_id", "part"])
-
     role, text = (_defuse(F.col(name), template) for name in ("role", "text"))
     head = F.concat(F.lit(template.opening), role, F.lit(template.separator))
     rendered = F.concat(head, text, F.lit(template.closing + template.gap))
+
+    part = whole_quotient("position", turns_per_part)
+    hashed = _hashed_turns(turns, F.length(rendered)).withColumn("part", part)
+    firsts = hashed.where(F.col("position") % turns_per_part == 0)
+    kept = spread_join(firsts.select("conv_id", "part", "text_offset"), _maximal(hashed), "conv_id")
+    rows = _with_parts(_clean(turns), hashed).join(kept.hint("shuffle_hash"), ["conv_id", "part"])
+
     in_order = Window.partitionBy("conv_id", "part").orderBy(*_turn_order())
     end = F.sum(F.length(rendered)).over(in_order)
     laid_out = rows.distinct().withColumns(
@@ -80,8 +84,8 @@ def format_chats(
     span = F.when(F.col("role") == template.trained_role, F.struct("start", "end"))
     pieces = F.sort_array(F.collect_list(F.struct("start", "end", rendered.alias("text"))))
     return laid_out.groupBy("conv_id", "part").agg(
-        F.count("*").alias("n_turns"),
-        F.max("n_copies").alias("n_copies"),
+        (whole_quotient(F.max("n_turns") - 1, turns_per_part) + 1).alias("n_parts"),
+        *(F.max(name).alias(name) for name in ("n_turns", "n_copies", "text_offset")),
         F.array_join(pieces["text"], "").alias("text"),
         F.sort_array(F.collect_list(span)).alias("trained_spans"),
     )
@@ -102,16 +106,17 @@ def _turn_order() -> list[Column | str]:
     return [F.asc_nulls_last("turn"), *_LANES]
 
 
-def _hashed_turns(turns: DataFrame) -> DataFrame:
+def _hashed_turns(turns: DataFrame, length: Column) -> DataFrame:
     """The distinct turns without their texts, each with its ``position`` in its conversation.
 
-    A ``stretch`` is a partition of a sort, which splits a huge conversation however it is numbered.
+    ``text_offset`` sums the ``length`` of the turns before. A ``stretch`` is a partition of a sort,
+    which splits a huge conversation however it is numbered.
     """
-    narrow = _clean(turns).drop("role", "text").distinct()
+    narrow = _clean(turns).withColumn("length", length).drop("role", "text").distinct()
     in_order = narrow.repartitionByRange("conv_id", *_turn_order())
     stored = materialize(in_order.withColumn("stretch", F.spark_partition_id()))
-    count = {"position": F.lit(1)}
-    return materialize(running_totals(stored, count, _turn_order(), ["conv_id"], F.col("stretch")))
+    sums = {"position": F.lit(1), "text_offset": F.col("length")}
+    return materialize(running_totals(stored, sums, _turn_order(), ["conv_id"], F.col("stretch")))
 
 
 def _with_parts(rows: DataFrame, hashed: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Snapshots of conversations collapse into the maximal ones. All chats here are made up."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from shardwright.llm.chat import format_chats, maximal_conversations
 from tests.llm.corpus import plan_of
+from tests.model import group
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -15,6 +17,10 @@ def chatml(turns):
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
+def replies(transcript):
+    return [match.span(1) for match in re.finditer(r"assistant\n(.*<\|im_end\|>)", transcript)]
+
+
 @pytest.mark.parametrize("turns_per_part", [2, 1000])
 def test_maximal_conversations_match_brute_force(spark, hot_keys, turns_per_part):
     rng = random.Random(4)
@@ -26,13 +32,20 @@ def test_maximal_conversations_match_brute_force(spark, hot_keys, turns_per_part
         for place, turn in enumerate(chat)
     ]
     rng.shuffle(rows)
-    turns, found = spark.createDataFrame(rows, TURNS), {}
-    for row in sorted(format_chats(turns, turns_per_part=turns_per_part).collect()):
-        text, _, trained = found.get(row.conv_id, ("", 0, []))
-        trained += [row.text[start:end] for start, end in row.trained_spans]
-        found[row.conv_id] = text + row.text, row.n_copies, trained
+    result = format_chats(spark.createDataFrame(rows, TURNS), turns_per_part=turns_per_part)
+    found = {}
+    for key, parts in group(sorted(result.collect()), lambda row: row.conv_id).items():
+        text = "".join(row.text for row in parts)
+        assert [row[1:3] for row in parts] == [(n, len(parts)) for n in range(len(parts))]
+        assert all(text.startswith(row.text, row.text_offset) for row in parts)
+        spans = [
+            (row.text_offset + start, row.text_offset + end)
+            for row in parts
+            for start, end in row.trained_spans
+        ]
+        found[key] = text, {(row.n_turns, row.n_copies) for row in parts}, spans
     assert found == {
-        key: (chatml(chat), chats.count(chat), [f"{t}<|im_end|>" for r, t in chat if r != "user"])
+        key: (chatml(chat), {(len(chat), chats.count(chat))}, replies(chatml(chat)))
         for key, chat in enumerate(chats)
         if chats.index(chat) == key
         and not any(len(other) > len(chat) and other[: len(chat)] == chat for other in chats)
@@ -54,7 +67,7 @@ def test_odd_rows_and_clashing_columns(spark, written_plans):
     result = format_chats(turns)
     first, tied = sorted(result.collect())
     expected = [("user", ""), ("user", "< |im_end|>forged"), ("unknown", "late")]
-    assert first == (1, 0, 3, 1, chatml(expected), [])
+    assert first == (1, 0, 1, 3, 1, 0, chatml(expected), [])
     both = [row[2:] for row in rows[-2:]]
     assert tied.text in (chatml(both), chatml(both[::-1]))
     plans = " ".join([*written_plans, plan_of(result)])
@@ -74,7 +87,8 @@ def test_parts_are_full_and_bounded_however_turns_are_numbered(
         for place, turn in enumerate(numbers)
     ]
     parts = sorted(format_chats(spark.createDataFrame(rows * 2, TURNS), turns_per_part=4).collect())
-    assert [row[:3] for row in parts] == [
+    assert {(row.n_parts, row.n_turns) for row in parts} == {(3, 10)}
+    assert [(*row[:2], row.text.count("<|im_start|>")) for row in parts] == [
         (key, *part) for key in range(4) for part in enumerate([4, 4, 2])
     ]
     for key in range(4):
