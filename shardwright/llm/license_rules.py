@@ -7,7 +7,7 @@ before a number, and no ".0" after one. Licences are named by their SPDX identif
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 
@@ -15,7 +15,8 @@ class LicenseCatalog(NamedTuple):
     """``sentences`` maps identifiers to patterns; any other with a ``keyword`` is ``unknown``.
 
     ``rules`` pairs a licence with identifiers that must follow one another; a trailing ``?`` makes
-    one optional. Rules are tried in order, and a sentence serves only the first that matches it.
+    one optional, and ``...`` stands for any sentences up to the next step, other than those named
+    ``title-*``. Rules are tried in order, and a sentence serves only the first that matches it.
 
     ``cue`` only saves time. It is a pattern on lower-case text, not yet normalised, that must be
     found in every known sentence without a keyword. The empty one has all sentences tried.
@@ -53,6 +54,36 @@ CLAUSES = {
     "public-domain": "(?<!not )(?:is in|placed in(?:to)?|dedicated to) the public domain",
     "as-is": "is provided (?:by .{0,80} )?as is .{0,60}warrant",
     "rights-reserved": "all rights reserved",
+    "fsf-copyright": r"^copyright (?:c )?[\d ]{4,40} free software foundation",
+    "fsf-verbatim": "everyone is permitted to copy and distribute verbatim copies of this license",
+    "lgpl-proxy": "proxy can decide whether future versions of the gnu lesser general public",
+    "gfdl-examples": "if your document contains nontrivial examples of program code",
+    "apache-definition": "license shall mean the terms and conditions for use reproduction",
+    "mpl-definition": "form to which the initial contributor has attached the notice in exhibit a",
+    "mpl-exhibit": "this source code form is incompatible with secondary licenses",
+    "mpl-document": "^license means this document$",
+    "mpl-note": "this exhibit a may differ slightly from the text of the notices",
+    "cc-disclaimer": "creative commons corporation is not a law firm",
+    "end-of-terms": "end of terms and conditions",
+}
+
+# Long licences by their titles, with the sentences that open and close their terms. Whatever lies
+# between those is part of the licence, including its mentions of others.
+_FSF_OPENING = "fsf-copyright? fsf-verbatim"
+_LONG_TEXTS = {
+    "GPL-1.0": ("gnu general public license 1 february 1989", _FSF_OPENING, "end-of-terms"),
+    "GPL-2.0": ("gnu general public license 2 june 1991", _FSF_OPENING, "end-of-terms"),
+    "GPL-3.0": ("gnu general public license 3 29 june 2007", _FSF_OPENING, "end-of-terms"),
+    "AGPL-3.0": ("affero general public license 3 19 november 2007", _FSF_OPENING, "end-of-terms"),
+    "LGPL-2.0": ("library general public license 2 june 1991", _FSF_OPENING, "end-of-terms"),
+    "LGPL-2.1": (r"lesser general public license 2\.1 february 1999", _FSF_OPENING, "end-of-terms"),
+    "LGPL-3.0": ("lesser general public license 3 29 june 2007", _FSF_OPENING, "lgpl-proxy"),
+    "GFDL-1.2": (r"free documentation license 1\.2 november 2002", _FSF_OPENING, "gfdl-examples"),
+    "GFDL-1.3": (r"free documentation license 1\.3 3 november 2008", _FSF_OPENING, "gfdl-examples"),
+    "Apache-2.0": ("apache license 2 january 2004", "apache-definition", "end-of-terms"),
+    "MPL-1.1": (r"^mozilla public license 1\.1$", "mpl-document", "mpl-note"),
+    "MPL-2.0": ("^mozilla public license 2$", "mpl-definition", "mpl-exhibit"),
+    "CC0-1.0": ("cc0 1 universal$", "cc-disclaimer", None),
 }
 
 # How notices name a licence.
@@ -61,12 +92,13 @@ _GNU = {
     "LGPL": "(?:(?:lesser|library) general public license|lgpl)",
     "GPL": "(?:(?<!affero |lesser |library )general public license|gpl)",
 }
-_GNU_VERSIONS = {"AGPL": ["3.0"], "LGPL": ["2.0", "2.1", "3.0"], "GPL": ["2.0", "3.0"]}
+_GNU_VERSIONS = {"AGPL": ["3.0"], "LGPL": ["2.0", "2.1", "3.0"], "GPL": ["1.0", "2.0", "3.0"]}
 _CC_TERMS = {"NC": "nc|non ?commercial", "SA": "sa|share ?alike", "ND": r"nd|no ?deriv\w*"}
 _CC_VARIANTS = ("", "NC", "SA", "ND", "NC-SA", "NC-ND")
 _OTHER_NAMES = {
     "MIT": "(?:mit|expat)",
     "Apache-2.0": "apache (?:software )?(?:license )?2",
+    "MPL-1.1": r"(?:mozilla public license|mpl) 1\.1",
     "MPL-2.0": "(?:mozilla public license|mpl) 2",
     "EPL-1.0": "(?:eclipse public license|epl) 1",
     "EPL-2.0": "(?:eclipse public license|epl) 2",
@@ -79,21 +111,34 @@ _OTHER_NAMES = {
     "CC0-1.0": "(?:cc0|creative commons zero)",
 }
 
-# The wording that turns the mention of a licence into a notice.
-_UNDER = "(?:licensed|released|distributed|available|published|provided|modify it) under"
-_BOUND_BY = "subject to the terms of|governed by"
-_GRANT = (
-    rf"(?:(?<!not |never |no longer )\b{_UNDER}|{_BOUND_BY}|spdx license identifier|"
-    r"^license)\b.{0,100}?"
-)
+# These names also stand for other things, such as a university.
+_AMBIGUOUS = ("MIT", "ISC", "Zlib")
+
+# The wording that turns the mention of a licence into a notice, and what takes it back.
+_LICENSED = "licensed under|spdx license identifier|^license"
+_UNDER = "(?:released|distributed|available|published|provided|modify it) under"
+_BOUND_BY = "subject to the|governed by"
+_DENIAL = r"\b(?:not|never|no longer|neither|nor|cannot|[a-z]{2,6}n t) "
+_HEDGE = "(?:(?:be|been|being|to|yet|even|ever|actually|currently|really|itself) )?"
+_DENIED = rf"(?<!{_DENIAL}{_HEDGE}{_HEDGE})(?<!^(?:no part|none|nothing) .{{0,60}})"
+
+# The only words that may stand between a grant and a name: fillers, and parts of other names.
+_FILLERS = """a an the terms conditions provisions of and or either both at your option choice any
+    later only dual free open source software permissive standard international license licenses
+    gnu affero lesser library general public gpl lgpl agpl mit expat x11 apache mozilla mpl eclipse
+    epl bsd clause simplified new boost bsl isc zlib unlicense artistic creative commons zero cc0
+    attribution nc sa nd noncommercial sharealike""".split()
+_FILLING = rf"(?: (?:{'|'.join(_FILLERS)}|cc by|[\d.]{{1,5}})){{0,24}}?"
+# What may follow an ambiguous name, unless the grant itself speaks of licensing.
+_AFTER_NAME = "license|licenses|terms|style|x11|open|and|or|see|copyright|c|http|https|www"
 
 # Known wording that needs no keyword, with any line breaks or comment marks between its words.
-CUE = f"{_UNDER}|{_BOUND_BY}|misrep".replace(" ", r"[^\p{L}\p{N}]++")
+CUE = f"{_UNDER}|{_BOUND_BY}|misrep|end of terms".replace(" ", r"[^\p{L}\p{N}]++")
 
 # From the most to the least demanding; a document takes the first that fits one of its licences.
 CATEGORIES = {
     "restricted": r"CC-BY.*-N[CD].*",
-    "copyleft": r"[AL]?GPL.*|[ME]PL-.*|CC-BY-SA.*",
+    "copyleft": r"[AL]?GPL.*|GFDL-.*|[ME]PL-.*|CC-BY-SA.*",
     "permissive": r"MIT|ISC|0BSD|Zlib|Apache-.*|BS[DL]-.*|CC-BY.*",
     "public_domain": r"Unlicense|CC0-.*|LicenseRef-Public-Domain",
     "proprietary": r"LicenseRef-All-Rights-Reserved",
@@ -119,9 +164,32 @@ def _names() -> dict[str, str]:
     return names
 
 
-_NOTICES = {name: rf"{_GRANT} {pattern}(?![\w.])" for name, pattern in _names().items()}
+def _notice(name: str, pattern: str) -> str:
+    """A grant that is not denied, with nothing but fillers between it and the licence's name."""
+
+    def granted(wording: str, followed_by: str = "") -> str:
+        grant = rf"\b(?={wording}){_DENIED}(?:{wording})"
+        return rf"{grant}{_FILLING} {pattern}(?![\w.])(?={followed_by})"
+
+    if name not in _AMBIGUOUS:
+        return granted(f"{_LICENSED}|{_UNDER}|{_BOUND_BY}")
+    under = granted(_UNDER, rf"$| (?:{_AFTER_NAME})\b")
+    return "|".join([granted(_LICENSED), under, granted(_BOUND_BY, " license")])
+
+
+def _long_text_rules() -> Iterator[tuple[str, str]]:
+    for name, (_, opening, closing) in _LONG_TEXTS.items():
+        if closing:
+            yield name, f"title-{name} {opening} ... {closing}"
+    for name, (_, opening, _) in _LONG_TEXTS.items():
+        yield name, f"title-{name} {opening}"
+
+
+_NOTICES = {name: _notice(name, pattern) for name, pattern in _names().items()}
+_TITLES = {f"title-{name}": title for name, (title, _, _) in _LONG_TEXTS.items()}
 
 RULES = (
+    *_long_text_rules(),
     ("BSD-4-Clause", "bsd-grant bsd-source bsd-binary bsd-advertising bsd-endorsement as-is?"),
     ("BSD-3-Clause", "bsd-grant bsd-source bsd-binary bsd-endorsement as-is?"),
     ("BSD-2-Clause", "bsd-grant bsd-source bsd-binary as-is"),
@@ -136,7 +204,7 @@ RULES = (
 
 DEFAULT_CATALOG = LicenseCatalog(
     KEYWORDS,
-    CLAUSES | {f"under-{name}": pattern for name, pattern in _NOTICES.items()},
+    CLAUSES | _TITLES | {f"under-{name}": pattern for name, pattern in _NOTICES.items()},
     # "All rights reserved" right before a licence is part of its heading, and means nothing more.
     [(name, f"rights-reserved? {sequence}") for name, sequence in RULES]
     + [("LicenseRef-All-Rights-Reserved", "rights-reserved")],

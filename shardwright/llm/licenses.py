@@ -96,9 +96,13 @@ def _apply_rules(identifiers: Column, catalog: LicenseCatalog) -> Column:
 
 
 def _pattern(sequence: str) -> str:
+    def of_step(step: str) -> str:
+        return f"(?:<{re.escape(step.removesuffix('?'))}>){'?' * step.endswith('?')}"
+
+    steps = sequence.split()
     return "".join(
-        f"(?:<{re.escape(step.removesuffix('?'))}>){'?' * step.endswith('?')}"
-        for step in sequence.split()
+        rf"(?:(?!<title-|{of_step(following)})<[^>]*+>)*+" if step == "..." else of_step(step)
+        for step, following in zip(steps, [*steps[1:], ""])
     )
 
 
