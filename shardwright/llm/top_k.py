@@ -1,9 +1,11 @@
 """Exact top-k search by inner product, over vectors of integers.
 
-Queries and vectors are dealt into blocks of bounded size, and one task searches one pair of blocks.
-It visits the vectors by descending length and prunes twice with the Cauchy-Schwarz inequality:
+The vectors are stored once by descending length, and then stay where they are. Each query first
+takes a score to beat from the longest of them. The queries are broadcast in parts of bounded size,
+and the search prunes twice with the Cauchy-Schwarz inequality:
 
-- a query is finished once its length times the next vector's cannot reach its k-th score;
+- a query passes over a block, or the rest of one, if its length times the longest vector's there
+  cannot reach that score, and vectors too short for every query of a part are not even read;
 - after a rotation onto the block's singular vectors the leading components carry most of a score,
   and their sum plus the product of the two remaining lengths bounds the whole.
 
@@ -12,17 +14,23 @@ What is not pruned is scored in exact integers, so rounding never changes a resu
 
 from __future__ import annotations
 
+import logging
 import math
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Accumulator, Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shardwright.llm.batches import for_python, list_lengths, owners, ranges, run_bounds
-from shardwright.operators.numbering import require_positive
+from shardwright.llm.batches import list_lengths, owners, ranges, run_bounds, with_computed
+from shardwright.operators.numbering import number_rows, require_positive
+from shardwright.scratch import materialize, materialize_measured
 from shardwright.session import task_count
+from shardwright.tasks import Batches
 
 # The leading components are as many as hold this share of a block's squared length.
 LEADING_ENERGY = 0.8
@@ -31,6 +39,9 @@ _QUERIES_PER_STEP, _VECTORS_PER_STEP = 256, 1024
 # Bounds are widened by this share of the two lengths' product, far more than rounding can err.
 _SLACK = 1e-9
 _LONG = np.iinfo(np.int64)
+_FOUND = ("query_id", "vec_id", "score")
+
+_log = logging.getLogger("shardwright")
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -56,40 +67,81 @@ def top_k_search(
 
     Rows with a null id, vector or component take no part. An id that is repeated counts once, with
     its smallest vector. Short and empty vectors are filled up with zeros, and a score beyond 64
-    bits is clamped. If either table is empty, so is the result. A block holds about
-    ``block_values`` components.
+    bits is clamped. If either table is empty, so is the result. A block of vectors, and a part of
+    the queries, holds about ``block_values`` components.
     """
     require_positive(k=k, block_values=block_values)
-    queries, vectors = _usable(queries), _usable(vectors)
-    across = _block_count(queries, block_values)
-    busy = math.ceil(task_count(vectors.sparkSession) / across)
-    down = max(_block_count(vectors, block_values), busy)
-
-    def dealt(rows: DataFrame, own: str, blocks: int, other: str, copies: int):
-        unique = rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-        placed = unique.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        return for_python(copied).groupBy("query_block", "vector_block")
-
-    search = partial(_search_blocks, k, skip_own_id)
-    best_of_blocks = (
-        dealt(queries, "query_block", across, "vector_block", down)
-        .cogroup(dealt(vectors, "vector_block", down, "query_block", across))
-        .applyInArrow(lambda a, b: search(a, b), "query_id long, vec_id long, score long")
+    stored, n_vectors, width = _by_length(_usable(vectors))
+    block_rows, wanted = max(block_values // width, 1), k + skip_own_id
+    asked = _usable(queries).withColumn("vector", F.slice("vector", 1, width))
+    longest = stored.where(F.col("row") < block_rows).toArrow()
+    asked, n_queries = materialize_measured(
+        _with_score_to_beat(asked, longest, width, wanted), F.count("*")
     )
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    rank = F.row_number().over(by_score).alias("rank")
-    return best_of_blocks.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+    context, found = vectors.sparkSession.sparkContext, []
+    pairs_met, returns = context.accumulator(0), ", ".join(f"{name} long" for name in _FOUND)
+    for part in _parts(asked, n_queries, block_rows):
+        shared = context.broadcast(part)
+        search = partial(_search_blocks, shared, width, wanted, block_rows, pairs_met)
+        shortest = float(part["least_length"].to_numpy().min(initial=math.inf))
+        within_reach = stored.where(F.col("length") >= shortest)
+        found.append(materialize(within_reach.mapInArrow(search, returns)))
+        shared.destroy()
+    _log.info("top-k: %d of %d pairs met in a block", pairs_met.value, n_queries * n_vectors)
+
+    best = reduce(DataFrame.unionAll, found).where("query_id != vec_id" if skip_own_id else "true")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+    whole = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+    return whole.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
+def _by_length(vectors: DataFrame) -> tuple[DataFrame, int, int]:
+    """The vectors stored by descending ``length``, their number, and their most components.
+
+    The lowest values of ``row`` are those of the longest vectors.
+    """
+    squares = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
+    order, tasks = (F.desc("length"), "vec_id"), task_count(vectors.sparkSession)
+    dealt = vectors.withColumn("length", F.sqrt(squares)).repartitionByRange(tasks, *order)
+    stored, (count, width) = materialize_measured(
+        dealt.sortWithinPartitions(*order).withColumn("row", F.monotonically_increasing_id()),
+        F.struct(F.count("*"), F.max(F.size("vector"))),
+    )
+    return stored, count, width or 1
+
+
+def _with_score_to_beat(queries: DataFrame, longest: pa.Table, width: int, k: int) -> DataFrame:
+    """Add the k-th score among the ``longest``, and the ``least_length`` that can reach it."""
+    block = _block_of(longest, width) if len(longest) >= k else None
+    shared = queries.sparkSession.sparkContext.broadcast(block)
 
+    def bounds(vectors: pa.Array) -> list:
+        to_beat, least_length = np.full(len(vectors), -np.inf), np.zeros(len(vectors))
+        for rows in _steps(np.arange(len(vectors) if shared.value else 0)):
+            asked = _matrix(vectors.take(rows), width)
+            to_beat[rows] = shared.value.search(asked, k)[2, k - 1 :: k]
+            reach = np.linalg.norm(asked.astype(np.float64), axis=1) * (1 + _SLACK)
+            least_length[rows] = to_beat[rows].clip(0) / reach.clip(1)
+        # A score that was clamped from below also ties with all lower ones.
+        return [np.where(to_beat > _LONG.min, to_beat, -np.inf), least_length]
 
-def _block_count(rows: DataFrame, block_values: int) -> int:
-    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return max(1, math.ceil(count * (width or 1) / block_values))
+    return with_computed(queries, F.col("vector"), bounds, "to_beat double, least_length double")
+
+
+def _parts(queries: DataFrame, n_queries: int, size: int) -> Iterator[pa.Table]:
+    """At most ``size`` queries at a time, those that need similar lengths together."""
+    if n_queries <= size:
+        yield queries.toArrow()
+        return
+    numbered = materialize(number_rows(queries, "number", ["least_length", "vec_id"]))
+    for first in range(0, n_queries, size):
+        yield numbered.where(F.col("number").between(first, first + size - 1)).toArrow()
 
 
 class NormSortedBlock:
@@ -110,11 +162,15 @@ class NormSortedBlock:
         leading = real @ self._axes.T
         return leading, np.linalg.norm(real - leading @ self._axes, axis=1)
 
-    def search(self, queries: np.ndarray, k: int) -> np.ndarray:
-        """Three rows: the number of a query, and the id and score of one of its ``k`` best."""
+    def search(self, queries: np.ndarray, k: int, known: np.ndarray | None = None) -> np.ndarray:
+        """Three rows: the number of a query, and the id and score of one of its ``k`` best.
+
+        Scores below a query's ``known`` k-th score from elsewhere are left out.
+        """
         real = queries.astype(np.float64)
         lengths, (leading, remainder) = np.linalg.norm(real, axis=1), self._rotate(real)
-        best, to_beat = np.empty((3, 0), np.int64), np.full(len(queries), -np.inf)
+        best = np.empty((3, 0), np.int64)
+        to_beat = np.full(len(queries), -np.inf) if known is None else known.copy()
         for first in range(0, len(self._ids), _VECTORS_PER_STEP):
             step = slice(first, first + _VECTORS_PER_STEP)
             reach = lengths * self._lengths[first]
@@ -130,8 +186,10 @@ class NormSortedBlock:
 
             scores = _exact_scores(queries[rows], self._vectors[columns], reach[rows].max())
             self.scored_pairs += scores.size
-            kth = max(len(columns) - k, 0)
-            row, column = np.nonzero(scores >= np.partition(scores, kth, axis=1)[:, [kth]])
+            enters, kth = scores >= to_beat[rows, None], max(len(columns) - k, 0)
+            if np.count_nonzero(enters) > k * len(rows):
+                enters &= scores >= np.partition(scores, kth, axis=1)[:, [kth]]
+            row, column = np.nonzero(enters)
             entering = np.stack([rows[row], self._ids[columns[column]], scores[row, column]])
             best, places = _best_per_query(np.hstack([best, entering]), k)
             query, _, score = best[:, (places == k - 1) & (best[2] > _LONG.min)]
@@ -154,21 +212,47 @@ def _best_per_query(found: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return found[:, places < k], places[places < k]
 
 
-def _search_blocks(k: int, skip_own_id: bool, queries: pa.Table, vectors: pa.Table) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
-    if len(queries) and len(vectors):
-        width = max(1, *(list_lengths(side["vector"]).max() for side in (queries, vectors)))
-        block = NormSortedBlock(vectors["vec_id"].to_numpy(), _matrix(vectors["vector"], width))
-        for first in range(0, len(queries), _QUERIES_PER_STEP):
-            asked = queries.slice(first, _QUERIES_PER_STEP)
-            best = block.search(_matrix(asked["vector"], width), k + skip_own_id)
-            best[0] = asked["vec_id"].to_numpy()[best[0]]
-            found.append(best[:, best[0] != best[1]] if skip_own_id else best)
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+def _search_blocks(
+    queries: Broadcast, width: int, k: int, size: int, pairs_met: Accumulator, batches: Batches
+) -> Batches:
+    """Search each block with just the queries that its longest vector can serve."""
+    asked = queries.value.combine_chunks()
+    ids, least_length = asked["vec_id"].to_numpy(), asked["least_length"].to_numpy()
+    to_beat = asked["to_beat"].to_numpy().copy()
+    for vectors in _blocks(batches, size):
+        active = np.flatnonzero(least_length <= vectors["length"].to_numpy().max())
+        pairs_met.add(len(active) * len(vectors))
+        block = _block_of(vectors, width)
+        for rows in _steps(active):
+            matrix = _matrix(asked["vector"].take(rows), width)
+            number, vec_id, score = block.search(matrix, k, to_beat[rows])
+            is_kth = (ranges(0, np.diff(run_bounds(number))) == k - 1) & (score > _LONG.min)
+            to_beat[rows[number[is_kth]]] = score[is_kth]
+            yield pa.record_batch([ids[rows[number]], vec_id, score], names=_FOUND)
+
+
+def _blocks(batches: Batches, size: int) -> Iterator[pa.Table]:
+    waiting = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        while len(rows) >= size:
+            yield rows[:size]
+            rows = rows[size:]
+        waiting = list(filter(len, rows.to_batches()))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _steps(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[n : n + _QUERIES_PER_STEP] for n in range(0, len(rows), _QUERIES_PER_STEP))
+
+
+def _block_of(vectors: pa.Table, width: int) -> NormSortedBlock:
+    return NormSortedBlock(vectors["vec_id"].to_numpy(), _matrix(vectors["vector"], width))
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     lengths = list_lengths(vectors)
     matrix = np.zeros((len(lengths), width), np.int64)
-    matrix[owners(lengths), ranges(0, lengths)] = vectors.combine_chunks().flatten().to_numpy()
+    matrix[owners(lengths), ranges(0, lengths)] = pc.list_flatten(vectors).to_numpy()
     return matrix
