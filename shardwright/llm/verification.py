@@ -3,9 +3,11 @@
 Each set that ``probes`` in a group is compared with each that ``holds`` there. Candidate pairs
 never become rows: a tile counts its intersections as a matrix product.
 
-Where only components are wanted, a tile returns a spanning forest, and a group that needs several
-tiles is first compared with its anchor alone. Members that link with the anchor are connected
-already and are not compared with one another, so a huge family of close copies costs linear time.
+Where only components are wanted, a tile returns a spanning forest, and members that are known to
+be connected are not compared with one another. A group that needs several tiles is first compared
+with its anchor alone, which settles a family of close copies. In a loose family, such as pages from
+one template, the members that are still open then meet samples of doubling size until they
+join the group's largest component. Only those that never do are compared with all the others.
 """
 
 from __future__ import annotations
@@ -19,14 +21,18 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shardwright.llm.batches import for_python, list_lengths, owners, run_bounds, stretches
+from shardwright.llm.components import connected_components
 from shardwright.llm.skew import spread_join
 from shardwright.scratch import materialize, materialize_measured
+from shardwright.session import task_count
 
 # The shingles on each side of a tile. Every set counts for some more, which bounds their number.
 TILE_SHINGLES = 1 << 18
 
 _SHINGLES_PER_SET = 256
 _COLUMNS_PER_STEP = 2048
+# A single row of tiles with few probes is cut up to this much finer, to give work to more tasks.
+_MOST_SPLITS = 16
 
 
 def verified_pairs(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -56,23 +62,61 @@ def verified_links(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
         return forest(members, shapes).drop("anchor")
 
     large = shapes.where(is_large)
-    around = spread_join(members, large.select("group"), "group", large.select("group", "size"))
-    around = around.withColumns({"probes": F.expr("doc_id = anchor"), "holds": F.lit(True)})
-    in_one_row = large.withColumns({"rows": F.lit(1), "columns": F.expr("rows + columns")})
-    spokes = materialize(forest(around, in_one_row))
-
+    anchor_with_all = {"probes": F.expr("doc_id = anchor"), "holds": F.lit(True)}
+    in_one_row = {"rows": F.lit(1), "columns": F.expr("rows + columns"), "probing": F.lit(1)}
+    around = _within(members, large).drop("columns").withColumns(anchor_with_all)
+    spokes = materialize(forest(around, large.withColumns(in_one_row)))
     ends = F.explode(F.array("doc_id", "least")).alias("doc_id")
-    settled = spokes.select("anchor", ends, F.lit(True).alias("settled")).distinct()
-    marked = members.join(settled, ["anchor", "doc_id"], "left")
-    is_open = F.col("settled").isNull()
+    links, settled, sampled = spokes.drop("anchor"), spokes.select("anchor", ends).distinct(), 1
+    while True:
+        rest = materialize(_open_pairs(members, settled))
+        is_loose = (F.col("rows") > 1) & (F.col("columns") > 2 * sampled)
+        shapes, n_loose = materialize_measured(_shapes(rest), F.count_if(is_loose))
+        if not n_loose:
+            return links.unionAll(forest(rest, shapes).drop("anchor"))
+        loose = shapes.where(is_loose)
+        is_drawn = F.pmod(F.xxhash64("doc_id", F.lit(sampled)), F.col("columns")) < sampled
+        sample = _within(rest, loose).withColumn("holds", F.col("holds") & is_drawn).drop("columns")
+        more = forest(sample, loose.withColumn("columns", F.lit(sampled))).drop("anchor")
+        links = connected_components(links.unionAll(more)).toDF("doc_id", "least")
+        settled, sampled = _largest_components(members, links), 2 * sampled
+
+
+def _within(members: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The members of just these groups, each with its group's ``columns``."""
+    sizes = shapes.select("group", "size")
+    return spread_join(members, shapes.select("group", "columns"), "group", sizes)
+
+
+def _open_pairs(members: DataFrame, settled: DataFrame) -> DataFrame:
+    """Two groups for each, which cover all its pairs but those among its ``settled`` members.
+
+    In the first, the open probes meet the holders and the settled probes. In the second, the other
+    open members meet the settled probes.
+    """
+    marked = members.join(settled.withColumn("settled", F.lit(True)), ["anchor", "doc_id"], "left")
+    is_open, probes = F.isnull("settled"), F.col("probes")
+    one_side = {"probes": probes & is_open, "holds": F.col("holds") | probes & ~is_open}
     other_side = {
         "group": F.col("group").withField("side", F.lit(1)),
-        "probes": F.col("probes") & ~is_open,
-        "holds": F.col("holds") & is_open,
+        "probes": ~probes & is_open,
+        "holds": probes & ~is_open,
     }
-    one_side = marked.withColumn("probes", F.col("probes") & is_open)
-    rest = materialize(one_side.unionAll(marked.withColumns(other_side)).where("probes or holds"))
-    return spokes.unionAll(forest(rest, _shapes(rest))).drop("anchor")
+    both = marked.withColumns(one_side).unionAll(marked.withColumns(other_side))
+    return both.where("probes or holds")
+
+
+def _largest_components(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """For each ``anchor``, the ``doc_id`` of the members in the component that has most of them."""
+    labelled = materialize(
+        members.join(stars, "doc_id", "left").selectExpr(
+            "anchor", "doc_id", "struct(anchor, coalesce(least, doc_id)) AS component"
+        )
+    )
+    sizes = labelled.groupBy("anchor", "component").count()
+    most = F.max(F.struct("count", "component")).alias("most")
+    largest = materialize(sizes.groupBy("anchor").agg(most).select("most.component", "most.count"))
+    return spread_join(labelled, largest, "component", largest).select("anchor", "doc_id")
 
 
 def _weighed(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -81,20 +125,32 @@ def _weighed(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _shapes(members: DataFrame) -> DataFrame:
-    """Each group's size, and its numbers of blocks of probes (rows) and of holders (columns)."""
+    """Each group's size, and its numbers of blocks of probes (rows) and of holders (columns).
+
+    ``probing`` is the weight of its probes, of which a block holds :data:`TILE_SHINGLES`.
+    """
+
+    def weight(role: str) -> Column:
+        return F.sum(F.when(F.col(role), F.col("n_shingles") + _SHINGLES_PER_SET).otherwise(0))
 
     def blocks(role: str) -> Column:
-        weight = F.when(F.col(role), F.col("n_shingles") + _SHINGLES_PER_SET).otherwise(0)
-        return F.least(F.ceil(F.sum(weight) / TILE_SHINGLES), F.count_if(role))
+        return F.least(F.ceil(weight(role) / TILE_SHINGLES), F.count_if(role))
 
     return members.groupBy("group").agg(
-        F.count("*").alias("size"), blocks("probes").alias("rows"), blocks("holds").alias("columns")
+        F.count("*").alias("size"),
+        blocks("probes").alias("rows"),
+        blocks("holds").alias("columns"),
+        weight("probes").alias("probing"),
     )
 
 
 def _tiles(members: DataFrame, shapes: DataFrame, sets: DataFrame) -> GroupedData:
     """The sets of each tile: one block of a group's probes and one block of its holders."""
     rows, columns = F.col("rows"), F.col("columns")
+    idle_tasks = F.ceil(task_count(sets.sparkSession) / columns)
+    splits = F.least(F.floor(TILE_SHINGLES / F.col("probing")), idle_tasks, F.lit(_MOST_SPLITS))
+    finer = F.when((rows == 1) & (columns > 1), columns * splits)
+    shapes = shapes.withColumn("columns", F.greatest(finer, columns))
     row, column = (F.pmod(F.xxhash64("doc_id"), count) for count in (rows, columns))
     row_of_tiles = F.sequence(row * columns, row * columns + columns - 1)
     column_of_tiles = F.sequence(column, rows * columns - 1, columns.cast("long"))

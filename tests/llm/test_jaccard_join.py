@@ -65,6 +65,38 @@ def test_components_match_brute_force(spark, monkeypatch, hot_keys, width, thres
     assert sorted(found.collect()) == brute_force(texts, width, threshold)
 
 
+def test_a_loose_family_takes_comparisons_in_step_with_its_size(spark, monkeypatch):
+    rng, tiles, compared = random.Random(25), verification._tiles, []
+    template = prose(rng, 200).split()
+
+    def page(number):
+        changed = rng.sample(range(200), 3)
+        return " ".join(f"{number}.{n}" if n in changed else w for n, w in enumerate(template))
+
+    def counting(members, shapes, sets):
+        pairs = members.groupBy("group").agg(F.count_if("probes") * F.count_if("holds"))
+        compared[-1] += sum(count for _, count in pairs.collect())
+        return tiles(members, shapes, sets)
+
+    monkeypatch.setattr(verification, "_tiles", counting)
+    for size in (8000, 2000):
+        compared.append(0)
+        texts = list(map(page, range(size)))
+        found = sorted(jaccard_components(numbered(spark, texts)).collect())
+
+    assert compared[0] <= 5 * compared[1] and compared[0] < 8000**2 / 5
+    whole = shingles_of(" ".join(template), 5)
+    lost = [{hash(each) for each in whole - shingles_of(text, 5)} for text in texts]
+    # Changed words are unique, so two pages share exactly the shingles that neither has lost.
+    least_common = 2 * 0.8 / 1.8 * len(whole)
+    links = (
+        (one, other)
+        for (one, a), (other, b) in combinations(enumerate(lost), 2)
+        if len(whole) - len(a | b) >= least_common
+    )
+    assert {key: least for key, _, least in found} == least_reachable(range(2000), links)
+
+
 def test_no_link_is_lost_when_every_segment_is_crowded(spark):
     rng = random.Random(10)
     texts = [" ".join(rng.sample("abcdefghijklmnopqrstuv", rng.randint(3, 14))) for _ in range(900)]
