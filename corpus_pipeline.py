@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of Parquet tables that
 also holds ``labels`` and ``benchmark``. All but the last return the columns of ``documents``; any
 others are dropped. Null and empty texts pass every filter and end as documents without tokens, and
-an empty table stays empty. Each operator's docstring tells how it treats null and repeated ids.
+an empty table stays empty. Every stage reads a text to its end, however long. Each operator's
+docstring tells how it treats null and repeated ids.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from shardwright.llm import bpe, queries
 from shardwright.llm.decontamination import decontaminate
 from shardwright.llm.jaccard_join import drop_near_duplicates
-from shardwright.llm.line_dedup import remove_repeated_runs
+from shardwright.llm.line_dedup import remove_repeated_runs, uncut_texts
 from shardwright.llm.toxicity import score_toxicity
-from shardwright.scratch import folder_until_exit, save_table, scratch_scope
+from shardwright.scratch import folder_until_exit, materialize, save_table, scratch_scope
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -36,8 +37,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group of exact and near copies."""
-    return drop_near_duplicates(docs.select(COLUMNS), shingle_words=5, threshold=0.8)
+    """Keep the smallest ``doc_id`` of each group of exact and near copies.
+
+    Line removal has taken from a near copy just the lines that it shares with its original. So the
+    documents that are left are compared as they are now, and also as they were before that.
+    """
+    uncut = materialize(uncut_texts(docs, queries.load_table(spark, sf_dir, "documents")))
+    return drop_near_duplicates(docs.select(COLUMNS), shingle_words=5, threshold=0.8, also=uncut)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ common one burdens a shuffle. Shingles are compared by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,13 @@ from shardwright.llm.verification import verified_links, verified_pairs
 from shardwright.llm.words import Words, mix
 from shardwright.operators.joins import fits_broadcast, prefilter
 from shardwright.operators.numbering import require_positive
-from shardwright.scratch import materialize, materialize_measured
+from shardwright.scratch import (
+    materialize,
+    materialize_measured,
+    save_table,
+    scoped_folder,
+    scratch_scope,
+)
 from shardwright.session import session_defaults, task_count
 
 # How many packed signatures one call unpacks.
@@ -91,14 +98,21 @@ def jaccard_pairs(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, also: DataFrame | None = None
 ) -> DataFrame:
     """The rows, with all columns, of the smallest ``doc_id`` in each :func:`jaccard_components`.
 
-    Rows with the same ``doc_id`` stay or go together, and rows without one stay.
+    ``also`` may hold another version of the same documents, such as their texts before cleaning; a
+    document goes if it is a later copy in either. Rows with the same ``doc_id`` stay or go
+    together, and rows without one stay.
     """
-    components = jaccard_components(docs, shingle_words, threshold)
-    later = materialize(components.where("doc_id > component_id").select("doc_id"))
+    found = []
+    for version in filter(None, (docs, also)):
+        table = scoped_folder(docs.sparkSession, "copies")
+        with scratch_scope():
+            components = jaccard_components(version, shingle_words, threshold)
+            found.append(save_table(components.where("doc_id > component_id"), table))
+    later = reduce(DataFrame.unionAll, found).select("doc_id")
     later = F.broadcast(later) if fits_broadcast(later) else later.hint("shuffle_hash")
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 

@@ -3,8 +3,9 @@
 A *window* is the shortest run worth removing that starts at some line, ends at some line, or spans
 some blank lines. The line with the smallest hash in a window is a *fingerprint*; equal windows
 choose the same line, so every repeated run shares one with its original (Schleimer, Wilkerson and
-Aiken, 2003). Only fingerprints are shuffled. Positions that share one are extended to the left and
-right, over each window that chose it, and are compared with the earliest position that extends in
+Aiken, 2003). Fingerprints are shuffled with a hash of each window that chose them, about 1.4 hashes
+for every line, and texts only once, to be cut. Positions that share a fingerprint are extended to
+the left and right over those windows, and are compared with the earliest position that extends in
 the same way. The matches add up to the whole run: one window starts at its first line, and every
 line beyond that window ends another.
 
@@ -95,6 +96,20 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
     return joined.select(row.alias("row")).select("row.*")
 
 
+def uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the ``originals`` from which some row of ``docs`` was cut.
+
+    That row has the same ``doc_id``, is not blank, and holds no line that the original lacks. Null
+    ids and texts match nothing, repeated originals stay repeated, and other columns are ignored.
+    """
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    cut = docs.where(F.col("text").rlike(r"\S")).select("doc_id", lines).toDF("cut_id", "cut_lines")
+    is_cut_from = (F.col("doc_id") == F.col("cut_id")) & (
+        F.size(F.array_except("cut_lines", lines)) == 0
+    )
+    return originals.select("doc_id", "text").join(cut.hint("shuffle_hash"), is_cut_from, "semi")
+
+
 def _winnow(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """A row per fingerprint, with its ``extensions``: the windows around it that chose it."""
     longest = max(min_lines, 2)

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shardwright.llm.line_dedup import find_repeated_runs, remove_repeated_runs
+from shardwright.llm.line_dedup import find_repeated_runs, remove_repeated_runs, uncut_texts
 from tests.llm.corpus import DOCS, numbered, plan_of
 
 
@@ -88,3 +88,12 @@ def test_a_run_names_its_original(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_runs(numbered(spark, [])).collect() == []
+
+
+def test_only_the_texts_that_rows_were_cut_from_are_given_as_uncut(spark):
+    originals = numbered(spark, ["a\nb\nc", "a\nb", "a\n", None, "gone", "same"])
+    docs = numbered(spark, ["a\nc", "a\nother", "", None, None, "same"])
+
+    found = uncut_texts(docs.union(docs), originals.withColumn("cut_id", F.lit(0)))
+
+    assert sorted(found.collect()) == [(0, "a\nb\nc"), (5, "same")]

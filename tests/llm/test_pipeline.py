@@ -22,15 +22,24 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     rng = random.Random(15)
     original, passage, item, own = (prose(rng, size) for size in (300, 60, 25, 40))
     kept = {0: original, 1: f"first\n{passage}", 2: None, 3: "", 4: prose(rng, 50_000)}
+    lines = [prose(rng, 40) for _ in range(30)]
+    kept[5], kept[6] = "\n".join(lines), "A short line that is too short to count as a run."
     planted = {
         10: original,
         11: f"{original} and more",
         12: f"{own}\n{passage}",
         13: f"{prose(rng, 50)} {item} {prose(rng, 50)}",
-        14: "you stupid, worthless idiot",  # An insult made up for the test.
+        14: "you stupid, worthless idiot",  # This insult and those below are made up for the test.
+        15: "\n".join(f"{line} too" if n % 3 else line for n, line in enumerate(lines)),
+        16: f"{kept[6]}\n{passage}",
+        17: item.rpartition(" ")[0],
+        18: f"{prose(rng, 30)} grobnik plonkart grobnick",
     }
+    labels = [(key, 1, int(key % 5 == 0)) for key in range(100, 200)]
+    for key, _, toxic in labels:
+        (planted if toxic else kept)[key] = prose(rng, 30) + " grobnik plonkart" * toxic
     documents = [(key, text, None, None, None) for key, text in (kept | planted).items()]
-    write_tables(spark, tmp_path, documents=documents, benchmark=[(0, item)])
+    write_tables(spark, tmp_path, documents=documents, labels=labels, benchmark=[(0, item)])
 
     tokenizer = Tokenizer.from_file(str(tokenizer_file(BYTE_TOKENIZER)))
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
