@@ -212,7 +212,8 @@ def encode_texts(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
 def decode_ids(rows: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """Add (or replace) ``decoded``, the text of each row's ``ids``, special tokens included.
 
-    Null lists, null ids and unknown ids give no text. Bytes that are not UTF-8 become U+FFFD.
+    Null lists, null ids and unknown ids give no text. Bytes that are not UTF-8 become U+FFFD. Long
+    lists are decoded whole, repeated rows stay repeated, and an empty table stays empty.
     """
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
     return with_computed(

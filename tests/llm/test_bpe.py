@@ -66,6 +66,7 @@ def test_broken_and_unknown_ids_decode_like_the_library(spark, ours, library):
 
 def test_an_empty_table_stays_empty(spark, ours):
     assert bpe.round_trip(numbered(spark, []), ours).collect() == []
+    assert bpe.decode_ids(spark.createDataFrame([], "ids array<int>"), ours).collect() == []
 
 
 def test_other_kinds_of_tokenizer_are_refused():

@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shardwright.llm import queries
+from tests.llm.test_secret_scan import CERTAIN, certain_spans
 from tests.model import group
 
 
@@ -111,14 +112,14 @@ def test_every_licence_line_is_recognised(spark, tables, texts):
     ]
 
 
-def test_secret_counts_and_digests_follow_from_the_spans(spark, tables, texts):
+def test_secret_counts_and_digests_are_those_of_a_plain_search(spark, tables, texts):
     rows = sorted(queries.secret_ownership(spark, tables).collect())
     assert [row.doc_id for row in rows] == list(texts) and any(row.n_live for row in rows)
     for row in rows:
-        base = re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans)
-        assert row.base_sha256 == sha256(",".join(base))
-        assert row.n_assign + row.n_access + row.n_hex == len(base)
-        assert row.n_access == texts[row.doc_id].count("AKIA")
+        spans = sorted(certain_spans(texts[row.doc_id]), key=lambda span: span[1])
+        base, kinds = [":".join(map(str, span)) for span in spans], [span[0] for span in spans]
+        assert row[1:5] == (*map(kinds.count, CERTAIN), sha256(",".join(base)))
+        assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == base
 
 
 def test_line_dedup_keeps_a_copy_of_every_line(spark, tables, texts):
