@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,9 @@ class BatchTable:
     Each attempt at a batch writes a folder of its own and then a marker file. Readers follow the
     markers, so they never see half a batch, and a replayed batch changes nothing. There must be
     one writer at a time.
+
+    Markers are filed by the digits of their numbers, a thousand to a folder, so finding the latest
+    takes a few short listings however old the table is.
     """
 
     def __init__(
@@ -41,20 +44,25 @@ class BatchTable:
         self._schema = StructType.fromDDL(f"{schema}, batch_id bigint")
         self._key = list(key)
 
-    def _commits(self, before: int | None = None) -> list[_Commit]:
-        """The batches that make up the table: the last snapshot and those after it."""
-        markers = self._markers.entries() if self._markers.exists() else []
-        commits = []
-        for name in sorted(marker.rel_path for marker in markers if not marker.is_folder):
-            number, kind, _ = name.split("-")
-            commit = _Commit(int(number), kind == "snapshot", name)
+    def _newest_first(self, parent: str = "") -> Iterator[_Commit]:
+        entries = self._markers.entries(parent, 0) if parent or self._markers.exists() else []
+        for is_folder, path in sorted(((e.is_folder, e.rel_path) for e in entries), reverse=True):
+            if is_folder:
+                yield from self._newest_first(path)
+            else:
+                number, kind, _ = (name := path.rpartition("/")[2]).split("-")
+                yield _Commit(int(number), kind == "snapshot", name)
+
+    def _commits(self, before: int | None = None) -> Iterator[_Commit]:
+        """The batches that make up the table, back to the last snapshot."""
+        for commit in self._newest_first():
             if before is None or commit.batch_id < before:
-                commits = [commit] if commit.is_snapshot else [*commits, commit]
-        return commits
+                yield commit
+                if commit.is_snapshot:
+                    return
 
     def next_batch_id(self) -> int:
-        commits = self._commits()
-        return commits[-1].batch_id + 1 if commits else 0
+        return next((commit.batch_id + 1 for commit in self._commits()), 0)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows with the ``batch_id`` that wrote them.
@@ -79,17 +87,16 @@ class BatchTable:
 
         Columns are matched by name: others are dropped, and missing ones are null.
         """
-        commits = self._commits()
-        if commits and commits[-1].batch_id >= batch_id:
+        if batch_id < self.next_batch_id():
             return False
         rows = rows.withColumn("batch_id", F.lit(batch_id)).to(self._schema)
         name = self._write(batch_id, "changes", rows)
-        if self._key and len(commits) >= BATCHES_PER_SNAPSHOT:
+        if self._key and len(list(self._commits())) >= BATCHES_PER_SNAPSHOT:
             changes = read_parquet(self._spark, self._schema, self._folder / name)
             whole = self.read().join(changes, self._key, "anti").unionByName(changes)
             name = self._write(batch_id, "snapshot", whole)
         with publishing(self._markers) as publisher:
-            publisher.put(name, b"")
+            publisher.put(f"{name[:3]}/{name[3:6]}/{name[6:9]}/{name}", b"")
         return True
 
     def _write(self, batch_id: int, kind: str, rows: DataFrame) -> str:

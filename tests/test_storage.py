@@ -113,3 +113,19 @@ def test_batches_apply_once_and_survive_snapshots(spark, output, monkeypatch):
     assert not table.apply(3, rows(0, "replayed"))
     assert_rows(table.read(), [(0, "a", 0), (1, "b", 1), (2, "c", 2), (3, "d", 3), (4, "d", 3)])
     assert_rows(table.read(before=2), [(0, "a", 0), (1, "b", 1), (2, "b", 1)])
+
+
+def test_an_old_table_lists_only_its_latest_markers(spark, output, monkeypatch):
+    table, entries, listed = batch_table.BatchTable(spark, output, "id bigint"), Folder.entries, []
+    for number in (0, 999, 1000, 2_000_000, 2_000_001):
+        table.apply(number, spark.range(number, number + 1, numPartitions=1))
+    assert_rows(table.read(before=2_000_001), [(n, n) for n in (0, 999, 1000, 2_000_000)])
+
+    def recording(*arguments):
+        listed.extend(found := list(entries(*arguments)))
+        return found
+
+    monkeypatch.setattr(Folder, "entries", recording)
+
+    assert table.next_batch_id() == 2_000_002
+    assert sum(not entry.is_folder for entry in listed) == 2
