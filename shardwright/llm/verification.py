@@ -70,7 +70,9 @@ def verified_links(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
     links, settled, sampled = spokes.drop("anchor"), spokes.select("anchor", ends).distinct(), 1
     while True:
         rest = materialize(_open_pairs(members, settled))
-        is_loose = (F.col("rows") > 1) & (F.col("columns") > 2 * sampled)
+        # Sampling starts for more than a block of open members, and goes on until few are left.
+        many_open = F.col("probing") > TILE_SHINGLES // _MOST_SPLITS
+        is_loose = (F.col("rows") * sampled > 1) & many_open & (F.col("columns") > 2 * sampled)
         shapes, n_loose = materialize_measured(_shapes(rest), F.count_if(is_loose))
         if not n_loose:
             return links.unionAll(forest(rest, shapes).drop("anchor"))
