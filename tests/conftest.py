@@ -23,6 +23,7 @@ def spark():
     settings = {
         "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.retainedExecutions": "20",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "Asia/Tokyo",
     }
