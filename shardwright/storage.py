@@ -346,6 +346,9 @@ class _LandingPublisher(_CopyingPublisher):
     That name follows from the file's own, so whoever writes the file next takes over what a killed
     run left there. It is used under a lock, which ends with its holder. An attempt that cannot get
     the lock lands under a new name in ``overflow``, a hidden folder that the run removes.
+
+    Where locks do not reach other machines, attempts share the file: they write equal bytes and
+    never cut it. One that finds it published by another fails, and leaves the name to its new user.
     """
 
     def __init__(self, output: Folder, staging: Folder, overflow: Folder):
@@ -368,6 +371,7 @@ class _LandingPublisher(_CopyingPublisher):
                 shutil.copyfileobj(source, file, _WRITE_BUFFER)
                 if stream:
                     stream.truncate()
+                    _require_at(stream, landing.encode())
             self._output.filesystem.move(landing, target)
 
 
@@ -379,33 +383,44 @@ def _create(folder: Folder, path: str) -> BinaryIO:
 
 @contextmanager
 def _locked(path: bytes) -> Iterator[BinaryIO | None]:
-    """Open or create a file for writing, without cutting it; None if another writer has it.
+    """Open or create a file for writing, without cutting it; None if it cannot be locked.
 
     The lock lasts for the block, even if the stream is closed earlier. An error in the block
     removes a file that was created here.
     """
-    is_new = not os.path.lexists(path)
-    with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as holder:
-        if not _take_lock(holder, path):
-            yield None
-            return
+    descriptor, is_new = _open_uncut(path)
+    with open(descriptor, "wb") as holder:
+        try:
+            fcntl.flock(holder, fcntl.LOCK_EX | fcntl.LOCK_NB)
+            # Its last holder may have published the file since it was opened.
+            _require_at(holder, path)
+            stream = open(os.dup(descriptor), "wb")
+        except OSError as error:
+            stream = None
+            if is_new and error.errno in _NO_LOCKS:
+                os.unlink(path)
         try:
-            yield open(os.dup(holder.fileno()), "wb")
+            yield stream
         except BaseException:
-            if is_new:
+            if is_new and stream:
                 with suppress(OSError):
+                    _require_at(holder, path)
                     os.unlink(path)
             raise
 
 
-def _take_lock(file: BinaryIO, path: bytes) -> bool:
-    """Where there are no locks, attempts share a file: they write equal bytes and never cut it."""
-    try:
-        fcntl.flock(file, fcntl.LOCK_EX | fcntl.LOCK_NB)
-        # Its last holder may have published the file since it was opened.
-        return os.path.samestat(os.fstat(file.fileno()), os.stat(path))
-    except OSError as error:
-        return error.errno in _NO_LOCKS
+def _open_uncut(path: bytes) -> tuple[int, bool]:
+    """A descriptor for writing to a file, and whether this call created it."""
+    while True:
+        with suppress(FileExistsError):
+            return os.open(path, os.O_WRONLY | os.O_CREAT | os.O_EXCL, 0o666), True
+        with suppress(FileNotFoundError):
+            return os.open(path, os.O_WRONLY | os.O_NOFOLLOW), False
+
+
+def _require_at(file: BinaryIO, path: bytes) -> None:
+    if not os.path.samestat(os.fstat(file.fileno()), os.stat(path)):
+        raise FileNotFoundError(f"{os.fsdecode(path)} now belongs to another attempt")
 
 
 @contextmanager

@@ -4,7 +4,9 @@ import errno
 import subprocess
 import sys
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyarrow import fs
@@ -116,6 +118,38 @@ def test_the_first_attempt_is_stopped_after_the_second_has_overtaken_it(
     assert read_tree(tmp_path) == {"a/b": WHOLE}
 
 
+@pytest.mark.parametrize("locks_reach_others", [True, False])
+def test_a_slow_attempt_does_not_publish_what_a_third_has_begun(
+    root, monkeypatch, locks_reach_others
+):
+    copy, has_begun, may_stop = storage.shutil.copyfileobj, Event(), Event()
+    if not locks_reach_others:
+        monkeypatch.setattr(storage.fcntl, "flock", lambda *_: None)
+
+    def stalled(source, target, size):
+        target.write(source.read(400))
+        target.flush()
+        has_begun.set()
+        may_stop.wait(10)
+        raise InterruptedError
+
+    def slow(source, target, size):
+        monkeypatch.setattr(storage.shutil, "copyfileobj", copy)
+        publisher.put("a/b", WHOLE)
+        monkeypatch.setattr(storage.shutil, "copyfileobj", stalled)
+        pool.submit(publisher.put, "a/b", WHOLE)
+        assert has_begun.wait(10)
+        copy(source, target, size)
+
+    with publishing(root) as publisher, ThreadPoolExecutor(1) as pool:
+        monkeypatch.setattr(storage.shutil, "copyfileobj", slow)
+        with suppress(FileNotFoundError):
+            publisher.put("a/b", WHOLE)
+        may_stop.set()
+
+    assert root.read("a/b") == WHOLE
+
+
 def test_a_stalled_process_is_passed_and_its_remains_are_taken_over(tmp_path, monkeypatch):
     monkeypatch.setattr("os.path.ismount", lambda path: True)
     command = [sys.executable, "-c", STALLED_WRITER, str(tmp_path)]
