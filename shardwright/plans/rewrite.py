@@ -77,10 +77,10 @@ def tag_shards(
     names = feat.constant_entries(extra_args)["name"]
     n_replaced = F.array_size(F.array_intersect("features.name", names)).alias("n_replaced")
     records = read_examples(shards, whole_files=True).select(
-        *FRAME_KEY, "outcome", "features", n_replaced
+        *FRAME_KEY, "outcome", "features", n_replaced, F.col("ends_file").alias("ends_shard")
     )
     tagged = examples.with_constant_features(records, extra_args)
-    report = Report.of("tag", write_arranged(_in_same_place(tagged), output))
+    report = Report.of("tag", write_arranged(_in_same_place(tagged), output).drop("ends_shard"))
     return JobResult(report.accepted, [report])
 
 

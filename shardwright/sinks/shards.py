@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from functools import partial
 from itertools import repeat
 
@@ -23,6 +24,7 @@ from shardwright.tasks import Batches, BatchStep, file_calls, map_steps, row_ste
 PLACE_COLUMNS = "pos bigint, shard_offset bigint, record_length bigint"
 
 _PAYLOADS = ("frame", "record", "features")
+_DIRECTIONS = ("shard", "shard_records", "ends_shard", "pos", "source")
 _HELD = "_held array<struct<draft: string, rel_path: string>>"
 _BYTES_IN_MEMORY = 16 << 20
 
@@ -33,7 +35,13 @@ def write_tfrecords(rows: DataFrame, output: Location) -> DataFrame:
     A row gives its record as a ready ``frame``, as ``record`` bytes, or as ``features`` to encode.
     If there is a ``source`` column, a manifest that lists it is published after each shard.
     """
-    return write_arranged(in_shard_order(rows), output)
+    # Each task gets one more row after all others, by which it knows that its input is whole.
+    tasks = task_count(rows.sparkSession)
+    closing = rows.sparkSession.range(tasks).selectExpr("int(id) AS _task", "true AS ends_shard")
+    both = _with_task(rows.drop("ends_shard")).unionByName(closing, allowMissingColumns=True)
+    dealt = both.repartitionById(tasks, "_task").drop("_task")
+    written = write_arranged(dealt.sortWithinPartitions(F.asc_nulls_last("shard"), "pos"), output)
+    return written.where("ends_shard IS NULL").drop("ends_shard")
 
 
 def write_manifests(rows: DataFrame, output: Location) -> DataFrame:
@@ -81,12 +89,14 @@ def merged_in_shard_order(
 
 
 def _dealt_by_shard(rows: DataFrame) -> DataFrame:
+    return _with_task(rows).repartitionById(task_count(rows.sparkSession), "_task")
+
+
+def _with_task(rows: DataFrame) -> DataFrame:
     """Shards with a ``shard_id`` go to the tasks in turn, which is more even than hashing names."""
-    tasks = task_count(rows.sparkSession)
     is_numbered = "shard_id" in rows.columns
     turn = F.hash(top_folder("shard")) + F.col("shard_id") if is_numbered else F.hash("shard")
-    placed = rows.withColumn("_task", F.pmod(turn, F.lit(tasks)).cast("int"))
-    return placed.repartitionById(tasks, "_task")
+    return rows.withColumn("_task", F.pmod(turn, F.lit(task_count(rows.sparkSession))).cast("int"))
 
 
 def write_arranged(rows: DataFrame, output: Location) -> DataFrame:
@@ -95,16 +105,18 @@ def write_arranged(rows: DataFrame, output: Location) -> DataFrame:
     Rows with a null record take no place. The result gives each written record's true ``pos``,
     its ``shard_offset`` and its ``record_length``.
 
-    If rows give their shard's planned count in ``shard_records``, a shard is published as soon as
-    it is full, and one with any other count fails the task. Otherwise a shard is published once the
-    next one has begun, and a task's last shard waits as a draft until the task has succeeded,
-    because the loss of its executor looks just like the end of its input.
+    To a task, the loss of its executor looks just like the end of its input. So rows should tell
+    where a shard ends: by its planned count in ``shard_records``, or by ``ends_shard`` on its last
+    row or on a later one without a record. It is then streamed to its place and published at that
+    row, and a shard with another count or without its end fails the task. Otherwise shards are
+    drafted, and a task's last one waits until the task has succeeded.
     """
     payload = next((name for name in _PAYLOADS if name in rows.columns), None)
     run = encode_examples if payload == "features" else map_steps
     call_each = file_calls(rows.sparkSession, Folder(output))
     with publishing(output, shared_folder(rows.sparkSession)) as publisher:
-        open_shard = partial(_OpenShard, publisher, has_manifest="source" in rows.columns)
+        has_manifest, has_end_mark = "source" in rows.columns, "ends_shard" in rows.columns
+        open_shard = partial(_OpenShard, publisher, has_manifest, has_end_mark, _BYTES_IN_MEMORY)
         write = partial(_write_shards, open_shard, payload is not None, call_each)
         step = BatchStep(write, f"{PLACE_COLUMNS}, {_HELD}", (*_PAYLOADS, "shard_records"))
         written, n_held = materialize_measured(run(rows, step), F.count("_held"))
@@ -119,23 +131,21 @@ def _write_shards(open_shard: Callable, has_records: bool, call_each: Callable,
     """Yield each row's place, and one more row with the drafts of a shard that is left open."""
     shard: _OpenShard | None = None
     for batch in batches:
-        frames = _frames(batch) if has_records else repeat(b"")
-        columns = [_values(batch, name) for name in ("shard", "shard_records", "pos", "source")]
+        names, *columns = (_values(batch, name) for name in _DIRECTIONS)
+        frames = _frames(batch) if has_records else [None if n is None else b"" for n in names]
         places, complete = [], []
-        for frame, name, planned, order, source in zip(frames, *columns):
-            if frame is None:
-                places.append((None, None, None))
-                continue
-            if shard is None or shard.name != name:
-                if shard and not shard.is_full:
+        for frame, name, planned, is_end, order, source in zip(frames, names, *columns):
+            if frame is not None and (shard is None or shard.name != name):
+                if shard and not shard.is_ended:
                     complete.append(shard)
                 shard = open_shard(name, planned)
-            places.append(shard.add(order, frame, source))
-            if shard.is_full:
+            places.append((None, None, None) if frame is None else shard.add(order, frame, source))
+            if shard and not shard.is_ended and (is_end or shard.is_full):
+                shard.is_ended = True
                 complete.append(shard)
         list(call_each(_publish, zip(complete)))
         yield batch, [*zip(*places), [None] * len(batch)]
-    if shard and not shard.is_full:
+    if shard and not shard.is_ended:
         yield batch[:1], [[None], [None], [None], [shard.close()]]
 
 
@@ -165,10 +175,21 @@ def _frames(batch: pa.RecordBatch) -> list[bytes | None]:
 class _OpenShard:
     """A shard being written. A small one stays in memory, and so can be uploaded in one request."""
 
-    def __init__(self, publisher: Publisher, name: str, planned: int | None, has_manifest: bool):
-        self.name = name
+    def __init__(
+        self,
+        publisher: Publisher,
+        has_manifest: bool,
+        has_end_mark: bool,
+        bytes_in_memory: int,
+        name: str,
+        planned: int | None,
+    ):
+        self.name, self.is_ended = name, False
         self._publisher = publisher
         self._planned = planned
+        self._has_known_end = has_end_mark or planned is not None
+        self._bytes_in_memory = bytes_in_memory
+        self._file: ExitStack | None = None
         self._sources: list[str | None] | None = [] if has_manifest else None
         self._draft, self._stream = None, io.BytesIO()
         self._count = self._size = 0
@@ -184,23 +205,32 @@ class _OpenShard:
             raise ValueError(f"places in shard {self.name!r} repeat or are out of order")
         if self.is_full:
             raise ValueError(f"shard {self.name!r} has more than {self._planned} planned records")
+        if self.is_ended:
+            raise ValueError(f"shard {self.name!r} goes on after its end")
         place = self._count, self._size, len(frame) - tfrecord.FRAMING_BYTES if frame else None
         self._count, self._size, self._last_order = self._count + 1, self._size + len(frame), order
         if self._sources is not None:
             self._sources.append(source)
-        if self._size > _BYTES_IN_MEMORY and self._draft is None:
-            so_far = self._stream.getvalue()
-            self._draft, self._stream = self._publisher.new_draft()
-            self._stream.write(so_far)
+        if self._size > self._bytes_in_memory and self._file is None:
+            self._leave_memory()
         self._stream.write(frame)
         return place
 
+    def _leave_memory(self) -> None:
+        so_far, self._file = self._stream.getvalue(), ExitStack()
+        if self._has_known_end:
+            stream = self._publisher.creating(self.name)
+        else:
+            self._draft, stream = self._publisher.new_draft()
+        self._stream = self._file.enter_context(stream)
+        self._stream.write(so_far)
+
     def _require_whole(self) -> None:
         if self._planned not in (None, self._count):
             raise ValueError(f"shard {self.name!r} has {self._count} of {self._planned} records")
 
     def _files_in_memory(self) -> Iterator[tuple[str, bytes]]:
-        if self._draft is None and self._size:
+        if self._file is None and self._size:
             yield self.name, self._stream.getvalue()
         if self._sources is not None:
             yield manifest.path_for(self.name), manifest.render(self.name, self._sources)
@@ -208,8 +238,9 @@ class _OpenShard:
     def publish(self) -> None:
         """Publish the shard, and then its manifest."""
         self._require_whole()
+        if self._file is not None:
+            self._file.close()
         if self._draft is not None:
-            self._stream.close()
             self._publisher.publish(self._draft, self.name)
         for rel_path, content in self._files_in_memory():
             self._publisher.put(rel_path, content)
@@ -217,8 +248,10 @@ class _OpenShard:
     def close(self) -> list[tuple[str, str]]:
         """Leave both as drafts, and return these with their paths in the order to publish them."""
         self._require_whole()
+        if self._has_known_end:
+            raise EOFError(f"the rows of shard {self.name!r} broke off before its end")
         drafts = [(self._publisher.draft_of(data), path) for path, data in self._files_in_memory()]
         if self._draft is not None:
-            self._stream.close()
+            self._file.close()
             drafts.insert(0, (self._draft, self.name))
         return drafts

@@ -61,35 +61,43 @@ def read_frames(
     adds ``features`` (only ``names``, if given) and ``n_features``, null unless it is an Example.
 
     The frames of a repeated file may repeat, for :meth:`FileTree.once` to drop later. With
-    ``whole_files`` each file comes once instead, with its frames in one task and in order.
+    ``whole_files`` each file comes once instead, with its frames in one task and in order, and
+    ``ends_file`` marks its last row.
     """
     returns = "record_idx bigint, byte_offset bigint, status string, record_length bigint"
     returns += ", checksum bigint" + ", frame binary" * keep_bytes + f", {DECODED_COLUMNS}" * decode
+    returns += ", _span bigint" * whole_files
 
     def split(batches: Batches):
         for batch in batches:
-            places, *position, frames = _split(values_of(batch["content"]), first_only)
+            places, *position, spans, frames = _split(values_of(batch["content"]), first_only)
             columns = [*position, [frame and len(frame) - FRAMING_BYTES for frame in frames]]
             columns.append([frame and tfrecord.checksum_of(frame) for frame in frames])
             if keep_bytes:
                 columns.append(frames)
             if decode:
                 columns += zip(*(example.decode(tfrecord.record_of(f), names) for f in frames))
+            if whole_files:
+                columns.append(spans)
             yield batch.drop_columns("content").take(places), columns
 
     step = BatchStep(split, returns, drop=["content"])
-    if not isinstance(tree, FolderTree):
+    if isinstance(tree, FolderTree):
+        in_file = {
+            "record_idx": F.expr("_first_idx + record_idx"),
+            "byte_offset": F.expr("_start + byte_offset"),
+            "file_bytes": F.expr("if(status = 'no_content', NULL, size_bytes)"),
+        }
+        frames = map_pieces(tree, step, first_only, whole_files)
+        frames = frames.withColumns(in_file).drop("_first_idx", "_start", "_length")
+    else:
         files = tree.once(tree.read(), "rel_path") if whole_files else tree.read()
         files = files.withColumn("file_bytes", F.expr("bigint(octet_length(content))"))
-        return map_steps(files, step, thin_by="rel_path")
-
-    frames = map_pieces(tree, step, first_only, whole_files)
-    in_file = {
-        "record_idx": F.expr("_first_idx + record_idx"),
-        "byte_offset": F.expr("_start + byte_offset"),
-        "file_bytes": F.expr("if(status = 'no_content', NULL, size_bytes)"),
-    }
-    return frames.withColumns(in_file).drop("_first_idx", "_start", "_length")
+        frames = map_steps(files, step, thin_by="rel_path")
+    if not whole_files:
+        return frames
+    goes_on = "status IN ('intact', 'bad_data') AND byte_offset + _span < file_bytes"
+    return frames.withColumn("ends_file", ~F.expr(goes_on)).drop("_span")
 
 
 def read_examples(tree: FileTree, names: Collection[str] | None = None, **options) -> DataFrame:
@@ -101,24 +109,26 @@ def read_examples(tree: FileTree, names: Collection[str] | None = None, **option
 
 
 def _split(contents: list[bytes | None], first_only: bool) -> list[list]:
-    """Columns for the frames of a batch: file, index, offset, status, and the bytes if intact."""
+    """Columns for a batch's frames: file, index, offset, status, size, and bytes if intact."""
     found = []
     for place, content in enumerate(contents):
         if not content:
-            found.append((place, None, None, "no_content" if content is None else "empty", None))
+            status = "no_content" if content is None else "empty"
+            found.append((place, None, None, status, None, None))
             continue
         view = memoryview(content)
         spans = islice(tfrecord.walk_bytes(content), 1 if first_only else None)
         for index, (start, end, damage) in enumerate(spans):
-            found.append((place, index, start, damage, None if damage else view[start:end]))
-    places, indexes, offsets, statuses, frames = map(list, zip(*found))
+            frame = None if damage else view[start:end]
+            found.append((place, index, start, damage, end - start, frame))
+    places, indexes, offsets, statuses, sizes, frames = map(list, zip(*found))
     whole = [row for row, frame in enumerate(frames) if frame]
     for row, is_intact in zip(whole, tfrecord.verify([frames[row] for row in whole])):
         if is_intact:
             statuses[row] = tfrecord.INTACT
         else:
             statuses[row], frames[row] = tfrecord.BAD_DATA, None
-    return [places, indexes, offsets, statuses, frames]
+    return [places, indexes, offsets, statuses, sizes, frames]
 
 
 def fetch_frames(

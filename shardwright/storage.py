@@ -6,6 +6,7 @@ reach individual files through Arrow file systems instead.
 
 from __future__ import annotations
 
+import ctypes
 import errno
 import fcntl
 import io
@@ -36,7 +37,9 @@ _NO_LOCKS = (errno.ENOLCK, errno.ENOSYS, errno.EOPNOTSUPP)
 Connector = Callable[[str], tuple[fs.FileSystem, str]]
 
 # Arrow completes an upload when its stream is collected, so those that broke off are held on to.
+# The extra reference keeps them even when the interpreter shuts down.
 _unfinished_uploads: set[BinaryIO] = set()
+ctypes.pythonapi.Py_IncRef(ctypes.py_object(_unfinished_uploads))
 
 
 def _is_plain(rel_path: str) -> bool:
@@ -272,12 +275,31 @@ class Publisher:
         return name
 
     def put(self, rel_path: str, content: bytes) -> None:
-        """Publish a file whose bytes are all at hand. An object store needs no draft for that."""
+        """Publish a file whose bytes are all at hand."""
+        self._copy_in(io.BytesIO(content), rel_path)
+
+    @contextmanager
+    def creating(self, rel_path: str) -> Iterator[BinaryIO]:
+        """A stream of any length, which appears as ``rel_path`` if the block ends without error.
+
+        An object store needs no draft for that, since an upload is invisible until it is completed.
+        """
+        target = self._target(rel_path)
         if self._output.is_object_store:
-            with _create(self._output, self._target(rel_path)) as stream:
-                stream.write(content)
+            upload = _create(self._output, target)
+            _unfinished_uploads.add(upload)
+            yield upload
+            upload.close()
+            _unfinished_uploads.remove(upload)
         else:
-            self.publish(self.draft_of(content), rel_path)
+            draft, stream = self.new_draft()
+            with stream:
+                yield stream
+            self._move(self._staging.path(draft), target)
+
+    def _copy_in(self, source: BinaryIO, rel_path: str) -> None:
+        with self.creating(rel_path) as stream:
+            shutil.copyfileobj(source, stream, _WRITE_BUFFER)
 
     def new_draft(self) -> tuple[str, BinaryIO]:
         """The name and open stream of a file that stays out of sight until it is published."""
@@ -322,23 +344,13 @@ class _MountedPublisher(Publisher):
 
 
 class _CopyingPublisher(Publisher):
-    """For drafts that cannot be moved into the output. An object appears when its upload ends."""
-
-    def put(self, rel_path: str, content: bytes) -> None:
-        self._copy_in(io.BytesIO(content), rel_path)
+    """For drafts that cannot be moved into the output."""
 
     def publish(self, draft: str, rel_path: str) -> None:
         with self._staging.filesystem.open_input_file(self._staging.path(draft)) as source:
             self._copy_in(source, rel_path)
         self._staging.filesystem.delete_file(self._staging.path(draft))
 
-    def _copy_in(self, source: BinaryIO, rel_path: str) -> None:
-        upload = _create(self._output, self._target(rel_path))
-        _unfinished_uploads.add(upload)
-        shutil.copyfileobj(source, upload, _WRITE_BUFFER)
-        _unfinished_uploads.remove(upload)
-        upload.close()
-
 
 class _LandingPublisher(_CopyingPublisher):
     """For a mount point or the like, where a file is copied in under a hidden name and renamed.
@@ -358,7 +370,8 @@ class _LandingPublisher(_CopyingPublisher):
     def __reduce__(self):
         return type(self), (self._output, self._staging, self._overflow)
 
-    def _copy_in(self, source: BinaryIO, rel_path: str) -> None:
+    @contextmanager
+    def creating(self, rel_path: str) -> Iterator[BinaryIO]:
         target = self._target(rel_path)
         folder = posixpath.dirname(target)
         self._output.filesystem.create_dir(folder)
@@ -368,7 +381,7 @@ class _LandingPublisher(_CopyingPublisher):
                 self._output.filesystem.create_dir(self._overflow.path())
                 landing = self._overflow.path(f"{uuid.uuid4().hex}.part")
             with stream or _create(self._output, landing) as file:
-                shutil.copyfileobj(source, file, _WRITE_BUFFER)
+                yield file
                 if stream:
                     stream.truncate()
                     _require_at(stream, landing.encode())
@@ -428,8 +441,8 @@ def publishing(output: Location, shared: Folder | None = None) -> Iterator[Publi
     """Provide a :class:`Publisher` with a new staging folder, which is removed afterwards.
 
     That folder never lies inside the output, so a killed run leaves no drafts there. It is made
-    beside the output or, for a bucket or mount point, in ``shared``. Callers that only ``put`` can
-    leave that out.
+    beside the output or, for a bucket or mount point, in ``shared``. Callers that make no drafts of
+    their own can leave that out.
     """
     folder, name = Folder(output), f".staging-{uuid.uuid4().hex}"
     folder.filesystem.create_dir(folder.path())

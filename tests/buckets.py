@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 from pathlib import Path
 
 from pyarrow import fs
@@ -10,12 +11,27 @@ from shardwright.storage import Folder
 
 
 def in_bucket(uri: str, store: Path) -> Folder:
-    """A location in a store that is kept below ``store``, has no folders and moves by copying."""
+    """A location in a store that is kept below ``store``, has no folders and moves by copying.
+
+    As with Arrow's clients, an object appears when its upload is closed or collected.
+    """
+
+    class Upload(io.BufferedIOBase):
+        def __init__(self, file: Path):
+            self._file, self._content = file, bytearray()
+
+        def write(self, data):
+            self._content += data
+
+        def close(self):
+            if not self.closed:
+                self._file.parent.mkdir(parents=True, exist_ok=True)
+                self._file.write_bytes(self._content)
+            super().close()
 
     class Bucket(fs.SubTreeFileSystem):
         def open_output_stream(self, path, *options):
-            self.create_dir(path.rpartition("/")[0])
-            return super().open_output_stream(path, *options)
+            return Upload(Path(store, path))
 
         def move(self, source, target):
             self.create_dir(target.rpartition("/")[0])

@@ -101,7 +101,7 @@ def test_planned_shards_reach_a_bucket_without_any_draft(
     assert sum(counts) == written.count() and min(counts) < max(counts) == 4
 
 
-def test_a_large_shard_is_drafted_outside_the_bucket(spark, tmp_path, killed):
+def test_half_of_a_large_shard_never_shows_in_the_bucket(spark, tmp_path, killed):
     output = in_bucket("gs://bucket/out", tmp_path)
     rows = spark.range(3, numPartitions=1).selectExpr(
         "'a' AS shard", "3L AS shard_records", "id AS pos", "binary(repeat(id, 17 << 20)) AS frame"

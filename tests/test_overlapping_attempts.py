@@ -36,6 +36,19 @@ with storage.publishing(sys.argv[1]) as publisher:
     publisher.put("a/b", b"other bytes " * 1000)
 """
 
+FAILING_UPLOADER = """
+import sys
+from shardwright.storage import publishing
+from tests.buckets import in_bucket
+
+bucket = in_bucket("gs://bucket", sys.argv[1])
+with publishing(bucket / "out", bucket / "scratch") as publisher:
+    publisher.put("old", b"whole")
+    with publisher.creating("old") as stream:
+        stream.write(b"cut")
+        sys.exit(3)
+"""
+
 
 @pytest.fixture(params=["mount point", "no locks", "server root"])
 def root(request, tmp_path, monkeypatch) -> Folder:
@@ -206,3 +219,11 @@ def test_an_upload_that_breaks_off_is_never_completed(tmp_path, monkeypatch):
             publisher.put("a/b", WHOLE)
 
     assert [upload.closed for upload in storage._unfinished_uploads] == [False]
+
+
+def test_not_even_the_end_of_the_process_completes_a_broken_upload(tmp_path):
+    command = [sys.executable, "-c", FAILING_UPLOADER, str(tmp_path)]
+
+    ended = subprocess.run(command, cwd=Path(storage.__file__).parents[1], check=False)
+
+    assert (ended.returncode, read_tree(tmp_path)) == (3, {"bucket/out/old": b"whole"})
