@@ -6,14 +6,15 @@ in further blocks of columns, each keyed by the node at which the block before i
 named by a running sum of block hashes, so no block waits for another and one pass serves any depth.
 
 Sums over subtrees need no recursion either. Every node is charged to its smallest member, and a
-second ROLLUP adds up what the members of each prefix were charged. Texts are not shuffled.
+second ROLLUP adds up what the members of each prefix were charged. Only nodes with several members
+need these sums, since below any other lies a plain chain. Texts are not shuffled.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardwright.llm.batches import text_or_empty
@@ -27,6 +28,9 @@ from shardwright.operators.numbering import (
 )
 from shardwright.scratch import materialize, materialize_measured
 
+# A conversation with more turns than this is numbered by several tasks.
+TURNS_PER_TASK = 1000
+
 # Two independent 64-bit hashes make a false match unlikely even among trillions of nodes.
 _LANES = ("hash_a", "hash_b")
 _MAX_BLOCK_TURNS = 32
@@ -79,50 +83,85 @@ def build_prefix_trie(
         .dropna(subset="conv_id")
         .withColumn("turn_id", F.struct(*hashes, F.length("text").cast("long").alias("chars")))
     )
-    blocks = _keyed_by_prior_node(_blocks(turns, conversations, columns), columns)
-    path = F.array_compact(F.array(*columns))
-    end = F.max_by(F.struct(_node_id(path), _chars(path).alias("chars")), "prior.block")
-    ends = materialize(blocks.groupBy("conv_id").agg(end.alias("end")).select("conv_id", "end.*"))
+    unwieldy, size = _long_or_tied(turns)
+    ordinary = lookup(_turn_ids(turns, conversations), unwieldy, ["conv_id"], "anti", size)
+    blocks = _keyed_by_prior_node(_blocks(_numbered_whole(ordinary), columns), columns)
+    if size:
+        numbered = _numbered_in_stretches(lookup(turns, unwieldy, ["conv_id"], "inner", size))
+        others, stretch = materialize(_blocks(numbered, columns)), F.floor(F.sqrt("block"))
+        blocks = blocks.union(_keyed_by_prior_node(others, columns, stretch))
+    blocks = materialize(blocks)
 
+    path = F.array_compact(F.array(*columns))
+    last_blocks = blocks.where((F.col("prior.block") + 1) * block_turns >= F.col("n_turns"))
+    ends = last_blocks.select("conv_id", _node_id(path), _chars(path).alias("chars"))
     nodes = _nodes(blocks, columns)
-    whole = nodes.join(_subtree_sums(blocks, columns, nodes, ends), "node_id").drop("chars")
-    inner = nodes.where("n_children > 0")
-    parents = inner.selectExpr("node_id AS parent_id", "conv_id AS parent_conv_id")
-    linked = spread_join(whole, parents, "parent_id", inner.select("node_id", "n_children"), "left")
-    return PrefixTrie(linked, ends.drop("chars"), turns)
+    n_blocks = unwieldy.select("conv_id", whole_quotient("n_turns", block_turns))
+    charged = spread_join(blocks, _charges(nodes, ends), "conv_id", n_blocks)
+    whole = _completed(nodes, _shared_nodes(charged, columns, nodes))
+    return PrefixTrie(whole, ends.drop("chars"), turns)
+
+
+def _long_or_tied(turns: DataFrame) -> tuple[DataFrame, int]:
+    """``n_turns`` of each ``conv_id`` that is long or repeats a turn number; and their bytes."""
+    sizes = turns.groupBy("conv_id").agg(
+        F.count("*").alias("n_turns"), F.count_distinct(F.struct("turn")).alias("n_numbers")
+    )
+    found = sizes.where(f"n_turns > least(n_numbers, {TURNS_PER_TASK})").drop("n_numbers")
+    return materialize_measured(found, total_bytes(found))
 
 
-def _numbered(turns: DataFrame) -> DataFrame:
+def _turn_ids(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """The turns without their texts, and a row without ``turn_id`` per listed conversation."""
+    narrow = turns.select("conv_id", "turn", "turn_id")
+    if conversations is None:
+        return narrow
+    listed = conversations.select("conv_id").dropna().distinct()
+    return narrow.unionByName(listed, allowMissingColumns=True)
+
+
+def _numbered_whole(turn_ids: DataFrame) -> DataFrame:
+    """Add ``position`` and ``n_turns``. The one shuffle also serves the blocks and their keys."""
+    in_order = Window.partitionBy("conv_id").orderBy("turn", F.isnotnull("turn_id"))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    count = F.count("turn_id")
+    return turn_ids.withColumns({"position": count.over(before), "n_turns": count.over(whole)})
+
+
+def _numbered_in_stretches(turns: DataFrame) -> DataFrame:
     """Each ``turn_id`` with its ``position``. Only texts that must break a tie are sorted."""
     slot = F.xxhash64("conv_id", "turn").alias("slot")
     shared = turns.groupBy(slot).count().where("count > 1")
     shared, size = materialize_measured(shared, total_bytes(shared))
     marked = lookup(turns.select("*", slot), shared, ["slot"], "left", size)
     tie = F.when(F.isnotnull("count"), F.struct("role", "text")).alias("tie")
-    narrow = marked.select("conv_id", "turn", tie, "turn_id")
+    narrow = marked.select("conv_id", "n_turns", "turn", tie, "turn_id")
     return number_rows(materialize(narrow), "position", ["turn", "tie"], ["conv_id"])
 
 
-def _blocks(turns: DataFrame, conversations: DataFrame | None, columns: list[str]) -> DataFrame:
+def _blocks(numbered: DataFrame, columns: list[str]) -> DataFrame:
     """A row per ``conv_id`` and ``block``, with turn ids in ``columns`` and nulls after its end."""
     place = (F.col("position") % len(columns)).cast("int")
     block = whole_quotient("position", len(columns)).alias("block")
-    cells = _numbered(turns).select("conv_id", block, F.struct(place, "turn_id").alias("cell"))
-    if conversations is not None:
-        listed = conversations.select("conv_id").dropna()
-        cells = cells.unionByName(listed.withColumn("block", F.lit(0)), allowMissingColumns=True)
-    by_place = F.map_from_entries(F.collect_list("cell")).alias("by_place")
+    cell = F.when(F.isnotnull("turn_id"), F.struct(place, "turn_id"))
+    by_place = F.map_from_entries(F.collect_list(cell)).alias("by_place")
     spread_out = (F.col("by_place")[place].alias(name) for place, name in enumerate(columns))
-    rows = cells.groupBy("conv_id", "block").agg(by_place)
-    return materialize(rows.select("conv_id", "block", *spread_out))
+    rows = numbered.groupBy("conv_id", "n_turns", block).agg(by_place)
+    return rows.select("conv_id", "n_turns", "block", *spread_out)
+
 
+def _keyed_by_prior_node(
+    blocks: DataFrame, columns: list[str], stretch: Column | None = None
+) -> DataFrame:
+    """Add ``prior``: the block's number, and the hashes and characters of all blocks before it.
 
-def _keyed_by_prior_node(blocks: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``prior``: the block's number, and the hashes and characters of all blocks before it."""
+    Without a ``stretch`` to cut them by, the blocks of one conversation are summed in one task.
+    """
     path, block = F.array_compact(F.array(*columns)), F.col("block")
     amounts = {lane: _term(lane, block, path) for lane in _LANES} | {"chars": _own_chars(path)}
-    summed = running_totals(blocks, amounts, ["block"], ["conv_id"], F.floor(F.sqrt(block)))
-    return materialize(summed.select("conv_id", F.struct(block, *amounts).alias("prior"), *columns))
+    summed = running_totals(blocks, amounts, ["block"], ["conv_id"], stretch)
+    return summed.select("conv_id", "n_turns", F.struct(block, *amounts).alias("prior"), *columns)
 
 
 def _term(lane: str, block: Column, path: Column) -> Column:
@@ -149,62 +188,87 @@ def _chars(path: Column) -> Column:
 def _by_prefix(blocks: DataFrame, columns: list[str], aggregates: str) -> DataFrame:
     """A row per node: its ``prior`` node, the ``path`` from there, its ``depth`` and aggregates.
 
-    Groups that end in an empty column are no nodes, and the empty path is one only at the root.
+    Its smallest member ``conv_id`` and ``n_convs`` always come with them. Groups that end in an
+    empty column are no nodes, and the empty path is one only at the root.
     """
     turns = ", ".join(columns)
     return blocks.sparkSession.sql(
         f"""
-        SELECT * EXCEPT (n_grouped), prior.block * {len(columns)} + n_grouped AS depth
-        FROM (SELECT prior, array_compact(array({turns})) AS path, {aggregates},
+        SELECT * EXCEPT (cells, n_grouped), slice(cells, 1, n_grouped) AS path,
+               prior.block * {len(columns)} + n_grouped AS depth
+        FROM (SELECT prior, array({turns}) AS cells, {aggregates},
+                     min(conv_id) AS conv_id, count(*) AS n_convs,
                      {len(columns)} - bit_count(grouping_id()) AS n_grouped
               FROM {{blocks}}
               GROUP BY prior, ROLLUP({turns}))
-        WHERE n_grouped = size(path) AND (n_grouped > 0 OR prior.block = 0)
+        WHERE if(n_grouped = 0, prior.block = 0, get(cells, n_grouped - 1) IS NOT NULL)
         """,
         blocks=blocks,
     )
 
 
 def _nodes(blocks: DataFrame, columns: list[str]) -> DataFrame:
-    """The nodes with their members, their children and the ``chars`` of their last turns."""
-    last = F.try_element_at("path", F.lit(-1))
-    nodes = materialize(
-        _by_prefix(blocks, columns, "min(conv_id) AS conv_id, count(*) AS n_convs").select(
+    """The nodes with their members. One ``is_leaf`` if none of these goes on."""
+    return materialize(
+        _by_prefix(blocks, columns, "max(n_turns) AS longest").select(
             _node_id(F.col("path")),
             F.when(F.col("depth") > 0, _node_id(_parent_path())).alias("parent_id"),
             "depth",
-            last.alias("turn_id"),
-            F.coalesce(last["chars"], F.lit(0)).alias("chars"),
+            F.try_element_at("path", F.lit(-1)).alias("turn_id"),
             "conv_id",
             "n_convs",
+            F.expr("longest = depth AS is_leaf"),
         )
     )
-    children = nodes.groupBy(F.col("parent_id").alias("node_id")).count()
-    counted = nodes.join(children, "node_id", "left")
-    return materialize(counted.select(*nodes.columns, F.zeroifnull("count").alias("n_children")))
 
 
 def _parent_path() -> Column:
     return F.slice("path", 1, F.greatest(F.size("path") - 1, F.lit(0)))
 
 
-def _subtree_sums(
-    blocks: DataFrame, columns: list[str], nodes: DataFrame, ends: DataFrame
-) -> DataFrame:
-    """``n_leaves`` and ``saved_chars`` of each ``node_id``.
+def _charges(nodes: DataFrame, ends: DataFrame) -> DataFrame:
+    """Per ``conv_id``, the ``leaves`` that it is the smallest member of, and what it ``repeats``.
 
-    A conversation is the smallest member from some depth on, and ``repeats`` the characters before
-    that. Below a node, each member but the smallest saves what it repeats, less the characters
-    above the node. The smallest member is also the one that repeats least.
+    A conversation is the smallest member from some depth on, and repeats the characters before it.
     """
-    charged = nodes.groupBy("conv_id").agg(
-        F.sum("chars").alias("own_chars"), F.count_if(F.col("n_children") == 0).alias("leaves")
+    own = nodes.selectExpr("conv_id", "-turn_id.chars AS chars", "is_leaf")
+    both = own.unionByName(ends.select("conv_id", "chars"), allowMissingColumns=True)
+    return both.groupBy("conv_id").agg(
+        F.sum("chars").alias("repeats"), F.count_if("is_leaf").alias("leaves")
     )
-    facts = ends.join(charged, "conv_id", "left").selectExpr(
-        "conv_id", "chars - zeroifnull(own_chars) AS repeats", "zeroifnull(leaves) AS leaves"
+
+
+def _shared_nodes(charged: DataFrame, columns: list[str], nodes: DataFrame) -> DataFrame:
+    """``n_children``, ``n_leaves`` and ``saved_chars`` of the nodes with several members.
+
+    Below a node, each member but the smallest saves what it repeats, less the characters above the
+    node. The smallest member is also the one that repeats least.
+    """
+    sums = "sum(leaves) AS n_leaves, sum(repeats) - min(repeats) AS repeats"
+    saved = F.col("repeats") - (F.col("n_convs") - 1) * _chars(_parent_path())
+    children = nodes.groupBy(F.col("parent_id").alias("node_id")).count()
+    return materialize(
+        _by_prefix(charged, columns, sums)
+        .where("n_convs > 1")
+        .select(_node_id(F.col("path")), "conv_id", "n_leaves", saved.alias("saved_chars"))
+        .join(children, "node_id", "left")
+        .withColumn("n_children", F.zeroifnull("count"))
+        .drop("count")
     )
-    sums = "sum(leaves) AS n_leaves, sum(repeats) - min(repeats) AS repeats, count(*) - 1 AS others"
-    saved = F.col("repeats") - F.col("others") * _chars(_parent_path())
-    return _by_prefix(spread_join(blocks, facts, "conv_id"), columns, sums).select(
-        _node_id(F.col("path")), "n_leaves", saved.alias("saved_chars")
+
+
+def _completed(nodes: DataFrame, shared: DataFrame) -> DataFrame:
+    """Give all nodes their figures. One with a single member is a link in that member's chain."""
+    parents = shared.selectExpr("node_id AS parent_id", "conv_id AS parent_conv_id")
+    linked = spread_join(nodes, parents, "parent_id", shared["node_id", "n_children"], "left")
+    in_chain = {
+        "parent_conv_id": F.when(F.col("depth") > 0, F.col("conv_id")),
+        "n_children": (~F.col("is_leaf")).cast("long"),
+        "n_leaves": F.lit(1),
+        "saved_chars": F.lit(0),
+    }
+    return (
+        linked.join(shared.drop("conv_id"), "node_id", "left")
+        .withColumns({name: F.coalesce(name, value) for name, value in in_chain.items()})
+        .drop("is_leaf")
     )

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from shardwright.llm import prefix_trie
 from shardwright.llm.digests import joined_sha256
 from shardwright.llm.prefix_trie import build_prefix_trie
 from shardwright.session import session_defaults
@@ -27,8 +28,11 @@ def assert_trie(trie, chats):
     assert_rows(found, [node + (prefix[-1] if prefix else (None, None)) for prefix, node in nodes])
 
 
-@pytest.mark.parametrize("block_turns", [1, 3, 8])
-def test_the_trie_matches_brute_force_at_any_block_width(spark, hot_keys, block_turns):
+@pytest.mark.parametrize(("block_turns", "per_task"), [(1, 1000), (3, 1000), (8, 1000), (3, 6)])
+def test_the_trie_matches_brute_force_at_any_block_width(
+    spark, monkeypatch, hot_keys, block_turns, per_task
+):
+    monkeypatch.setattr(prefix_trie, "TURNS_PER_TASK", per_task)
     rng = random.Random(18)
     choices = [("user", "hi"), ("assistant", "hi"), ("assistant", "é😀!"), ("us", "erhi")]
     chats = [rng.choices(choices, k=70)]
@@ -64,7 +68,17 @@ def test_odd_rows_and_clashing_columns(spark, written_plans):
     assert "spark_grouping_id" in plans and "Python" not in plans and "Arrow" not in plans
 
 
-@pytest.mark.parametrize("keys", [[], [5, 3]])
+def test_ordinary_conversations_reach_their_blocks_in_one_shuffle(spark, written_plans):
+    rows = [(key, n or None, "user", f"{key // 2} {n}") for key in range(5) for n in range(8 + key)]
+
+    trie = build_prefix_trie(spark.createDataFrame(rows, TURNS))
+
+    assert_trie(trie, in_order(rows))
+    (blocks,) = [plan for plan in written_plans if "collect_list" in plan]
+    assert blocks.count("hashpartitioning") == 1 and "rangepartitioning" not in str(written_plans)
+
+
+@pytest.mark.parametrize("keys", [[], [4], [5, 3]])
 def test_without_turns_there_is_at_most_a_root(spark, keys):
     listed = spark.createDataFrame([(key,) for key in keys], "conv_id long")
 
