@@ -73,6 +73,14 @@ def lookup(
     return salted_join(rows, table, on, how, max_repeats)
 
 
+def row_salt(rows: DataFrame, salts: Column) -> Column:
+    """A number below ``salts`` for each row, which also parts identical rows of different tasks.
+
+    It does not depend on the order inside a partition, so a retried task deals the same salts.
+    """
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -111,6 +119,6 @@ def salted_join(
         return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
     same_types = {name: table[name].cast(rows.schema[name].dataType) for name in on}
-    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    dealt = salted(rows, row_salt(rows, salts))
     copied = salted(table.withColumns(same_types), F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -64,3 +64,18 @@ def test_a_table_too_large_to_broadcast_is_joined_by_salting(spark, skewed, monk
     joined.explain()
     assert "SortMergeJoin" in capsys.readouterr().out
     assert largest_share(joined) < 0.4
+
+
+def test_copies_of_one_row_are_split_and_dealt_alike_in_any_order(spark, separate_tasks):
+    rows = spark.range(30_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    table = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
+
+    placed = joins.salted_join(rows, table, ["key"]).select("*", F.spark_partition_id()).collect()
+
+    assert sorted(row[:2] for row in placed) == sorted(rows.join(table, "key", "left").collect())
+    assert len({task for key, _, task in placed if key == 0}) > 1
+    first, retried = (
+        sorted(each.select("key", joins.row_salt(each, F.lit(4))).collect())
+        for each in (rows, rows.sortWithinPartitions(F.desc("key")))
+    )
+    assert first == retried
