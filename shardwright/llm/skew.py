@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shardwright.operators.joins import row_salt
 from shardwright.session import task_count
 
 # A key is split into parts of this many rows or, if that is more, of this share of a task's rows.
@@ -25,9 +26,7 @@ def spread_join(
     parts = F.ceil(F.col("_rows") / F.greatest(share, F.lit(ROWS_PER_SALT))).alias("_salts")
     hot = F.broadcast(sizes.select(key, parts).where("_salts > 1"))
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*rows.columns), salts)
-    )
+    dealt = rows.join(hot, key, "left").withColumn("_salt", row_salt(rows, salts))
     copied = table.join(hot, key, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )

@@ -1,13 +1,15 @@
 """A salted join gives the rows of a plain one, without sending a hot key to one task."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from shardwright.llm.skew import spread_join
 from shardwright.session import session_defaults
 
 
-def test_a_key_with_a_third_of_the_rows_is_split(spark, separate_tasks):
-    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+@pytest.mark.parametrize("content", ["id", "if(id % 3 = 0, 0, id)"], ids=["distinct", "identical"])
+def test_a_key_with_a_third_of_the_rows_is_split(spark, separate_tasks, content):
+    rows = spark.range(30_000).selectExpr(f"{content} AS content", "if(id % 3 = 0, 0, id) AS key")
     table = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
 
     joined = spread_join(rows, table, "key", how="left")
