@@ -90,24 +90,26 @@ class PackedSequences:
         rows = self.sequences.select("sequence_id", "ids", F.inline("pieces"))
         return with_computed(rows, own, widen, "ids binary")
 
-    def padded(self, pad_id: int) -> DataFrame:
+    def padded(self, pad_id: int, except_powers_of_two: bool = False) -> DataFrame:
         """What a trainer takes: ``input_ids``, and ``positions`` that start anew with each piece.
 
-        Both have the full length. ``n_tokens`` tells where the padding begins.
+        Both have the full length, and ``n_tokens`` tells where the padding begins. For trainers
+        that batch by length, ``except_powers_of_two`` leaves sequences of such a length unpadded.
         """
-        id_type, length = self.id_type, self.length
+        id_type = self.id_type
 
-        def fill(stored: pa.Array) -> list:
-            filled = np.full((len(stored), length), pad_id, np.int32)
-            for row, content in zip(filled, values_of(stored)):
-                ids = np.frombuffer(content, id_type)
-                row[: len(ids)] = ids
-            return [list(filled)]
+        def unpack(stored: pa.Array) -> list:
+            return [[np.frombuffer(ids, id_type).astype(np.int32) for ids in values_of(stored)]]
 
+        is_exempt = F.lit(except_powers_of_two) & (F.bit_count("n_tokens") == 1)
+        unused = F.when(is_exempt, 0).otherwise(self.length - F.col("n_tokens")).cast("int")
         counted = F.expr("flatten(transform(pieces, piece -> sequence(0, int(piece.length) - 1)))")
-        unused = F.array_repeat(F.lit(0), (length - F.col("n_tokens")).cast("int"))
-        rows = self.sequences.withColumn("positions", F.concat(counted, unused))
-        return with_computed(rows, F.col("ids"), fill, "input_ids array<int>", ["ids", "pieces"])
+        return with_computed(self.sequences, F.col("ids"), unpack, "ids array<int>").select(
+            "sequence_id",
+            "n_tokens",
+            F.concat(counted, F.array_repeat(F.lit(0), unused)).alias("positions"),
+            F.concat("ids", F.array_repeat(F.lit(pad_id), unused)).alias("input_ids"),
+        )
 
 
 def pack_sequences(

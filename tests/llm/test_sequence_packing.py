@@ -118,5 +118,15 @@ def test_a_retried_task_packs_nothing_twice(spark, monkeypatch, encoder):
     assert_round_trip(packed, enumerate(texts), 1, PackingOptions())
 
 
+@pytest.mark.parametrize(("n_tokens", "length"), [(8, 8), (9, 2048)])
+def test_a_power_of_two_may_stay_unpadded(spark, encoder, n_tokens, length):
+    packed = pack_sequences(numbered(spark, ["the " * (n_tokens - 1)]), encoder, 1)
+
+    (row,) = packed.padded(pad_id=7, except_powers_of_two=True).collect()
+
+    assert row.input_ids[n_tokens - 1 :] == [1] + [7] * (length - n_tokens)
+    assert (row.n_tokens, len(row.positions)) == (n_tokens, length)
+
+
 def test_an_empty_table_gives_no_sequences(spark, encoder):
     assert pack_sequences(numbered(spark, []), encoder, 1).pieces().collect() == []
