@@ -2,7 +2,8 @@
 
 Each task keeps a fixed number of windows open. A document goes into the one that it fills best. If
 none has room, the fullest is emitted to make way for a new one (Csirik and Johnson, 2001). The
-windows that are still open at the end are merged across tasks, a bounded number at a time.
+windows that are still open at the end, and any that had to leave poorly filled, are merged across
+tasks, a bounded number at a time.
 
 Documents are packed where they are read, so only those leftovers are ever shuffled.
 """
@@ -14,7 +15,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial, reduce
-from itertools import chain, islice
+from itertools import chain, count, islice
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -33,6 +34,8 @@ from shardwright.tasks import BATCH_BYTES, Batches, values_of
 
 # How many leftover windows one task merges.
 WINDOWS_PER_MERGE = 1024
+# A window that is emitted with more than this share of it unused counts as a leftover too.
+LEFTOVER_SHARE = 1 / 32
 
 _PIECE = pa.struct(dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "offset"], pa.int64()))
 _WINDOW = pa.struct(
@@ -215,8 +218,9 @@ def _pack_texts(
                 yield Piece(doc_id, 0, end - first, ids[first:end])
 
     packer = BestFit(options, options.open_windows)
-    yield from _as_rows(chain.from_iterable(map(packer.place, documents())), options, False)
-    yield from _as_rows(packer.windows, options, True)
+    emitted = chain.from_iterable(map(packer.place, documents()))
+    yield from _as_rows(emitted, options, options.length * LEFTOVER_SHARE)
+    yield from _as_rows(packer.windows, options, -math.inf)
 
 
 def _merge_leftovers(
@@ -239,19 +243,24 @@ def _merge_leftovers(
         if is_last and packer.windows:
             yield packer.windows.pop()
 
-    yield from _as_rows(finished(), options, False)
-    yield from _as_rows(packer.windows, options, True)
+    yield from _as_rows(finished(), options, math.inf)
+    yield from _as_rows(packer.windows, options, -math.inf)
 
 
-def _as_rows(windows: Iterable[OpenWindow], options: PackingOptions, is_open: bool) -> Batches:
-    def row(serial: int, window: OpenWindow) -> tuple:
+def _as_rows(windows: Iterable[OpenWindow], options: PackingOptions, max_room: float) -> Batches:
+    """Windows with more than ``max_room`` stay open. The others are numbered without gaps."""
+    serials = count()
+
+    def row(window: OpenWindow) -> tuple:
+        is_open = window.room > max_room
+        serial = None if is_open else next(serials)
         offset, described = 0, []
         for doc_id, start, doc_tokens, ids in window.pieces:
             described.append((doc_id, start, len(ids), doc_tokens, offset))
             offset += len(ids)
         return serial, is_open, offset, b"".join(piece.ids for piece in window.pieces), described
 
-    rows = (row(*each) for each in enumerate(windows))
+    rows = map(row, windows)
     while some := list(islice(rows, BATCH_BYTES // (4 * options.length) + 1)):
         yield pa.RecordBatch.from_struct_array(pa.array(some, _WINDOW))
 
