@@ -95,6 +95,16 @@ def remapped_path(remap: Column | str, path: Column | str = "rel_path") -> Colum
     return F.when(F.regexp_like(rule, F.lit(rf"\A{_REMAP}\z")), replaced)
 
 
+def remap_origin(remap: str, path: Column | str = "rel_path") -> Column:
+    """A path that :func:`remapped_path` turns into this one, found by reversing the rule.
+
+    Null if that finds none. Further paths may have the same result.
+    """
+    old, _, new = remap.partition(":")
+    guess = remapped_path(f"{new}:{old}", path)
+    return F.when(F.equal_null(remapped_path(remap, guess), path), guess)
+
+
 def require_remap(remap: str) -> None:
     if not re.fullmatch(_REMAP, remap):
         raise ValueError(f"a remap must have the form from:to, unlike {remap!r}")

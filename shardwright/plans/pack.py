@@ -26,6 +26,7 @@ from shardwright.operators.numbering import (
     number_shuffled,
     require_positive,
 )
+from shardwright.operators.routing import routed_to_places
 from shardwright.operators.selection import filter_extension, filter_path
 from shardwright.plans.results import JobResult, Report
 from shardwright.plans.shard_plan import ShardPlan, as_places
@@ -147,7 +148,7 @@ def plan_packing(
         outcomes = outcomes.join(only, "rel_path", "semi")
     stored = _what_to_store(options)
     measures = measure_plan(F.col("rel_path"), F.lit(options.prefix), *stored.values())
-    report = Report.stored("pack", outcomes, *measures)
+    report = Report.stored("pack", outcomes, *measures, _count_untraceable(options))
 
     first = first_shard * options.shard_size
     places = assign_shards(
@@ -161,10 +162,14 @@ def plan_packing(
     sources = {"images": images.transform(options.choose)}
     if options.include_background:
         sources["backgrounds"] = tree.where(paths.is_remap_result(options.background_remap))
-    plan_bytes, most_copies = report.measures
+    plan_bytes, most_copies, n_untraceable = report.measures
     if only is not None and options.include_background:
         most_copies = None
-    load = partial(load_examples, **sources, plan_bytes=plan_bytes, most_copies=most_copies)
+    if isinstance(tree, TableTree) and not fits_broadcast(places, plan_bytes):
+        origin = None if n_untraceable else paths.remap_origin(options.background_remap)
+        load = partial(_load_routed, **sources, origin=origin, most_copies=most_copies)
+    else:
+        load = partial(load_examples, **sources, plan_bytes=plan_bytes, most_copies=most_copies)
     places = places.drop("number").withColumns(stored)
     return ShardPlan(places, load, [report], partial(packed_as_planned, **sources))
 
@@ -178,6 +183,14 @@ def measure_plan(*stored: Column) -> tuple[Column, Column]:
     return F.sum(place_bytes), F.max("n_copies")
 
 
+def _count_untraceable(options: PackOptions) -> Column:
+    """An aggregate: the accepted images to which their background's name does not lead back."""
+    background = paths.remapped_path(options.background_remap)
+    origin = paths.remap_origin(options.background_remap, background)
+    is_due = F.lit(options.include_background) & F.expr("outcome = 'ok'") & background.isNotNull()
+    return F.count_if(is_due & ~F.equal_null(origin, "rel_path"))
+
+
 def _what_to_store(options: PackOptions) -> dict[str, Column]:
     columns = {"source": F.col("rel_path")}
     if options.image_class is not None:
@@ -224,12 +237,47 @@ def load_examples(
             loaded = with_images(places)
         else:
             loaded = backgrounds.fetch(places, *_BACKGROUND, with_images, prune=prune)
+    return _as_examples(loaded)
+
+
+def _load_routed(
+    places: DataFrame,
+    images: TableTree,
+    backgrounds: TableTree | None = None,
+    *,
+    origin: Column | None,
+    most_copies: int | None,
+    prune: bool = False,
+) -> DataFrame:
+    """Like :func:`load_examples`, moving pictures once for a :func:`plan_packing` of any size.
+
+    A background finds its image's task by the ``origin`` of its own name. Without that, it first
+    has to meet its place in a join.
+    """
+    files = (images.narrow_to(places) if prune else images).read().select("rel_path", "content")
+    companions = None
+    if backgrounds is not None:
+        wanted = places.select("rel_path", "bg_filename").dropna()
+        if origin is None:
+            companions = backgrounds.fetch(wanted, *_BACKGROUND).drop("bg_filename")
+        else:
+            likely = backgrounds.narrow_to(wanted.selectExpr("bg_filename AS rel_path")).read()
+            traced = likely.select(origin.alias("rel_path"), F.col("content").alias("bg_content"))
+            companions = traced.dropna(subset="rel_path")
+    return _as_examples(routed_to_places(places, files, companions, _needs_thinning(most_copies)))
+
+
+def _needs_thinning(most_copies: int | None) -> bool:
+    return most_copies is None or most_copies > _COPIES_WORTH_MOVING
+
+
+def _as_examples(loaded: DataFrame) -> DataFrame:
     vanished = F.raise_error(F.concat("rel_path", F.lit(" vanished while the job was running")))
     rows = loaded.withColumn("content", F.coalesce("content", vanished))
     rows = examples.image_features(rows, F.col("class_id"))
-    if "constants" in places.columns:
+    if "constants" in loaded.columns:
         rows = examples.with_features(rows, F.col("constants"))
-    if backgrounds is not None:
+    if "bg_content" in loaded.columns:
         rows = examples.attach_background(rows, F.col("background_class"))
     return rows.drop("constants", "background_class")
 
@@ -240,7 +288,7 @@ def _placed_in_scan(
     return merged_in_shard_order(
         images.fetch_in_scan(places, "rel_path", "content"),
         backgrounds and backgrounds.fetch_in_scan(_background_places(places), *_BACKGROUND),
-        thin=most_copies is None or most_copies > _COPIES_WORTH_MOVING,
+        thin=_needs_thinning(most_copies),
     )
 
 

@@ -111,8 +111,8 @@ def test_taking_two_percent_shuffles_little_more(
 
 
 @pytest.mark.parametrize("n_copies", [1, 200])
-def test_pictures_move_once_while_the_plan_fits_a_broadcast_and_twice_beyond(
-    spark, request, tmp_path, output, route, shuffled, n_copies
+def test_pictures_move_once_whether_or_not_the_plan_fits_a_broadcast(
+    spark, tmp_path, output, route, shuffled, n_copies
 ):
     names = [f"{n}_rgb.jpg" for n in range(100)] + [f"{n}_empty_rgb.jpg" for n in range(20, 140)]
     files = {name: picture(number) for number, name in enumerate(names)}
@@ -128,8 +128,7 @@ def test_pictures_move_once_while_the_plan_fits_a_broadcast_and_twice_beyond(
     found = [[plain.value(each, name, "bytes") for name in feat.PICTURES] for each in records]
     pairs = [(files[f"{n}_rgb.jpg"], files.get(f"{n}_empty_rgb.jpg")) for n in range(100)]
     assert_rows(found, pairs)
-    moves = {"small": 1, "large": 2}[request.node.callspec.params["route"]]
-    assert moved == pytest.approx(moves * 180 * 40_000, rel=0.2)
+    assert moved == pytest.approx(180 * 40_000, rel=0.2)
 
 
 def test_a_resumed_pack_shuffles_only_what_it_redoes(spark, tables, output, shuffled):
