@@ -131,9 +131,13 @@ def _input(spark: SparkSession, args: Namespace) -> FileTree:
     return scan_files(spark, args.input) if args.input else scan_table(spark, args.input_table)
 
 
-def _batch(args: Namespace, job: Callable[..., JobResult], *settings) -> Run:
+def _batch(args: Namespace, job: Callable[..., JobResult], *settings, lists_less=False) -> Run:
+    """A job that ``lists_less`` than the whole input gets its location instead of its files."""
+
     def run(spark: SparkSession) -> None:
-        result = job(spark, _input(spark, args), args.output, *settings)
+        is_unlisted = lists_less and args.input and not args.inventory
+        source = args.input if is_unlisted else _input(spark, args)
+        result = job(spark, source, args.output, *settings)
         for report in result.reports if args.skipped else []:
             save_table(report.skipped, Folder(args.skipped) / report.step)
 
@@ -176,7 +180,8 @@ def _split(args: Namespace) -> Run:
 @_command("merge", *_MERGING, "--resume", "--skipped")
 def _merge(args: Namespace) -> Run:
     """Merge class folders into balanced, shuffled shards."""
-    return _batch(args, merge.balanced_merge, _options(MergeOptions, args), args.resume)
+    settings = _options(MergeOptions, args), args.resume
+    return _batch(args, merge.balanced_merge, *settings, lists_less=True)
 
 
 @_command("rebalance", *_MERGING, "--resume", "--skipped")

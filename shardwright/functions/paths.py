@@ -17,6 +17,7 @@ SHARD_EXTENSIONS = (".tfrecord", "")
 
 _EXTENSION = r"\.[^./]*\z"
 _REMAP = "[^:]+:[^:]*"
+_CLASS_FOLDER = "(?:class_)?([+-]?[0-9]+)"
 
 
 def extension(path: Column | str = "rel_path") -> Column:
@@ -70,10 +71,16 @@ def folder_class(path: Column | str = "rel_path") -> Column:
 
     The number may be signed and padded with zeros, and must fit 32 bits.
     """
-    number = F.regexp_extract(path, r"\A(?:class_)?([+-]?[0-9]+)/[^/]+\z", 1)
+    number = F.regexp_extract(path, rf"\A{_CLASS_FOLDER}/[^/]+\z", 1)
     return F.nullif(number, F.lit("")).try_cast("int").cast("bigint")
 
 
+def is_class_folder(ranges: Sequence[tuple[int, int]], folder: str) -> bool:
+    """Whether a folder is named for a number in one of the ranges, or for any without them."""
+    named = re.fullmatch(_CLASS_FOLDER, folder)
+    return bool(named) and (not ranges or any(low <= int(named[1]) <= high for low, high in ranges))
+
+
 def class_file_path(class_id: Column | str, number: Column | str) -> Column:
     """A sign takes one of the five places, and longer numbers are not cut: ``class_-0007``."""
     return F.format_string("class_%05d/%05d.tfrecord", class_id, number)

@@ -74,7 +74,7 @@ def balanced_merge(
     A draw copies the first record of its file. If that cannot be read the draw is spent, and the
     report says so. ``resume`` finishes a stopped run without touching its completed shards.
     """
-    class_files = scan_class_dirs(spark, source, apart_from=Folder(output))
+    class_files = scan_class_dirs(spark, source, Folder(output), options.class_filter)
     return plan_merge(class_files, options).publish(output, resume)
 
 

@@ -3,16 +3,20 @@
 A task lists until its budget is spent, and hands back the rest in parts for the next pass to share
 out. In a folder tree those parts are subfolders. A bucket has no folders, only names in order, so
 its parts are ranges of names; many tasks can then page through one flat folder at the same time.
+
+A job that needs only some folders says so beforehand, and the others are never listed.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+import sys
 import unicodedata
 from collections import deque
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import accumulate
 from os.path import commonprefix
 from string import ascii_letters, digits
 
@@ -30,7 +34,11 @@ FOLDERS_PER_VISIT = 512
 FILES_PER_VISIT = 50_000
 PAGES_PER_VISIT = 50
 
+# Tells from its path below the root whether to look into a folder.
+FolderTest = Callable[[str], bool]
+
 _MAX_SPLITS = 256
+_LAST_CHARACTER = chr(sys.maxunicode)
 _ENTRY = "rel_path string, is_folder boolean, size_bytes bigint, modified_micros bigint"
 # A row without a size is the range of names after ``rel_path``, up to and including ``until``.
 _OBJECT = "rel_path string, until string, size_bytes bigint, modified_micros bigint"
@@ -38,19 +46,22 @@ _OBJECT = "rel_path string, until string, size_bytes bigint, modified_micros big
 _log = logging.getLogger("shardwright")
 
 
-def list_files(spark: SparkSession, root: Folder) -> DataFrame:
+def list_files(spark: SparkSession, root: Folder, enters: FolderTest | None = None) -> DataFrame:
     """One row per file at any depth: ``rel_path``, ``folder``, ``modified_at`` and ``size_bytes``.
 
     The listing is a stored snapshot, so all steps of a job see the same files. A page or folder
     that cannot be had fails its task, and never passes for the end of the listing.
+
+    With ``enters``, a file is listed only if every folder above it passes that test. In a bucket a
+    folder that fails it costs about one page, however much it holds.
     """
     if root.pager:
-        visit = partial(_visit_range, root, PAGES_PER_VISIT)
+        visit = partial(_visit_range, root, PAGES_PER_VISIT, enters=enters)
         files = _in_passes(spark, visit, _OBJECT, "string(NULL) AS until")
     else:
         if root.is_object_store:
             _log.warning("no pager for %s, so each of its folders is listed in one piece", root)
-        visit = partial(_visit, root, FOLDERS_PER_VISIT, FILES_PER_VISIT)
+        visit = partial(_visit, root, FOLDERS_PER_VISIT, FILES_PER_VISIT, enters=enters)
         files = _in_passes(spark, visit, _ENTRY, "true AS is_folder")
     return files.select(
         "rel_path",
@@ -78,7 +89,12 @@ def _in_passes(spark: SparkSession, visit: Callable, returns: str, everything: s
 
 
 def _visit(
-    root: Folder, max_folders: int, max_files: int, start: str, is_folder: bool
+    root: Folder,
+    max_folders: int,
+    max_files: int,
+    start: str,
+    is_folder: bool,
+    enters: FolderTest | None = None,
 ) -> Iterator[Entry]:
     """Yield files breadth first until the budget is spent, then what is left, without sizes.
 
@@ -91,6 +107,8 @@ def _visit(
     while waiting and folders < max_folders and files < max_files:
         folders += 1
         for entry in _entries(root, waiting.popleft(), max_files):
+            if entry.is_folder and enters and not enters(entry.rel_path):
+                continue
             if entry.is_folder and len(waiting) < max_folders:
                 waiting.append(entry.rel_path)
             else:
@@ -109,21 +127,44 @@ def _entries(root: Folder, rel_path: str, max_stats: int) -> Iterator[Entry]:
         yield Entry(rel_path, is_folder=False, size_bytes=0, modified_micros=0)
 
 
-def _visit_range(root: Folder, max_pages: int, after: str, until: str | None) -> Iterator[tuple]:
+def _visit_range(
+    root: Folder, max_pages: int, after: str, until: str | None, enters: FolderTest | None = None
+) -> Iterator[tuple]:
     """Yield the objects of a range until the budget is spent, then ranges that cover the rest."""
-    for number, page in enumerate(root.pages(after), start=1):
+    for number, (page, reached) in enumerate(_leaping_pages(root, after, enters), start=1):
         for entry in page:
             if until is not None and entry.rel_path > until:
                 return
-            if not entry.is_folder:
+            if not entry.is_folder and _shunned_folder(entry.rel_path, enters) is None:
                 yield entry.rel_path, None, entry.size_bytes, entry.modified_micros
+        if until is not None and reached >= until:
+            return
         if number >= max_pages:
-            names = [entry.rel_path for entry in page]
-            bounds = [names[-1], *_split_points(names, until), until]
+            guesses = _split_points([entry.rel_path for entry in page], until)
+            bounds = [reached, *(guess for guess in guesses if guess > reached), until]
             yield from ((low, high, None, None) for low, high in zip(bounds, bounds[1:]))
             return
 
 
+def _leaping_pages(
+    root: Folder, after: str, enters: FolderTest | None
+) -> Iterator[tuple[list[Entry], str]]:
+    """Each page and the name after which the next begins: beyond a shunned folder it ends in."""
+    pages = root.pages(after)
+    while page := next(pages, None):
+        reached = page[-1].rel_path
+        shunned = _shunned_folder(reached, enters)
+        if shunned is not None and reached < (beyond := f"{shunned}/{_LAST_CHARACTER}"):
+            pages, reached = root.pages(beyond), beyond
+        yield page, reached
+
+
+def _shunned_folder(rel_path: str, enters: FolderTest | None) -> str | None:
+    """The outermost folder above a name that is not to be entered, if there is one."""
+    folders = accumulate(rel_path.split("/")[:-1], "{}/{}".format) if enters else ()
+    return next((folder for folder in folders if not enters(folder)), None)
+
+
 def _split_points(page: list[str], until: str | None) -> list[str]:
     """Guess names between the end of a page and ``until`` at which to cut what is left.
 

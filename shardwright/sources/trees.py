@@ -9,16 +9,17 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shardwright.functions.paths import folder_class, top_folder
+from shardwright.functions.class_filters import keeps_class, parse_class_filter
+from shardwright.functions.paths import folder_class, is_class_folder, top_folder
 from shardwright.operators.joins import fits_broadcast, lookup, prefilter, salted_join
 from shardwright.scratch import materialize, read_parquet
 from shardwright.session import expect_wide_rows, task_count
-from shardwright.sources.listing import list_files
+from shardwright.sources.listing import FolderTest, list_files
 from shardwright.storage import Folder, Location, Roots
 from shardwright.tasks import file_calls, map_steps, row_step
 
@@ -222,12 +223,15 @@ def read_files(
     return map_steps(rows, row_step(read, [path], f"{into} binary", call_each=calls))
 
 
-def scan_files(spark: SparkSession, root: Location) -> FolderTree:
-    """The tree below a folder or bucket URI, hidden and empty files included."""
+def scan_files(spark: SparkSession, root: Location, enters: FolderTest | None = None) -> FolderTree:
+    """The tree below a folder or bucket URI, hidden and empty files included.
+
+    Folders that fail the test ``enters`` are not listed.
+    """
     folder = Folder(root)
     if not folder.exists():
         raise FileNotFoundError(f"{folder} is not a folder")
-    return FolderTree(list_files(spark, folder), folder)
+    return FolderTree(list_files(spark, folder, enters), folder)
 
 
 def scan_inventory(spark: SparkSession, root: Location, inventory: Location) -> FolderTree:
@@ -291,9 +295,15 @@ def open_roots(spark: SparkSession, roots: Sequence[Location] | Mapping[str, Sou
 
 
 def scan_class_dirs(
-    spark: SparkSession, source: Source, apart_from: Location | None = None
+    spark: SparkSession, source: Source, apart_from: Location | None = None, class_filter: str = ""
 ) -> FileTree:
-    """The files that lie directly in a class folder, with that folder's ``class_id``."""
+    """The files that lie directly in a class folder, with that folder's ``class_id``.
+
+    Only classes that ``class_filter`` keeps are taken. Of a location, no other folder is listed.
+    """
+    if isinstance(source, Location):
+        is_chosen = partial(is_class_folder, parse_class_filter(class_filter))
+        source = scan_files(spark, source, is_chosen)
     tree = open_tree(spark, source, apart_from)
     classed = tree.transform(lambda files: files.withColumn("class_id", folder_class()))
-    return classed.where("class_id IS NOT NULL")
+    return classed.where(F.isnotnull("class_id") & keeps_class(class_filter))

@@ -6,6 +6,7 @@ import tracemalloc
 from bisect import bisect_right
 from collections import Counter
 from datetime import UTC, datetime
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -16,10 +17,11 @@ from pyspark.errors import PySparkException
 
 from shardwright import buckets
 from shardwright.cli import main
+from shardwright.functions.paths import is_class_folder
 from shardwright.plans import merge
 from shardwright.plans.inventory import inventory_bucket
 from shardwright.sources import listing
-from shardwright.sources.trees import scan_inventory
+from shardwright.sources.trees import scan_class_dirs, scan_files, scan_inventory
 from shardwright.storage import Folder
 from tests import plain, samples
 from tests.buckets import in_bucket
@@ -54,11 +56,11 @@ def listed_only(paths, page_size, before_page=lambda names: None):
     return Folder("GS://bucket//classes/", refuse, pager_of(sizes, page_size, before_page))
 
 
-def walk(root, max_pages):
+def walk(root, max_pages, enters=None):
     """What Spark's passes do: the paths found, the number of passes, and the largest visit."""
     found, left, passes, largest = [], [("", None)], 0, 0
     while left:
-        visits = [list(listing._visit_range(root, max_pages, *each)) for each in left]
+        visits = [list(listing._visit_range(root, max_pages, *each, enters)) for each in left]
         found += [row[0] for rows in visits for row in rows if row[2] is not None]
         left = [row[:2] for rows in visits for row in rows if row[2] is None]
         passes, largest = passes + 1, max(largest, *map(len, visits))
@@ -97,6 +99,69 @@ def test_a_huge_folder_is_shared_out_in_few_passes_and_requests(name_of):
     assert len(requests) <= 3 * len(names) / 100
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.sets(st.text("01a//.\U0010ffff", min_size=1, max_size=6), max_size=80),
+    st.sets(st.text("01a/.", max_size=2)),
+    st.integers(1, 4),
+    st.integers(1, 3),
+)
+def test_leaping_over_folders_loses_no_other_name(names, shunned, page_size, max_pages):
+    found, _, _ = walk(listed_only(names, page_size), max_pages, lambda path: path not in shunned)
+
+    hidden = tuple(f"{folder}/" for folder in shunned)
+    assert sorted(found) == sorted(n for n in names if not (n.startswith(hidden) or n[-1] == "/"))
+
+
+def test_a_class_that_is_not_chosen_costs_one_page():
+    names = [f"class_{label:05d}/{n:05d}" for label in range(30) for n in range(2000)]
+    root = listed_only(names, 100, (requests := []).append)
+
+    found, _, _ = walk(root, 1000, partial(is_class_folder, [(7, 8)]))
+
+    assert found == names[14_000:18_000]
+    assert len(requests) <= len(found) / 100 + 30 + 1
+
+
+@pytest.mark.parametrize("class_filter", ["", "-7,1-12", "5-3", "999"])
+def test_class_files_are_the_same_whether_or_not_all_is_listed(spark, tmp_path, class_filter):
+    odd = ["+0012/a", "class_-0007/a", "+0012/deeper/a", "4294967297/a", "class_12x/a"]
+    folder = write_tree(tmp_path, dict.fromkeys(odd, b"") | samples.class_files())
+
+    pruned, whole = (
+        scan_class_dirs(spark, source, class_filter=class_filter).rows
+        for source in (folder, scan_files(spark, folder))
+    )
+
+    assert_rows(pruned, whole.collect())
+
+
+def test_a_mounted_folder_that_is_not_chosen_is_never_opened(tmp_path, monkeypatch):
+    root = Folder(write_tree(tmp_path, dict.fromkeys(["1/a", "1/deeper/b", "2/c", "logs/d"], b"")))
+    opened, entries = [], root.entries
+    monkeypatch.setattr(root, "entries", lambda path, n: opened.append(path) or entries(path, n))
+
+    found = listing._visit(root, 10, 10, "", True, partial(is_class_folder, [(1, 1)]))
+
+    assert ([entry.rel_path for entry in found], opened) == (["1/a"], ["", "1"])
+
+
+def test_a_merge_pages_only_through_its_classes(spark, tmp_path):
+    def refuse_depths(names):
+        assert "classes/2/5000" not in names
+
+    files = {f"{n}/0": samples.shard(samples.record(n, str(n))) for n in (1, 3)}
+    write_tree(tmp_path / "bucket/classes", files)
+    sizes = {f"classes/{path}": len(data) for path, data in files.items()}
+    pager = pager_of(sizes | {f"classes/2/{n}": 1 for n in range(10_000)}, 10, refuse_depths)
+    bucket = Folder(in_bucket("gs://bucket/classes", tmp_path), pager=pager)
+
+    merge.balanced_merge(spark, bucket, tmp_path / "mix", merge.MergeOptions("1,3", max_count=1))
+
+    merged = [data for path, data in read_tree(tmp_path / "mix").items() if plain.is_shard(path)]
+    assert sorted(merged) == sorted(files.values())
+
+
 def test_a_visit_holds_one_page_at_a_time():
     def pages(bucket, prefix, after):
         for first in range(0, 5000, 10):
