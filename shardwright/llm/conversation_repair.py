@@ -3,16 +3,15 @@
 Faults are found, and edits applied, with SQL functions. Only two characters per turn go to the
 search of the :mod:`edit lattice <shardwright.llm.edit_lattice>`, and texts are shuffled once.
 
-A conversation with very many turns is cut into parts. Each part is first searched from every state
-of the roles to every other; a pass over these few costs picks the states at the cuts, and the parts
-are then repaired side by side. The result is that of a single search over the whole.
+A conversation with very many turns is cut into parts. Each part is first searched between the states
+of the roles that its ends may have; a pass over these few costs picks the states at the cuts, and
+the parts are then repaired side by side. The result is that of a single search over the whole.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import product
 from operator import itemgetter
 
 import pyarrow as pa
@@ -181,7 +180,7 @@ def _in_parts(rows: DataFrame, costs: EditCosts, turns_per_part: int) -> DataFra
 
     cut = _cut(lookup(rows, long, ["conv_id"], "semi"), turns_per_part)
     returns = ", ".join(f"{name} long" for name in ("conv_id", *_WHOLE))
-    ways = _diagnosed(cut, []).select("conv_id", "part", _ways(F.col("shapes"), costs))
+    ways = _ways(materialize(_diagnosed(cut, []).select("conv_id", "part", "shapes")), costs)
     states = ways.groupBy("conv_id").applyInArrow(_choose_states, returns)
     placed = cut.join(states.hint("shuffle_hash"), ["conv_id", "part"])
     return lookup(whole, long, ["conv_id"], "anti").unionByName(placed)
@@ -203,22 +202,36 @@ def _cut(rows: DataFrame, turns_per_part: int) -> DataFrame:
     return materialize(marked.select(*rows.columns, "part", is_known.alias("is_in_earlier_part")))
 
 
-def _ways(shapes: Column, costs: EditCosts) -> Column:
-    """The cheapest repair of a part between each two states, in the order of their audits."""
+def _ways(parts: DataFrame, costs: EditCosts) -> DataFrame:
+    """Each part's cheapest ``ways`` between two states, in the order of their audits.
 
-    def of_part(shapes: str) -> list[tuple]:
+    The first part nearly always shows that the opening is over, which leaves two states at a cut.
+    """
+
+    def of_part(shapes: str, *place: bool) -> list[tuple]:
         ways = [
             (repair.audit, (start, end, repair.cost, len(repair.steps)))
-            for start, end in product(lattice.STATES, [*lattice.STATES, None])
+            for start, end in lattice.state_pairs(*place)
             if (repair := cheapest_repair(shapes, costs, start, end))
         ]
         return [way for _, way in sorted(ways, key=itemgetter(0))]
 
     @F.arrow_udf(from_arrow_type(_WAYS))
-    def search(parts: pa.Array) -> pa.Array:
-        return pa.array(map(of_part, parts.to_pylist()), _WAYS)
+    def search(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(of_part, *(column.to_pylist() for column in columns)), _WAYS)
 
-    return search(shapes).alias("ways")
+    @F.arrow_udf("boolean")
+    def is_under_way(firsts: pa.Array) -> pa.Array:
+        return pa.array([lattice.gets_under_way(shapes, costs) for shapes in firsts.to_pylist()])
+
+    outlines = parts.groupBy("conv_id").agg(
+        F.max("part").alias("last_part"),
+        is_under_way(F.min_by("shapes", "part")).alias("is_under_way"),
+    )
+    outlined = lookup(parts, materialize(outlines), ["conv_id"], "inner")
+    dealt = outlined.repartition(task_count(parts.sparkSession), "conv_id", "part")
+    place = F.expr("part = 0"), F.expr("part = last_part"), "is_under_way"
+    return dealt.select("conv_id", "part", search("shapes", *place).alias("ways"))
 
 
 def _choose_states(parts: pa.Table) -> pa.Table:

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
 
 OPENING, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT = STATES = range(4)
 FINAL_STATES = (OPENING, AFTER_ASSISTANT)
+UNDER_WAY = (AFTER_USER, AFTER_ASSISTANT)
 BLANK, DUPLICATE, TRUNCATED, SOUND = "bdt."
 DELETE, INSERT, KEEP, REROLE = "DIKR"
 
@@ -28,7 +29,7 @@ _NEXT = {
 }
 
 Node = tuple[int, int]
-Edges = Iterator[tuple[str, int, Node]]
+Edges = list[tuple[str, int, Node]]
 
 
 @dataclass(frozen=True)
@@ -93,6 +94,32 @@ def cheapest_repair(
     return Repair(best, "".join(audit), steps)
 
 
+def gets_under_way(shapes: str, costs: EditCosts) -> bool:
+    """Whether, whatever follows these first rows, every cheapest repair has a user's turn by then.
+
+    What can follow a system turn can follow an assistant's at the same cost. So can what follows
+    the opening, but for the deletion of one system turn.
+    """
+    empty, system, paired = (
+        cheapest_repair(shapes, costs, end=end) for end in (OPENING, AFTER_SYSTEM, AFTER_ASSISTANT)
+    )
+    return empty.cost > paired.cost + costs.delete and (not system or system.cost > paired.cost)
+
+
+def state_pairs(is_first: bool, is_last: bool, is_under_way: bool) -> list[tuple[int, int | None]]:
+    """The ``start`` and ``end`` that a cheapest repair may have in one part of a conversation.
+
+    ``is_under_way`` is what :func:`gets_under_way` says of the first part.
+    """
+    at_cuts = UNDER_WAY if is_under_way else STATES
+    return [
+        (start, end)
+        for start in ([OPENING] if is_first else at_cuts)
+        for end in ([None] if is_last else at_cuts)
+        if end is None or end in UNDER_WAY or end >= start
+    ]
+
+
 def _before_crossings(
     lattice: _Lattice, forward: _Search, reverse: _Search, best: int
 ) -> dict[Node, int]:
@@ -136,29 +163,41 @@ class _Lattice:
     """Gives the edges at a node as the edit, its cost and the node at the other end."""
 
     def __init__(self, shapes: str, costs: EditCosts, is_last: bool):
-        self._moves = [_moves(*shape, costs) for shape in zip(shapes[::2], shapes[1::2])]
-        self._insertions = [(state, INSERT, costs.insert, _after_due(state)) for state in STATES]
-        self.n_rows = len(self._moves)
-        self._n_gaps = self.n_rows + is_last
+        rows = [shapes[at : at + 2] for at in range(0, len(shapes), 2)]
+        self.n_rows = len(rows)
+        is_open = [True] * len(rows) + [is_last]
+        self._gaps = [_gap(*each, costs) for each in zip(["", *rows], [*rows, ""], is_open)]
 
     def leaving(self, node: Node) -> Edges:
         row, state = node
-        if row < self._n_gaps:
-            yield from ((e, cost, (row, to)) for at, e, cost, to in self._insertions if at == state)
-        for at, edit, cost, to in self._moves[row] if row < self.n_rows else ():
-            if at == state:
-                yield edit, cost, (row + 1, to)
+        return [(e, cost, (row + by, to)) for e, cost, by, to in self._gaps[row].leaving[state]]
 
     def entering(self, node: Node) -> Edges:
         row, state = node
-        if row < self._n_gaps:
-            yield from ((e, cost, (row, at)) for at, e, cost, to in self._insertions if to == state)
-        for at, edit, cost, to in self._moves[row - 1] if row else ():
-            if to == state:
-                yield edit, cost, (row - 1, at)
+        return [(e, cost, (row - by, at)) for e, cost, by, at in self._gaps[row].entering[state]]
+
+
+class _Gap(NamedTuple):
+    """By state, the edges between two rows: the edit, its cost, rows passed and the other state."""
+
+    leaving: list[list[tuple[str, int, int, int]]]
+    entering: list[list[tuple[str, int, int, int]]]
 
 
 @cache
+def _gap(before: str, after: str, is_open: bool, costs: EditCosts) -> _Gap:
+    """The gap between two shapes, which are empty at the ends. An open one takes insertions."""
+    gap = _Gap([[] for _ in STATES], [[] for _ in STATES])
+    for at in STATES if is_open else ():
+        gap.leaving[at].append((INSERT, costs.insert, 0, _after_due(at)))
+        gap.entering[_after_due(at)].append((INSERT, costs.insert, 0, at))
+    for at, edit, cost, to in _moves(*after, costs) if after else ():
+        gap.leaving[at].append((edit, cost, 1, to))
+    for at, edit, cost, to in _moves(*before, costs) if before else ():
+        gap.entering[to].append((edit, cost, 1, at))
+    return gap
+
+
 def _moves(initial: str, fault: str, costs: EditCosts) -> list[tuple[int, str, int, int]]:
     """What can become of a row: the state before, the edit, its cost and the state after."""
     moves = [(state, DELETE, costs.delete, state) for state in STATES]

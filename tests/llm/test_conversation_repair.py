@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shardwright.llm.conversation_repair import repair_conversations
-from shardwright.llm.edit_lattice import EditCosts, cheapest_repair
+from shardwright.llm.edit_lattice import EditCosts, cheapest_repair, gets_under_way, state_pairs
 from tests.llm.conversations import TURNS, best_repair, in_order, repair_report
 from tests.model import assert_rows
 
@@ -49,6 +49,28 @@ def test_the_search_breaks_ties_rightly_in_long_conversations():
         assert cheapest_repair("".join(shapes), EditCosts())[:2] == best_repair(chat)[:2]
 
 
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.lists(SHAPES, min_size=1, max_size=5), min_size=2, max_size=4), COSTS)
+def test_the_states_left_out_at_the_cuts_hide_no_best_repair(rows_of_parts, costs):
+    parts = ["".join(map("".join, rows)) for rows in rows_of_parts]
+    is_under_way, best = gets_under_way(parts[0], costs), {0: (0, "")}
+
+    for number, shapes in enumerate(parts):
+        reached = {}
+        for start, end in state_pairs(number == 0, number == len(parts) - 1, is_under_way):
+            if start in best and (repair := cheapest_repair(shapes, costs, start, end)):
+                way = best[start][0] + repair.cost, best[start][1] + repair.audit
+                reached.setdefault(end, []).append(way)
+        best = {end: min(ways) for end, ways in reached.items()}
+
+    assert best[None] == cheapest_repair("".join(parts), costs)[:2]
+
+
+def test_an_ordinary_beginning_leaves_four_searches_for_a_part():
+    assert gets_under_way("s.u.a.", EditCosts()) and not gets_under_way("ubs.ad", EditCosts())
+    assert len(state_pairs(is_first=False, is_last=False, is_under_way=True)) == 4
+
+
 def assert_repaired(repaired, rows):
     chats = in_order(rows)
     assert_rows(repaired.report(), [(key, *repair_report(chat)) for key, chat in chats.items()])
@@ -75,6 +97,15 @@ def test_repairs_match_a_plain_version_at_any_part_size(spark, hot_keys, turns_p
     assert_repaired(repair_conversations(turns, turns_per_part=turns_per_part), rows)
 
 
+def test_an_opening_may_last_for_several_parts(spark):
+    blanks, talk = [("user", "")] * 5, [("user", "Hi."), ("assistant", "Hello.")]
+    chats = [blanks, [*blanks, ("system", "Be brief."), *blanks, *talk], [*talk, *blanks]]
+    rows = [(key, n, *turn) for key, chat in enumerate(chats) for n, turn in enumerate(chat)]
+
+    turns = spark.createDataFrame(rows, TURNS)
+    assert_repaired(repair_conversations(turns, turns_per_part=2), rows)
+
+
 def test_odd_rows_and_clashing_columns(spark, written_plans):
     rows = [
         (1, 7, "user", "a" * 1_000_000 + "?"),
