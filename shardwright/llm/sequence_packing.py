@@ -28,8 +28,13 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from shardwright.llm.batches import bounds_of, for_python, pieces, text_or_empty, with_computed
 from shardwright.llm.text_encoder import TextEncoder
-from shardwright.operators.numbering import require_positive
+from shardwright.operators.examples import features_from_columns
+from shardwright.operators.numbering import assign_shards, count_shard_records, require_positive
+from shardwright.plans.pack import SHARD_SUFFIX
+from shardwright.plans.shard_plan import ShardPlan
 from shardwright.scratch import materialize_measured
+from shardwright.sinks.shards import in_shard_order
+from shardwright.storage import Location
 from shardwright.tasks import BATCH_BYTES, Batches, values_of
 
 # How many leftover windows one task merges.
@@ -48,6 +53,7 @@ _WINDOW = pa.struct(
     }
 )
 _ROOM = attrgetter("room")
+_TRAINING_COLUMNS = ("sequence_id", "n_tokens", "positions", "input_ids")
 
 
 @dataclass(frozen=True)
@@ -99,6 +105,30 @@ class PackedSequences:
         Both have the full length, and ``n_tokens`` tells where the padding begins. For trainers
         that batch by length, ``except_powers_of_two`` leaves sequences of such a length unpadded.
         """
+        return self._padded(self.sequences, pad_id, except_powers_of_two).select(*_TRAINING_COLUMNS)
+
+    def write_shards(
+        self, output: Location, pad_id: int, shard_size: int, prefix: str = ""
+    ) -> DataFrame:
+        """Write the :meth:`padded` rows in order as Examples, into full TFRecord shards.
+
+        The ids are shuffled once, and padded only afterwards. Returns each ``sequence_id`` with its
+        ``shard``, ``pos`` and ``shard_offset``. Without sequences no file is written.
+        """
+        n_sequences = self.sequences.count()
+
+        def placed(rows: DataFrame) -> DataFrame:
+            places = assign_shards(rows, "sequence_id", shard_size, prefix, SHARD_SUFFIX)
+            return count_shard_records(places, shard_size, n_sequences)
+
+        rows = self._padded(in_shard_order(placed(self.sequences)), pad_id, False)
+        features = features_from_columns(rows.select(*_TRAINING_COLUMNS).schema, {})
+        places = placed(rows.sparkSession.range(n_sequences).toDF("sequence_id"))
+        examples = rows.select(*places.columns, features.alias("features"))
+        written = ShardPlan(places, lambda _: examples, []).publish(output).written
+        return written.select("sequence_id", "shard", "pos", "shard_offset")
+
+    def _padded(self, rows: DataFrame, pad_id: int, except_powers_of_two: bool) -> DataFrame:
         id_type = self.id_type
 
         def unpack(stored: pa.Array) -> list:
@@ -107,11 +137,11 @@ class PackedSequences:
         is_exempt = F.lit(except_powers_of_two) & (F.bit_count("n_tokens") == 1)
         unused = F.when(is_exempt, 0).otherwise(self.length - F.col("n_tokens")).cast("int")
         counted = F.expr("flatten(transform(pieces, piece -> sequence(0, int(piece.length) - 1)))")
-        return with_computed(self.sequences, F.col("ids"), unpack, "ids array<int>").select(
-            "sequence_id",
-            "n_tokens",
-            F.concat(counted, F.array_repeat(F.lit(0), unused)).alias("positions"),
-            F.concat("ids", F.array_repeat(F.lit(pad_id), unused)).alias("input_ids"),
+        return with_computed(rows, F.col("ids"), unpack, "ids array<int>").withColumns(
+            {
+                "positions": F.concat(counted, F.array_repeat(F.lit(0), unused)),
+                "input_ids": F.concat("ids", F.array_repeat(F.lit(pad_id), unused)),
+            }
         )
 
 

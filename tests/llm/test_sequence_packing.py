@@ -15,8 +15,10 @@ from shardwright.llm import sequence_packing
 from shardwright.llm.queries import WORD_TOKENIZER, tokenizer_file
 from shardwright.llm.sequence_packing import BestFit, PackingOptions, Piece, pack_sequences
 from shardwright.llm.text_encoder import TextEncoder
+from tests import plain
 from tests.llm.corpus import AWKWARD_TEXTS, DOCS, numbered, prose
-from tests.model import group
+from tests.model import assert_rows, group
+from tests.samples import read_tree
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +106,28 @@ def test_round_trip_with_odd_rows_and_several_merges(
         assert sum(piece.length for piece in pieces) > 0.95 * 256 * packed.sequences.count()
 
 
+@pytest.mark.parametrize("n_texts", [0, 30])
+def test_shards_hold_the_padded_sequences_in_order(spark, output, encoder, n_texts):
+    texts = [prose(random.Random(n), 3 * n) for n in range(n_texts)]
+    packed = pack_sequences(numbered(spark, texts), encoder, 1, PackingOptions(64))
+
+    written = packed.write_shards(output, pad_id=7, shard_size=4, prefix="train-")
+
+    found = [
+        ((path, pos, offset), plain.features_of(record))
+        for path, content in sorted(read_tree(output).items())
+        for pos, (offset, _, record) in enumerate(plain.frames(content))
+    ]
+    rows = sorted(packed.padded(pad_id=7).collect())
+    assert [{name: values for name, (_, values) in each.items()} for _, each in found] == [
+        {name: np.ravel(value).tolist() for name, value in row.asDict().items()} for row in rows
+    ]
+    assert_rows(written, [(number, *place) for number, (place, _) in enumerate(found)])
+    assert [place[:2] for place, _ in found] == [
+        (f"train-{number // 4:05d}.tfrecord", number % 4) for number in range(len(rows))
+    ]
+
+
 def test_a_retried_task_packs_nothing_twice(spark, monkeypatch, encoder):
     def flaky(*arguments):
         yield from sequence_packing._pack_texts(*arguments)
