@@ -54,6 +54,7 @@ REPORTS = {
 _ARGUMENTS = {
     "--skipped": dict(metavar="FOLDER", help="save the skipped inputs there as Parquet"),
     "--resume": dict(action="store_true", help="keep what a stopped run finished"),
+    "--checksums": dict(action="store_true", help="resume by all bytes, not by times and sizes"),
     "--options": dict(default="", help='image options, as in --options="-tonemap -resize 50%%"'),
     "--prefix": dict(default="", help="starts every shard's name"),
     "--shard-size": dict(type=int, default=1, help="records per shard (default 1)"),
@@ -158,10 +159,13 @@ def _stream(args: Namespace, kind: type, setting) -> Run:
     return run
 
 
-@_command("convert", "--options", "--resume", "--skipped")
+@_command("convert", "--options", "--resume", "--checksums", "--skipped")
 def _convert(args: Namespace) -> Run:
     """Convert a tree of HDR files into a mirrored tree of JPEG files."""
-    return _batch(args, convert.hdr_to_jpeg, ImageOptions.parse(args.options), args.resume)
+    if args.checksums and not args.resume:
+        raise ValueError("--checksums needs --resume")
+    settings = ImageOptions.parse(args.options), args.resume, args.checksums
+    return _batch(args, convert.hdr_to_jpeg, *settings)
 
 
 @_command("pack", *_PACKING, "--resume", "--skipped")

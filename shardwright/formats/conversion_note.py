@@ -1,11 +1,12 @@
 """The comment in which a converted JPEG says what it was made from, and how.
 
-It comes right after the JFIF segment and reads ``shardwright 1`` and the fields of :class:`Note`,
+It comes right after the JFIF segment and reads ``shardwright 2`` and the fields of :class:`Note`,
 parted by spaces. Being part of the file, it can never be out of step with it.
 """
 
 from __future__ import annotations
 
+import zlib
 from typing import NamedTuple
 
 from shardwright.formats import jpeg
@@ -13,12 +14,12 @@ from shardwright.formats import jpeg
 # A note ends within so many bytes from the start of its file.
 OPENING_BYTES = 256
 
-_TAG = b"shardwright 1 "
-_TYPES = (str, str, int, int, int, int, int, float, int)
+_TAG = b"shardwright 2 "
+_TYPES = (str, str, int, int, int, int, int, float, int, int)
 
 
 class Note(NamedTuple):
-    """``bare_bytes`` is the length of the JPEG without its note, and tells if it was cut short."""
+    """``bare_bytes`` and ``bare_crc32`` are of the JPEG without its note, and tell of damage."""
 
     options_digest: str
     source_md5: str
@@ -29,6 +30,11 @@ class Note(NamedTuple):
     height: int
     mean_level: float
     bare_bytes: int
+    bare_crc32: int
+
+    def vouches_for(self, content: bytes) -> bool:
+        """Whether the picture in the file that this note was read from is as it was written."""
+        return zlib.crc32(jpeg.without_comment(content)) == self.bare_crc32
 
     def attach(self, bare: bytes) -> bytes:
         return jpeg.with_comment(bare, _TAG + " ".join(map(str, self)).encode())

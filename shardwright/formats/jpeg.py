@@ -103,6 +103,11 @@ def with_comment(encoded: bytes, comment: bytes) -> bytes:
     return _JFIF + _segment(_COM, comment) + encoded.removeprefix(_JFIF)
 
 
+def without_comment(encoded: bytes) -> bytes:
+    """Undo :func:`with_comment`."""
+    return _JFIF + encoded[len(_JFIF) + SEGMENT_OVERHEAD + len(first_comment(encoded)) :]
+
+
 def first_comment(opening: bytes) -> bytes:
     """What :func:`with_comment` put into a file that begins like this; empty if nothing."""
     start = len(_JFIF) + SEGMENT_OVERHEAD

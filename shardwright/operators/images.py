@@ -6,6 +6,7 @@ Every step gives exactly one row for each row that it gets, repeated rows includ
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -100,7 +101,8 @@ def convert_hdr(files: DataFrame, options: Options = ()) -> DataFrame:
         figures = *rgbe.shape[1::-1], *levels.shape[1::-1], int(levels.sum()) / levels.size
         source = hashlib.md5(content, usedforsecurity=False).hexdigest(), len(content)
         bare = jpeg.encode(levels, chosen.quality)
-        return *figures, Note(options_digest, *source, *figures, len(bare)).attach(bare)
+        note = Note(options_digest, *source, *figures, len(bare), zlib.crc32(bare))
+        return *figures, note.attach(bare)
 
     sizes = ["source_width int", "source_height int", "width int", "height int"]
     return _map_hdr(files, convert, [*sizes, "mean_level double", "jpeg binary"])

@@ -31,6 +31,7 @@ def hdr_to_jpeg(
     output: Location,
     options: Options = (),
     resume: bool = False,
+    checksums: bool = False,
 ) -> JobResult:
     """Write ``<folder>/<name>.jpeg`` for every readable ``<folder>/<name>.hdr``.
 
@@ -38,12 +39,14 @@ def hdr_to_jpeg(
     readable path wins, and the others are reported as ``superseded``.
 
     ``resume`` keeps each whole JPEG whose note shows that it was made from the present source with
-    these ``options``, and converts only the rest. ``kept`` marks the rows of such files.
+    these ``options``, and converts only the rest. ``kept`` marks the rows of such files. With
+    ``checksums`` it trusts neither times nor sizes, but reads both trees in full. That also finds
+    JPEGs that are damaged inside, and sources that were replaced under their old time.
     """
     options, output = ImageOptions.parse(options), Folder(output)
     captures, kept = open_tree(spark, source).where(has_extension(HDR_EXTENSIONS)), None
     if resume and not output.is_empty():
-        files = materialize(_mark_kept(captures, output, options))
+        files = materialize(_mark_kept(captures, output, options, checksums))
         captures, kept = captures.restrict_to(files.where("NOT kept")), files.where("kept")
 
     # Lower case is the greatest spelling, so those files are written without waiting for rivals.
@@ -57,19 +60,21 @@ def hdr_to_jpeg(
     return JobResult(report.accepted, [report])
 
 
-def _mark_kept(captures: FileTree, output: Folder, options: ImageOptions) -> DataFrame:
+def _mark_kept(
+    captures: FileTree, output: Folder, options: ImageOptions, checksums: bool
+) -> DataFrame:
     """A row per HDR file. It is ``kept`` if its JPEG is current, and made from it or a greater one.
 
     As in a build tool, a file counts as unchanged if it has the noted size and is older than its
-    JPEG. Otherwise, or if it has rivals, its digest decides. No picture is decoded.
+    JPEG. Otherwise, with rivals or with ``checksums``, its digest decides. No picture is decoded.
     """
     files = mirror_paths(captures.names(*captures.rows.drop("rel_path", "content").columns))
     rivals = Window.partitionBy("out_path")
-    noted = files.join(_notes(captures.spark, output, options), "out_path", "left")
+    noted = files.join(_notes(captures.spark, output, options, checksums), "out_path", "left")
     is_older = F.expr("size_bytes = note.source_bytes AND modified_at < written_at")
     is_unchanged = (F.count("*").over(rivals) == 1) & is_older.eqNullSafe(True)
     noted, n_doubtful = materialize_measured(
-        noted.withColumn("is_doubtful", F.isnotnull("note") & ~is_unchanged),
+        noted.withColumn("is_doubtful", F.isnotnull("note") & (~is_unchanged | checksums)),
         F.count_if("is_doubtful"),
     )
     is_source = F.isnotnull("note")
@@ -85,13 +90,16 @@ def _mark_kept(captures: FileTree, output: Folder, options: ImageOptions) -> Dat
     return noted.select(*files.columns, F.lit("ok").alias("outcome"), kept, *figures)
 
 
-def _notes(spark: SparkSession, output: Folder, options: ImageOptions) -> DataFrame:
+def _notes(
+    spark: SparkSession, output: Folder, options: ImageOptions, checksums: bool
+) -> DataFrame:
     """``out_path``, ``written_at`` and ``note`` of the whole JPEGs that have these options."""
     wanted = options.digest
 
     def read(rel_path: str, size_bytes: int):
-        note = Note.read(output.read(rel_path, length=OPENING_BYTES) or b"", size_bytes)
-        if note and note.options_digest == wanted:
+        content = output.read(rel_path, length=None if checksums else OPENING_BYTES) or b""
+        note = Note.read(content, size_bytes)
+        if note and note.options_digest == wanted and (not checksums or note.vouches_for(content)):
             yield (note._asdict() | {"jpeg_bytes": size_bytes},)
 
     jpegs = scan_files(spark, output).rows.where(F.endswith("rel_path", F.lit(".jpeg")))

@@ -1,6 +1,7 @@
 """A JPEG's note tells a resumed conversion what to keep, without converting anything twice."""
 
 import os
+import zlib
 
 import pytest
 
@@ -39,10 +40,11 @@ def spy(tmp_path):
 
 def test_a_note_is_read_back_only_from_a_whole_file():
     bare = encode(samples.rgbe(8, 8)[..., :3], 92)
-    note = Note("a" * 16, "b" * 32, 2**62, *[65535] * 4, 1 / 30_000, len(bare))
+    note = Note("a" * 16, "b" * 32, 2**62, *[65535] * 4, 1 / 30_000, len(bare), zlib.crc32(bare))
     whole = note.attach(bare)
 
     assert Note.read(whole[:OPENING_BYTES], len(whole)) == note
+    assert note.vouches_for(whole) and not note.vouches_for(samples.flipped(whole, len(whole) - 5))
     assert plain.jpeg_header(whole) == plain.jpeg_header(bare)
     others = [bare, whole + b"\0", whole.replace(b"65535", b"6553\xff")]
     for content in others + [whole[:end] for end in range(len(whole))]:
@@ -102,3 +104,22 @@ def test_exactly_the_files_concerned_are_converted_again(spark, tmp_path, output
     assert report.counts == {"ok": 9, "superseded": 1, "unreadable": 1}
     hdr_to_jpeg(spark, source, tmp_path / "unbroken", options)
     assert read_tree(output) == read_tree(tmp_path / "unbroken")
+
+
+def test_checksums_find_what_times_and_sizes_hide(spark, tmp_path, output, spy):
+    options, converted_widths = spy
+    files = {"rotten.hdr": capture(1), "swapped.hdr": capture(2), "fine.hdr": capture(3)}
+    source = write_tree(tmp_path / "in", files)
+    hdr_to_jpeg(spark, source, output, options)
+    converted_widths()
+    # The damage is made up: one flipped byte, and other pixels under an old time.
+    rotten = read_tree(output)["rotten.jpeg"]
+    write_tree(output, {"rotten.jpeg": samples.flipped(rotten, len(rotten) - 5)})
+    os.utime(write_tree(source, {"swapped.hdr": capture(2, seed=1)}) / "swapped.hdr", (0, 0))
+
+    for checksums, widths in [(False, []), (True, [1, 2]), (True, [])]:
+        hdr_to_jpeg(spark, source, output, options, resume=True, checksums=checksums)
+        assert converted_widths() == widths
+
+    hdr_to_jpeg(spark, source, tmp_path / "unbroken", options)
+    assert read_tree(output) == read_tree(tmp_path / "unbroken")
