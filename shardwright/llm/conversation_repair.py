@@ -3,9 +3,9 @@
 Faults are found, and edits applied, with SQL functions. Only two characters per turn go to the
 search of the :mod:`edit lattice <shardwright.llm.edit_lattice>`, and texts are shuffled once.
 
-A conversation with very many turns is cut into parts. Each part is first searched between the states
-of the roles that its ends may have; a pass over these few costs picks the states at the cuts, and
-the parts are then repaired side by side. The result is that of a single search over the whole.
+A conversation with very many turns is cut into parts. Each part is first searched between the role
+states that its ends may have; a pass over these few costs picks the states at the cuts, and the
+parts are then repaired side by side. The result is that of a single search over the whole.
 """
 
 from __future__ import annotations
