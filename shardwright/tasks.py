@@ -24,8 +24,10 @@ from shardwright.scratch import folder_until_exit
 from shardwright.session import expect_wide_rows, is_local
 from shardwright.storage import Folder, publishing
 
-# A row of names can turn into megabytes, so output batches are cut by size and not by count.
+# A row of names can turn into megabytes, so output batches are cut by size.
 BATCH_BYTES = 4 << 20
+# A small row takes many times its size while a step works on it, so their number is limited too.
+BATCH_ROWS = 512
 REQUESTS_IN_FLIGHT = 8
 
 Batches = Iterator[pa.RecordBatch]
@@ -114,12 +116,19 @@ def map_steps(rows: DataFrame, *steps: BatchStep, thin_by: str | None = None) ->
     def run(batches: Batches) -> Batches:
         batches = _thinned(batches, thin_by) if thin_by else batches
         for stage in stages:
-            batches = stage(filter(len, batches))
+            batches = stage(_sliced(batches))
         return batches
 
     return rows.mapInArrow(run, StructType(fields).toNullable())
 
 
+def _sliced(batches: Batches) -> Batches:
+    """The same rows in batches of 1 to :data:`BATCH_ROWS`, without copying them."""
+    for batch in batches:
+        for start in range(0, len(batch), BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS)
+
+
 def _extend(function: Callable, kept: list[str], added: pa.Schema, batches: Batches) -> Batches:
     for inputs, columns in function(batches):
         arrays = [pa.array(values, kind) for values, kind in zip(columns, added.types, strict=True)]

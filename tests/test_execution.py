@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from shardwright.plans import convert, merge, pack, split
 from shardwright.queries import merging
 from shardwright.sinks.shards import in_shard_order, write_arranged
+from shardwright.tasks import BatchStep, map_steps, row_step
 from tests import plain, samples
 from tests.samples import read_tree, write_tree
 
@@ -46,6 +47,27 @@ def test_reports_on_names_do_not_read_content(spark, awkward, plan_of):
     assert "MapInArrow" not in plan
 
 
+def test_the_rows_that_a_step_holds_at_once_do_not_grow_with_its_input(spark):
+    def repeat(number):
+        yield from ((3 * number + n,) for n in range(3))
+
+    def count(batches):
+        return ((batch, [[len(batch)] * len(batch)]) for batch in batches)
+
+    steps = (
+        BatchStep(count, "before long"),
+        row_step(repeat, ["id"], "serial long"),
+        BatchStep(count, "after long"),
+    )
+    most = []
+    for size in (900, 9000):
+        rows = map_steps(spark.range(size, numPartitions=1), *steps).collect()
+        assert [(row.id, row.serial) for row in rows] == [(n // 3, n) for n in range(3 * size)]
+        most.append((max(row.before for row in rows), max(row.after for row in rows)))
+
+    assert most[0] == most[1]
+
+
 def test_a_task_that_dies_inside_a_shard_is_retried_without_a_trace(spark, tmp_path):
     def die_midway_at_first(batches):
         for batch in batches:
