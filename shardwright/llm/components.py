@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from shardwright.llm.skew import spread_join
 from shardwright.scratch import materialize, materialize_measured
 
+# The parents of up to this many nodes are broadcast, which saves a round two of its four shuffles.
+BROADCAST_NODES = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that it can reach, for two columns of links.
@@ -36,7 +39,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
         for end in ("high", "low"):
             parents = inner.select(F.col("node").alias(end), F.col("parent").alias(f"{end}_parent"))
-            edges = spread_join(edges, parents, end, inner.select("node", "degree"), "left")
+            if n_inner <= BROADCAST_NODES:
+                edges = edges.join(F.broadcast(parents), end, "left")
+            else:
+                edges = spread_join(edges, parents, end, inner.select("node", "degree"), "left")
         hub, own_hub = F.coalesce("low_parent", "low"), F.coalesce("high_parent", "low")
         moved = F.when(own_hub == F.col("low"), F.col("high")).otherwise(own_hub)
         edges = materialize(_oriented(edges.select(moved.alias("a"), hub.alias("b"))))

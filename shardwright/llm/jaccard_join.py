@@ -15,7 +15,7 @@ common one burdens a shuffle. Shingles are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 import numpy as np
@@ -76,8 +76,7 @@ def jaccard_components(
     """
     with session_defaults(docs.sparkSession, _PROMPT_CLEANUP):
         found = _Candidates(docs, shingle_words, bands := Bands(threshold))
-        links = verified_links(found.groups, found.sets, bands.threshold)
-        components = connected_components(links).toDF("first", "least")
+        components = _components(found.sets, bands, found.n_indexed).toDF("first", "least")
     labelled = found.classes.join(components, "first", "left")
     return found.by_document(labelled, F.coalesce("least", "first"), "component_id")
 
@@ -93,7 +92,8 @@ def jaccard_pairs(
     """
     with session_defaults(docs.sparkSession, _PROMPT_CLEANUP):
         found = _Candidates(docs, shingle_words, bands := Bands(threshold))
-    pairs = verified_pairs(found.groups, found.sets, bands.threshold)
+        groups = _candidate_groups(found.sets, bands, found.n_indexed)
+    pairs = verified_pairs(groups, found.sets, bands.threshold)
     return pairs, found.by_document(found.classes, F.col("first"), "class_id")
 
 
@@ -106,44 +106,77 @@ def drop_near_duplicates(
     document goes if it is a later copy in either. Rows with the same ``doc_id`` stay or go
     together, and rows without one stay.
     """
-    found = []
-    for version in filter(None, (docs, also)):
-        table = scoped_folder(docs.sparkSession, "copies")
-        with scratch_scope():
-            components = jaccard_components(version, shingle_words, threshold)
-            found.append(save_table(components.where("doc_id > component_id"), table))
-    later = reduce(DataFrame.unionAll, found).select("doc_id")
+    versions = [docs] if also is None else [docs, also]
+    table = scoped_folder(docs.sparkSession, "copies")
+    with scratch_scope(), session_defaults(docs.sparkSession, _PROMPT_CLEANUP):
+        later = save_table(_later_copies(versions, shingle_words, Bands(threshold)), table)
     later = F.broadcast(later) if fits_broadcast(later) else later.hint("shuffle_hash")
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
+def _later_copies(versions: list[DataFrame], shingle_words: int, bands: Bands) -> DataFrame:
+    """Each ``doc_id`` that is not the smallest of its component, once for every such version.
+
+    Two versions share one index, one verification and one search for components, whose many steps
+    each cost a wave of tasks however few sets take part. Their classes are numbered afresh, because
+    they have the same ids, and those may use all 64 bits.
+    """
+    serial = F.monotonically_increasing_id() * len(versions)
+    found = [_Candidates(docs, shingle_words, bands, serial + n) for n, docs in enumerate(versions)]
+
+    def together(tables: Iterable[DataFrame]) -> DataFrame:
+        marked = (table.withColumn("version", F.lit(n)) for n, table in enumerate(tables))
+        return reduce(DataFrame.unionAll, marked)
+
+    sets, n_indexed = together(each.sets for each in found), sum(each.n_indexed for each in found)
+    firsts = (
+        together(each.classes for each in found)
+        .join(_components(sets, bands, n_indexed), "node", "left")
+        .groupBy("version", F.coalesce("component", "node"))
+        .agg(F.min("first").alias("doc_id"))
+    )
+    with_words = together(each.sketches for each in found).where("n_shingles > 0")
+    return with_words.join(firsts, ["version", "doc_id"], "left_anti").select("doc_id")
+
+
+def _components(sets: DataFrame, bands: Bands, n_indexed: int) -> DataFrame:
+    groups = _candidate_groups(sets, bands, n_indexed)
+    return connected_components(verified_links(groups, sets, bands.threshold))
+
+
 class _Candidates:
-    """The ``classes`` of equal sets, the ``sets`` that may have a partner, and their ``groups``."""
+    """The ``classes`` of equal sets, and the ``sets`` that may have a partner.
 
-    def __init__(self, docs: DataFrame, shingle_words: int, bands: Bands):
+    In ``sets``, ``doc_id`` is the class's ``node``: its first document, unless another number is
+    given. They all have ``version`` 0.
+    """
+
+    def __init__(
+        self, docs: DataFrame, shingle_words: int, bands: Bands, node: Column | None = None
+    ):
         require_positive(shingle_words=shingle_words)
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty()).dropna(subset="doc_id")
-        self._sketches, n_shingles = _sketches(texts, shingle_words, bands)
+        self.sketches, n_shingles = _sketches(texts, shingle_words, bands)
         self.classes = materialize(
-            self._sketches.groupBy("set").agg(
+            self.sketches.groupBy("set")
+            .agg(
                 F.min("doc_id").alias("first"),
                 F.count("*").alias("size"),
                 F.first("needs").alias("needs"),
             )
+            .withColumn("node", F.col("first") if node is None else node)
         )
         shared = _shared_segments(texts, shingle_words, bands, n_shingles)
-        hopeful = (
-            self.classes.join(shared, F.col("set.digest") == F.col("digest"))
-            .where(F.col("n_shared") >= F.try_element_at("needs", F.col("band")))
-            .select(F.col("first").alias("doc_id"), "digest")
-        )
-        self.sets, n_indexed = _sets_of(texts, materialize(hopeful.distinct()), shingle_words)
-        self.groups = _candidate_groups(self.sets, bands, n_indexed)
+        shares_enough = F.expr("set.digest = digest AND n_shared >= try_element_at(needs, band)")
+        hopeful = self.classes.join(shared, shares_enough, "left_semi")
+        wanted = materialize(hopeful.select(F.col("first").alias("doc_id"), "set.digest", "node"))
+        sets, self.n_indexed = _sets_of(texts, wanted, shingle_words)
+        self.sets = sets.withColumn("version", F.lit(0))
 
     def by_document(self, classes: DataFrame, label: Column, name: str) -> DataFrame:
         """Hand each class's ``label`` to its documents. An empty document keeps its own id."""
         labels, sizes = classes.select("set", label.alias(name)), self.classes.select("set", "size")
-        members = spread_join(self._sketches.drop("needs"), labels, "set", sizes)
+        members = spread_join(self.sketches.drop("needs"), labels, "set", sizes)
         own = F.when(F.col("n_shingles") > 0, F.col(name)).otherwise(F.col("doc_id"))
         return members.select("doc_id", "n_shingles", own.alias(name))
 
@@ -259,13 +292,13 @@ def _is_shared(signatures: np.ndarray, holders: np.ndarray) -> np.ndarray:
 
 
 def _sets_of(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> tuple[DataFrame, int]:
-    """The ``shingles`` of the ``wanted`` documents, and their total number."""
+    """The ``shingles`` of the ``wanted`` documents, each under its ``node``, and their number."""
 
     def shingle(piece: pa.RecordBatch) -> list:
         hashes, bounds = Words.between_spaces(piece["text"]).shingle_sets(shingle_words)
         is_wanted = _digests(hashes, bounds)[0] == piece["digest"].to_numpy()
         shingles = lists_of(hashes.view(np.int64), bounds)
-        return [piece["doc_id"], is_wanted, np.diff(bounds), shingles]
+        return [piece["node"], is_wanted, np.diff(bounds), shingles]
 
     likely = prefilter(texts, wanted, ["doc_id"]).repartition("doc_id").distinct()
     returns = "doc_id long, is_wanted boolean, n_shingles long, shingles array<long>"
@@ -277,7 +310,8 @@ def _index(bands: Bands, piece: pa.RecordBatch) -> pa.RecordBatch:
     """The index entries of some sets: whole subsets, and subsets ``cut`` by one shingle.
 
     In a set's own band they are also its probes. There they have ``spare``, the number of lookup
-    steps (two per segment) that the set can leave out.
+    steps (two per segment) that the set can leave out. A signature's lowest bit is the set's
+    ``version``, 0 or 1, so sets of different versions never meet.
     """
     sizes = list_lengths(piece["shingles"])
     hashes = piece["shingles"].flatten().to_numpy().view(np.uint64)
@@ -286,9 +320,10 @@ def _index(bands: Bands, piece: pa.RecordBatch) -> pa.RecordBatch:
     segment = np.append(np.arange(len(segments.row)), cut_segments)
     row, own_band = segments.row[segment], bands.band_of(sizes)
     spare = 2 * bands.segments[own_band] - (bands.tolerance(sizes) + 1)
+    version = piece["version"].to_numpy()[row]
     return pa.record_batch(
         {
-            "signature": np.append(segments.signatures, cut_signatures),
+            "signature": np.append(segments.signatures, cut_signatures) & ~1 | version,
             "cut": np.arange(len(segment)) >= len(segments.row),
             "doc_id": piece["doc_id"].to_numpy()[row],
             "segment": segments.number[segment],
@@ -327,7 +362,7 @@ def _candidate_groups(sets: DataFrame, bands: Bands, n_indexed: int) -> DataFram
     A set probes in the one group of its anchor. A set that is in a list chosen by any probe of a
     group holds there, so the members of a family of copies share their work.
     """
-    sets = sets.select("doc_id", "shingles")
+    sets = sets.select("doc_id", "version", "shingles")
     lengths = materialize(_list_lengths(sets, bands, n_indexed))
     entry = "signature long, cut boolean, doc_id long, segment long, spare long"
     index = map_pieces(sets, "shingles", lambda piece: _index(bands, piece).columns, entry)

@@ -8,6 +8,9 @@ be connected are not compared with one another. A group that needs several tiles
 with its anchor alone, which settles a family of close copies. In a loose family, such as pages from
 one template, the members that are still open then meet samples of doubling size until they
 join the group's largest component. Only those that never do are compared with all the others.
+
+Each of these shortcuts takes several waves of tasks. So they are tried only while the groups that
+could gain have more tiles than there are tasks; fewer tiles are simply all compared.
 """
 
 from __future__ import annotations
@@ -56,9 +59,10 @@ def verified_links(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
         )
 
     members = _weighed(members, sets)
-    is_large = F.col("rows") * F.col("columns") > 1
-    shapes, n_large = materialize_measured(_shapes(members), F.count_if(is_large))
-    if not n_large:
+    tiles, tasks = F.col("rows") * F.col("columns"), task_count(sets.sparkSession)
+    is_large = tiles > 1
+    shapes, large_tiles = materialize_measured(_shapes(members), F.sum(F.when(is_large, tiles)))
+    if large_tiles <= tasks:
         return forest(members, shapes).drop("anchor")
 
     large = shapes.where(is_large)
@@ -73,8 +77,8 @@ def verified_links(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
         # Sampling starts for more than a block of open members, and goes on until few are left.
         many_open = F.col("probing") > TILE_SHINGLES // _MOST_SPLITS
         is_loose = (F.col("rows") * sampled > 1) & many_open & (F.col("columns") > 2 * sampled)
-        shapes, n_loose = materialize_measured(_shapes(rest), F.count_if(is_loose))
-        if not n_loose:
+        shapes, loose_tiles = materialize_measured(_shapes(rest), F.sum(F.when(is_loose, tiles)))
+        if loose_tiles <= tasks:
             return links.unionAll(forest(rest, shapes).drop("anchor"))
         loose = shapes.where(is_loose)
         is_drawn = F.pmod(F.xxhash64("doc_id", F.lit(sampled)), F.col("columns")) < sampled

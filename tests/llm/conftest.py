@@ -3,7 +3,7 @@
 import pytest
 
 from shardwright import scratch
-from shardwright.llm import skew
+from shardwright.llm import components, skew
 from tests.llm.corpus import plan_of
 
 
@@ -11,6 +11,7 @@ from tests.llm.corpus import plan_of
 def hot_keys(monkeypatch):
     """Treat keys with a few rows as hot, so that joins are salted."""
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(components, "BROADCAST_NODES", 0)
 
 
 @pytest.fixture

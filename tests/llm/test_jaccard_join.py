@@ -97,6 +97,47 @@ def test_a_loose_family_takes_comparisons_in_step_with_its_size(spark, monkeypat
     assert {key: least for key, _, least in found} == least_reachable(range(2000), links)
 
 
+@pytest.fixture
+def comparisons(monkeypatch):
+    """One entry for each time that sets are shuffled into tiles and compared."""
+    calls, tiles = [], verification._tiles
+
+    def counting(*arguments):
+        calls.append(arguments)
+        return tiles(*arguments)
+
+    monkeypatch.setattr(verification, "_tiles", counting)
+    return calls
+
+
+def test_a_family_of_few_tiles_is_compared_in_one_step(spark, comparisons):
+    rng = random.Random(26)
+    template = prose(rng, 100)
+    texts = [f"{template} ending{number}" for number in range(1000)]
+
+    found = jaccard_components(numbered(spark, texts)).collect()
+
+    assert [row.component_id for row in found] == [0] * 1000
+    ((_, shapes, _),) = comparisons
+    assert shapes.agg(F.expr("max(rows * columns)")).first()[0] == 4
+
+
+def test_two_versions_are_compared_in_one_step_but_never_with_each_other(spark, comparisons):
+    rng = random.Random(27)
+    originals = [prose(rng, size) for size in (3, 20, 45, 97, 215) for _ in range(12)]
+    pool = [edited(rng, text, n) for text in originals for n in (0, 0, 1, 1, 2)] + [None, ""] * 9
+    versions = [rng.sample(pool, 100) for _ in range(2)]
+    ids = [-(2**63), *range(-49, 49), 2**63 - 1]
+    docs, also = (spark.createDataFrame(list(zip(ids, texts)), DOCS) for texts in versions)
+
+    kept = drop_near_duplicates(docs, also=also).collect()
+
+    one, other = ({n for n, _, least in brute_force(v, 5, 0.8) if n > least} for v in versions)
+    assert one - other and other - one
+    assert sorted(kept) == [(ids[n], versions[0][n]) for n in range(100) if n not in one | other]
+    assert len(comparisons) == 1
+
+
 def test_no_link_is_lost_when_every_segment_is_crowded(spark):
     rng = random.Random(10)
     texts = [" ".join(rng.sample("abcdefghijklmnopqrstuv", rng.randint(3, 14))) for _ in range(900)]
@@ -136,3 +177,10 @@ def test_long_paths_and_hubs_become_stars(spark, hot_keys):
     expected = least_reachable(range(500), links)
     found = connected_components(table).collect()
     assert sorted(found) == [(node, least) for node, least in expected.items() if node != least]
+
+
+def test_few_parents_reach_their_links_without_a_salted_join(spark, written_plans):
+    path = random.Random(28).sample(range(40), 40)
+    links = spark.createDataFrame(list(zip(path, path[1:])), "a long, b long")
+    assert sorted(connected_components(links).collect()) == [(node, 0) for node in range(1, 40)]
+    assert not any("_salt" in plan for plan in written_plans)
