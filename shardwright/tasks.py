resume_split_on_bucket: use threads only for a store that is slow

Symptom: Writing and reading back many small files took far more Python CPU than the files need.
Evidence: Every file went through a thread pool, which costs about 0.2 ms of CPU a call; the read or write itself took 0.02 to 0.03 ms.
Fix: A task makes its file calls directly until they average over 0.5 ms, and from then on overlaps them as before, so a distant bucket keeps its eight requests in flight and gains nothing.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1099 -> 952 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.73 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 118 -> 117 MB; at 6 GB of input CPU 5021 -> 3685 s, shuffle 3.24 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 4.28 GB, longest task 47 -> 13 s, peak JVM execution memory of a task 6759 -> 268 MB; with hot keys, at 1 GB of input CPU 1188 -> 955 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.73 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 118 -> 117 MB.

@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from importlib import resources
 from itertools import chain, islice, starmap
+from time import perf_counter
 from typing import NamedTuple
 
 import numpy as np
@@ -29,10 +30,13 @@ BATCH_BYTES = 4 << 20
 # A small row takes many times its size while a step works on it, so their number is limited too.
 BATCH_ROWS = 512
 REQUESTS_IN_FLIGHT = 8
+# Passing a call to a thread and back takes about 0.2 ms of CPU, which a quick call never repays.
+QUICK_CALL_SECONDS = 0.0005
 
 Batches = Iterator[pa.RecordBatch]
 
 _KEYS_REMEMBERED = 100_000
+_CONNECTING_SECONDS = 0.05
 
 _shipped: weakref.WeakSet = weakref.WeakSet()
 _shipping = threading.Lock()
@@ -170,27 +174,43 @@ def sized_batches(inputs: pa.RecordBatch, results: Iterable[tuple[int, int, tupl
 def file_calls(spark: SparkSession, folder: Folder) -> Callable:
     """A ``starmap`` for calls that wait on ``folder``.
 
-    They overlap unless it is on a local disk, since small files cost more latency than bandwidth.
+    They overlap where it is slow to answer, since small files cost more latency than bandwidth.
     """
-    return starmap if folder.is_mounted and is_local(spark) else _overlapped
+    return starmap if folder.is_mounted and is_local(spark) else _OverlappedIfSlow()
 
 
-def _overlapped(function: Callable[..., Iterable], calls: Iterable[tuple]) -> Iterator[Iterable]:
-    """Results in order. A few calls run ahead, each only as far as its first result."""
+class _OverlappedIfSlow:
+    """Makes a task's calls one by one until they prove slow on average, and overlaps all others."""
+
+    def __init__(self):
+        self._spare_seconds = _CONNECTING_SECONDS
+
+    def __call__(self, function: Callable, calls: Iterable[tuple]) -> Iterator[Iterable]:
+        calls = iter(calls)
+        while self._spare_seconds > 0 and (values := next(calls, None)) is not None:
+            started = perf_counter()
+            results = _begin(function, values)
+            self._spare_seconds += QUICK_CALL_SECONDS - (perf_counter() - started)
+            yield results
+        yield from _overlapped(function, calls)
 
-    def begin(values: tuple) -> Iterable:
-        results = iter(function(*values))
-        return chain(list(islice(results, 1)), results)
 
+def _overlapped(function: Callable[..., Iterable], calls: Iterable[tuple]) -> Iterator[Iterable]:
+    """Results in order. A few calls run ahead, each only as far as its first result."""
     with ThreadPoolExecutor(REQUESTS_IN_FLIGHT) as pool:
         pending = deque()
         for values in calls:
-            pending.append(pool.submit(begin, values))
+            pending.append(pool.submit(_begin, function, values))
             if len(pending) == REQUESTS_IN_FLIGHT:
                 yield pending.popleft().result()
         yield from (call.result() for call in pending)
 
 
+def _begin(function: Callable[..., Iterable], values: tuple) -> Iterable:
+    results = iter(function(*values))
+    return chain(list(islice(results, 1)), results)
+
+
 def _size(row: tuple) -> int:
     size = 64
     for value in row:
