@@ -1,6 +1,6 @@
 """Steps on a ``content`` column of image files. A bad file marks its row and never fails a task.
 
-Every step gives exactly one row for each row that it gets, repeated rows included.
+By default every step gives exactly one row for each row that it gets, repeated rows included.
 """
 
 from __future__ import annotations
@@ -26,11 +26,12 @@ BLACK_BIN = -(1 << 15)
 _RECENT_RESULTS = 4
 
 
-def probe_jpeg(files: DataFrame) -> DataFrame:
+def probe_jpeg(files: DataFrame, thin_by: str | None = None) -> DataFrame:
     """Replace ``content`` by what its JPEG header says.
 
     ``outcome`` is ``no_content``, ``not_jpeg``, ``bad_header`` or ``ok``. Only the last has
-    ``width``, ``height``, ``components`` and ``progressive``.
+    ``width``, ``height``, ``components`` and ``progressive``. ``thin_by`` drops most copies first,
+    as in :func:`map_steps`.
     """
 
     def probe(content: bytes | None):
@@ -43,7 +44,8 @@ def probe_jpeg(files: DataFrame) -> DataFrame:
             yield "bad_header" if is_jpeg else "not_jpeg", None, None, None, None
 
     returns = "outcome string, width int, height int, components int, progressive boolean"
-    return map_steps(files, row_step(probe, ["content"], returns, drop=["content"]))
+    step = row_step(probe, ["content"], returns, drop=["content"])
+    return map_steps(files, step, thin_by=thin_by)
 
 
 def _map_hdr(files: DataFrame, describe: Callable, returns: list[str]) -> DataFrame:

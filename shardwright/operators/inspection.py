@@ -29,7 +29,12 @@ def _inspect(
     passed_over: Column,
     examine: Callable[[FileTree], DataFrame],
     keep: Sequence[str] = (),
+    one_pass: bool = False,
 ) -> DataFrame:
+    if one_pass:
+        wanted = F.when(passed_over.isNull(), F.col("content"))
+        examined = examine(tree.transform(lambda files: files.withColumn("content", wanted)))
+        return examined.withColumn("outcome", F.coalesce(passed_over, "outcome"))
     by_name = tree.rows.select("rel_path", *keep, passed_over.alias("outcome"))
     examined = examine(tree.where(passed_over.isNull()))
     return examined.unionByName(by_name.where("outcome IS NOT NULL"), allowMissingColumns=True)
@@ -50,22 +55,27 @@ def inspect_images(
     include: str = "",
     exclude: str | None = BACKGROUND_MARK,
     keep: Sequence[str] = (),
+    one_pass: bool = False,
 ) -> DataFrame:
     """Per file: ``ignored``, ``excluded``, ``no_content``, ``unreadable`` or ``ok``.
 
     Usable images have their ``width`` and ``height``, and every file its ``n_copies`` in the tree.
     ``keep`` names further columns of the tree.
+
+    ``one_pass`` suits a stream of a table. All rows then share one scan and one Python step, those
+    passed over without their bytes. That step drops most copies of a file without counting them.
     """
 
     def examine(images: FileTree) -> DataFrame:
         files = images.read(suffices=jpeg.read_header)
-        probed = probe_jpeg(files.select("rel_path", *keep, "content"))
+        thin_by = "rel_path" if one_pass else None
+        probed = probe_jpeg(files.select("rel_path", *keep, "content"), thin_by)
         outcome = F.expr("if(outcome IN ('ok', 'no_content'), outcome, 'unreadable') AS outcome")
         return probed.select("rel_path", *keep, outcome, "width", "height")
 
     ignored = F.when(~paths.has_extension(paths.JPEG_EXTENSIONS), "ignored")
     passed_over = ignored.when(~path_passes(include, exclude), "excluded")
-    return tree.once_with_count(_inspect(tree, passed_over, examine, keep))
+    return tree.once_with_count(_inspect(tree, passed_over, examine, keep, one_pass))
 
 
 def inspect_shards(

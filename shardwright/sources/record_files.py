@@ -38,13 +38,14 @@ def map_pieces(tree: FolderTree, step: BatchStep, first_only: bool, whole_files:
     Rows also carry ``_first_idx`` and ``_start``, which place a piece's first frame in its file.
     """
     stretches = tree.rows.selectExpr("*", "0L AS _first_idx", "0L AS _start", "size_bytes AS _end")
-    if not (first_only or whole_files):
+    is_giant = F.col("size_bytes") > TASK_BYTES
+    # Cutting starts a Python step in every task, even if there is nothing to cut.
+    if not (first_only or whole_files or stretches.where(is_giant).isEmpty()):
         cut = row_step(
             partial(_cut_into_stretches, tree.root, TASK_BYTES),
             ["rel_path", "size_bytes"],
             "_first_idx bigint, _start bigint, _end bigint",
         )
-        is_giant = F.col("size_bytes") > TASK_BYTES
         of_giants = map_steps(spread(stretches.where(is_giant)), cut)
         stretches = stretches.where(~is_giant).unionByName(of_giants)
     piece_bytes = min(PIECE_BYTES, _FIRST_FRAME_GUESS_BYTES) if first_only else PIECE_BYTES

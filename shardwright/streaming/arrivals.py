@@ -59,10 +59,12 @@ def follow_folder(
         time.sleep(pause.total_seconds())
 
 
-def first_arrivals(files: DataFrame) -> DataFrame:
+def first_arrivals(files: DataFrame, is_thinned: bool = False) -> DataFrame:
     """Pass each ``rel_path`` of a stream once, across all batches and restarts.
 
     Streaming deduplication has no partial step, so copies are first thinned within each task.
-    Otherwise a much repeated file would send all of its copies to one task.
+    Otherwise a much repeated file would send all of its copies to one task. ``is_thinned`` says
+    that an earlier Python step has done so, which saves another.
     """
-    return map_steps(files, thin_by="rel_path").dropDuplicates(["rel_path"])
+    thinned = files if is_thinned else map_steps(files, thin_by="rel_path")
+    return thinned.dropDuplicates(["rel_path"])

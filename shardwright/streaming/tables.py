@@ -48,10 +48,11 @@ class ArrivalReportStream(_UpsertStream):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         as_delivered = TableTree(arrivals, has_copies=False)
-        inspected = inspect_images(as_delivered, keep=["folder", "modified_at", "size_bytes"])
+        keep = ["folder", "modified_at", "size_bytes"]
+        inspected = inspect_images(as_delivered, keep=keep, one_pass=True)
         day, folder = F.expr("date(modified_at) AS day"), F.expr("coalesce(folder, '') AS folder")
         return (
-            first_arrivals(inspected)
+            first_arrivals(inspected, is_thinned=True)
             .groupBy(day, folder, "outcome")
             .agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("total_bytes"))
         )

@@ -1,5 +1,6 @@
 """What the stream of daily counts reserves and reads, and that odd rows still count."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -7,6 +8,8 @@ import pytest
 from shardwright.sources.trees import FILE_TABLE_SCHEMA
 from shardwright.streaming.arrivals import stream_table
 from shardwright.streaming.tables import ArrivalReportStream
+from tests import samples
+from tests.model import assert_rows
 
 NOON = datetime(2024, 3, 1, 12)
 
@@ -41,3 +44,47 @@ def test_state_reserves_no_disk_in_advance(spark, job, deliver, monkeypatch):
 
     assert seen == ["false"]
     assert spark.conf.get(option, None) is None
+
+
+def test_a_batch_takes_one_scan_and_one_python_step(deliver, capsys):
+    deliver([("a/1.jpg", "a", NOON, 5, samples.jpeg()), ("a/2.txt", "a", NOON, 1, b"x")]).explain()
+
+    steps = re.findall("FileScan|MapInArrow", capsys.readouterr().out)
+    assert steps == ["MapInArrow", "FileScan"]
+
+
+def test_copies_are_thinned_before_they_are_shuffled(spark, deliver):
+    copies = [("a/1.jpg", "a", NOON, 5, samples.jpeg()), ("a/2.txt", "a", NOON, 1, b"x")] * 500
+    states = deliver(copies).lastProgress.stateOperators
+
+    dropped = sum(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in states)
+    assert 0 < dropped < 2 * spark.sparkContext.defaultParallelism
+
+
+def test_null_empty_and_repeated_rows_count_once(job, deliver):
+    picture, day = samples.jpeg(), NOON.date()
+    rows = [
+        (None, "a", NOON, 1, picture),
+        ("a/undated.jpg", "a", None, 2, picture),
+        ("unsized.JPEG", None, NOON, None, picture),
+        ("", "", NOON, 4, picture),
+        ("a/gone.txt", "a", NOON, 8, None),
+        ("a/gone_empty_rgb.jpg", "a", NOON, 16, None),
+        ("a/1_empty_rgb.jpg", "a", NOON, 32, picture),
+        ("a/gone.jpg", "a", NOON, 64, None),
+        ("a/blank.jpg", "a", NOON, 0, b""),
+    ]
+    deliver(rows * 2)
+    deliver([*rows, ("a/late.jpg", "a", None, 128, picture)])
+
+    expected = [
+        (day, "a", "ok", 1, 1),
+        (None, "a", "ok", 2, 130),
+        (day, "", "ok", 1, None),
+        (day, "", "ignored", 1, 4),
+        (day, "a", "ignored", 1, 8),
+        (day, "a", "excluded", 2, 48),
+        (day, "a", "no_content", 1, 64),
+        (day, "a", "unreadable", 1, 0),
+    ]
+    assert_rows(job.results(), expected)
