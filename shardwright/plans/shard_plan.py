@@ -111,15 +111,20 @@ def _finished_shards(present: FileTree, places: DataFrame, right: DataFrame) ->
 
 
 def _refuse_leftovers(present: FileTree, places: DataFrame) -> None:
-    """Stop if an earlier, longer run left shards that would pass as part of this series."""
+    """Stop if an earlier, longer run left shards that would pass as part of this series.
+
+    Names are grouped, since a join would go through the plan again for each pass of the listing.
+    """
     series = F.regexp_replace("shard", r"[0-9]{5}(?=(\.tfrecord)?\z)", "*").alias("series")
-    planned = places.select("shard").distinct()
+    is_planned = F.bool_or("is_planned").alias("is_planned")
     leftover = (
-        present.rows.select(F.col("rel_path").alias("shard"))
-        .join(planned, "shard", "anti")
+        present.rows.selectExpr("rel_path AS shard", "false AS is_planned")
+        .union(places.selectExpr("shard", "true AS is_planned"))
+        .groupBy("shard")
+        .agg(is_planned)
         .groupBy(series)
-        .agg(F.min("shard").alias("example"))
-        .join(planned.select(series).distinct(), "series", "semi")
+        .agg(is_planned, F.expr("min(shard) FILTER (WHERE NOT is_planned) AS example"))
+        .where("is_planned AND example IS NOT NULL")
         .first()
     )
     if leftover:

@@ -20,6 +20,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # RocksDB would reserve megabytes for every partition at every start, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Counting keys for the progress report takes a lookup per write, and again at each restart.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

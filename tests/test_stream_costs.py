@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from shardwright.session import session_defaults
 from shardwright.sources.trees import FILE_TABLE_SCHEMA
 from shardwright.streaming.arrivals import stream_table
 from shardwright.streaming.tables import ArrivalReportStream
@@ -46,6 +47,25 @@ def test_state_reserves_no_disk_in_advance(spark, job, deliver, monkeypatch):
     assert spark.conf.get(option, None) is None
 
 
+def test_a_new_file_takes_one_lookup_in_the_state(deliver):
+    files = [(f"a/{n}.txt", "a", NOON, 1, b"x") for n in range(200)]
+    states = {state.operatorName: state for state in deliver(files).lastProgress.stateOperators}
+
+    assert states["dedupe"].customMetrics["rocksdbGetCount"] == len(files)
+
+
+def test_state_saved_with_a_count_of_its_keys_is_continued(spark, job, deliver):
+    files = [(None, None, NOON, 1, None), ("a/1.txt", None, NOON, 2, b"")]
+    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    with session_defaults(spark, counting):
+        states = deliver(files).lastProgress.stateOperators
+    deliver([*files, ("a/2.txt", None, NOON, 4, b"")])
+
+    assert [state.numRowsTotal for state in states] == [2, 2]
+    expected = [(NOON.date(), "", "no_content", 1, 1), (NOON.date(), "", "ignored", 2, 6)]
+    assert_rows(job.results(), expected)
+
+
 def test_a_batch_takes_one_scan_and_one_python_step(deliver, capsys):
     deliver([("a/1.jpg", "a", NOON, 5, samples.jpeg()), ("a/2.txt", "a", NOON, 1, b"x")]).explain()
 
